@@ -1,0 +1,36 @@
+"""Small helpers for building expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ColumnLike = Column | str
+
+
+def as_column(column: ColumnLike) -> Column:
+    """Accept a column or its name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
+def is_finite(value: ColumnLike) -> Column:
+    """True for a real number; false for null, NaN and the infinities."""
+    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates that add up each named column under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def one_row_each(rows: Iterable[Mapping[str, object]]) -> Column:
+    """A generator that turns every input row into one row per mapping of names to columns or constants."""
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
+    return F.inline(F.array(*structs))
+
+
+def listed(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
+    """A one-column frame of labels, for reports that keep a row for a label without data."""
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
