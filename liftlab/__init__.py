@@ -1,13 +1,6 @@
 """Product metrics, experiment validation and campaign impact analysis on Apache Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
 from liftlab.periods import Period, StudyPeriods
 
 __all__ = ["Period", "StudyPeriods"]
 __version__ = "0.1.0"
-
-# The few functions that run inside tasks travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

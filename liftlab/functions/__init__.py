@@ -1 +1,5 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Formulas over columns. All of them are built from Spark's own functions and run in the JVM.
+
+They take and return Spark SQL text, so they nest freely and fit ``selectExpr``, ``where`` and ``spark.sql`` alike.
+Spark parses a whole formula in one call to the JVM, whereas each operator on a ``Column`` takes a dozen.
+"""

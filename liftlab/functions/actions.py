@@ -1,24 +1,14 @@
 """What counts as a like and as a view. Text compares exactly: ``LIKE`` or a padded ``view`` is neither."""
 
-from __future__ import annotations
+from liftlab.functions.ratios import ratio
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# Both are false for a null action.
+IS_LIKE = "(action <=> 'like')"
+IS_VIEW = "(action <=> 'view')"
+IS_LIKE_OR_VIEW = "(action IN ('like', 'view'))"
 
-LIKE = "like"
-VIEW = "view"
+# Aggregates over events. Repeated rows count each time.
+LIKES_AND_VIEWS = {"likes": f"count_if({IS_LIKE})", "views": f"count_if({IS_VIEW})"}
 
-
-def is_like() -> Column:
-    """Whether the row is a like; false for a null action."""
-    return F.col("action").eqNullSafe(LIKE)
-
-
-def is_view() -> Column:
-    """Whether the row is a view; false for a null action."""
-    return F.col("action").eqNullSafe(VIEW)
-
-
-def likes_and_views() -> list[Column]:
-    """The aggregates ``likes`` and ``views``. Repeated rows count each time."""
-    return [F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")]
+# The unrounded click-through rate of a row with those two counts. Lost views can push it past 1.
+CTR = ratio("likes", "views")

@@ -1,33 +1,27 @@
-"""Calendar expressions on wall-clock timestamps. None of them depends on the session's time zone."""
+"""Calendar formulas on wall-clock timestamps. None of them depends on the session's time zone."""
 
-from __future__ import annotations
-
-from datetime import datetime
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from liftlab.functions.columns import ColumnLike
+from liftlab.functions.expressions import literal
 
 FIRST_WEEKDAY = "Friday"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-def wall_clock(moment: datetime) -> Column:
-    """A ``timestamp_ntz`` constant. ``lit`` would read the datetime in the machine's time zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
-
-def wall_clock_in(zone: str, instant: ColumnLike) -> Column:
+def wall_clock_in(zone: str, instant: str) -> str:
     """What clocks in ``zone`` showed at a zoned timestamp."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return f"convert_timezone('UTC', {literal(zone)}, timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH}))"
+
+
+def as_utc_second(wall_clock: str) -> str:
+    """A wall-clock time read as UTC and cut to whole seconds. Watermarks take only zoned timestamps."""
+    return f"timestamp_seconds(bigint({wall_clock} - {_EPOCH}))"
 
 
-def hour_start(time: ColumnLike = "time") -> Column:
+def hour_start(time: str = "time") -> str:
     """The start of the clock hour. ``date_trunc`` would pass through the session's zone and its gaps."""
-    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
+    return f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS timestamp_ntz))"
 
 
-def week_start(day: ColumnLike = "day", weekday: str = FIRST_WEEKDAY) -> Column:
+def week_start(day: str = "day", weekday: str = FIRST_WEEKDAY) -> str:
     """The latest ``weekday`` on or before ``day``."""
-    return F.date_sub(F.next_day(day, weekday), 7)
+    return f"date_sub(next_day({day}, {literal(weekday)}), 7)"

@@ -1,50 +1,41 @@
-"""Tail probabilities of test statistics.
+"""Special functions and the tail probabilities of test statistics.
 
-Spark SQL has no special functions, but it ships with Apache Commons Math and can call its static methods.
-Spark counts such a call as non-deterministic, so put these expressions in a projection, not in an aggregate
-or a join condition.
+Spark SQL has none, but it ships with Apache Commons Math and can call its static methods. Spark counts such a call
+as non-deterministic, so put these formulas in a projection, not in an aggregate or a join condition.
 """
 
-from __future__ import annotations
+from liftlab.functions.expressions import literal
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_HALVINGS = 52
 
-from liftlab.functions.columns import ColumnLike, as_column
 
-_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
-_HALVINGS = 52
+def _special(owner: str, method: str, *arguments: str) -> str:
+    doubles = ", ".join(f"double({argument})" for argument in arguments)
+    return f"double(try_reflect('org.apache.commons.math3.special.{owner}', '{method}', {doubles}))"
 
 
-def _special(owner: str, method: str, *arguments: Column | float) -> Column:
-    doubles = [F.lit(argument).cast("double") for argument in arguments]
-    return F.try_reflect(F.lit(f"{_SPECIAL_FUNCTIONS}.{owner}"), F.lit(method), *doubles).cast("double")
+def log_gamma(x: str, derivative: int = 0) -> str:
+    """The logarithm of the gamma function, or its first or second derivative."""
+    return _special("Gamma", ("logGamma", "digamma", "trigamma")[derivative], x)
 
 
-def student_two_sided_tail(t: ColumnLike, df: ColumnLike) -> Column:
+def student_two_sided_tail(t: str, df: str) -> str:
     """The chance that Student's distribution with ``df`` degrees of freedom lies further out than ``t``."""
-    square, df = F.pow(t, 2), as_column(df)
-    # With many degrees of freedom df / (df + t²) rounds to 1 near t = 0, so the complement is used there.
-    near = 1 - _special("Beta", "regularizedBeta", F.try_divide(square, df + square), 0.5, df / 2)
-    far = _special("Beta", "regularizedBeta", F.try_divide(df, df + square), df / 2, 0.5)
-    return F.when(square < 1, near).when(square >= 1, far)
+    square, half = f"pow({t}, 2)", f"({df}) / 2"
+    # With many degrees of freedom df / (df + t²) cannot be told from 1 near t = 0, so the complement is used there.
+    near = _special("Beta", "regularizedBeta", f"try_divide({square}, {df} + {square})", "0.5", half)
+    far = _special("Beta", "regularizedBeta", f"try_divide({df}, {df} + {square})", half, "0.5")
+    return f"CASE WHEN {square} < 1 THEN 1 - {near} WHEN {square} >= 1 THEN {far} END"
 
 
-def student_critical_value(df: ColumnLike, alpha: float) -> Column:
+def student_critical_value(df: str, alpha: float) -> str:
     """The ``t`` whose two-sided tail is ``alpha``, found by halving the range of ``atan(t)``."""
-
-    def narrowed(angle: Column, halving: Column) -> Column:
-        trial = angle + math.pi / 2 / F.pow(2, halving)
-        return F.when(student_two_sided_tail(F.tan(trial), df) > alpha, trial).otherwise(angle)
-
-    angle = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit(0.0), narrowed)
-    return F.when(as_column(df) > 0, F.tan(angle))
+    trial = "(angle + pi() / 2 / pow(2, halving))"
+    narrowed = f"if({student_two_sided_tail(f'tan({trial})', df)} > {literal(alpha)}, {trial}, angle)"
+    return f"if({df} > 0, tan(aggregate(sequence(1, {_HALVINGS}), 0D, (angle, halving) -> {narrowed})), NULL)"
 
 
-def chi_square_tail(statistic: ColumnLike, df: ColumnLike) -> Column:
+def chi_square_tail(statistic: str, df: str) -> str:
     """The chance that a chi-square variable with ``df`` degrees of freedom exceeds ``statistic``."""
-    statistic = as_column(statistic)
-    tail = _special("Gamma", "regularizedGammaQ", as_column(df) / 2, statistic / 2)
-    return F.when(statistic.isNotNull(), tail)
+    tail = _special("Gamma", "regularizedGammaQ", f"({df}) / 2", f"({statistic}) / 2")
+    return f"if(({statistic}) IS NULL, NULL, {tail})"

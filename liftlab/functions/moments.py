@@ -1,35 +1,53 @@
 """Aggregates for means, variances and correlations that treat constant data exactly."""
 
-from __future__ import annotations
+from liftlab.functions.ratios import ratio
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from liftlab.functions.columns import ColumnLike, as_column
-
-
-def varies(value: ColumnLike) -> Column:
+def varies(value: str) -> str:
     """Whether a group holds at least two different values."""
-    return F.min(value) < F.max(value)
+    return f"(min({value}) < max({value}))"
 
 
-def sample_variance(value: ColumnLike) -> Column:
+def sample_variance(value: str) -> str:
     """Sample variance: null under two values, and exactly 0 for equal values however they are partitioned."""
-    return F.when(varies(value), F.var_samp(value)).when(F.count(value) > 1, 0.0)
+    return f"CASE WHEN {varies(value)} THEN var_samp({value}) WHEN count({value}) > 1 THEN 0D END"
 
 
-def sample_moments(value: ColumnLike, suffix: str = "") -> list[Column]:
+def sample_moments(value: str, suffix: str = "") -> dict[str, str]:
     """The aggregates ``n``, ``mean`` and ``var`` of the non-null values, each name followed by ``suffix``."""
-    return [
-        F.count(value).alias(f"n{suffix}"),
-        F.avg(value).alias(f"mean{suffix}"),
-        sample_variance(value).alias(f"var{suffix}"),
-    ]
+    return {f"n{suffix}": f"count({value})", f"mean{suffix}": f"avg({value})", f"var{suffix}": sample_variance(value)}
+
+
+def partial_moments(value: str) -> dict[str, str]:
+    """Aggregates that describe one part of a sample, for :func:`merged_moments` to put together."""
+    return {
+        "n": f"count({value})",
+        "total": f"sum({value})",
+        "squares": f"var_pop({value}) * count({value})",
+        "low": f"min({value})",
+        "high": f"max({value})",
+    }
+
+
+def merged_moments(belongs: str, suffix: str = "") -> dict[str, str]:
+    """The :func:`sample_moments` of the sample made of those rows of partial moments for which ``belongs`` holds."""
+
+    def of_parts(aggregate: str) -> str:
+        return f"{aggregate} FILTER (WHERE {belongs})"
+
+    n, total = of_parts("sum(n)"), of_parts("sum(total)")
+    between_parts = f"greatest({of_parts('sum(try_divide(total * total, n))')} - {total} * {total} / {n}, 0)"
+    variance = f"({of_parts('sum(squares)')} + {between_parts}) / ({n} - 1)"
+    differ = f"{of_parts('min(low)')} < {of_parts('max(high)')}"
+    return {
+        f"n{suffix}": f"coalesce({n}, 0)",
+        f"mean{suffix}": ratio(total, n),
+        f"var{suffix}": f"CASE WHEN {differ} THEN {variance} WHEN {n} > 1 THEN 0D END",
+    }
 
 
-def correlation(x: ColumnLike, y: ColumnLike) -> Column:
+def correlation(x: str, y: str) -> str:
     """Pearson's correlation over the rows that have both values; null if either side is constant on them."""
-    x, y = as_column(x), as_column(y)
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    raw = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.when(F.abs(raw) > 1, F.signum(raw)).otherwise(raw))
+    x, y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
+    raw = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return f"CASE WHEN {varies(x)} AND {varies(y)} THEN if(abs({raw}) > 1 - 1e-15, sign({raw}), {raw}) END"

@@ -1,38 +1,25 @@
 """Ratios of counts. A zero divisor gives null, never an error or an infinity."""
 
-from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from liftlab.functions.columns import ColumnLike, as_column
-
-
-def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
+def ratio(numerator: str, denominator: str) -> str:
     """The quotient as a double."""
-    return F.try_divide(as_column(numerator).cast("double"), denominator)
+    return f"try_divide(double({numerator}), {denominator})"
 
 
-def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, places: int = 3) -> Column:
+def rounded_ratio(numerator: str, denominator: str, places: int = 3) -> str:
     """The quotient scaled, rounded half to even and scaled back.
 
-    This is how dashboards built on NumPy or a column store round doubles. ``round`` and ``bround`` go through
+    This is how dashboards built on NumPy or a column store treat doubles. ``round`` and ``bround`` go through
     decimals and disagree with them on some ties.
     """
-    scale = float(10**places)
-    return F.rint(ratio(numerator, denominator) * scale) / scale
+    return f"(rint({ratio(numerator, denominator)} * {10**places}) / {10**places})"
 
 
-def percentage(part: ColumnLike, whole: ColumnLike) -> Column:
+def percentage(part: str, whole: str) -> str:
     """``part`` as a percentage of ``whole``."""
-    return ratio(as_column(part) * 100.0, whole)
+    return ratio(f"100D * ({part})", whole)
 
 
-def percent_change(before: ColumnLike, after: ColumnLike) -> Column:
+def percent_change(before: str, after: str) -> str:
     """By how many percent ``after`` exceeds ``before``."""
-    return (ratio(after, before) - 1) * 100
-
-
-def ctr() -> Column:
-    """The unrounded click-through rate of a row with ``likes`` and ``views``. Lost views can push it past 1."""
-    return ratio("likes", "views")
+    return f"(100 * ({ratio(after, before)} - 1))"

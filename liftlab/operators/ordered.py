@@ -4,48 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from liftlab.functions.columns import ColumnLike
+from liftlab.functions.expressions import literal, named, over, struct, sums
 
 _BANDS_PER_OCTAVE = 256
 _SMALLEST_EXPONENT = -1075
 
 
-def value_band(value: ColumnLike) -> Column:
+def value_band(value: str) -> str:
     """A band number that never falls as ``value`` rises. Bands are 0.3% wide at every order of magnitude."""
-    magnitude = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BANDS_PER_OCTAVE)
-    return F.coalesce(F.signum(value).cast("bigint") * magnitude, F.lit(0))
+    magnitude = f"floor((log2(abs({value})) - ({_SMALLEST_EXPONENT})) * {_BANDS_PER_OCTAVE})"
+    return f"coalesce(bigint(sign({value})) * {magnitude}, 0)"
 
 
-def running_totals(
-    rows: DataFrame, order: str, weights: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``<weight>_upto``: each weight summed over the rows of the key whose ``order`` is no larger.
+def running_totals(rows: DataFrame, order: str, weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``<weight>_upto`` and ``<weight>_total``: its sums over the key's rows up to this ``order`` and over all.
 
     Rows are sorted within narrow bands of ``order``, in parallel. Only the bands' totals meet in one task.
+    ``rows`` is read twice.
     """
-    rows = rows.withColumn("part", F.struct(*by, value_band(order).alias("band")))
-    earlier_bands = (
-        Window.partitionBy(*[F.col("part")[key] for key in by])
-        .orderBy("part.band")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("*", *named(part=struct(*by, band=value_band(order))))
+    key = [f"part.{column}" for column in by]
+    offsets = rows.groupBy("part").agg(*sums(*weights)).select(
+        "part",
+        *named(**{f"{weight}_before": f"sum({weight}) {over(key, 'part.band')} - {weight}" for weight in weights}),
+        *named(**{f"{weight}_total": f"sum({weight}) {over(key)}" for weight in weights}),
     )
-    totals = rows.groupBy("part").agg(*[F.sum(weight).alias(weight) for weight in weights])
-    offsets = totals.select(
-        "part", *[F.zeroifnull(F.sum(weight).over(earlier_bands)).alias(f"{weight}_upto") for weight in weights]
-    )
-    within_band = Window.partitionBy("part").orderBy(order)
-    added = {f"{weight}_upto": F.col(f"{weight}_upto") + F.sum(weight).over(within_band) for weight in weights}
-    return rows.join(offsets, "part").withColumns(added).drop("part")
-
-
-def quantile(value: str, weight: str, total: int, share: float) -> Column:
-    """An aggregate over :func:`running_totals`: the exact, linearly interpolated quantile of ``total`` values."""
-    rank, fraction = divmod((total - 1) * share, 1)
+    upto = {f"{weight}_upto": f"{weight}_before + sum({weight}) {over(['part'], order)}" for weight in weights}
+    spent = ["part", *(f"{weight}_before" for weight in weights)]
+    return rows.join(offsets, "part").select("*", *named(**upto)).drop(*spent)
 
-    def at(position: float) -> Column:
-        return F.min(F.when(F.col(f"{weight}_upto") > int(position), F.col(value)))
 
-    return at(rank) + (at(rank + 1) - at(rank)) * fraction if fraction else at(rank)
+def quantile(value: str, weight: str, share: float) -> str:
+    """An aggregate over :func:`running_totals`: the exact, linearly interpolated quantile."""
+    rank = f"(({weight}_total - 1) * {literal(float(share))})"
+    below = f"min({value}) FILTER (WHERE {weight}_upto > floor({rank}))"
+    above = f"min({value}) FILTER (WHERE {weight}_upto > ceil({rank}))"
+    return f"({below} + ({above} - {below}) * max({rank} % 1))"

@@ -1,4 +1,7 @@
-"""Joins and groupings that hold up when one key, such as the shared guest account, owns much of the data."""
+"""Joins that hold up when one key, such as the shared guest account, owns much of the data.
+
+Nothing is broadcast on trust: a side is measured first, or has a fixed bound.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from liftlab.functions.expressions import named, struct
 from liftlab.scratch import checkpoint
-
-# Session settings, with their defaults: the largest lookup to broadcast, and the most rows of one key that
-# one task of a shuffled join should get.
-BROADCAST_BYTES = ("spark.liftlab.broadcastBytes", 64 * 1024 * 1024)
-ROWS_PER_TASK = ("spark.liftlab.rowsPerTask", 2_000_000)
+from liftlab.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 # A key outside the heaviest thousand holds under a thousandth of the rows, and is joined without salt.
 _HEAVY_KEYS = 1000
-
-
-def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(spark.conf.get(name, str(default)))
+_WORD_BYTES = 8
 
 
 def task_count(spark: SparkSession) -> int:
@@ -37,20 +33,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null equals null, as it does in a grouping. The left side's keys are kept."""
-    renamed = {key: f"right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    growing = (StringType, ArrayType, MapType, StructType)
+def _fits_broadcast(rows: DataFrame) -> bool:
+    growing = (StringType, BinaryType, ArrayType, MapType, StructType)
     variable = [field.name for field in rows.schema if isinstance(field.dataType, growing)]
-    width = F.lit(8 * (len(rows.columns) + 1))
+    width = str(_WORD_BYTES * (len(rows.columns) + 1))
     if variable:
-        width += F.octet_length(F.to_json(F.struct(*variable)))
-    return rows.agg(F.sum(width)).first()[0] or 0
+        width += f" + octet_length(to_json({struct(*variable)}))"
+    [(size,)] = rows.selectExpr(f"coalesce(sum({width}), 0)").collect()
+    return size <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,38 +50,39 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     a larger one goes through :func:`salted_join`.
     """
     lookup = checkpoint(lookup)
-    if _size_in_bytes(lookup) <= _setting(facts.sparkSession, BROADCAST_BYTES):
-        return join_on(facts, F.broadcast(lookup), keys, how)
+    if _fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled inner, left, semi or anti join that splits each hot key of ``facts`` over many tasks.
 
-    Only the hot keys' lookup rows are copied. A fact's salt is the number of the task that read it, which
-    also separates exact copies of a row and comes out the same when a lost task is run again.
+    Only the hot keys' lookup rows are copied. A fact's salt is the number of the task that read it, which also
+    separates exact copies of a row and comes out the same when a lost task is run again.
     """
-    spark = facts.sparkSession
-    rows_per_task = _setting(spark, ROWS_PER_TASK)
-    salts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(task_count(spark))).cast("int")
-    counts = facts.groupBy(*keys).count().where(F.col("count") > rows_per_task)
-    heaviest = counts.orderBy(F.desc("count"), *keys).limit(_HEAVY_KEYS)
-    hot = F.broadcast(checkpoint(heaviest.select(*keys, salts.alias("salts"))))
+    spark, keys = facts.sparkSession, list(keys)
+    rows_per_task = ROWS_PER_TASK.of(spark)
+    counts = facts.groupBy(*keys).count().where(f"count > {rows_per_task}")
+    salts = named(salts=f"int(least(ceil(count / {rows_per_task}), {task_count(spark)}))")
+    heaviest = counts.orderBy(F.desc("count"), *keys).limit(_HEAVY_KEYS).select(*keys, *salts).toArrow()
+    if not heaviest.num_rows:
+        return facts.join(lookup, keys, how)
 
-    copies = F.coalesce("salts", F.lit(1))
-    facts = join_on(facts.withColumn("salt", F.spark_partition_id()), hot, keys, "left")
-    facts = facts.withColumn("salt", F.col("salt") % copies).drop("salts")
-    lookup = join_on(lookup, hot, keys, "left")
-    lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("salts")
-    return join_on(facts, lookup, [*keys, "salt"], how).drop("salt")
+    hot = F.broadcast(spark.createDataFrame(heaviest))
+    facts = facts.withColumn("salt", F.spark_partition_id()).join(hot, keys, "left")
+    facts = facts.withColumn("salt", F.expr("salt % coalesce(salts, 1)")).drop("salts")
+    lookup = lookup.join(hot, keys, "left").withColumn("salt", F.expr("explode(sequence(0, coalesce(salts, 1) - 1))"))
+    return facts.join(lookup.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
-def with_block(rows: DataFrame, keys: Sequence[str], unit: Sequence[str], size: int) -> DataFrame:
-    """Add ``block``, which cuts each key's rows into parts of about ``size`` that are safe to collect.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows whose keys ``wanted`` lacks, if its keys are few enough to broadcast.
 
-    ``unit`` names the columns that tell one key's rows apart. A key with at most ``size`` rows stays whole.
+    This is only a saving. Every matching row stays, null matching null, and others may stay too.
     """
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("blocks"))
-    sized = join_lookup(rows, counts.where(F.col("blocks") > 1), keys, "left")
-    block = F.pmod(F.xxhash64(*unit), F.coalesce("blocks", F.lit(1)))
-    return sized.withColumn("block", block).drop("blocks")
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    fingerprints = wanted.select(*named(wanted_fingerprint=fingerprint))
+    if not _fits_broadcast(fingerprints):
+        return rows
+    return rows.join(F.broadcast(fingerprints), F.expr(f"{fingerprint} = wanted_fingerprint"), "semi")

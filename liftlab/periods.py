@@ -5,10 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from liftlab.functions.columns import ColumnLike, as_column
+from liftlab.functions.expressions import literal
 
 
 def as_date(day: date | str) -> date:
@@ -53,9 +52,17 @@ class Period:
         """How many days the period has."""
         return (self.last - self.first).days + 1
 
-    def covers(self, day: ColumnLike = "day") -> Column:
-        """Whether a date column lies in the period."""
-        return as_column(day).between(F.lit(self.first), F.lit(self.last))
+    def spanning(self, other: Period) -> Period:
+        """The shortest period that holds both."""
+        return Period(min(self.first, other.first), max(self.last, other.last))
+
+    def dates(self) -> list[date]:
+        """Every day of the period."""
+        return [self.first + timedelta(offset) for offset in range(self.days)]
+
+    def covers(self, day: str = "day") -> str:
+        """The SQL condition that a date lies in the period."""
+        return f"({day} >= {literal(self.first)} AND {day} <= {literal(self.last)})"
 
 
 @dataclass(frozen=True)
@@ -72,4 +79,9 @@ class StudyPeriods:
     @property
     def span(self) -> Period:
         """From the first day of the pre-period to the last of the post-period."""
-        return Period(self.pre.first, self.post.last)
+        return self.pre.spanning(self.post)
+
+
+def within(rows: DataFrame, period: Period | None) -> DataFrame:
+    """The rows whose ``day`` lies in ``period``; all of them if there is none."""
+    return rows.where(period.covers()) if period else rows

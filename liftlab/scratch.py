@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from liftlab.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -28,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if configured:
-        if not (current and current.startswith(Location(spark, configured).qualified())):
+        if not (current and current.startswith(f"{Location(spark, configured).qualified()}/")):
             context.setCheckpointDir(configured)
     elif not current:
         if not context.master.startswith("local"):
@@ -37,12 +40,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job writes its tables: the ``chosen`` folder, or else a new one in the shared folder."""
+    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and keep them in the shared folder for everything that reads them later."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, now, and keep them in the shared folder for everything that reads them later.
+
+    An operator can call this on any input that it reads twice: a frame that is a checkpoint is returned as it is.
+    """
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpoints.add(rows)
+    return rows

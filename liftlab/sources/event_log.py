@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.dates import wall_clock_in
+from liftlab.functions.expressions import is_in
 from liftlab.periods import Period
 from liftlab.sources.schemas import EVENT_COLUMNS, check_columns
 
@@ -15,27 +16,31 @@ from liftlab.sources.schemas import EVENT_COLUMNS, check_columns
 def event_log(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Check the five event columns and add ``day``, the date of ``time``.
 
-    A zoned ``time`` becomes the wall clock of ``zone``. A log that already has a date column ``day``, as the
-    event tables written by this package do, keeps it, so that date filters skip whole partitions.
+    A zoned ``time`` becomes the wall clock of ``zone``. A log that already has a date column ``day``, as the event
+    tables written by this package do, keeps it, so that date filters skip whole partitions.
     """
     kinds = dict(events.dtypes)
     if kinds.get("time") == "timestamp":
-        events = events.withColumn("time", wall_clock_in(zone, "time"))
+        events = events.withColumn("time", F.expr(wall_clock_in(zone, "time")))
     check_columns(events, EVENT_COLUMNS, "event log")
-    return events if kinds.get("day") == "date" else events.withColumn("day", F.to_date("time"))
+    return events if kinds.get("day") == "date" else events.withColumn("day", F.expr("date(time)"))
 
 
 def dated_events(events: DataFrame, period: Period | None = None) -> DataFrame:
     """The events of ``period``, or all that have a time."""
-    return event_log(events).where(period.covers() if period else F.col("day").isNotNull())
+    return event_log(events).where(period.covers() if period else "time IS NOT NULL")
 
 
 def user_events(events: DataFrame, period: Period | None = None) -> DataFrame:
     """The dated events that name a user."""
-    return dated_events(events, period).where(F.col("user_id").isNotNull())
+    return dated_events(events, period).where("user_id IS NOT NULL")
+
+
+def post_events(events: DataFrame, period: Period | None = None) -> DataFrame:
+    """The dated events that name a post."""
+    return dated_events(events, period).where("post_id IS NOT NULL")
 
 
 def in_groups(rows: DataFrame, groups: Sequence[int] | None = None) -> DataFrame:
     """The rows of the listed experiment groups, or all that have a group."""
-    group = F.col("exp_group")
-    return rows.where(group.isNotNull() if groups is None else group.isin(list(groups)))
+    return rows.where("exp_group IS NOT NULL" if groups is None else is_in("exp_group", groups))

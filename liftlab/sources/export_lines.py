@@ -6,24 +6,26 @@ The fields are therefore matched strictly and then cast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from liftlab.functions.expressions import literal, named
 from liftlab.sources.schemas import EVENT_COLUMNS, check_columns
 
-OK = "ok"
-NULL_FIELD = r"\N"
+IS_VALID = "(status = 'ok')"
 
+_SEPARATOR = literal("\t")
+_NULL_FIELD = literal(r"\N")
 _NUMBERS = ("user_id", "post_id", "exp_group")
 _INTEGER = r"\A-?[0-9]+\z"
 _MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def _typed(field: Column, kind: str) -> Column:
+def _typed(field: str, kind: str) -> str:
     """The field's value; null if it is the null marker or cannot be read."""
     if kind == "string":
-        return F.nullif(field, F.lit(NULL_FIELD))
-    return F.when(field.rlike(_MOMENT if kind == "timestamp_ntz" else _INTEGER), field.try_cast(kind))
+        return f"nullif({field}, {_NULL_FIELD})"
+    pattern = _MOMENT if kind == "timestamp_ntz" else _INTEGER
+    return f"if({field} RLIKE {literal(pattern)}, try_cast({field} AS {kind}), NULL)"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -33,23 +35,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_time`` (also for a null time) and ``ok``. The event columns are null unless it is ``ok``.
     """
     check_columns(lines, {"line": "string"}, "export lines")
-    raw = {name: F.get("fields", position) for position, name in enumerate(EVENT_COLUMNS)}
-    unreadable = F.greatest(*[F.col(name).isNull() & (raw[name] != NULL_FIELD) for name in _NUMBERS])
-    status = (
-        F.when(~F.array_size("fields").eqNullSafe(len(EVENT_COLUMNS)), "bad_shape")
-        .when(unreadable, "bad_number")
-        .when(F.col("time").isNull(), "bad_time")
-        .otherwise(OK)
-    )
+    raw = {name: f"get(fields, {place})" for place, name in enumerate(EVENT_COLUMNS)}
+    unreadable = " OR ".join(f"({name} IS NULL AND {raw[name]} != {_NULL_FIELD})" for name in _NUMBERS)
+    status = f"""CASE
+        WHEN NOT array_size(fields) <=> {len(raw)} THEN 'bad_shape'
+        WHEN {unreadable} THEN 'bad_number'
+        WHEN time IS NULL THEN 'bad_time'
+        ELSE 'ok' END"""
     return (
-        lines.withColumn("fields", F.split("line", "\t"))
-        .withColumns({name: _typed(raw[name], kind) for name, kind in EVENT_COLUMNS.items()})
-        .withColumn("status", status)
-        .select(*lines.columns, "status", *[F.when(is_valid(), F.col(name)).alias(name) for name in raw])
-        .withColumn("day", F.to_date("time"))
+        lines.select("*", *named(fields=f"split(line, {_SEPARATOR})"))
+        .select("*", *named(**{name: _typed(raw[name], kind) for name, kind in EVENT_COLUMNS.items()}))
+        .select("*", *named(status=status))
+        .select(*lines.columns, "status", *named(**{name: f"if({IS_VALID}, {name}, NULL)" for name in raw}))
+        .select("*", *named(day="date(time)"))
     )
-
-
-def is_valid() -> Column:
-    """Whether a parsed line holds an event."""
-    return F.col("status") == OK

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlab.sources.event_log import event_log
 from liftlab.sources.files import Location
 from liftlab.sources.schemas import TABLE_COLUMNS, as_ddl, check_columns
 
@@ -14,8 +15,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the event log."""
-    return read_table(spark, folder, "feed_actions")
+    """Read the event log for a job that needs only its five event columns."""
+    return event_log(spark.read.parquet(f"{folder}/feed_actions.parquet"))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,27 +1,39 @@
 """Output tables: plain Parquet folders, written so that a stopped job can simply be run again.
 
-Any Parquet reader can read ``<folder>/<name>``. What a rerun needs to know lies apart from the data, as empty
-marker files under ``<folder>/_journal/<name>``. A table takes one writer at a time.
+Any Parquet reader can read ``<folder>/<name>``. What a rerun needs to know lies apart from the data, as empty marker
+files under ``<folder>/_journal/<name>``. A table takes one writer at a time, and a folder that this package did not
+create is never written to.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.operators.skew import spread
+from liftlab.concurrency import side_by_side
+from liftlab.functions.expressions import named, struct
+from liftlab.operators.skew import narrowed_to, spread
+from liftlab.scratch import checkpoint
 from liftlab.sources.files import Location
 from liftlab.sources.schemas import as_ddl
 
 # A file gathers one partition's rows from at most this many input tasks, however large the partition is.
 _TASKS_PER_FILE = 16
 _WHOLE_TABLE, _NAMED_PARTITIONS = "static", "dynamic"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
-    """A Parquet table with fixed columns, optionally with one sub-folder per value of ``partition``."""
+    """A Parquet table with fixed columns, optionally with sub-folders by dates or whole numbers.
+
+    Rows are gathered by partition before they are written. ``in_order`` spares that shuffle to tables whose rows
+    arrive with few partitions per task anyway, as a log's do.
+    """
 
     def __init__(
         self,
@@ -29,75 +41,100 @@ class Table:
         folder: str,
         name: str,
         columns: Mapping[str, str],
-        partition: str | None = None,
+        partition_by: Sequence[str] = (),
+        in_order: bool = False,
     ):
         self.spark = spark
         self.columns = dict(columns)
-        self.partition = partition
         self.location = Location(spark, folder) / name
+        self._partition_by = list(partition_by)
+        self._in_order = in_order
         self._journal = Location(spark, folder) / "_journal" / name
 
     def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
-        """The rows stored now, of all or the listed partitions; none before the first write."""
-        rows = self._read(self.location) if self.location.exists() else self._empty()
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` belong to: a short list, with one entry per folder."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+        """The rows stored now; none before the first write. With ``partitions``, no other folder is even listed."""
+        if partitions is None:
+            return self._read([self.location] if self.location.exists() else [])
+        wanted = {f"{self._partition_by[0]}={value}" for value in partitions}
+        return self._read([self.location / name for name in self.location.names() if name in wanted], self.location)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The top-level partitions that ``rows`` belong to: a short list, with one text per folder."""
+        values = rows.select(self._partition_by[0]).distinct()
+        texts = values.selectExpr(f"coalesce(string({self._partition_by[0]}), '{_NULL_PARTITION}')")
+        return sorted(text for (text,) in texts.collect())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
+        self._publish_staged()
         self._replace(rows, _WHOLE_TABLE, "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others alone."""
         self._replace(rows, _NAMED_PARTITIONS, "overwrite")
 
+    def overwrite_where(self, condition: str, rows: DataFrame) -> None:
+        """Replace the stored rows that meet ``condition`` by ``rows``. This rewrites the table, so keep it small."""
+        self.apply(uuid.uuid4().hex, lambda stored: stored.where(f"NOT ({condition})").unionByName(rows))
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys the table lacks. Null equals null."""
+        if not self.location.exists():
+            return rows
+        rows = checkpoint(rows)
+        stored = narrowed_to(self.read(self.partitions_of(rows) if self._partition_by else None), rows, keys)
+        stored_keys = stored.select(*named(stored_key=struct(*keys))).distinct()
+        return rows.join(stored_keys, F.expr(f"{struct(*keys)} = stored_key"), "anti")
+
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. A stop may leave some of them stored, so callers append only what is missing."""
-        # A killed append leaves finished task files behind, and Hadoop would publish them with the next job
-        # that has the same attempt number.
-        leftovers = (self.location / "_temporary").names()
-        attempt = max(map(int, leftovers), default=-1) + 1
+        """Add ``rows``. A stop may leave some of them stored, so append only what is :meth:`missing`."""
+        # A killed append leaves finished task files behind, and Hadoop would publish them with the next job that has
+        # the same attempt number.
+        attempt = max(map(int, (self.location / "_temporary").names()), default=-1) + 1
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(str(self.location))
         self._marker("append").touch()
 
-    def has_applied(self, batch: str) -> bool:
-        """Whether ``apply`` has finished for this batch."""
-        return self._marker(batch).exists()
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add those of ``rows``, which must be unique in ``keys``, that are not stored yet."""
+        self.append(self.missing(rows, keys))
 
     def apply(
-        self,
-        batch: str,
-        rewrite: Callable[[DataFrame], DataFrame],
-        partitions: Sequence[object] | None = None,
+        self, batch: str, rewrite: Callable[[DataFrame], DataFrame], partitions: Sequence[object] | None = None
     ) -> None:
         """Replace the stored rows by ``rewrite(stored rows)``, exactly once for each name of a batch.
 
-        With ``partitions``, only those are read and replaced; the rewrite must leave rows in each. New rows
-        are staged in full before the table is touched, and the next call publishes them if this one stops.
+        With ``partitions``, only those are read and replaced; the rewrite must leave rows in each. New rows are
+        staged in full before the table is touched, and the next call publishes them if this one stops.
         """
-        self._publish_staged()
         if self.has_applied(batch):
             return
         if not (self._journal / "applied").has_content():
-            self._replace(rewrite(self._empty()), _WHOLE_TABLE, batch)
+            self._replace(rewrite(self._read([])), _WHOLE_TABLE, batch)
             return
         scope = _WHOLE_TABLE if partitions is None else _NAMED_PARTITIONS
-        staged = (self._journal / "staged").new_child(batch)
+        staged = (self._journal / "staged").new_child(quote(batch, safe=""))
         self._typed(rewrite(self.read(partitions))).write.parquet(str(staged / "rows"))
         (staged / scope).touch()
-        self._replace(self._read(staged / "rows"), scope, batch)
+        self._replace(self._read([staged / "rows"]), scope, batch)
         staged.remove()
 
+    def has_applied(self, batch: str) -> bool:
+        """Whether :meth:`apply` has taken this batch in."""
+        self._publish_staged()
+        return self._marker(batch).exists()
+
+    def applied_batches(self) -> list[str]:
+        """The names of the writes that the table has taken in."""
+        self._publish_staged()
+        return [unquote(name) for name in (self._journal / "applied").names()]
+
     def _publish_staged(self) -> None:
         for name in (self._journal / "staged").names():
-            staged, batch = self._journal / "staged" / name, name.rpartition("-")[0]
+            staged, batch = self._journal / "staged" / name, unquote(name.rpartition("-")[0])
             for scope in {_WHOLE_TABLE, _NAMED_PARTITIONS}.intersection(staged.names()):
-                if not self.has_applied(batch):
-                    self._replace(self._read(staged / "rows"), scope, batch)
+                if not self._marker(batch).exists():
+                    self._replace(self._read([staged / "rows"]), scope, batch)
 
     def _replace(self, rows: DataFrame, scope: str, batch: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", scope)
@@ -107,10 +144,10 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._claim()
         rows = self._typed(rows)
-        if self.partition is None:
-            return rows.write
-        rows = rows.withColumn("file_slot", F.floor(F.spark_partition_id() / _TASKS_PER_FILE))
-        return spread(rows, self.partition, "file_slot").drop("file_slot").write.partitionBy(self.partition)
+        if self._partition_by and not self._in_order:
+            slots = rows.select("*", *named(file_slot=f"spark_partition_id() DIV {_TASKS_PER_FILE}"))
+            rows = spread(slots, *self._partition_by, "file_slot").drop("file_slot")
+        return rows.write.partitionBy(*self._partition_by)
 
     def _claim(self) -> None:
         claim = self._journal / "created"
@@ -120,30 +157,35 @@ class Table:
             claim.touch()
 
     def _marker(self, batch: str) -> Location:
-        return self._journal / "applied" / batch
+        return self._journal / "applied" / quote(batch, safe="")
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()])
 
-    def _read(self, location: Location) -> DataFrame:
-        return self.spark.read.schema(as_ddl(self.columns)).parquet(str(location)).select(*self.columns)
+    def _read(self, locations: Sequence[Location], base: Location | None = None) -> DataFrame:
+        if not locations:
+            return self._typed(self.spark.range(0).selectExpr(*[f"NULL AS `{name}`" for name in self.columns])).limit(0)
+        reader = self.spark.read.schema(as_ddl(self.columns)).option("basePath", str(base or locations[0]))
+        return self._typed(reader.parquet(*map(str, locations)))
+
 
-    def _empty(self) -> DataFrame:
-        return self._typed(self.spark.range(0).select(*[F.lit(None).alias(name) for name in self.columns]))
+def publish(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each frame as a table of its name, replacing an earlier run's, and return what was written."""
 
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        table = Table(rows.sparkSession, folder, name, dict(rows.dtypes))
+        table.overwrite(rows)
+        return table.read()
 
-def publish(rows: DataFrame, folder: str, name: str, partition: str | None = None) -> DataFrame:
-    """Write ``rows`` as the table ``name``, replacing an earlier run's, and return what was written."""
-    table = Table(rows.sparkSession, folder, name, dict(rows.dtypes), partition)
-    table.overwrite(rows)
-    return table.read()
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, side_by_side(spark, *(partial(write, name, rows) for name, rows in tables.items()))))
 
 
 class KeyedTable:
     """One current row per key, for keys such as users that no partitioning keeps apart from batch to batch.
 
-    Rewriting such a table for every batch would cost as much for ten changes as for all. Each batch is written
-    as its own partition instead, readers take a key's latest version, and every ``fold_every`` batches the
+    Rewriting such a table for every batch would cost as much for ten changes as for all. Each batch is written as
+    its own partition instead, readers take a key's latest ``version``, and every ``fold_every`` batches the
     partitions are folded into one.
     """
 
@@ -156,7 +198,7 @@ class KeyedTable:
         keys: Sequence[str],
         fold_every: int = 24,
     ):
-        self._versions = Table(spark, folder, name, {**columns, "version": "bigint"}, "version")
+        self._versions = Table(spark, folder, name, {**columns, "version": "bigint"}, ["version"], in_order=True)
         self._columns = list(columns)
         self._keys = list(keys)
         self._fold_every = fold_every
@@ -165,16 +207,16 @@ class KeyedTable:
         """The current row of every key."""
         return self._latest(self._versions.read())
 
-    def upsert(self, version: int, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, version: int) -> None:
         """Make ``changes`` the current rows of their keys. Versions count up from 0; the last may be repeated."""
 
         def stamped(rows: DataFrame, number: int) -> DataFrame:
-            return rows.withColumn("version", F.lit(number))
+            return rows.selectExpr("*", f"{number} AS version")
 
         if version and version % self._fold_every == 0:
-            self._versions.apply(str(version), lambda stored: stamped(self._latest(stored), version - 1))
+            self._versions.apply(f"fold-{version}", lambda stored: stamped(self._latest(stored), version - 1))
         self._versions.overwrite_partitions(stamped(changes, version))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        values = [F.max_by(name, "version").alias(name) for name in self._columns if name not in self._keys]
-        return versions.groupBy(*self._keys).agg(*values).select(*self._columns)
+        values = {name: f"max_by({name}, version)" for name in self._columns if name not in self._keys}
+        return versions.groupBy(*self._keys).agg(*named(**values)).select(*self._columns)
