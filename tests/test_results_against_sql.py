@@ -1,0 +1,87 @@
+"""Every job whose result SQL can state is held to that statement, on sample, damaged and empty tables."""
+
+import pytest
+
+from liftlab.plans import (
+    experiments,
+    experiments_sql,
+    impact,
+    impact_sql,
+    loads,
+    loads_sql,
+    metrics,
+    metrics_sql,
+    shared_sql,
+    splits,
+    splits_sql,
+    streams,
+    streams_sql,
+)
+from tests.support import AS_IF_HUGE, assert_same_table, run_sql, settings
+
+STATEMENTS = {
+    metrics.daily_metrics: metrics_sql.DAILY_METRICS,
+    metrics.first_days: metrics_sql.FIRST_DAYS,
+    metrics.daily_metrics_by_group: metrics_sql.DAILY_METRICS_BY_GROUP,
+    metrics.daily_metrics_by_segment: metrics_sql.DAILY_METRICS_BY_SEGMENT,
+    metrics.period_metrics: metrics_sql.PERIOD_METRICS,
+    metrics.pre_post_series: metrics_sql.PRE_POST_SERIES,
+    metrics.pre_post_change: metrics_sql.PRE_POST_CHANGE,
+    metrics.metric_correlations: metrics_sql.METRIC_CORRELATIONS,
+    metrics.app_metric_correlations: metrics_sql.APP_METRIC_CORRELATIONS,
+    metrics.post_first_seen: metrics_sql.POST_FIRST_SEEN,
+    metrics.campaign_top_posts: metrics_sql.CAMPAIGN_TOP_POSTS,
+    metrics.new_and_returning_users: metrics_sql.NEW_AND_RETURNING_USERS,
+    metrics.cohort_retention: metrics_sql.COHORT_RETENTION,
+    metrics.dau_drop_breakdown: metrics_sql.DAU_DROP_BREAKDOWN,
+    metrics.user_campaign_response: metrics_sql.USER_CAMPAIGN_RESPONSE,
+    metrics.event_log_audit: metrics_sql.EVENT_LOG_AUDIT,
+    metrics.sql_report: metrics_sql.ACTIONS_BY_GROUP,
+    streams.stream_daily_metrics: metrics_sql.METRICS_OF_ALL_DAYS,
+    splits.user_ctr: splits_sql.USER_CTR,
+    splits.group_balance: splits_sql.GROUP_BALANCE,
+    splits.segment_balance: splits_sql.SEGMENT_BALANCE,
+    splits.users_in_several_groups: splits_sql.USERS_IN_SEVERAL_GROUPS,
+    splits.ctr_histogram: splits_sql.CTR_HISTOGRAM,
+    splits.ctr_distribution_gap: splits_sql.CTR_DISTRIBUTION_GAP,
+    splits.welch_ctr_test: splits_sql.WELCH_CTR_TEST,
+    splits.weekly_group_tests: splits_sql.WEEKLY_GROUP_TESTS,
+    experiments.experiment_balance: experiments_sql.EXPERIMENT_BALANCE,
+    experiments.experiment_overlap: experiments_sql.EXPERIMENT_OVERLAP,
+    experiments.experiment_user_metrics: experiments_sql.EXPERIMENT_USER_METRICS,
+    experiments.experiment_scorecard: experiments_sql.EXPERIMENT_SCORECARD,
+    experiments.experiment_daily_progress: experiments_sql.EXPERIMENT_DAILY_PROGRESS,
+    experiments.pre_period_adjusted_test: experiments_sql.PRE_PERIOD_ADJUSTED_TEST,
+    impact.series_level_filter: impact_sql.SERIES_LEVEL_FILTER,
+    loads.event_log_extract: loads_sql.EVENT_LOG_EXTRACT,
+    loads.load_action_lines: loads_sql.PARSED_LINES,
+    loads.merge_action_lines: loads_sql.MERGED_LOG_DAYS,
+    loads.daily_metrics_backfill: loads_sql.DAILY_HISTORY,
+    loads.daily_metrics_upsert: loads_sql.RESTATED_DAILY_METRICS,
+    loads.user_day_upsert: loads_sql.USER_DAYS,
+    loads.metric_series_upsert: shared_sql.SERIES_VALUES,
+    streams.stream_user_ctr: streams_sql.RUNNING_USER_CTR,
+    streams.stream_post_first_seen: streams_sql.REGISTERED_POSTS,
+    streams.stream_split_monitor: streams_sql.DAILY_SPLIT_CHECKS,
+    streams.stream_hourly_activity: streams_sql.HOURLY_ACTIVITY,
+    streams.stream_load_action_lines: streams_sql.DELIVERED_FILES,
+    streams.stream_series_alerts: streams_sql.OPEN_ALERTS,
+}
+
+each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+
+@each_job
+def test_on_sample_tables(spark, sample_data, job):
+    assert_same_table(job(spark, sample_data), run_sql(sample_data, STATEMENTS[job]))
+
+
+@each_job
+def test_on_damaged_tables_by_the_paths_taken_at_scale(spark, damaged_data, job):
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Los_Angeles"}):
+        assert_same_table(job(spark, damaged_data), run_sql(damaged_data, STATEMENTS[job]))
+
+
+@each_job
+def test_on_empty_tables(spark, empty_data, job):
+    assert_same_table(job(spark, empty_data), run_sql(empty_data, STATEMENTS[job]))
