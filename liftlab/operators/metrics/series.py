@@ -23,7 +23,8 @@ def as_series(table: DataFrame, metrics: Sequence[str], keys: Sequence[str] = ("
 def label_periods(series: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """Keep each row once for every period that covers its day, under that ``period``'s name."""
     labels = ", ".join(f"if({period.covers()}, {literal(name)}, NULL)" for name, period in periods.items())
-    return series.select("*", *named(period=f"explode(array_compact(array({labels})))"))
+    keys = [column for column in series.columns if column not in ("day", "value")]
+    return series.select(*keys, *named(period=f"explode(array_compact(array({labels})))"), "day", "value")
 
 
 def rank_changes(daily: DataFrame, metrics: Sequence[str], pre: Period, post: Period) -> DataFrame:

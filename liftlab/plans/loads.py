@@ -81,7 +81,11 @@ def daily_metrics_upsert(
     events = read_table(spark, data, "feed_actions")
     table = DailyMetrics(spark, output_folder(spark, output), period)
     table.catch_up(events.where(f"loaded_at < {literal(first_stored_at)}"))
-    table.catch_up(events)
+    increment = events.where(f"loaded_at >= {literal(first_stored_at)}")
+    if increment.isEmpty():
+        table.upsert("empty-increment", increment)
+    else:
+        table.catch_up(increment)
     return table.read()
 
 

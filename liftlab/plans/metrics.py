@@ -57,7 +57,7 @@ def pre_post_series(
 ) -> DataFrame:
     """Lay out the seven daily metrics as long series for two periods, ready to be charted against each other."""
     values = series.as_series(daily_metrics(spark, data, pre.spanning(post)), daily.DAILY_METRICS)
-    return series.label_periods(values, {"pre": pre, "post": post}).select("metric", "period", "day", "value")
+    return series.label_periods(values, {"pre": pre, "post": post})
 
 
 def pre_post_change(

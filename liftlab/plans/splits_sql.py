@@ -5,14 +5,14 @@ from liftlab.plans.shared_sql import EVENTS, LIKES_VIEWS_AND_CTR, WEEK_START, ch
 
 IN_A, IN_B = (f"exp_group = {group}" for group in TESTED_GROUPS)
 
-_USERS_OF_ALL_GROUPS = f"""
+USERS_OF_ALL_GROUPS = f"""
 SELECT user_id, exp_group, {LIKES_VIEWS_AND_CTR}
 FROM {EVENTS}
 WHERE user_id IS NOT NULL AND exp_group IS NOT NULL AND {during(SPLIT_WEEK)}
 GROUP BY ALL
 """
 
-USER_CTR = f"SELECT * FROM ({_USERS_OF_ALL_GROUPS}) WHERE {IN_A} OR {IN_B}"
+USER_CTR = f"SELECT * FROM ({USERS_OF_ALL_GROUPS}) WHERE {IN_A} OR {IN_B}"
 
 GROUP_BALANCE = f"""
 SELECT exp_group, count(DISTINCT user_id) AS users, 100 * users / sum(users) OVER () AS share_pct
@@ -81,7 +81,7 @@ GROUP BY ALL
 """
 
 CTR_DISTRIBUTION_GAP = f"""
-WITH rates AS (SELECT exp_group, ctr FROM ({_USERS_OF_ALL_GROUPS}) WHERE views > 0),
+WITH rates AS (SELECT exp_group, ctr FROM ({USERS_OF_ALL_GROUPS}) WHERE views > 0),
 sizes AS (SELECT exp_group, count(*) AS n FROM rates GROUP BY ALL),
 pairs AS (
     SELECT a.exp_group AS group_a, b.exp_group AS group_b, a.n AS n_a, b.n AS n_b

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlab.sources.files import Location
 from liftlab.sources.schemas import TABLE_COLUMNS
 
 # Limits so low that tiny tables take the paths of huge ones: no broadcasts, salted joins and many blocks.
@@ -50,6 +53,29 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def run_through_stops(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job until it succeeds, stopping it once between each of its writes and the record of that write."""
+    touch, passed = Location.touch, set()
+
+    def stop_once(marker: Location) -> None:
+        step = re.sub("[0-9a-f]{32}", "", str(marker))
+        if step not in passed and marker.name != "created":
+            passed.add(step)
+            raise InterruptedError("stopped by the test")
+        touch(marker)
+
+    with patch.object(Location, "touch", stop_once):
+        while True:
+            try:
+                result = job()
+            except Exception as error:
+                if "stopped by the test" not in str(error):
+                    raise
+            else:
+                assert passed
+                return result
+
+
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows of one of the feed's tables. Dates and times may be ISO text, and missing last fields are null."""
     columns = TABLE_COLUMNS[name]
@@ -67,6 +93,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), schema)
 
 
+def values_of(spark: SparkSession, groups: Mapping[int, Iterable[float]]) -> DataFrame:
+    """One row per group and user, with the listed numbers as the metric ``x``."""
+    rows = [(group, user, float(value)) for group, values in groups.items() for user, value in enumerate(values)]
+    return spark.createDataFrame(rows, "exp_group int, user_id bigint, x double")
+
+
 def readings_of(app_id: int, first_day: str, values: Iterable[float | None], metric: str = "visits") -> list[tuple]:
     """A reading for each of consecutive days, reported the next day. ``None`` leaves the day out."""
     start = datetime.fromisoformat(first_day)
@@ -117,7 +149,7 @@ def by_key(result: DataFrame, *keys: str) -> dict:
 
 def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, (float, int)):
-        return math.isclose(found, expected, rel_tol=1e-8, abs_tol=1e-9)
+        return math.isclose(found, expected, rel_tol=1e-8, abs_tol=1e-9) or math.isnan(found) and math.isnan(expected)
     return found == expected
 
 
