@@ -12,14 +12,14 @@ def wall_clock_in(zone: str, instant: str) -> str:
     return f"convert_timezone('UTC', {literal(zone)}, timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH}))"
 
 
-def as_utc_second(wall_clock: str) -> str:
-    """A wall-clock time read as UTC and cut to whole seconds. Watermarks take only zoned timestamps."""
-    return f"timestamp_seconds(bigint({wall_clock} - {_EPOCH}))"
+def hour_number(time: str) -> str:
+    """The whole hours from 1970 to a wall-clock time. ``date_trunc`` would pass through the session's zone."""
+    return f"floor(unix_timestamp({time}) / 3600)"
 
 
-def hour_start(time: str = "time") -> str:
-    """The start of the clock hour. ``date_trunc`` would pass through the session's zone and its gaps."""
-    return f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS timestamp_ntz))"
+def hour_start(number: str) -> str:
+    """The wall-clock time at which the hour with this :func:`hour_number` starts."""
+    return f"timestampadd(HOUR, {number}, {_EPOCH})"
 
 
 def week_start(day: str = "day", weekday: str = FIRST_WEEKDAY) -> str:

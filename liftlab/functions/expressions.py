@@ -71,6 +71,11 @@ def one_row_each(rows: Iterable[Mapping[str, str]]) -> Column:
     return F.expr("inline(array(" + ", ".join(struct(**row) for row in rows) + "))")
 
 
+def computed_once(**formulas: str) -> Column:
+    """Like :func:`named`, for costly formulas. Spark would paste those into every later filter, but not a generator."""
+    return one_row_each([formulas])
+
+
 def listed(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
     """A one-column frame of labels, for reports that keep a row for a label without data."""
     return spark.range(0, 1, 1, 1).selectExpr(f"explode({literal(values)}) AS `{name}`")

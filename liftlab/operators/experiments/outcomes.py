@@ -1,71 +1,31 @@
-"""What the users of registered experiments did, and how the test arm compares with the control arm.
-
-The log is joined to the enrolments once, on the user, for all experiments together. An event's copies, one for each
-of its user's experiments, are summed in the task that makes them and never reach a shuffle.
-"""
+"""How the test arm of each registered experiment compares with its control arm."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.actions import CTR, IS_LIKE, IS_LIKE_OR_VIEW
+from liftlab.functions.actions import CTR
 from liftlab.functions.expressions import literal, named, over, sums
 from liftlab.functions.moments import merged_moments, partial_moments, sample_variance, varies
 from liftlab.functions.ratios import percent_change, ratio
-from liftlab.operators.experiments.register import ARMS, enrolments
+from liftlab.operators.experiments.exposure import MEMBER
+from liftlab.operators.experiments.register import ARMS
 from liftlab.operators.experiments.resampling import Resampling, aa_tests, split_verdicts
 from liftlab.operators.experiments.welch import TEST_COLUMNS, side_moments, with_welch_test
 from liftlab.operators.metrics.series import as_series
-from liftlab.operators.metrics.users import USER_METRICS, count_actions, with_ctr
+from liftlab.operators.metrics.users import USER_METRICS
 from liftlab.operators.skew import join_lookup
 from liftlab.scratch import checkpoint
-from liftlab.sources.event_log import user_events
 
-_MEMBER = ("experiment_id", "arm", "user_id")
 _SIDES = {arm: arm for arm in ARMS}
 _ARM_FIGURES = ("n_control", "n_test", "mean_control", "mean_test")
-_COUNTED = "(time >= assigned_at AND day >= first_day AND coalesce(day <= last_day, true))"
 
 # Adjusted values that differ by less than this share of the raw ones are equal but for floating-point error.
 _NOISE = 1e-12
 
 
-def _before_start(days: int) -> str:
-    return f"(datediff(first_day, day) BETWEEN 1 AND {days})"
-
-
-def _actions_between(events: DataFrame, experiments: DataFrame, first: str, last: str) -> DataFrame:
-    """The likes and views on days that some experiment needs, by a filter that reaches the scan."""
-    [(earliest, latest)] = experiments.selectExpr(
-        f"min(unix_date({first}))", f"if(bool_or({last} IS NULL), NULL, max(unix_date({last})))"
-    ).collect()
-    actions = user_events(events).where(IS_LIKE_OR_VIEW).where(f"day >= date_from_unix_date({literal(earliest)})")
-    return actions if latest is None else actions.where(f"day <= date_from_unix_date({latest})")
-
-
-def _member_actions(events: DataFrame, experiments: DataFrame, members: DataFrame, lead_days: int = 0) -> DataFrame:
-    """Each enrolment with its user's actions, as ``likes`` and ``views`` of 0 or 1, from ``lead_days`` before any run."""
-    actions = _actions_between(events, experiments, f"date_sub(first_day, {lead_days})", "last_day")
-    joined = join_lookup(actions.select("user_id", "time", *named(liked=IS_LIKE)), members, ["user_id"])
-    return joined.select("*", *named(day="date(time)", likes="int(liked)", views="int(NOT liked)"))
-
-
-def user_metrics(events: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Likes, views and rate per experiment, arm and user, from the moment of assignment to the end of the run."""
-    keys = [*_MEMBER, "assigned_at"]
-    members = checkpoint(enrolments(experiments, assignments))
-    counted = _member_actions(events, experiments, members).where(_COUNTED).select(*keys, "likes", "views")
-    everyone = counted.unionByName(members.select(*keys), allowMissingColumns=True)
-    return with_ctr(everyone.groupBy(*keys).agg(*sums("likes", "views")))
-
-
-def checks_before_start(
-    events: DataFrame, experiments: DataFrame, assignments: DataFrame, design: Resampling = Resampling(), days: int = 7
-) -> DataFrame:
-    """For each experiment, even an empty one, the A/A check of its users' rates in the ``days`` before it started."""
-    actions = _actions_between(events, experiments, f"date_sub(first_day, {days})", "date_sub(first_day, 1)")
-    joined = count_actions(actions, "user_id", "day").join(enrolments(experiments, assignments), "user_id")
-    users = with_ctr(joined.where(_before_start(days)).groupBy(*_MEMBER).agg(*sums("likes", "views")))
+def split_checks(users: DataFrame, experiments: DataFrame, design: Resampling = Resampling()) -> DataFrame:
+    """For each experiment, even an empty one, the A/A check of its members' click-through rates."""
     values = users.unionByName(experiments.select("experiment_id"), allowMissingColumns=True)
     tests = aa_tests(values.withColumnRenamed("arm", "exp_group"), "ctr", design, ARMS, ["experiment_id"])
     return split_verdicts(tests, design).selectExpr(
@@ -74,7 +34,7 @@ def checks_before_start(
 
 
 def scorecard(users: DataFrame, experiments: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """For each experiment, even an empty one, test against control on every metric of :func:`user_metrics`."""
+    """For each experiment, even an empty one, test against control on likes, views and click-through rate."""
     rows = users.unionByName(experiments.select("experiment_id"), allowMissingColumns=True)
     values = as_series(rows, USER_METRICS, ["experiment_id", "arm"])
     moments = values.groupBy("experiment_id", "metric").agg(*named(**side_moments("value", "arm", _SIDES)))
@@ -88,15 +48,14 @@ def scorecard(users: DataFrame, experiments: DataFrame, alpha: float = 0.05) ->
     )
 
 
-def daily_progress(events: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
+def daily_progress(member_days: DataFrame) -> DataFrame:
     """Each experiment's test of the click-through rate as it stood at the end of every day on which it had a view.
 
     A user's rate holds from one active day until the next. Users who share those two dates are summarised before
     the dates are expanded to days, so idle users are never copied forward.
     """
-    counted = _member_actions(events, experiments, enrolments(experiments, assignments)).where(_COUNTED)
-    so_far = over(_MEMBER, "day")
-    standings = counted.groupBy(*_MEMBER, "day").agg(*sums("likes", "views")).selectExpr(
+    so_far = over(MEMBER, "day")
+    standings = member_days.groupBy(*MEMBER, "day").agg(*sums("likes", "views")).selectExpr(
         "experiment_id",
         "arm",
         "day AS since",
@@ -117,16 +76,6 @@ def daily_progress(events: DataFrame, experiments: DataFrame, assignments: DataF
     return tests.select("experiment_id", "day", *_ARM_FIGURES, *TEST_COLUMNS)
 
 
-def views_before_and_during(
-    events: DataFrame, experiments: DataFrame, assignments: DataFrame, days: int = 7
-) -> DataFrame:
-    """Per experiment, arm and user: ``x``, the views in the ``days`` before the start, and ``y``, the counted ones."""
-    members = checkpoint(enrolments(experiments, assignments))
-    views = _member_actions(events, experiments, members, days).where("NOT liked")
-    flagged = views.select(*_MEMBER, *named(x=f"int({_before_start(days)})", y=f"int({_COUNTED})")).where("x + y > 0")
-    return flagged.unionByName(members.select(*_MEMBER), allowMissingColumns=True).groupBy(*_MEMBER).agg(*sums("x", "y"))
-
-
 def adjusted_tests(users: DataFrame) -> DataFrame:
     """Test ``y`` between the arms after removing what the earlier ``x`` predicts of it (Deng et al., 2013).
 

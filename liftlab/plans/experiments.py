@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators.experiments import outcomes, register
+from liftlab.operators.experiments import exposure, outcomes, register
 from liftlab.operators.experiments.resampling import Resampling
 from liftlab.sources.feed import read_events, read_table
 
@@ -25,27 +25,31 @@ def experiment_overlap(spark: SparkSession, data: str) -> DataFrame:
 
 def experiment_aa_checks(spark: SparkSession, data: str, design: Resampling = Resampling(), days: int = 7) -> DataFrame:
     """Run the A/A check for every experiment on the days before it started, when its arms were still treated alike."""
-    return outcomes.checks_before_start(read_events(spark, data), *_register(spark, data), design, days)
+    experiments, assignments = _register(spark, data)
+    users = exposure.user_metrics_before_start(read_events(spark, data), experiments, assignments, days)
+    return outcomes.split_checks(users, experiments, design)
 
 
 def experiment_user_metrics(spark: SparkSession, data: str) -> DataFrame:
     """Build likes, views and click-through rate for every user of every experiment, from their assignment on."""
-    return outcomes.user_metrics(read_events(spark, data), *_register(spark, data))
+    return exposure.user_metrics(read_events(spark, data), *_register(spark, data))
 
 
 def experiment_scorecard(spark: SparkSession, data: str, alpha: float = 0.05) -> DataFrame:
     """Compare test with control on likes, views and click-through rate."""
     experiments, assignments = _register(spark, data)
-    users = outcomes.user_metrics(read_events(spark, data), experiments, assignments)
+    users = exposure.user_metrics(read_events(spark, data), experiments, assignments)
     return outcomes.scorecard(users, experiments, alpha)
 
 
 def experiment_daily_progress(spark: SparkSession, data: str) -> DataFrame:
     """Show how each experiment's test of the click-through rate stood at the end of each of its days."""
-    return outcomes.daily_progress(read_events(spark, data), *_register(spark, data))
+    experiments, assignments = _register(spark, data)
+    members = register.enrolments(experiments, assignments)
+    return outcomes.daily_progress(exposure.member_days(read_events(spark, data), experiments, members))
 
 
 def pre_period_adjusted_test(spark: SparkSession, data: str, days: int = 7) -> DataFrame:
     """Sharpen each experiment's test of views by removing what a user's days before the start predict."""
-    users = outcomes.views_before_and_during(read_events(spark, data), *_register(spark, data), days)
+    users = exposure.views_before_and_during(read_events(spark, data), *_register(spark, data), days)
     return outcomes.adjusted_tests(users)

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from liftlab.concurrency import side_by_side
 from liftlab.functions.expressions import named, struct
-from liftlab.operators.skew import narrowed_to, spread
+from liftlab.operators.skew import narrowed_to, task_count
 from liftlab.scratch import checkpoint
 from liftlab.sources.files import Location
 from liftlab.sources.schemas import as_ddl
 
-# A file gathers one partition's rows from at most this many input tasks, however large the partition is.
-_TASKS_PER_FILE = 16
 _WHOLE_TABLE, _NAMED_PARTITIONS = "static", "dynamic"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,7 +29,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A Parquet table with fixed columns, optionally with sub-folders by dates or whole numbers.
 
-    Rows are gathered by partition before they are written. ``in_order`` spares that shuffle to tables whose rows
+    Rows are :meth:`gathered` before they are written. ``in_order`` spares that shuffle to tables whose rows
     arrive with few partitions per task anyway, as a log's do.
     """
 
@@ -64,6 +62,12 @@ class Table:
         texts = values.selectExpr(f"coalesce(string({self._partition_by[0]}), '{_NULL_PARTITION}')")
         return sorted(text for (text,) in texts.collect())
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out by ranges, so that tasks write few files and equal shares even if one partition is huge."""
+        if not self._partition_by:
+            return rows
+        return rows.repartitionByRange(task_count(self.spark), *self._partition_by, F.xxhash64(*rows.columns))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._publish_staged()
@@ -144,10 +148,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._claim()
         rows = self._typed(rows)
-        if self._partition_by and not self._in_order:
-            slots = rows.select("*", *named(file_slot=f"spark_partition_id() DIV {_TASKS_PER_FILE}"))
-            rows = spread(slots, *self._partition_by, "file_slot").drop("file_slot")
-        return rows.write.partitionBy(*self._partition_by)
+        return (rows if self._in_order else self.gathered(rows)).write.partitionBy(*self._partition_by)
 
     def _claim(self) -> None:
         claim = self._journal / "created"

@@ -44,7 +44,7 @@ class MergedLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = {**TABLE_COLUMNS["feed_actions"], "from_export": "boolean", "day": "date"}
-        self.log = Table(spark, folder, "merged_log", columns, ["day"])
+        self.log = Table(spark, folder, "merged_log", columns, ["day"], in_order=True)
         self.quarantine = Table(spark, folder, "quarantined_lines", _QUARANTINED)
 
     def start_from(self, events: DataFrame) -> None:
@@ -58,17 +58,15 @@ class MergedLog:
         offered = checkpoint(distinct.agg(*named(lines="count(*)", loaded_at="min(received_at)", from_export="true")))
         side_by_side(
             self.log.spark,
-            lambda: self.log.append_missing(offered, list(EVENT_COLUMNS)),
+            lambda: self.log.append(self.log.gathered(self.log.missing(offered, list(EVENT_COLUMNS)))),
             lambda: self.quarantine.append_missing(parsed.where(f"NOT {IS_VALID}"), ["line_id"]),
         )
-        counts = named(
-            rows_before="count_if(NOT from_export)",
-            valid_lines="coalesce(sum(lines), 0)",
-            rows_added="count_if(from_export)",
-            rows_after="count(from_export)",
+        counts = named(rows_before="count_if(NOT from_export)", rows_added="count_if(from_export)", rows_after="count(*)")
+        days = self.log.read().groupBy("day").agg(*counts)
+        report = days.join(offered.groupBy("day").agg(*named(valid_lines="sum(lines)")), "day", "left")
+        return report.where("day IS NOT NULL").selectExpr(
+            "day", "rows_before", "coalesce(valid_lines, 0) AS valid_lines", "rows_added", "rows_after"
         )
-        rows = self.log.read().unionByName(offered.select("day", "lines"), allowMissingColumns=True)
-        return rows.where("day IS NOT NULL").groupBy("day").agg(*counts)
 
 
 class DeliveredFiles:

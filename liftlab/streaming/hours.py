@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import LIKES_AND_VIEWS
-from liftlab.functions.dates import as_utc_second, hour_start
+from liftlab.functions.dates import hour_number, hour_start
 from liftlab.functions.expressions import named, sums
 from liftlab.operators.metrics.users import with_ctr
 from liftlab.scratch import checkpoint
@@ -25,14 +25,16 @@ def _changes(events: DataFrame, in_time: str, delay: str) -> DataFrame:
     Users are told apart by an aggregation because, unlike ``dropDuplicates``, it combines a busy user's events before
     the shuffle. ``current_timestamp`` is fixed for a batch, also when it is replayed.
     """
-    counted = events.where(in_time).select(
-        "action", *named(hour_start=hour_start(), user_id="explode(array_distinct(array(user_id, NULL)))")
-    )
+
+    def with_clock(time: str) -> DataFrame:
+        clock = named(hour=hour_number("time"), clock=f"timestamp_seconds(3600 * {hour_number(time)})")
+        return events.where(in_time).select("*", *clock).withWatermark("clock", delay)
+
     # Spark follows the slower of two watermarks. With the loads' own, a device clock set ahead closes no hour early.
-    hours = counted.select("*", *named(clock=as_utc_second("hour_start"))).withWatermark("clock", delay)
-    loads = events.select(*named(clock=as_utc_second("loaded_at"))).withWatermark("clock", delay)
-    rows = hours.unionByName(loads, allowMissingColumns=True).select("*", *named(seen="current_timestamp()"))
-    return rows.groupBy("clock", "hour_start", "user_id").agg(*named(**LIKES_AND_VIEWS, is_new="min(seen) = max(seen)"))
+    users = with_clock("time").select("clock", "hour", "user_id")
+    counts = with_clock("loaded_at").selectExpr("timestamp_seconds(3600 * hour) AS clock", "hour", "action")
+    rows = users.unionByName(counts, allowMissingColumns=True).select("*", *named(seen="current_timestamp()"))
+    return rows.groupBy("clock", "hour", "user_id").agg(*named(**LIKES_AND_VIEWS, is_new="min(seen) = max(seen)"))
 
 
 def keep_hourly_activity(
@@ -44,12 +46,13 @@ def keep_hourly_activity(
     alone, not on batches. The stream must come in order of ``loaded_at``, give or take ``disorder_hours``.
     """
     check_columns(events, TABLE_COLUMNS["feed_actions"], "event log")
-    in_time = f"coalesce(loaded_at <= timestampadd(HOUR, {open_hours}, {hour_start()}), false)"
+    hours_late = f"{hour_number('loaded_at - INTERVAL 1 MICROSECOND')} - {hour_number('time')}"
+    in_time = f"coalesce({hours_late} < {open_hours}, false)"
     table = Table(events.sparkSession, folder, "hourly_activity", _HOUR_COLUMNS)
 
     def take_in(changes: DataFrame, batch: int) -> None:
         figures = named(users="count_if(is_new AND user_id IS NOT NULL)", **_LATEST_COUNTS)
-        hours = checkpoint(changes.where("hour_start IS NOT NULL").groupBy("hour_start").agg(*figures))
+        hours = checkpoint(changes.groupBy(*named(hour_start=hour_start("hour"))).agg(*figures))
 
         def merged(stored: DataFrame) -> DataFrame:
             both = stored.drop("ctr").unionByName(hours).groupBy("hour_start")
@@ -58,7 +61,7 @@ def keep_hourly_activity(
         if not hours.isEmpty():
             table.apply(f"batch-{batch}", merged)
 
-    changes = _changes(events, in_time, f"{open_hours + disorder_hours} hours 1 second")
+    changes = _changes(events, in_time, f"{open_hours + disorder_hours + 1} hours")
     writers = {
         "hourly_activity": changes.writeStream.outputMode("update").foreachBatch(take_in),
         "set_aside": events.where(f"NOT {in_time}").writeStream.format("parquet").option("path", f"{folder}/set_aside"),
