@@ -1,4 +1,4 @@
-"""Random draws from one block of a population.
+"""Random draws from one block of a population, for the iterations ``first`` to ``last``.
 
 All blocks of a population get the same seed. Each therefore makes the same draws over the whole population and
 keeps those that fall on its own members: together they draw exactly, without exchanging a word.
@@ -6,8 +6,8 @@ keeps those that fall on its own members: together they draw exactly, without ex
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,38 +20,28 @@ RESAMPLED_TOTALS = "iteration bigint, likes bigint, views bigint"
 # Draws are made a few iterations at a time, so that their arrays stay in the processor's cache.
 _DRAWS_AT_ONCE = 50_000
 
+Columns = tuple[np.ndarray, ...]
+
+
+def _generator(seed: int, stream: int = 0) -> np.random.Generator:
+    return np.random.default_rng([seed % 2**64, stream])
+
+
+def _in_chunks(first: int, last: int, draws_each: int) -> list[np.ndarray]:
+    iterations = np.arange(first, last + 1)
+    return np.array_split(iterations, min(len(iterations), 1 + len(iterations) * draws_each // _DRAWS_AT_ONCE))
+
+
+def subsample_moments(
+    members: pa.StructArray, weight_before: int, total_weight: int, sample_size: int, seed: int, first: int, last: int
+) -> Iterator[Columns]:
+    """Draw ``sample_size`` distinct users per iteration, and give the partial moments of those in this block."""
+    values, generator = members.field("value").to_numpy(), _generator(seed)
+    for iterations in _in_chunks(first, last, sample_size):
+        drawn = np.stack([generator.choice(total_weight, sample_size, replace=False, shuffle=False) for _ in iterations])
+        here = (drawn >= weight_before) & (drawn < weight_before + len(values))
+        sample, n = values[drawn[here] - weight_before], here.sum(axis=1)
 
-class Task(NamedTuple):
-    """A run of iterations on one block. See :func:`liftlab.operators.blocks.block_tasks`."""
-
-    members: pa.StructArray
-    block_weights: list[int]
-    block_index: int
-    seed: int
-    first: int
-    iterations: int
-    sample_size: int = 0
-
-    def generator(self, *stream: int) -> np.random.Generator:
-        """The run's random numbers: those that all blocks share, or a further ``stream``."""
-        return np.random.default_rng([self.seed % 2**64, len(stream), *stream])
-
-    def stints(self, draws_per_iteration: int) -> list[np.ndarray]:
-        """The run's iteration numbers, cut into stints."""
-        count = min(self.iterations, 1 + self.iterations * draws_per_iteration // _DRAWS_AT_ONCE)
-        return np.array_split(self.first + np.arange(self.iterations), count)
-
-
-def subsample_moments(task: Task) -> Iterator[tuple[np.ndarray, ...]]:
-    """Draw ``sample_size`` distinct users per iteration and describe the values of those in this block."""
-    values = task.members.field("value").to_numpy()
-    population, offset = sum(task.block_weights), sum(task.block_weights[: task.block_index])
-    generator = task.generator()
-    for iterations in task.stints(task.sample_size):
-        drawn = [generator.choice(population, task.sample_size, replace=False, shuffle=False) for _ in iterations]
-        places = np.stack(drawn) - offset
-        here = (places >= 0) & (places < len(values))
-        sample, n = values[places[here]], here.sum(axis=1)
         iterations, n = iterations[n > 0], n[n > 0]
         starts = np.cumsum(n) - n
         total = np.add.reduceat(sample, starts)
@@ -59,30 +49,30 @@ def subsample_moments(task: Task) -> Iterator[tuple[np.ndarray, ...]]:
         yield iterations, n, total, squares, np.minimum.reduceat(sample, starts), np.maximum.reduceat(sample, starts)
 
 
-def resampled_totals(task: Task) -> Iterator[tuple[np.ndarray, ...]]:
+def resampled_totals(
+    members: pa.StructArray, block_weights: list[int], block_number: int, seed: int, first: int, last: int
+) -> Iterator[Columns]:
     """Draw as many users as there are, with replacement, and total the likes and views of those in this block."""
-    likes, views, users = (task.members.field(name).to_numpy() for name in ("likes", "views", "users"))
-    weights = np.array(task.block_weights)
-    shared, own = task.generator(), task.generator(task.block_index)
-    for iterations in task.stints(len(users) + len(weights)):
+    likes, views, users = (members.field(name).to_numpy() for name in ("likes", "views", "users"))
+    weights = np.array(block_weights)
+    shared, own = _generator(seed), _generator(seed, block_number)
+    for iterations in _in_chunks(first, last, len(users) + len(weights)):
         per_block = shared.multinomial(weights.sum(), weights / weights.sum(), len(iterations))
-        drawn = own.multinomial(per_block[:, task.block_index], users / users.sum())
+        drawn = own.multinomial(per_block[:, block_number - 1], users / users.sum())
         yield iterations, drawn @ likes, drawn @ views
 
 
-def expand_tasks(
-    tasks: DataFrame, keep: Sequence[str], kernel: Callable[[Task], Iterator[tuple[np.ndarray, ...]]], columns: str
-) -> DataFrame:
-    """Run ``kernel`` on every row of ``tasks``. Its ``columns`` follow those of the task named in ``keep``."""
-    schema = StructType([*(tasks.schema[name] for name in keep), *StructType.fromDDL(columns)])
-    settings = [name for name in Task._fields[1:] if name in tasks.columns]
-    names = schema.names
+def draw(tasks: DataFrame, kernel: Callable[..., Iterator[Columns]], returns: str, keep: Sequence[str]) -> DataFrame:
+    """Call ``kernel`` with the columns of each row that it names. Its rows carry the task's columns in ``keep``."""
+    _, *parameters = inspect.signature(kernel).parameters
+    schema = StructType([*(tasks.schema[name] for name in keep), *StructType.fromDDL(returns)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, setting in enumerate(batch.select(settings).to_pylist()):
-                results = [np.concatenate(parts) for parts in zip(*kernel(Task(batch["members"][row].values, **setting)))]
+            for row, arguments in enumerate(batch.select(parameters).to_pylist()):
+                chunks = kernel(batch["members"][row].values, **arguments)
+                results = [np.concatenate(column) for column in zip(*chunks)]
                 kept = batch.select(keep).take(np.full(len(results[0]), row))
-                yield pa.record_batch([*kept.columns, *results], names=names)
+                yield pa.record_batch([*kept.columns, *results], names=schema.names)
 
-    return tasks.select(*keep, "members", *settings).mapInArrow(run, schema)
+    return tasks.select(*keep, "members", *parameters).mapInArrow(run, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,11 @@ class Series(NamedTuple):
         """For each day, the number of its series."""
         return np.repeat(np.arange(len(self.length)), self.length)
 
+    def each(self) -> Iterator[Series]:
+        """The series one at a time."""
+        for start, length in zip(self.first, self.length):
+            yield Series(self.day[start : start + length], self.value[start : start + length], np.array([length]))
+
     def standardised(self) -> tuple[Series, np.ndarray, np.ndarray]:
         """The series in standard units, and their means and sample deviations."""
         mean = np.add.reduceat(self.value, self.first) / self.length

@@ -18,6 +18,8 @@ from liftlab.kernels.mixtures import Mixture
 from liftlab.kernels.regression import matrices
 from liftlab.kernels.series import Series
 
+PREDICTED_TOTAL = "struct<mean: double, lower: double, upper: double, tail: double, inclusion: array<double>>"
+
 # Equally likely variances, relative to the noise's: of the level's daily step, of the slope, of a weekday's effect,
 # and of the weight of a control that is in use.
 _LEVEL_STEPS = (0.002, 0.05, 0.5, 5.0)
@@ -68,6 +70,12 @@ class Models(NamedTuple):
         kept = np.diff(np.floor(np.cumsum(chance) + 0.5), prepend=0) > 0
         return Models(*(part[kept] for part in self._replace(log_mass=self.log_mass - np.log(chance))))
 
+    def prediction(self, shape: float) -> Mixture:
+        """The post-period's total, once every control is decided."""
+        squares, centre, variance = self.products[:, 0, 0], self.products[:, 0, 1], -self.products[:, 1, 1]
+        scale = np.sqrt(variance * (_NOISE_SCALE + squares / 2) / shape)
+        return Mixture(*np.atleast_2d(self.weights(shape), centre, scale, 2 * shape))
+
 
 def _covariances(pre_days: np.ndarray, post_days: np.ndarray) -> np.ndarray:
     """For each cell of strengths, the covariance of the pre-period's days and, last, the post-period's total."""
@@ -92,34 +100,36 @@ def _without_controls(covariances: np.ndarray, values: np.ndarray, controls: np.
 
 
 def _estimate(
-    pre_days: np.ndarray, values: np.ndarray, post_days: np.ndarray, controls: np.ndarray
-) -> tuple[Mixture, np.ndarray]:
-    """The prediction of the post-period's total in standard units, and each control's probability of being in use."""
-    shape = _NOISE_SHAPE + (len(values) - 1) / 2
-    models = _without_controls(_covariances(pre_days, post_days), values, controls)
-    for _ in controls:
-        models = models.thinned(shape).split(min(0.5, _EXPECTED_CONTROLS / len(controls)))
-    weight, (squares, centre, variance) = models.weights(shape), models.products[:, [0, 0, 1], [0, 1, 1]].T
-    scale = np.sqrt(-variance * (_NOISE_SCALE + squares / 2) / shape)
-    return Mixture(weight[None], centre[None], scale[None], np.array([[2 * shape]])), weight @ models.chosen
-
-
-def predict_totals(pre: pa.Array, post: pa.Array, controls: pa.Array, alpha: float) -> pa.Array:
-    """Per study: the total's predictive mean and interval, the smaller tail at its actual value, and ``inclusion``."""
-    (pre, mean, deviation), post = Series.from_arrow(pre).standardised(), Series.from_arrow(post)
-    base, actual = mean * post.length, np.add.reduceat(post.value, post.first)
-    studies = zip(
-        *(np.split(flat, series.first[1:]) for flat, series in ((pre.day, pre), (pre.value, pre), (post.day, post))),
-        matrices(controls, pre.length + 1),
-    )
-    results = []
-    for row, study in enumerate(studies):
-        if not all(np.isfinite(part).all() for part in study):
-            results.append(None)
-            continue
-        total, inclusion = _estimate(*study)
-        points = {name: base[row] + deviation[row] * point[0] for name, point in total.interval(alpha).items()}
-        tail = total.smaller_tail((actual - base)[[row]] / deviation[row])[0]
-        results.append({**points, "tail": tail, "inclusion": inclusion})
+    pre: Series, post: Series, singles: np.ndarray, group: np.ndarray, offered: int, alpha: float
+) -> dict[str, object] | None:
+    """One study's prediction, or nothing if its figures overflow."""
+    pre, [mean], [deviation] = pre.standardised()
+    if not all(np.isfinite(part).all() for part in (pre.value, deviation, singles, group)):
+        return None
+    shape, chance = _NOISE_SHAPE + (len(pre.day) - 1) / 2, _EXPECTED_CONTROLS / max(offered, 2 * _EXPECTED_CONTROLS)
+    covariances = _covariances(pre.day, post.day)
+    if len(group):
+        covariances = np.concatenate([covariances + chance * slab * group.T @ group for slab in (0, *_SLABS)])
+
+    models = _without_controls(covariances, pre.value, singles)
+    for _ in singles:
+        models = models.thinned(shape).split(chance)
+    total = models.prediction(shape)
+    total = total._replace(centre=mean * len(post.day) + deviation * total.centre, scale=deviation * total.scale)
+    figures = {**total.interval(alpha), "tail": total.smaller_tail(post.value.sum(keepdims=True))}
+    return {"inclusion": total.weight[0] @ models.chosen, **{name: figure[0] for name, figure in figures.items()}}
+
+
+def predict_totals(
+    pre: pa.Array, post: pa.Array, singles: pa.Array, group: pa.Array, offered: pa.Array, alpha: float
+) -> pa.Array:
+    """Per study: the total's predictive mean and interval, the smaller tail at its actual value, and ``inclusion``.
+
+    Of the ``offered`` controls, the ``singles`` are in use or not one by one, and those of the ``group`` together.
+    """
+    pre, post = Series.from_arrow(pre), Series.from_arrow(post)
+    controls = matrices(singles, pre.length + 1), matrices(group, pre.length + 1)
+    with np.errstate(all="ignore"):
+        results = [_estimate(*study, alpha) for study in zip(pre.each(), post.each(), *controls, offered.to_pylist())]
     figures = [(name, pa.float64()) for name in ("mean", "lower", "upper", "tail")]
     return pa.array(results, pa.struct([*figures, ("inclusion", pa.list_(pa.float64()))]), from_pandas=True)

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import named, over, struct
 from liftlab.operators.skew import join_lookup, spread
-
-_ALL_BLOCKS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
-def crowded_keys(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """The keys with more than ``size`` rows, and how many ``blocks`` of that size each needs."""
-    return rows.groupBy(key).agg(*named(blocks=f"ceil(count(*) / {size})")).where("blocks > 1")
+from liftlab.settings import BLOCK_ROWS
 
 
 def with_block(rows: DataFrame, key: str, unit: Sequence[str], size: int) -> DataFrame:
@@ -22,32 +16,43 @@ def with_block(rows: DataFrame, key: str, unit: Sequence[str], size: int) -> Dat
 
     ``unit`` names the columns that tell one key's rows apart. A key with at most ``size`` rows stays whole.
     """
-    crowded = crowded_keys(rows, key, size)
+    crowded = rows.groupBy(key).agg(*named(blocks=f"ceil(count(*) / {size})")).where("blocks > 1")
     if crowded.isEmpty():
         return rows.selectExpr("*", "0L AS block")
     block = f"pmod(xxhash64({', '.join(unit)}), coalesce(blocks, 1))"
     return join_lookup(rows, crowded, [key], "left").select(*rows.columns, *named(block=block))
 
 
-def block_tasks(rows: DataFrame, orders: DataFrame, member: Sequence[str], size: int, weight: str = "1") -> DataFrame:
+def in_runs(orders: DataFrame, iterations: int, run_length: str, seed: int, identity: Sequence[str]) -> DataFrame:
+    """Cut each work order's iterations into runs from ``first`` to ``last``, each with a ``seed`` of its own.
+
+    That seed depends on the order's ``identity`` and not on the cluster, so any cluster makes the same draws.
+    """
+    runs = orders.select("*", *named(first=f"explode(sequence(1L, {iterations}L, bigint({run_length})))"))
+    last = f"least(first + {run_length} - 1, {iterations})"
+    return runs.select("*", *named(last=last, seed=f"xxhash64({seed}, {', '.join(identity)}, first)"))
+
+
+def block_tasks(rows: DataFrame, orders: DataFrame, member: Sequence[str], weight: str = "1") -> DataFrame:
     """Deal out one row for every work order and every block of the population that the order names.
 
     Both inputs have a ``population`` column, and ``rows`` is read more than once. The result has the order's
-    columns and these:
+    columns and these, of which Spark computes only the ones that are used:
 
     * ``members``: the block's rows as a sorted array of ``member`` structs, so input order plays no role;
-    * ``block_weights``: the summed ``weight`` of each of the population's blocks;
-    * ``block_index``: this block's place among them.
+    * ``weight_before`` and ``total_weight``: the summed ``weight`` of the earlier blocks and of all;
+    * ``block_weights`` and ``block_number``: that of each block, and this block's place among them from 1.
     """
-    rows = with_block(rows, "population", member, size)
+    rows = with_block(rows, "population", member, BLOCK_ROWS.of(rows.sparkSession))
     blocks = rows.groupBy("population", "block")
-    layout = blocks.agg(*named(weight=f"sum({weight})")).select(
-        "population",
-        "block",
-        *named(
-            block_weights=f"collect_list(weight) {over(['population'], 'block', _ALL_BLOCKS)}",
-            block_index=f"row_number() {over(['population'], 'block')} - 1",
-        ),
+    so_far = over(["population"], "block")
+    in_all = over(["population"], "block", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    places = named(
+        weight_before=f"sum(weight) {so_far} - weight",
+        total_weight=f"sum(weight) {in_all}",
+        block_weights=f"collect_list(weight) {in_all}",
+        block_number=f"row_number() {so_far}",
     )
+    layout = blocks.agg(*named(weight=f"sum({weight})")).select("population", "block", *places)
     packed = blocks.agg(*named(members=f"sort_array(collect_list({struct(*member)}))"))
-    return spread(orders.join(layout, "population").join(packed, ["population", "block"]).drop("block"))
+    return spread(orders.join(layout, "population").join(packed, ["population", "block"]))

@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 from liftlab.functions.actions import CTR
 from liftlab.functions.expressions import literal, named, sums
 from liftlab.functions.ratios import ratio
-from liftlab.kernels.draws import RESAMPLED_TOTALS, expand_tasks, resampled_totals
-from liftlab.operators.blocks import block_tasks
+from liftlab.kernels.draws import RESAMPLED_TOTALS, draw, resampled_totals
+from liftlab.operators.blocks import block_tasks, in_runs
 from liftlab.scratch import checkpoint
-from liftlab.settings import BLOCK_ROWS
 
 _FEWEST_USERS = 10
-_RESAMPLES_PER_RUN = 500
+_RESAMPLES_PER_RUN = 1250
 
 
-def pooled_ctr_intervals(values: DataFrame, resamples: int = 2000, alpha: float = 0.05, seed: int = 42) -> DataFrame:
+def pooled_ctr_intervals(values: DataFrame, resamples: int = 10_000, alpha: float = 0.05, seed: int = 42) -> DataFrame:
     """Each group's viewing ``users``, its likes over its views, and that rate's percentile interval.
 
     Users with equal likes and views are interchangeable, so a resample only has to say how often it drew each
@@ -28,16 +27,13 @@ def pooled_ctr_intervals(values: DataFrame, resamples: int = 2000, alpha: float
     pooled = named(ctr=ratio("sum(users * likes)", "sum(users * views)"))
     groups = kinds.groupBy("population").agg(*sums("users"), *pooled)
 
-    runs = named(first=f"explode(sequence(1L, {resamples}L, {_RESAMPLES_PER_RUN}L))")
-    orders = groups.where(f"users >= {_FEWEST_USERS}").select("population", *runs).selectExpr(
-        "*",
-        f"least({_RESAMPLES_PER_RUN}, {resamples} - first + 1) AS iterations",
-        f"xxhash64({seed}, population, first) AS seed",
-    )
-    tasks = block_tasks(kinds, orders, ["likes", "views", "users"], BLOCK_ROWS.of(values.sparkSession), "users")
-    parts = expand_tasks(tasks, ["population"], resampled_totals, RESAMPLED_TOTALS)
+    large_enough = groups.where(f"users >= {_FEWEST_USERS}").select("population")
+    orders = in_runs(large_enough, resamples, str(_RESAMPLES_PER_RUN), seed, ["population"])
+    tasks = block_tasks(kinds, orders, ["likes", "views", "users"], weight="users")
+    parts = draw(tasks, resampled_totals, RESAMPLED_TOTALS, keep=["population"])
     totals = parts.groupBy("population", "iteration").agg(*sums("likes", "views"))
-    bounds = totals.groupBy("population").agg(*named(bounds=f"percentile({CTR}, {literal([alpha / 2, 1 - alpha / 2])})"))
+    ends = literal([alpha / 2, 1 - alpha / 2])
+    bounds = totals.groupBy("population").agg(*named(bounds=f"percentile({CTR}, {ends})"))
     return groups.join(bounds, "population", "left").selectExpr(
         "population AS exp_group", "users", "ctr", "bounds[0] AS ctr_lower", "bounds[1] AS ctr_upper"
     )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import named, sums
+from liftlab.functions.distributions import chi_square_tail
+from liftlab.functions.expressions import literal, named, sums
+from liftlab.functions.ratios import ratio
+from liftlab.operators.experiments.welch import two_sides
 from liftlab.operators.metrics.histograms import frequencies
 from liftlab.operators.ordered import running_totals
 from liftlab.operators.pairs import label_pairs
@@ -40,3 +45,22 @@ def distribution_gaps(values: DataFrame, value: str) -> DataFrame:
         f"widest.value AS at_{value}",
         f"{distance} > {_CRITICAL_DISTANCE} * sqrt(1 / a + 1 / b) AS differs",
     )
+
+
+def rank_test(values: DataFrame, value: str, groups: Sequence[object]) -> DataFrame:
+    """Mann and Whitney's test of two groups, which no extreme user can sway, by the normal approximation with ties.
+
+    ``superiority`` is the chance that a random user of ``a`` has a higher value than one of ``b``, a tie counting half.
+    """
+    counts = {side: f"count_if(exp_group = {literal(group)})" for side, group in two_sides(groups).items()}
+    ties = checkpoint(values.where(f"{value} IS NOT NULL").groupBy(value).agg(*named(**counts)))
+    figures = named(
+        n_a="coalesce(sum(a), 0)",
+        n_b="coalesce(sum(b), 0)",
+        superiority=ratio("sum(a * (b_upto - b / 2))", "double(sum(a)) * sum(b)"),
+        untied=f"1 - sum(pow({ratio('a + b', 'a_total + b_total')}, 3))",
+    )
+    variance = ratio("untied * pow(n_a + n_b, 2)", "12D * n_a * n_b * (n_a + n_b - 1)")
+    totals = running_totals(ties, value, ["a", "b"]).agg(*figures)
+    scored = totals.select("n_a", "n_b", "superiority", *named(z=ratio("superiority - 0.5", f"sqrt({variance})")))
+    return scored.select("*", *named(p_value=chi_square_tail("z * z", "1")))

@@ -20,10 +20,18 @@ from liftlab.scratch import checkpoint
 _SIDES = {arm: arm for arm in ARMS}
 _ARM_FIGURES = ("n_control", "n_test", "mean_control", "mean_test")
 
-# Adjusted values that differ by less than this share of the raw ones are equal but for floating-point error.
+# Derived values that differ by less than this share of their inputs are equal but for floating-point error.
 _NOISE = 1e-12
 
 
+def _moments_above_noise(magnitude: str) -> dict[str, str]:
+    """Both arms' moments of a ``value`` that was derived from figures of about that ``magnitude``."""
+    moments = side_moments("value", "arm", _SIDES)
+    for name in (f"var_{arm}" for arm in ARMS):
+        moments[name] = f"if(sqrt({moments[name]}) < {_NOISE} * {magnitude}, 0, {moments[name]})"
+    return moments
+
+
 def split_checks(users: DataFrame, experiments: DataFrame, design: Resampling = Resampling()) -> DataFrame:
     """For each experiment, even an empty one, the A/A check of its members' click-through rates."""
     values = users.unionByName(experiments.select("experiment_id"), allowMissingColumns=True)
@@ -48,6 +56,22 @@ def scorecard(users: DataFrame, experiments: DataFrame, alpha: float = 0.05) ->
     )
 
 
+def pooled_ctr_tests(users: DataFrame) -> DataFrame:
+    """For each experiment with views, test its arms' total likes over total views, by the delta method.
+
+    Every viewing user gets a value whose mean over the arm is the pooled rate and whose variance gives that rate's
+    standard error (Deng, Knoblich and Lu, 2018). The usual test then applies, with users as the independent units.
+    """
+    arm = ["experiment_id", "arm"]
+    viewers = checkpoint(users.where("views > 0").select(*arm, "likes", "views"))
+    rates = viewers.groupBy(*arm).agg(*named(rate="sum(likes) / sum(views)", usual_views="avg(views)"))
+    values = join_lookup(viewers, rates, arm).select(*arm, *named(value="rate + (likes - rate * views) / usual_views"))
+    moments = values.groupBy("experiment_id").agg(*named(**_moments_above_noise("avg(value)")))
+    rates_of_arms = named(ctr_control="mean_control", ctr_test="mean_test")
+    tests = with_welch_test(moments, "test", "control")
+    return tests.select("experiment_id", "n_control", "n_test", *rates_of_arms, *TEST_COLUMNS)
+
+
 def daily_progress(member_days: DataFrame) -> DataFrame:
     """Each experiment's test of the click-through rate as it stood at the end of every day on which it had a view.
 
@@ -86,15 +110,11 @@ def adjusted_tests(users: DataFrame) -> DataFrame:
     slopes = users.groupBy("experiment_id").agg(*named(theta=f"if({varies('x')}, regr_slope(y, x), 0)"))
     adjusted = join_lookup(users, slopes, ["experiment_id"]).select("*", *named(value="y - theta * x"))
 
-    moments = side_moments("value", "arm", _SIDES)
-    for arm in ARMS:
-        variance = moments[f"var_{arm}"]
-        moments[f"var_{arm}"] = f"if(sqrt({variance}) < {_NOISE} * avg(y), 0, {variance})"
     figures = named(
         theta="min(theta)",
         raw_effect="avg(if(arm = 'test', y, NULL)) - avg(if(arm = 'control', y, NULL))",
         variance_ratio=ratio(sample_variance("value"), sample_variance("y")),
-        **moments,
+        **_moments_above_noise("avg(y)"),
     )
     summaries = adjusted.groupBy("experiment_id").agg(*figures).where("n_control > 1 AND n_test > 1")
     return with_welch_test(summaries, "test", "control").selectExpr(

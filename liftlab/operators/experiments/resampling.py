@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from liftlab.functions.expressions import literal, named, one_row_each, over, struct
 from liftlab.functions.moments import merged_moments
 from liftlab.functions.ratios import percentage
-from liftlab.kernels.draws import PARTIAL_MOMENTS, expand_tasks, subsample_moments
-from liftlab.operators.blocks import block_tasks
+from liftlab.kernels.draws import PARTIAL_MOMENTS, draw, subsample_moments
+from liftlab.operators.blocks import block_tasks, in_runs
 from liftlab.operators.experiments.sampling import USUAL_SAMPLE_SIZE
 from liftlab.operators.experiments.welch import pair_moments, side_moments, two_sides, with_welch_test
 from liftlab.scratch import checkpoint
-from liftlab.settings import BLOCK_ROWS
 
 # Iterations are handed out in runs of about this many draws.
 _DRAWS_PER_RUN = 1_250_000
@@ -66,24 +65,11 @@ def _comparisons(
 
 
 def _work_orders(comparisons: DataFrame, design: Resampling, by: Sequence[str]) -> DataFrame:
-    """One row per comparison, side and run of iterations, with a seed that depends on nothing else."""
-    keys = {key: f"comparison.{key}" for key in by}
-    sides = one_row_each(
-        {"side": literal(side), "population": struct(**keys, exp_group=f"comparison.group_{side}")} for side in "ab"
-    )
-    run = f"greatest({_DRAWS_PER_RUN} DIV greatest(comparison.sample_size, {USUAL_SAMPLE_SIZE}), 1)"
-    identity = ", ".join([str(design.seed), *keys.values(), "comparison.group_a", "comparison.group_b"])
-    return (
-        comparisons.where("comparison.sample_size >= 2")
-        .select("*", sides)
-        .select("*", *named(first=f"explode(sequence(1L, {design.iterations}L, {run}))"))
-        .selectExpr(
-            "*",
-            f"least({run}, {design.iterations} - first + 1) AS iterations",
-            "comparison.sample_size AS sample_size",
-            f"xxhash64({identity}, side, first) AS seed",
-        )
-    )
+    """One row per comparison that can be sampled, side, and run of iterations."""
+    sides = one_row_each({"side": literal(side), "population": struct(*by, exp_group=f"group_{side}")} for side in "ab")
+    orders = comparisons.select("comparison", "comparison.*").where("sample_size >= 2").select("*", sides)
+    run_length = f"greatest({_DRAWS_PER_RUN} DIV greatest(sample_size, {USUAL_SAMPLE_SIZE}), 1)"
+    return in_runs(orders, design.iterations, run_length, design.seed, [*by, "group_a", "group_b", "side"])
 
 
 def subsamples(
@@ -102,9 +88,8 @@ def subsamples(
     values = checkpoint(values.select(*by, "exp_group", "user_id", *named(value=f"double({value})")))
     comparisons = checkpoint(_comparisons(values, design, groups, by))
     users = values.where("value IS NOT NULL").select(*named(population=struct(*by, "exp_group")), "user_id", "value")
-    orders = _work_orders(comparisons, design, by)
-    tasks = block_tasks(users, orders, ["user_id", "value"], BLOCK_ROWS.of(values.sparkSession))
-    parts = expand_tasks(tasks, ["comparison", "side"], subsample_moments, PARTIAL_MOMENTS)
+    tasks = block_tasks(users, _work_orders(comparisons, design, by), ["user_id", "value"])
+    parts = draw(tasks, subsample_moments, PARTIAL_MOMENTS, keep=["comparison", "side"])
     moments = named(**merged_moments("side = 'a'", "_a"), **merged_moments("side = 'b'", "_b"))
     return parts.unionByName(comparisons, allowMissingColumns=True).groupBy("comparison", "iteration").agg(*moments)
 

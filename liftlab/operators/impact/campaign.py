@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import listed, named
 from liftlab.functions.ratios import ratio
-from liftlab.operators.impact.local_level import EFFECT, PREDICTION, LocalLevel, daily_effects, summary, with_verdict
+from liftlab.operators.impact.local_level import LocalLevel, daily_effects, summary, with_verdict
 from liftlab.operators.impact.report import written_report
-from liftlab.operators.impact.studies import as_studies, histories, keys_of, zero_filled
+from liftlab.operators.impact.studies import EFFECT, PREDICTION, as_studies, histories, keys_of, zero_filled
 from liftlab.operators.metrics.daily import DAILY_METRICS, daily_activity, daily_metrics, user_days
 from liftlab.operators.metrics.series import as_series, correlation_matrix, label_periods
 from liftlab.operators.metrics.users import with_profile

@@ -1,24 +1,21 @@
-"""Requested effects against counterfactuals learned from control series: the same metric in comparison apps.
+"""Control series for impact requests: the same metric in the comparison apps that each request lists.
 
 Spark finds each request's controls, aligns them with its days, drops the unusable ones and standardises the rest.
-One app may serve very many requests and one request may list very many apps, so both joins are salted, and a long
-list is reduced in parallel before anything gathers it.
+One app may serve very many requests and one request may list very many apps, so the joins are salted, and a long
+list is condensed in parallel before anything gathers it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.arrays import array_deviation, array_mean, array_total, array_varies
-from liftlab.functions.expressions import named, over, struct
-from liftlab.kernels.regression import equivalent_controls, ridge_shift
-from liftlab.kernels.structural import predict_totals
-from liftlab.operators.impact.local_level import EFFECT, PREDICTION
+from liftlab.functions.expressions import computed_once, named, struct
+from liftlab.kernels.regression import equivalent_controls
 from liftlab.operators.impact.studies import IS_OK, request_studies, series_histories
 from liftlab.operators.skew import join_lookup, salted_join, spread
 from liftlab.scratch import checkpoint
@@ -30,47 +27,56 @@ class ControlledStudies(NamedTuple):
     """The study of every request, and one row per usable control of each usable study.
 
     A control's ``vector`` holds its standardised values on the study's pre-period days and, last, their sum over the
-    post-period days. ``closeness`` grows with its absolute correlation with the study's series.
+    post-period days. ``remoteness`` falls as its absolute correlation with the study's series rises.
     """
 
     studies: DataFrame
     controls: DataFrame
 
 
+def _vectors(candidates: DataFrame) -> DataFrame:
+    """Reduce rows of a control's ``history`` and its study's ``days`` and ``own`` pre-period values to controls."""
+    standard = "(x - mean) / deviation"
+    products = array_total("zip_with(early, own, (value, other) -> (value - mean) * other)")
+    figures = named(
+        vector=f"array_append(transform(early, x -> {standard}), {array_total('late', standard)})",
+        remoteness=f"-abs({products}) / deviation",
+    )
+    return (
+        candidates.select("*", computed_once(values="filter(history, x -> array_contains(days, x.day)).value"))
+        .select("*", *named(early="slice(values, 1, size(own))", late="slice(values, size(own) + 1, size(days))"))
+        .where(f"size(values) = size(days) AND {array_varies('early')}")
+        .select("*", *named(mean=array_mean("early")))
+        .select("*", *named(deviation=f"nullif({array_deviation('early', 'mean')}, 0)"))
+        .select("request_id", "app_id", *figures)
+    )
+
+
 def controlled_studies(requests: DataFrame, listed_controls: DataFrame, readings: DataFrame) -> ControlledStudies:
-    """Prepare requests and controls. A control must cover all of the study's days and vary in its pre-period."""
+    """Prepare requests and controls. A control is another app that has all the study's days and varies before it."""
     asked = requests.selectExpr("request_id", "app_id AS own_app", "metric")
-    listed = salted_join(listed_controls.select("request_id", "app_id").distinct(), asked, ["request_id"])
-    listed = checkpoint(listed.where("app_id != own_app").select("request_id", *SERIES_KEYS))
+    listed = salted_join(listed_controls.select("request_id", "app_id"), asked, ["request_id"])
+    listed = checkpoint(listed.where("app_id != own_app").select("request_id", *SERIES_KEYS).distinct())
     series = checkpoint(series_histories(readings, requests.select(*SERIES_KEYS).union(listed.select(*SERIES_KEYS))))
     studies = checkpoint(request_studies(requests, series).drop(*SERIES_KEYS))
 
     needs = studies.where(IS_OK).selectExpr("request_id", "concat(pre.day, post.day) AS days", "pre.value AS own")
-    aligned = (
-        salted_join(salted_join(listed, series, SERIES_KEYS), needs, ["request_id"])
-        .select("*", *named(values="filter(history, x -> array_contains(days, x.day)).value"))
-        .select("*", *named(early="slice(values, 1, size(own))", late="slice(values, size(own) + 1, size(days))"))
-        .select("*", *named(mean=array_mean("early")))
-        .select("*", *named(deviation=array_deviation("early", "mean")))
-    )
-    standard = "try_divide(x - mean, deviation)"
-    vector = f"array_append(transform(early, x -> {standard}), {array_total('late', standard)})"
-    products = array_total("zip_with(early, own, (value, other) -> (value - mean) * other)")
-    control = struct(vector=vector, closeness=f"try_divide(abs({products}), deviation)")
-    # A generator rather than a filter, which Spark would push below these steps and so compute them twice.
-    usable = f"inline(if(size(values) = size(days) AND {array_varies('early')}, array({control}), NULL))"
-    return ControlledStudies(studies, checkpoint(aligned.selectExpr("request_id", "app_id", usable)))
+    candidates = salted_join(salted_join(listed, series, SERIES_KEYS), needs, ["request_id"])
+    return ControlledStudies(studies, checkpoint(_vectors(candidates)))
 
 
-def _condensed(controls: DataFrame) -> DataFrame:
-    """Shrink overlong lists of controls, block by block, to short ones that give the very same ridge regression."""
+def condensed(controls: DataFrame) -> DataFrame:
+    """Shrink overlong lists of controls, block by block, to short lists of ``vector`` that regress the very same.
+
+    Each pass leaves about a quarter of a long list, so a million controls take some seven passes.
+    """
     size = f"greatest({CONTROLS_PER_TASK.of(controls.sparkSession)}, 4 * max(size(vector)))"
     condense = F.arrow_udf(equivalent_controls, "array<array<double>>")
     controls = controls.selectExpr("request_id", "app_id AS tag", "vector")
     while True:
         crowded = controls.groupBy("request_id").agg(*named(blocks=f"ceil(count(*) / {size})")).where("blocks > 1")
         if crowded.isEmpty():
-            return controls
+            return controls.drop("tag")
         sized = join_lookup(controls, crowded, ["request_id"], "left")
         blocks = sized.where("blocks > 1").groupBy("request_id", *named(block="pmod(xxhash64(tag), blocks)"))
         fewer = blocks.agg(*named(vectors="collect_list(vector)")).select("*", F.posexplode(condense("vectors")))
@@ -78,74 +84,13 @@ def _condensed(controls: DataFrame) -> DataFrame:
         controls = checkpoint(sized.where("blocks IS NULL").drop("blocks").unionByName(fewer))
 
 
-def _with_controls(studies: DataFrame, controls: DataFrame, member: str) -> DataFrame:
-    """Add ``controls``, a sorted array of each study's ``member`` structs; null if it has none."""
-    lists = spread(controls, "request_id").groupBy("request_id").agg(*named(controls=f"sort_array(collect_list({member}))"))
-    return spread(studies, "request_id").join(lists, "request_id", "left")
-
+def with_controls(prepared: ControlledStudies, bounded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The usable studies, with the number of controls ``offered`` and the ``bounded`` rows that stand for them.
 
-def ridge_effects(prepared: ControlledStudies) -> DataFrame:
-    """Each usable request's total against a ridge regression on all its controls, or its pre-period mean without."""
-    used = prepared.controls.groupBy("request_id").agg(*named(used="count(*)"))
-    studies = _with_controls(prepared.studies.where(IS_OK), _condensed(prepared.controls), struct("tag", "vector"))
-    shift = F.arrow_udf(ridge_shift, "double")("pre.value", "controls.vector")
-    predicted = f"(post_days * {array_mean('pre.value')} + shift)"
-    figures = named(controls_used="coalesce(used, 0)", actual="actual", predicted=predicted, effect=f"actual - {predicted}")
-    return studies.withColumn("shift", shift).join(used, "request_id", "left").select("request_id", *figures)
-
-
-def _candidates(controls: DataFrame) -> DataFrame:
-    """Each control as a candidate of its own; beyond what one task can weigh, the least close ones as their mean."""
-    most = CONTROLS_PER_TASK.of(controls.sparkSession)
-    singles = controls.selectExpr("*", "1L AS apps")
-    if controls.groupBy("request_id").count().where(f"count > {most}").isEmpty():
-        return singles
-
-    ranked = singles.select("*", *named(rank=f"row_number() {over(['request_id'], 'closeness DESC, app_id')}"))
-    closest = checkpoint(ranked.where(f"rank <= {most}").drop("rank"))
-    # The others' sum is that of all less that of the closest, which needs no ranking of a long list.
-    signed = singles.unionByName(closest.withColumn("apps", F.lit(-1)))
-    cells = signed.selectExpr("request_id", "apps", "posexplode(vector)").groupBy("request_id", "pos")
-    means = cells.agg(*named(apps="sum(apps)", mean="try_divide(sum(apps * col), sum(apps))")).where("apps > 0")
-    pools = means.groupBy("request_id", "apps").agg(*named(vector="sort_array(collect_list(struct(pos, mean))).mean"))
-    return closest.unionByName(pools.selectExpr("*", "0D AS closeness"), allowMissingColumns=True)
-
-
-def with_structural_total(prepared: ControlledStudies, alpha: float = 0.05) -> DataFrame:
-    """The usable studies with ``controls``, and ``total`` as the structural model predicts it.
-
-    ``total.inclusion`` gives each of ``controls`` its posterior probability of being part of the counterfactual.
-    """
-
-    def predict(pre: pa.Array, post: pa.Array, vectors: pa.Array) -> pa.Array:
-        with np.errstate(all="ignore"):
-            return predict_totals(pre, post, vectors, alpha)
-
-    returns = "struct<mean: double, lower: double, upper: double, tail: double, inclusion: array<double>>"
-    closest_first = struct(rank="-closeness", app_id="app_id", apps="apps", vector="vector")
-    studies = _with_controls(prepared.studies.where(IS_OK), _candidates(prepared.controls), closest_first)
-    return studies.withColumn("total", F.arrow_udf(predict, returns)("pre", "post", "controls.vector"))
-
-
-def structural_effects(prepared: ControlledStudies, alpha: float = 0.05) -> DataFrame:
-    """One row per request: its status and, if usable, the effect under the structural model and the controls chosen.
-
-    ``controls_selected`` counts the candidates that are more likely in use than not, and ``top_control`` is the
-    likeliest, with its probability ``top_inclusion``.
+    Those come as ``controls``, a sorted array of structs of ``fields``, which is null if there are none.
     """
-    top = "array_max(total.inclusion)"
-    figures = named(
-        pre_days="pre_days",
-        post_days="post_days",
-        controls_offered=f"bigint(coalesce({array_total('controls.apps')}, 0))",
-        controls_selected="bigint(array_size(filter(total.inclusion, x -> x > 0.5)))",
-        top_control=f"get(controls.app_id, int(array_position(total.inclusion, {top})) - 1)",
-        top_inclusion=top,
-        actual="actual",
-        **PREDICTION,
-        **EFFECT,
-        p_value="total.tail",
-    )
-    estimated = with_structural_total(prepared, alpha).select("request_id", "status", *figures)
-    refused = prepared.studies.where(f"NOT {IS_OK}").select("request_id", "status")
-    return estimated.unionByName(refused, allowMissingColumns=True)
+    members = named(controls=f"sort_array(collect_list({struct(*fields)}))")
+    lists = spread(bounded, "request_id").groupBy("request_id").agg(*members)
+    studies = spread(prepared.studies.where(IS_OK), "request_id").join(lists, "request_id", "left")
+    counted = studies.join(prepared.controls.groupBy("request_id").count(), "request_id", "left")
+    return counted.select(*studies.columns, *named(offered="coalesce(count, 0)"))

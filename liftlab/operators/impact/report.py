@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import literal, named
 from liftlab.functions.ratios import percentage
-from liftlab.operators.impact.local_level import EFFECT, LocalLevel, with_total
-from liftlab.operators.impact.studies import IS_OK, OBSTACLES, keys_of
+from liftlab.operators.impact.local_level import LocalLevel, with_total
+from liftlab.operators.impact.studies import EFFECT, IS_OK, OBSTACLES, keys_of
 from liftlab.operators.impact.trend import with_trend
 
 _SIGNIFICANT = "(effect_lower > 0 OR effect_upper < 0)"

@@ -17,6 +17,14 @@ IS_OK = "(status = 'ok')"
 PERIOD_COLUMNS = ("pre_first", "pre_last", "post_first", "post_last")
 STUDY_COLUMNS = (*PERIOD_COLUMNS, "pre", "post", "status", "pre_days", "post_days", "actual")
 
+# What follows from a study's `actual` and from `total`, the struct in which a model predicts it.
+PREDICTION = {"predicted": "total.mean", "predicted_lower": "total.lower", "predicted_upper": "total.upper"}
+EFFECT = {
+    "effect": "actual - total.mean",
+    "effect_lower": "actual - total.upper",
+    "effect_upper": "actual - total.lower",
+}
+
 # Why a study cannot be made, in the order of checking: its status, the condition, and the reason in words.
 OBSTACLES = {
     "bad_periods": (

@@ -22,7 +22,9 @@ _WORD_BYTES = 8
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shuffle_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_tasks = shuffle_tasks or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(shuffle_tasks))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -42,6 +42,11 @@ def experiment_scorecard(spark: SparkSession, data: str, alpha: float = 0.05) ->
     return outcomes.scorecard(users, experiments, alpha)
 
 
+def experiment_pooled_ctr(spark: SparkSession, data: str) -> DataFrame:
+    """Test each experiment on the rate that the daily table shows, all likes over all views, and not the users' mean."""
+    return outcomes.pooled_ctr_tests(experiment_user_metrics(spark, data))
+
+
 def experiment_daily_progress(spark: SparkSession, data: str) -> DataFrame:
     """Show how each experiment's test of the click-through rate stood at the end of each of its days."""
     experiments, assignments = _register(spark, data)

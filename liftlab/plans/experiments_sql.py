@@ -68,6 +68,24 @@ SELECT experiment_id, metric, n_control, n_test, mean_control, mean_test,
 FROM {welch_tests(_SCORES, "test", "control")}
 """
 
+
+def _pooled(arm: str) -> str:
+    """An arm's viewing users, pooled rate, and that rate's variance by the delta method times the users."""
+    return f"""
+    SELECT experiment_id, count(*) AS n_{arm}, sum(likes) / sum(views) AS mean_{arm},
+        (var_samp(likes) - 2 * mean_{arm} * covar_samp(likes, views) + mean_{arm} ** 2 * var_samp(views))
+            / avg(views) ** 2 * CAST(min(ctr) < max(ctr) AS INT) AS var_{arm}
+    FROM ({EXPERIMENT_USER_METRICS})
+    WHERE arm = '{arm}' AND views > 0
+    GROUP BY experiment_id"""
+
+
+EXPERIMENT_POOLED_CTR = f"""
+SELECT experiment_id, coalesce(n_control, 0) AS n_control, coalesce(n_test, 0) AS n_test,
+    mean_control AS ctr_control, mean_test AS ctr_test, t, df, p_value
+FROM {welch_tests(f"FROM ({_pooled('control')}) FULL JOIN ({_pooled('test')}) USING (experiment_id)", "test", "control")}
+"""
+
 _STANDINGS = f"""
 WITH counted AS ({_COUNTED_ACTIONS}),
 rates AS (

@@ -7,8 +7,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators.impact import campaign, controls, levels, local_level, report, trend
+from liftlab.operators.impact import backtest, campaign, levels, local_level, report, ridge, structural, trend
 from liftlab.operators.impact.campaign import CAMPAIGN_METRICS
+from liftlab.operators.impact.controls import controlled_studies
 from liftlab.operators.impact.local_level import LocalLevel
 from liftlab.operators.impact.studies import as_studies, histories
 from liftlab.operators.metrics.daily import daily_metrics
@@ -38,9 +39,8 @@ def _studies_of_all_series(spark: SparkSession, data: str, periods: StudyPeriods
     return as_studies(histories(values, SERIES_KEYS), periods)
 
 
-def _controlled_studies(spark: SparkSession, data: str) -> controls.ControlledStudies:
-    tables = (read_table(spark, data, name) for name in ("impact_requests", "impact_controls", "metric_readings"))
-    return controls.controlled_studies(*tables)
+def _request_tables(spark: SparkSession, data: str) -> list[DataFrame]:
+    return [read_table(spark, data, name) for name in ("impact_requests", "impact_controls", "metric_readings")]
 
 
 def campaign_impact_study(
@@ -163,9 +163,19 @@ def impact_request_batch(
 
 def impact_with_controls(spark: SparkSession, data: str) -> DataFrame:
     """Estimate each requested effect against a ridge regression on the same metric in comparison apps."""
-    return controls.ridge_effects(_controlled_studies(spark, data))
+    return ridge.ridge_effects(controlled_studies(*_request_tables(spark, data)))
 
 
 def impact_structural_model(spark: SparkSession, data: str, alpha: float = 0.05) -> DataFrame:
     """Estimate each requested effect with a drifting trend, a weekly season and automatically selected controls."""
-    return controls.structural_effects(_controlled_studies(spark, data), alpha)
+    return structural.structural_effects(controlled_studies(*_request_tables(spark, data)), alpha)
+
+
+def impact_control_inclusion(spark: SparkSession, data: str) -> DataFrame:
+    """Show how likely the structural model is to rely on each comparison app that a request lists."""
+    return structural.control_inclusion(controlled_studies(*_request_tables(spark, data)))
+
+
+def impact_model_backtest(spark: SparkSession, data: str, days: int = 7) -> DataFrame:
+    """Score the four counterfactual models on the last days before each launch, to choose one for each metric."""
+    return backtest.backtest(*_request_tables(spark, data), days)

@@ -110,13 +110,20 @@ def welch_ctr_test(
     return welch.welch_test(user_ctr(spark, data, period, groups), "ctr", groups)
 
 
+def rank_ctr_test(
+    spark: SparkSession, data: str, period: Period = SPLIT_WEEK, groups: Sequence[int] = TESTED_GROUPS
+) -> DataFrame:
+    """Compare two groups' click-through rates by rank, as a second opinion that a few extreme users cannot sway."""
+    return distances.rank_test(user_ctr(spark, data, period, groups), "ctr", groups)
+
+
 def weekly_group_tests(spark: SparkSession, data: str) -> DataFrame:
     """Test every two groups in every week of the log, correcting for the number of tests in the week."""
     return welch.pairwise_tests(users.weekly_user_ctr(read_events(spark, data)), "ctr", by=["week_start"])
 
 
 def pooled_ctr_bootstrap(
-    spark: SparkSession, data: str, period: Period = SPLIT_WEEK, resamples: int = 2000, alpha: float = 0.05, seed: int = 42
+    spark: SparkSession, data: str, period: Period = SPLIT_WEEK, resamples: int = 10_000, alpha: float = 0.05, seed: int = 42
 ) -> DataFrame:
     """Give each group's pooled click-through rate an interval, by resampling whole users."""
     return bootstrap.pooled_ctr_intervals(user_ctr(spark, data, period, None), resamples, alpha, seed)

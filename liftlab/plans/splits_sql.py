@@ -105,6 +105,21 @@ SELECT n_a, n_b, mean_a, mean_b, var_a, var_b, t, df, p_value
 FROM {welch_tests(f"SELECT {moments('ctr', a=IN_A, b=IN_B)} FROM ({USER_CTR})")}
 """
 
+RANK_CTR_TEST = f"""
+WITH ranked AS (
+    SELECT exp_group, rank() OVER (ORDER BY ctr) + (count(*) OVER (PARTITION BY ctr) - 1) / 2 AS place
+    FROM ({USER_CTR})
+    WHERE views > 0
+)
+SELECT *, {chi_square_tail("z ** 2", "1")} AS p_value
+FROM (
+    SELECT count(*) FILTER ({IN_A}) AS n_a, count(*) FILTER ({IN_B}) AS n_b,
+        (avg(place) FILTER ({IN_A}) - (n_a + 1) / 2) / nullif(n_b, 0) AS superiority,
+        (avg(place) FILTER ({IN_A}) - avg(place)) / nullif(sqrt(var_samp(place) * n_b / n_a / count(*)), 0) AS z
+    FROM ranked
+)
+"""
+
 WEEKLY_USER_CTR = f"""
 SELECT {WEEK_START} AS week_start, exp_group, user_id, {LIKES_VIEWS_AND_CTR}
 FROM {EVENTS}

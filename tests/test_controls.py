@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from liftlab.operators.impact import local_level
-from liftlab.operators.impact.controls import controlled_studies, ridge_effects, structural_effects
+from liftlab.operators.impact.backtest import backtest
+from liftlab.operators.impact.controls import controlled_studies
+from liftlab.operators.impact.ridge import ridge_effects
+from liftlab.operators.impact.structural import control_inclusion, structural_effects
 from liftlab.periods import Period
 from liftlab.plans import impact
 from tests.brute_force import all_series, cut
@@ -26,17 +28,17 @@ def ridge_total(values: np.ndarray, controls: np.ndarray, post_days: int) -> flo
     return (design[len(values) :] @ np.linalg.lstsq(padded, np.append(values, np.zeros(len(controls))))[0]).sum()
 
 
-def prepared(spark, series: dict[int, np.ndarray], controls: dict[int, list[int]]):
+def request_tables(spark, series: dict[int, np.ndarray], controls: dict[int, list[int]]):
     """One request for each key of ``controls``, about the app of the same number."""
     readings = [row for app, values in series.items() for row in readings_of(app, str(PRE.first), values)]
     requests = [(app, app, "visits", PRE.first, PRE.last, POST.first, POST.last) for app in controls]
     listed = [(request, app) for request, apps in controls.items() for app in apps]
     tables = {"impact_requests": requests, "impact_controls": listed, "metric_readings": readings}
-    return controlled_studies(*(frame(spark, name, rows) for name, rows in tables.items()))
+    return [frame(spark, name, rows) for name, rows in tables.items()]
 
 
 @pytest.fixture(scope="module")
-def market(spark):
+def market_tables(spark):
     """300 apps with a trend, a weekly season and one true control among six. Nothing was launched in any of them."""
     random, series, controls = np.random.default_rng(11), {}, {}
     for app in range(0, 3000, 10):
@@ -44,7 +46,12 @@ def market(spark):
         series |= {other: 50 + random.normal(0, 3, DAYS) + random.normal(size=DAYS).cumsum() for other in controls[app]}
         trend = random.normal(0, 0.3) * np.arange(DAYS) + random.normal(0, 0.2, DAYS).cumsum()
         series[app] = 100 + trend + np.resize(random.normal(0, 3, 7), DAYS) + series[app + 4] + random.normal(size=DAYS)
-    return prepared(spark, series, controls)
+    return request_tables(spark, series, controls)
+
+
+@pytest.fixture(scope="module")
+def market(market_tables):
+    return controlled_studies(*market_tables)
 
 
 def test_ridge_effects(spark, data):
@@ -74,7 +81,7 @@ def test_a_request_with_very_many_controls_uses_them_all(spark):
     series[0] = 3 * series[777] + random.normal(0, 0.3, DAYS)
     controls = {0: list(range(2, 1500)), 1: [2, 3]}
     with settings(spark, AS_IF_HUGE):
-        studies = prepared(spark, series, controls)
+        studies = controlled_studies(*request_tables(spark, series, controls))
         ridge, structural = by_key(ridge_effects(studies), "request_id"), by_key(structural_effects(studies), "request_id")
     for request, apps in controls.items():
         exact = ridge_total(series[request][: PRE.days], np.array([series[app] for app in apps]), POST.days)
@@ -90,19 +97,32 @@ def test_structural_intervals_hold_on_held_out_days(market):
     assert rows.controls_selected.mean() == approx(1, abs=0.2)
 
 
-def test_structural_model_beats_the_simpler_ones_on_held_out_days(market):
-    def error(effects) -> float:
-        return effects.selectExpr("avg(abs(effect))").first()[0]
+def test_inclusion_singles_out_the_true_controls(market):
+    rows = control_inclusion(market).toPandas()
+    is_true = rows.app_id == rows.request_id + 4
+    assert len(rows) == 6 * is_true.sum() == 1800
+    assert rows.inclusion[is_true].mean() > 0.98 and rows.inclusion[~is_true].mean() < 0.2
+
+
+def test_the_backtest_prefers_the_model_that_made_the_data(market_tables):
+    found = by_key(backtest(*market_tables), "model")
+    assert {row.requests for row in found.values()} == {300}
+    assert all(found["structural"].error_pct < 0.6 * found[model].error_pct for model in ("local_level", "trend", "ridge"))
+    assert found["local_level"].covered_pct < 70 < 92 < found["structural"].covered_pct
+    assert found["ridge"].covered_pct is None
+
 
-    assert error(structural_effects(market)) < 0.5 * error(ridge_effects(market))
-    assert error(ridge_effects(market)) < error(local_level.total_effects(market.studies))
+def test_the_backtest_never_sees_the_launch(market_tables):
+    requests, controls, readings = market_tables
+    assert_same_table(backtest(requests, controls, readings.where(PRE.covers())), backtest(*market_tables))
 
 
 def test_a_shock_that_controls_share_is_no_effect(spark):
     random, after = np.random.default_rng(4), np.arange(DAYS) >= PRE.days
     weather = random.normal(0, 5, DAYS) + 10 * after
     series = {app: 100 + weather + random.normal(0, 0.5, DAYS) + lift * after for app, lift in {1: 0, 2: 8, 3: 0}.items()}
-    found = by_key(structural_effects(prepared(spark, series, {1: [3], 2: [3]})), "request_id")
+    studies = controlled_studies(*request_tables(spark, series, {1: [3], 2: [3]}))
+    found = by_key(structural_effects(studies), "request_id")
     assert found[1].effect_lower < 0 < found[1].effect_upper
     assert 0 < found[2].effect_lower < 8 * POST.days < found[2].effect_upper and found[2].p_value < 0.01
 

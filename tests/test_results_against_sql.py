@@ -45,11 +45,13 @@ STATEMENTS = {
     splits.ctr_histogram: splits_sql.CTR_HISTOGRAM,
     splits.ctr_distribution_gap: splits_sql.CTR_DISTRIBUTION_GAP,
     splits.welch_ctr_test: splits_sql.WELCH_CTR_TEST,
+    splits.rank_ctr_test: splits_sql.RANK_CTR_TEST,
     splits.weekly_group_tests: splits_sql.WEEKLY_GROUP_TESTS,
     experiments.experiment_balance: experiments_sql.EXPERIMENT_BALANCE,
     experiments.experiment_overlap: experiments_sql.EXPERIMENT_OVERLAP,
     experiments.experiment_user_metrics: experiments_sql.EXPERIMENT_USER_METRICS,
     experiments.experiment_scorecard: experiments_sql.EXPERIMENT_SCORECARD,
+    experiments.experiment_pooled_ctr: experiments_sql.EXPERIMENT_POOLED_CTR,
     experiments.experiment_daily_progress: experiments_sql.EXPERIMENT_DAILY_PROGRESS,
     experiments.pre_period_adjusted_test: experiments_sql.PRE_PERIOD_ADJUSTED_TEST,
     impact.series_level_filter: impact_sql.SERIES_LEVEL_FILTER,
