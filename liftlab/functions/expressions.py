@@ -54,6 +54,11 @@ def named(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
 
 
+def exprs(**formulas: str) -> dict[str, Column]:
+    """One column per formula, for ``withColumns``."""
+    return {name: F.expr(formula) for name, formula in formulas.items()}
+
+
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add up each column under its own name. A sum of nothing is 0."""
     return named(**{column: f"coalesce(sum({column}), 0)" for column in columns})
@@ -76,6 +81,12 @@ def computed_once(**formulas: str) -> Column:
     return one_row_each([formulas])
 
 
-def listed(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
-    """A one-column frame of labels, for reports that keep a row for a label without data."""
-    return spark.range(0, 1, 1, 1).selectExpr(f"explode({literal(values)}) AS `{name}`")
+def lone_row(spark: SparkSession) -> DataFrame:
+    """One row without columns."""
+    return spark.range(0, 1, 1, 1).select()
+
+
+def with_blank_rows(rows: DataFrame, name: str, labels: Iterable[object]) -> DataFrame:
+    """Add a row for each label that is null in all other columns, so that a label without data is still reported."""
+    blanks = lone_row(rows.sparkSession).selectExpr(f"explode({literal(labels)}) AS `{name}`")
+    return rows.unionByName(blanks, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Aggregates for means, variances and correlations that treat constant data exactly."""
 
+from liftlab.functions.expressions import literal
 from liftlab.functions.ratios import ratio
 
 
@@ -13,9 +14,9 @@ def sample_variance(value: str) -> str:
     return f"CASE WHEN {varies(value)} THEN var_samp({value}) WHEN count({value}) > 1 THEN 0D END"
 
 
-def sample_moments(value: str, suffix: str = "") -> dict[str, str]:
-    """The aggregates ``n``, ``mean`` and ``var`` of the non-null values, each name followed by ``suffix``."""
-    return {f"n{suffix}": f"count({value})", f"mean{suffix}": f"avg({value})", f"var{suffix}": sample_variance(value)}
+def sample_moments(value: str) -> dict[str, str]:
+    """The aggregates ``n``, ``mean`` and ``var`` of the non-null values."""
+    return {"n": f"count({value})", "mean": f"avg({value})", "var": sample_variance(value)}
 
 
 def partial_moments(value: str) -> dict[str, str]:
@@ -29,20 +30,20 @@ def partial_moments(value: str) -> dict[str, str]:
     }
 
 
-def merged_moments(belongs: str, suffix: str = "") -> dict[str, str]:
-    """The :func:`sample_moments` of the sample made of those rows of partial moments for which ``belongs`` holds."""
+def merged_moments(label: str, side: str) -> dict[str, str]:
+    """``n_<side>``, ``mean_<side>`` and ``var_<side>``, from the partial moments whose ``label`` is that side."""
 
     def of_parts(aggregate: str) -> str:
-        return f"{aggregate} FILTER (WHERE {belongs})"
+        return f"{aggregate} FILTER (WHERE {label} = {literal(side)})"
 
     n, total = of_parts("sum(n)"), of_parts("sum(total)")
     between_parts = f"greatest({of_parts('sum(try_divide(total * total, n))')} - {total} * {total} / {n}, 0)"
     variance = f"({of_parts('sum(squares)')} + {between_parts}) / ({n} - 1)"
     differ = f"{of_parts('min(low)')} < {of_parts('max(high)')}"
     return {
-        f"n{suffix}": f"coalesce({n}, 0)",
-        f"mean{suffix}": ratio(total, n),
-        f"var{suffix}": f"CASE WHEN {differ} THEN {variance} WHEN {n} > 1 THEN 0D END",
+        f"n_{side}": f"coalesce({n}, 0)",
+        f"mean_{side}": ratio(total, n),
+        f"var_{side}": f"CASE WHEN {differ} THEN {variance} WHEN {n} > 1 THEN 0D END",
     }
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,10 @@ def subsample_moments(
     members: pa.StructArray, weight_before: int, total_weight: int, sample_size: int, seed: int, first: int, last: int
 ) -> Iterator[Columns]:
     """Draw ``sample_size`` distinct users per iteration, and give the partial moments of those in this block."""
-    values, generator = members.field("value").to_numpy(), _generator(seed)
+    values = members.field("value").to_numpy()
+    one_sample = partial(_generator(seed).choice, total_weight, sample_size, replace=False, shuffle=False)
     for iterations in _in_chunks(first, last, sample_size):
-        drawn = np.stack([generator.choice(total_weight, sample_size, replace=False, shuffle=False) for _ in iterations])
+        drawn = np.stack([one_sample() for _ in iterations])
         here = (drawn >= weight_before) & (drawn < weight_before + len(values))
         sample, n = values[drawn[here] - weight_before], here.sum(axis=1)
 

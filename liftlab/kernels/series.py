@@ -73,16 +73,19 @@ def as_structs(**fields: np.ndarray) -> pa.StructArray:
 def series_function(kernel: Callable[..., pa.Array], returns: str, **options: object) -> Callable[..., Column]:
     """Make a kernel over :class:`Series` a Spark function. A row with a null or empty argument gives null."""
 
+    def on_rows(columns: tuple[pa.Array, ...], rows: np.ndarray) -> pa.Array:
+        # A series whose figures overflow turns into NaN, and so into nulls, without disturbing the others.
+        with np.errstate(all="ignore"):
+            return kernel(*(Series.from_arrow(column.take(rows)) for column in columns), **options)
+
     def run(*columns: pa.Array) -> pa.Array:
         lengths = np.array([column.value_lengths().fill_null(0) for column in columns])
         usable = lengths.all(axis=0)
         if not usable.any():
             return pa.nulls(len(usable))
-        rows = np.flatnonzero(usable)
-        helpings = np.array_split(rows, min(len(rows), 1 + lengths.sum() // _DAYS_AT_ONCE))
-        with np.errstate(all="ignore"):
-            results = [kernel(*(Series.from_arrow(c.take(helping)) for c in columns), **options) for helping in helpings]
-        return pa.concat_arrays(results).take(pa.array(np.cumsum(usable) - 1, mask=~usable))
+        chunks = np.array_split(np.flatnonzero(usable), min(usable.sum(), 1 + lengths.sum() // _DAYS_AT_ONCE))
+        results = pa.concat_arrays([on_rows(columns, rows) for rows in chunks])
+        return results.take(pa.array(np.cumsum(usable) - 1, mask=~usable))
 
     run.__name__ = kernel.__name__
     return F.arrow_udf(run, returns)

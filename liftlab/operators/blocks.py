@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import named, over, struct
+from liftlab.functions.expressions import exprs, named, over, struct
 from liftlab.operators.skew import join_lookup, spread
 from liftlab.settings import BLOCK_ROWS
 
@@ -28,9 +28,9 @@ def in_runs(orders: DataFrame, iterations: int, run_length: str, seed: int, iden
 
     That seed depends on the order's ``identity`` and not on the cluster, so any cluster makes the same draws.
     """
-    runs = orders.select("*", *named(first=f"explode(sequence(1L, {iterations}L, bigint({run_length})))"))
+    runs = orders.withColumns(exprs(first=f"explode(sequence(1L, {iterations}L, bigint({run_length})))"))
     last = f"least(first + {run_length} - 1, {iterations})"
-    return runs.select("*", *named(last=last, seed=f"xxhash64({seed}, {', '.join(identity)}, first)"))
+    return runs.withColumns(exprs(last=last, seed=f"xxhash64({seed}, {', '.join(identity)}, first)"))
 
 
 def block_tasks(rows: DataFrame, orders: DataFrame, member: Sequence[str], weight: str = "1") -> DataFrame:

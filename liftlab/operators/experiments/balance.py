@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftlab.functions.distributions import chi_square_tail
-from liftlab.functions.expressions import listed, literal, named, one_row_each, over
+from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, with_blank_rows
 from liftlab.functions.ratios import percentage, ratio
 from liftlab.operators.experiments.welch import TEST_COLUMNS, side_moments, two_sides, with_welch_test
 from liftlab.operators.metrics.users import PROFILE_ATTRIBUTES, with_profile
@@ -19,7 +19,7 @@ from liftlab.sources.event_log import in_groups, user_events
 def group_balance(values: DataFrame) -> DataFrame:
     """Each group's users and its percentage of all groups' users."""
     sizes = values.groupBy("exp_group").agg(*named(users="count(*)"))
-    return sizes.select("*", *named(share_pct=percentage("users", f"sum(users) {over()}")))
+    return sizes.withColumns(exprs(share_pct=percentage("users", f"sum(users) {over()}")))
 
 
 def side_sizes(groups: Sequence[int]) -> dict[str, str]:
@@ -50,7 +50,7 @@ def segment_balance(
     chi2 = f"double({literal(all_a)}) * {literal(all_b)} * sum(pow({gap}, 2) / (a + b))"
     figures = {"chi2": chi2, "df": "count(segment) - 1", "max_gap_pct": f"100 * max(abs({gap}))"}
     if_comparable = {name: f"if(count({gap}) > 1, {figure}, NULL)" for name, figure in figures.items()}
-    rows = cells.unionByName(listed(values.sparkSession, "attribute", attributes), allowMissingColumns=True)
+    rows = with_blank_rows(cells, "attribute", attributes)
     tests = rows.groupBy("attribute").agg(*named(categories="count(segment)", **if_comparable))
     p_value = named(p_value=chi_square_tail("chi2", "df"))
     return tests.select("attribute", "categories", "chi2", "df", *p_value, "max_gap_pct")
@@ -58,17 +58,16 @@ def segment_balance(
 
 def _merge_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join up consecutive stretches of a user's events, counting a switch wherever the group changes at a seam."""
-    seam = f"first_group != lag(last_group) {over(keys, 'start, first_group')}"
-    place = f"row_number() {over(keys, 'start, first_group')}"
-    return stretches.select("*", *named(at_seam=seam, place=place)).groupBy(*keys).agg(
-        *named(
-            start="min(start)",
-            first_group="min_by(first_group, place)",
-            last_group="max_by(last_group, place)",
-            switches="sum(switches) + count_if(at_seam)",
-            first_switch_at="min(if(at_seam, start, first_switch_at))",
-        )
+    in_order = over(keys, "start, first_group")
+    seams = exprs(at_seam=f"first_group != lag(last_group) {in_order}", place=f"row_number() {in_order}")
+    merged = named(
+        start="min(start)",
+        first_group="min_by(first_group, place)",
+        last_group="max_by(last_group, place)",
+        switches="sum(switches) + count_if(at_seam)",
+        first_switch_at="min(if(at_seam, start, first_switch_at))",
     )
+    return stretches.withColumns(seams).groupBy(*keys).agg(*merged)
 
 
 def users_in_several_groups(events: DataFrame) -> DataFrame:
@@ -77,16 +76,16 @@ def users_in_several_groups(events: DataFrame) -> DataFrame:
     Switches are counted within each minute and then between minutes, so no task sorts a busy user's events.
     """
     rows = in_groups(user_events(events)).select("user_id", "time", "exp_group")
-    memberships = rows.groupBy("user_id", "exp_group").count().groupBy("user_id").agg(
-        *named(
-            group_count="count(*)",
-            main_group="min(struct(-count, exp_group)).exp_group",
-            stray_events="sum(count) - max(count)",
-        )
+    figures = named(
+        group_count="count(*)",
+        main_group="min(struct(-count, exp_group)).exp_group",
+        stray_events="sum(count) - max(count)",
     )
-    several = checkpoint(memberships.where("group_count > 1"))
+    memberships = rows.groupBy("user_id", "exp_group").count()
+    several = checkpoint(memberships.groupBy("user_id").agg(*figures).where("group_count > 1"))
 
-    moments = join_lookup(rows, several.select("user_id"), ["user_id"], "semi").distinct().selectExpr(
+    their_rows = join_lookup(rows, several.select("user_id"), ["user_id"], "semi")
+    moments = their_rows.distinct().selectExpr(
         "user_id",
         "date(time) AS day",
         "hour(time) * 60 + minute(time) AS minute",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftlab.functions.distributions import chi_square_tail
-from liftlab.functions.expressions import literal, named, sums
+from liftlab.functions.expressions import exprs, literal, named, sums
 from liftlab.functions.ratios import ratio
 from liftlab.operators.experiments.welch import two_sides
 from liftlab.operators.metrics.histograms import frequencies
@@ -28,15 +28,14 @@ def distribution_gaps(values: DataFrame, value: str) -> DataFrame:
     pair = ["group_a", "group_b"]
     counts = checkpoint(frequencies(values, value, ["exp_group"]))
     pairs = label_pairs(counts.selectExpr("exp_group AS group").distinct(), "group")
-    sides = pairs.select("*", *named(exp_group="explode(array(group_a, group_b))"))
+    sides = pairs.withColumns(exprs(exp_group="explode(array(group_a, group_b))"))
     weights = named(a="if(exp_group = group_a, count, 0)", b="if(exp_group = group_b, count, 0)")
     steps = join_lookup(counts, sides, ["exp_group"]).select(*pair, "value", *weights)
 
     gap = "abs(CAST(a_upto AS decimal(18)) * b_total - CAST(b_upto AS decimal(18)) * a_total)"
-    widest = running_totals(steps, "value", ["a", "b"], pair).groupBy(*pair).agg(
-        *sums("a", "b"), *named(widest=f"min(struct(-{gap} AS lead, value))")
-    )
-    distance = "double(abs(widest.lead)) / a / b"
+    shares = running_totals(steps, "value", ["a", "b"], pair).groupBy(*pair)
+    widest = shares.agg(*sums("a", "b"), *named(widest=f"max(struct({gap} AS gap, -value, value))"))
+    distance = "double(widest.gap) / a / b"
     return widest.selectExpr(
         *pair,
         "a AS n_a",
@@ -63,4 +62,4 @@ def rank_test(values: DataFrame, value: str, groups: Sequence[object]) -> DataFr
     variance = ratio("untied * pow(n_a + n_b, 2)", "12D * n_a * n_b * (n_a + n_b - 1)")
     totals = running_totals(ties, value, ["a", "b"]).agg(*figures)
     scored = totals.select("n_a", "n_b", "superiority", *named(z=ratio("superiority - 0.5", f"sqrt({variance})")))
-    return scored.select("*", *named(p_value=chi_square_tail("z * z", "1")))
+    return scored.withColumns(exprs(p_value=chi_square_tail("z * z", "1")))

@@ -44,7 +44,8 @@ def member_days(events: DataFrame, experiments: DataFrame, members: DataFrame, l
     actions = _actions_between(events, experiments, *bounds)
     days = _days_of_members(actions, members, *bounds).where("day < first_day OR assigned_at <= last_time")
     keys = [*MEMBER, "first_day", "day"]
-    days = checkpoint(days.select(*keys, "likes", "views", *named(whole="day < first_day OR assigned_at <= first_time")))
+    counts_in_full = named(whole="day < first_day OR assigned_at <= first_time")
+    days = checkpoint(days.select(*keys, "likes", "views", *counts_in_full))
 
     # Only where an assignment falls between a day's first and last action are single events looked at again.
     moments = actions.select("user_id", "day", "time", *named(likes=f"int({IS_LIKE})"))
@@ -64,10 +65,11 @@ def user_metrics(events: DataFrame, experiments: DataFrame, assignments: DataFra
     return with_ctr(_totals_of_all(members, member_days(events, experiments, members), "likes", "views"))
 
 
-def user_metrics_before_start(events: DataFrame, experiments: DataFrame, assignments: DataFrame, days: int) -> DataFrame:
+def metrics_before_start(events: DataFrame, experiments: DataFrame, assignments: DataFrame, days: int) -> DataFrame:
     """Likes, views and rate of those members who acted in the ``days`` before their experiment started."""
     bounds = f"date_sub(first_day, {days})", "date_sub(first_day, 1)"
-    active = _days_of_members(_actions_between(events, experiments, *bounds), enrolments(experiments, assignments), *bounds)
+    actions = _actions_between(events, experiments, *bounds)
+    active = _days_of_members(actions, enrolments(experiments, assignments), *bounds)
     return with_ctr(active.groupBy(*MEMBER).agg(*sums("likes", "views")))
 
 

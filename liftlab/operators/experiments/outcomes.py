@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import CTR
-from liftlab.functions.expressions import literal, named, over, sums
+from liftlab.functions.expressions import exprs, literal, named, over, sums
 from liftlab.functions.moments import merged_moments, partial_moments, sample_variance, varies
 from liftlab.functions.ratios import percent_change, ratio
 from liftlab.operators.experiments.exposure import MEMBER
@@ -79,7 +79,8 @@ def daily_progress(member_days: DataFrame) -> DataFrame:
     the dates are expanded to days, so idle users are never copied forward.
     """
     so_far = over(MEMBER, "day")
-    standings = member_days.groupBy(*MEMBER, "day").agg(*sums("likes", "views")).selectExpr(
+    active_days = member_days.groupBy(*MEMBER, "day").agg(*sums("likes", "views"))
+    standings = active_days.selectExpr(
         "experiment_id",
         "arm",
         "day AS since",
@@ -91,11 +92,11 @@ def daily_progress(member_days: DataFrame) -> DataFrame:
     spells = standings.where("views > 0").groupBy("experiment_id", "arm", "since", "until")
     days = (
         spells.agg(*named(viewed="bool_or(viewed)", **partial_moments(CTR)))
-        .select("*", *named(reported=f"collect_set(if(viewed, since, NULL)) {over(['experiment_id'])}"))
-        .select("*", *named(day="explode(reported)"))
+        .withColumns(exprs(reported=f"collect_set(if(viewed, since, NULL)) {over(['experiment_id'])}"))
+        .withColumns(exprs(day="explode(reported)"))
         .where("day >= since AND coalesce(day < until, true)")
     )
-    moments = [column for arm in ARMS for column in named(**merged_moments(f"arm = {literal(arm)}", f"_{arm}"))]
+    moments = named(**merged_moments("arm", "control"), **merged_moments("arm", "test"))
     tests = with_welch_test(days.groupBy("experiment_id", "day").agg(*moments), "test", "control")
     return tests.select("experiment_id", "day", *_ARM_FIGURES, *TEST_COLUMNS)
 
@@ -108,7 +109,7 @@ def adjusted_tests(users: DataFrame) -> DataFrame:
     """
     users = checkpoint(users.select("experiment_id", "arm", "x", "y"))
     slopes = users.groupBy("experiment_id").agg(*named(theta=f"if({varies('x')}, regr_slope(y, x), 0)"))
-    adjusted = join_lookup(users, slopes, ["experiment_id"]).select("*", *named(value="y - theta * x"))
+    adjusted = join_lookup(users, slopes, ["experiment_id"]).withColumns(exprs(value="y - theta * x"))
 
     figures = named(
         theta="min(theta)",

@@ -1,16 +1,19 @@
 """Whether behaviour gives a user's group away. Under a fair split, a classifier finds nothing to learn.
 
-Every group is set against a base group in a ridge-penalised logistic regression. Users with equal behaviour become
-one weighted row, and one aggregation per Newton step serves all the groups' models.
+Every other group, as the ``rival``, is set against a base group in a ridge-penalised logistic regression. Users with
+equal behaviour become one weighted row, and one aggregation per Newton step serves all the rivals' models.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import CTR
-from liftlab.functions.expressions import literal, named, sums
+from liftlab.functions.expressions import exprs, literal, named, sums
 from liftlab.functions.moments import varies
 from liftlab.operators.metrics.daily import user_days
 from liftlab.operators.newton import Surface, maximise
@@ -20,74 +23,84 @@ from liftlab.scratch import checkpoint
 from liftlab.sources.event_log import in_groups, user_events
 
 _FEATURES = {"ctr": CTR, "views": "ln(views)", "days": "double(days)"}
+# The intercept comes first, and is the one term without a penalty.
 _TERMS = ("1", *_FEATURES)
-_PENALISED = np.array([0.0] + [1.0] * len(_FEATURES))
+_PENALISED = np.array([term in _FEATURES for term in _TERMS], dtype=float)
+_RESULT = "exp_group int, users bigint, w_ctr double, w_views double, w_days double, deviance_gain double"
 
 
-def _examples(events: DataFrame, period: Period, base_group: int) -> DataFrame:
-    """Weighted rows of standardised features, with the group whose ``model`` they train and their ``label``."""
+def _behaviours(events: DataFrame, period: Period) -> DataFrame:
+    """How many viewing ``users`` of each group show each combination of the features."""
     days = user_days(in_groups(user_events(events, period)), by=["exp_group"])
     users = days.groupBy("exp_group", "user_id").agg(*sums("likes", "views"), *named(days="count(*)"))
-    kinds = checkpoint(users.where("views > 0").groupBy("exp_group", "likes", "views", "days").count())
-
-    groups = sorted(group for (group,) in kinds.select("exp_group").distinct().collect())
-    rivals = [group for group in groups if group != base_group and base_group in groups]
-    numbers = f"CAST({literal(range(len(rivals)))} AS array<int>)"
-    rival = f"CAST({literal(rivals)} AS array<int>)"
-    own = f"array_remove(array(int(array_position({rival}, exp_group)) - 1), -1)"
-    rows = kinds.select("*", *named(model=f"explode(if(exp_group = {base_group}, {numbers}, {own}))")).select(
-        "model", *named(users="count", rival=f"{rival}[model]", label=f"int(exp_group != {base_group})", **_FEATURES)
-    )
+    kinds = users.where("views > 0").groupBy("exp_group", "likes", "views", "days").agg(*named(users="count(*)"))
+    return kinds.select("exp_group", "users", *named(**_FEATURES))
+
+
+def _examples(behaviours: DataFrame, base_group: int, rivals: Sequence[int]) -> DataFrame:
+    """Each rival's training rows, its own with ``label`` 1 and the base group's with 0, standardised over both."""
+    trains = f"explode(if(exp_group = {base_group}, {literal(rivals)}, array(exp_group)))"
+    rows = behaviours.withColumns(exprs(rival=trains, label=f"int(exp_group != {base_group})"))
 
     scales = {}
     for name in _FEATURES:
-        scales[f"mean_{name}"] = mean = f"sum(users * {name}) / sum(users)"
+        mean = f"sum(users * {name}) / sum(users)"
         variance = f"(sum(users * {name} * {name}) - sum(users) * pow({mean}, 2)) / (sum(users) - 1)"
-        scales[f"sd_{name}"] = f"if({varies(name)}, sqrt({variance}), NULL)"
+        scales |= {f"mean_{name}": mean, f"sd_{name}": f"if({varies(name)}, sqrt({variance}), NULL)"}
+    scaled = join_lookup(rows, rows.groupBy("rival").agg(*named(**scales)), ["rival"])
     standard = {name: f"coalesce(try_divide({name} - mean_{name}, sd_{name}), 0)" for name in _FEATURES}
-    scaled = join_lookup(rows, rows.groupBy("model").agg(*named(**scales)), ["model"])
-    return scaled.select("model", "rival", "users", "label", *named(**standard))
-
-
-def _penalised_likelihood(examples: DataFrame, weights: np.ndarray) -> Surface:
-    score = " + ".join(f"weights[{place}] * {term}" for place, term in enumerate(_TERMS))
-    log_likelihood = "label * score - greatest(score, 0) - log1p(exp(-abs(score)))"
-    slopes = [f"(label - chance) * {term}" for term in _TERMS]
-    bends = [f"chance * (chance - 1) * {row} * {column}" for row in _TERMS for column in _TERMS]
-    totals = ", ".join(f"sum(users * ({term}))" for term in [log_likelihood, *slopes, *bends])
-    summed = (
-        examples.selectExpr("*", f"{literal(weights)}[model] AS weights")
-        .selectExpr("*", f"{score} AS score")
-        .selectExpr("*", "1 / (1 + exp(-score)) AS chance")
-        .groupBy("model")
-        .agg(*named(totals=f"array({totals})"))
-    )
-    value, gradient, hessian = np.split(np.array([row.totals for row in sorted(summed.collect())]), [1, 5], axis=1)
-    return Surface(
-        value[:, 0] - _penalty(weights),
-        gradient - _PENALISED * weights,
-        hessian.reshape(-1, len(_TERMS), len(_TERMS)) - np.diag(_PENALISED),
-    )
+    return scaled.select("rival", "users", "label", *named(**standard))
+
+
+def _of_rival(rivals: Sequence[int], figures: np.ndarray) -> str:
+    """The entry of ``figures`` that belongs to a row's rival."""
+    return f"map_from_arrays({literal(rivals)}, {literal(figures)})[rival]"
 
 
 def _penalty(weights: np.ndarray) -> np.ndarray:
     return weights**2 @ _PENALISED / 2
 
 
-def group_predictability(events: DataFrame, period: Period, base_group: int) -> DataFrame:
-    """Per other group: the weights of standardised rate, log views and active days, and the deviance they gain."""
-    examples = checkpoint(_examples(events, period, base_group))
-    [(models,)] = examples.selectExpr("coalesce(max(model) + 1, 0)").collect()
-    fits = np.zeros((1, len(_TERMS) + 1))
-    if models:
-        weights, values = maximise(lambda at: _penalised_likelihood(examples, at), np.zeros((models, len(_TERMS))))
-        fits = np.column_stack([weights, values + _penalty(weights)])
-
-    sizes = examples.groupBy("model", "rival").agg(*sums("users"), *named(members="sum(users * label)"))
-    by_size_alone = "members * ln(members / users) + (users - members) * ln(1 - members / users)"
-    return sizes.select("*", *named(fit=f"{literal(fits)}[model]")).selectExpr(
-        "rival AS exp_group",
-        "users",
-        *(f"fit[{_TERMS.index(name)}] AS w_{name}" for name in _FEATURES),
-        f"2 * (fit[{len(_TERMS)}] - ({by_size_alone})) AS deviance_gain",
+def _penalised_likelihood(examples: DataFrame, rivals: Sequence[int], weights: np.ndarray) -> Surface:
+    def summed(terms: Sequence[str]) -> str:
+        return "array(" + ", ".join(f"sum(users * {term})" for term in terms) + ")"
+
+    totals = named(
+        value="sum(users * (label * score - greatest(score, 0) - log1p(exp(-abs(score)))))",
+        gradient=summed([f"(label - chance) * {term}" for term in _TERMS]),
+        hessian=summed([f"chance * (chance - 1) * {row} * {column}" for row in _TERMS for column in _TERMS]),
+    )
+    models = (
+        examples.withColumns(exprs(weights=_of_rival(rivals, weights)))
+        .withColumns(exprs(score=" + ".join(f"weights[{place}] * {term}" for place, term in enumerate(_TERMS))))
+        .withColumns(exprs(chance="1 / (1 + exp(-score))"))
+        .groupBy("rival")
+        .agg(*totals)
     )
+    _, value, gradient, hessian = map(np.array, zip(*sorted(models.collect())))
+    return Surface(
+        value - _penalty(weights),
+        gradient - _PENALISED * weights,
+        hessian.reshape(len(rivals), len(_TERMS), len(_TERMS)) - np.diag(_PENALISED),
+    )
+
+
+def group_predictability(events: DataFrame, period: Period, base_group: int) -> DataFrame:
+    """Per other group: the weights of standardised rate, log views and active days, and the deviance they gain.
+
+    Under a fair split the gain is about chi-square distributed with three degrees of freedom, so rarely above 8.
+    """
+    behaviours = checkpoint(_behaviours(events, period))
+    groups = sorted(group for (group,) in behaviours.select("exp_group").distinct().collect())
+    rivals = [group for group in groups if group != base_group]
+    if base_group not in groups or not rivals:
+        return events.sparkSession.createDataFrame([], _RESULT)
+
+    examples = checkpoint(_examples(behaviours, base_group, rivals))
+    weights, values = maximise(partial(_penalised_likelihood, examples, rivals), np.zeros((len(rivals), len(_TERMS))))
+
+    sizes = examples.groupBy("rival").agg(*sums("users"), *named(own="sum(users * label)"))
+    by_size_alone = "(own * ln(own / users) + (users - own) * ln(1 - own / users))"
+    fitted = {f"w_{name}": _of_rival(rivals, weights[:, _TERMS.index(name)]) for name in _FEATURES}
+    gain = f"2 * ({_of_rival(rivals, values + _penalty(weights))} - {by_size_alone})"
+    return sizes.select(*named(exp_group="rival", users="users", **fitted, deviance_gain=gain))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftlab.functions.distributions import chi_square_tail
-from liftlab.functions.expressions import is_in, literal, named
+from liftlab.functions.expressions import exprs, is_in, literal, named
 from liftlab.functions.ratios import percentage
 from liftlab.operators.pairs import later_partners
 from liftlab.operators.skew import join_lookup
@@ -41,8 +41,8 @@ def arm_balance(experiments: DataFrame, assignments: DataFrame, alpha: float = 0
     return (
         experiments.join(sizes, "experiment_id", "left")
         .select("experiment_id", *figures)
-        .select("*", *named(p_value=chi_square_tail("chi2", "1")))
-        .select("*", *named(mismatch=f"p_value <= {literal(alpha)}"))
+        .withColumns(exprs(p_value=chi_square_tail("chi2", "1")))
+        .withColumns(exprs(mismatch=f"p_value <= {literal(alpha)}"))
     )
 
 
@@ -70,4 +70,4 @@ def arm_overlap(experiments: DataFrame, assignments: DataFrame) -> DataFrame:
     w, x, y, z = (f"double({cell})" for cell in cells)
     margins = f"({w} + {x}) * ({y} + {z}) * ({w} + {y}) * ({x} + {z})"
     chi2 = f"try_divide(({w} + {x} + {y} + {z}) * pow({w} * {z} - {x} * {y}, 2), {margins})"
-    return tables.select("*", *named(chi2=chi2)).select("*", *named(p_value=chi_square_tail("chi2", "1")))
+    return tables.withColumns(exprs(chi2=chi2)).withColumns(exprs(p_value=chi_square_tail("chi2", "1")))

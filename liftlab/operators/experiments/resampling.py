@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import literal, named, one_row_each, over, struct
+from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, struct
 from liftlab.functions.moments import merged_moments
 from liftlab.functions.ratios import percentage
 from liftlab.kernels.draws import PARTIAL_MOMENTS, draw, subsample_moments
@@ -52,6 +52,7 @@ class Resampling:
 def _comparisons(
     values: DataFrame, design: Resampling, groups: Sequence[object] | None, by: Sequence[str]
 ) -> DataFrame:
+    """One row per key and pair of groups, which is all in the struct ``comparison``."""
     if groups is None:
         moments = pair_moments(values, "value", by)
     else:
@@ -90,7 +91,7 @@ def subsamples(
     users = values.where("value IS NOT NULL").select(*named(population=struct(*by, "exp_group")), "user_id", "value")
     tasks = block_tasks(users, _work_orders(comparisons, design, by), ["user_id", "value"])
     parts = draw(tasks, subsample_moments, PARTIAL_MOMENTS, keep=["comparison", "side"])
-    moments = named(**merged_moments("side = 'a'", "_a"), **merged_moments("side = 'b'", "_b"))
+    moments = named(**merged_moments("side", "a"), **merged_moments("side", "b"))
     return parts.unionByName(comparisons, allowMissingColumns=True).groupBy("comparison", "iteration").agg(*moments)
 
 
@@ -125,12 +126,12 @@ def split_verdicts(tests: DataFrame, design: Resampling, **more: str) -> DataFra
 
 def split_verdicts_with_uniformity(tests: DataFrame, design: Resampling) -> DataFrame:
     """:func:`split_verdicts` with ``uniform_gap``, the Kolmogorov distance of the p-values from uniform."""
-    ranks = named(
+    ranks = exprs(
         rank=f"row_number() {over(['comparison'], 'p_value NULLS LAST')}",
         defined=f"nullif(count(p_value) {over(['comparison'])}, 0)",
     )
     gap = "max(greatest(rank / defined - p_value, p_value - (rank - 1) / defined))"
-    return split_verdicts(tests.select("*", *ranks), design, uniform_gap=gap)
+    return split_verdicts(tests.withColumns(ranks), design, uniform_gap=gap)
 
 
 def significant_shares(tests: DataFrame, alpha_pcts: Sequence[int]) -> DataFrame:
@@ -141,14 +142,12 @@ def significant_shares(tests: DataFrame, alpha_pcts: Sequence[int]) -> DataFrame
 
 
 def power_curve(samples: DataFrame, lift_pcts: Sequence[int], alpha: float) -> DataFrame:
-    """How often the test would find a difference in :func:`subsamples` if every value of ``b`` were ``lift_pct`` higher.
+    """How often a test of :func:`subsamples` would be significant if all values of ``b`` were ``lift_pct`` higher.
 
     A lift only scales a sample's mean and variance, so the same draws serve the whole curve.
     """
-    factor = "(1 + lift_pct / 100)"
-    lifts = samples.select("*", *named(lift_pct=f"explode({literal(lift_pcts)})"))
-    lifted = named(mean_b=f"mean_b * {factor}", var_b=f"var_b * pow({factor}, 2)")
-    tests = with_welch_test(lifts.select("comparison", "iteration", "lift_pct", "n_a", "n_b", "mean_a", "var_a", *lifted))
+    lifted_mean, lifted_variance = "mean_b * (1 + lift_pct / 100)", "var_b * pow(1 + lift_pct / 100, 2)"
+    lifts = samples.withColumns(exprs(lift_pct=f"explode({literal(lift_pcts)})"))
+    tests = with_welch_test(lifts.withColumns(exprs(mean_b=lifted_mean, var_b=lifted_variance)))
     curve = tests.groupBy("comparison", "lift_pct").agg(*named(power_pct=significant_pct(alpha)))
-    flat = curve.select("comparison.*", "lift_pct", "power_pct")
-    return flat.withColumn("mean_b", lifted[0])
+    return curve.select("comparison.*", "lift_pct", "power_pct").withColumns(exprs(mean_b=lifted_mean))

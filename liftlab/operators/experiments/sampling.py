@@ -7,15 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import is_in, literal, named, over
+from liftlab.functions.expressions import exprs, is_in, literal, over
 from liftlab.scratch import checkpoint
 
 USUAL_SAMPLE_SIZE = 500
 
 
-def sample_users(
-    values: DataFrame, groups: Sequence[object], size: int | None = None, seed: int = 42
-) -> DataFrame:
+def sample_users(values: DataFrame, groups: Sequence[object], size: int | None = None, seed: int = 42) -> DataFrame:
     """Draw ``size`` distinct users from each group, numbered by ``position``, beside the ``group_users`` offered.
 
     Without a size it is 500, or half the smallest group if that is less. A size that a group cannot supply is
@@ -29,12 +27,12 @@ def sample_users(
     if not 0 <= size <= offered[smallest]:
         raise ValueError(f"cannot draw {size} users from group {smallest}, which has {offered[smallest]}")
 
-    tickets = named(
+    tickets = exprs(
         ticket=f"xxhash64(user_id, exp_group, {seed})",
         group_users=f"bigint(map_from_arrays({literal(offered)}, {literal(offered.values())})[exp_group])",
     )
     # Only the lowest tickets are sorted. The chance that this margin leaves fewer than `size` is below 1e-30.
     shortlisted = size + 12 * math.sqrt(size) + 150
-    shortlist = values.select("*", *tickets).where(f"(ticket / pow(2, 64) + 0.5) * group_users <= {shortlisted}")
-    ranked = shortlist.select("*", *named(position=f"row_number() {over(['exp_group'], 'ticket, user_id')}"))
+    shortlist = values.withColumns(tickets).where(f"(ticket / pow(2, 64) + 0.5) * group_users <= {shortlisted}")
+    ranked = shortlist.withColumns(exprs(position=f"row_number() {over(['exp_group'], 'ticket, user_id')}"))
     return ranked.where(f"position <= {size}").drop("ticket")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from liftlab.functions.distributions import student_two_sided_tail
-from liftlab.functions.expressions import literal, named, over
+from liftlab.functions.expressions import exprs, literal, named, over
 from liftlab.functions.moments import sample_moments
 from liftlab.operators.pairs import label_pairs
 
@@ -23,8 +23,8 @@ def two_sides(groups: Sequence[object]) -> dict[str, object]:
 
 def side_moments(value: str, group: str, sides: Mapping[str, object]) -> dict[str, str]:
     """The aggregates ``n_<side>``, then ``mean_<side>``, then ``var_<side>``, for each side's group."""
-    each = [sample_moments(f"if({group} = {literal(label)}, {value}, NULL)", f"_{side}") for side, label in sides.items()]
-    return {name: formula for moment in zip(*(side.items() for side in each)) for name, formula in moment}
+    values = {side: f"if({group} = {literal(label)}, {value}, NULL)" for side, label in sides.items()}
+    return {f"{name}_{side}": sample_moments(values[side])[name] for name in ("n", "mean", "var") for side in sides}
 
 
 def with_welch_test(moments: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
@@ -34,11 +34,11 @@ def with_welch_test(moments: DataFrame, first: str = "a", second: str = "b") ->
     """
     errors = {side: f"try_divide(var_{side}, n_{side})" for side in (first, second)}
     error = " + ".join(errors.values())
-    unsteadiness = " + ".join(f"try_divide(pow({part}, 2), n_{side} - 1)" for side, part in errors.items())
-    statistics = named(
-        t=f"try_divide(mean_{first} - mean_{second}, sqrt({error}))", df=f"try_divide(pow({error}, 2), {unsteadiness})"
+    squares = " + ".join(f"try_divide(pow({part}, 2), n_{side} - 1)" for side, part in errors.items())
+    statistics = exprs(
+        t=f"try_divide(mean_{first} - mean_{second}, sqrt({error}))", df=f"try_divide(pow({error}, 2), {squares})"
     )
-    return moments.select("*", *statistics).select("*", *named(p_value=student_two_sided_tail("t", "df")))
+    return moments.withColumns(statistics).withColumns(exprs(p_value=student_two_sided_tail("t", "df")))
 
 
 def welch_test(values: DataFrame, value: str, groups: Sequence[object], by: Sequence[str] = ()) -> DataFrame:
@@ -56,4 +56,4 @@ def pairwise_tests(values: DataFrame, value: str, by: Sequence[str] = ()) -> Dat
     """Test every two groups. ``p_adjusted`` is Bonferroni's correction for the tests made under the same key."""
     tests = with_welch_test(pair_moments(values, value, by)).drop("var_a", "var_b")
     adjusted = f"if(p_value IS NULL, NULL, least(p_value * count(p_value) {over(by)}, 1))"
-    return tests.select("*", *named(p_adjusted=adjusted))
+    return tests.withColumns(exprs(p_adjusted=adjusted))

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import literal, named, over
+from liftlab.functions.expressions import exprs, literal, named, over
+from liftlab.functions.ratios import ratio
 from liftlab.periods import Period
 
 
@@ -21,5 +22,5 @@ def range_alerts(series: DataFrame, keys: Sequence[str], baseline: Period, thres
 
     has_range = f"{of_baseline('count')} >= 3 AND {of_baseline('min')} < {of_baseline('max')}"
     figures = named(pre_mean=of_baseline("avg"), pre_sd=f"if({has_range}, {of_baseline('stddev_samp')}, NULL)")
-    scored = series.select(*keys, "day", "value", *figures).select("*", *named(z="try_divide(value - pre_mean, pre_sd)"))
+    scored = series.select(*keys, "day", "value", *figures).withColumns(exprs(z=ratio("value - pre_mean", "pre_sd")))
     return scored.where(f"day > {literal(baseline.last)} AND abs(z) > {literal(threshold)} AND NOT isnan(z)")

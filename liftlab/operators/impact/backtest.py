@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import literal, named
+from liftlab.functions.expressions import exprs, literal, named
 from liftlab.functions.ratios import percentage
 from liftlab.operators.impact.controls import controlled_studies
 from liftlab.operators.impact.local_level import total_effects
@@ -32,11 +32,11 @@ def backtest(requests: DataFrame, listed_controls: DataFrame, readings: DataFram
     """
     prepared = controlled_studies(held_out(requests, days), listed_controls, readings)
     usable = prepared.studies.where(IS_OK)
-    no_interval = named(predicted_lower="double(NULL)", predicted_upper="double(NULL)")
+    no_interval = exprs(predicted_lower="double(NULL)", predicted_upper="double(NULL)")
     estimates = {
         "local_level": total_effects(usable),
         "trend": trend_adjusted(usable),
-        "ridge": ridge_effects(prepared).select("*", *no_interval),
+        "ridge": ridge_effects(prepared).withColumns(no_interval),
         "structural": structural_effects(prepared._replace(studies=usable)),
     }
     scores = named(

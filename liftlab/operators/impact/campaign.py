@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import listed, named
+from liftlab.functions.expressions import named, with_blank_rows
 from liftlab.functions.ratios import ratio
 from liftlab.operators.impact.local_level import LocalLevel, daily_effects, summary, with_verdict
 from liftlab.operators.impact.report import written_report
@@ -26,7 +26,7 @@ def metric_studies(daily: DataFrame, metrics: Sequence[str], periods: StudyPerio
     if unknown or not metrics:
         raise ValueError(f"choose metrics from {', '.join(DAILY_METRICS)}, not {unknown}")
     metrics = list(dict.fromkeys(metrics))
-    series = as_series(daily, metrics).unionByName(listed(daily.sparkSession, "metric", metrics), allowMissingColumns=True)
+    series = with_blank_rows(as_series(daily, metrics), "metric", metrics)
     return as_studies(histories(series, ["metric"]), periods)
 
 
@@ -39,7 +39,7 @@ def segment_studies(events: DataFrame, profiles: DataFrame, attribute: str, peri
 
 
 def verdicts(studies: DataFrame, model: LocalLevel = LocalLevel()) -> DataFrame:
-    """One row per study: its total against the prediction, the same for its last week, and whether the effect lasted."""
+    """One row per study: its total and its last week against their predictions, and whether the effect lasted."""
     figures = named(
         **PREDICTION,
         effect=EFFECT["effect"],

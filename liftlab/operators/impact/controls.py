@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.arrays import array_deviation, array_mean, array_total, array_varies
-from liftlab.functions.expressions import computed_once, named, struct
+from liftlab.functions.expressions import computed_once, exprs, named, struct
 from liftlab.kernels.regression import equivalent_controls
 from liftlab.operators.impact.studies import IS_OK, request_studies, series_histories
 from liftlab.operators.skew import join_lookup, salted_join, spread
@@ -44,10 +44,10 @@ def _vectors(candidates: DataFrame) -> DataFrame:
     )
     return (
         candidates.select("*", computed_once(values="filter(history, x -> array_contains(days, x.day)).value"))
-        .select("*", *named(early="slice(values, 1, size(own))", late="slice(values, size(own) + 1, size(days))"))
+        .withColumns(exprs(early="slice(values, 1, size(own))", late="slice(values, size(own) + 1, size(days))"))
         .where(f"size(values) = size(days) AND {array_varies('early')}")
-        .select("*", *named(mean=array_mean("early")))
-        .select("*", *named(deviation=f"nullif({array_deviation('early', 'mean')}, 0)"))
+        .withColumns(exprs(mean=array_mean("early")))
+        .withColumns(exprs(deviation=f"nullif({array_deviation('early', 'mean')}, 0)"))
         .select("request_id", "app_id", *figures)
     )
 

@@ -29,7 +29,8 @@ def tracked_levels(series: DataFrame, step_ratio: float = 0.25) -> DataFrame:
 
 
 def fitted_variances(series: DataFrame) -> DataFrame:
-    """The maximum-likelihood ``step_var`` and ``noise_var`` of each history with three values or more, not all equal."""
+    """The likeliest ``step_var`` and ``noise_var`` of each history that has at least three values, not all equal."""
     fit = series_function(likeliest_variances, "struct<step_var: double, noise_var: double, log_likelihood: double>")
     usable = series.where(f"size(history) >= 3 AND {array_varies('history.value')}")
-    return usable.withColumn("fit", fit("history")).select(*_keys(series), *named(days="bigint(size(history))"), "fit.*")
+    fitted = usable.withColumn("fit", fit("history"))
+    return fitted.select(*_keys(series), *named(days="bigint(size(history))"), "fit.*")

@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import literal, named
+from liftlab.functions.expressions import exprs, literal, named
 from liftlab.functions.ratios import percentage
 from liftlab.operators.impact.local_level import LocalLevel, with_total
 from liftlab.operators.impact.studies import EFFECT, IS_OK, OBSTACLES, keys_of
 from liftlab.operators.impact.trend import with_trend
 
-_SIGNIFICANT = "(effect_lower > 0 OR effect_upper < 0)"
+_FINDINGS = (
+    "Over the {days} observed days from {start} on, {subject} summed to {actual}, against {predicted} expected without "
+    "the campaign. That is {direction} of {size}{share}, with a {level}% interval from {lower} to {upper}. "
+    "{conclusion}{warning}"
+)
+_SIGNIFICANT = "The interval excludes zero, so the effect is significant."
+_NOT_SIGNIFICANT = "The interval includes zero, so the effect is not significant."
+_WARNING = " Warning: it was already {moving} by {slope} a day, and that earlier trend may explain or hide the effect."
+_NO_ESTIMATE = "There is no estimate for {subject}, because {reason}."
+
+_EXCLUDES_ZERO = "(effect_lower > 0 OR effect_upper < 0)"
+
+
+def _filled(template: str, **formulas: str) -> str:
+    """The text of a template, with each of its fields replaced by that formula's value."""
+    parts = []
+    for text, field, _, _ in Formatter().parse(template):
+        parts += [literal(text), f"string({formulas[field]})"] if field else [literal(text)]
+    return f"concat_ws('', {', '.join(parts)})"
 
 
 def _number(value: str) -> str:
@@ -18,34 +38,30 @@ def _number(value: str) -> str:
     return f"format_number({value}, int(greatest(3 - floor(log10(abs({value}))), 0)))"
 
 
-def _sentence(template: str, *values: str) -> str:
-    return f"format_string({', '.join([literal(template), *values])})"
+def _findings(subject: str, alpha: float) -> str:
+    share = _filled(" ({percent}%)", percent=f"format_number({percentage('abs(effect)', 'abs(total.mean)')}, 1)")
+    warning = _filled(_WARNING, moving="if(slope < 0, 'falling', 'rising')", slope=_number("abs(slope)"))
+    return _filled(
+        _FINDINGS,
+        days="post_days",
+        start="post_first",
+        subject=subject,
+        actual=_number("actual"),
+        predicted=_number("total.mean"),
+        direction="if(effect < 0, 'a decrease', 'an increase')",
+        size=_number("abs(effect)"),
+        share=f"if(total.mean = 0, '', {share})",
+        level=literal(f"{100 * (1 - alpha):g}"),
+        lower=_number("effect_lower"),
+        upper=_number("effect_upper"),
+        conclusion=f"if({_EXCLUDES_ZERO}, {literal(_SIGNIFICANT)}, {literal(_NOT_SIGNIFICANT)})",
+        warning=f"if(is_trending, {warning}, '')",
+    )
 
 
-def _findings(subject: str, alpha: float) -> str:
-    relative = percentage("abs(effect)", "abs(total.mean)")
-    sentences = [
-        _sentence(
-            "Over the %d observed days from %s on, %s summed to %s, against %s expected without the campaign.",
-            *("post_days", "string(post_first)", subject, _number("actual"), _number("total.mean")),
-        ),
-        _sentence(
-            f"That is %s of %s%s, with a {100 * (1 - alpha):g}%% interval from %s to %s.",
-            "if(effect < 0, 'a decrease', 'an increase')",
-            _number("abs(effect)"),
-            f"if(total.mean = 0, '', {_sentence(' (%.1f%%)', relative)})",
-            *(_number("effect_lower"), _number("effect_upper")),
-        ),
-        f"""if({_SIGNIFICANT}, 'The interval excludes zero, so the effect is significant.',
-            'The interval includes zero, so the effect is not significant.')""",
-        "if(is_trending, {}, NULL)".format(
-            _sentence(
-                "Warning: it was already %s by %s a day, and that earlier trend may explain or hide the effect.",
-                *("if(slope < 0, 'falling', 'rising')", _number("abs(slope)")),
-            )
-        ),
-    ]
-    return f"concat_ws(' ', {', '.join(sentences)})"
+def _excuse(subject: str) -> str:
+    reasons = " ".join(f"WHEN {literal(status)} THEN {literal(each.reason)}" for status, each in OBSTACLES.items())
+    return _filled(_NO_ESTIMATE, subject=subject, reason=f"CASE status {reasons} END")
 
 
 def written_report(studies: DataFrame, model: LocalLevel = LocalLevel()) -> DataFrame:
@@ -55,14 +71,12 @@ def written_report(studies: DataFrame, model: LocalLevel = LocalLevel()) -> Data
     study it says why there is no estimate.
     """
     keys = keys_of(studies)
-    subject = f"concat_ws(' / ', {', '.join(f'string({key})' for key in keys)})"
-    reasons = " ".join(f"WHEN {literal(status)} THEN {literal(reason)}" for status, (_, reason) in OBSTACLES.items())
-    excuse = _sentence("There is no estimate for %s, because %s.", subject, f"CASE status {reasons} END")
+    subject = "concat_ws(' / ', " + ", ".join(f"string({key})" for key in keys) + ")"
     conclusions = named(
-        significant=_SIGNIFICANT,
+        significant=_EXCLUDES_ZERO,
         pre_slope="slope",
         trend_warning="is_trending",
-        report=f"if({IS_OK}, {_findings(subject, model.alpha)}, {excuse})",
+        report=f"if({IS_OK}, {_findings(subject, model.alpha)}, {_excuse(subject)})",
     )
-    estimates = with_total(with_trend(studies), model).select("*", *named(**EFFECT))
+    estimates = with_total(with_trend(studies), model).withColumns(exprs(**EFFECT))
     return estimates.select(*keys, "status", "actual", *EFFECT, *conclusions)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.arrays import array_mean
+from liftlab.functions.expressions import named
 from liftlab.kernels.regression import ridge_shift
 from liftlab.operators.impact.controls import ControlledStudies, condensed, with_controls
 
@@ -15,6 +16,5 @@ def ridge_effects(prepared: ControlledStudies) -> DataFrame:
     shift = F.arrow_udf(ridge_shift, "double")("pre.value", "controls.vector")
     studies = with_controls(prepared, condensed(prepared.controls), ["vector"]).withColumn("shift", shift)
     predicted = f"(post_days * {array_mean('pre.value')} + shift)"
-    return studies.selectExpr(
-        "request_id", "offered AS controls_used", "actual", f"{predicted} AS predicted", f"actual - {predicted} AS effect"
-    )
+    figures = named(controls_used="offered", actual="actual", predicted=predicted, effect=f"actual - {predicted}")
+    return studies.select("request_id", *figures)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlab.functions.expressions import named, over
+from liftlab.functions.expressions import exprs, named, over
 from liftlab.kernels.structural import PREDICTED_TOTAL, predict_totals
 from liftlab.operators.impact.controls import ControlledStudies, condensed, with_controls
 from liftlab.operators.impact.studies import EFFECT, IS_OK, PREDICTION
@@ -23,7 +23,7 @@ def _candidates(controls: DataFrame) -> DataFrame:
     most = CONTROLS_PER_TASK.of(controls.sparkSession)
     if controls.groupBy("request_id").count().where(f"count > {most}").isEmpty():
         return controls
-    ranked = controls.select("*", *named(rank=f"row_number() {over(['request_id'], 'remoteness, app_id')}"))
+    ranked = controls.withColumns(exprs(rank=f"row_number() {over(['request_id'], 'remoteness, app_id')}"))
     closest = checkpoint(ranked.where(f"rank <= {most}").drop("rank"))
     others = condensed(checkpoint(controls.join(closest, ["request_id", "app_id"], "anti")))
     return closest.unionByName(others.selectExpr("request_id", "NULL AS app_id", "vector", "1D AS remoteness"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.arrays import array_total, array_varies
-from liftlab.functions.expressions import literal, named, struct
+from liftlab.functions.expressions import exprs, literal, named, struct
 from liftlab.operators.skew import narrowed_to, salted_join, spread
 from liftlab.periods import Period, StudyPeriods
 from liftlab.sources.readings import SERIES_KEYS, daily_values_of_all_series
@@ -25,16 +26,24 @@ EFFECT = {
     "effect_upper": "actual - total.lower",
 }
 
-# Why a study cannot be made, in the order of checking: its status, the condition, and the reason in words.
+
+class Obstacle(NamedTuple):
+    """Why a study cannot be made: as a condition on its row, and in words."""
+
+    condition: str
+    reason: str
+
+
+# By status, in the order of checking.
 OBSTACLES = {
-    "bad_periods": (
+    "bad_periods": Obstacle(
         "NOT coalesce(pre_first <= pre_last AND pre_last < post_first AND post_first <= post_last, false)",
         "its periods are open, reversed or overlapping",
     ),
-    "no_series": ("pre IS NULL", "no readings exist for it"),
-    "short": ("size(pre) < 3", "it has fewer than three values in the pre-period"),
-    "constant": (f"NOT {array_varies('pre.value')}", "its values in the pre-period are all equal"),
-    "no_post": ("size(post) = 0", "it has no value in the post-period"),
+    "no_series": Obstacle("pre IS NULL", "no readings exist for it"),
+    "short": Obstacle("size(pre) < 3", "it has fewer than three values in the pre-period"),
+    "constant": Obstacle(f"NOT {array_varies('pre.value')}", "its values in the pre-period are all equal"),
+    "no_post": Obstacle("size(post) = 0", "it has no value in the post-period"),
 }
 
 
@@ -51,6 +60,7 @@ def on_every_day(points: str, first: str, last: str, missing: str = "NULL") -> s
     """An array of days and values stretched over a whole range, with ``missing`` on the days that it lacks."""
     value = f"coalesce(try_element_at(known, day), {missing})"
     days = f"transform(sequence({first}, {last}), day -> {struct('day', value=value)})"
+    # The array of one element only gives the map a name, so that it is built once and not for every day.
     return f"transform(array(map_from_entries({points})), known -> {days})[0]"
 
 
@@ -72,16 +82,16 @@ def as_studies(rows: DataFrame, periods: StudyPeriods | None = None) -> DataFram
     and ``post_days`` count the values, and ``actual`` is the post-period's total.
     """
     if periods:
-        rows = rows.select("*", *named(**period_columns(periods)))
+        rows = rows.withColumns(exprs(**period_columns(periods)))
     cuts = {part: f"filter(history, x -> x.day >= {part}_first AND x.day <= {part}_last)" for part in ("pre", "post")}
-    checks = " ".join(f"WHEN {condition} THEN '{status}'" for status, (condition, _) in OBSTACLES.items())
-    facts = named(
+    checks = " ".join(f"WHEN {obstacle.condition} THEN '{status}'" for status, obstacle in OBSTACLES.items())
+    facts = exprs(
         status=f"CASE {checks} ELSE 'ok' END",
         pre_days="bigint(array_size(pre))",
         post_days="bigint(array_size(post))",
         actual=array_total("post.value"),
     )
-    return rows.select("*", *named(**cuts)).drop("history").select("*", *facts)
+    return rows.withColumns(exprs(**cuts)).drop("history").withColumns(facts)
 
 
 def keys_of(studies: DataFrame) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.arrays import array_mean, array_total
 from liftlab.functions.distributions import student_critical_value
-from liftlab.functions.expressions import named
+from liftlab.functions.expressions import exprs, named
 from liftlab.operators.impact.studies import keys_of, when_ok
 
 # A day's and a value's distance from the pre-period's mean.
@@ -23,11 +23,11 @@ def with_trend(studies: DataFrame) -> DataFrame:
     centre = when_ok(mean_day=array_mean("pre", "unix_date(x.day)"), mean_value=array_mean("pre.value"))
     errors = array_total("pre", f"pow({_RISE} - slope * {_RUN}, 2)")
     return (
-        studies.select("*", *named(**centre))
-        .select("*", *named(day_squares=array_total("pre", f"pow({_RUN}, 2)")))
-        .select("*", *named(**when_ok(slope=f"{array_total('pre', f'{_RUN} * {_RISE}')} / day_squares")))
-        .select("*", *named(**when_ok(error_variance=f"{errors} / (pre_days - 2)")))
-        .select("*", *named(**when_ok(is_trending="abs(slope) > 2 * sqrt(error_variance / day_squares)")))
+        studies.withColumns(exprs(**centre))
+        .withColumns(exprs(day_squares=array_total("pre", f"pow({_RUN}, 2)")))
+        .withColumns(exprs(**when_ok(slope=f"{array_total('pre', f'{_RUN} * {_RISE}')} / day_squares")))
+        .withColumns(exprs(**when_ok(error_variance=f"{errors} / (pre_days - 2)")))
+        .withColumns(exprs(**when_ok(is_trending="abs(slope) > 2 * sqrt(error_variance / day_squares)")))
     )
 
 
@@ -35,16 +35,12 @@ def trend_adjusted(studies: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Each study's post-period total against the extended line, with the classical prediction interval."""
     variance = "error_variance * (post_days + pow(post_days, 2) / pre_days + pow(reach, 2) / day_squares)"
     margin = f"{student_critical_value('(pre_days - 2)', alpha)} * sqrt({variance})"
+    totals = when_ok(actual="actual", predicted="post_days * mean_value + slope * reach", margin=margin)
+    bounds = named(predicted_lower="predicted - margin", predicted_upper="predicted + margin")
     return (
         with_trend(studies)
-        .select("*", *named(reach=array_total("post", _RUN)))
-        .select("*", *named(**when_ok(predicted="post_days * mean_value + slope * reach", margin=margin)))
-        .select(
-            *keys_of(studies),
-            "status",
-            "slope",
-            *named(**when_ok(actual="actual")),
-            "predicted",
-            *named(predicted_lower="predicted - margin", predicted_upper="predicted + margin", effect="actual - predicted"),
-        )
+        .withColumns(exprs(reach=array_total("post", _RUN)))
+        .withColumns(exprs(**totals))
+        .select(*keys_of(studies), "status", "slope", "actual", "predicted", *bounds)
+        .withColumns(exprs(effect="actual - predicted"))
     )

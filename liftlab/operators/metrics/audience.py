@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.actions import CTR, IS_LIKE, IS_VIEW
+from liftlab.functions.actions import CTR, LIKES_AND_VIEWS
 from liftlab.functions.dates import week_start
-from liftlab.functions.expressions import literal, named, one_row_each, over, sums
+from liftlab.functions.expressions import exprs, literal, lone_row, named, one_row_each, over, sums
 from liftlab.functions.ratios import percentage, ratio
 from liftlab.operators.metrics.daily import user_days
 from liftlab.operators.metrics.posts import post_arrivals
@@ -20,7 +22,7 @@ from liftlab.sources.event_log import user_events
 
 def visits(events: DataFrame) -> DataFrame:
     """The user days of the whole log with ``previous_day``, the user's last active day before; null for the first."""
-    return user_days(events).select("*", *named(previous_day=f"lag(day) {over(['user_id'], 'day')}"))
+    return user_days(events).withColumns(exprs(previous_day=f"lag(day) {over(['user_id'], 'day')}"))
 
 
 def new_and_returning_users(events: DataFrame, lapse_days: int = 7) -> DataFrame:
@@ -33,7 +35,15 @@ def new_and_returning_users(events: DataFrame, lapse_days: int = 7) -> DataFrame
         revived_users=f"count_if({away} > {lapse_days})",
     )
     days = visits(user_events(events)).groupBy("day").agg(*kinds)
-    return days.select("*", *named(total_users=f"sum(new_users) {over(order='day')}"))
+    return days.withColumns(exprs(total_users=f"sum(new_users) {over(order='day')}"))
+
+
+def _days_of_periods(periods: DataFrame, dated: DataFrame) -> DataFrame:
+    """One row per period and ``day`` of it, within the span of ``dated``. A period without any keeps one null day."""
+    [(earliest, latest)] = dated.selectExpr("min(unix_date(day))", "max(unix_date(day))").collect()
+    first = f"greatest(first_day, date_from_unix_date({earliest or 0}))"
+    last = f"least(last_day, date_from_unix_date({latest or 0}))"
+    return periods.withColumns(exprs(day=f"explode_outer(if({first} <= {last}, sequence({first}, {last}), NULL))"))
 
 
 def period_metrics(events: DataFrame, periods: DataFrame) -> DataFrame:
@@ -42,21 +52,15 @@ def period_metrics(events: DataFrame, periods: DataFrame) -> DataFrame:
     A user counts in a period on the one active day whose previous active day lies before the period. The log thus
     shrinks to a row per two dates before it meets the periods, and no event is copied however they overlap.
     """
+    counts = sums("likes", "views", "new_posts")
     rows = visits(events).unionByName(post_arrivals(events), allowMissingColumns=True)
-    returns = rows.groupBy("day", "previous_day")
-    returns = checkpoint(returns.agg(*named(users="count(user_id)"), *sums("likes", "views", "new_posts")))
-    [(earliest, latest)] = returns.selectExpr("min(unix_date(day))", "max(unix_date(day))").collect()
+    returns = checkpoint(rows.groupBy("day", "previous_day").agg(*named(users="count(user_id)"), *counts))
 
-    first = f"greatest(first_day, date_from_unix_date({earliest or 0}))"
-    last = f"least(last_day, date_from_unix_date({latest or 0}))"
-    days = periods.select("*", *named(day=f"explode_outer(if({first} <= {last}, sequence({first}, {last}), NULL))"))
-    totals = days.join(returns, "day", "left").groupBy("period").agg(
-        *named(
-            active_days="count(DISTINCT if(users IS NULL, NULL, day))",
-            users="coalesce(sum(if(previous_day >= first_day, 0, users)), 0)",
-        ),
-        *sums("likes", "views", "new_posts"),
+    audience = named(
+        active_days="count(DISTINCT if(users IS NULL, NULL, day))",
+        users="coalesce(sum(if(previous_day >= first_day, 0, users)), 0)",
     )
+    totals = _days_of_periods(periods, returns).join(returns, "day", "left").groupBy("period").agg(*audience, *counts)
     return totals.select("period", "active_days", "users", "likes", "views", *named(ctr=CTR), "new_posts")
 
 
@@ -70,7 +74,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         .selectExpr(
             "cohort_week", "weeks_since", f"max(active_users) {over(['cohort_week'])} AS cohort_users", "active_users"
         )
-        .select("*", *named(retention_pct=percentage("active_users", "cohort_users")))
+        .withColumns(exprs(retention_pct=percentage("active_users", "cohort_users")))
     )
 
 
@@ -79,7 +83,7 @@ def drop_breakdown(
     profiles: DataFrame,
     day: date,
     baseline_days: int = 7,
-    attributes: tuple[str, ...] = ("platform", "city"),
+    attributes: Sequence[str] = ("platform", "city"),
 ) -> DataFrame:
     """Each segment's active users on ``day`` against its average over the ``baseline_days`` before."""
     is_the_day = f"day = {literal(day)}"
@@ -87,42 +91,41 @@ def drop_breakdown(
     counts = named(dau=f"count_if({is_the_day})", baseline_dau=f"count_if(NOT {is_the_day}) / {baseline_days}")
     segments = with_profile(active, profiles, attributes).groupBy(*attributes).agg(*counts)
     lost = "baseline_dau - dau"
-    return segments.select("*", *named(lost_users=lost, lost_pct=percentage(lost, "baseline_dau")))
+    return segments.withColumns(exprs(lost_users=lost, lost_pct=percentage(lost, "baseline_dau")))
 
 
-def panel_response(events: DataFrame, start: date, weeks: int = 3) -> DataFrame:
-    """How the users active in the week before ``start`` changed their likes and views in each week from it on."""
-    base = Period.ending(start - timedelta(1), 7)
-    actions = {"likes": IS_LIKE, "views": IS_VIEW}
+def _panel(events: DataFrame, base: Period, weeks: int) -> DataFrame:
+    """The users active in the ``base`` week, with ``likes_<n>`` and ``views_<n>`` for it (0) and the weeks after."""
     week = f"datediff(day, {literal(base.first)}) DIV 7"
     counts = {
-        f"{metric}_{number}": f"count_if({week} = {number} AND {action})"
-        for metric, action in actions.items()
+        f"{metric}_{number}": f"{count} FILTER (WHERE {week} = {number})"
+        for metric, count in LIKES_AND_VIEWS.items()
         for number in range(weeks + 1)
     }
     users = user_events(events, Period.starting(base.first, 7 * (weeks + 1))).groupBy("user_id")
-    panel = users.agg(*named(first_day="min(day)", **counts)).where(base.covers("first_day"))
+    return users.agg(*named(first_day="min(day)", **counts)).where(base.covers("first_day"))
+
+
+def panel_response(events: DataFrame, start: date, weeks: int = 3) -> DataFrame:
+    """How the users active in the week before ``start`` changed their likes and views in each week from it on."""
+    base = Period.ending(start - timedelta(1), 7)
+    labels, comparisons = [], []
+    for metric, number in product(LIKES_AND_VIEWS, range(1, weeks + 1)):
+        label = {"metric": literal(metric), "week_start": literal(base.first + timedelta(weeks=number))}
+        labels.append(label)
+        comparisons.append({**label, "base": f"{metric}_0", "change": f"{metric}_{number} - {metric}_0"})
 
-    labels = {
-        (metric, number): {"metric": literal(metric), "week_start": literal(base.first + timedelta(weeks=number))}
-        for metric in actions
-        for number in range(1, weeks + 1)
-    }
-    changes = one_row_each(
-        {**label, "base": f"{metric}_0", "change": f"{metric}_{number} - {metric}_0"}
-        for (metric, number), label in labels.items()
-    )
     # Users with the same change become one row. It takes n²/4 events to make n different changes, so the exact
     # median sorts a short list at any scale.
-    steps = panel.select(changes).groupBy("metric", "week_start", "change").agg(*named(users="count(*)"), *sums("base"))
-    report = events.sparkSession.range(0, 1, 1, 1).select(one_row_each(labels.values()))
-    return steps.unionByName(report, allowMissingColumns=True).groupBy("metric", "week_start").agg(
-        *sums("users"),
-        *named(
-            mean_base=ratio("sum(base)", "sum(users)"),
-            mean_week=ratio("sum(base + change * users)", "sum(users)"),
-            users_up="sum(if(change > 0, users, 0))",
-            users_down="sum(if(change < 0, users, 0))",
-            median_change="percentile(change, 0.5, users)",
-        ),
+    changes = _panel(events, base, weeks).select(one_row_each(comparisons))
+    tallies = changes.groupBy("metric", "week_start", "change").agg(*named(users="count(*)"), *sums("base"))
+    figures = named(
+        users="coalesce(sum(users), 0)",
+        mean_base=ratio("sum(base)", "sum(users)"),
+        mean_week=ratio("sum(base + change * users)", "sum(users)"),
+        users_up="sum(if(change > 0, users, 0))",
+        users_down="sum(if(change < 0, users, 0))",
+        median_change="percentile(change, 0.5, users)",
     )
+    blanks = lone_row(events.sparkSession).select(one_row_each(labels))
+    return tallies.unionByName(blanks, allowMissingColumns=True).groupBy("metric", "week_start").agg(*figures)

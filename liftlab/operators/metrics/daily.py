@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import CTR
-from liftlab.functions.expressions import literal, named, one_row_each, over, sums
+from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, sums
 from liftlab.functions.ratios import rounded_ratio
 from liftlab.operators.metrics.posts import post_arrivals
 from liftlab.operators.metrics.users import PROFILE_ATTRIBUTES, count_actions, with_profile
@@ -63,8 +63,8 @@ def daily_metrics(events: DataFrame, period: Period | None = None, keep_empty_da
 
 def daily_history(events: DataFrame, period: Period | None = None) -> DataFrame:
     """:func:`daily_metrics` for every day with events, and ``total_posts``, the posts seen up to and on that day."""
-    total_posts = named(total_posts=f"sum(new_posts) {over(order='day')}")
-    return within(_all_days(events, period).select("*", *total_posts), period)
+    total_posts = exprs(total_posts=f"sum(new_posts) {over(order='day')}")
+    return within(_all_days(events, period).withColumns(total_posts), period)
 
 
 def first_days(daily: DataFrame, count: int = 10) -> DataFrame:

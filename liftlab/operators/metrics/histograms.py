@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import is_finite, literal, named, sums
+from liftlab.functions.expressions import is_finite, literal, lone_row, named, sums
 from liftlab.operators.ordered import quantile, running_totals
 from liftlab.scratch import checkpoint
 
@@ -58,7 +58,7 @@ def histogram(rows: DataFrame, value: str, by: Sequence[str] = (), bins: Bins |
         counts = checkpoint(counts)
     bins = bins or automatic_bins(counts)
 
-    keys = counts.select(*by).distinct() if by else rows.sparkSession.range(0, 1, 1, 1)
+    keys = counts.select(*by).distinct() if by else lone_row(rows.sparkSession)
     empty = keys.select(*by, *named(bin=f"explode(sequence(0, {bins.count - 1}))", count="0"))
     inside = counts.where(f"value BETWEEN {literal(bins.low)} AND {literal(bins.high)}")
     filled = inside.select(*by, *named(bin=bins.number_of("value")), "count")

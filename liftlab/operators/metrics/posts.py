@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import CTR, LIKES_AND_VIEWS
-from liftlab.functions.expressions import named, over
+from liftlab.functions.expressions import exprs, named, over
 from liftlab.functions.ratios import percentage
 from liftlab.operators.skew import narrowed_to
 from liftlab.periods import Period
@@ -19,7 +19,7 @@ def first_seen(events: DataFrame) -> DataFrame:
     Pass the whole history: in a log cut to some dates, old posts would pass for new ones.
     """
     earliest = post_events(events).groupBy("post_id").agg(*named(first_time="min(time)"))
-    return earliest.select("*", *named(first_day="date(first_time)"))
+    return earliest.withColumns(exprs(first_day="date(first_time)"))
 
 
 def post_arrivals(events: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def top_posts(events: DataFrame, period: Period, count: int = 10) -> DataFrame:
     leading = (
         counts.agg(*named(**LIKES_AND_VIEWS))
         .where("views > 0")
-        .select("*", *named(rank=f"row_number() {over(['day'], 'views DESC, post_id NULLS FIRST')}"))
+        .withColumns(exprs(rank=f"row_number() {over(['day'], 'views DESC, post_id NULLS FIRST')}"))
         .where(f"rank <= {count + 1}")
-        .select("*", *named(day_views=f"max(views) {over(['day'])}"))
+        .withColumns(exprs(day_views=f"max(views) {over(['day'])}"))
     )
     top = checkpoint(leading.where("post_id IS NOT NULL"))
     return top.join(first_seen(narrowed_to(events, top, ["post_id"])), "post_id").selectExpr(

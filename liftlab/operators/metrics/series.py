@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import listed, literal, named, one_row_each, over
+from liftlab.functions.expressions import exprs, literal, lone_row, named, one_row_each, over, with_blank_rows
 from liftlab.functions.moments import correlation
 from liftlab.functions.ratios import percent_change
 from liftlab.operators.pairs import label_pairs
@@ -29,19 +29,22 @@ def label_periods(series: DataFrame, periods: Mapping[str, Period]) -> DataFrame
 
 def rank_changes(daily: DataFrame, metrics: Sequence[str], pre: Period, post: Period) -> DataFrame:
     """Each metric's mean in both periods and its change, ranked by the size of that change."""
-    blank = listed(daily.sparkSession, "metric", metrics)
-    series = as_series(daily, metrics).unionByName(blank, allowMissingColumns=True)
+    series = with_blank_rows(as_series(daily, metrics), "metric", metrics)
     means = named(
         pre_mean=f"avg(value) FILTER (WHERE {pre.covers()})", post_mean=f"avg(value) FILTER (WHERE {post.covers()})"
     )
-    changes = series.groupBy("metric").agg(*means).select("*", *named(change_pct=percent_change("pre_mean", "post_mean")))
-    return changes.select("*", *named(position=f"row_number() {over(order='abs(change_pct) DESC NULLS LAST, metric')}"))
+    return (
+        series.groupBy("metric")
+        .agg(*means)
+        .withColumns(exprs(change_pct=percent_change("pre_mean", "post_mean")))
+        .withColumns(exprs(position=f"row_number() {over(order='abs(change_pct) DESC NULLS LAST, metric')}"))
+    )
 
 
 def correlation_matrix(table: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two of the columns, in both orders, over the rows that have both."""
     # A row of nulls counts for nothing, and keeps the matrix complete when the table is empty.
-    rows = table.select(*metrics).unionByName(table.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+    rows = table.select(*metrics).unionByName(lone_row(table.sparkSession), allowMissingColumns=True)
     for side in "ab":
         cells = ({f"metric_{side}": literal(name), f"value_{side}": f"double({name})"} for name in metrics)
         rows = rows.select("*", one_row_each(cells))

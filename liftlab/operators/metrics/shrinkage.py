@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from liftlab.functions.distributions import log_gamma
-from liftlab.functions.expressions import literal, named, one_row_each
+from liftlab.functions.expressions import exprs, literal, named, one_row_each
 from liftlab.operators.metrics.users import count_actions
 from liftlab.operators.newton import Surface, maximise
 from liftlab.scratch import checkpoint
@@ -100,4 +100,4 @@ def smoothed_user_ctr(events: DataFrame) -> DataFrame:
     else:
         smoothed = f"({_HITS} + {literal(alpha)}) / (views + {literal(alpha + beta)})"
     figures = {"prior_alpha": literal(alpha), "prior_beta": literal(beta), "smoothed_ctr": smoothed}
-    return users.select("*", *named(**{name: f"double({figure})" for name, figure in figures.items()}))
+    return users.withColumns(exprs(**{name: f"double({figure})" for name, figure in figures.items()}))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import literal, named, one_row_each
+from liftlab.functions.expressions import exprs, literal, named, one_row_each
 from liftlab.periods import Period
 from liftlab.sources.event_log import user_events
 
@@ -28,7 +28,7 @@ def estimated_users(sketch: str = "user_sketch") -> str:
 
 def rolling_users(sketches: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each sketched day, ``users_<n>d``: the distinct users of the ``n`` calendar days that end with it."""
-    reach = sketches.select("*", *named(age=f"explode(sequence(0, {max(windows) - 1}))"))
+    reach = sketches.withColumns(exprs(age=f"explode(sequence(0, {max(windows) - 1}))"))
     estimates = {f"users_{days}d": estimated_users(f"if(age < {days}, user_sketch, NULL)") for days in windows}
     days = reach.groupBy(*named(day="date_add(day, age)"))
     return days.agg(*named(events="sum(if(age = 0, events, NULL))", **estimates)).where("events IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import CTR, LIKES_AND_VIEWS
 from liftlab.functions.dates import week_start
-from liftlab.functions.expressions import named
+from liftlab.functions.expressions import exprs, named
 from liftlab.periods import Period
 from liftlab.sources.event_log import event_log, in_groups, user_events
 
@@ -23,7 +23,7 @@ def count_actions(events: DataFrame, *keys: str) -> DataFrame:
 
 def with_ctr(counts: DataFrame) -> DataFrame:
     """Add the unrounded ``ctr`` to rows that have ``likes`` and ``views``; it is null without views."""
-    return counts.select("*", *named(ctr=CTR))
+    return counts.withColumns(exprs(ctr=CTR))
 
 
 def user_ctr(
@@ -35,7 +35,7 @@ def user_ctr(
 
 def weekly_user_ctr(events: DataFrame) -> DataFrame:
     """:func:`user_ctr` within each week of the log, named by ``week_start``."""
-    return user_ctr(event_log(events).select("*", *named(week_start=week_start())), by=["week_start"])
+    return user_ctr(event_log(events).withColumns(exprs(week_start=week_start())), by=["week_start"])
 
 
 def with_profile(rows: DataFrame, profiles: DataFrame, attributes: Sequence[str] = PROFILE_ATTRIBUTES) -> DataFrame:

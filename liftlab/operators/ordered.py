@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import literal, named, over, struct, sums
+from liftlab.functions.expressions import exprs, literal, named, over, struct, sums
 
 _BANDS_PER_OCTAVE = 256
 _SMALLEST_EXPONENT = -1075
@@ -24,16 +24,15 @@ def running_totals(rows: DataFrame, order: str, weights: Sequence[str], by: Sequ
     Rows are sorted within narrow bands of ``order``, in parallel. Only the bands' totals meet in one task.
     ``rows`` is read twice.
     """
-    rows = rows.select("*", *named(part=struct(*by, band=value_band(order))))
+    rows = rows.withColumns(exprs(part=struct(*by, band=value_band(order))))
     key = [f"part.{column}" for column in by]
-    offsets = rows.groupBy("part").agg(*sums(*weights)).select(
-        "part",
-        *named(**{f"{weight}_before": f"sum({weight}) {over(key, 'part.band')} - {weight}" for weight in weights}),
-        *named(**{f"{weight}_total": f"sum({weight}) {over(key)}" for weight in weights}),
-    )
+    before = {f"{weight}_before": f"sum({weight}) {over(key, 'part.band')} - {weight}" for weight in weights}
+    total = {f"{weight}_total": f"sum({weight}) {over(key)}" for weight in weights}
+    offsets = rows.groupBy("part").agg(*sums(*weights)).select("part", *named(**before, **total))
+
     upto = {f"{weight}_upto": f"{weight}_before + sum({weight}) {over(['part'], order)}" for weight in weights}
     spent = ["part", *(f"{weight}_before" for weight in weights)]
-    return rows.join(offsets, "part").select("*", *named(**upto)).drop(*spent)
+    return rows.join(offsets, "part").withColumns(exprs(**upto)).drop(*spent)
 
 
 def quantile(value: str, weight: str, share: float) -> str:

@@ -26,7 +26,7 @@ def experiment_overlap(spark: SparkSession, data: str) -> DataFrame:
 def experiment_aa_checks(spark: SparkSession, data: str, design: Resampling = Resampling(), days: int = 7) -> DataFrame:
     """Run the A/A check for every experiment on the days before it started, when its arms were still treated alike."""
     experiments, assignments = _register(spark, data)
-    users = exposure.user_metrics_before_start(read_events(spark, data), experiments, assignments, days)
+    users = exposure.metrics_before_start(read_events(spark, data), experiments, assignments, days)
     return outcomes.split_checks(users, experiments, design)
 
 
@@ -43,7 +43,7 @@ def experiment_scorecard(spark: SparkSession, data: str, alpha: float = 0.05) ->
 
 
 def experiment_pooled_ctr(spark: SparkSession, data: str) -> DataFrame:
-    """Test each experiment on the rate that the daily table shows, all likes over all views, and not the users' mean."""
+    """Test each experiment on all likes over all views, the rate of the daily table, instead of the users' mean."""
     return outcomes.pooled_ctr_tests(experiment_user_metrics(spark, data))
 
 

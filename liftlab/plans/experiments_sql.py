@@ -33,7 +33,9 @@ FROM sizes
 """
 
 EXPERIMENT_OVERLAP = f"""
-WITH arms AS (SELECT experiment_id, user_id, min(arm) = 'test' AS tested FROM ({MEMBERS}) GROUP BY ALL HAVING count(*) = 1)
+WITH arms AS (
+    SELECT experiment_id, user_id, min(arm) = 'test' AS tested FROM ({MEMBERS}) GROUP BY ALL HAVING count(*) = 1
+)
 SELECT *, {chi_square_tail("chi2", "1")} AS p_value
 FROM (
     SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b,
@@ -80,10 +82,12 @@ def _pooled(arm: str) -> str:
     GROUP BY experiment_id"""
 
 
+_POOLED_ARMS = f"FROM ({_pooled('control')}) FULL JOIN ({_pooled('test')}) USING (experiment_id)"
+
 EXPERIMENT_POOLED_CTR = f"""
 SELECT experiment_id, coalesce(n_control, 0) AS n_control, coalesce(n_test, 0) AS n_test,
     mean_control AS ctr_control, mean_test AS ctr_test, t, df, p_value
-FROM {welch_tests(f"FROM ({_pooled('control')}) FULL JOIN ({_pooled('test')}) USING (experiment_id)", "test", "control")}
+FROM {welch_tests(_POOLED_ARMS, "test", "control")}
 """
 
 _STANDINGS = f"""
@@ -106,7 +110,8 @@ FROM {welch_tests(_STANDINGS, "test", "control")}
 _ADJUSTED = f"""
 WITH users AS (
     SELECT experiment_id, arm, views AS y, (
-        SELECT count(*) FROM {EVENTS} e WHERE e.user_id = m.user_id AND action = 'view' AND first_day - day BETWEEN 1 AND 7
+        SELECT count(*) FROM {EVENTS} e
+        WHERE e.user_id = m.user_id AND action = 'view' AND first_day - day BETWEEN 1 AND 7
     ) AS x
     FROM ({EXPERIMENT_USER_METRICS}) m JOIN experiments USING (experiment_id)
 ),

@@ -177,7 +177,8 @@ SELECT CAST(loaded_at AS DATE) AS load_day, count(*) AS events,
     count(*) FILTER (day < CAST(loaded_at AS DATE)) AS late_rows,
     count(*) FILTER (copy_number > 1) AS repeats
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id, post_id, action, time, exp_group ORDER BY loaded_at) AS copy_number
+    SELECT *,
+        row_number() OVER (PARTITION BY user_id, post_id, action, time, exp_group ORDER BY loaded_at) AS copy_number
     FROM {EVENTS}
 )
 GROUP BY load_day

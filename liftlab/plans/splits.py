@@ -79,7 +79,7 @@ def ctr_histogram(
 
 def ctr_distribution_gap(spark: SparkSession, data: str, period: Period = SPLIT_WEEK) -> DataFrame:
     """Measure how far apart the click-through distributions of every two groups lie."""
-    return distances.distribution_gaps(user_ctr(spark, data, period, None), "ctr")
+    return distances.distribution_gaps(user_ctr(spark, data, period, groups=None), "ctr")
 
 
 def approx_ctr_quantiles(
@@ -123,10 +123,15 @@ def weekly_group_tests(spark: SparkSession, data: str) -> DataFrame:
 
 
 def pooled_ctr_bootstrap(
-    spark: SparkSession, data: str, period: Period = SPLIT_WEEK, resamples: int = 10_000, alpha: float = 0.05, seed: int = 42
+    spark: SparkSession,
+    data: str,
+    period: Period = SPLIT_WEEK,
+    resamples: int = 10_000,
+    alpha: float = 0.05,
+    seed: int = 42,
 ) -> DataFrame:
     """Give each group's pooled click-through rate an interval, by resampling whole users."""
-    return bootstrap.pooled_ctr_intervals(user_ctr(spark, data, period, None), resamples, alpha, seed)
+    return bootstrap.pooled_ctr_intervals(user_ctr(spark, data, period, groups=None), resamples, alpha, seed)
 
 
 def group_predictability(
@@ -191,7 +196,8 @@ def aa_check_all_pairs(
     spark: SparkSession, data: str, period: Period = SPLIT_WEEK, design: Resampling = Resampling()
 ) -> DataFrame:
     """Run the A/A check on every two groups, to find the one that is split unfairly."""
-    verdicts = resampling.split_verdicts(resampling.aa_tests(user_ctr(spark, data, period, None), "ctr", design), design)
+    tests = resampling.aa_tests(user_ctr(spark, data, period, groups=None), "ctr", design)
+    verdicts = resampling.split_verdicts(tests, design)
     return verdicts.select("group_a", "group_b", "n_a", "n_b", "mean_a", "mean_b", *_VERDICT)
 
 

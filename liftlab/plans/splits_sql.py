@@ -1,7 +1,15 @@
 """The exact results of :mod:`liftlab.plans.splits` with their default arguments, stated in DuckDB SQL."""
 
 from liftlab.plans.defaults import SPLIT_WEEK, TESTED_GROUPS
-from liftlab.plans.shared_sql import EVENTS, LIKES_VIEWS_AND_CTR, WEEK_START, chi_square_tail, during, moments, welch_tests
+from liftlab.plans.shared_sql import (
+    EVENTS,
+    LIKES_VIEWS_AND_CTR,
+    WEEK_START,
+    chi_square_tail,
+    during,
+    moments,
+    welch_tests,
+)
 
 IN_A, IN_B = (f"exp_group = {group}" for group in TESTED_GROUPS)
 
@@ -22,16 +30,18 @@ GROUP BY exp_group
 
 SEGMENT_BALANCE = f"""
 WITH cells AS (
-    SELECT attribute, coalesce(value, 'unknown') AS segment, count(*) FILTER ({IN_A}) AS a, count(*) FILTER ({IN_B}) AS b
+    SELECT attribute, coalesce(value, 'unknown') AS segment,
+        count(*) FILTER ({IN_A}) AS a, count(*) FILTER ({IN_B}) AS b
     FROM (
-        SELECT exp_group, unnest(['platform', 'city', 'channel']) AS attribute, unnest([platform, city, channel]) AS value
+        SELECT exp_group,
+            unnest(['platform', 'city', 'channel']) AS attribute, unnest([platform, city, channel]) AS value
         FROM ({USER_CTR}) LEFT JOIN feed_users USING (user_id)
     )
     GROUP BY ALL
 ),
 expected AS (
     SELECT *, all_a * (a + b) / (all_a + all_b) AS usual_a, all_b * (a + b) / (all_a + all_b) AS usual_b
-    FROM (SELECT *, sum(a) OVER same AS all_a, sum(b) OVER same AS all_b FROM cells WINDOW same AS (PARTITION BY attribute))
+    FROM cells JOIN (SELECT attribute, sum(a) AS all_a, sum(b) AS all_b FROM cells GROUP BY ALL) USING (attribute)
     WHERE all_a > 0 AND all_b > 0
 ),
 tests AS (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import computed_once, literal, named
+from liftlab.functions.expressions import computed_once, exprs, literal, named
 from liftlab.sources.schemas import EVENT_COLUMNS, check_columns
 
 IS_VALID = "(status = 'ok')"
@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.select("*", computed_once(fields=f"split(line, {_SEPARATOR})"))
         .select("*", computed_once(**{name: _typed(raw[name], kind) for name, kind in EVENT_COLUMNS.items()}))
-        .select("*", *named(status=status))
+        .withColumns(exprs(status=status))
         .select(*lines.columns, "status", *named(**{name: f"if({IS_VALID}, {name}, NULL)" for name in raw}))
-        .select("*", *named(day="date(time)"))
+        .withColumns(exprs(day="date(time)"))
     )

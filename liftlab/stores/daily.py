@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.concurrency import side_by_side
-from liftlab.functions.expressions import named, one_row_each, struct, sums
+from liftlab.functions.expressions import exprs, named, one_row_each, struct, sums
 from liftlab.operators.metrics.daily import DAILY_COLUMNS, DAILY_METRICS, daily_table, user_days
 from liftlab.operators.metrics.posts import first_seen
 from liftlab.operators.skew import narrowed_to
@@ -90,4 +90,4 @@ class DailyMetrics:
         figures = struct(*DAILY_METRICS)
         change = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {figures} THEN 'unchanged' ELSE 'updated' END"
         current = self._totals.read().where("new_posts > 0")
-        return current.join(stored.select("day", *named(old=figures)), "day", "left").select("*", *named(change=change))
+        return current.join(stored.select("day", *named(old=figures)), "day", "left").withColumns(exprs(change=change))

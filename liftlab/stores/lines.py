@@ -16,6 +16,13 @@ from liftlab.sources.tables import Table
 _LOADED = {"line_id": "bigint", **EVENT_COLUMNS, "day": "date"}
 _QUARANTINED = {**TABLE_COLUMNS["action_lines"], "status": "string"}
 
+# What becomes of a line of a delivered file.
+_FATES = {
+    "loaded": f"received_at = first_received_at AND {IS_VALID}",
+    "quarantined": f"received_at = first_received_at AND NOT {IS_VALID}",
+    "skipped": "received_at != first_received_at",
+}
+
 
 class LoadedLines:
     """Every line, stored once by its ``line_id``: as an event in a folder per day, or in quarantine with its text."""
@@ -61,12 +68,13 @@ class MergedLog:
             lambda: self.log.append(self.log.gathered(self.log.missing(offered, list(EVENT_COLUMNS)))),
             lambda: self.quarantine.append_missing(parsed.where(f"NOT {IS_VALID}"), ["line_id"]),
         )
-        counts = named(rows_before="count_if(NOT from_export)", rows_added="count_if(from_export)", rows_after="count(*)")
-        days = self.log.read().groupBy("day").agg(*counts)
-        report = days.join(offered.groupBy("day").agg(*named(valid_lines="sum(lines)")), "day", "left")
-        return report.where("day IS NOT NULL").selectExpr(
-            "day", "rows_before", "coalesce(valid_lines, 0) AS valid_lines", "rows_added", "rows_after"
-        )
+        return self._report(offered)
+
+    def _report(self, offered: DataFrame) -> DataFrame:
+        rows = self.log.read().groupBy("day").agg(*named(rows_added="count_if(from_export)", rows_after="count(*)"))
+        days = rows.where("day IS NOT NULL").join(offered.groupBy("day").agg(*sums("lines")), "day", "left")
+        before = named(rows_before="rows_after - rows_added", valid_lines="coalesce(lines, 0)")
+        return days.select("day", *before, "rows_added", "rows_after")
 
 
 class DeliveredFiles:
@@ -78,17 +86,16 @@ class DeliveredFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         batch = {"batch": "bigint"}
-        counts = dict.fromkeys(("loaded", "quarantined", "skipped"), "bigint")
+        counts = dict.fromkeys(_FATES, "bigint")
         receipts = {"file_name": "string", "first_received_at": "timestamp_ntz", **counts, **batch}
         self.events = Table(spark, folder, "delivered_events", {**_LOADED, **batch}, ["day", "batch"])
         self.quarantine = Table(spark, folder, "refused_lines", {**_QUARANTINED, **batch}, ["batch"], in_order=True)
         self._receipts = Table(spark, folder, "file_receipts", receipts, ["batch"], in_order=True)
-        self._counts = list(counts)
 
     def read(self) -> DataFrame:
         """One row per file: when it first came, and how many of its lines were loaded, quarantined and skipped."""
         files = self._receipts.read().groupBy("file_name")
-        return files.agg(*named(first_received_at="min(first_received_at)"), *sums(*self._counts))
+        return files.agg(*named(first_received_at="min(first_received_at)"), *sums(*_FATES))
 
     def load(self, lines: DataFrame, batch: int) -> None:
         """Take in the next lines. Batches count up from 0 and come in order of ``received_at``."""
@@ -100,12 +107,10 @@ class DeliveredFiles:
         )
 
         parsed = parse_lines(join_lookup(lines, firsts, ["file_name"]))
-        is_first = "(received_at = first_received_at)"
-        fates = dict(zip(self._counts, (f"{is_first} AND {IS_VALID}", f"{is_first} AND NOT {IS_VALID}", f"NOT {is_first}")))
-        counts = named(**{fate: f"count_if({condition})" for fate, condition in fates.items()})
+        counts = named(**{fate: f"count_if({condition})" for fate, condition in _FATES.items()})
         side_by_side(
             self.events.spark,
-            lambda: self.events.overwrite_partitions(parsed.where(fates["loaded"])),
-            lambda: self.quarantine.overwrite_partitions(parsed.where(fates["quarantined"])),
+            lambda: self.events.overwrite_partitions(parsed.where(_FATES["loaded"])),
+            lambda: self.quarantine.overwrite_partitions(parsed.where(_FATES["quarantined"])),
             lambda: self._receipts.overwrite_partitions(parsed.groupBy(*firsts.columns).agg(*counts)),
         )

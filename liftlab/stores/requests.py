@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.functions.expressions import named
+from liftlab.functions.expressions import exprs
 from liftlab.operators.impact.local_level import LocalLevel, total_effects
 from liftlab.operators.impact.studies import request_studies, series_histories, when_ok
 from liftlab.sources.tables import Table
@@ -30,4 +30,5 @@ class RequestResults:
         """Answer the requests that have no answer yet."""
         pending = self.table.missing(requests, ["request_id"])
         effects = total_effects(request_studies(pending, series_histories(readings, pending)), model)
-        self.table.append(effects.select("request_id", "status", *named(**when_ok(**{name: name for name in _FIGURES}))))
+        blank_if_rejected = when_ok(**{name: name for name in _FIGURES})
+        self.table.append(effects.withColumns(exprs(**blank_if_rejected)))

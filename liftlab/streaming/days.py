@@ -20,8 +20,12 @@ from liftlab.streaming.runner import Pace, run_streams
 def keep_daily_metrics(events: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Maintain ``day_totals``: the seven daily metrics of every day that has events."""
     totals = DailyTotals(events.sparkSession, folder)
-    writer = dated_events(events).select(*EVENT_COLUMNS).writeStream
-    run_streams(folder, {"day_totals": writer.foreachBatch(lambda rows, batch: totals.add(f"batch-{batch}", rows))}, pace)
+
+    def take_in(rows: DataFrame, number: int) -> None:
+        totals.add(f"batch-{number}", rows)
+
+    needed = dated_events(events).select(*EVENT_COLUMNS)
+    run_streams(folder, {"day_totals": needed.writeStream.foreachBatch(take_in)}, pace)
     return totals.read()
 
 

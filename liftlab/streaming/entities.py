@@ -31,7 +31,8 @@ def keep_user_ctr(events: DataFrame, folder: str, pace: Pace = Pace()) -> DataFr
 def keep_post_first_seen(events: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Maintain ``post_first_seen``. A post is ``corrected`` if its earliest event was not in its first load."""
     earliest = named(first_time="min(time)", first_load="min(struct(loaded_at, time))")
-    changes = post_events(events).groupBy("post_id").agg(*earliest).selectExpr(
+    posts = post_events(events).groupBy("post_id").agg(*earliest)
+    changes = posts.selectExpr(
         "post_id",
         "first_time",
         "date(first_time) AS first_day",

@@ -6,35 +6,42 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import LIKES_AND_VIEWS
 from liftlab.functions.dates import hour_number, hour_start
-from liftlab.functions.expressions import named, sums
+from liftlab.functions.expressions import exprs, named, sums
 from liftlab.operators.metrics.users import with_ctr
 from liftlab.scratch import checkpoint
 from liftlab.sources.schemas import TABLE_COLUMNS, check_columns
 from liftlab.sources.tables import Table
 from liftlab.streaming.runner import Pace, run_streams
 
-_HOUR_COLUMNS = {"hour_start": "timestamp_ntz", "users": "bigint", "likes": "bigint", "views": "bigint", "ctr": "double"}
+_COLUMNS = {"hour_start": "timestamp_ntz", "users": "bigint", "likes": "bigint", "views": "bigint", "ctr": "double"}
 
 # An hour's counts only grow, so the largest of them is the latest.
 _LATEST_COUNTS = {"likes": "max(likes)", "views": "max(views)"}
 
 
-def _changes(events: DataFrame, in_time: str, delay: str) -> DataFrame:
-    """The state rows that a batch changes: each hour's running counts, and its users with ``is_new`` for first sight.
+def _clock(time: str) -> str:
+    """The hour of a wall-clock time as a zoned timestamp, the only type that can carry a watermark."""
+    return f"timestamp_seconds(3600 * {hour_number(time)})"
 
-    Users are told apart by an aggregation because, unlike ``dropDuplicates``, it combines a busy user's events before
-    the shuffle. ``current_timestamp`` is fixed for a batch, also when it is replayed.
-    """
 
-    def with_clock(time: str) -> DataFrame:
-        clock = named(hour=hour_number("time"), clock=f"timestamp_seconds(3600 * {hour_number(time)})")
-        return events.where(in_time).select("*", *clock).withWatermark("clock", delay)
+def _changes(events: DataFrame, delay: str) -> DataFrame:
+    """The state rows that a batch changes: each hour's running counts, and its users, with ``is_new`` at first sight.
 
+    Users are told apart by an aggregation because, unlike ``dropDuplicates``, it combines a busy user's events before
+    the shuffle. ``current_timestamp`` is fixed for a batch, also when the batch is replayed.
+    """
     # Spark follows the slower of two watermarks. With the loads' own, a device clock set ahead closes no hour early.
-    users = with_clock("time").select("clock", "hour", "user_id")
-    counts = with_clock("loaded_at").selectExpr("timestamp_seconds(3600 * hour) AS clock", "hour", "action")
-    rows = users.unionByName(counts, allowMissingColumns=True).select("*", *named(seen="current_timestamp()"))
-    return rows.groupBy("clock", "hour", "user_id").agg(*named(**LIKES_AND_VIEWS, is_new="min(seen) = max(seen)"))
+    by_device, by_load = (
+        events.withColumns(exprs(clock=_clock(time))).withWatermark("clock", delay) for time in ("time", "loaded_at")
+    )
+    users = by_device.select("clock", "user_id")
+    actions = by_load.select(*named(clock=_clock("time")), "action")
+    return (
+        users.unionByName(actions, allowMissingColumns=True)
+        .withColumns(exprs(batch_time="current_timestamp()"))
+        .groupBy("clock", "user_id")
+        .agg(*named(**LIKES_AND_VIEWS, is_new="min(batch_time) = max(batch_time)"))
+    )
 
 
 def keep_hourly_activity(
@@ -46,13 +53,14 @@ def keep_hourly_activity(
     alone, not on batches. The stream must come in order of ``loaded_at``, give or take ``disorder_hours``.
     """
     check_columns(events, TABLE_COLUMNS["feed_actions"], "event log")
+    # A load on the very stroke of the closing hour is still in time.
     hours_late = f"{hour_number('loaded_at - INTERVAL 1 MICROSECOND')} - {hour_number('time')}"
     in_time = f"coalesce({hours_late} < {open_hours}, false)"
-    table = Table(events.sparkSession, folder, "hourly_activity", _HOUR_COLUMNS)
+    table = Table(events.sparkSession, folder, "hourly_activity", _COLUMNS)
 
     def take_in(changes: DataFrame, batch: int) -> None:
         figures = named(users="count_if(is_new AND user_id IS NOT NULL)", **_LATEST_COUNTS)
-        hours = checkpoint(changes.groupBy(*named(hour_start=hour_start("hour"))).agg(*figures))
+        hours = checkpoint(changes.groupBy(*named(hour_start=hour_start(hour_number("clock")))).agg(*figures))
 
         def merged(stored: DataFrame) -> DataFrame:
             both = stored.drop("ctr").unionByName(hours).groupBy("hour_start")
@@ -61,7 +69,7 @@ def keep_hourly_activity(
         if not hours.isEmpty():
             table.apply(f"batch-{batch}", merged)
 
-    changes = _changes(events, in_time, f"{open_hours + disorder_hours + 1} hours")
+    changes = _changes(events.where(in_time), f"{open_hours + disorder_hours + 1} hours")
     writers = {
         "hourly_activity": changes.writeStream.outputMode("update").foreachBatch(take_in),
         "set_aside": events.where(f"NOT {in_time}").writeStream.format("parquet").option("path", f"{folder}/set_aside"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -22,19 +22,27 @@ class Pace:
     files_per_batch: int | None = None
 
 
+def _has_ended(name: str, query: StreamingQuery) -> bool:
+    """Wait for a moment. Spark drops rows behind a watermark without a word, which is made an error here."""
+    ended = query.awaitTermination(_POLL_SECONDS)
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{name} lacks rows that came further out of order than its watermark allows")
+    return ended
+
+
 def run_streams(folder: str, writers: Mapping[str, DataStreamWriter], pace: Pace = Pace()) -> None:
     """Run the named queries to their end. If one fails, the others are stopped.
 
     Their checkpoints lie beside the tables, under ``<folder>/_streams``, so that neither outlives the other.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    queries = []
+    running = {}
     try:
         for name, writer in writers.items():
-            queries.append(writer.option("checkpointLocation", f"{folder}/_streams/{name}").trigger(**trigger).start())
-        running = queries
+            running[name] = writer.option("checkpointLocation", f"{folder}/_streams/{name}").trigger(**trigger).start()
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            running = {name: query for name, query in running.items() if not _has_ended(name, query)}
     finally:
-        for query in queries:
+        for query in running.values():
             query.stop()

@@ -64,7 +64,8 @@ def simulated_p_values(a: np.ndarray, b: np.ndarray, size: int, iterations: int
     a, b = (random.permuted(np.tile(values, (iterations, 1)), axis=1)[:, :size] for values in (a, b))
     errors = np.array([np.where(np.ptp(x, axis=1) > 0, x.var(axis=1, ddof=1) / size, 0) for x in (a, b)])
     error = np.where(errors.any(axis=0), errors.sum(axis=0), np.nan)
-    return student_tail((a.mean(axis=1) - b.mean(axis=1)) / np.sqrt(error), error**2 * (size - 1) / (errors**2).sum(axis=0))
+    t = (a.mean(axis=1) - b.mean(axis=1)) / np.sqrt(error)
+    return student_tail(t, error**2 * (size - 1) / (errors**2).sum(axis=0))
 
 
 class Prediction:
@@ -112,7 +113,8 @@ class DenseLocalLevel:
         log_weight -= 16 * (np.log(step) + prior_step_sd**2 / step) + 0.005 * (np.log(noise) + 1 / noise)
         likely = log_weight > log_weight.max() - 13
         weight = np.exp(log_weight[likely] - log_weight.max())
-        self._weight, self._step, self._noise, self._spreads = weight / weight.sum(), step[likely], noise[likely], spreads[likely]
+        self._weight = weight / weight.sum()
+        self._step, self._noise, self._spreads = step[likely], noise[likely], spreads[likely]
 
     def median_deviations(self) -> tuple[float, float]:
         """Of the step and of the noise."""
@@ -122,7 +124,8 @@ class DenseLocalLevel:
     def predict_sum(self, days) -> Prediction:
         ahead, count = day_numbers(days) - self._days[0], len(days)
         shared_steps = np.minimum.outer(self._days[1:] - self._days[0], ahead).sum(axis=1)
-        cross = np.outer(self._step, self._rotation @ shared_steps) + np.outer(self._noise, count * self._rotation.sum(1))
+        cross = np.outer(self._step, self._rotation @ shared_steps)
+        cross += np.outer(self._noise, count * self._rotation.sum(axis=1))
         own = self._step * np.minimum.outer(ahead, ahead).sum() + self._noise * (count + count**2)
         centre = count * self._first + (cross / self._spreads) @ self._changes
         variance = own - (cross**2 / self._spreads).sum(axis=1)

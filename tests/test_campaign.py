@@ -38,7 +38,8 @@ def test_study_and_its_tables(spark, data, series, tmp_path):
         model, post = DenseLocalLevel(cut(series[name], PRE)), cut(series[name], POST)
         late = cut(post, Period.ending(POST.last, 7))
         whole, last_week = model.predict_sum(post), model.predict_sum(late)
-        assert (row.post_days, row.actual, row.late_actual) == approx((len(post), sum(post.values()), sum(late.values())))
+        assert (row.post_days, row.actual) == approx((len(post), sum(post.values())))
+        assert row.late_actual == approx(sum(late.values()))
         assert whole.matches(row.predicted, row.predicted_lower, row.predicted_upper)
         assert last_week.matches(last_week.mean, row.late_lower, row.late_upper)
         assert row.p_value == approx(whole.tail(row.actual), abs=0.001)
@@ -87,7 +88,8 @@ def test_by_city(spark, data):
         pre, post = cut(series[key], PRE), cut(series[key], POST)
         assert (row.status, row.actual) == (status_of(pre, post), sum(post.values()))
         if row.status == "ok":
-            assert DenseLocalLevel(pre).predict_sum(post).matches(row.predicted, row.predicted_lower, row.predicted_upper)
+            exact = DenseLocalLevel(pre).predict_sum(post)
+            assert exact.matches(row.predicted, row.predicted_lower, row.predicted_upper)
         else:
             assert set(row[4:]) == {None}
 

@@ -1,4 +1,4 @@
-"""Counterfactuals from control series: the ridge regression against a direct one, the structural model on held-out days."""
+"""The ridge regression on control series against a direct one, and the structural model on held-out days."""
 
 from collections import defaultdict
 
@@ -82,7 +82,8 @@ def test_a_request_with_very_many_controls_uses_them_all(spark):
     controls = {0: list(range(2, 1500)), 1: [2, 3]}
     with settings(spark, AS_IF_HUGE):
         studies = controlled_studies(*request_tables(spark, series, controls))
-        ridge, structural = by_key(ridge_effects(studies), "request_id"), by_key(structural_effects(studies), "request_id")
+        ridge = by_key(ridge_effects(studies), "request_id")
+        structural = by_key(structural_effects(studies), "request_id")
     for request, apps in controls.items():
         exact = ridge_total(series[request][: PRE.days], np.array([series[app] for app in apps]), POST.days)
         assert (ridge[request].controls_used, ridge[request].predicted) == approx((len(apps), exact))
@@ -107,7 +108,8 @@ def test_inclusion_singles_out_the_true_controls(market):
 def test_the_backtest_prefers_the_model_that_made_the_data(market_tables):
     found = by_key(backtest(*market_tables), "model")
     assert {row.requests for row in found.values()} == {300}
-    assert all(found["structural"].error_pct < 0.6 * found[model].error_pct for model in ("local_level", "trend", "ridge"))
+    for model in ("local_level", "trend", "ridge"):
+        assert found["structural"].error_pct < 0.6 * found[model].error_pct
     assert found["local_level"].covered_pct < 70 < 92 < found["structural"].covered_pct
     assert found["ridge"].covered_pct is None
 
@@ -120,7 +122,8 @@ def test_the_backtest_never_sees_the_launch(market_tables):
 def test_a_shock_that_controls_share_is_no_effect(spark):
     random, after = np.random.default_rng(4), np.arange(DAYS) >= PRE.days
     weather = random.normal(0, 5, DAYS) + 10 * after
-    series = {app: 100 + weather + random.normal(0, 0.5, DAYS) + lift * after for app, lift in {1: 0, 2: 8, 3: 0}.items()}
+    series = {app: 100 + weather + random.normal(0, 0.5, DAYS) for app in (1, 2, 3)}
+    series[2] += 8 * after
     studies = controlled_studies(*request_tables(spark, series, {1: [3], 2: [3]}))
     found = by_key(structural_effects(studies), "request_id")
     assert found[1].effect_lower < 0 < found[1].effect_upper
@@ -129,7 +132,8 @@ def test_a_shock_that_controls_share_is_no_effect(spark):
 
 def test_structural_model_answers_every_request_the_same_on_any_path(spark, data):
     effects = impact.impact_structural_model(spark, data).toArrow()
-    assert_same_table(impact.impact_request_batch(spark, data)["request_id", "status", "actual"], effects.select(["request_id", "status", "actual"]))
+    shared = ["request_id", "status", "actual"]
+    assert_same_table(impact.impact_request_batch(spark, data).select(shared), effects.select(shared))
     usable = effects.to_pandas().query("status == 'ok'")
     assert usable.predicted.between(usable.predicted_lower, usable.predicted_upper).all()
     with settings(spark, AS_IF_HUGE):

@@ -21,7 +21,8 @@ def counts_of(spark, likes, views):
 def likeliest_prior(hits: np.ndarray, views: np.ndarray, near: float) -> tuple[float, float]:
     """Where both derivatives of the likelihood vanish, written out as sums over every single view."""
     steps = np.arange(views.max())
-    more_than = [len(counts) - np.bincount(counts, minlength=len(steps) + 1).cumsum()[:-1] for counts in (hits, views - hits, views)]
+    tallies = [np.bincount(counts, minlength=len(steps) + 1) for counts in (hits, views - hits, views)]
+    more_than = [len(views) - tally.cumsum()[:-1] for tally in tallies]
 
     def slope(tally: int, shape: float) -> float:
         return (more_than[tally] / (shape + steps)).sum()
@@ -36,7 +37,8 @@ def likeliest_prior(hits: np.ndarray, views: np.ndarray, near: float) -> tuple[f
 def test_smoothed_user_ctr(spark, data):
     found = metrics.smoothed_user_ctr(spark, data)
     users = f"SELECT user_id, {LIKES_VIEWS_AND_CTR} FROM feed_actions WHERE user_id IS NOT NULL GROUP BY ALL"
-    assert_same_table(found["user_id", "likes", "views"], run_sql(data, f"SELECT * EXCLUDE ctr FROM ({users}) WHERE views > 0"))
+    viewers = run_sql(data, f"SELECT user_id, likes, views FROM ({users}) WHERE views > 0")
+    assert_same_table(found.select(viewers.column_names), viewers)
     rows = found.toPandas()
     hits = np.minimum(rows.likes, rows.views)
     alpha, beta = likeliest_prior(hits.to_numpy(), rows.views.to_numpy(), rows.prior_alpha[0] + rows.prior_beta[0])
@@ -63,15 +65,22 @@ def test_one_huge_account_does_not_hide_the_peak(spark):
 
 @pytest.mark.parametrize(
     "likes, views",
-    [([0, 0], [3, 5]), ([3, 9], [3, 5]), ([0, 1, 1], [1, 1, 1]), ([0, 4], [6, 4]), ([2], [7]), ([2, 2, 3] * 50, [10] * 150)],
-    ids=["no likes", "only likes", "single views", "all or nothing", "one user", "steadier than chance"],
+    [
+        pytest.param([0, 0], [3, 5], id="no likes"),
+        pytest.param([3, 9], [3, 5], id="only likes"),
+        pytest.param([0, 1, 1], [1, 1, 1], id="single views"),
+        pytest.param([0, 4], [6, 4], id="all or nothing"),
+        pytest.param([2], [7], id="one user"),
+        pytest.param([2, 2, 3] * 50, [10] * 150, id="steadier than chance"),
+    ],
 )
 def test_counts_without_a_likeliest_prior(spark, likes, views):
     assert fit_beta_prior(counts_of(spark, likes, views)) is None
 
 
 def test_without_a_prior_everybody_gets_the_pooled_rate(spark):
-    events = frame(spark, "feed_actions", [(1, 1, "view"), (1, 1, "like"), (1, 1, "like"), (2, 1, "view"), (3, 1, "like")])
+    actions = [(1, 1, "view"), (1, 1, "like"), (1, 1, "like"), (2, 1, "view"), (3, 1, "like")]
+    events = frame(spark, "feed_actions", actions)
     assert_rows(smoothed_user_ctr(events), [(1, 2, 1, None, None, 0.5), (2, 0, 1, None, None, 0.5)])
 
 
@@ -85,7 +94,8 @@ def test_group_predictability(spark, data):
     assert found.keys() == set(users.exp_group) - {2}
     for group, row in found.items():
         both = users[users.exp_group.isin([2, group])]
-        features, label = both[["ctr", "views", "days"]].assign(views=np.log(both.views)), both.exp_group.to_numpy() == group
+        features = both[["ctr", "views", "days"]].assign(views=np.log(both.views))
+        label = both.exp_group.to_numpy() == group
         design = np.column_stack([np.ones(len(both)), ((features - features.mean()) / features.std()).fillna(0)])
         weights = np.zeros(4)
         for _ in range(20_000):
@@ -101,8 +111,8 @@ def test_no_group_is_predicted_without_the_base_group(spark, tiny_data):
 
 def test_active_users_are_exact_while_they_are_few(spark, data):
     windows = ", ".join(
-        f"(SELECT count(DISTINCT user_id) FROM {EVENTS} e WHERE d.day - e.day BETWEEN 0 AND {days - 1}) AS users_{days}d"
-        for days in (1, 7, 28)
+        f"(SELECT count(DISTINCT user_id) FROM {EVENTS} e WHERE d.day - e.day BETWEEN 0 AND {n - 1}) AS users_{n}d"
+        for n in (1, 7, 28)
     )
     days = f"SELECT day, count(*) AS events FROM {EVENTS} WHERE user_id IS NOT NULL AND day IS NOT NULL GROUP BY day"
     assert_same_table(loads.approx_active_users(spark, data), run_sql(data, f"SELECT *, {windows} FROM ({days}) d"))
@@ -119,7 +129,8 @@ def test_estimates_of_many_users_are_close_and_ignore_repeats(spark):
     estimates = rolling_users(daily_user_sketches(events), [1, 2]).drop("events")
     for row, exact in zip(estimates.orderBy("day").collect(), [200_000, 250_000, 250_000], strict=True):
         assert row[1:] == approx((200_000, exact), rel=0.03)
-    assert_same_table(estimates, rolling_users(daily_user_sketches(events.union(events).repartition(3)), [1, 2]).drop("events"))
+    repeated = daily_user_sketches(events.union(events).repartition(3))
+    assert_same_table(estimates, rolling_users(repeated, [1, 2]).drop("events"))
 
 
 def assert_rank(values: np.ndarray, pct: int, point: float):

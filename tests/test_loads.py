@@ -32,9 +32,12 @@ STATEMENTS = {
     loads.metric_series_upsert: shared_sql.SERIES_VALUES,
 }
 QUARANTINES = {
-    "quarantined_lines": f"SELECT l.*, status FROM action_lines l JOIN ({loads_sql.PARSED_LINES}) USING (line_id) "
-    "WHERE status <> 'ok'",
-    "unusable_readings": "SELECT *, count(*) AS copies FROM metric_readings WHERE isfinite(value) IS NOT TRUE GROUP BY ALL",
+    "quarantined_lines": f"""
+        SELECT l.*, status FROM action_lines l JOIN ({loads_sql.PARSED_LINES}) USING (line_id) WHERE status <> 'ok'
+    """,
+    "unusable_readings": """
+        SELECT *, count(*) AS copies FROM metric_readings WHERE isfinite(value) IS NOT TRUE GROUP BY ALL
+    """,
 }
 
 
@@ -88,9 +91,9 @@ def test_a_late_event_moves_a_post_back_and_removes_its_old_day(spark, tmp_path)
     assert_rows(back_again, [(1, 1, 2, 2, "unchanged"), (2, 2, 2, 1, "inserted"), (3, 1, 1, 1, "unchanged")])
 
 
-@pytest.mark.parametrize("first_stored_at, change", [(datetime(2030, 1, 1), "unchanged"), (datetime(2000, 1, 1), "inserted")])
-def test_an_empty_increment_or_first_table(spark, tiny_data, first_stored_at, change):
-    result = loads.daily_metrics_upsert(spark, tiny_data, first_stored_at=first_stored_at)
+@pytest.mark.parametrize("year, change", [(2030, "unchanged"), (2000, "inserted")])
+def test_an_empty_increment_or_first_table(spark, tiny_data, year, change):
+    result = loads.daily_metrics_upsert(spark, tiny_data, first_stored_at=datetime(year, 1, 1))
     assert_same_table(result, run_sql(tiny_data, f"SELECT *, '{change}' AS change FROM ({metrics_sql.DAILY_METRICS})"))
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -85,8 +86,10 @@ def test_daily_effects(spark, data, series, models):
     for (*key, day), row in sorted(found.items())[::13]:
         model, so_far = models[*key], cut(series[*key], Period(POST.first, day))
         assert (row.actual, row.cum_actual) == approx((so_far[day], sum(so_far.values())))
-        assert model.predict_sum([day]).matches(*row.actual - np.array([row.effect, row.effect_upper, row.effect_lower]))
-        assert model.predict_sum(so_far).matches(*row.cum_actual - np.array([row.cum_effect, row.cum_upper, row.cum_lower]))
+        effects = np.array([row.effect, row.effect_upper, row.effect_lower])
+        assert model.predict_sum([day]).matches(*(row.actual - effects))
+        effects = np.array([row.cum_effect, row.cum_upper, row.cum_lower])
+        assert model.predict_sum(so_far).matches(*(row.cum_actual - effects))
 
 
 def test_summary(spark, data, series, models):
@@ -175,8 +178,8 @@ def test_fitted_variances_reach_the_maximum(spark, data, series):
     shares = [0, *(1 / (1 + np.exp(np.linspace(-6, 10, 33)))), 1]
     for key, row in sorted(found.items())[:25]:
         totals = (row.step_var + row.noise_var) * np.exp(np.linspace(-1.5, 1.5, 31))
-        best = max(level_log_likelihood(early[key], both * share, both * (1 - share)) for share in shares for both in totals)
-        assert row.log_likelihood > best - 1e-4
+        for share, total in product(shares, totals):
+            assert row.log_likelihood > level_log_likelihood(early[key], total * share, total * (1 - share)) - 1e-4
 
 
 @pytest.mark.parametrize("prior_step_sd", [0.001, 0.01, 0.3])
@@ -242,7 +245,8 @@ def test_a_series_that_overflows_leaves_the_others_alone(spark):
     rows = histories_of(spark, series)
     found = by_key(local_level.total_effects(as_studies(rows, CAMPAIGN_STUDY)), "metric")
     assert found["flat"].predicted == approx(2100, abs=0.1)
-    assert len(written_report(as_studies(rows, CAMPAIGN_STUDY)).collect()) == len(levels.fitted_variances(rows).collect())
+    assert len(written_report(as_studies(rows, CAMPAIGN_STUDY)).collect()) == 3
+    assert len(levels.fitted_variances(rows).collect()) == 3
 
 
 def test_filter_on_a_worked_example(spark):

@@ -4,7 +4,6 @@ import itertools
 from datetime import date, datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, strategies
 from hypothesis import settings as trials
@@ -69,7 +68,8 @@ def test_old_posts_are_not_new_and_a_day_without_a_new_one_is_left_out(spark):
 def test_switches_within_and_between_minutes(spark):
     moments = [("10:00:01", 3), ("10:00:02", 3), ("10:00:02", 2), ("10:00:02", 2), ("10:01:00", 3), ("11:00:00", 2)]
     events = [(1, 1, "view", f"2024-01-01 {time}", group) for time, group in moments] + EVENTS[4:7]
-    assert_rows(users_in_several_groups(frame(spark, "feed_actions", events)), [(1, 2, 2, 3, 3, datetime(2024, 1, 1, 10, 0, 2))])
+    found = users_in_several_groups(frame(spark, "feed_actions", events))
+    assert_rows(found, [(1, 2, 2, 3, 3, datetime(2024, 1, 1, 10, 0, 2))])
 
 
 def test_ties_are_rounded_as_numpy_does(spark):
@@ -96,7 +96,9 @@ def test_distributions(spark, formula, expected):
     assert value_of(spark, formula) == approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "a\tb", -1e-300, 2**62, date.min, datetime(2024, 3, 10, 2, 30)])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "a\tb", -1e-300, 2**62, date.min, datetime(2024, 3, 10, 2, 30)]
+)
 def test_constants_come_back_as_they_were(spark, value):
     assert value_of(spark, literal([value, None])) == [value, None]
 
@@ -144,7 +146,8 @@ def test_equal_gaps_are_reported_at_the_smallest_value(spark):
     ],
 )
 def test_histogram(spark, values, bins, expected):
-    assert_rows(histogram(values_of(spark, {1: values}), "x", bins=bins)["bin", "bin_high", "count"], [(n, *b) for n, b in enumerate(expected)])
+    found = histogram(values_of(spark, {1: values}), "x", bins=bins).select("bin", "bin_high", "count")
+    assert_rows(found, [(number, *row) for number, row in enumerate(expected)])
 
 
 @trials(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -157,7 +160,7 @@ def test_quantiles_are_exact_at_any_magnitude(spark, values):
 
 
 def test_correlations_skip_nulls_and_are_null_for_a_constant(spark):
-    table = pd.DataFrame({"a": [1, 2, 3, 4, 5, 6], "b": [2, 1, 4, 3, 5, None], "c": [0.1] * 5 + [9]})
-    found = by_key(correlation_matrix(spark.createDataFrame(table).replace(float("nan"), None), "abc"), "metric_a", "metric_b")
+    table = spark.createDataFrame(zip([1, 2, 3, 4, 5, 6], [2, 1, 4, 3, 5, None], [0.1] * 5 + [9.0]), ["a", "b", "c"])
+    found = by_key(correlation_matrix(table, table.columns), "metric_a", "metric_b")
     assert found["a", "b"][2:] == found["b", "a"][2:] == approx((5, 0.8))
     assert (found["b", "c"][2:], found["c", "c"][2:]) == ((5, None), (6, 1.0))

@@ -42,7 +42,8 @@ def sides(users: pd.DataFrame, metric: str = "ctr", groups=(2, 3)) -> list[np.nd
 
 @pytest.fixture(scope="module")
 def users(data):
-    return run_sql(data, f"FROM ({splits_sql.USERS_OF_ALL_GROUPS}) LEFT JOIN feed_users USING (user_id) ORDER BY ALL").to_pandas()
+    statement = f"FROM ({splits_sql.USERS_OF_ALL_GROUPS}) LEFT JOIN feed_users USING (user_id) ORDER BY ALL"
+    return run_sql(data, statement).to_pandas()
 
 
 @pytest.mark.parametrize("limits", [{}, IN_BLOCKS_OF_THREE], ids=["whole", "in blocks"])

@@ -69,8 +69,8 @@ def test_empty_tables_give_a_result_and_no_error(spark, empty_data, name):
 
 def test_dates_and_groups_reach_the_scan_and_columns_are_pruned(spark, tiny_data):
     plan = plan_of(splits.user_ctr(spark, tiny_data))
-    for part in ("GreaterThanOrEqual(time,2023-12-22T00:00)", "LessThan(time,2023-12-29T00:00)", "In(exp_group, [2,3])"):
-        assert part in plan
+    assert "GreaterThanOrEqual(time,2023-12-22T00:00)" in plan and "LessThan(time,2023-12-29T00:00)" in plan
+    assert "In(exp_group, [2,3])" in plan
     assert "ReadSchema: struct<user_id:bigint,action:string,time:timestamp_ntz,exp_group:int>" in plan
 
     plan = plan_of(metrics.daily_metrics(spark, tiny_data))

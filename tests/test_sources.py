@@ -31,15 +31,14 @@ LINES = {
     f"1|2|view|{NOON}|2147483648": "bad_number",
     f"1|2|view|{NOON}|3\n": "bad_number",
     **{f"{number}|2|view|{NOON}|3": "bad_number" for number in ("", " 1", "+1", "1.0", "1e3", "-", "١", r"\n")},
-    **{
-        f"1|2|view|{time}|3": "bad_time"
-        for time in (r"\N", "", f"{NOON}.5", f"{NOON} ", "2024-02-29T12:00:00", "2023-02-29 12:00:00", "2024-01-01 24:00:00")
-    },
+    **{f"1|2|view|{time}|3": "bad_time" for time in (r"\N", "", f"{NOON}.5", f"{NOON} ", NOON.replace(" ", "T"))},
+    **{f"1|2|view|{time}|3": "bad_time" for time in ("2023-02-29 12:00:00", "2024-01-01 24:00:00")},
 }
 
 
 def test_lines_are_parsed_strictly(spark):
-    lines = frame(spark, "action_lines", [(n, "f", NOON, line and line.replace("|", "\t")) for n, line in enumerate(LINES)])
+    texts = [line and line.replace("|", "\t") for line in LINES]
+    lines = frame(spark, "action_lines", [(n, "a.tsv", NOON, text) for n, text in enumerate(texts)])
     expected = [
         (n, fate, *[None] * 5) if isinstance(fate, str) else (n, "ok", *fate) for n, fate in enumerate(LINES.values())
     ]
@@ -68,7 +67,8 @@ def test_zoned_times_are_dated_in_the_chosen_zone(spark):
 def test_sql_runs_against_a_database_of_any_name(spark, tiny_data):
     spark.sql("CREATE DATABASE IF NOT EXISTS `select`")
     spark.catalog.createTable("`select`.feed_actions", f"{tiny_data}/feed_actions.parquet")
-    assert_same_table(metrics.sql_report(spark, "", database="select"), run_sql(tiny_data, metrics_sql.ACTIONS_BY_GROUP))
+    report = metrics.sql_report(spark, "", database="select")
+    assert_same_table(report, run_sql(tiny_data, metrics_sql.ACTIONS_BY_GROUP))
 
 
 def test_sql_keeps_other_braces_and_may_end_in_a_comment_or_semicolon(spark, tiny_data):
