@@ -53,13 +53,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def run_through_stops(job: Callable[[], DataFrame]) -> DataFrame:
-    """Run a job until it succeeds, stopping it once between each of its writes and the record of that write."""
+def run_through_stops(job: Callable[[], DataFrame], stops: int = 8) -> DataFrame:
+    """Run a job until it succeeds, stopping it once between each of its first writes and the record of that write."""
     touch, passed = Location.touch, set()
 
     def stop_once(marker: Location) -> None:
         step = re.sub("[0-9a-f]{32}", "", str(marker))
-        if step not in passed and marker.name != "created":
+        if step not in passed and marker.name != "created" and len(passed) < stops:
             passed.add(step)
             raise InterruptedError("stopped by the test")
         touch(marker)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from liftlab.cli import JOBS
 from liftlab.plans import (
     experiments,
     experiments_sql,
@@ -87,3 +88,17 @@ def test_on_damaged_tables_by_the_paths_taken_at_scale(spark, damaged_data, job)
 @each_job
 def test_on_empty_tables(spark, empty_data, job):
     assert_same_table(job(spark, empty_data), run_sql(empty_data, STATEMENTS[job]))
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job not in STATEMENTS])
+def test_the_other_jobs_keep_their_fixed_rows_on_empty_tables(spark, empty_data, name):
+    fixed_rows = {
+        "aa_split_check": 1,
+        "pvalue_histogram": 20,
+        "significant_share_by_metric": 9,
+        "resampled_power_curve": 5,
+        "campaign_impact_study": 6,
+        "impact_report": 6,
+        "impact_trend_adjusted": 6,
+    }
+    assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)

@@ -62,11 +62,6 @@ def test_no_step_of_a_job_has_a_cross_join_or_needless_python(spark, tiny_data,
     assert result.toArrow().num_rows > 0
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("stream")])
-def test_empty_tables_give_a_result_and_no_error(spark, empty_data, name):
-    JOBS[name](spark, empty_data).collect()
-
-
 def test_dates_and_groups_reach_the_scan_and_columns_are_pruned(spark, tiny_data):
     plan = plan_of(splits.user_ctr(spark, tiny_data))
     assert "GreaterThanOrEqual(time,2023-12-22T00:00)" in plan and "LessThan(time,2023-12-29T00:00)" in plan
