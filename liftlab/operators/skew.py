@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from liftlab.functions.expressions import named, struct
 from liftlab.scratch import checkpoint
+from liftlab.session import shuffle_partitions, task_count
 from liftlab.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 # A key outside the heaviest thousand holds under a thousandth of the rows, and is joined without salt.
@@ -20,13 +21,6 @@ _HEAVY_KEYS = 1000
 _WORD_BYTES = 8
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    shuffle_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    shuffle_tasks = shuffle_tasks or spark.conf.get("spark.sql.shuffle.partitions")
-    return max(spark.sparkContext.defaultParallelism, int(shuffle_tasks))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks, ahead of work that is heavy for its size in bytes.
 
@@ -66,7 +60,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     spark, keys = facts.sparkSession, list(keys)
     rows_per_task = ROWS_PER_TASK.of(spark)
     counts = facts.groupBy(*keys).count().where(f"count > {rows_per_task}")
-    salts = named(salts=f"int(least(ceil(count / {rows_per_task}), {task_count(spark)}))")
+    salts = named(salts=f"int(least(ceil(count / {rows_per_task}), {shuffle_partitions(spark)}))")
     heaviest = counts.orderBy(F.desc("count"), *keys).limit(_HEAVY_KEYS).select(*keys, *salts).toArrow()
     if not heaviest.num_rows:
         return facts.join(lookup, keys, how)

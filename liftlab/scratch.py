@@ -9,6 +9,7 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlab.session import is_local
 from liftlab.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current and current.startswith(f"{Location(spark, configured).qualified()}/")):
             context.setCheckpointDir(configured)
     elif not current:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()

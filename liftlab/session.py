@@ -21,8 +21,30 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str = "liftlab", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` are Spark properties and win over the recommended ones."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, task_count(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy. A cluster may still be growing, so there the shuffle setting counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))

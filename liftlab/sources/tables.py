@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from liftlab.concurrency import side_by_side
 from liftlab.functions.expressions import named, struct
-from liftlab.operators.skew import narrowed_to, task_count
+from liftlab.operators.skew import narrowed_to
 from liftlab.scratch import checkpoint
+from liftlab.session import task_count
 from liftlab.sources.files import Location
 from liftlab.sources.schemas import as_ddl
 
