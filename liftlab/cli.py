@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from liftlab.periods import Period
@@ -95,7 +96,7 @@ def main(words: Sequence[str] | None = None) -> None:
         result = job(build_session(f"liftlab {options.job}", settings), options.data, **arguments)
         if options.output and "output" not in arguments:
             result = publish(options.output, {options.job: result})[options.job]
-    except (ValueError, FileExistsError) as refusal:
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
         parser.exit(2, f"liftlab {options.job}: {refusal}\n")
     if options.show:
         result.show(options.show, truncate=False)

@@ -40,7 +40,7 @@ def member_days(events: DataFrame, experiments: DataFrame, members: DataFrame, l
 
     From the run's ``first_day`` on, actions count once the user is assigned. The ``lead_days`` before it count in full.
     """
-    bounds = f"date_sub(first_day, {lead_days})", "last_day"
+    bounds = f"date_sub(first_day, {lead_days})", "if(last_day < first_day, date_sub(first_day, 1), last_day)"
     actions = _actions_between(events, experiments, *bounds)
     days = _days_of_members(actions, members, *bounds).where("day < first_day OR assigned_at <= last_time")
     keys = [*MEMBER, "first_day", "day"]

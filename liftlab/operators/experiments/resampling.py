@@ -135,7 +135,7 @@ def split_verdicts_with_uniformity(tests: DataFrame, design: Resampling) -> Data
 
 
 def significant_shares(tests: DataFrame, alpha_pcts: Sequence[int]) -> DataFrame:
-    """One row per comparison of :func:`aa_tests` and ``alpha_pct``. All levels judge the same tests."""
+    """One row per comparison of :func:`aa_tests` and ``alpha_pct``. All levels apply to the same tests."""
     shares = f"array({', '.join(significant_pct(pct / 100) for pct in alpha_pcts)})"
     levels = ({"alpha_pct": literal(pct), "significant_pct": f"shares[{at}]"} for at, pct in enumerate(alpha_pcts))
     return tests.groupBy("comparison").agg(*named(shares=shares)).select("comparison.*", one_row_each(levels))

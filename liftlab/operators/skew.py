@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from liftlab.functions.expressions import named, struct
+from liftlab.functions.expressions import exprs, named, struct
 from liftlab.scratch import checkpoint
 from liftlab.session import shuffle_partitions, task_count
 from liftlab.settings import BROADCAST_BYTES, ROWS_PER_TASK
@@ -54,8 +54,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled inner, left, semi or anti join that splits each hot key of ``facts`` over many tasks.
 
-    Only the hot keys' lookup rows are copied. A fact's salt is the number of the task that read it, which also
-    separates exact copies of a row and comes out the same when a lost task is run again.
+    Only the hot keys' lookup rows are copied. A fact's salt is a hash of its columns and of the number of the task
+    that read it, which also separates exact copies of a row and comes out the same when a lost task is run again.
     """
     spark, keys = facts.sparkSession, list(keys)
     rows_per_task = ROWS_PER_TASK.of(spark)
@@ -66,10 +66,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(lookup, keys, how)
 
     hot = F.broadcast(spark.createDataFrame(heaviest))
-    facts = facts.withColumn("salt", F.spark_partition_id()).join(hot, keys, "left")
-    facts = facts.withColumn("salt", F.expr("salt % coalesce(salts, 1)")).drop("salts")
-    lookup = lookup.join(hot, keys, "left").withColumn("salt", F.expr("explode(sequence(0, coalesce(salts, 1) - 1))"))
-    return facts.join(lookup.drop("salts"), [*keys, "salt"], how).drop("salt")
+    salt = exprs(salt=f"if(salts IS NULL, 0, pmod(hash(task, {', '.join(facts.columns)}), salts))")
+    salted = facts.withColumn("task", F.spark_partition_id()).join(hot, keys, "left").withColumns(salt)
+    copies = lookup.join(hot, keys, "left").withColumns(exprs(salt="explode(sequence(0, coalesce(salts, 1) - 1))"))
+    return salted.drop("task", "salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ def _is_number(field: str, kind: str) -> str:
 
 
 PARSED_LINES = rf"""
-WITH judged AS (
+WITH checked AS (
     SELECT line_id, f, CASE
         WHEN len(f) IS DISTINCT FROM 5 THEN 'bad_shape'
         WHEN NOT ({_is_number("f[1]", "BIGINT")} AND {_is_number("f[2]", "BIGINT")} AND {_is_number("f[5]", "INT")})
@@ -28,7 +28,7 @@ WITH judged AS (
 )
 SELECT line_id, status, CAST(v[1] AS BIGINT) AS user_id, CAST(v[2] AS BIGINT) AS post_id, v[3] AS action,
     CAST(v[4] AS TIMESTAMP) AS time, CAST(v[5] AS INT) AS exp_group
-FROM (SELECT *, if(status = 'ok', [nullif(field, '\N') FOR field IN f], NULL) AS v FROM judged)
+FROM (SELECT *, if(status = 'ok', [nullif(field, '\N') FOR field IN f], NULL) AS v FROM checked)
 """
 
 MERGED_LOG_DAYS = f"""

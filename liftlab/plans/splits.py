@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlab.functions.expressions import with_blank_rows
 from liftlab.operators.experiments import (
     balance,
     bootstrap,
@@ -35,7 +36,7 @@ def aa_split_check(
     design: Resampling = Resampling(),
     output: str | None = None,
 ) -> DataFrame:
-    """Judge from the raw log whether two groups are split fairly, and write every table behind that verdict.
+    """Check from the raw log whether two groups are split fairly, and write every table behind that verdict.
 
     The tables are ``user_ctr``, ``group_balance``, ``ctr_histogram``, ``aa_tests``, ``pvalue_histogram`` and
     ``verdict``, which is also returned.
@@ -174,7 +175,9 @@ def significant_share_by_metric(
 ) -> DataFrame:
     """Measure how often A/A tests raise a false alarm, for each user metric and significance level."""
     values = series.as_series(user_ctr(spark, data, period, groups), users.USER_METRICS, ["exp_group", "user_id"])
-    shares = resampling.significant_shares(resampling.aa_tests(values, "value", design, groups, ["metric"]), alpha_pcts)
+    values = with_blank_rows(values, "metric", users.USER_METRICS)
+    tests = resampling.aa_tests(values, "value", design, groups, by=["metric"])
+    shares = resampling.significant_shares(tests, alpha_pcts)
     return shares.select("metric", "alpha_pct", "sample_size", "significant_pct")
 
 

@@ -33,8 +33,8 @@ def pending_batches(rows: DataFrame, clock: str, table: Table, count: int) -> It
         return rows.where(f"{clock} > {literal(mark)}") if mark else rows
 
     done = loaded_through(table)
-    shares = literal([(number + 1) / count for number in range(count)])
-    [(cuts,)] = after(done).select(clock).distinct().selectExpr(f"percentile_approx({clock}, {shares})").collect()
-    for cut in sorted(set(cuts or ())):
+    ends = [f"percentile_approx({clock}, {literal(number / count)})" for number in range(1, count)] + [f"max({clock})"]
+    [cuts] = after(done).select(clock).distinct().selectExpr(*ends).collect()
+    for cut in sorted(set(cuts) - {None}):
         yield f"{_BATCH_PREFIX}{cut.isoformat()}", after(done).where(f"{clock} <= {literal(cut)}")
         done = cut

@@ -18,7 +18,7 @@ def keep_series_alerts(
 ) -> DataFrame:
     """Maintain ``open_alerts``: the days after ``baseline`` on which a series is ``threshold`` deviations off.
 
-    A batch has only its own series judged again, and only on its own days unless it revises the baseline.
+    A batch has only its own series scored again, and only on its own days unless it revises the baseline.
     """
     keys = list(SERIES_KEYS)
     series = SeriesValues(readings.sparkSession, folder)
@@ -32,13 +32,13 @@ def keep_series_alerts(
         revises_baseline = not set(days).isdisjoint(baseline_days)
         touched = rows.select(*keys).distinct().selectExpr("*", "true AS touched")
 
-        def judged_again(stored: DataFrame) -> DataFrame:
+        def scored_again(stored: DataFrame) -> DataFrame:
             values = series.read(None if revises_baseline else baseline_days + days).join(touched, keys, "semi")
             stale = "true" if revises_baseline else is_in("string(day)", days)
             kept = stored.join(touched, keys, "left").where(f"touched IS NULL OR NOT {stale}").drop("touched")
             return kept.unionByName(range_alerts(values, keys, baseline, threshold))
 
-        table.apply(batch, judged_again)
+        table.apply(batch, scored_again)
 
     relevant = readings.where(f"day >= {literal(baseline.first)}")
     run_streams(folder, {"open_alerts": relevant.writeStream.foreachBatch(take_in)}, pace)

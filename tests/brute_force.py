@@ -52,7 +52,7 @@ def student_tail(t: np.ndarray, df: np.ndarray) -> np.ndarray:
 
 def solve(function, low: float, high: float) -> float:
     """Where a rising function crosses zero."""
-    for _ in range(60):
+    for _ in range(42):
         middle = (low + high) / 2
         low, high = (middle, high) if function(middle) < 0 else (low, middle)
     return middle
@@ -106,7 +106,7 @@ class DenseLocalLevel:
         self._rotation = axes.T @ root
         self._changes = self._rotation @ changes
 
-        grid = np.meshgrid(np.arange(2 * math.log(prior_step_sd) - 2, 2, 0.05), np.arange(-12, 14, 0.05))
+        grid = np.meshgrid(np.arange(2 * math.log(prior_step_sd) - 2, 2, 0.1), np.arange(-12, 14, 0.1))
         step, noise = (np.exp(axis.ravel()) for axis in grid)
         spreads = step[:, None] * scales + noise[:, None]
         log_weight = -(np.log(spreads) + self._changes**2 / spreads).sum(axis=1) / 2
@@ -118,8 +118,13 @@ class DenseLocalLevel:
 
     def median_deviations(self) -> tuple[float, float]:
         """Of the step and of the noise."""
-        medians = (np.quantile(x, 0.5, weights=self._weight, method="inverted_cdf") for x in (self._step, self._noise))
-        return tuple(self.sd * math.sqrt(median) for median in medians)
+
+        def median(variances: np.ndarray) -> float:
+            logs, cell = np.unique(np.log(variances), return_inverse=True)
+            mass = np.bincount(cell, self._weight)
+            return self.sd * math.exp(np.interp(0.5, mass.cumsum() - mass / 2, logs) / 2)
+
+        return median(self._step), median(self._noise)
 
     def predict_sum(self, days) -> Prediction:
         ahead, count = day_numbers(days) - self._days[0], len(days)

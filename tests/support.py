@@ -53,6 +53,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_through_stops(job: Callable[[], DataFrame], stops: int = 8) -> DataFrame:
     """Run a job until it succeeds, stopping it once between each of its first writes and the record of that write."""
     touch, passed = Location.touch, set()
@@ -131,9 +136,13 @@ def run_sql(folder: Path | str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in a fixed order, which slight differences between doubles do not disturb."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_arrow(result)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
@@ -161,9 +170,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def assert_same_table(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows."""
-    found, expected = result.toArrow(), expected if isinstance(expected, pa.Table) else expected.toArrow()
+    found, expected = _as_arrow(result), _as_arrow(expected)
     columns = [[(field.name, str(field.type)) for field in table.schema] for table in (found, expected)]
     assert columns[0] == columns[1], f"{columns[0]} instead of {columns[1]}"
     assert_rows(found, rows_of(expected))

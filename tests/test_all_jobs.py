@@ -1,6 +1,16 @@
-"""Every job whose result SQL can state is held to that statement, on sample, damaged and empty tables."""
+"""Every job runs on sample, damaged and empty tables. Where SQL can state its result, it is held to that statement."""
 
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import NamedTuple
+from unittest.mock import patch
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from liftlab.cli import JOBS
 from liftlab.plans import (
@@ -18,7 +28,7 @@ from liftlab.plans import (
     streams,
     streams_sql,
 )
-from tests.support import AS_IF_HUGE, assert_same_table, run_sql, settings
+from tests.support import AS_IF_HUGE, assert_same_table, plan_of, run_sql, settings
 
 STATEMENTS = {
     metrics.daily_metrics: metrics_sql.DAILY_METRICS,
@@ -71,34 +81,81 @@ STATEMENTS = {
     streams.stream_series_alerts: streams_sql.OPEN_ALERTS,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# The other jobs that report a fixed number of rows, even on empty tables.
+FIXED_ROWS = {
+    "aa_split_check": 1,
+    "pvalue_histogram": 20,
+    "significant_share_by_metric": 9,
+    "resampled_power_curve": 5,
+    "campaign_impact_study": 6,
+    "impact_report": 6,
+    "impact_trend_adjusted": 6,
+}
+
+# The damaged tables take the paths of huge ones, in a time zone with daylight saving.
+SESSIONS = {
+    "sample_data": {},
+    "damaged_data": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_data": {},
+}
+
+
+class Run(NamedTuple):
+    folder: str
+    results: dict[str, Future]
+    plans: list[str]
+
+
+@contextmanager
+def plans_of_checkpoints_and_writes() -> Iterator[list[str]]:
+    plans = []
+
+    def recording(method, rows_of):
+        def record(self, *arguments):
+            plans.append(plan_of(rows_of(self)))
+            return method(self, *arguments)
+
+        return record
+
+    with (
+        patch.object(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda rows: rows)),
+        patch.object(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df)),
+    ):
+        yield plans
+
+
+@pytest.fixture(scope="module", params=SESSIONS)
+def run(request, spark) -> Run:
+    """The selected jobs on one data folder. Jobs this small mostly wait, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    chosen = {test.callspec.params["name"] for test in request.session.items if test.function is test_result}
 
+    def result_of(name: str) -> pa.Table:
+        result = JOBS[name](spark, folder)
+        plans.append(plan_of(result))
+        return result.toArrow()
 
-@each_job
-def test_on_sample_tables(spark, sample_data, job):
-    assert_same_table(job(spark, sample_data), run_sql(sample_data, STATEMENTS[job]))
+    with settings(spark, SESSIONS[request.param]), plans_of_checkpoints_and_writes() as plans:
+        with ThreadPoolExecutor(6) as pool:
+            return Run(folder, {name: pool.submit(result_of, name) for name in sorted(chosen or JOBS)}, plans)
 
 
-@each_job
-def test_on_damaged_tables_by_the_paths_taken_at_scale(spark, damaged_data, job):
-    with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_same_table(job(spark, damaged_data), run_sql(damaged_data, STATEMENTS[job]))
+@pytest.mark.parametrize("name", JOBS)
+def test_result(run, empty_data, name):
+    result, statement = run.results[name].result(), STATEMENTS.get(JOBS[name])
+    if statement:
+        assert_same_table(result, run_sql(run.folder, statement))
+    elif name in FIXED_ROWS:
+        assert len(result) == FIXED_ROWS[name]
+    else:
+        assert (len(result) == 0) == (run.folder == empty_data)
 
 
-@each_job
-def test_on_empty_tables(spark, empty_data, job):
-    assert_same_table(job(spark, empty_data), run_sql(empty_data, STATEMENTS[job]))
+def test_no_step_has_a_cross_join_or_row_by_row_python(run):
+    assert not [plan for plan in run.plans if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)]
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job not in STATEMENTS])
-def test_the_other_jobs_keep_their_fixed_rows_on_empty_tables(spark, empty_data, name):
-    fixed_rows = {
-        "aa_split_check": 1,
-        "pvalue_histogram": 20,
-        "significant_share_by_metric": 9,
-        "resampled_power_curve": 5,
-        "campaign_impact_study": 6,
-        "impact_report": 6,
-        "impact_trend_adjusted": 6,
-    }
-    assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)
+def test_no_step_runs_a_kernel_twice(run):
+    for plan in run.plans:
+        kernels = re.findall(r"(?:ArrowEvalPython \[|MapInArrow )(\w+)", plan)
+        assert len(kernels) == len(set(kernels)), plan

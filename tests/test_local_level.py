@@ -68,7 +68,7 @@ def test_fit(spark, data, series, models):
         model = models[key]
         assert (row.pre_mean, row.pre_sd) == approx((model.mean, model.sd))
         assert row.level == approx(model.predict_sum([POST.first]).mean, abs=0.001 * model.sd)
-        assert (row.step_sd, row.noise_sd) == approx(model.median_deviations(), rel=0.025)
+        assert (row.step_sd, row.noise_sd) == approx(model.median_deviations(), rel=0.01)
 
 
 def test_forecast(spark, data, series, models):

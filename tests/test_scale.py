@@ -1,25 +1,15 @@
 """What keeps the jobs working on large and skewed data: their plans, and the joins and blocks beneath them."""
 
 import re
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from liftlab.cli import JOBS
 from liftlab.operators.blocks import with_block
 from liftlab.operators.skew import join_lookup, narrowed_to, salted_join
 from liftlab.plans import experiments, impact, metrics, splits
 from liftlab.sources.feed import read_events
-from tests.support import AS_IF_HUGE, assert_same_table, settings
-
-# The jobs that need NumPy in their tasks. All others stay in the JVM.
-WITH_KERNELS = r"aa_.*|.*_aa_checks|pvalue.*|significant.*|resampled.*|pooled.*|.*impact_(?!trend).*|.*level.*"
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import AS_IF_HUGE, assert_same_table, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -39,29 +29,6 @@ def lookup(spark):
     return spark.range(6000).selectExpr("id DIV 2 AS key", "id AS label")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_step_of_a_job_has_a_cross_join_or_needless_python(spark, tiny_data, name):
-    plans, frame_class = [], type(spark.range(0))
-
-    def recording(method, rows_of):
-        def record(self, *arguments):
-            plans.append(plan_of(rows_of(self)))
-            return method(self, *arguments)
-
-        return record
-
-    with (
-        patch.object(frame_class, "checkpoint", recording(frame_class.checkpoint, lambda rows: rows)),
-        patch.object(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df)),
-    ):
-        result = JOBS[name](spark, tiny_data)
-    python_steps = 3 if name == "impact_model_backtest" else bool(re.fullmatch(WITH_KERNELS, name))
-    for plan in [*plans, plan_of(result)]:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) <= python_steps
-    assert result.toArrow().num_rows > 0
-
-
 def test_dates_and_groups_reach_the_scan_and_columns_are_pruned(spark, tiny_data):
     plan = plan_of(splits.user_ctr(spark, tiny_data))
     assert "GreaterThanOrEqual(time,2023-12-22T00:00)" in plan and "LessThan(time,2023-12-29T00:00)" in plan
