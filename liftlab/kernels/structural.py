@@ -28,12 +28,18 @@ _SEASONS = (0.02, 1.0, 10.0, 100.0)
 _SLABS = (4.0, 64.0)
 _STRENGTHS = np.array([(1.0, *cell) for cell in product(_LEVEL_STEPS, _SLOPES, _SEASONS)])
 
-_FLAT_LEVEL = 1e6
+# The first level is all but unknown. Slope and season drift by their own size in about these many days.
+_FIRST_LEVEL_VARIANCE = 1e6
 _DAYS_TO_RENEW_SLOPE = 100
 _DAYS_TO_RENEW_SEASON = 1000
+
+# The noise variance's inverse-gamma prior, and how many controls are expected to matter, but at most half of them.
 _NOISE_SHAPE = _NOISE_SCALE = 0.005
 _EXPECTED_CONTROLS = 3
-_MODELS_KEPT = 400
+
+# Thinning keeps about this many models, or fewer if their matrices would hold more than this many numbers.
+_MODELS_KEPT = 2000
+_NUMBERS_KEPT = 2_000_000
 
 
 class Models(NamedTuple):
@@ -63,11 +69,13 @@ class Models(NamedTuple):
 
     def thinned(self, shape: float) -> Models:
         """Keep the likely models, and a systematic sample of the others that stands in for their mass."""
-        if len(self.slab) <= _MODELS_KEPT:
+        room = min(_MODELS_KEPT, max(_NUMBERS_KEPT // self.products[0].size, len(_STRENGTHS)))
+        if len(self.slab) <= room:
             return self
+        # The square root spares unlikely models that a later control may yet favour.
         promise = np.sqrt(self.weights(shape))
-        chance = np.minimum(1, _MODELS_KEPT * promise / promise.sum())
-        kept = np.diff(np.floor(np.cumsum(chance) + 0.5), prepend=0) > 0
+        chance, order = np.minimum(1, room * promise / promise.sum()), np.argsort(self.products[:, -2, -1])
+        kept = order[np.diff(np.floor(np.cumsum(chance[order]) + 0.5), prepend=0) > 0]
         return Models(*(part[kept] for part in self._replace(log_mass=self.log_mass - np.log(chance))))
 
     def prediction(self, shape: float) -> Mixture:
@@ -83,12 +91,13 @@ def _covariances(pre_days: np.ndarray, post_days: np.ndarray) -> np.ndarray:
     early, late = np.minimum.outer(day, day), np.maximum.outer(day, day)
     slope = early * late + early**2 * (3 * late - early) / (6 * _DAYS_TO_RENEW_SLOPE)
     season = (((late - early) % 7 == 0) - 1 / 7) * np.exp((early - late) / _DAYS_TO_RENEW_SEASON)
-    parts = np.stack([np.eye(len(day)) + _FLAT_LEVEL, early, slope, season])
+    parts = np.stack([np.eye(len(day)) + _FIRST_LEVEL_VARIANCE, early, slope, season])
     edges = np.arange(len(pre_days) + 1)
     return np.tensordot(_STRENGTHS, np.add.reduceat(np.add.reduceat(parts, edges, axis=1), edges, axis=2), axes=1)
 
 
 def _without_controls(covariances: np.ndarray, values: np.ndarray, controls: np.ndarray) -> Models:
+    """A model for every covariance and slab, with all controls still undecided."""
     within, across, total = covariances[:, :-1, :-1], covariances[:, :-1, -1:], covariances[:, -1, -1]
     known = np.column_stack([controls[:, :-1].T, values])
     columns = np.concatenate([np.broadcast_to(known, (len(within), *known.shape)), across], axis=2)

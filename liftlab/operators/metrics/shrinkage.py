@@ -28,7 +28,7 @@ _SIGNS = np.array([1.0, 1.0, -1.0])
 _SHAPES = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]])
 
 # The values of alpha + beta that are scanned for peaks. A stronger prior cannot be told from one rate for all.
-_STRENGTHS = np.logspace(-3, 7, 21)
+_STRENGTHS = np.logspace(-3, 6, 19)
 
 
 def _likelihood(tallies: DataFrame, log_priors: np.ndarray) -> Surface:
@@ -45,6 +45,7 @@ def _likelihood(tallies: DataFrame, log_priors: np.ndarray) -> Surface:
     table = np.array(sorted(summed.collect()), dtype=float)[:, 2:].reshape(len(priors), len(_COUNTS), len(terms))
     value, slope, bend = np.moveaxis(table, 2, 0) * _SIGNS
 
+    # The chain rule leads from each tally's shape to alpha and beta, and on to their logarithms.
     gradient = priors * (slope @ _SHAPES)
     hessian = np.einsum("pt,ti,tj,pi,pj->pij", bend, _SHAPES, _SHAPES, priors, priors)
     return Surface(value.sum(axis=1), gradient, hessian + gradient[:, :, None] * np.eye(2))
@@ -53,6 +54,7 @@ def _likelihood(tallies: DataFrame, log_priors: np.ndarray) -> Surface:
 def _peaks(tallies: DataFrame, rate: float) -> np.ndarray:
     """Starting points: the strengths at which the likelihood, with the prior's mean tuned, beats its neighbours."""
     odds = np.full(len(_STRENGTHS), math.log(rate / (1 - rate)))
+    # Two Newton steps in the mean's log odds, at every strength at once.
     for _ in range(2):
         mean = 1 / (1 + np.exp(-odds))
         points = np.log(_STRENGTHS[:, None] * np.column_stack([mean, 1 - mean]))
@@ -65,6 +67,23 @@ def _peaks(tallies: DataFrame, rate: float) -> np.ndarray:
     return (points + shift[:, None] * direction)[:-1][rises[:-1] & ~rises[1:]]
 
 
+def _is_finite(log_priors: np.ndarray) -> np.ndarray:
+    return np.exp(log_priors).sum(axis=1) < _STRENGTHS[-1]
+
+
+def _climb(tallies: DataFrame, starts: np.ndarray) -> list[tuple[float, float, float]]:
+    """The likelihood, alpha and beta of the peaks reached. A climb that heads for an infinite strength is given up."""
+
+    def evaluate(log_priors: np.ndarray) -> Surface:
+        surface = _likelihood(tallies, log_priors)
+        return surface._replace(gradient=surface.gradient * _is_finite(log_priors)[:, None])
+
+    if not len(starts):
+        return []
+    points, values = maximise(evaluate, starts)
+    return [tuple(peak) for peak in np.column_stack([values, np.exp(points)])[_is_finite(points)]]
+
+
 def fit_beta_prior(users: DataFrame) -> tuple[float, float] | None:
     """The most likely (alpha, beta) for rows of ``likes`` and ``views``, or ``None`` if no finite pair is.
 
@@ -78,13 +97,9 @@ def fit_beta_prior(users: DataFrame) -> tuple[float, float] | None:
     counts = users.select(one_row_each({"tally": str(tally), "n": count} for tally, count in enumerate(_COUNTS)))
     tallies = checkpoint(counts.groupBy("tally", "n").agg(*named(users="count(*)")))
     rate = hits / views
-    starts = _peaks(tallies, rate)
-    if not len(starts):
-        return None
-    points, values = maximise(lambda log_priors: _likelihood(tallies, log_priors), starts)
-    alpha, beta = np.exp(points[values.argmax()])
     one_rate_for_all = hits * math.log(rate) + (views - hits) * math.log(1 - rate)
-    return (alpha, beta) if values.max() > one_rate_for_all and alpha + beta < _STRENGTHS[-1] else None
+    best = max(_climb(tallies, _peaks(tallies, rate)), default=None)
+    return best[1:] if best and best[0] > one_rate_for_all else None
 
 
 def smoothed_user_ctr(events: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ _MOST_PASSES = 200
 _LONGEST_STEP = 3.0
 _SETTLED_STEP = 1e-5
 _FLAT = 1e-12
+# An objective that falls by less than this share of its size has only met floating-point error.
+_NOISE = 1e-13
 
 
 class Surface(NamedTuple):
@@ -33,7 +35,7 @@ def maximise(evaluate: Callable[[np.ndarray], Surface], start: np.ndarray) -> tu
     """Climb from each row of ``start`` to a maximum, and return the points and their values.
 
     All models advance together, so one call of ``evaluate``, and thus one pass over the data, serves them all.
-    A step that does not raise its objective is halved.
+    A step that lowers its objective is halved.
     """
     surface = evaluate(start)
     point, value, step = start, surface.value, _uphill_step(surface)
@@ -42,7 +44,7 @@ def maximise(evaluate: Callable[[np.ndarray], Surface], start: np.ndarray) -> tu
         if not moving.any():
             return point + step, value
         surface = evaluate(point + step)
-        rose = moving & (surface.value >= value)
+        rose = moving & (surface.value >= value - _NOISE * np.abs(value))
         point = np.where(rose[:, None], point + step, point)
         value = np.where(rose, surface.value, value)
         step = np.where(rose[:, None], _uphill_step(surface), np.where(moving[:, None], step / 2, step))

@@ -78,7 +78,9 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     This is only a saving. Every matching row stays, null matching null, and others may stay too.
     """
     fingerprint = f"xxhash64({', '.join(keys)})"
-    fingerprints = wanted.select(*named(wanted_fingerprint=fingerprint))
+    kinds = dict(rows.dtypes)
+    same_types = wanted.select(*named(**{key: f"CAST({key} AS {kinds[key]})" for key in keys}))
+    fingerprints = same_types.select(*named(wanted_fingerprint=fingerprint))
     if not _fits_broadcast(fingerprints):
         return rows
     return rows.join(F.broadcast(fingerprints), F.expr(f"{fingerprint} = wanted_fingerprint"), "semi")

@@ -66,7 +66,7 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, lookup):
 
 
 def test_narrowing_keeps_every_match(spark, skewed):
-    wanted = spark.createDataFrame([(None,), (5,)], "key bigint")
+    wanted = spark.createDataFrame([(None,), (5,)], "key int")
     assert_same_table(narrowed_to(skewed, wanted, ["key"]), skewed.where("key IS NULL OR key = 5"))
     with settings(spark, AS_IF_HUGE):
         assert narrowed_to(skewed, wanted, ["key"]) is skewed
@@ -77,3 +77,13 @@ def test_blocks_bound_a_crowded_key_and_leave_the_others_whole(spark):
     blocks = with_block(rows, "key", ["id"], 1000).groupBy("key", "block").count().toPandas()
     assert blocks["count"].sum() == 30_000 and blocks["count"].max() < 1150
     assert blocks[blocks.key >= 0].key.is_unique
+
+
+@pytest.mark.parametrize("job", [splits.aa_resampled_tests, experiments.experiment_user_metrics])
+def test_a_result_is_rebuilt_the_same_after_its_shuffle_output_is_lost(spark, tiny_data, job):
+    with settings(spark, AS_IF_HUGE):
+        result = job(spark, tiny_data)
+        before = result.toArrow()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_table(result, before)
