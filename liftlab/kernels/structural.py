@@ -37,9 +37,26 @@ _DAYS_TO_RENEW_SEASON = 1000
 _NOISE_SHAPE = _NOISE_SCALE = 0.005
 _EXPECTED_CONTROLS = 3
 
-# Thinning keeps about this many models, or fewer if their matrices would hold more than this many numbers.
-_MODELS_KEPT = 2000
-_NUMBERS_KEPT = 2_000_000
+# Thinning keeps as many models as have this many numbers in their matrices, within limits.
+_NUMBERS_KEPT = 500_000
+_FEWEST_MODELS, _MOST_MODELS = 200, 3200
+
+
+def _probabilities(log_mass: np.ndarray, squares: np.ndarray, shape: float) -> np.ndarray:
+    log_weight = log_mass - shape * np.log(_NOISE_SCALE + squares / 2)
+    weight = np.exp(log_weight - log_weight.max())
+    return weight / weight.sum()
+
+
+def _thin(weights: np.ndarray, predictions: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which models to keep, and the chance that each had: the likely ones, and a systematic sample of the others."""
+    if len(weights) <= room:
+        return np.arange(len(weights)), np.ones(len(weights))
+    # The square root spares unlikely models that a later control may yet favour.
+    chance = np.minimum(1, room * np.sqrt(weights) / np.sqrt(weights).sum())
+    order = np.argsort(predictions)
+    kept = order[np.diff(np.floor(np.cumsum(chance[order]) + 0.5), prepend=0) > 0]
+    return kept, chance[kept]
 
 
 class Models(NamedTuple):
@@ -53,36 +70,28 @@ class Models(NamedTuple):
     slab: np.ndarray
     chosen: np.ndarray
 
-    def weights(self, shape: float) -> np.ndarray:
-        """The posterior probabilities."""
-        log_weight = self.log_mass - shape * np.log(_NOISE_SCALE + self.products[:, -2, -2] / 2)
-        weight = np.exp(log_weight - log_weight.max())
-        return weight / weight.sum()
-
-    def split(self, chance: float) -> Models:
+    def split(self, prior: float, shape: float) -> Models:
         """Decide the first undecided control both ways. Putting it to use is a rank-one update."""
-        own, cross, rest = self.products[:, 0, 0], self.products[:, 0, 1:], self.products[:, 1:, 1:]
-        used = rest - cross[:, :, None] * (cross / (own + 1 / self.slab)[:, None])[:, None, :]
-        masses = [self.log_mass + np.log1p(-chance), self.log_mass + np.log(chance) - np.log1p(self.slab * own) / 2]
-        chosen = np.column_stack([np.tile(self.chosen, (2, 1)), np.repeat([False, True], len(own))])
-        return Models(np.concatenate([rest, used]), np.concatenate(masses), np.tile(self.slab, 2), chosen)
-
-    def thinned(self, shape: float) -> Models:
-        """Keep the likely models, and a systematic sample of the others that stands in for their mass."""
-        room = min(_MODELS_KEPT, max(_NUMBERS_KEPT // self.products[0].size, len(_STRENGTHS)))
-        if len(self.slab) <= room:
-            return self
-        # The square root spares unlikely models that a later control may yet favour.
-        promise = np.sqrt(self.weights(shape))
-        chance, order = np.minimum(1, room * promise / promise.sum()), np.argsort(self.products[:, -2, -1])
-        kept = order[np.diff(np.floor(np.cumsum(chance[order]) + 0.5), prepend=0) > 0]
-        return Models(*(part[kept] for part in self._replace(log_mass=self.log_mass - np.log(chance))))
+        parent, used = np.divmod(np.arange(2 * len(self.slab)), 2)
+        own, cross, slab = self.products[parent, 0, 0], self.products[parent, 0, 1:], self.slab[parent]
+        update = cross * (used / np.sqrt(own + 1 / slab))[:, None]
+        log_mass = self.log_mass[parent] + np.where(used, np.log(prior) - np.log1p(slab * own) / 2, np.log1p(-prior))
+
+        squares, prediction = (self.products[parent, -2, -2:] - update[:, [-2]] * update[:, -2:]).T
+        room = np.clip(_NUMBERS_KEPT // cross.shape[1] ** 2, _FEWEST_MODELS, _MOST_MODELS)
+        kept, chance = _thin(_probabilities(log_mass, squares, shape), prediction, room)
+
+        products = self.products[parent[kept], 1:, 1:]
+        changed = np.flatnonzero(used[kept])
+        products[changed] -= update[kept[changed], :, None] * update[kept[changed], None, :]
+        chosen = np.column_stack([self.chosen[parent[kept]], used[kept] > 0])
+        return Models(products, log_mass[kept] - np.log(chance), slab[kept], chosen)
 
     def prediction(self, shape: float) -> Mixture:
         """The post-period's total, once every control is decided."""
         squares, centre, variance = self.products[:, 0, 0], self.products[:, 0, 1], -self.products[:, 1, 1]
         scale = np.sqrt(variance * (_NOISE_SCALE + squares / 2) / shape)
-        return Mixture(*np.atleast_2d(self.weights(shape), centre, scale, 2 * shape))
+        return Mixture(*np.atleast_2d(_probabilities(self.log_mass, squares, shape), centre, scale, 2 * shape))
 
 
 def _covariances(pre_days: np.ndarray, post_days: np.ndarray) -> np.ndarray:
@@ -122,7 +131,7 @@ def _estimate(
 
     models = _without_controls(covariances, pre.value, singles)
     for _ in singles:
-        models = models.thinned(shape).split(chance)
+        models = models.split(chance, shape)
     total = models.prediction(shape)
     total = total._replace(centre=mean * len(post.day) + deviation * total.centre, scale=deviation * total.scale)
     figures = {**total.interval(alpha), "tail": total.smaller_tail(post.value.sum(keepdims=True))}

@@ -56,7 +56,7 @@ def controlled_studies(requests: DataFrame, listed_controls: DataFrame, readings
     """Prepare requests and controls. A control is another app that has all the study's days and varies before it."""
     asked = requests.selectExpr("request_id", "app_id AS own_app", "metric")
     listed = salted_join(listed_controls.select("request_id", "app_id"), asked, ["request_id"])
-    listed = checkpoint(listed.where("app_id != own_app").select("request_id", *SERIES_KEYS).distinct())
+    listed = checkpoint(spread(listed.where("app_id != own_app").select("request_id", *SERIES_KEYS).distinct()))
     series = checkpoint(series_histories(readings, requests.select(*SERIES_KEYS).union(listed.select(*SERIES_KEYS))))
     studies = checkpoint(request_studies(requests, series).drop(*SERIES_KEYS))
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.functions.actions import LIKES_AND_VIEWS
 from liftlab.functions.expressions import named, sums
+from liftlab.operators.metrics.daily import daily_activity
+from liftlab.operators.metrics.users import with_ctr
+from liftlab.periods import Period
 from liftlab.scratch import checkpoint
 from liftlab.sources.event_log import in_groups, user_events
 from liftlab.sources.tables import Table
@@ -28,6 +31,15 @@ class UserDays:
         """The stored rows, of all or some days."""
         return self.table.read(days)
 
+    def user_ctr(self, period: Period, groups: Sequence[int] | None = None) -> DataFrame:
+        """Likes, views and click-through rate per user and group, read from the folders of ``period`` alone."""
+        users = in_groups(self.read(period.dates()), groups).groupBy("user_id", "exp_group")
+        return with_ctr(users.agg(*sums("likes", "views")))
+
+    def group_days(self, period: Period) -> DataFrame:
+        """Each group's daily metrics. Unlike those from the log, they leave out the events without a user."""
+        return daily_activity(self.read(period.dates()), ["exp_group"])
+
     def upsert(self, batch: str, events: DataFrame) -> list[str]:
         """Add a batch's events to the days of their times, however late they are, and return those days."""
         figures = named(**_COUNTS, last_loaded_at="max(loaded_at)")

@@ -119,6 +119,21 @@ def test_the_backtest_never_sees_the_launch(market_tables):
     assert_same_table(backtest(requests, controls, readings.where(PRE.covers())), backtest(*market_tables))
 
 
+def test_thinning_the_models_stays_close_to_keeping_them_all(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    weather = random.normal(size=DAYS)
+    series = {app: weather + random.normal(0, 0.7, DAYS) for app in range(15)}
+    studies = controlled_studies(*request_tables(spark, series, {app: list(range(5, 15)) for app in range(5)}))
+    thinned = by_key(structural_effects(studies), "request_id")
+    for limit in ("_FEWEST_MODELS", "_MOST_MODELS"):
+        monkeypatch.setattr(f"liftlab.kernels.structural.{limit}", 10**9)
+
+    figures = ("predicted", "predicted_lower", "predicted_upper")
+    for request, exact in by_key(structural_effects(studies), "request_id").items():
+        error = max(abs(thinned[request][figure] - exact[figure]) for figure in figures)
+        assert 0 < error < 0.02 * (exact.predicted_upper - exact.predicted_lower)
+
+
 def test_a_shock_that_controls_share_is_no_effect(spark):
     random, after = np.random.default_rng(4), np.arange(DAYS) >= PRE.days
     weather = random.normal(0, 5, DAYS) + 10 * after

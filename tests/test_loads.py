@@ -5,8 +5,11 @@ from datetime import date, datetime
 import pyarrow.compute as pc
 import pytest
 
+from liftlab.operators.metrics.daily import daily_metrics_by_group
 from liftlab.periods import Period
-from liftlab.plans import impact, loads, loads_sql, metrics_sql, shared_sql
+from liftlab.plans import impact, loads, loads_sql, metrics_sql, shared_sql, splits_sql
+from liftlab.plans.defaults import SPLIT_WEEK, TESTED_GROUPS
+from liftlab.sources.feed import read_events
 from liftlab.stores.daily import DailyMetrics
 from liftlab.stores.loads import loaded_through
 from liftlab.stores.series import SeriesValues
@@ -68,13 +71,17 @@ def test_a_later_run_takes_in_only_what_is_new(spark, damaged_data, tmp_path, jo
     assert_same_table(result, run_sql(damaged_data, STATEMENTS[job]))
 
 
-def test_user_days_record_their_loads(spark, tiny_data, tmp_path):
+def test_user_days_record_their_loads_and_stand_in_for_the_log(spark, tiny_data, tmp_path):
     loads.user_day_upsert(spark, tiny_data, batches=4, output=str(tmp_path))
-    table = UserDays(spark, str(tmp_path)).table
-    assert len(table.applied_batches()) == 4
-    assert loaded_through(table) == pc.max(read_arrow(tiny_data, "feed_actions")["loaded_at"]).as_py()
+    stored = UserDays(spark, str(tmp_path))
+    assert len(stored.table.applied_batches()) == 4
+    assert loaded_through(stored.table) == pc.max(read_arrow(tiny_data, "feed_actions")["loaded_at"]).as_py()
     assert (tmp_path / "user_days" / "day=2024-01-12").is_dir()
 
+    assert_same_table(stored.user_ctr(SPLIT_WEEK, TESTED_GROUPS), run_sql(tiny_data, splits_sql.USER_CTR))
+    from_the_log = daily_metrics_by_group(read_events(spark, tiny_data).dropna(subset="user_id"), SPLIT_WEEK)
+    assert_same_table(stored.group_days(SPLIT_WEEK), from_the_log.drop("mean_user_ctr"))
+
 
 def test_a_late_event_moves_a_post_back_and_removes_its_old_day(spark, tmp_path):
     table = DailyMetrics(spark, str(tmp_path))
