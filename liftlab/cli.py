@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -65,9 +66,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("liftlab", description="Product metrics, experiment checks and campaign impact.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        description = job.__doc__.replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, help="the folder that holds each input table as NAME.parquet")
-        command.add_argument("--output", help="the folder for the job's tables, or for its result under its name")
+        command.add_argument(
+            "--output",
+            required=job.__module__ in (loads.__name__, streams.__name__),
+            help="the folder for the job's tables, or for its result under its name",
+        )
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
         command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark property")
         for choice in _choices(job):
@@ -90,6 +96,8 @@ def main(words: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(words)
     job = JOBS[options.job]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("liftlab").setLevel(logging.INFO)
     try:
         arguments = _arguments(job, vars(options))
         settings = {name: value for name, _, value in (setting.partition("=") for setting in options.conf)}

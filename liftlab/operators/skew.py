@@ -5,6 +5,7 @@ Nothing is broadcast on trust: a side is measured first, or has a fixed bound.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from liftlab.scratch import checkpoint
 from liftlab.session import shuffle_partitions, task_count
 from liftlab.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
+log = logging.getLogger(__name__)
+
 # A key outside the heaviest thousand holds under a thousandth of the rows, and is joined without salt.
 _HEAVY_KEYS = 1000
 _WORD_BYTES = 8
@@ -65,6 +68,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if not heaviest.num_rows:
         return facts.join(lookup, keys, how)
 
+    log.info("salting %d hot values of %s", heaviest.num_rows, ", ".join(keys))
     hot = F.broadcast(spark.createDataFrame(heaviest))
     salt = exprs(salt=f"if(salts IS NULL, 0, pmod(hash(task, {', '.join(facts.columns)}), salts))")
     salted = facts.withColumn("task", F.spark_partition_id()).join(hot, keys, "left").withColumns(salt)

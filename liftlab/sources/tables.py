@@ -7,6 +7,7 @@ create is never written to.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -23,6 +24,9 @@ from liftlab.session import task_count
 from liftlab.sources.files import Location
 from liftlab.sources.schemas import as_ddl
 
+log = logging.getLogger(__name__)
+
+# The scopes of a write, under the names of Spark's partition overwrite modes.
 _WHOLE_TABLE, _NAMED_PARTITIONS = "static", "dynamic"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -98,7 +102,7 @@ class Table:
         attempt = max(map(int, (self.location / "_temporary").names()), default=-1) + 1
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(str(self.location))
-        self._marker("append").touch()
+        self._record("append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows``, which must be unique in ``keys``, that are not stored yet."""
@@ -113,6 +117,7 @@ class Table:
         staged in full before the table is touched, and the next call publishes them if this one stops.
         """
         if self.has_applied(batch):
+            log.info("%s has %s already", self.location, batch)
             return
         if not (self._journal / "applied").has_content():
             self._replace(rewrite(self._read([])), _WHOLE_TABLE, batch)
@@ -135,16 +140,22 @@ class Table:
         return [unquote(name) for name in (self._journal / "applied").names()]
 
     def _publish_staged(self) -> None:
+        """Finish what a stopped run left. A staged folder is complete once it has a marker that names its scope."""
         for name in (self._journal / "staged").names():
             staged, batch = self._journal / "staged" / name, unquote(name.rpartition("-")[0])
             for scope in {_WHOLE_TABLE, _NAMED_PARTITIONS}.intersection(staged.names()):
                 if not self._marker(batch).exists():
+                    log.warning("completing %s of %s, which a stopped run had staged", batch, self.location)
                     self._replace(self._read([staged / "rows"]), scope, batch)
 
     def _replace(self, rows: DataFrame, scope: str, batch: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(str(self.location))
+        self._record(batch)
+
+    def _record(self, batch: str) -> None:
         self._marker(batch).touch()
+        log.info("wrote %s (%s)", self.location, batch)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._claim()
@@ -152,6 +163,7 @@ class Table:
         return (rows if self._in_order else self.gathered(rows)).write.partitionBy(*self._partition_by)
 
     def _claim(self) -> None:
+        """Note that the folder is this table's, before the first write. Overwriting another's would destroy data."""
         claim = self._journal / "created"
         if not claim.exists():
             if self.location.exists():
