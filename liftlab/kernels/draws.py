@@ -34,10 +34,10 @@ def _in_chunks(first: int, last: int, draws_each: int) -> list[np.ndarray]:
 
 
 def subsample_moments(
-    members: pa.StructArray, weight_before: int, total_weight: int, sample_size: int, seed: int, first: int, last: int
+    members: pa.DoubleArray, weight_before: int, total_weight: int, sample_size: int, seed: int, first: int, last: int
 ) -> Iterator[Columns]:
     """Draw ``sample_size`` distinct users per iteration, and give the partial moments of those in this block."""
-    values = members.field("value").to_numpy()
+    values = members.to_numpy()
     one_sample = partial(_generator(seed).choice, total_weight, sample_size, replace=False, shuffle=False)
     for iterations in _in_chunks(first, last, sample_size):
         drawn = np.stack([one_sample() for _ in iterations])

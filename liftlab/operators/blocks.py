@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import exprs, named, over, struct
+from liftlab.functions.expressions import exprs, named, over
 from liftlab.operators.skew import join_lookup, spread
 from liftlab.settings import BLOCK_ROWS
 
@@ -33,17 +33,17 @@ def in_runs(orders: DataFrame, iterations: int, run_length: str, seed: int, iden
     return runs.withColumns(exprs(last=last, seed=f"xxhash64({seed}, {', '.join(identity)}, first)"))
 
 
-def block_tasks(rows: DataFrame, orders: DataFrame, member: Sequence[str], weight: str = "1") -> DataFrame:
+def block_tasks(rows: DataFrame, orders: DataFrame, unit: Sequence[str], member: str, weight: str = "1") -> DataFrame:
     """Deal out one row for every work order and every block of the population that the order names.
 
-    Both inputs have a ``population`` column, and ``rows`` is read more than once. The result has the order's
-    columns and these, of which Spark computes only the ones that are used:
+    Both inputs have a ``population`` column. ``rows``, which ``unit`` tells apart, is read more than once. The result
+    has the order's columns and these, of which Spark computes only the ones that are used:
 
-    * ``members``: the block's rows as a sorted array of ``member`` structs, so input order plays no role;
+    * ``members``: the formula ``member`` of the block's rows as a sorted array, so input order plays no role;
     * ``weight_before`` and ``total_weight``: the summed ``weight`` of the earlier blocks and of all;
     * ``block_weights`` and ``block_number``: that of each block, and this block's place among them from 1.
     """
-    rows = with_block(rows, "population", member, BLOCK_ROWS.of(rows.sparkSession))
+    rows = with_block(rows, "population", unit, BLOCK_ROWS.of(rows.sparkSession))
     blocks = rows.groupBy("population", "block")
     so_far = over(["population"], "block")
     in_all = over(["population"], "block", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
@@ -54,5 +54,5 @@ def block_tasks(rows: DataFrame, orders: DataFrame, member: Sequence[str], weigh
         block_number=f"row_number() {so_far}",
     )
     layout = blocks.agg(*named(weight=f"sum({weight})")).select("population", "block", *places)
-    packed = blocks.agg(*named(members=f"sort_array(collect_list({struct(*member)}))"))
+    packed = blocks.agg(*named(members=f"sort_array(collect_list({member}))"))
     return spread(orders.join(layout, "population").join(packed, ["population", "block"]))

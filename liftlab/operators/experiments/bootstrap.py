@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import CTR
-from liftlab.functions.expressions import literal, named, sums
+from liftlab.functions.expressions import literal, named, struct, sums
 from liftlab.functions.ratios import ratio
 from liftlab.kernels.draws import RESAMPLED_TOTALS, draw, resampled_totals
 from liftlab.operators.blocks import block_tasks, in_runs
@@ -29,7 +29,7 @@ def pooled_ctr_intervals(values: DataFrame, resamples: int = 10_000, alpha: floa
 
     large_enough = groups.where(f"users >= {_FEWEST_USERS}").select("population")
     orders = in_runs(large_enough, resamples, str(_RESAMPLES_PER_RUN), seed, ["population"])
-    tasks = block_tasks(kinds, orders, ["likes", "views", "users"], weight="users")
+    tasks = block_tasks(kinds, orders, ["likes", "views"], struct("likes", "views", "users"), weight="users")
     parts = draw(tasks, resampled_totals, RESAMPLED_TOTALS, keep=["population"])
     totals = parts.groupBy("population", "iteration").agg(*sums("likes", "views"))
     ends = literal([alpha / 2, 1 - alpha / 2])

@@ -89,7 +89,7 @@ def subsamples(
     values = checkpoint(values.select(*by, "exp_group", "user_id", *named(value=f"double({value})")))
     comparisons = checkpoint(_comparisons(values, design, groups, by))
     users = values.where("value IS NOT NULL").select(*named(population=struct(*by, "exp_group")), "user_id", "value")
-    tasks = block_tasks(users, _work_orders(comparisons, design, by), ["user_id", "value"])
+    tasks = block_tasks(users, _work_orders(comparisons, design, by), unit=["user_id"], member="value")
     parts = draw(tasks, subsample_moments, PARTIAL_MOMENTS, keep=["comparison", "side"])
     moments = named(**merged_moments("side", "a"), **merged_moments("side", "b"))
     return parts.unionByName(comparisons, allowMissingColumns=True).groupBy("comparison", "iteration").agg(*moments)
