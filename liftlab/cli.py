@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from liftlab.periods import Period
 from liftlab.plans import experiments, impact, loads, metrics, splits, streams
+from liftlab.plans.output import output_folder
 from liftlab.session import build_session
 from liftlab.sources.tables import publish
 
@@ -101,9 +102,10 @@ def main(words: Sequence[str] | None = None) -> None:
     try:
         arguments = _arguments(job, vars(options))
         settings = {name: value for name, _, value in (setting.partition("=") for setting in options.conf)}
-        result = job(build_session(f"liftlab {options.job}", settings), options.data, **arguments)
+        spark = build_session(f"liftlab {options.job}", settings)
+        result = job(spark, options.data, **arguments)
         if options.output and "output" not in arguments:
-            result = publish(options.output, {options.job: result})[options.job]
+            result = publish(output_folder(spark, options.output, "results"), {options.job: result})[options.job]
     except (ValueError, FileExistsError, AnalysisException) as refusal:
         parser.exit(2, f"liftlab {options.job}: {refusal}\n")
     if options.show:

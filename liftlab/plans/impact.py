@@ -15,7 +15,7 @@ from liftlab.operators.impact.studies import as_studies, histories
 from liftlab.operators.metrics.daily import daily_metrics
 from liftlab.periods import Period, StudyPeriods
 from liftlab.plans.defaults import CAMPAIGN_START, CAMPAIGN_STUDY, QUIET_STARTS
-from liftlab.scratch import output_folder
+from liftlab.plans.output import output_folder
 from liftlab.sources.feed import read_events, read_table
 from liftlab.sources.readings import SERIES_KEYS, daily_values, daily_values_of_all_series
 from liftlab.sources.tables import publish
@@ -57,7 +57,8 @@ def campaign_impact_study(
     ``report`` and ``verdicts``, which is also returned.
     """
     tables = campaign.campaign_study(read_events(spark, data), metrics, periods, model)
-    return publish(output_folder(spark, output), tables)["verdicts"]
+    folder = output_folder(spark, output, "campaign_impact_study")
+    return publish(folder, tables)["verdicts"]
 
 
 def impact_report(
@@ -156,7 +157,8 @@ def impact_request_batch(
     spark: SparkSession, data: str, model: LocalLevel = LocalLevel(), output: str | None = None
 ) -> DataFrame:
     """Answer or reject every impact request that has no answer yet, and return the table ``request_results``."""
-    results = RequestResults(spark, output_folder(spark, output))
+    folder = output_folder(spark, output, "impact_request_batch", model)
+    results = RequestResults(spark, folder)
     results.work_off(read_table(spark, data, "impact_requests"), read_table(spark, data, "metric_readings"), model)
     return results.read()
 

@@ -13,7 +13,7 @@ from liftlab.operators.metrics.daily import daily_history
 from liftlab.operators.metrics.sketches import daily_user_sketches, rolling_users
 from liftlab.periods import Period
 from liftlab.plans.defaults import FIRST_STORED_AT, REPORTED_DAYS, SPLIT_WEEK, TESTED_GROUPS
-from liftlab.scratch import output_folder
+from liftlab.plans.output import output_folder
 from liftlab.sources.event_log import dated_events, in_groups
 from liftlab.sources.feed import read_events, read_table
 from liftlab.sources.schemas import EVENT_COLUMNS
@@ -24,9 +24,9 @@ from liftlab.stores.series import SeriesValues
 from liftlab.stores.user_days import UserDays
 
 
-def _replace_days(days: DataFrame, period: Period | None, output: str | None, name: str) -> DataFrame:
+def _replace_days(days: DataFrame, period: Period | None, folder: str, name: str) -> DataFrame:
     """Store one row per day in place of the table's rows of ``period``, or of all its rows, and read it back."""
-    table = Table(days.sparkSession, output_folder(days.sparkSession, output), name, dict(days.dtypes))
+    table = Table(days.sparkSession, folder, name, dict(days.dtypes))
     table.overwrite_where(period.covers() if period else "true", days)
     return table.read()
 
@@ -41,21 +41,24 @@ def event_log_extract(
     """Write the groups' events of a period to ``event_extract``, a folder per group, replacing an earlier extract."""
     events = in_groups(dated_events(read_events(spark, data), period), groups)
     rows = events.select(*EVENT_COLUMNS, "day", *named(is_like=IS_LIKE, is_view=IS_VIEW))
-    table = Table(spark, output_folder(spark, output), "event_extract", dict(rows.dtypes), ["exp_group"], in_order=True)
+    folder = output_folder(spark, output, "event_log_extract")
+    table = Table(spark, folder, "event_extract", dict(rows.dtypes), ["exp_group"], in_order=True)
     table.overwrite(rows)
     return table.read()
 
 
 def load_action_lines(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load valid export lines into ``line_events``, and the others with their text into ``quarantined_lines``."""
-    lines = LoadedLines(spark, output_folder(spark, output))
+    folder = output_folder(spark, output, "load_action_lines")
+    lines = LoadedLines(spark, folder)
     lines.load(read_table(spark, data, "action_lines"))
     return lines.read()
 
 
 def merge_action_lines(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Merge a second collector's events into ``merged_log``, a copy of the log, without adding any twice."""
-    log = MergedLog(spark, output_folder(spark, output))
+    folder = output_folder(spark, output, "merge_action_lines")
+    log = MergedLog(spark, folder)
     log.start_from(read_table(spark, data, "feed_actions"))
     return log.merge(read_table(spark, data, "action_lines"))
 
@@ -64,7 +67,8 @@ def daily_metrics_backfill(
     spark: SparkSession, data: str, period: Period | None = None, output: str | None = None
 ) -> DataFrame:
     """Write ``daily_history`` for the log's whole history, or write the days of one period anew."""
-    return _replace_days(daily_history(read_events(spark, data), period), period, output, "daily_history")
+    folder = output_folder(spark, output, "daily_metrics_backfill")
+    return _replace_days(daily_history(read_events(spark, data), period), period, folder, "daily_history")
 
 
 def daily_metrics_upsert(
@@ -79,7 +83,8 @@ def daily_metrics_upsert(
     A new table is first built from the loads before ``first_stored_at``; all later ones are the increment.
     """
     events = read_table(spark, data, "feed_actions")
-    table = DailyMetrics(spark, output_folder(spark, output), period)
+    folder = output_folder(spark, output, "daily_metrics_upsert", period)
+    table = DailyMetrics(spark, folder, period)
     table.catch_up(events.where(f"loaded_at < {literal(first_stored_at)}"))
     increment = events.where(f"loaded_at >= {literal(first_stored_at)}")
     if increment.isEmpty():
@@ -91,14 +96,16 @@ def daily_metrics_upsert(
 
 def user_day_upsert(spark: SparkSession, data: str, batches: int = 3, output: str | None = None) -> DataFrame:
     """Bring ``user_days``, the table of each user's daily counts, up to date with the loads it lacks."""
-    table = UserDays(spark, output_folder(spark, output))
+    folder = output_folder(spark, output, "user_day_upsert")
+    table = UserDays(spark, folder)
     table.catch_up(read_table(spark, data, "feed_actions"), batches)
     return table.read()
 
 
 def metric_series_upsert(spark: SparkSession, data: str, batches: int = 3, output: str | None = None) -> DataFrame:
     """Bring ``series_values`` up to date with late and revised readings, and quarantine the unusable ones."""
-    table = SeriesValues(spark, output_folder(spark, output))
+    folder = output_folder(spark, output, "metric_series_upsert")
+    table = SeriesValues(spark, folder)
     table.catch_up(read_table(spark, data, "metric_readings"), batches)
     return table.read()
 
@@ -115,4 +122,5 @@ def approx_active_users(
     With ``period``, only its days are summarised anew and the stored summaries serve for the rest.
     """
     sketches = daily_user_sketches(read_events(spark, data), period)
-    return rolling_users(_replace_days(sketches, period, output, "user_sketches"), windows)
+    folder = output_folder(spark, output, "approx_active_users")
+    return rolling_users(_replace_days(sketches, period, folder, "user_sketches"), windows)

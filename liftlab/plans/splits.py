@@ -21,7 +21,7 @@ from liftlab.operators.experiments.resampling import Resampling
 from liftlab.operators.metrics import series, sketches, users
 from liftlab.periods import Period
 from liftlab.plans.defaults import SPLIT_WEEK, TESTED_GROUPS
-from liftlab.scratch import output_folder
+from liftlab.plans.output import output_folder
 from liftlab.sources.feed import read_events, read_table
 from liftlab.sources.tables import publish
 
@@ -42,7 +42,8 @@ def aa_split_check(
     ``verdict``, which is also returned.
     """
     tables = split_study.split_study(read_events(spark, data), period, groups, design)
-    return publish(output_folder(spark, output), tables)["verdict"]
+    folder = output_folder(spark, output, "aa_split_check")
+    return publish(folder, tables)["verdict"]
 
 
 def user_ctr(

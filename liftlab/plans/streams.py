@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.periods import Period
 from liftlab.plans.defaults import CAMPAIGN_STUDY, TESTED_GROUPS
-from liftlab.scratch import output_folder
+from liftlab.plans.output import output_folder
 from liftlab.sources.feed import stream_table
 from liftlab.streaming import alerts, days, deliveries, entities, hours
 from liftlab.streaming.runner import Pace
@@ -20,17 +20,20 @@ def _events(spark: SparkSession, data: str, pace: Pace) -> DataFrame:
 
 def stream_daily_metrics(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Keep the seven daily metrics current, however late a row comes."""
-    return days.keep_daily_metrics(_events(spark, data, pace), output_folder(spark, output), pace)
+    folder = output_folder(spark, output, "stream_daily_metrics")
+    return days.keep_daily_metrics(_events(spark, data, pace), folder, pace)
 
 
 def stream_user_ctr(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Keep every user's running likes, views and click-through rate current."""
-    return entities.keep_user_ctr(_events(spark, data, pace), output_folder(spark, output), pace)
+    folder = output_folder(spark, output, "stream_user_ctr")
+    return entities.keep_user_ctr(_events(spark, data, pace), folder, pace)
 
 
 def stream_post_first_seen(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Register posts as they appear, and correct a post's first time when an earlier event comes late."""
-    return entities.keep_post_first_seen(_events(spark, data, pace), output_folder(spark, output), pace)
+    folder = output_folder(spark, output, "stream_post_first_seen")
+    return entities.keep_post_first_seen(_events(spark, data, pace), folder, pace)
 
 
 def stream_split_monitor(
@@ -41,14 +44,16 @@ def stream_split_monitor(
     output: str | None = None,
 ) -> DataFrame:
     """Watch two groups' balance and their difference in click-through rate day by day."""
-    return days.keep_split_checks(_events(spark, data, pace), groups, output_folder(spark, output), pace)
+    folder = output_folder(spark, output, "stream_split_monitor", *groups)
+    return days.keep_split_checks(_events(spark, data, pace), groups, folder, pace)
 
 
 def stream_hourly_activity(
     spark: SparkSession, data: str, open_hours: int = 25, pace: Pace = Pace(), output: str | None = None
 ) -> DataFrame:
     """Follow users, likes and views hour by hour, setting aside the rows that come after their hour has closed."""
-    return hours.keep_hourly_activity(_events(spark, data, pace), output_folder(spark, output), pace, open_hours)
+    folder = output_folder(spark, output, "stream_hourly_activity", open_hours)
+    return hours.keep_hourly_activity(_events(spark, data, pace), folder, pace, open_hours)
 
 
 def stream_load_action_lines(
@@ -56,7 +61,8 @@ def stream_load_action_lines(
 ) -> DataFrame:
     """Load export files into an event table as they arrive, skipping files that are delivered again."""
     lines = stream_table(spark, data, "action_lines", pace.files_per_batch)
-    return deliveries.load_deliveries(lines, output_folder(spark, output), pace)
+    folder = output_folder(spark, output, "stream_load_action_lines")
+    return deliveries.load_deliveries(lines, folder, pace)
 
 
 def stream_series_alerts(
@@ -69,4 +75,5 @@ def stream_series_alerts(
 ) -> DataFrame:
     """Raise and withdraw alerts as arriving readings leave a series' earlier range."""
     readings = stream_table(spark, data, "metric_readings", pace.files_per_batch)
-    return alerts.keep_series_alerts(readings, baseline, output_folder(spark, output), pace, threshold)
+    folder = output_folder(spark, output, "stream_series_alerts", baseline, float(threshold))
+    return alerts.keep_series_alerts(readings, baseline, folder, pace, threshold)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from functools import cache
 from weakref import WeakSet
 
@@ -41,11 +40,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job writes its tables: the ``chosen`` folder, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and keep them in the shared folder for everything that reads them later.
 

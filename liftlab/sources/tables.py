@@ -84,7 +84,7 @@ class Table:
 
     def overwrite_where(self, condition: str, rows: DataFrame) -> None:
         """Replace the stored rows that meet ``condition`` by ``rows``. This rewrites the table, so keep it small."""
-        self.apply(uuid.uuid4().hex, lambda stored: stored.where(f"NOT ({condition})").unionByName(rows))
+        self.apply(uuid.uuid4().hex, lambda stored: stored.where(f"({condition}) IS NOT TRUE").unionByName(rows))
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys the table lacks. Null equals null."""

@@ -125,6 +125,14 @@ def test_a_backfill_of_some_days_replaces_only_those(spark, tmp_path):
     assert_rows(result.selectExpr("day(day)", "views", "total_posts"), [(1, 1, 1), (2, 5, 2), (4, 1, 4)])
 
 
+def test_a_folder_is_refused_to_another_job_or_to_other_terms(spark, empty_data, tmp_path):
+    loads.daily_metrics_upsert(spark, empty_data, output=str(tmp_path))
+    with pytest.raises(FileExistsError, match="2023-12-29..2024-02-01"):
+        loads.daily_metrics_upsert(spark, empty_data, SPLIT_WEEK, output=str(tmp_path))
+    with pytest.raises(FileExistsError, match="daily_metrics_upsert"):
+        loads.user_day_upsert(spark, empty_data, output=str(tmp_path))
+
+
 def test_a_new_extract_replaces_the_old_one(spark, tiny_data, tmp_path):
     for groups in ([2, 3], [1, 3]):
         extract = loads.event_log_extract(spark, tiny_data, groups=groups, output=str(tmp_path))

@@ -7,7 +7,8 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from liftlab.scratch import checkpoint, output_folder, shared_folder
+from liftlab.plans.output import output_folder
+from liftlab.scratch import checkpoint, shared_folder
 from liftlab.sources.tables import KeyedTable, Table, publish
 from tests.support import assert_rows, run_through_stops
 
@@ -100,7 +101,7 @@ def test_scratch_space_follows_the_session_setting(spark, tmp_path):
     spark.sparkContext.setCheckpointDir(str(tmp_path))
     kept = checkpoint(spark.range(3))
     assert list(Path(configured).glob("*/rdd-*/part-*")) and not list(tmp_path.glob("*/rdd-*"))
-    assert configured in output_folder(spark, None) and checkpoint(kept) is kept
+    assert configured in output_folder(spark, None, "job") and checkpoint(kept) is kept
 
 
 def test_a_cluster_must_name_its_shared_folder():
