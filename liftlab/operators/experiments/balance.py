@@ -41,8 +41,8 @@ def segment_balance(
     """Per attribute, Pearson's test of whether two groups have the same mix, and the largest gap between shares."""
     sizes = side_sizes(groups)
     segments = one_row_each({"attribute": literal(name), "segment": name} for name in attributes)
-    cells = with_profile(values, profiles, attributes).select("exp_group", segments).groupBy("attribute", "segment")
-    cells = checkpoint(cells.agg(*named(a=sizes["users_a"], b=sizes["users_b"])).where("a + b > 0"))
+    members = with_profile(in_groups(values, groups), profiles, attributes).select("exp_group", segments)
+    cells = checkpoint(members.groupBy("attribute", "segment").agg(*named(a=sizes["users_a"], b=sizes["users_b"])))
     [(all_a, all_b)] = cells.where(f"attribute = {literal(attributes[0])}").selectExpr("sum(a)", "sum(b)").collect()
 
     # A free-text attribute can have any number of segments, so the statistic is put as one sum over them.

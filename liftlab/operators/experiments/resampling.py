@@ -118,7 +118,10 @@ def significant_pct(alpha: float) -> str:
 
 
 def split_verdicts(tests: DataFrame, design: Resampling, **more: str) -> DataFrame:
-    """One row per comparison of :func:`aa_tests`: ``significant_pct``, ``split_ok`` and ``more`` aggregates."""
+    """One row per comparison of :func:`aa_tests`: ``significant_pct``, ``split_ok`` and ``more`` aggregates.
+
+    Both are null for groups too small to be sampled.
+    """
     share = significant_pct(design.alpha)
     figures = {"significant_pct": share, "split_ok": f"{share} <= {literal(design.tolerated_pct)}", **more}
     return tests.groupBy("comparison").agg(*named(**figures)).select("comparison.*", *figures)

@@ -14,26 +14,25 @@ from liftlab.streaming import alerts, days, deliveries, entities, hours
 from liftlab.streaming.runner import Pace
 
 
-def _events(spark: SparkSession, data: str, pace: Pace) -> DataFrame:
-    return stream_table(spark, data, "feed_actions", pace.files_per_batch)
-
-
 def stream_daily_metrics(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Keep the seven daily metrics current, however late a row comes."""
+    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
     folder = output_folder(spark, output, "stream_daily_metrics")
-    return days.keep_daily_metrics(_events(spark, data, pace), folder, pace)
+    return days.keep_daily_metrics(events, folder, pace)
 
 
 def stream_user_ctr(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Keep every user's running likes, views and click-through rate current."""
+    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
     folder = output_folder(spark, output, "stream_user_ctr")
-    return entities.keep_user_ctr(_events(spark, data, pace), folder, pace)
+    return entities.keep_user_ctr(events, folder, pace)
 
 
 def stream_post_first_seen(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Register posts as they appear, and correct a post's first time when an earlier event comes late."""
+    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
     folder = output_folder(spark, output, "stream_post_first_seen")
-    return entities.keep_post_first_seen(_events(spark, data, pace), folder, pace)
+    return entities.keep_post_first_seen(events, folder, pace)
 
 
 def stream_split_monitor(
@@ -44,16 +43,18 @@ def stream_split_monitor(
     output: str | None = None,
 ) -> DataFrame:
     """Watch two groups' balance and their difference in click-through rate day by day."""
+    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
     folder = output_folder(spark, output, "stream_split_monitor", *groups)
-    return days.keep_split_checks(_events(spark, data, pace), groups, folder, pace)
+    return days.keep_split_checks(events, groups, folder, pace)
 
 
 def stream_hourly_activity(
     spark: SparkSession, data: str, open_hours: int = 25, pace: Pace = Pace(), output: str | None = None
 ) -> DataFrame:
     """Follow users, likes and views hour by hour, setting aside the rows that come after their hour has closed."""
+    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
     folder = output_folder(spark, output, "stream_hourly_activity", open_hours)
-    return hours.keep_hourly_activity(_events(spark, data, pace), folder, pace, open_hours)
+    return hours.keep_hourly_activity(events, folder, pace, open_hours)
 
 
 def stream_load_action_lines(

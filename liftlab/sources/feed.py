@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.sources.event_log import event_log
@@ -19,8 +20,18 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     return event_log(spark.read.parquet(f"{folder}/feed_actions.parquet"))
 
 
+def _check_files_so_far(spark: SparkSession, folder: str, name: str) -> None:
+    """Under a declared schema a missing column would quietly be read as nulls. A folder without files yet is fine."""
+    try:
+        read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream with its declared schema, oldest files first, picking up new ones as they land."""
+    _check_files_so_far(spark, folder, name)
     path = f"{folder}/{name}.parquet"
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that only it matches.

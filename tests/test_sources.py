@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from liftlab.operators.metrics.daily import daily_metrics
-from liftlab.plans import loads, metrics, metrics_sql
+from liftlab.plans import loads, metrics, metrics_sql, streams
 from liftlab.sources.event_log import event_log
 from liftlab.sources.export_lines import parse_lines
 from liftlab.sources.feed import read_events
@@ -49,13 +49,19 @@ def test_lines_are_parsed_strictly(spark):
 def test_every_fault_of_a_log_is_named_before_anything_is_written(spark, tiny_data, tmp_path):
     faulty = read_events(spark, tiny_data).selectExpr("string(user_id)", "action", "time", "exp_group")
     faulty.write.parquet(str(tmp_path / "feed_actions.parquet"))
-    with pytest.raises(SchemaError, match="user_id is string instead of bigint; post_id is missing"):
-        loads.event_log_extract(spark, str(tmp_path), output=str(tmp_path / "out"))
+    for job in (loads.event_log_extract, streams.stream_user_ctr):
+        with pytest.raises(SchemaError, match="user_id is string instead of bigint; post_id is missing"):
+            job(spark, str(tmp_path), output=str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
     with pytest.raises(SchemaError):
         daily_metrics(faulty)
 
 
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "feed_actions.parquet").mkdir()
+    assert streams.stream_daily_metrics(spark, str(tmp_path)).isEmpty()
+
+
 def test_zoned_times_are_dated_in_the_chosen_zone(spark):
     events = frame(spark, "feed_actions", [(1, 1, "view")]).drop("time")
     events = events.selectExpr("*", "TIMESTAMP '2024-01-01 22:30:00Z' AS time")
