@@ -19,9 +19,11 @@ from liftlab.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 log = logging.getLogger(__name__)
 
-# A key outside the heaviest thousand holds under a thousandth of the rows, and is joined without salt.
-_HEAVY_KEYS = 1000
 _WORD_BYTES = 8
+# However many keys are hot, their salt counts are broadcast in this many slots. Keys that share one are salted alike.
+_SALT_SLOTS = 1 << 20
+# A key bitmap has pages of 64 words of 64 bits, so 8 MB in all.
+_BITMAP_PAGES = 1 << 14
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -32,7 +34,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, which this reads once, measure small enough to be broadcast."""
     growing = (StringType, BinaryType, ArrayType, MapType, StructType)
     variable = [field.name for field in rows.schema if isinstance(field.dataType, growing)]
     width = str(_WORD_BYTES * (len(rows.columns) + 1))
@@ -42,6 +45,12 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return size <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
+def _fingerprint(keys: Sequence[str], typed_as: DataFrame) -> str:
+    """A hash of the keys that is the same in any table, even one that holds them in other types than ``typed_as``."""
+    kinds = dict(typed_as.dtypes)
+    return "xxhash64(" + ", ".join(f"CAST({key} AS {kinds[key]})" for key in keys) + ")"
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table that may have hot keys to a lookup with a few rows per key.
 
@@ -49,42 +58,75 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     a larger one goes through :func:`salted_join`.
     """
     lookup = checkpoint(lookup)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
 
+def join_rare(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`join_lookup` for a lookup that matches few of the facts.
+
+    The facts are read once whatever the lookup's size, and only those that pass its key filter are kept and shuffled.
+    """
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys))
+    return salted_join(checkpoint(narrowed_to(facts, lookup, keys)), lookup, keys)
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffled inner, left, semi or anti join that splits each hot key of ``facts`` over many tasks.
+    """A shuffled inner, left, semi or anti join that splits every hot key of ``facts`` over many tasks.
 
     Only the hot keys' lookup rows are copied. A fact's salt is a hash of its columns and of the number of the task
     that read it, which also separates exact copies of a row and comes out the same when a lost task is run again.
     """
     spark, keys = facts.sparkSession, list(keys)
     rows_per_task = ROWS_PER_TASK.of(spark)
+    slot = f"pmod({_fingerprint(keys, facts)}, {_SALT_SLOTS})"
     counts = facts.groupBy(*keys).count().where(f"count > {rows_per_task}")
-    salts = named(salts=f"int(least(ceil(count / {rows_per_task}), {shuffle_partitions(spark)}))")
-    heaviest = counts.orderBy(F.desc("count"), *keys).limit(_HEAVY_KEYS).select(*keys, *salts).toArrow()
-    if not heaviest.num_rows:
+    salts = named(salts=f"int(least(ceil(max(count) / {rows_per_task}), {shuffle_partitions(spark)}))")
+    hot = checkpoint(counts.groupBy(*named(salt_slot=slot)).agg(*salts))
+    if hot.isEmpty():
         return facts.join(lookup, keys, how)
 
-    log.info("salting %d hot values of %s", heaviest.num_rows, ", ".join(keys))
-    hot = F.broadcast(spark.createDataFrame(heaviest))
-    salt = exprs(salt=f"if(salts IS NULL, 0, pmod(hash(task, {', '.join(facts.columns)}), salts))")
-    salted = facts.withColumn("task", F.spark_partition_id()).join(hot, keys, "left").withColumns(salt)
-    copies = lookup.join(hot, keys, "left").withColumns(exprs(salt="explode(sequence(0, coalesce(salts, 1) - 1))"))
-    return salted.drop("task", "salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        counted = rows.join(F.broadcast(hot), F.expr(f"{slot} = salt_slot"), "left")
+        return counted.withColumns(exprs(salt=salt)).drop("salt_slot", "salts")
+
+    log.info("salting the hot values of %s", ", ".join(keys))
+    hashable = ", ".join(name for name, kind in facts.dtypes if "map<" not in kind)
+    numbered = facts.withColumn("task", F.spark_partition_id())
+    salted = with_salt(numbered, f"if(salts IS NULL, 0, pmod(hash(task, {hashable}), salts))").drop("task")
+    copies = with_salt(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def _bitmap_place(fingerprint: str) -> tuple[str, str, str]:
+    """The page, the word within it, and the mask of a fingerprint's bit."""
+    return (
+        f"(shiftright({fingerprint}, 12) & {_BITMAP_PAGES - 1})",
+        f"int(shiftright({fingerprint}, 6) & 63)",
+        f"shiftleft(1L, int({fingerprint} & 63))",
+    )
+
+
+def _bitmap(fingerprints: DataFrame) -> DataFrame:
+    page, word, mask = _bitmap_place("wanted_fingerprint")
+    words = fingerprints.groupBy(*named(wanted_page=page, word=word)).agg(*named(bits=f"bit_or({mask})"))
+    pages = words.groupBy("wanted_page").agg(*named(words="map_from_entries(collect_list(struct(word, bits)))"))
+    return pages.select("wanted_page", *named(wanted_bits="transform(sequence(0, 63), at -> coalesce(words[at], 0L))"))
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a later shuffle the rows whose keys ``wanted`` lacks, if its keys are few enough to broadcast.
+    """Spare a later shuffle the rows whose keys ``wanted``, which is read twice, lacks.
 
-    This is only a saving. Every matching row stays, null matching null, and others may stay too.
+    The set of the wanted keys' hashes is broadcast if it measures small, and otherwise a bitmap of them that has a
+    fixed size. This is only a saving: every matching row stays, null matching null, and others may stay too.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    kinds = dict(rows.dtypes)
-    same_types = wanted.select(*named(**{key: f"CAST({key} AS {kinds[key]})" for key in keys}))
-    fingerprints = same_types.select(*named(wanted_fingerprint=fingerprint))
-    if not _fits_broadcast(fingerprints):
-        return rows
-    return rows.join(F.broadcast(fingerprints), F.expr(f"{fingerprint} = wanted_fingerprint"), "semi")
+    fingerprint = _fingerprint(keys, rows)
+    fingerprints = wanted.select(*named(wanted_fingerprint=fingerprint))
+    if fits_broadcast(fingerprints):
+        return rows.join(F.broadcast(fingerprints), F.expr(f"{fingerprint} = wanted_fingerprint"), "semi")
+    page, word, mask = _bitmap_place(fingerprint)
+    marked = F.expr(f"{page} = wanted_page AND (wanted_bits[{word}] & {mask}) != 0")
+    return rows.join(F.broadcast(_bitmap(fingerprints)), marked, "semi")
