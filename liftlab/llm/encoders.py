@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from liftlab.llm.kernels.arrays import offsets_of, ranges
-
 # The preparation of a tokenizer that lower-cases, drops white space, and encodes runs of letters by themselves.
 _WORDWISE = {
     "normalizer": {
@@ -35,13 +33,12 @@ _WORDWISE = {
         ],
     },
 }
-# Latin letters, and perhaps the punctuation that ends a clause.
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
+# Letters that such a tokenizer prepares one by one, and the marks that may follow them at the end of a clause.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _CLAUSE_ENDS = ".,;:!?"
 
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_LENGTH = 40
-_ENCODED_AT_ONCE = 2048
 
 
 class Encoder:
@@ -52,58 +49,57 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
 
-    def _encoded(self, texts: list[str]) -> list[list[int]]:
-        portions = (texts[first : first + _ENCODED_AT_ONCE] for first in range(0, len(texts), _ENCODED_AT_ONCE))
-        encode = self._tokenizer.encode_batch_fast
-        return [encoding.ids for portion in portions for encoding in encode(portion, add_special_tokens=False)]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _packed(self, texts: pa.Array) -> list[bytes]:
+        return list(map(self._ids, texts.to_pylist()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and how many each text has."""
-        lists = self._encoded(texts.to_pylist())
-        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+        packed = self._packed(texts)
+        ids = np.frombuffer(b"".join(packed), np.uint32)
+        return ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize
 
 
 class WordEncoder(Encoder):
     """Gives the same ids several times faster, for a tokenizer in which a word's ids do not depend on its neighbours.
 
-    The tokenizer sees each distinct word once, and a bounded number of words are remembered from call to call.
+    The tokenizer sees each distinct word once, and a bounded number of words are remembered from call to call. A word
+    of plain letters goes straight to the tokenizer's model, since preparing it would cost more than encoding it.
     """
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._prepared = {ord(letter): split(normalise(letter))[0][0] for letter in _PLAIN_LETTERS}
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
 
-    def _of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        ids, counts = super().encode(pa.array([words[place] for place in missing], pa.string()))
-        data, bounds = ids.tobytes(), (offsets_of(counts) * ids.itemsize).tolist()
-        for place, start, end in zip(missing, bounds, bounds[1:]):
-            found[place] = data[start:end]
-        room = missing[: _REMEMBERED_WORDS - len(self._known)]
-        self._known.update((words[place], found[place]) for place in room if len(words[place]) <= _REMEMBERED_LENGTH)
-        return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64) // ids.itemsize
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts in one array, and how many each text has."""
+    def _learn(self, word: str) -> bytes:
+        if word.strip(_PLAIN_LETTERS):
+            ids = self._ids(word)
+        else:
+            ids = array("I", [token.id for token in self._merge(word.translate(self._prepared))]).tobytes()
+        if len(self._known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+            self._known[word] = ids
+        return ids
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        distinct, known = words.dictionary_encode(), self._known.get
+        found = [known(word) or self._learn(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(found, pa.binary()).take(distinct.indices)
+
+    def _packed(self, texts: pa.Array) -> list[bytes]:
         by_text = pc.ascii_split_whitespace(texts)
         words = by_text.flatten().dictionary_encode()
 
-        # "Word," and "word." need the same two entries as "word" and the marks alone.
-        plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
-        stems = pc.ascii_rtrim(words.dictionary, _CLAUSE_ENDS)
-        heads = pc.if_else(plain, pc.ascii_lower(stems), words.dictionary)
-        tails = pc.if_else(plain, pc.replace_substring_regex(words.dictionary, f"^[^{_CLAUSE_ENDS}]+", ""), "")
-        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
-
-        ids, counts = self._of_words(parts.dictionary.to_pylist())
-        for chosen, bounds in (
-            (parts.indices.to_numpy().reshape(2, -1).T.ravel(), np.arange(0, len(parts) + 1, 2)),
-            (words.indices.to_numpy(), by_text.offsets.to_numpy()),
-        ):
-            sizes = counts[chosen]
-            ids, counts = ids[ranges(offsets_of(counts)[chosen], sizes)], np.diff(offsets_of(sizes)[bounds])
-        return ids, counts
+        # "Word," and "word." need no other entries than "word" and the marks alone.
+        plain = pc.match_substring_regex(words.dictionary, f"^[{_PLAIN_LETTERS}]+[{_CLAUSE_ENDS}]*$")
+        heads = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words.dictionary, _CLAUSE_ENDS)), words.dictionary)
+        tails = pc.if_else(plain, pc.utf8_ltrim(words.dictionary, _PLAIN_LETTERS), "")
+        ids = pc.binary_join_element_wise(self._of_words(heads), self._of_words(tails), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, ids.take(words.indices)), b"").to_pylist()
 
 
 def encoder_for(definition: str) -> Encoder:
