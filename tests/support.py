@@ -13,7 +13,8 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from liftlab.sources.files import Location
 from liftlab.sources.schemas import TABLE_COLUMNS
@@ -58,6 +59,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_checkpoints_and_writes() -> Iterator[list[str]]:
+    """Collect the plans of everything that is checkpointed or written meanwhile."""
+    plans = []
+
+    def recording(method, rows_of):
+        def record(self, *arguments):
+            plans.append(plan_of(rows_of(self)))
+            return method(self, *arguments)
+
+        return record
+
+    with (
+        patch.object(ClassicFrame, "checkpoint", recording(ClassicFrame.checkpoint, lambda rows: rows)),
+        patch.object(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df)),
+    ):
+        yield plans
+
+
 def run_through_stops(job: Callable[[], DataFrame], stops: int = 8) -> DataFrame:
     """Run a job until it succeeds, stopping it once between each of its first writes and the record of that write."""
     touch, passed = Location.touch, set()
@@ -121,6 +141,18 @@ def add_file(folder: Path | str, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, table / f"part-{len(list(table.iterdir())):03}.parquet")
 
 
+def data_folder(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Add a file of rows to each named table of a data folder."""
+    for name, rows in tables.items():
+        add_file(folder, name, arrow_table(name, rows))
+    return str(folder)
+
+
+def files_under(folder: Path) -> set[Path]:
+    """The data files of the tables in an output folder. Spark gives every file that it writes a new name."""
+    return {path.relative_to(folder) for path in folder.glob("[!_]*/**/*.parquet")}
+
+
 def read_arrow(folder: Path | str, name: str) -> pa.Table:
     """The columns of a table that the jobs use."""
     return pq.read_table(Path(folder, f"{name}.parquet"), columns=list(TABLE_COLUMNS[name]))
