@@ -31,6 +31,8 @@ class Kind(NamedTuple):
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
+_PHRASE_NAMES = r"pass(?:word|wd|phrase)?|pwd|\bpin|secret|token"
+_USER_NAMES = "user(?:_?name|_?id)?|login|account|(?:client|key)_?id"
 _BASE64 = "[A-Za-z0-9+/_-]"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
 
@@ -39,10 +41,10 @@ KINDS = (
     Kind("assign", "secret", True, rf"(?i:password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)", 6),
     Kind("access", "identifier", True, "(AKIA[A-Z0-9]{16,})"),
     Kind("hex", "secret", True, "([0-9a-f]{24,})"),
-    Kind("phrase", "secret", False, rf"""(?i:pass(?:word|wd|phrase)?|pwd|\bpin|secret|token){_IS_SET_TO}([^\s"',;]+)"""),
+    Kind("phrase", "secret", False, rf"""(?i:{_PHRASE_NAMES}){_IS_SET_TO}([^\s"',;]+)"""),
     Kind("blob", "secret", False, rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[0-9])({_BASE64}+=*)"),
     Kind("url_password", "secret", False, r"://[^\s/:@]*:([^\s/@]+)(?=@)"),
-    Kind("user", "identifier", False, rf"(?i:user(?:_?name|_?id)?|login|account|(?:client|key)_?id){_IS_SET_TO}([\w.@+-]+)"),
+    Kind("user", "identifier", False, rf"(?i:{_USER_NAMES}){_IS_SET_TO}([\w.@+-]+)"),
     Kind("url_user", "identifier", False, r"://([^\s/:@]+)(?=:[^\s/@]+@)"),
     Kind("url_host", "endpoint", False, rf"://(?:[^\s/@]*@)?({_HOST})"),
     Kind("host", "endpoint", False, rf"(?i:host(?:name)?|server|endpoint){_IS_SET_TO}(?![A-Za-z]+://)({_HOST})"),
@@ -50,6 +52,7 @@ KINDS = (
     Kind("blank_line", "boundary", False, r"(\n[\t\r\x20]*\n)"),
 )
 
+_SINCE_LAST_MATCH = r"\G(?s).*?"
 _PART = ["kind", "start", "end"]
 
 
@@ -66,7 +69,7 @@ def _matches(leading: bool) -> str:
 
     def of(number: int, pattern: str) -> str:
         values = f"regexp_extract_all(text, {literal(pattern)}, 1)"
-        strides = f"regexp_extract_all(text, {literal(rf'\G(?s:.)*?{pattern}')}, 0)"
+        strides = f"regexp_extract_all(text, {literal(_SINCE_LAST_MATCH + pattern)}, 0)"
         match = struct(kind=str(number), place="at", size="length(found[at])", advance="length(stride)")
         located = f"if(size(found) = 0, array(), transform({strides}, (stride, at) -> {match}))"
         return f"transform(array({values}), found -> {located})[0]"

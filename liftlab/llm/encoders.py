@@ -107,5 +107,6 @@ def encoder_for(definition: str) -> Encoder:
     parts = json.loads(definition)
     markers = [token["content"] for token in parts["added_tokens"]]
     bracketed = all(marker.startswith("<") and len(marker.split()) == 1 for marker in markers)
-    wordwise = bracketed and not parts["model"].get("dropout") and all(parts[key] == _WORDWISE[key] for key in _WORDWISE)
+    prepares_words = all(parts[step] == _WORDWISE[step] for step in _WORDWISE)
+    wordwise = prepares_words and bracketed and not parts["model"].get("dropout")
     return WordEncoder(definition) if wordwise else Encoder(definition)

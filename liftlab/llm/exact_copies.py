@@ -74,7 +74,8 @@ def _placed(entries: DataFrame, keys: DataFrame, directory: DataFrame, depth: in
     """Give each entry its ``bucket`` and ``page``. Page 0 is the bucket's own; the others are overflow pages."""
     homes = keys.withColumns(exprs(slot=shape.slot(depth))).join(directory, "slot").select("key", "holders", "bucket")
     overflow = f"1 + pmod(xxhash64(doc, variant), ceil(holders / {shape.page_rows}))"
-    return salted_join(entries, homes, ["key"]).withColumns(exprs(page=f"if(holders > {shape.page_rows}, {overflow}, 0)"))
+    page = f"if(holders > {shape.page_rows}, {overflow}, 0)"
+    return salted_join(entries, homes, ["key"]).withColumns(exprs(page=page))
 
 
 def _chained(entries: DataFrame, docs: DataFrame, store: Store) -> DataFrame:

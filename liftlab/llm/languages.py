@@ -62,7 +62,8 @@ def _word_counts(labelled: DataFrame, sizes: list[tuple[str, int]], wanted: int)
     """How often each ``word`` occurs in each ``language``, by number, in a sample that a hash of the text chooses."""
     rows = [(name, number, wanted / size) for number, (name, size) in enumerate(sizes)]
     rates = labelled.sparkSession.createDataFrame(pa.table(list(zip(*rows)), ["lang", "language", "rate"]))
-    sample = labelled.join(F.broadcast(rates), "lang").where("shiftrightunsigned(xxhash64(text), 11) < rate * pow(2, 53)")
+    is_drawn = "shiftrightunsigned(xxhash64(text), 11) < rate * pow(2, 53)"
+    sample = labelled.join(F.broadcast(rates), "lang").where(is_drawn)
     words = sample.select("language", *named(word=r"explode(split(text, '\\s+'))"))
     return checkpoint(spread(words.groupBy("language", "word").count(), "word"))
 
@@ -78,7 +79,7 @@ def _expected_counts(words: DataFrame, trie: PerWorker[Trie], table: np.ndarray)
                 lattice = Lattice(own["word"], trie.get())
                 uses = lattice.expected_counts(shared.value[:, language], own["count"].to_numpy())
                 pieces = np.flatnonzero(uses)
-                yield pa.record_batch({"piece": pieces, "language": np.full(len(pieces), language), "uses": uses[pieces]})
+                yield pa.record_batch(dict(piece=pieces, language=np.full(len(pieces), language), uses=uses[pieces]))
 
     uses = words.mapInArrow(count, "piece long, language long, uses double")
     totals = uses.groupBy("piece", "language").agg(*named(uses="sum(uses)")).toArrow()

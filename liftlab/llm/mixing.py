@@ -21,7 +21,7 @@ from liftlab.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-WORD_COUNT = f"regexp_count({TEXT}, {literal(r'\S+')})"
+WORD_COUNT = rf"regexp_count({TEXT}, '\\S+')"
 
 # Phrases that give away what a text is about. The first topic with a phrase in the text is taken.
 TOPIC_PHRASES = {

@@ -83,7 +83,8 @@ class TurnEncoder:
 def _turns(chosen: DataFrame, rejected: DataFrame, form: ChatFormat) -> DataFrame:
     part = struct(conv_id="conv_id", part=f"greatest(bigint(turn), 0) DIV {form.part_turns}")
     columns = named(place=part, turn="coalesce(bigint(turn), -1)", role="coalesce(string(role), 'unknown')", text=TEXT)
-    ours, theirs = (rows.select(*columns, *named(side=str(bit))) for rows, bit in zip((chosen, rejected), _SIDES.values()))
+    sides = zip((chosen, rejected), _SIDES.values())
+    ours, theirs = (rows.select(*columns, *named(side=str(bit))) for rows, bit in sides)
     return ours.union(theirs)
 
 
@@ -118,7 +119,8 @@ def _with_ids(pairs: DataFrame, form: ChatFormat) -> DataFrame:
                 yield rows.drop_columns(spent)
 
     completions = (f"{side}_ids array<int>, {side}_mask array<tinyint>" for side in _SIDES)
-    return pairs.mapInArrow(encode, ", ".join([pairs.drop(*spent).schema.toDDL(), "prompt_ids array<int>", *completions]))
+    columns = [pairs.drop(*spent).schema.toDDL(), "prompt_ids array<int>", *completions]
+    return pairs.mapInArrow(encode, ", ".join(columns))
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, form: ChatFormat = ChatFormat()) -> DataFrame:
@@ -135,7 +137,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, form: ChatFormat
     columns are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, rejected, form)
-    lists = {side: f"sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE side = {bit}))" for side, bit in _SIDES.items()}
+    said = "collect_set(struct(turn, role, text))"
+    lists = {side: f"sort_array({said} FILTER (WHERE side = {bit}))" for side, bit in _SIDES.items()}
     parts = spread(turns, "place").groupBy("place").agg(*named(**lists)).join(_forks(turns, form), "place")
     sections = {f"{side}_turns": f"filter({side}, one -> one.turn >= fork)" for side in _SIDES}
     prompt = "filter(chosen, one -> fork IS NULL OR one.turn < fork)"

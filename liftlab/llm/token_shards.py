@@ -91,7 +91,8 @@ class TokenShards:
             part, start = TaskContext.get().partitionId(), 0
             for shard in _shards(batches, encoder.get(), form):
                 name = f"shards/{part:06d}-{start:012d}-{shard.size}.wm"
-                figures = {"n_docs": len(shard.lengths), "n_tokens": shard.size, "n_bytes": shard.write(f"{prefix}/{name}")}
+                size = shard.write(f"{prefix}/{name}")
+                figures = {"n_docs": len(shard.lengths), "n_tokens": shard.size, "n_bytes": size}
                 yield pa.RecordBatch.from_pylist([{"file": name, "part": part, "start": start, **figures}])
                 start += shard.size
 
@@ -143,7 +144,7 @@ class TokenShards:
 
         def read(shard: Shard, _: int) -> Iterator[dict]:
             index = ShardIndex(shard)
-            yield {"token": np.array(wanted, np.int64), "n": np.array([index.count(token) for token in wanted], np.int64)}
+            yield {"token": np.array(wanted, np.int64), "n": np.fromiter(map(index.count, wanted), np.int64)}
 
         return self.map_shards(read, "token long, n long").groupBy("token").agg(*named(n="sum(n)"))
 
@@ -153,6 +154,7 @@ class TokenShards:
         def read(shard: Shard, start: int) -> Iterator[dict]:
             positions, offsets = ShardIndex(shard).occurrences(token), offsets_of(shard.lengths)
             owners = np.searchsorted(offsets, positions, "right") - 1
-            yield {"position": start + positions, "doc_id": shard.doc_ids.take(owners), "offset": positions - offsets[owners]}
+            doc_ids = shard.doc_ids.take(owners)
+            yield {"position": start + positions, "doc_id": doc_ids, "offset": positions - offsets[owners]}
 
         return self.map_shards(read, "position long, doc_id long, offset long")
