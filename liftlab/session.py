@@ -34,8 +34,8 @@ def build_session(name: str = "liftlab", settings: Mapping[str, str] | None = No
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on a single machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in a single process. ``local-cluster`` does not."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
