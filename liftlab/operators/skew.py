@@ -110,23 +110,24 @@ def _bitmap_place(fingerprint: str) -> tuple[str, str, str]:
     )
 
 
-def _bitmap(fingerprints: DataFrame) -> DataFrame:
-    page, word, mask = _bitmap_place("wanted_fingerprint")
-    words = fingerprints.groupBy(*named(wanted_page=page, word=word)).agg(*named(bits=f"bit_or({mask})"))
+def narrowed_by_bitmap(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle most rows whose keys ``wanted`` lacks, by broadcasting a bitmap of a fixed size.
+
+    This is only a saving. Every matching row stays, null matching null, and the more keys there are, the more others.
+    """
+    page, word, mask = _bitmap_place(_fingerprint(keys, rows))
+    words = wanted.groupBy(*named(wanted_page=page, word=word)).agg(*named(bits=f"bit_or({mask})"))
     pages = words.groupBy("wanted_page").agg(*named(words="map_from_entries(collect_list(struct(word, bits)))"))
-    return pages.select("wanted_page", *named(wanted_bits="transform(sequence(0, 63), at -> coalesce(words[at], 0L))"))
+    in_order = named(wanted_bits="transform(sequence(0, 63), at -> coalesce(words[at], 0L))")
+    bitmap = pages.select("wanted_page", *in_order)
+    marked = F.expr(f"{page} = wanted_page AND (wanted_bits[{word}] & {mask}) != 0")
+    return rows.join(F.broadcast(bitmap), marked, "semi")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a later shuffle the rows whose keys ``wanted``, which is read twice, lacks.
-
-    The set of the wanted keys' hashes is broadcast if it measures small, and otherwise a bitmap of them that has a
-    fixed size. This is only a saving: every matching row stays, null matching null, and others may stay too.
-    """
+    """:func:`narrowed_by_bitmap`, but by the very set of the keys' hashes if that measures small."""
     fingerprint = _fingerprint(keys, rows)
     fingerprints = wanted.select(*named(wanted_fingerprint=fingerprint))
-    if fits_broadcast(fingerprints):
-        return rows.join(F.broadcast(fingerprints), F.expr(f"{fingerprint} = wanted_fingerprint"), "semi")
-    page, word, mask = _bitmap_place(fingerprint)
-    marked = F.expr(f"{page} = wanted_page AND (wanted_bits[{word}] & {mask}) != 0")
-    return rows.join(F.broadcast(_bitmap(fingerprints)), marked, "semi")
+    if not fits_broadcast(fingerprints):
+        return narrowed_by_bitmap(rows, wanted, keys)
+    return rows.join(F.broadcast(fingerprints), F.expr(f"{fingerprint} = wanted_fingerprint"), "semi")
