@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftlab.llm.workspace import Store, workspace
-from liftlab.operators.skew import narrowed_to
+from liftlab.operators.skew import narrowed_by_bitmap
 
 
 def colliding(rows: DataFrame, key: str, store: Store) -> DataFrame:
@@ -17,4 +17,4 @@ def colliding(rows: DataFrame, key: str, store: Store) -> DataFrame:
     with workspace(rows.sparkSession) as briefly:
         rows = briefly(rows)
         shared = briefly(rows.groupBy(key).count().where("count > 1").select(key))
-        return store(narrowed_to(rows, shared, [key]).join(shared, key, "semi"))
+        return store(narrowed_by_bitmap(rows, shared, [key]).join(shared, key, "semi"))

@@ -11,7 +11,7 @@ import string
 from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import named
-from liftlab.operators.skew import join_lookup, narrowed_to
+from liftlab.operators.skew import join_lookup, narrowed_by_bitmap
 
 KEY = ["doc", "variant"]
 NO_ID = 2**63 - 1
@@ -42,8 +42,9 @@ def packed(docs: DataFrame, **more: str) -> DataFrame:
 
 
 def with_texts(requests: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each request's ``text``, shuffling few of the texts that no request names. ``requests`` is read thrice."""
-    return requests.join(narrowed_to(keyed(docs).drop("doc_id"), requests, ["doc"]).dropDuplicates(KEY), KEY)
+    """Add each request's ``text``, shuffling few of the texts that no request names. ``requests`` is read twice."""
+    texts = narrowed_by_bitmap(keyed(docs).drop("doc_id"), requests, ["doc"])
+    return requests.join(texts.dropDuplicates(KEY), KEY)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
