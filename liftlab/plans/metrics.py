@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftlab.operators.metrics import audience, audit, daily, posts, series, shrinkage, users
 from liftlab.periods import Period
 from liftlab.plans.defaults import AROUND_CAMPAIGN, CAMPAIGN_START, CAMPAIGN_WEEK, DROP_DAY, REPORTED_DAYS, WEEK_BEFORE
-from liftlab.sources.feed import read_events, read_table
+from liftlab.sources.feed import read_events, read_log_as_stored, read_table
 from liftlab.sources.readings import daily_values
 from liftlab.sources.sql import attach_tables, run_sql
 
@@ -129,5 +129,5 @@ def sql_report(
     ``{db}`` in the text stands for ``database``, a database of the session's catalog, or without one for the log in
     the data folder. ``:first_day`` and ``:last_day`` are the ends of ``period``.
     """
-    database = database or attach_tables(spark, {"feed_actions": read_events(spark, data)})
+    database = database or attach_tables(spark, {"feed_actions": read_log_as_stored(spark, data)})
     return run_sql(spark, text, {"db": database}, {"first_day": period.first, "last_day": period.last})

@@ -20,6 +20,13 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     return event_log(spark.read.parquet(f"{folder}/feed_actions.parquet"))
 
 
+def read_log_as_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the event log with exactly the columns that it has, checked as by :func:`read_events`."""
+    log = spark.read.parquet(f"{folder}/feed_actions.parquet")
+    event_log(log)
+    return log
+
+
 def _check_files_so_far(spark: SparkSession, folder: str, name: str) -> None:
     """Under a declared schema a missing column would quietly be read as nulls. A folder without files yet is fine."""
     try:

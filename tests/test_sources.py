@@ -83,6 +83,12 @@ def test_sql_keeps_other_braces_and_may_end_in_a_comment_or_semicolon(spark, tin
         assert_rows(metrics.sql_report(spark, tiny_data, text + ending), [("{x}", date(2023, 12, 29))])
 
 
+def test_sql_sees_the_table_as_it_is_stored(spark, tiny_data):
+    by_load_day = "SELECT date(loaded_at) AS day, count(*) AS n FROM {db}.feed_actions GROUP BY day"
+    for text in ("SELECT * FROM {db}.feed_actions", by_load_day):
+        assert_same_table(metrics.sql_report(spark, tiny_data, text), run_sql(tiny_data, text.replace("{db}.", "")))
+
+
 def test_sql_that_would_change_data_is_refused(spark, tiny_data):
     with pytest.raises(ParseException):
         metrics.sql_report(spark, tiny_data, "INSERT INTO {db}.feed_actions SELECT * FROM {db}.feed_actions")
