@@ -35,4 +35,7 @@ def sample_users(values: DataFrame, groups: Sequence[object], size: int | None =
     shortlisted = size + 12 * math.sqrt(size) + 150
     shortlist = values.withColumns(tickets).where(f"(ticket / pow(2, 64) + 0.5) * group_users <= {shortlisted}")
     ranked = shortlist.withColumns(exprs(position=f"row_number() {over(['exp_group'], 'ticket, user_id')}"))
-    return ranked.where(f"position <= {size}").drop("ticket")
+    sample = checkpoint(ranked.where(f"position <= {size}").drop("ticket"))
+    if sample.count() < size * len(offered):
+        raise ArithmeticError(f"seed {seed} shortlists fewer than {size} users of a group; choose another")
+    return sample

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import is_finite, literal, lone_row, named, sums
 from liftlab.operators.ordered import quantile, running_totals
+from liftlab.operators.skew import spread
 from liftlab.scratch import checkpoint
 
+# One outlier can call for millions of bins, so the empty ones are made in portions.
+_BINS_AT_ONCE = 100_000
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -42,9 +46,9 @@ def frequencies(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
 
 def automatic_bins(counts: DataFrame) -> Bins:
     """Bins over the whole range of :func:`frequencies`: the finer of Sturges' and Freedman and Diaconis' choice."""
-    spread = f"{quantile('value', 'count', 0.75)} - {quantile('value', 'count', 0.25)}"
+    quartile_gap = f"{quantile('value', 'count', 0.75)} - {quantile('value', 'count', 0.25)}"
     ranked = running_totals(counts, "value", ["count"])
-    [(n, low, high, iqr)] = ranked.selectExpr("sum(count)", "min(value)", "max(value)", spread).collect()
+    [(n, low, high, iqr)] = ranked.selectExpr("sum(count)", "min(value)", "max(value)", quartile_gap).collect()
     if low == high:
         return Bins(low or 0.0, high or 0.0, 1)
     by_spread = (high - low) * math.cbrt(n) / (2 * iqr) if iqr else 0
@@ -59,7 +63,9 @@ def histogram(rows: DataFrame, value: str, by: Sequence[str] = (), bins: Bins |
     bins = bins or automatic_bins(counts)
 
     keys = counts.select(*by).distinct() if by else lone_row(rows.sparkSession)
-    empty = keys.select(*by, *named(bin=f"explode(sequence(0, {bins.count - 1}))", count="0"))
+    firsts = keys.select(*by, *named(first=f"explode(sequence(0, {bins.count - 1}, {_BINS_AT_ONCE}))"))
+    numbers = f"explode(sequence(first, least(first + {_BINS_AT_ONCE}, {bins.count}) - 1))"
+    empty = (spread(firsts) if bins.count > _BINS_AT_ONCE else firsts).select(*by, *named(bin=numbers, count="0"))
     inside = counts.where(f"value BETWEEN {literal(bins.low)} AND {literal(bins.high)}")
     filled = inside.select(*by, *named(bin=bins.number_of("value")), "count")
     totals = filled.unionByName(empty).groupBy(*by, "bin").agg(*sums("count"))

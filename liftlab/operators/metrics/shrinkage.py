@@ -27,8 +27,9 @@ _COUNTS = (_HITS, f"views - {_HITS}", "views")
 _SIGNS = np.array([1.0, 1.0, -1.0])
 _SHAPES = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]])
 
-# The values of alpha + beta that are scanned for peaks. A stronger prior cannot be told from one rate for all.
+# The values of alpha + beta that are scanned for peaks. Beyond them, differences of log gammas lose their digits.
 _STRENGTHS = np.logspace(-3, 6, 19)
+_SCORING_PASSES = 20
 
 
 def _likelihood(tallies: DataFrame, log_priors: np.ndarray) -> Surface:
@@ -84,6 +85,25 @@ def _climb(tallies: DataFrame, starts: np.ndarray) -> list[tuple[float, float, f
     return [tuple(peak) for peak in np.column_stack([values, np.exp(points)])[_is_finite(points)]]
 
 
+def _beyond_the_scan(users: DataFrame, rate: float) -> tuple[float, float] | None:
+    """The prior that is too strong for the scan, by Fisher scoring in ``1 / (alpha + beta)`` from 0.
+
+    The first step has the sign of the likelihood's slope at one rate for all. If that is not upward, there is none.
+    """
+    spread = 0.0
+    for _ in range(_SCORING_PASSES):
+        weight, mean = f"(1 / (1 + (views - 1) * {literal(spread)}))", literal(rate)
+        excess = f"(pow({_HITS} - views * {mean}, 2) - {_HITS} * (1 - 2 * {mean}) - views * pow({mean}, 2))"
+        step = f"sum(pow({weight}, 2) * {excess}) / sum(pow({weight}, 2) * views * (views - 1) * {mean} * (1 - {mean}))"
+        before = spread
+        rate, spread = users.selectExpr(f"sum({weight} * {_HITS}) / sum({weight} * views)", step).first()
+        if spread <= 0:
+            return None
+        if math.isclose(spread, before, rel_tol=1e-6):
+            break
+    return rate / spread, (1 - rate) / spread
+
+
 def fit_beta_prior(users: DataFrame) -> tuple[float, float] | None:
     """The most likely (alpha, beta) for rows of ``likes`` and ``views``, or ``None`` if no finite pair is.
 
@@ -99,7 +119,7 @@ def fit_beta_prior(users: DataFrame) -> tuple[float, float] | None:
     rate = hits / views
     one_rate_for_all = hits * math.log(rate) + (views - hits) * math.log(1 - rate)
     best = max(_climb(tallies, _peaks(tallies, rate)), default=None)
-    return best[1:] if best and best[0] > one_rate_for_all else None
+    return best[1:] if best and best[0] > one_rate_for_all else _beyond_the_scan(users, rate)
 
 
 def smoothed_user_ctr(events: DataFrame) -> DataFrame:

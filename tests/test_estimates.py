@@ -56,6 +56,13 @@ def test_a_planted_prior_is_recovered(spark, alpha, beta):
     assert found == approx(likeliest_prior(likes, views, alpha + beta), rel=1e-6)
 
 
+def test_a_very_strong_prior_is_not_taken_for_none(spark):
+    random = np.random.default_rng(3)
+    views = random.integers(10**7, 10**8, 3000)
+    likes = random.binomial(views, random.beta(4e6, 16e6, len(views)))
+    assert fit_beta_prior(counts_of(spark, likes, views)) == approx((4e6, 16e6), rel=0.1)
+
+
 def test_one_huge_account_does_not_hide_the_peak(spark):
     random = np.random.default_rng(2)
     views = np.append(random.integers(5, 30, 150), 200_000)
