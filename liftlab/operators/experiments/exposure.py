@@ -12,9 +12,9 @@ from liftlab.functions.actions import IS_LIKE, IS_LIKE_OR_VIEW, LIKES_AND_VIEWS
 from liftlab.functions.expressions import literal, named, sums
 from liftlab.operators.experiments.register import enrolments
 from liftlab.operators.metrics.users import with_ctr
-from liftlab.operators.skew import join_lookup
+from liftlab.operators.skew import join_rare
 from liftlab.scratch import checkpoint
-from liftlab.sources.event_log import user_events
+from liftlab.sources.event_log import on_days, user_events
 
 MEMBER = ("experiment_id", "arm", "user_id", "assigned_at")
 
@@ -48,8 +48,9 @@ def member_days(events: DataFrame, experiments: DataFrame, members: DataFrame, l
     days = checkpoint(days.select(*keys, "likes", "views", *counts_in_full))
 
     # Only where an assignment falls between a day's first and last action are single events looked at again.
-    moments = actions.select("user_id", "day", "time", *named(likes=f"int({IS_LIKE})"))
-    divided = join_lookup(moments, days.where("NOT whole").select(*keys), ["user_id", "day"])
+    wanted = days.where("NOT whole").select(*keys)
+    moments = on_days(actions, wanted).select("user_id", "day", "time", *named(likes=f"int({IS_LIKE})"))
+    divided = join_rare(moments, wanted, ["user_id", "day"])
     remainders = divided.where("time >= assigned_at").selectExpr(*keys, "likes", "1 - likes AS views")
     return days.where("whole").drop("whole").unionByName(remainders)
 
@@ -59,17 +60,22 @@ def _totals_of_all(members: DataFrame, rows: DataFrame, *counts: str) -> DataFra
     return rows.unionByName(members.select(*MEMBER), allowMissingColumns=True).groupBy(*MEMBER).agg(*sums(*counts))
 
 
+def member_totals(members: DataFrame, days: DataFrame) -> DataFrame:
+    """Every member's likes, views and rate over their :func:`member_days`."""
+    return with_ctr(_totals_of_all(members, days, "likes", "views"))
+
+
 def user_metrics(events: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
     """Likes, views and rate per experiment, arm and user, from the moment of assignment to the end of the run."""
     members = checkpoint(enrolments(experiments, assignments))
-    return with_ctr(_totals_of_all(members, member_days(events, experiments, members), "likes", "views"))
+    return member_totals(members, member_days(events, experiments, members))
 
 
-def metrics_before_start(events: DataFrame, experiments: DataFrame, assignments: DataFrame, days: int) -> DataFrame:
+def metrics_before_start(events: DataFrame, experiments: DataFrame, members: DataFrame, days: int) -> DataFrame:
     """Likes, views and rate of those members who acted in the ``days`` before their experiment started."""
     bounds = f"date_sub(first_day, {days})", "date_sub(first_day, 1)"
     actions = _actions_between(events, experiments, *bounds)
-    active = _days_of_members(actions, enrolments(experiments, assignments), *bounds)
+    active = _days_of_members(actions, members, *bounds)
     return with_ctr(active.groupBy(*MEMBER).agg(*sums("likes", "views")))
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from liftlab.functions.actions import CTR
 from liftlab.functions.expressions import exprs, literal, named, over, sums
 from liftlab.functions.moments import merged_moments, partial_moments, sample_variance, varies
-from liftlab.functions.ratios import percent_change, ratio
+from liftlab.functions.ratios import percent_change, percentage, ratio
 from liftlab.operators.experiments.exposure import MEMBER
 from liftlab.operators.experiments.register import ARMS
 from liftlab.operators.experiments.resampling import Resampling, aa_tests, split_verdicts
 from liftlab.operators.experiments.welch import TEST_COLUMNS, side_moments, with_welch_test
 from liftlab.operators.metrics.series import as_series
-from liftlab.operators.metrics.users import USER_METRICS
+from liftlab.operators.metrics.users import USER_METRICS, with_ctr
 from liftlab.operators.skew import join_lookup
 from liftlab.scratch import checkpoint
 
@@ -23,6 +23,9 @@ _ARM_FIGURES = ("n_control", "n_test", "mean_control", "mean_test")
 # Derived values that differ by less than this share of their inputs are equal but for floating-point error.
 _NOISE = 1e-12
 
+# The standard errors that a two-sided 5% test needs to find an effect four times in five.
+_DETECTABLE_ERRORS = 2.801585
+
 
 def _moments_above_noise(magnitude: str) -> dict[str, str]:
     """Both arms' moments of a ``value`` that was derived from figures of about that ``magnitude``."""
@@ -57,15 +60,17 @@ def scorecard(users: DataFrame, experiments: DataFrame, alpha: float = 0.05) ->
 
 
 def pooled_ctr_tests(users: DataFrame) -> DataFrame:
-    """For each experiment with views, test its arms' total likes over total views, by the delta method.
+    """For each experiment with likes or views, test its arms' total likes over total views, by the delta method.
 
-    Every viewing user gets a value whose mean over the arm is the pooled rate and whose variance gives that rate's
-    standard error (Deng, Knoblich and Lu, 2018). The usual test then applies, with users as the independent units.
+    Every user with a like or a view gets a value whose mean over the arm is the pooled rate and whose variance gives
+    that rate's standard error (Deng, Knoblich and Lu, 2018). The usual test then applies, with users as the independent
+    units. A user whose views were lost still brings their likes; an arm without any view has no values.
     """
     arm = ["experiment_id", "arm"]
-    viewers = checkpoint(users.where("views > 0").select(*arm, "likes", "views"))
-    rates = viewers.groupBy(*arm).agg(*named(rate="sum(likes) / sum(views)", usual_views="avg(views)"))
-    values = join_lookup(viewers, rates, arm).select(*arm, *named(value="rate + (likes - rate * views) / usual_views"))
+    active = checkpoint(users.where("likes > 0 OR views > 0").select(*arm, "likes", "views"))
+    pooled = named(rate=ratio("sum(likes)", "sum(views)"), usual_views="nullif(avg(views), 0)")
+    rates = active.groupBy(*arm).agg(*pooled)
+    values = join_lookup(active, rates, arm).select(*arm, *named(value="rate + (likes - rate * views) / usual_views"))
     moments = values.groupBy("experiment_id").agg(*named(**_moments_above_noise("avg(value)")))
     rates_of_arms = named(ctr_control="mean_control", ctr_test="mean_test")
     tests = with_welch_test(moments, "test", "control")
@@ -101,6 +106,50 @@ def daily_progress(member_days: DataFrame) -> DataFrame:
     return tests.select("experiment_id", "day", *_ARM_FIGURES, *TEST_COLUMNS)
 
 
+def sequential_tests(progress: DataFrame, alpha: float = 0.05, effect_sd: float = 0.1) -> DataFrame:
+    """Give each day of :func:`daily_progress` a p-value that stays valid however often it is looked at.
+
+    ``log_ratio`` weighs a standardised effect that is Gaussian with deviation ``effect_sd`` against none. Without an
+    effect that ratio passes ``1 / alpha``, on any day at all, with a chance of at most ``alpha`` (Johari et al., 2017).
+    """
+    gain = ratio(f"{literal(effect_sd**2)} * n_control * n_test", "n_control + n_test")
+    log_ratio = f"(df + 1) / 2 * ln((df + t * t) / (df + t * t / (1 + {gain}))) - ln(1 + {gain}) / 2"
+    lowest = f"least(exp(-max(log_ratio) {over(['experiment_id'], 'day')}), 1)"
+    effect = named(effect="mean_test - mean_control")
+    tests = progress.select("experiment_id", "day", "n_control", "n_test", *effect, "t", "df")
+    return (
+        tests.withColumns(exprs(log_ratio=log_ratio))
+        .withColumns(exprs(sequential_p=lowest))
+        .withColumns(exprs(can_stop=f"sequential_p <= {literal(alpha)}"))
+    )
+
+
+def detectable_lifts(before: DataFrame, members: DataFrame, experiments: DataFrame) -> DataFrame:
+    """For each experiment, even an empty one, and each user metric: the smallest effect that its planned arms detect.
+
+    The spread is that of the members' metrics ``before`` the start. An idle member has zeros, and a user in both arms
+    counts once.
+    """
+    listed = before.unionByName(members.select(*MEMBER), allowMissingColumns=True).groupBy("experiment_id", "user_id")
+    users = with_ctr(listed.agg(*named(likes="coalesce(max(likes), 0)", views="coalesce(max(views), 0)")))
+    rows = users.unionByName(experiments.select("experiment_id", "test_share"), allowMissingColumns=True)
+    figures = named(
+        users="count(value)",
+        baseline_mean="avg(value)",
+        baseline_sd=f"sqrt({sample_variance('value')})",
+        share="max(test_share) FILTER (WHERE test_share > 0 AND test_share < 1)",
+    )
+    effect = ratio(f"{literal(_DETECTABLE_ERRORS)} * nullif(baseline_sd, 0)", "sqrt(users * share * (1 - share))")
+    return (
+        as_series(rows, USER_METRICS, ["experiment_id", "test_share"])
+        .groupBy("experiment_id", "metric")
+        .agg(*figures)
+        .withColumns(exprs(detectable_effect=effect))
+        .withColumns(exprs(detectable_lift_pct=percentage("detectable_effect", "baseline_mean")))
+        .drop("share")
+    )
+
+
 def adjusted_tests(users: DataFrame) -> DataFrame:
     """Test ``y`` between the arms after removing what the earlier ``x`` predicts of it (Deng et al., 2013).
 

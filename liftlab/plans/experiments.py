@@ -4,15 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators.experiments import exposure, outcomes, register
+from liftlab.operators.experiments import exposure, outcomes, readout, register
 from liftlab.operators.experiments.resampling import Resampling
+from liftlab.plans.output import output_folder
+from liftlab.scratch import checkpoint
 from liftlab.sources.feed import read_events, read_table
+from liftlab.sources.tables import publish
 
 
 def _register(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data, "experiments"), read_table(spark, data, "assignments")
 
 
+def experiment_readout(
+    spark: SparkSession, data: str, design: Resampling = Resampling(), days: int = 7, output: str | None = None
+) -> DataFrame:
+    """Decide every experiment on its click-through rate, naming no winner where the split is suspect.
+
+    It writes ``balance``, ``aa_checks``, ``scorecard``, ``detectable_lifts``, ``sequential_tests`` and ``verdicts``,
+    which is also returned.
+    """
+    tables = readout.read_out(read_events(spark, data), *_register(spark, data), design, days)
+    return publish(output_folder(spark, output, "experiment_readout"), tables)["verdicts"]
+
+
 def experiment_balance(spark: SparkSession, data: str, alpha: float = 0.05) -> DataFrame:
     """Check every experiment's arm sizes against its planned shares."""
     return register.arm_balance(*_register(spark, data), alpha)
@@ -26,10 +41,19 @@ def experiment_overlap(spark: SparkSession, data: str) -> DataFrame:
 def experiment_aa_checks(spark: SparkSession, data: str, design: Resampling = Resampling(), days: int = 7) -> DataFrame:
     """Run the A/A check for every experiment on the days before it started, when its arms were still treated alike."""
     experiments, assignments = _register(spark, data)
-    users = exposure.metrics_before_start(read_events(spark, data), experiments, assignments, days)
+    members = register.enrolments(experiments, assignments)
+    users = exposure.metrics_before_start(read_events(spark, data), experiments, members, days)
     return outcomes.split_checks(users, experiments, design)
 
 
+def experiment_detectable_lift(spark: SparkSession, data: str, days: int = 7) -> DataFrame:
+    """Tell from the days before each experiment the smallest lift that a 5% test of its arms finds with 80% power."""
+    experiments, assignments = _register(spark, data)
+    members = checkpoint(register.enrolments(experiments, assignments))
+    before = exposure.metrics_before_start(read_events(spark, data), experiments, members, days)
+    return outcomes.detectable_lifts(before, members, experiments)
+
+
 def experiment_user_metrics(spark: SparkSession, data: str) -> DataFrame:
     """Build likes, views and click-through rate for every user of every experiment, from their assignment on."""
     return exposure.user_metrics(read_events(spark, data), *_register(spark, data))
@@ -54,6 +78,11 @@ def experiment_daily_progress(spark: SparkSession, data: str) -> DataFrame:
     return outcomes.daily_progress(exposure.member_days(read_events(spark, data), experiments, members))
 
 
+def experiment_sequential_test(spark: SparkSession, data: str, alpha: float = 0.05) -> DataFrame:
+    """Give each day's test a p-value that allows for looking every day, so that an experiment may stop early."""
+    return outcomes.sequential_tests(experiment_daily_progress(spark, data), alpha)
+
+
 def pre_period_adjusted_test(spark: SparkSession, data: str, days: int = 7) -> DataFrame:
     """Sharpen each experiment's test of views by removing what a user's days before the start predict."""
     users = exposure.views_before_and_during(read_events(spark, data), *_register(spark, data), days)

@@ -72,13 +72,13 @@ FROM {welch_tests(_SCORES, "test", "control")}
 
 
 def _pooled(arm: str) -> str:
-    """An arm's viewing users, pooled rate, and that rate's variance by the delta method times the users."""
+    """An arm's active users, pooled rate, and that rate's variance by the delta method times the users."""
     return f"""
-    SELECT experiment_id, count(*) AS n_{arm}, sum(likes) / sum(views) AS mean_{arm},
+    SELECT experiment_id, if(sum(views) > 0, count(*), 0) AS n_{arm}, sum(likes) / nullif(sum(views), 0) AS mean_{arm},
         (var_samp(likes) - 2 * mean_{arm} * covar_samp(likes, views) + mean_{arm} ** 2 * var_samp(views))
-            / avg(views) ** 2 * CAST(min(ctr) < max(ctr) AS INT) AS var_{arm}
+            / avg(views) ** 2 * CAST(min(ctr) < max(ctr) OR min(views) = 0 AS INT) AS var_{arm}
     FROM ({EXPERIMENT_USER_METRICS})
-    WHERE arm = '{arm}' AND views > 0
+    WHERE arm = '{arm}' AND likes + views > 0
     GROUP BY experiment_id"""
 
 
@@ -107,6 +107,35 @@ SELECT experiment_id, day, n_control, n_test, mean_control, mean_test, t, df, p_
 FROM {welch_tests(_STANDINGS, "test", "control")}
 """
 
+EXPERIMENT_SEQUENTIAL_TEST = f"""
+WITH ratios AS (
+    SELECT experiment_id, day, n_control, n_test, mean_test - mean_control AS effect, t, df,
+        (df + 1) / 2 * ln((df + t ** 2) / (df + t ** 2 / (1 + g))) - ln(1 + g) / 2 AS log_ratio
+    FROM (SELECT *, n_control * n_test / (n_control + n_test) / 100 AS g FROM ({EXPERIMENT_DAILY_PROGRESS}))
+)
+SELECT *, least(1, min(exp(-log_ratio)) OVER (PARTITION BY experiment_id ORDER BY day)) AS sequential_p,
+    sequential_p <= 0.05 AS can_stop
+FROM ratios
+"""
+
+EXPERIMENT_DETECTABLE_LIFT = f"""
+WITH earlier AS (
+    SELECT experiment_id, m.user_id, {LIKES_VIEWS_AND_CTR}
+    FROM (SELECT DISTINCT experiment_id, user_id, first_day FROM ({MEMBERS})) m
+    LEFT JOIN {EVENTS} e ON e.user_id = m.user_id AND day >= first_day - 7 AND day < first_day
+    GROUP BY ALL
+)
+SELECT experiment_id, metric, count(value) AS users, avg(value) AS baseline_mean, stddev_samp(value) AS baseline_sd,
+    CASE WHEN min(value) < max(value) AND test_share > 0 AND test_share < 1
+        THEN 2.801585 * baseline_sd / sqrt(users * test_share * (1 - test_share)) END AS detectable_effect,
+    100 * detectable_effect / baseline_mean AS detectable_lift_pct
+FROM (
+    SELECT experiment_id, test_share, unnest(['likes', 'views', 'ctr']) AS metric, unnest([likes, views, ctr]) AS value
+    FROM experiments LEFT JOIN earlier USING (experiment_id)
+)
+GROUP BY experiment_id, metric, test_share
+"""
+
 _ADJUSTED = f"""
 WITH users AS (
     SELECT experiment_id, arm, views AS y, (

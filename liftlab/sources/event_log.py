@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.dates import wall_clock_in
-from liftlab.functions.expressions import is_in
+from liftlab.functions.expressions import is_in, literal
 from liftlab.periods import Period
 from liftlab.sources.schemas import EVENT_COLUMNS, check_columns
 
@@ -31,6 +31,16 @@ def dated_events(events: DataFrame, period: Period | None = None) -> DataFrame:
     return event_log(events).where(period.covers() if period else "time IS NOT NULL")
 
 
+def on_days(events: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The events whose ``day``, which may be null, occurs in ``wanted``, by a filter that reaches the scan."""
+    days = {day for (day,) in wanted.select("day").distinct().collect()}
+    dates = sorted(days - {None})
+    conditions = ["day IS NULL" if None in days else "false"]
+    if dates:
+        conditions.append(f"day >= {literal(dates[0])} AND day <= {literal(dates[-1])} AND {is_in('day', dates)}")
+    return event_log(events).where(" OR ".join(conditions))
+
+
 def user_events(events: DataFrame, period: Period | None = None) -> DataFrame:
     """The dated events that name a user."""
     return dated_events(events, period).where("user_id IS NOT NULL")

@@ -25,6 +25,7 @@ AS_IF_HUGE = {
     "spark.liftlab.rowsPerTask": "5",
     "spark.liftlab.blockRows": "40",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 

@@ -1,16 +1,11 @@
 """Every job runs on sample, damaged and empty tables. Where SQL can state its result, it is held to that statement."""
 
 import re
-from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import NamedTuple
-from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.classic.dataframe import DataFrame
 
 from liftlab.cli import JOBS
 from liftlab.plans import (
@@ -28,7 +23,7 @@ from liftlab.plans import (
     streams,
     streams_sql,
 )
-from tests.support import AS_IF_HUGE, assert_same_table, plan_of, run_sql, settings
+from tests.support import AS_IF_HUGE, assert_same_table, plan_of, plans_of_checkpoints_and_writes, run_sql, settings
 
 STATEMENTS = {
     metrics.daily_metrics: metrics_sql.DAILY_METRICS,
@@ -64,6 +59,8 @@ STATEMENTS = {
     experiments.experiment_scorecard: experiments_sql.EXPERIMENT_SCORECARD,
     experiments.experiment_pooled_ctr: experiments_sql.EXPERIMENT_POOLED_CTR,
     experiments.experiment_daily_progress: experiments_sql.EXPERIMENT_DAILY_PROGRESS,
+    experiments.experiment_sequential_test: experiments_sql.EXPERIMENT_SEQUENTIAL_TEST,
+    experiments.experiment_detectable_lift: experiments_sql.EXPERIMENT_DETECTABLE_LIFT,
     experiments.pre_period_adjusted_test: experiments_sql.PRE_PERIOD_ADJUSTED_TEST,
     impact.series_level_filter: impact_sql.SERIES_LEVEL_FILTER,
     loads.event_log_extract: loads_sql.EVENT_LOG_EXTRACT,
@@ -106,24 +103,6 @@ class Run(NamedTuple):
     plans: list[str]
 
 
-@contextmanager
-def plans_of_checkpoints_and_writes() -> Iterator[list[str]]:
-    plans = []
-
-    def recording(method, rows_of):
-        def record(self, *arguments):
-            plans.append(plan_of(rows_of(self)))
-            return method(self, *arguments)
-
-        return record
-
-    with (
-        patch.object(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda rows: rows)),
-        patch.object(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df)),
-    ):
-        yield plans
-
-
 @pytest.fixture(scope="module", params=SESSIONS)
 def run(request, spark) -> Run:
     """The selected jobs on one data folder. Jobs this small mostly wait, so several run at once."""

@@ -1,15 +1,16 @@
 """What keeps the jobs working on large and skewed data: their plans, and the joins and blocks beneath them."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftlab.operators.blocks import with_block
 from liftlab.operators.skew import join_lookup, narrowed_to, salted_join
-from liftlab.plans import experiments, impact, metrics, splits
+from liftlab.plans import experiments, impact, loads, metrics, splits, streams
 from liftlab.sources.feed import read_events
-from tests.support import AS_IF_HUGE, assert_same_table, plan_of, settings
+from tests.support import AS_IF_HUGE, assert_same_table, plan_of, plans_of_checkpoints_and_writes, settings
 
 
 @pytest.fixture(autouse=True)
@@ -37,7 +38,10 @@ def test_dates_and_groups_reach_the_scan_and_columns_are_pruned(spark, tiny_data
 
     plan = plan_of(metrics.daily_metrics(spark, tiny_data))
     assert plan.count("FileScan") == 2 and "ReadSchema: struct<post_id:bigint,time:timestamp_ntz>" in plan
-    assert "GreaterThanOrEqual(time,2023-12-15T00:00)" in plan_of(experiments.experiment_scorecard(spark, tiny_data))
+    with plans_of_checkpoints_and_writes() as first_pass:
+        second_pass = plan_of(experiments.experiment_scorecard(spark, tiny_data))
+    assert "GreaterThanOrEqual(time,2023-12-15T00:00)" in "".join(first_pass)
+    assert "GreaterThanOrEqual(time,2023-12-22T00:00), LessThan(time,2023-12-23T00:00)" in second_pass
     assert "GreaterThanOrEqual(day,2023-12-29)" in plan_of(impact.impact_summary(spark, tiny_data))
 
 
@@ -69,7 +73,33 @@ def test_narrowing_keeps_every_match(spark, skewed):
     wanted = spark.createDataFrame([(None,), (5,)], "key int")
     assert_same_table(narrowed_to(skewed, wanted, ["key"]), skewed.where("key IS NULL OR key = 5"))
     with settings(spark, AS_IF_HUGE):
-        assert narrowed_to(skewed, wanted, ["key"]) is skewed
+        assert_same_table(narrowed_to(skewed, wanted, ["key"]), skewed.where("key IS NULL OR key = 5"))
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, lookup):
+    facts = spark.range(90_000).selectExpr("id % 1500 AS key", "id")
+    with settings(spark, AS_IF_HUGE):
+        joined = salted_join(facts, lookup, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert joined.groupby("key").task.nunique().min() > 1
+
+
+def test_only_the_actions_of_divided_days_are_shuffled_singly(spark, tiny_data):
+    with (
+        settings(spark, AS_IF_HUGE),
+        plans_of_checkpoints_and_writes() as plans,
+        patch("liftlab.operators.skew.salted_join", wraps=salted_join) as join,
+    ):
+        plans.append(plan_of(experiments.experiment_user_metrics(spark, tiny_data)))
+    assert sum(len(re.findall("FileScan.*feed_actions", plan)) for plan in plans) == 2
+    shuffled, wanted, keys = join.call_args.args
+    assert keys == ["user_id", "day"] and not shuffled.isEmpty() and shuffled.join(wanted, keys, "anti").isEmpty()
+
+
+@pytest.mark.parametrize("job", [loads.load_action_lines, loads.merge_action_lines, streams.stream_load_action_lines])
+def test_export_lines_are_parsed_once(spark, tiny_data, job):
+    with plans_of_checkpoints_and_writes() as plans:
+        job(spark, tiny_data)
+    assert sum("split(line" in plan for plan in plans) == 1
 
 
 def test_blocks_bound_a_crowded_key_and_leave_the_others_whole(spark):
