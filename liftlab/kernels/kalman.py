@@ -28,7 +28,7 @@ class Filtered(NamedTuple):
 
 
 def run_filter(series: Series, step: np.ndarray, noise: np.ndarray, trace: np.ndarray | None = None) -> Filtered:
-    """Filter under each column of variances. ``trace`` receives the first column's level and variance by day."""
+    """Filter under each column of variances. ``trace`` receives the levels and variances from the second day on."""
     first = series.first
     level, variance = np.repeat(series.value[first, None], step.shape[1], axis=1), noise.copy()
     squares, log_spreads = np.zeros(step.shape), np.zeros(step.shape)
@@ -43,7 +43,7 @@ def run_filter(series: Series, step: np.ndarray, noise: np.ndarray, trace: np.nd
         squares[rows] += error * error / spread
         log_spreads[rows] += np.log(spread)
         if trace is not None:
-            trace[:, at] = level[rows, 0], variance[rows, 0]
+            trace[:, at] = level[rows], variance[rows]
     return Filtered(level, variance, squares, log_spreads)
 
 
@@ -51,7 +51,7 @@ def track_level(series: Series, step_ratio: float) -> pa.Array:
     """Each day's expected level before its value, after it, and given the whole series (Rauch, Tung and Striebel)."""
     ones = np.ones((len(series.length), 1))
     filtered, variance = trace = np.stack([series.value, np.ones(len(series.value))])
-    run_filter(series, step_ratio * ones, ones, trace)
+    run_filter(series, step_ratio * ones, ones, trace[..., None])
 
     forecast, smoothed, last = np.roll(filtered, 1), filtered.copy(), series.last
     forecast[series.first] = np.nan

@@ -3,151 +3,174 @@
 Given the strength of each component relative to the noise, and the set of controls in use, the model is Gaussian and
 all else integrates out. The posterior is therefore a weighted list of such *models*. It starts from a grid of
 strengths, and each control in turn splits every model into one with and one without it. That is exact while the list
-is short; a long one is thinned by unbiased resampling (Fearnhead and Clifford, 2003).
+has room; beyond that it is thinned by unbiased resampling (Fearnhead and Clifford, 2003). A model holds only the
+controls that it uses, so the list can be put aside after any control and taken up by another task.
 """
 
 from __future__ import annotations
 
-from itertools import product
+import io
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from liftlab.kernels.mixtures import Mixture
-from liftlab.kernels.regression import matrices
 from liftlab.kernels.series import Series
+from liftlab.kernels.state_space import Components
 
-PREDICTED_TOTAL = "struct<mean: double, lower: double, upper: double, tail: double, inclusion: array<double>>"
-
-# Equally likely variances, relative to the noise's: of the level's daily step, of the slope, of a weekday's effect,
-# and of the weight of a control that is in use.
-_LEVEL_STEPS = (0.002, 0.05, 0.5, 5.0)
-_SLOPES = (1e-4, 1e-2, 1.0)
-_SEASONS = (0.02, 1.0, 10.0, 100.0)
+# Equally likely variances, relative to the noise's, of the weight of a control that is in use.
 _SLABS = (4.0, 64.0)
-_STRENGTHS = np.array([(1.0, *cell) for cell in product(_LEVEL_STEPS, _SLOPES, _SEASONS)])
-
-# The first level is all but unknown. Slope and season drift by their own size in about these many days.
-_FIRST_LEVEL_VARIANCE = 1e6
-_DAYS_TO_RENEW_SLOPE = 100
-_DAYS_TO_RENEW_SEASON = 1000
 
 # The noise variance's inverse-gamma prior, and how many controls are expected to matter, but at most half of them.
 _NOISE_SHAPE = _NOISE_SCALE = 0.005
 _EXPECTED_CONTROLS = 3
 
-# Thinning keeps as many models as have this many numbers in their matrices, within limits.
-_NUMBERS_KEPT = 500_000
-_FEWEST_MODELS, _MOST_MODELS = 200, 3200
+# Controls are filtered, and days predicted, so many at a time.
+_AT_ONCE = 32
 
 
 def _probabilities(log_mass: np.ndarray, squares: np.ndarray, shape: float) -> np.ndarray:
     log_weight = log_mass - shape * np.log(_NOISE_SCALE + squares / 2)
-    weight = np.exp(log_weight - log_weight.max())
+    weight = np.exp(np.nan_to_num(log_weight - log_weight.max()))
     return weight / weight.sum()
 
 
-def _thin(weights: np.ndarray, predictions: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+def _thin(weights: np.ndarray, cells: np.ndarray, predictions: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     """Which models to keep, and the chance that each had: the likely ones, and a systematic sample of the others."""
     if len(weights) <= room:
         return np.arange(len(weights)), np.ones(len(weights))
     # The square root spares unlikely models that a later control may yet favour.
-    chance = np.minimum(1, room * np.sqrt(weights) / np.sqrt(weights).sum())
-    order = np.argsort(predictions)
+    appeal = np.sqrt(weights) + np.finfo(float).tiny
+    tails = np.cumsum(np.sort(appeal))[-room:]
+    chance = np.minimum(1, appeal / (tails / np.arange(1, room + 1)).min())
+    # The cell decides a prediction's spread, so this order keeps both its centre and its tails represented.
+    order = np.lexsort([predictions.astype(np.float32), cells])
     kept = order[np.diff(np.floor(np.cumsum(chance[order]) + 0.5), prepend=0) > 0]
     return kept, chance[kept]
 
 
 class Models(NamedTuple):
-    """One entry per model."""
+    """One entry per model. The last three have a slot for each control in use, and zeros in the spare slots."""
 
-    # Products, under the inverse covariance, of the undecided controls, the series, and the post-period's total.
-    # The last two rows thus hold the squared errors, the prediction, and the prediction's variance negated.
-    products: np.ndarray
+    cell: np.ndarray
+    slab: np.ndarray
     # The log of prior times evidence, but for the squared errors' part.
     log_mass: np.ndarray
-    slab: np.ndarray
-    chosen: np.ndarray
-
-    def split(self, prior: float, shape: float) -> Models:
-        """Decide the first undecided control both ways. Putting it to use is a rank-one update."""
-        parent, used = np.divmod(np.arange(2 * len(self.slab)), 2)
-        own, cross, slab = self.products[parent, 0, 0], self.products[parent, 0, 1:], self.slab[parent]
-        update = cross * (used / np.sqrt(own + 1 / slab))[:, None]
-        log_mass = self.log_mass[parent] + np.where(used, np.log(prior) - np.log1p(slab * own) / 2, np.log1p(-prior))
-
-        squares, prediction = (self.products[parent, -2, -2:] - update[:, [-2]] * update[:, -2:]).T
-        room = np.clip(_NUMBERS_KEPT // cross.shape[1] ** 2, _FEWEST_MODELS, _MOST_MODELS)
-        kept, chance = _thin(_probabilities(log_mass, squares, shape), prediction, room)
-
-        products = self.products[parent[kept], 1:, 1:]
-        changed = np.flatnonzero(used[kept])
-        products[changed] -= update[kept[changed], :, None] * update[kept[changed], None, :]
-        chosen = np.column_stack([self.chosen[parent[kept]], used[kept] > 0])
-        return Models(products, log_mass[kept] - np.log(chance), slab[kept], chosen)
-
-    def prediction(self, shape: float) -> Mixture:
-        """The post-period's total, once every control is decided."""
-        squares, centre, variance = self.products[:, 0, 0], self.products[:, 0, 1], -self.products[:, 1, 1]
-        scale = np.sqrt(variance * (_NOISE_SCALE + squares / 2) / shape)
-        return Mixture(*np.atleast_2d(_probabilities(self.log_mass, squares, shape), centre, scale, 2 * shape))
-
-
-def _covariances(pre_days: np.ndarray, post_days: np.ndarray) -> np.ndarray:
-    """For each cell of strengths, the covariance of the pre-period's days and, last, the post-period's total."""
-    day = np.concatenate([pre_days, post_days]) - pre_days[0]
-    early, late = np.minimum.outer(day, day), np.maximum.outer(day, day)
-    slope = early * late + early**2 * (3 * late - early) / (6 * _DAYS_TO_RENEW_SLOPE)
-    season = (((late - early) % 7 == 0) - 1 / 7) * np.exp((early - late) / _DAYS_TO_RENEW_SEASON)
-    parts = np.stack([np.eye(len(day)) + _FIRST_LEVEL_VARIANCE, early, slope, season])
-    edges = np.arange(len(pre_days) + 1)
-    return np.tensordot(_STRENGTHS, np.add.reduceat(np.add.reduceat(parts, edges, axis=1), edges, axis=2), axes=1)
-
-
-def _without_controls(covariances: np.ndarray, values: np.ndarray, controls: np.ndarray) -> Models:
-    """A model for every covariance and slab, with all controls still undecided."""
-    within, across, total = covariances[:, :-1, :-1], covariances[:, :-1, -1:], covariances[:, -1, -1]
-    known = np.column_stack([controls[:, :-1].T, values])
-    columns = np.concatenate([np.broadcast_to(known, (len(within), *known.shape)), across], axis=2)
-    products = columns.transpose(0, 2, 1) @ np.linalg.solve(within, columns)
-    products[:, -1, :-2] = products[:, :-2, -1] = products[:, -1, :-2] - controls[:, -1]
-    products[:, -1, -1] -= total
-    cell, slab = (grid.ravel() for grid in np.meshgrid(np.arange(len(within)), _SLABS))
-    return Models(products[cell], -np.linalg.slogdet(within)[1][cell] / 2, slab, np.zeros((len(cell), 0), bool))
-
-
-def _estimate(
-    pre: Series, post: Series, singles: np.ndarray, group: np.ndarray, offered: int, alpha: float
-) -> dict[str, object] | None:
-    """One study's prediction, or nothing if its figures overflow."""
-    pre, [mean], [deviation] = pre.standardised()
-    if not all(np.isfinite(part).all() for part in (pre.value, deviation, singles, group)):
-        return None
-    shape, chance = _NOISE_SHAPE + (len(pre.day) - 1) / 2, _EXPECTED_CONTROLS / max(offered, 2 * _EXPECTED_CONTROLS)
-    covariances = _covariances(pre.day, post.day)
-    if len(group):
-        covariances = np.concatenate([covariances + chance * slab * group.T @ group for slab in (0, *_SLABS)])
-
-    models = _without_controls(covariances, pre.value, singles)
-    for _ in singles:
-        models = models.split(chance, shape)
-    total = models.prediction(shape)
-    total = total._replace(centre=mean * len(post.day) + deviation * total.centre, scale=deviation * total.scale)
-    figures = {**total.interval(alpha), "tail": total.smaller_tail(post.value.sum(keepdims=True))}
-    return {"inclusion": total.weight[0] @ models.chosen, **{name: figure[0] for name, figure in figures.items()}}
-
-
-def predict_totals(
-    pre: pa.Array, post: pa.Array, singles: pa.Array, group: pa.Array, offered: pa.Array, alpha: float
-) -> pa.Array:
-    """Per study: the total's predictive mean and interval, the smaller tail at its actual value, and ``inclusion``.
-
-    Of the ``offered`` controls, the ``singles`` are in use or not one by one, and those of the ``group`` together.
+    # The squared errors, and the prediction of the post-period's total.
+    figures: np.ndarray
+    # The controls' numbers from 1, the inverse Cholesky factor of their weights' precision, and that factor times
+    # their products with the series and with the total.
+    members: np.ndarray
+    root: np.ndarray
+    scores: np.ndarray
+
+    def split(
+        self, number: int, products: np.ndarray, pulls: np.ndarray, prior: float, shape: float, room: int
+    ) -> Models:
+        """Decide a control both ways, given its ``products`` with all controls and its ``pulls`` on the figures."""
+        known = np.einsum("mij,mj->mi", self.root, products[self.cell[:, None], self.members])
+        precision = products[self.cell, number] - (known**2).sum(axis=1) + 1 / self.slab
+        score = (pulls[self.cell] - np.einsum("mi,mif->mf", known, self.scores)) / np.sqrt(precision)[:, None]
+        in_use = np.log(prior) - np.log(self.slab * precision) / 2
+        log_mass = np.append(self.log_mass + np.log1p(-prior), self.log_mass + in_use)
+        figures = np.vstack([self.figures, self.figures - score[:, :1] * score])
+
+        kept, chance = _thin(_probabilities(log_mass, figures[:, 0], shape), np.tile(self.cell, 2), figures[:, 1], room)
+        used, parent = np.divmod(kept, len(self.cell))
+        members, root, scores = (part[parent] for part in self[-3:])
+        rows = np.flatnonzero(used)
+        source, slot = parent[rows], np.count_nonzero(members[rows], axis=1)
+        if slot.max(initial=0) == members.shape[1]:
+            wider = [(0, 0), (0, 1)]
+            members, scores = np.pad(members, wider), np.pad(scores, [*wider, (0, 0)])
+            root = np.pad(root, [*wider, (0, 1)])
+        row = np.eye(members.shape[1])[slot] - np.einsum("mi,mij->mj", known[source], root[rows, : known.shape[1]])
+        members[rows, slot], scores[rows, slot] = number, score[source]
+        root[rows, slot] = row / np.sqrt(precision[source])[:, None]
+        log_mass = log_mass[kept] - np.log(chance)
+        return Models(self.cell[parent], self.slab[parent], log_mass, figures[kept], members, root, scores)
+
+
+class Posterior:
+    """One study's models, at most ``room`` of them, after some of its ``offered`` controls.
+
+    Row 0 of ``_series`` is the study's own with zeros for its post-period, and the others are the controls in use.
     """
-    pre, post = Series.from_arrow(pre), Series.from_arrow(post)
-    controls = matrices(singles, pre.length + 1), matrices(group, pre.length + 1)
-    with np.errstate(all="ignore"):
-        results = [_estimate(*study, alpha) for study in zip(pre.each(), post.each(), *controls, offered.to_pylist())]
-    figures = [(name, pa.float64()) for name in ("mean", "lower", "upper", "tail")]
-    return pa.array(results, pa.struct([*figures, ("inclusion", pa.list_(pa.float64()))]), from_pandas=True)
+
+    def __init__(self, pre: Series, post: Series, offered: int, room: int, saved: bytes | None):
+        pre, [self._mean], [self._deviation] = pre.standardised()
+        self._days, self._early, self._room = np.append(pre.day, post.day), len(pre.day), room
+        self._shape = _NOISE_SHAPE + (self._early - 1) / 2
+        self._prior = _EXPECTED_CONTROLS / max(offered, 2 * _EXPECTED_CONTROLS)
+        self._components = Components(pre.day)
+        self._outlook, self._variances = self._components.outlook(post.day)
+        if saved:
+            self._apps, self._series, self._doubts, self._states, *models = np.load(io.BytesIO(saved)).values()
+            self._models = Models(*models)
+            return
+        solved, self._states = self._components.condition(pre.value[None])
+        self._apps, self._doubts = np.zeros(1, np.int64), np.zeros((1, len(post.day)))
+        self._series = np.append(pre.value, self._doubts)[None]
+        cell, slab = (grid.ravel() for grid in np.meshgrid(np.arange(len(solved)), _SLABS))
+        figures = np.hstack([solved @ pre.value, self._outlook[-1] @ self._states])[cell]
+        unused = np.zeros((len(cell), 1), np.int64), np.zeros((len(cell), 1, 1)), np.zeros((len(cell), 1, 2))
+        self._models = Models(cell, slab, -self._components.log_determinant[cell] / 2, figures, *unused)
+
+    def saved(self) -> bytes:
+        """What another task needs to go on from here."""
+        np.savez(file := io.BytesIO(), self._apps, self._series, self._doubts, self._states, *self._models)
+        return file.getvalue()
+
+    def weigh(self, apps: np.ndarray, controls: np.ndarray) -> None:
+        """Decide standardised controls in turn. A gap is bridged by a line, with the doubt of a day-to-day change."""
+        for first in range(0, len(apps), _AT_ONCE):
+            gappy, known = controls[first : first + _AT_ONCE], ~np.isnan(controls[first : first + _AT_ONCE])
+            filled = np.array([np.interp(self._days, self._days[has], one[has]) for one, has in zip(gappy, known)])
+            doubts = ~known[:, self._early :] * np.diff(filled).var(axis=1, keepdims=True)
+            solved, states = self._components.condition(filled[:, : self._early])
+            series = np.vstack([self._series, filled])
+            products = solved @ series[:, : self._early].T
+            pulls = np.stack([products[..., 0], self._outlook[-1] @ states - filled[:, self._early :].sum(axis=1)], 2)
+            models = self._models
+            for at, number in enumerate(range(len(self._series), len(series))):
+                models = models.split(number, products[:, at], pulls[:, at], self._prior, self._shape, self._room)
+
+            in_use = np.union1d(0, models.members)
+            self._models = models._replace(members=np.searchsorted(in_use, models.members))
+            self._apps, self._series = np.append(self._apps, apps[first : first + _AT_ONCE])[in_use], series[in_use]
+            self._doubts = np.vstack([self._doubts, doubts])[in_use]
+            self._states = np.dstack([self._states, states])[..., in_use]
+
+    def _weights(self) -> np.ndarray:
+        return _probabilities(self._models.log_mass, self._models.figures[:, 0], self._shape)
+
+    def inclusion(self) -> list[tuple[float, int]]:
+        """The probability and the app of each control that any model uses."""
+        members = self._models.members
+        shares = np.bincount(members.ravel(), np.repeat(self._weights(), members.shape[1]))
+        return list(zip(np.minimum(shares, 1).tolist(), self._apps.tolist()))[1:]
+
+    def predictions(self, targets: np.ndarray) -> Mixture:
+        """The predictions of some of the post-period's days and running sums, which are numbered in that order."""
+        models, late = self._models, self._series[:, self._early :]
+        late, doubts, days = (np.hstack([x, x.cumsum(axis=1)])[:, targets] for x in (late, self._doubts, late[:1] + 1))
+        surprises = late - (self._outlook[targets] @ self._states).mT
+        leverage, weights = models.root @ surprises[models.cell[:, None], models.members], models.scores[..., :1]
+        centre = (leverage * weights).sum(axis=1) - surprises[models.cell, 0]
+        noise = (_NOISE_SCALE + models.figures[:, :1] / 2) / self._shape
+        variance = noise * (self._variances[:, targets][models.cell] + (leverage**2).sum(axis=1))
+        variance += ((models.root.mT @ weights) ** 2 * doubts[models.members]).sum(axis=1)
+        centre, scale = self._mean * days + self._deviation * centre, self._deviation * np.sqrt(variance)
+        degrees = np.full((len(targets), 1), 2 * self._shape)
+        return Mixture(np.tile(self._weights(), (len(targets), 1)), centre.T, scale.T, degrees)
+
+    def total(self, actual: float, alpha: float) -> dict[str, object]:
+        """The total's predictive mean and interval, the smaller tail at its actual value, and ``inclusion``."""
+        total = self.predictions(np.array([-1]))
+        figures = {**total.interval(alpha), "tail": total.smaller_tail(np.array([actual]))}
+        return {"inclusion": self.inclusion(), **{name: figure[0] for name, figure in figures.items()}}
+
+    def days_and_sums(self, alpha: float) -> list[tuple[float, float, float]]:
+        """The predictive mean and interval of every post-period day, and then of every running sum."""
+        portions = np.split(np.arange(len(self._outlook)), range(_AT_ONCE, len(self._outlook), _AT_ONCE))
+        return [row for targets in portions for row in zip(*self.predictions(targets).interval(alpha).values())]

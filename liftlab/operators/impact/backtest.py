@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import exprs, literal, named
+from liftlab.functions.expressions import exprs, is_finite, literal, named
 from liftlab.functions.ratios import percentage
 from liftlab.operators.impact.controls import controlled_studies
 from liftlab.operators.impact.local_level import total_effects
@@ -17,18 +17,22 @@ from liftlab.operators.impact.trend import trend_adjusted
 
 
 def held_out(requests: DataFrame, days: int) -> DataFrame:
-    """The requests with the last ``days`` of their pre-period in place of the post-period."""
+    """The requests with the last ``days`` of their pre-period in place of the post-period.
+
+    A request is left out unless its pre-period is known to end before the launch.
+    """
     periods = named(
         pre_last=f"date_sub(pre_last, {days})", post_first=f"date_sub(pre_last, {days - 1})", post_last="pre_last"
     )
-    return requests.select("request_id", "app_id", "metric", "pre_first", *periods)
+    return requests.where("pre_last < post_first").select("request_id", "app_id", "metric", "pre_first", *periods)
 
 
 def backtest(requests: DataFrame, listed_controls: DataFrame, readings: DataFrame, days: int = 7) -> DataFrame:
-    """Per metric and model: the ``requests`` tried, the mean error, and how often the 95% interval held the truth.
+    """Per metric and model: the ``requests`` scored, the mean error, and how often the 95% interval held the truth.
 
     ``error_pct`` relates the error to the mean of the actual and the predicted total, which bounds what one wild
-    series can add. The ridge regression has no interval and so no ``covered_pct``.
+    series can add. The ridge regression has no interval and so no ``covered_pct``. A fit without a finite
+    prediction is not scored, but counted in ``failed``.
     """
     prepared = controlled_studies(held_out(requests, days), listed_controls, readings)
     usable = prepared.studies.where(IS_OK)
@@ -39,11 +43,17 @@ def backtest(requests: DataFrame, listed_controls: DataFrame, readings: DataFram
         "ridge": ridge_effects(prepared).withColumns(no_interval),
         "structural": structural_effects(prepared._replace(studies=usable)),
     }
+    relative = percentage("abs(effect)", "(abs(actual) + abs(predicted)) / 2")
     scores = named(
-        error=f"coalesce({percentage('abs(effect)', '(abs(actual) + abs(predicted)) / 2')}, 0)",
+        error=f"if({is_finite('effect')}, coalesce({relative}, 0), NULL)",
         covered="int(predicted_lower <= actual AND actual <= predicted_upper)",
     )
     scored = [rows.select("request_id", *named(model=literal(model)), *scores) for model, rows in estimates.items()]
     trials = reduce(DataFrame.union, scored).join(requests.select("request_id", "metric"), "request_id")
-    figures = named(requests="count(*)", error_pct="avg(error)", covered_pct="100 * avg(covered)")
+    figures = named(
+        requests="count(error)",
+        failed="count_if(error IS NULL)",
+        error_pct="avg(error)",
+        covered_pct="100 * avg(covered) FILTER (WHERE error IS NOT NULL)",
+    )
     return trials.groupBy("metric", "model").agg(*figures)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.arrays import array_deviation, array_mean, array_total, array_varies
-from liftlab.functions.expressions import computed_once, exprs, named, struct
+from liftlab.functions.expressions import computed_once, exprs, is_finite, named, struct
 from liftlab.kernels.regression import equivalent_controls
 from liftlab.operators.impact.studies import IS_OK, request_studies, series_histories
 from liftlab.operators.skew import join_lookup, salted_join, spread
@@ -26,34 +26,54 @@ from liftlab.sources.readings import SERIES_KEYS
 class ControlledStudies(NamedTuple):
     """The study of every request, and one row per usable control of each usable study.
 
-    A control's ``vector`` holds its standardised values on the study's pre-period days and, last, their sum over the
-    post-period days. ``remoteness`` falls as its absolute correlation with the study's series rises.
+    A control's ``standard`` values are those on the study's ``pre_days`` and then on its post-period days, standardised
+    by the former, and null where it has none. ``remoteness`` falls the more its daily changes go with the study's own.
     """
 
     studies: DataFrame
     controls: DataFrame
 
 
-def _vectors(candidates: DataFrame) -> DataFrame:
+def _changes(values: str) -> str:
+    """The differences between neighbours in an array; 0 next to a gap."""
+    return f"zip_with({values}, slice({values}, 2, size({values})), (one, next) -> coalesce(next - one, 0))"
+
+
+def _aligned(candidates: DataFrame) -> DataFrame:
     """Reduce rows of a control's ``history`` and its study's ``days`` and ``own`` pre-period values to controls."""
-    standard = "(x - mean) / deviation"
-    products = array_total("zip_with(early, own, (value, other) -> (value - mean) * other)")
+    looked_up = "transform(days, day -> try_element_at(known, day))"
+    on_days = f"transform(array(map_from_entries(history)), known -> {looked_up})[0]"
+    parts = {"early": "slice(values, 1, size(own))", "late": "slice(values, size(own) + 1, size(days))"}
+    together = array_total(f"zip_with(changes, {_changes('own')}, (change, other) -> change * other)")
     figures = named(
-        vector=f"array_append(transform(early, x -> {standard}), {array_total('late', standard)})",
-        remoteness=f"-abs({products}) / deviation",
+        pre_days="size(own)",
+        standard="transform(values, x -> (x - mean) / deviation)",
+        remoteness=f"coalesce(try_divide(-abs({together}), sqrt({array_total('changes', 'x * x')})), 0)",
     )
     return (
-        candidates.select("*", computed_once(values="filter(history, x -> array_contains(days, x.day)).value"))
-        .withColumns(exprs(early="slice(values, 1, size(own))", late="slice(values, size(own) + 1, size(days))"))
-        .where(f"size(values) = size(days) AND {array_varies('early')}")
-        .withColumns(exprs(mean=array_mean("early")))
-        .withColumns(exprs(deviation=f"nullif({array_deviation('early', 'mean')}, 0)"))
+        candidates.select("*", computed_once(values=on_days))
+        .withColumns(exprs(**{name: f"array_compact({part})" for name, part in parts.items()}))
+        .where(f"2 * size(early) >= size(own) AND 2 * size(late) >= size(days) - size(own) AND {array_varies('early')}")
+        .withColumns(exprs(mean=array_mean("early"), changes=_changes(parts["early"])))
+        .select("*", computed_once(deviation=f"nullif({array_deviation('early', 'mean')}, 0)"))
+        .where(is_finite("deviation"))
         .select("request_id", "app_id", *figures)
     )
 
 
+def without_gaps(prepared: ControlledStudies) -> ControlledStudies:
+    """Only the controls that have every day, each as a ``vector``: its pre-period values, and then the others' sum."""
+    late = array_total("slice(standard, pre_days + 1, size(standard))")
+    complete = prepared.controls.where("forall(standard, x -> x IS NOT NULL)")
+    vectors = named(vector=f"array_append(slice(standard, 1, pre_days), {late})")
+    return prepared._replace(controls=complete.select("request_id", "app_id", *vectors))
+
+
 def controlled_studies(requests: DataFrame, listed_controls: DataFrame, readings: DataFrame) -> ControlledStudies:
-    """Prepare requests and controls. A control is another app that has all the study's days and varies before it."""
+    """Prepare requests and controls.
+
+    A control is another app that varies before the launch, and has at least half of the study's days in each period.
+    """
     asked = requests.selectExpr("request_id", "app_id AS own_app", "metric")
     listed = salted_join(listed_controls.select("request_id", "app_id"), asked, ["request_id"])
     listed = checkpoint(spread(listed.where("app_id != own_app").select("request_id", *SERIES_KEYS).distinct()))
@@ -62,7 +82,7 @@ def controlled_studies(requests: DataFrame, listed_controls: DataFrame, readings
 
     needs = studies.where(IS_OK).selectExpr("request_id", "concat(pre.day, post.day) AS days", "pre.value AS own")
     candidates = salted_join(salted_join(listed, series, SERIES_KEYS), needs, ["request_id"])
-    return ControlledStudies(studies, checkpoint(_vectors(candidates)))
+    return ControlledStudies(studies, checkpoint(_aligned(candidates)))
 
 
 def condensed(controls: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from liftlab.functions.arrays import array_mean
 from liftlab.functions.expressions import named
 from liftlab.kernels.regression import ridge_shift
-from liftlab.operators.impact.controls import ControlledStudies, condensed, with_controls
+from liftlab.operators.impact.controls import ControlledStudies, condensed, with_controls, without_gaps
 
 
 def ridge_effects(prepared: ControlledStudies) -> DataFrame:
-    """Each usable request's total against a regression on all its controls; without any, against its earlier mean."""
+    """Each usable request's total against a regression on its controls that have no gap, or else its earlier mean."""
+    prepared = without_gaps(prepared)
     shift = F.arrow_udf(ridge_shift, "double")("pre.value", "controls.vector")
     studies = with_controls(prepared, condensed(prepared.controls), ["vector"]).withColumn("shift", shift)
     predicted = f"(post_days * {array_mean('pre.value')} + shift)"

@@ -2,72 +2,128 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from liftlab.functions.expressions import exprs, named, over
-from liftlab.kernels.structural import PREDICTED_TOTAL, predict_totals
-from liftlab.operators.impact.controls import ControlledStudies, condensed, with_controls
-from liftlab.operators.impact.studies import EFFECT, IS_OK, PREDICTION
+from liftlab.kernels.regression import matrices
+from liftlab.kernels.series import Series
+from liftlab.kernels.structural import Posterior
+from liftlab.operators.impact.controls import ControlledStudies, with_controls
+from liftlab.operators.impact.studies import EFFECT, IS_OK, PREDICTION, effects_by_day
+from liftlab.operators.skew import join_lookup
 from liftlab.scratch import checkpoint
 from liftlab.settings import CONTROLS_PER_TASK
 
+_INTERVAL = [(name, pa.float64()) for name in ("mean", "lower", "upper")]
+_INCLUSION = pa.list_(pa.struct([("inclusion", pa.float64()), ("app_id", pa.int64())]))
+_TOTAL = pa.struct([*_INTERVAL, ("tail", pa.float64()), ("inclusion", _INCLUSION)])
+# Controls are decided in this order, the most promising first.
+_CONTROL = ["remoteness", "app_id", "standard"]
+
 
-def _candidates(controls: DataFrame) -> DataFrame:
-    """The controls that are selected one by one, and without an ``app_id`` those that are selected as one group.
+@dataclass(frozen=True)
+class Structural:
+    """How many ``models`` stand for the posterior, for a list of any length, and the share that intervals leave out.
 
-    The group exists only where a request has more controls than a task can weigh. It holds all but the closest, each
-    still with a weight of its own, in an exact condensed form.
+    The default is exact for up to five controls.
     """
-    most = CONTROLS_PER_TASK.of(controls.sparkSession)
-    if controls.groupBy("request_id").count().where(f"count > {most}").isEmpty():
-        return controls
-    ranked = controls.withColumns(exprs(rank=f"row_number() {over(['request_id'], 'remoteness, app_id')}"))
-    closest = checkpoint(ranked.where(f"rank <= {most}").drop("rank"))
-    others = condensed(checkpoint(controls.join(closest, ["request_id", "app_id"], "anti")))
-    return closest.unionByName(others.selectExpr("request_id", "NULL AS app_id", "vector", "1D AS remoteness"))
 
+    models: int = 3200
+    alpha: float = 0.05
+
+    def __post_init__(self):
+        if not (self.models > 0 and 0 < self.alpha < 1):
+            raise ValueError(f"{self} needs a positive number of models and an alpha between 0 and 1")
+
+    def weighed(self, report: Callable[[Posterior, Series], object], returns: pa.DataType) -> Column:
+        """Go on from each study's ``saved`` posterior with its ``controls``, and ``report`` on the outcome."""
+        room = self.models
 
-def _with_total(prepared: ControlledStudies, alpha: float) -> DataFrame:
-    """The usable studies with ``total``, whose ``inclusion`` has a probability for each named one of ``controls``."""
+        def weigh(*columns: pa.Array) -> pa.Array:
+            pre, post, offered, saved, apps, values = columns
+            pre, post, results = Series.from_arrow(pre), Series.from_arrow(post), []
+            controls = matrices(values, pre.length + post.length)
+            # A series whose figures overflow turns into NaN, and so into nulls, without disturbing the others.
+            with np.errstate(all="ignore"):
+                for row, (early, late, block) in enumerate(zip(pre.each(), post.each(), controls)):
+                    posterior = Posterior(early, late, offered[row].as_py(), room, saved[row].as_py())
+                    posterior.weigh(np.array(apps[row].as_py() or [], np.int64), block)
+                    results.append(report(posterior, late))
+            return pa.array(results, returns, from_pandas=True)
 
-    def predict(pre: pa.Array, post: pa.Array, singles: pa.Array, group: pa.Array, offered: pa.Array) -> pa.Array:
-        return predict_totals(pre, post, singles, group, offered, alpha)
+        arguments = "pre", "post", "offered", "saved", "controls.app_id", "controls.standard"
+        return F.arrow_udf(weigh, from_arrow_type(returns))(*arguments)
 
-    singles, group = (F.expr(f"filter(controls, x -> x.app_id {test}).vector") for test in ("IS NOT NULL", "IS NULL"))
-    studies = with_controls(prepared, _candidates(prepared.controls), ["remoteness", "app_id", "vector"])
-    return studies.withColumn("total", F.arrow_udf(predict, PREDICTED_TOTAL)("pre", "post", singles, group, "offered"))
 
+def _before_last_block(prepared: ControlledStudies, model: Structural) -> DataFrame:
+    """The usable studies with their last block of ``controls``, and the posterior ``saved`` after the earlier ones.
 
-def structural_effects(prepared: ControlledStudies, alpha: float = 0.05) -> DataFrame:
+    A task gets one block of a request, and hands the posterior on, so the blocks' size never changes a result.
+    """
+    size = CONTROLS_PER_TASK.of(prepared.controls.sparkSession)
+    long_lists = checkpoint(prepared.controls.groupBy("request_id").count().where(f"count > {size}"))
+    [(longest,)] = long_lists.selectExpr("max(count)").collect()
+    if not longest:
+        return with_controls(prepared, prepared.controls, _CONTROL).withColumns(exprs(saved="binary(NULL)"))
+
+    ranked = join_lookup(prepared.controls.drop("standard"), long_lists, ["request_id"])
+    blocks_after = named(blocks_after=f"(count - row_number() {over(['request_id'], 'remoteness, app_id')}) DIV {size}")
+    keys = ["request_id", "app_id"]
+    controls = checkpoint(prepared.controls.join(ranked.select(*keys, *blocks_after), keys, "left"))
+    saved = long_lists.select("request_id", *named(saved="binary(NULL)"))
+    for number in range((longest - 1) // size, 0, -1):
+        block = with_controls(prepared, controls.where(f"blocks_after = {number}"), _CONTROL).dropna(subset="controls")
+        put_aside = model.weighed(lambda posterior, _: posterior.saved(), pa.binary())
+        saved = checkpoint(block.join(saved, "request_id", "left").select("request_id", put_aside.alias("saved")))
+    last_block = with_controls(prepared, controls.where("coalesce(blocks_after, 0) = 0"), _CONTROL)
+    return last_block.join(saved, "request_id", "left")
+
+
+def _with_total(prepared: ControlledStudies, model: Structural) -> DataFrame:
+    alpha = model.alpha
+    total = model.weighed(lambda posterior, post: posterior.total(post.value.sum(), alpha), _TOTAL)
+    return _before_last_block(prepared, model).withColumn("total", total)
+
+
+def structural_effects(prepared: ControlledStudies, model: Structural = Structural()) -> DataFrame:
     """One row per request: its status and, if it is usable, the effect with its interval and the controls chosen.
 
     ``controls_selected`` counts the controls that are more likely in use than not. ``top_control`` is the likeliest,
     and ``top_inclusion`` its probability.
     """
-    top = "array_max(total.inclusion)"
     figures = named(
         controls_offered="offered",
-        controls_selected="bigint(array_size(filter(total.inclusion, x -> x > 0.5)))",
-        top_control=f"get(controls.app_id, int(array_position(total.inclusion, {top})) - 1)",
-        top_inclusion=top,
+        controls_selected="bigint(array_size(filter(total.inclusion, x -> x.inclusion > 0.5)))",
+        top_control="array_max(total.inclusion).app_id",
+        top_inclusion="array_max(total.inclusion).inclusion",
         actual="actual",
         **PREDICTION,
         **EFFECT,
         p_value="total.tail",
     )
-    estimated = _with_total(prepared, alpha).select("request_id", "status", "pre_days", "post_days", *figures)
+    estimated = _with_total(prepared, model).select("request_id", "status", "pre_days", "post_days", *figures)
     refused = prepared.studies.where(f"NOT {IS_OK}").select("request_id", "status")
     return estimated.unionByName(refused, allowMissingColumns=True)
 
 
-def control_inclusion(prepared: ControlledStudies) -> DataFrame:
-    """Per request and usable control, the posterior probability that the counterfactual uses it.
+def structural_daily_effects(prepared: ControlledStudies, model: Structural = Structural()) -> DataFrame:
+    """For every usable request and post-period day with a value: its prediction, its effect, and the effect so far."""
+    alpha = model.alpha
+    both = model.weighed(lambda posterior, _: posterior.days_and_sums(alpha), pa.list_(pa.struct(_INTERVAL)))
+    halves = exprs(total="slice(both, 1, size(post))", so_far="slice(both, size(post) + 1, size(post))")
+    predicted = _before_last_block(prepared, model).withColumn("both", both).withColumns(halves)
+    return effects_by_day(predicted, ["request_id"]).drop("predicted_lower", "predicted_upper")
 
-    It is null for the controls of an overlong list that are selected as one group.
-    """
-    pairs = "inline(arrays_zip(apps, inclusion)) AS (app_id, inclusion)"
-    lists = _with_total(prepared, 0.05).selectExpr("request_id", "controls.app_id AS apps", "total.inclusion")
+
+def control_inclusion(prepared: ControlledStudies, model: Structural = Structural()) -> DataFrame:
+    """Per request and usable control, the posterior probability that the counterfactual uses it."""
+    in_use = _with_total(prepared, model).selectExpr("request_id", "inline(total.inclusion)")
     offered = prepared.controls.select("request_id", "app_id")
-    return offered.join(lists.selectExpr("request_id", pairs), ["request_id", "app_id"], "left")
+    return offered.join(in_use, ["request_id", "app_id"], "left").withColumns(exprs(inclusion="coalesce(inclusion, 0)"))

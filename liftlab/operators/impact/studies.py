@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.arrays import array_total, array_varies
-from liftlab.functions.expressions import exprs, literal, named, struct
+from liftlab.functions.expressions import exprs, literal, named, over, struct
 from liftlab.operators.skew import narrowed_to, salted_join, spread
 from liftlab.periods import Period, StudyPeriods
 from liftlab.sources.readings import SERIES_KEYS, daily_values_of_all_series
@@ -104,6 +104,18 @@ def when_ok(**formulas: str) -> dict[str, str]:
     return {name: f"if({IS_OK}, {formula}, NULL)" for name, formula in formulas.items()}
 
 
+def effects_by_day(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per day of ``post``, from the arrays that predict each day (``total``) and running sum (``so_far``)."""
+    actuals = exprs(day="post.day", actual="post.value", cum_actual=f"sum(post.value) {over(keys, 'post.day')}")
+    days = predicted.select(*keys, F.expr("inline(arrays_zip(post, total, so_far))")).withColumns(actuals)
+    cumulative = named(
+        cum_effect="cum_actual - so_far.mean",
+        cum_lower="cum_actual - so_far.upper",
+        cum_upper="cum_actual - so_far.lower",
+    )
+    return days.select(*keys, "day", "actual", "cum_actual", *named(**PREDICTION, **EFFECT), *cumulative)
+
+
 def series_histories(readings: DataFrame, wanted: DataFrame) -> DataFrame:
     """The whole histories of at least those series of ``readings`` that ``wanted`` names."""
     return histories(daily_values_of_all_series(narrowed_to(readings, wanted, SERIES_KEYS)), SERIES_KEYS)

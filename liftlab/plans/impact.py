@@ -11,6 +11,7 @@ from liftlab.operators.impact import backtest, campaign, levels, local_level, re
 from liftlab.operators.impact.campaign import CAMPAIGN_METRICS
 from liftlab.operators.impact.controls import controlled_studies
 from liftlab.operators.impact.local_level import LocalLevel
+from liftlab.operators.impact.structural import Structural
 from liftlab.operators.impact.studies import as_studies, histories
 from liftlab.operators.metrics.daily import daily_metrics
 from liftlab.periods import Period, StudyPeriods
@@ -98,6 +99,13 @@ def impact_fit(
     return local_level.fit(_studies_of_all_series(spark, data, periods), model)
 
 
+def impact_pre_period_fit(
+    spark: SparkSession, data: str, periods: StudyPeriods = CAMPAIGN_STUDY, model: LocalLevel = LocalLevel()
+) -> DataFrame:
+    """Set every series' pre-period beside the model's one-step predictions, to judge whether to trust its forecast."""
+    return local_level.pre_period_fit(_studies_with_values(spark, data, periods), model)
+
+
 def impact_forecast(
     spark: SparkSession, data: str, periods: StudyPeriods = CAMPAIGN_STUDY, model: LocalLevel = LocalLevel()
 ) -> DataFrame:
@@ -130,6 +138,17 @@ def impact_persistence(
     return local_level.persistence(_studies_of_all_series(spark, data, periods), model, late_days)
 
 
+def impact_effect_duration(
+    spark: SparkSession,
+    data: str,
+    periods: StudyPeriods = CAMPAIGN_STUDY,
+    model: LocalLevel = LocalLevel(),
+    calm_days: int = 3,
+) -> DataFrame:
+    """Tell on which day every series left its forecast's interval, and on which it returned."""
+    return local_level.effect_duration(_studies_with_values(spark, data, periods), model, calm_days)
+
+
 def impact_placebo_check(
     spark: SparkSession,
     data: str,
@@ -168,14 +187,19 @@ def impact_with_controls(spark: SparkSession, data: str) -> DataFrame:
     return ridge.ridge_effects(controlled_studies(*_request_tables(spark, data)))
 
 
-def impact_structural_model(spark: SparkSession, data: str, alpha: float = 0.05) -> DataFrame:
+def impact_structural_model(spark: SparkSession, data: str, model: Structural = Structural()) -> DataFrame:
     """Estimate each requested effect with a drifting trend, a weekly season and automatically selected controls."""
-    return structural.structural_effects(controlled_studies(*_request_tables(spark, data)), alpha)
+    return structural.structural_effects(controlled_studies(*_request_tables(spark, data)), model)
+
+
+def impact_structural_daily_effects(spark: SparkSession, data: str, model: Structural = Structural()) -> DataFrame:
+    """Give the structural model's counterfactual and its daily and cumulative effect for every request."""
+    return structural.structural_daily_effects(controlled_studies(*_request_tables(spark, data)), model)
 
 
-def impact_control_inclusion(spark: SparkSession, data: str) -> DataFrame:
+def impact_control_inclusion(spark: SparkSession, data: str, model: Structural = Structural()) -> DataFrame:
     """Show how likely the structural model is to rely on each comparison app that a request lists."""
-    return structural.control_inclusion(controlled_studies(*_request_tables(spark, data)))
+    return structural.control_inclusion(controlled_studies(*_request_tables(spark, data)), model)
 
 
 def impact_model_backtest(spark: SparkSession, data: str, days: int = 7) -> DataFrame:

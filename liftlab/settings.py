@@ -27,5 +27,5 @@ ROWS_PER_TASK = Setting("spark.liftlab.rowsPerTask", 200_000)
 # About how many rows of one population a task holds in memory while it draws from them.
 BLOCK_ROWS = Setting("spark.liftlab.blockRows", 200_000)
 
-# The most control series of one request that a task works on together.
-CONTROLS_PER_TASK = Setting("spark.liftlab.controlsPerTask", 128)
+# The most control series of one request that a task gets at once. It never changes a result.
+CONTROLS_PER_TASK = Setting("spark.liftlab.controlsPerTask", 1024)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 
@@ -136,6 +137,39 @@ class DenseLocalLevel:
         variance = own - (cross**2 / self._spreads).sum(axis=1)
         return Prediction(self._weight, count * self.mean + self.sd * centre, self.sd**2 * variance)
 
+    def predict_next(self, earlier: Points, day: date) -> Prediction:
+        """A pre-period day given only the ``earlier`` ones, under the variances' posterior from the whole period."""
+        values, days = np.array(list(earlier.values())), day_numbers([*earlier, day])
+        elapsed = days[1:] - days[0]
+        steps, noises = np.minimum.outer(elapsed, elapsed), np.eye(len(elapsed)) + 1
+        joint = np.multiply.outer(self._step, steps) + np.multiply.outer(self._noise, noises)
+        weights = np.linalg.solve(joint[:, :-1, :-1], joint[:, :-1, -1:])[..., 0]
+        variance = joint[:, -1, -1] - (weights * joint[:, -1, :-1]).sum(axis=1)
+        return Prediction(self._weight, values[0] + weights @ (values[1:] - values[0]), self.sd**2 * variance)
+
+
+def structural_posterior(days: np.ndarray, values: np.ndarray, controls: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The structural model by one dense solve per model, for standardised ``values`` on the first of the ``days``.
+
+    Returns each control's inclusion, the later days' predictive means, and their predictive covariance.
+    """
+    n, day = len(values), days - days[0]
+    early, late = np.minimum.outer(day, day), np.maximum.outer(day, day)
+    slope = early * late + early**2 * (3 * late - early) / 600
+    season = (((late - early) % 7 == 0) - 1 / 7) * np.exp((early - late) / 1000)
+    prior, shape, models = 3 / max(len(controls), 6), 0.005 + (n - 1) / 2, []
+    grid = (0.002, 0.05, 0.5, 5), (1e-4, 1e-2, 1), (0.02, 1, 10, 100), (4, 64), *[(False, True)] * len(controls)
+    for a, b, c, slab, *used in product(*grid):
+        joint = np.eye(len(day)) + 1e6 + a * early + b * slope + c * season + slab * controls[used].T @ controls[used]
+        solved = np.linalg.solve(joint[:n, :n], np.column_stack([values, joint[:n, n:]]))
+        scale, centre = 0.005 + values @ solved[:, 0] / 2, values @ solved[:, 1:]
+        log_weight = np.log(np.where(used, prior, 1 - prior)).sum() - np.linalg.slogdet(joint[:n, :n])[1] / 2
+        spread = (joint[n:, n:] - joint[n:, :n] @ solved[:, 1:]) * scale / (shape - 1)
+        models.append((log_weight - shape * math.log(scale), used, centre, spread + np.outer(centre, centre)))
+    log_weights, *parts = map(np.array, zip(*models))
+    inclusion, mean, squares = (np.average(part, 0, np.exp(log_weights - log_weights.max())) for part in parts)
+    return inclusion, mean, squares - np.outer(mean, mean)
+
 
 def level_log_likelihood(points: Points, step: float, noise: float) -> float:
     """The log density of a series' later values given its first."""

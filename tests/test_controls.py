@@ -1,18 +1,27 @@
 """The ridge regression on control series against a direct one, and the structural model on held-out days."""
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pytest import approx
 
+from liftlab.functions.expressions import exprs
+from liftlab.kernels.series import Series
+from liftlab.kernels.structural import Posterior
 from liftlab.operators.impact.backtest import backtest
 from liftlab.operators.impact.controls import controlled_studies
 from liftlab.operators.impact.ridge import ridge_effects
-from liftlab.operators.impact.structural import control_inclusion, structural_effects
+from liftlab.operators.impact.structural import (
+    Structural,
+    control_inclusion,
+    structural_daily_effects,
+    structural_effects,
+)
 from liftlab.periods import Period
 from liftlab.plans import impact
-from tests.brute_force import all_series, cut
+from tests.brute_force import all_series, cut, structural_posterior
 from tests.support import AS_IF_HUGE, assert_same_table, by_key, frame, readings_of, run_sql, settings
 
 PRE, POST = Period.starting("2024-01-01", 35), Period.starting("2024-02-05", 14)
@@ -119,21 +128,109 @@ def test_the_backtest_never_sees_the_launch(market_tables):
     assert_same_table(backtest(requests, controls, readings.where(PRE.covers())), backtest(*market_tables))
 
 
-def test_thinning_the_models_stays_close_to_keeping_them_all(spark, monkeypatch):
+def test_thinning_the_models_stays_close_to_keeping_them_all(spark):
     random = np.random.default_rng(6)
     weather = random.normal(size=DAYS)
     series = {app: weather + random.normal(0, 0.7, DAYS) for app in range(15)}
     studies = controlled_studies(*request_tables(spark, series, {app: list(range(5, 15)) for app in range(5)}))
     thinned = by_key(structural_effects(studies), "request_id")
-    for limit in ("_FEWEST_MODELS", "_MOST_MODELS"):
-        monkeypatch.setattr(f"liftlab.kernels.structural.{limit}", 10**9)
 
     figures = ("predicted", "predicted_lower", "predicted_upper")
-    for request, exact in by_key(structural_effects(studies), "request_id").items():
+    for request, exact in by_key(structural_effects(studies, Structural(models=10**9)), "request_id").items():
         error = max(abs(thinned[request][figure] - exact[figure]) for figure in figures)
         assert 0 < error < 0.02 * (exact.predicted_upper - exact.predicted_lower)
 
 
+def test_sixty_controls_are_weighed_nearly_as_by_ten_times_the_models(spark):
+    random = np.random.default_rng(8)
+    weather = random.normal(size=DAYS)
+    series = {app: weather * (app < 15) + random.normal(0, 0.7, DAYS) for app in range(63)}
+    studies = controlled_studies(*request_tables(spark, series, {app: list(range(3, 63)) for app in range(3)}))
+    usual, finer = (structural_effects(studies, Structural(n)).orderBy("request_id").toPandas() for n in (3200, 32_000))
+    for figure in ("predicted", "predicted_lower", "predicted_upper"):
+        assert ((usual[figure] - finer[figure]).abs() < 0.03 * (finer.predicted_upper - finer.predicted_lower)).all()
+    usual, finer = (by_key(control_inclusion(studies, Structural(n)), "request_id", "app_id") for n in (3200, 32_000))
+    assert max(abs(usual[key].inclusion - row.inclusion) for key, row in finer.items()) < 0.1
+
+
+def test_a_weakly_correlated_control_is_found_among_decoys_in_blocks_of_any_size(spark):
+    random, trend = np.random.default_rng(5), 2.0 * np.arange(DAYS)
+    series = {app: trend + random.normal(size=DAYS) for app in range(200)}
+    series[200] = random.normal(0, 5, DAYS)
+    series[0] += series[200]
+    studies = controlled_studies(*request_tables(spark, series, {0: list(range(1, 201)), 1: list(range(2, 90))}))
+    inclusion, effects = control_inclusion(studies).toPandas(), structural_effects(studies).toArrow()
+    assert len(inclusion) == 288 and inclusion.inclusion.notna().all()
+    assert inclusion.query("request_id == 0 and inclusion > 0.9").app_id.tolist() == [200]
+    with settings(spark, {"spark.liftlab.controlsPerTask": "70"}):
+        assert_same_table(structural_effects(studies), effects)
+
+
+def test_a_control_with_gaps_is_still_selected_and_widens_only_its_missing_day(spark):
+    random = np.random.default_rng(9)
+    series = dict(enumerate(random.normal(0, 3, (4, DAYS)).cumsum(axis=1)))
+    series[0] = series[1] + random.normal(0, 0.5, DAYS)
+    series[1] = [None if day in (10, PRE.days + 3) else value for day, value in enumerate(series[1])]
+    series[3] = series[3][: PRE.days + 2]
+    studies = controlled_studies(*request_tables(spark, series, {0: [1, 2, 3]}))
+    found = by_key(control_inclusion(studies), "app_id")
+    assert found.keys() == {1, 2} and found[1].inclusion > 0.99 and ridge_effects(studies).first().controls_used == 1
+    days = structural_daily_effects(studies).orderBy("day").toPandas()
+    widths = days.effect_upper - days.effect_lower
+    assert widths[3] > 2 * max(widths[2], widths[4])
+
+
+def posterior_of(days: np.ndarray, values: np.ndarray, controls: np.ndarray) -> Posterior:
+    pre = Series(days[: len(values)], values, np.array([len(values)]))
+    post = Series(days[len(values) :], np.zeros(len(days) - len(values)), np.array([len(days) - len(values)]))
+    posterior = Posterior(pre, post, len(controls), Structural().models, None)
+    posterior.weigh(np.arange(len(controls)), controls)
+    return posterior
+
+
+def test_the_filter_equals_a_dense_solve_of_every_model():
+    random = np.random.default_rng(3)
+    days, controls = np.sort(random.choice(45, 30, replace=False)).astype(float), random.normal(size=(3, 30))
+    values = (0.7 * controls[1] + 0.1 * days + random.normal(size=30))[:24]
+    values = (values - values.mean()) / values.std(ddof=1)
+    inclusion, means, covariance = structural_posterior(days, values, controls)
+    posterior = posterior_of(days, values, controls)
+    predictions, sums = posterior.predictions(np.arange(12)), np.vstack([np.eye(6), np.tri(6)])
+    assert [share for share, _ in posterior.inclusion()] == approx(inclusion, abs=1e-6)
+    assert predictions.mean() == approx(sums @ means, abs=1e-6)
+    assert predictions.deviation() ** 2 == approx(np.diag(sums @ covariance @ sums.T), rel=1e-6)
+
+
+def test_five_years_are_fitted_in_little_memory():
+    random, days = np.random.default_rng(1), np.arange(5 * 365 + 14.0)
+    controls = random.normal(size=(6, len(days)))
+    tracemalloc.start()
+    posterior = posterior_of(days, (controls[4] + random.normal(size=len(days)))[:-14], controls)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert max(posterior.inclusion()) == approx((1, 4)) and peak < 40e6
+
+
+def test_daily_effects_hold_their_intervals_and_add_up_to_the_total(market):
+    days = structural_daily_effects(market).orderBy("request_id", "day").toPandas()
+    assert len(days) == 300 * POST.days and 0.92 <= ((days.effect_lower < 0) & (days.effect_upper > 0)).mean() <= 0.995
+    assert days.cum_effect.to_numpy() == approx(days.groupby("request_id").effect.cumsum().to_numpy(), abs=1e-6)
+    last = days.groupby("request_id").last()[["cum_actual", "cum_effect", "cum_lower", "cum_upper"]]
+    figures = ["actual", "effect", "effect_lower", "effect_upper"]
+    totals = structural_effects(market).orderBy("request_id").toPandas()[figures]
+    assert last.to_numpy() == approx(totals.to_numpy(), abs=1e-6)
+
+
+def test_the_backtest_leaves_out_overlapping_requests_and_counts_failed_fits_apart(spark):
+    random = np.random.default_rng(7)
+    series = {1: random.normal(size=DAYS), 2: random.normal(size=DAYS), 3: 1e300 * random.normal(size=DAYS)}
+    requests, controls, readings = request_tables(spark, series, {1: [], 2: [], 3: [1, 2]})
+    overlapping = requests.withColumns(exprs(post_first="if(request_id = 2, pre_last, post_first)"))
+    found = by_key(backtest(overlapping, controls, readings), "model")
+    assert {row.requests + row.failed for row in found.values()} == {2}
+    assert found["structural"].failed == found["local_level"].failed == 1
+
+
 def test_a_shock_that_controls_share_is_no_effect(spark):
     random, after = np.random.default_rng(4), np.arange(DAYS) >= PRE.days
     weather = random.normal(0, 5, DAYS) + 10 * after

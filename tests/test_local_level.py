@@ -71,6 +71,34 @@ def test_fit(spark, data, series, models):
         assert (row.step_sd, row.noise_sd) == approx(model.median_deviations(), rel=0.01)
 
 
+def test_pre_period_fit(spark, data, series, models):
+    found = by_key(impact.impact_pre_period_fit(spark, data), "app_id", "metric", "day")
+    assert found.keys() == {(*key, day) for key in models for day in cut(series[key], PRE)}
+    for key in list(models)[:25]:
+        points = list(cut(series[key], PRE).items())
+        assert found[*key, points[0][0]][3:] == (points[0][1], *[None] * 5)
+        for place, (day, value) in list(enumerate(points))[1:]:
+            row = found[*key, day]
+            assert models[key].predict_next(dict(points[:place]), day).matches(*row[4:7])
+            assert (row.actual, row.residual) == approx((value, value - row.predicted))
+            assert row.outside != (row.predicted_lower <= value <= row.predicted_upper)
+
+
+def test_effect_duration_of_planted_series(spark):
+    def after_launch(*shifts):
+        return [*WEEKLY_WIGGLE[:14], *(None if shift is None else 100 + shift for shift in shifts)]
+
+    series = {
+        "flat": after_launch(0, 0, 0, 0),
+        "pulse": after_launch(0, 0, 0, 30, 0, 0, 30, 0, None, 0, 0, -30),
+        "slump": after_launch(-30, 30, 0, 0),
+    }
+    found = by_key(local_level.effect_duration(as_studies(histories_of(spark, series), CAMPAIGN_STUDY)), "metric")
+    assert found["flat"][1:] == (4, 0, None, None, None, None)
+    assert found["pulse"][1:] == (11, 3, date(2024, 1, 15), "up", date(2024, 1, 19), 4)
+    assert found["slump"][1:] == (4, 2, date(2024, 1, 12), "down", None, None)
+
+
 def test_forecast(spark, data, series, models):
     found = by_key(impact.impact_forecast(spark, data), "app_id", "metric", "day")
     assert found.keys() == {(*key, day) for key in models for day in POST.dates()}
