@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.functions.actions import IS_LIKE, IS_VIEW
-from liftlab.functions.expressions import literal, named
+from liftlab.functions.expressions import named
 from liftlab.operators.metrics.daily import daily_history
 from liftlab.operators.metrics.sketches import daily_user_sketches, rolling_users
 from liftlab.periods import Period
@@ -59,7 +59,7 @@ def merge_action_lines(spark: SparkSession, data: str, output: str | None = None
     """Merge a second collector's events into ``merged_log``, a copy of the log, without adding any twice."""
     folder = output_folder(spark, output, "merge_action_lines")
     log = MergedLog(spark, folder)
-    log.start_from(read_table(spark, data, "feed_actions"))
+    log.catch_up(read_table(spark, data, "feed_actions"))
     return log.merge(read_table(spark, data, "action_lines"))
 
 
@@ -80,17 +80,12 @@ def daily_metrics_upsert(
 ) -> DataFrame:
     """Bring ``daily_metrics`` up to date with the loads it lacks, restating the days that late rows change.
 
-    A new table is first built from the loads before ``first_stored_at``; all later ones are the increment.
+    The loads before ``first_stored_at`` make ``first_daily_metrics``, and ``change`` compares a day with that table.
     """
     events = read_table(spark, data, "feed_actions")
-    folder = output_folder(spark, output, "daily_metrics_upsert", period)
+    folder = output_folder(spark, output, "daily_metrics_upsert", period, first_stored_at.isoformat())
     table = DailyMetrics(spark, folder, period)
-    table.catch_up(events.where(f"loaded_at < {literal(first_stored_at)}"))
-    increment = events.where(f"loaded_at >= {literal(first_stored_at)}")
-    if increment.isEmpty():
-        table.upsert("empty-increment", increment)
-    else:
-        table.catch_up(increment)
+    table.catch_up(events, first_stored_at)
     return table.read()
 
 

@@ -71,10 +71,14 @@ def stream_series_alerts(
     data: str,
     baseline: Period = CAMPAIGN_STUDY.pre,
     threshold: float = 3.0,
+    buckets: int = 4,
     pace: Pace = Pace(),
     output: str | None = None,
 ) -> DataFrame:
-    """Raise and withdraw alerts as arriving readings leave a series' earlier range."""
+    """Raise and withdraw alerts as arriving readings leave a series' earlier range.
+
+    Choose ``buckets`` so that one of them holds about a file's worth of a day's readings.
+    """
     readings = stream_table(spark, data, "metric_readings", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_series_alerts", baseline, float(threshold))
-    return alerts.keep_series_alerts(readings, baseline, folder, pace, threshold)
+    folder = output_folder(spark, output, "stream_series_alerts", baseline, float(threshold), buckets)
+    return alerts.keep_series_alerts(readings, baseline, folder, pace, threshold, buckets)

@@ -56,6 +56,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def sizes(self) -> list[int]:
+        """The bytes of each file in the folder."""
+        system, path = self._resolve()
+        return [status.getLen() for status in system.listStatus(path)]
+
     def touch(self) -> None:
         """Create an empty file, and the folders above it, unless it exists."""
         system, path = self._resolve()

@@ -58,14 +58,16 @@ class Table:
         """The rows stored now; none before the first write. With ``partitions``, no other folder is even listed."""
         if partitions is None:
             return self._read([self.location] if self.location.exists() else [])
-        wanted = {f"{self._partition_by[0]}={value}" for value in partitions}
-        return self._read([self.location / name for name in self.location.names() if name in wanted], self.location)
+        present = set(self.location.names())
+        names = {f"{self._partition_by[0]}={value}" for value in partitions}
+        folders = [self.location / name for name in sorted(names) if name.partition("/")[0] in present]
+        return self._read([folder for folder in folders if folder.name in present or folder.exists()], self.location)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The top-level partitions that ``rows`` belong to: a short list, with one text per folder."""
-        values = rows.select(self._partition_by[0]).distinct()
-        texts = values.selectExpr(f"coalesce(string({self._partition_by[0]}), '{_NULL_PARTITION}')")
-        return sorted(text for (text,) in texts.collect())
+        """The partitions that ``rows`` belong to, as a few texts like ``2024-01-12`` or ``2024-01-12/bucket=3``."""
+        levels = [f"'/{name}=', coalesce(string({name}), '{_NULL_PARTITION}')" for name in self._partition_by]
+        paths = rows.select(*self._partition_by).distinct().selectExpr(f"concat({', '.join(levels)})")
+        return sorted(path.partition("=")[2] for (path,) in paths.collect())
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Deal rows out by ranges, so that tasks write few files and equal shares even if one partition is huge."""
@@ -82,6 +84,14 @@ class Table:
         """Replace the partitions that ``rows`` belong to and leave the others alone."""
         self._replace(rows, _NAMED_PARTITIONS, "overwrite")
 
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Make ``rows`` the whole content of the ``partitions``, emptying those that they have nothing for."""
+        rows = checkpoint(rows)
+        self.overwrite_partitions(rows)
+        nothing = self._read([]).drop(*self._partition_by)
+        for value in self.partitions_of(self.read(sorted(set(partitions) - set(self.partitions_of(rows))))):
+            nothing.write.mode("overwrite").parquet(str(self.location / f"{self._partition_by[0]}={value}"))
+
     def overwrite_where(self, condition: str, rows: DataFrame) -> None:
         """Replace the stored rows that meet ``condition`` by ``rows``. This rewrites the table, so keep it small."""
         self.apply(uuid.uuid4().hex, lambda stored: stored.where(f"({condition}) IS NOT TRUE").unionByName(rows))

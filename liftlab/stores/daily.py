@@ -1,72 +1,109 @@
 """The daily metrics, maintained from new loads alone.
 
-Likes and views simply add up. Active users and new posts do not, so two side tables remember which users each day
-has seen and when each post first appeared. Both only ever gain rows, and gain each fact once.
+Likes and views simply add up. Active users and new posts do not, so side tables remember which users each day has seen
+and when each post first appeared. A batch reads and writes only the days of its events and the buckets of its posts.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.concurrency import side_by_side
-from liftlab.functions.expressions import exprs, named, one_row_each, struct, sums
-from liftlab.operators.metrics.daily import DAILY_COLUMNS, DAILY_METRICS, daily_table, user_days
+from liftlab.functions.expressions import exprs, literal, named, one_row_each, struct, sums
+from liftlab.operators.metrics.daily import DAILY_COLUMNS, DAILY_METRICS, daily_metrics, daily_table, user_days
 from liftlab.operators.metrics.posts import first_seen
 from liftlab.operators.skew import narrowed_to
 from liftlab.periods import Period, within
 from liftlab.scratch import checkpoint
 from liftlab.sources.tables import Table
-from liftlab.stores.loads import pending_batches
+from liftlab.stores.growing import GrowingTable
+from liftlab.stores.loads import Loads
+
+# Posts with close ids share a bucket, so the new posts of a batch fall into few of them.
+_POST_BUCKET = "int(pmod(shiftright(post_id, 16), 256))"
+
+
+class PostArrivals:
+    """How many posts first appeared on each day.
+
+    ``post_moves`` holds the days' counts so far, and the last batch's changes to them: +1 for a post on its new first
+    day, and -1 on the day that it left. The next batch files those posts in ``post_arrivals``, where a post's earliest
+    day counts, so filing one twice after a stop does no harm.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        post_day = {"post_id": "bigint", "day": "date"}
+        self._moves = Table(spark, folder, "post_moves", {**post_day, "new_posts": "bigint"})
+        self._filed = GrowingTable(spark, folder, "post_arrivals", {**post_day, "bucket": "int"}, "bucket")
+
+    def add(self, batch: str, events: DataFrame) -> DataFrame:
+        """Register a batch's posts. The result adds up to every day's ``new_posts``."""
+        self._moves.apply(batch, lambda stored: self._with_moves_of(events, stored))
+        return self._moves.read().drop("post_id")
+
+    def _with_moves_of(self, events: DataFrame, stored: DataFrame) -> DataFrame:
+        if self._moves.applied_batches():
+            self._filed.append(stored.where("post_id IS NOT NULL").withColumns(exprs(bucket=_POST_BUCKET)))
+        seen = checkpoint(first_seen(events).select("post_id", *named(day="first_day", bucket=_POST_BUCKET)))
+        filed = narrowed_to(self._filed.read(self._filed.partitions_of(seen)), seen, ["post_id"])
+        known = filed.groupBy("post_id").agg(*named(moved_from="min(day)"))
+        arrives = {"post_id": "post_id", "day": "day", "new_posts": "1"}
+        leaves = {"post_id": "NULL", "day": "moved_from", "new_posts": "-1"}
+        moved = seen.join(known, "post_id", "left").where("coalesce(day < moved_from, true)")
+        moves = moved.select(one_row_each([arrives, leaves])).where("day IS NOT NULL")
+        return moves.unionByName(stored.groupBy("day").agg(*sums("new_posts")), allowMissingColumns=True)
 
 
 class DailyTotals:
     """The seven metrics of every day that has events, within ``period`` if one is given."""
 
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None):
-        self._spark = spark
         self._period = period
         self.table = Table(spark, folder, "day_totals", DAILY_COLUMNS)
-        self._users = Table(spark, folder, "active_users", {"day": "date", "user_id": "bigint"}, ["day"])
-        # A post gets a further row whenever a late event moves its first day back.
-        self._posts = Table(spark, folder, "post_arrivals", {"post_id": "bigint", "day": "date", "moved_from": "date"})
+        self._users = GrowingTable(spark, folder, "active_users", {"day": "date", "user_id": "bigint"}, "day")
+        self._posts = PostArrivals(spark, folder)
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.table.read()
 
     def add(self, batch: str, events: DataFrame) -> None:
-        """Take in a batch of events, unless one of that name is in already."""
+        """Take in a batch of new events, unless one of that name is in already."""
+        self._take_in(batch, events, "sum")
+
+    def restate(self, batch: str, events: DataFrame) -> None:
+        """Take in all the events of some days, among them those that are counted already."""
+        self._take_in(batch, events, "max")
+
+    def _take_in(self, batch: str, events: DataFrame, combine: str) -> None:
         if self.table.has_applied(batch):
             return
-        activity, new_posts = side_by_side(self._spark, lambda: self._activity(events), lambda: self._new_posts(events))
+        steps = lambda: self._activity(events), lambda: within(self._posts.add(batch, events), self._period)
+        activity, new_posts = side_by_side(self.table.spark, *steps)
+        counts = named(dau="max(dau)", likes=f"{combine}(likes)", views=f"{combine}(views)")
 
         def restated(stored: DataFrame) -> DataFrame:
             rows = activity.union(stored.select(*activity.columns)).unionByName(new_posts, allowMissingColumns=True)
-            return daily_table(rows.groupBy("day").agg(*named(dau="max(dau)"), *sums("likes", "views", "new_posts")))
+            return daily_table(rows.groupBy("day").agg(*counts, *sums("new_posts")))
 
         self.table.apply(batch, restated)
 
     def _activity(self, events: DataFrame) -> DataFrame:
-        """Register the batch's users. The result has its likes and views, and the new ``dau`` of its days."""
+        """Register the batch's users. The result has its likes and views, and the new ``dau``, for each of its days."""
         arrived = checkpoint(user_days(events, self._period))
-        self._users.append_missing(arrived, ["day", "user_id"])
-        active = self._users.read(self._users.partitions_of(arrived)).groupBy("day").agg(*named(dau="count(user_id)"))
-        return active.unionByName(arrived.drop("user_id"), allowMissingColumns=True)
-
-    def _new_posts(self, events: DataFrame) -> DataFrame:
-        """Register the batch's posts. The result adds up to every day's ``new_posts``."""
-        seen = checkpoint(first_seen(events).selectExpr("post_id", "first_day AS day"))
-        known = narrowed_to(self._posts.read(), seen, ["post_id"]).groupBy("post_id").agg(*named(moved_from="min(day)"))
-        self._posts.append(seen.join(known, "post_id", "left").where("coalesce(day < moved_from, true)"))
-        moves = one_row_each([{"day": "day", "new_posts": "1"}, {"day": "moved_from", "new_posts": "-1"}])
-        return within(self._posts.read().select(moves).where("day IS NOT NULL"), self._period)
+        rows = self._users.register(arrived).unionByName(arrived.drop("user_id"), allowMissingColumns=True)
+        return rows.groupBy("day").agg(*named(dau="count(user_id)"), *sums("likes", "views"))
 
 
 class DailyMetrics:
-    """The published daily table: the days that have a new post, each with the ``change`` that the last batch made."""
+    """The published daily table: the days that have a new post, each with its ``change`` against an earlier table."""
 
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None):
+        self._folder, self._period = folder, period
         self._totals = DailyTotals(spark, folder, period)
+        self._first = Table(spark, folder, "first_daily_metrics", DAILY_COLUMNS)
         self._table = Table(spark, folder, "daily_metrics", {**DAILY_COLUMNS, "change": "string"})
 
     def read(self) -> DataFrame:
@@ -76,18 +113,31 @@ class DailyMetrics:
     def upsert(self, batch: str, events: DataFrame) -> None:
         """Take in a batch of events: insert new days, restate changed ones, and remove those left without a post."""
         self._totals.add(batch, events)
-        self._table.apply(batch, self._restated)
+        self._table.apply(batch, self._compared_with)
+
+    def catch_up(self, events: DataFrame, first_stored_at: datetime) -> None:
+        """Take in all that the table lacks. ``change`` compares with the table of the loads before the given time."""
+        loads = Loads(events, "loaded_at", self._totals.table, self._folder)
+
+        def restate(batch: str, changed: DataFrame) -> None:
+            self._totals.restate(batch, loads.whole_days(changed))
+
+        def first_table(_: DataFrame) -> DataFrame:
+            if not self._first.applied_batches():
+                return self._current()
+            # An early load has changed, and the totals may hold later ones by now.
+            return daily_metrics(events.where(f"loaded_at < {literal(first_stored_at)}"), self._period)
+
+        loads.catch_up(self._totals.add, restate, before=first_stored_at)
+        self._first.apply(loads.version_before(first_stored_at), first_table)
+        loads.catch_up(self._totals.add, restate)
+        self._table.apply(loads.version, lambda _: self._compared_with(self._first.read()))
 
-    def catch_up(self, events: DataFrame) -> None:
-        """Take in, as one batch, every load of the log that is not in the table yet."""
-        # A stopped run may have got a batch into the totals but not into the published table.
-        for batch in set(self._totals.table.applied_batches()) - set(self._table.applied_batches()):
-            self._table.apply(batch, self._restated)
-        for batch, rows in pending_batches(events, "loaded_at", self._table, 1):
-            self.upsert(batch, rows)
+    def _current(self) -> DataFrame:
+        return self._totals.read().where("new_posts > 0")
 
-    def _restated(self, stored: DataFrame) -> DataFrame:
+    def _compared_with(self, earlier: DataFrame) -> DataFrame:
         figures = struct(*DAILY_METRICS)
         change = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {figures} THEN 'unchanged' ELSE 'updated' END"
-        current = self._totals.read().where("new_posts > 0")
-        return current.join(stored.select("day", *named(old=figures)), "day", "left").withColumns(exprs(change=change))
+        both = self._current().join(earlier.select("day", *named(old=figures)), "day", "left")
+        return both.withColumns(exprs(change=change))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.concurrency import side_by_side
-from liftlab.functions.expressions import named, sums
+from liftlab.functions.expressions import exprs, named, struct, sums
 from liftlab.operators.skew import join_lookup, narrowed_to
 from liftlab.scratch import checkpoint
 from liftlab.sources.event_log import event_log
 from liftlab.sources.export_lines import IS_VALID, parse_lines
 from liftlab.sources.schemas import EVENT_COLUMNS, TABLE_COLUMNS
 from liftlab.sources.tables import Table
+from liftlab.stores.loads import Loads
 
 _LOADED = {"line_id": "bigint", **EVENT_COLUMNS, "day": "date"}
 _QUARANTINED = {**TABLE_COLUMNS["action_lines"], "status": "string"}
@@ -24,6 +25,11 @@ _FATES = {
 }
 
 
+def _parsed_once(lines: DataFrame) -> DataFrame:
+    """The parsed lines, kept for all who read them. Only a line that cannot be read keeps its text."""
+    return checkpoint(parse_lines(lines).withColumns(exprs(line=f"if({IS_VALID}, NULL, line)")))
+
+
 class LoadedLines:
     """Every line, stored once by its ``line_id``: as an event in a folder per day, or in quarantine with its text."""
 
@@ -38,7 +44,7 @@ class LoadedLines:
 
     def load(self, lines: DataFrame) -> None:
         """Store the lines that are not stored yet."""
-        parsed = parse_lines(lines)
+        parsed = _parsed_once(lines)
         side_by_side(
             self.events.spark,
             lambda: self.events.append_missing(parsed.where(IS_VALID).select(*_LOADED), ["line_id"]),
@@ -51,16 +57,33 @@ class MergedLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = {**TABLE_COLUMNS["feed_actions"], "from_export": "boolean", "day": "date"}
+        self._folder = folder
         self.log = Table(spark, folder, "merged_log", columns, ["day"], in_order=True)
         self.quarantine = Table(spark, folder, "quarantined_lines", _QUARANTINED)
 
-    def start_from(self, events: DataFrame) -> None:
-        """Copy the log, repeats included, unless that has been done."""
-        self.log.apply("original-log", lambda _: event_log(events).selectExpr("*", "false AS from_export"))
+    def catch_up(self, events: DataFrame) -> None:
+        """Copy the log's rows that the copy lacks, repeats included. One replaces an equal exported event."""
+        loads = Loads(events, "loaded_at", self.log, self._folder)
+
+        def restate(batch: str, changed: DataFrame) -> None:
+            self._copy(batch, loads.whole_days(changed), whole_days=True)
+
+        loads.catch_up(self._copy, restate)
+
+    def _copy(self, batch: str, events: DataFrame, whole_days: bool = False) -> None:
+        rows = event_log(events).withColumns(exprs(from_export="false")).select(*self.log.columns)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            exported, logged = (part.withColumns(exprs(event=struct(*EVENT_COLUMNS))) for part in (stored, rows))
+            still_lacking = exported.where("from_export").join(logged.select("event").distinct(), "event", "anti")
+            copied = rows if whole_days else rows.unionByName(stored.where("NOT from_export"))
+            return copied.unionByName(still_lacking.drop("event"))
+
+        self.log.apply(batch, merged, self.log.partitions_of(rows))
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Add each distinct event of the lines that the log lacks, and report the rows and lines of every day."""
-        parsed = parse_lines(lines)
+        parsed = _parsed_once(lines)
         distinct = parsed.where(IS_VALID).groupBy(*EVENT_COLUMNS, "day")
         offered = checkpoint(distinct.agg(*named(lines="count(*)", loaded_at="min(received_at)", from_export="true")))
         side_by_side(
@@ -106,7 +129,7 @@ class DeliveredFiles:
             "file_name", *named(first_received_at="coalesce(known, earliest)", batch=str(batch))
         )
 
-        parsed = parse_lines(join_lookup(lines, firsts, ["file_name"]))
+        parsed = _parsed_once(join_lookup(lines, firsts, ["file_name"]))
         counts = named(**{fate: f"count_if({condition})" for fate, condition in _FATES.items()})
         side_by_side(
             self.events.spark,

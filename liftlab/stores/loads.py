@@ -1,40 +1,87 @@
-"""Cutting the rows that a table has not taken in yet into batches, by the time at which they were loaded."""
+"""Finding the rows of a growing table that a stored table has not taken in yet.
+
+A *load* is all rows with one value of the input's clock. Loads are taken in oldest first, in batches named after their
+last load, and a ledger notes how many rows each had. A load that turns up late, or grows after it was taken in, differs
+from the ledger, and the stored table is told to restate what that load touches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import literal
+from liftlab.functions.expressions import literal, named
+from liftlab.operators.skew import join_lookup
+from liftlab.scratch import checkpoint
+from liftlab.sources.event_log import event_log, on_days
 from liftlab.sources.tables import Table
 
+TakeIn = Callable[[str, DataFrame], object]
+
 _BATCH_PREFIX = "loads-through-"
 
 
 def loaded_through(table: Table) -> datetime | None:
-    """The latest load that the table has taken in; it has all earlier ones too."""
+    """The latest load that the table has taken in."""
     marks = [name.removeprefix(_BATCH_PREFIX) for name in table.applied_batches() if name.startswith(_BATCH_PREFIX)]
     return max(map(datetime.fromisoformat, marks), default=None)
 
 
-def pending_batches(rows: DataFrame, clock: str, table: Table, count: int) -> Iterator[tuple[str, DataFrame]]:
-    """The names and rows of up to ``count`` batches, oldest first, that hold the loads after the table's last one.
+def _after(rows: DataFrame, clock: str, mark: datetime | None) -> DataFrame:
+    return rows.where(f"{clock} > {literal(mark)}") if mark else rows
+
+
+class Loads:
+    """The loads of ``rows``, by the column ``clock``, as seen by the ``table`` under ``folder`` that takes them in."""
+
+    def __init__(self, rows: DataFrame, clock: str, table: Table, folder: str):
+        self._rows, self._clock, self._table = rows, clock, table
+        self._ledger = Table(table.spark, folder, "applied_loads", {"load": "timestamp_ntz", "row_count": "bigint"})
+        self._sizes = checkpoint(rows.groupBy(*named(load=clock)).agg(*named(row_count="count(*)")))
+        self.version = self.version_before(None)
+
+    def version_before(self, time: datetime | None) -> str:
+        """A name for the input up to a time, which changes whenever one of its loads does."""
+        return f"input-{self._before(time).selectExpr('hex(bit_xor(xxhash64(load, row_count)))').first()[0]}"
+
+    def whole_days(self, changed: DataFrame) -> DataFrame:
+        """All events of the loads taken in so far that share their day with a ``changed`` one.
+
+        This is refused if the log has lost rows, since restating their days would lose them too.
+        """
+        done = literal(loaded_through(self._table))
+        recorded = self._ledger.read().where(f"load <= {done}").withColumnRenamed("row_count", "recorded")
+        if not recorded.join(self._sizes, "load", "left").where("coalesce(row_count, 0) < recorded").isEmpty():
+            raise ValueError(f"a load in {self._table.location} has changed, and the input has lost earlier rows")
+        return on_days(self._rows.where(f"{self._clock} <= {done}"), event_log(changed))
+
+    def catch_up(self, add: TakeIn, restate: TakeIn, batches: int = 1, before: datetime | None = None) -> None:
+        """Give ``restate`` the whole loads that have changed, and then ``add`` the new ones in up to ``batches``.
 
-    A load is all rows with one value of the column ``clock``, and is taken to be complete once it is visible. Since
-    batches are named after their last load, a later run may cut them differently, or find more loads, and still
-    counts none twice.
-    """
-    if count < 1:
-        raise ValueError(f"cannot cut loads into {count} batches")
+        Both get a name that the table takes in once, so a later run may cut batches differently and count none twice.
+        """
+        if batches < 1:
+            raise ValueError(f"cannot cut loads into {batches} batches")
+        done = loaded_through(self._table)
+        self._reconcile(done, restate)
+        ends = [f"percentile_approx(load, {literal(number / batches)})" for number in range(1, batches)]
+        [cuts] = _after(self._before(before), "load", done).selectExpr(*ends, "max(load)").collect()
+        for cut in sorted(set(cuts) - {None}):
+            rows = _after(self._rows, self._clock, done).where(f"{self._clock} <= {literal(cut)}")
+            add(f"{_BATCH_PREFIX}{cut.isoformat()}", rows)
+            done = cut
 
-    def after(mark: datetime | None) -> DataFrame:
-        return rows.where(f"{clock} > {literal(mark)}") if mark else rows
+    def _reconcile(self, done: datetime | None, restate: TakeIn) -> None:
+        """The ledger is written after the restating and before the adding, so that a stop anywhere is made good."""
+        if done and not self._ledger.has_applied(self.version):
+            changed = self._sizes.where(f"load <= {literal(done)}").subtract(self._ledger.read())
+            loads = checkpoint(changed.selectExpr(f"load AS {self._clock}"))
+            if not loads.isEmpty():
+                restate(self.version, join_lookup(self._rows, loads, [self._clock], "semi"))
+        largest = named(row_count="max(row_count)")
+        self._ledger.apply(self.version, lambda stored: stored.union(self._sizes).groupBy("load").agg(*largest))
 
-    done = loaded_through(table)
-    ends = [f"percentile_approx({clock}, {literal(number / count)})" for number in range(1, count)] + [f"max({clock})"]
-    [cuts] = after(done).select(clock).distinct().selectExpr(*ends).collect()
-    for cut in sorted(set(cuts) - {None}):
-        yield f"{_BATCH_PREFIX}{cut.isoformat()}", after(done).where(f"{clock} <= {literal(cut)}")
-        done = cut
+    def _before(self, time: datetime | None) -> DataFrame:
+        return self._sizes.where(f"load < {literal(time)}") if time else self._sizes

@@ -1,12 +1,13 @@
-"""The answers to impact requests. A request is worked on once, however often the job runs."""
+"""The answers to impact requests. A request is worked on until its answer is final, and then never again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.functions.expressions import exprs
+from liftlab.functions.expressions import exprs, is_in
 from liftlab.operators.impact.local_level import LocalLevel, total_effects
 from liftlab.operators.impact.studies import request_studies, series_histories, when_ok
+from liftlab.scratch import checkpoint
 from liftlab.sources.tables import Table
 
 _FIGURES = {
@@ -14,21 +15,28 @@ _FIGURES = {
     "post_days": "bigint",
     **dict.fromkeys(("actual", "predicted", "predicted_lower", "predicted_upper", "effect"), "double"),
 }
+# Any other rejection is for want of readings, which may yet arrive.
+_FINAL_STATUSES = ("ok", "bad_periods")
 
 
 class RequestResults:
     """One row per request: its estimate, or as ``status`` the reason for its rejection."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, "request_results", {"request_id": "bigint", "status": "string", **_FIGURES})
+        columns = {"request_id": "bigint", "status": "string", **_FIGURES, "final": "int"}
+        self.table = Table(spark, folder, "request_results", columns, ["final"], in_order=True)
 
     def read(self) -> DataFrame:
         """The stored answers."""
-        return self.table.read()
+        return self.table.read().drop("final")
 
     def work_off(self, requests: DataFrame, readings: DataFrame, model: LocalLevel = LocalLevel()) -> None:
-        """Answer the requests that have no answer yet."""
-        pending = self.table.missing(requests, ["request_id"])
+        """Answer the requests that have no final answer yet."""
+        pending = checkpoint(requests.join(self.table.read(["1"]), "request_id", "anti"))
         effects = total_effects(request_studies(pending, series_histories(readings, pending)), model)
         blank_if_rejected = when_ok(**{name: name for name in _FIGURES})
-        self.table.append(effects.withColumns(exprs(**blank_if_rejected)))
+        answers = effects.withColumns(exprs(**blank_if_rejected, final=f"int({is_in('status', _FINAL_STATUSES)})"))
+        answers = checkpoint(answers.select(*self.table.columns))
+        not_asked_again = self.table.read(["0"]).join(pending, "request_id", "anti")
+        self.table.replace_partitions(answers.where("final = 0").unionByName(not_asked_again), ["0"])
+        self.table.append(answers.where("final = 1"))

@@ -7,44 +7,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.concurrency import side_by_side
-from liftlab.functions.expressions import named
+from liftlab.functions.expressions import exprs, named
 from liftlab.scratch import checkpoint
 from liftlab.sources.readings import IS_USABLE, daily_values
 from liftlab.sources.schemas import TABLE_COLUMNS
 from liftlab.sources.tables import Table
-from liftlab.stores.loads import pending_batches
+from liftlab.stores.growing import GrowingTable
+from liftlab.stores.loads import Loads
 
 _READING = TABLE_COLUMNS["metric_readings"]
 
 
+def _unusable(readings: DataFrame) -> DataFrame:
+    return readings.where(f"NOT {IS_USABLE}").groupBy(*_READING).agg(*named(copies="count(*)"))
+
+
 class SeriesValues:
     """The winning reading per series and day, in a folder per day, and a quarantine of the unusable readings.
 
     A stored value is itself a reading, so merging a batch is choosing the winner again. That makes the order of
-    batches irrelevant and a replay harmless, under any name.
+    batches irrelevant and a replay harmless, under any name. With ``buckets``, each day's folder is divided by series.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, "series_values", _READING, ["day"])
-        self.quarantine = Table(spark, folder, "unusable_readings", {**_READING, "copies": "bigint"})
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        self._folder = folder
+        self._bucket = {"bucket": f"int(pmod(xxhash64(bigint(app_id)), {buckets}))"} if buckets else {}
+        columns = {**_READING, **dict.fromkeys(self._bucket, "int")}
+        self.table = Table(spark, folder, "series_values", columns, ["day", *self._bucket])
+        self.quarantine = GrowingTable(spark, folder, "unusable_readings", {**_READING, "copies": "bigint"}, "day")
 
-    def read(self, days: Sequence[object] | None = None) -> DataFrame:
-        """The stored values, of all or some days."""
-        return self.table.read(days)
+    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
+        """The stored values, of all or some partitions."""
+        return self.table.read(partitions)
+
+    def days(self) -> list[str]:
+        """The days that have values."""
+        return [name.removeprefix("day=") for name in self.table.location.names() if name.startswith("day=")]
 
     def upsert(self, batch: str, readings: DataFrame) -> list[str]:
-        """Merge a batch of readings and return the days for which it had usable ones."""
-        unusable = readings.where(f"NOT {IS_USABLE}").groupBy(*_READING).agg(*named(copies="count(*)"))
+        """Merge a batch of readings and return the partitions for which it had usable ones."""
         arrived, _ = side_by_side(
             self.table.spark,
-            lambda: checkpoint(daily_values(readings)),
-            lambda: self.quarantine.append_missing(unusable, list(_READING)),
+            lambda: checkpoint(daily_values(readings).withColumns(exprs(**self._bucket))),
+            lambda: self.quarantine.append_missing(_unusable(readings), list(_READING)),
         )
-        days = self.table.partitions_of(arrived)
-        self.table.apply(batch, lambda stored: daily_values(arrived.unionByName(stored)), days)
-        return days
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return daily_values(arrived.unionByName(stored)).withColumns(exprs(**self._bucket))
+
+        partitions = self.table.partitions_of(arrived)
+        self.table.apply(batch, merged, partitions)
+        return partitions
 
     def catch_up(self, readings: DataFrame, batches: int = 1) -> None:
-        """Take in every reading that was reported after the last one taken in."""
-        for batch, rows in pending_batches(readings, "reported_at", self.table, batches):
-            self.upsert(batch, rows)
+        """Take in every reading that is not in the table yet."""
+        Loads(readings, "reported_at", self.table, self._folder).catch_up(self.upsert, self._restate, batches)
+
+    def _restate(self, batch: str, readings: DataFrame) -> None:
+        """Merge whole loads again, and count their unusable readings anew."""
+        self.upsert(batch, readings)
+        unusable = checkpoint(_unusable(readings))
+
+        def recounted(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(unusable).groupBy(*_READING).agg(*named(copies="max(copies)"))
+
+        self.quarantine.apply(batch, recounted, self.quarantine.partitions_of(unusable))

@@ -14,7 +14,7 @@ from liftlab.periods import Period
 from liftlab.scratch import checkpoint
 from liftlab.sources.event_log import in_groups, user_events
 from liftlab.sources.tables import Table
-from liftlab.stores.loads import pending_batches
+from liftlab.stores.loads import Loads
 
 _KEYS = {"day": "date", "exp_group": "int", "user_id": "bigint"}
 _COUNTS = {"events": "count(*)", **LIKES_AND_VIEWS}
@@ -25,6 +25,7 @@ class UserDays:
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = {**_KEYS, **dict.fromkeys(_COUNTS, "bigint"), "last_loaded_at": "timestamp_ntz"}
+        self._folder = folder
         self.table = Table(spark, folder, "user_days", columns, ["day"])
 
     def read(self, days: Sequence[object] | None = None) -> DataFrame:
@@ -40,20 +41,27 @@ class UserDays:
         """Each group's daily metrics. Unlike those from the log, they leave out the events without a user."""
         return daily_activity(self.read(period.dates()), ["exp_group"])
 
-    def upsert(self, batch: str, events: DataFrame) -> list[str]:
-        """Add a batch's events to the days of their times, however late they are, and return those days."""
+    def upsert(self, batch: str, events: DataFrame, whole_days: bool = False) -> list[str]:
+        """Add a batch's events to the days of their times, however late they are, and return those days.
+
+        With ``whole_days``, the batch holds all the events of its days and replaces them.
+        """
         figures = named(**_COUNTS, last_loaded_at="max(loaded_at)")
         added = checkpoint(in_groups(user_events(events)).groupBy(*_KEYS).agg(*figures))
         days = self.table.partitions_of(added)
 
         def merged(stored: DataFrame) -> DataFrame:
-            both = added.unionByName(stored).groupBy(*_KEYS)
+            both = (added if whole_days else added.unionByName(stored)).groupBy(*_KEYS)
             return both.agg(*sums(*_COUNTS), *named(last_loaded_at="max(last_loaded_at)"))
 
         self.table.apply(batch, merged, days)
         return days
 
     def catch_up(self, events: DataFrame, batches: int = 1) -> None:
-        """Take in every load of the log that is not in the table yet."""
-        for batch, rows in pending_batches(events, "loaded_at", self.table, batches):
-            self.upsert(batch, rows)
+        """Take in every row of the log that is not in the table yet."""
+        loads = Loads(events, "loaded_at", self.table, self._folder)
+
+        def restate(batch: str, changed: DataFrame) -> None:
+            self.upsert(batch, loads.whole_days(changed), whole_days=True)
+
+        loads.catch_up(self.upsert, restate, batches)

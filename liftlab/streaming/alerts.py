@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import is_in, literal
+from liftlab.functions.expressions import literal
 from liftlab.operators.impact.alerts import range_alerts
 from liftlab.periods import Period
 from liftlab.sources.readings import SERIES_KEYS
@@ -12,34 +12,31 @@ from liftlab.sources.tables import Table
 from liftlab.stores.series import SeriesValues
 from liftlab.streaming.runner import Pace, run_streams
 
+_IN_BUCKET = "/bucket="
+
 
 def keep_series_alerts(
-    readings: DataFrame, baseline: Period, folder: str, pace: Pace = Pace(), threshold: float = 3.0
+    readings: DataFrame, baseline: Period, folder: str, pace: Pace = Pace(), threshold: float = 3.0, buckets: int = 4
 ) -> DataFrame:
     """Maintain ``open_alerts``: the days after ``baseline`` on which a series is ``threshold`` deviations off.
 
-    A batch has only its own series scored again, and only on its own days unless it revises the baseline.
+    Values and alerts lie in a folder for each day and each of the ``buckets`` of series. A batch has its own folders
+    scored again, and the other days of a bucket only if it revises a baseline there.
     """
-    keys = list(SERIES_KEYS)
-    series = SeriesValues(readings.sparkSession, folder)
-    baseline_days = [str(day) for day in baseline.dates()]
+    keys = [*SERIES_KEYS, "bucket"]
+    series = SeriesValues(readings.sparkSession, folder, buckets)
+    baseline_days = {str(day) for day in baseline.dates()}
     columns = dict(range_alerts(series.read([]), keys, baseline, threshold).dtypes)
-    table = Table(readings.sparkSession, folder, "open_alerts", columns)
+    table = Table(readings.sparkSession, folder, "open_alerts", columns, ["day", "bucket"])
 
     def take_in(rows: DataFrame, number: int) -> None:
-        batch = f"batch-{number}"
-        days = series.upsert(batch, rows)
-        revises_baseline = not set(days).isdisjoint(baseline_days)
-        touched = rows.select(*keys).distinct().selectExpr("*", "true AS touched")
-
-        def scored_again(stored: DataFrame) -> DataFrame:
-            values = series.read(None if revises_baseline else baseline_days + days).join(touched, keys, "semi")
-            stale = "true" if revises_baseline else is_in("string(day)", days)
-            kept = stored.join(touched, keys, "left").where(f"touched IS NULL OR NOT {stale}").drop("touched")
-            return kept.unionByName(range_alerts(values, keys, baseline, threshold))
-
-        table.apply(batch, scored_again)
+        touched = {tuple(part.split(_IN_BUCKET)) for part in series.upsert(f"batch-{number}", rows)}
+        revised = {bucket for day, bucket in touched if day in baseline_days}
+        touched |= {(day, bucket) for day in series.days() for bucket in revised}
+        baselines = {(day, bucket) for day in baseline_days for _, bucket in touched}
+        needed, stale = (list(map(_IN_BUCKET.join, parts)) for parts in (touched | baselines, touched - baselines))
+        table.replace_partitions(range_alerts(series.read(needed), keys, baseline, threshold), stale)
 
     relevant = readings.where(f"day >= {literal(baseline.first)}")
     run_streams(folder, {"open_alerts": relevant.writeStream.foreachBatch(take_in)}, pace)
-    return table.read()
+    return table.read().drop("bucket")

@@ -1,4 +1,9 @@
-"""Hourly activity with exact distinct users. Hours close, so the state holds about two days and never grows."""
+"""Hourly activity with exact distinct users.
+
+Whether a row counts depends on its own two clocks, never on when the stream meets it. The users of each hour are kept
+in a folder per day, so a batch reads only the days that it has rows for, and a load that comes weeks out of order is
+counted like any other.
+"""
 
 from __future__ import annotations
 
@@ -6,72 +11,42 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.actions import LIKES_AND_VIEWS
 from liftlab.functions.dates import hour_number, hour_start
-from liftlab.functions.expressions import exprs, named, sums
+from liftlab.functions.expressions import named, sums
 from liftlab.operators.metrics.users import with_ctr
 from liftlab.scratch import checkpoint
 from liftlab.sources.schemas import TABLE_COLUMNS, check_columns
 from liftlab.sources.tables import Table
+from liftlab.stores.growing import GrowingTable
 from liftlab.streaming.runner import Pace, run_streams
 
 _COLUMNS = {"hour_start": "timestamp_ntz", "users": "bigint", "likes": "bigint", "views": "bigint", "ctr": "double"}
+_USER_HOUR = {"day": "date", "hour_start": "timestamp_ntz", "user_id": "bigint"}
 
-# An hour's counts only grow, so the largest of them is the latest.
-_LATEST_COUNTS = {"likes": "max(likes)", "views": "max(views)"}
-
-
-def _clock(time: str) -> str:
-    """The hour of a wall-clock time as a zoned timestamp, the only type that can carry a watermark."""
-    return f"timestamp_seconds(3600 * {hour_number(time)})"
-
-
-def _changes(events: DataFrame, delay: str) -> DataFrame:
-    """The state rows that a batch changes: each hour's running counts, and its users, with ``is_new`` at first sight.
 
-    Users are told apart by an aggregation because, unlike ``dropDuplicates``, it combines a busy user's events before
-    the shuffle. ``current_timestamp`` is fixed for a batch, also when the batch is replayed.
-    """
-    # Spark follows the slower of two watermarks. With the loads' own, a device clock set ahead closes no hour early.
-    by_device, by_load = (
-        events.withColumns(exprs(clock=_clock(time))).withWatermark("clock", delay) for time in ("time", "loaded_at")
-    )
-    users = by_device.select("clock", "user_id")
-    actions = by_load.select(*named(clock=_clock("time")), "action")
-    return (
-        users.unionByName(actions, allowMissingColumns=True)
-        .withColumns(exprs(batch_time="current_timestamp()"))
-        .groupBy("clock", "user_id")
-        .agg(*named(**LIKES_AND_VIEWS, is_new="min(batch_time) = max(batch_time)"))
-    )
-
-
-def keep_hourly_activity(
-    events: DataFrame, folder: str, pace: Pace = Pace(), open_hours: int = 25, disorder_hours: int = 24
-) -> DataFrame:
+def keep_hourly_activity(events: DataFrame, folder: str, pace: Pace = Pace(), open_hours: int = 25) -> DataFrame:
     """Maintain ``hourly_activity``, and write the rows that it does not count to ``set_aside``.
 
-    A row counts if it has a time and was loaded at most ``open_hours`` after its hour began. That depends on the row
-    alone, not on batches. The stream must come in order of ``loaded_at``, give or take ``disorder_hours``.
+    A row counts if it has a time and was loaded at most ``open_hours`` after its hour began.
     """
     check_columns(events, TABLE_COLUMNS["feed_actions"], "event log")
     # A load on the very stroke of the closing hour is still in time.
     hours_late = f"{hour_number('loaded_at - INTERVAL 1 MICROSECOND')} - {hour_number('time')}"
     in_time = f"coalesce({hours_late} < {open_hours}, false)"
     table = Table(events.sparkSession, folder, "hourly_activity", _COLUMNS)
+    users = GrowingTable(events.sparkSession, folder, "hourly_users", _USER_HOUR, "day")
 
-    def take_in(changes: DataFrame, batch: int) -> None:
-        figures = named(users="count_if(is_new AND user_id IS NOT NULL)", **_LATEST_COUNTS)
-        hours = checkpoint(changes.groupBy(*named(hour_start=hour_start(hour_number("clock")))).agg(*figures))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            both = stored.drop("ctr").unionByName(hours).groupBy("hour_start")
-            return with_ctr(both.agg(*sums("users"), *named(**_LATEST_COUNTS)))
+    def merged(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        user_hours = rows.groupBy(*named(day="date(time)", hour_start=hour_start(hour_number("time"))), "user_id")
+        arrived = checkpoint(user_hours.agg(*named(**LIKES_AND_VIEWS)))
+        counted = users.register(arrived).groupBy("hour_start").agg(*named(users="count(user_id)"))
+        parts = stored.unionByName(arrived, allowMissingColumns=True).unionByName(counted, allowMissingColumns=True)
+        return with_ctr(parts.groupBy("hour_start").agg(*named(users="max(users)"), *sums("likes", "views")))
 
-        if not hours.isEmpty():
-            table.apply(f"batch-{batch}", merged)
+    def take_in(rows: DataFrame, number: int) -> None:
+        table.apply(f"batch-{number}", lambda stored: merged(rows, stored))
 
-    changes = _changes(events.where(in_time), f"{open_hours + disorder_hours + 1} hours")
     writers = {
-        "hourly_activity": changes.writeStream.outputMode("update").foreachBatch(take_in),
+        "hourly_activity": events.where(in_time).select("user_id", "action", "time").writeStream.foreachBatch(take_in),
         "set_aside": events.where(f"NOT {in_time}").writeStream.format("parquet").option("path", f"{folder}/set_aside"),
     }
     run_streams(folder, writers, pace)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 _POLL_SECONDS = 10
 
@@ -22,15 +22,6 @@ class Pace:
     files_per_batch: int | None = None
 
 
-def _has_ended(name: str, query: StreamingQuery) -> bool:
-    """Wait for a moment. Spark drops rows behind a watermark without a word, which is made an error here."""
-    ended = query.awaitTermination(_POLL_SECONDS)
-    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped:
-        raise RuntimeError(f"{name} lacks rows that came further out of order than its watermark allows")
-    return ended
-
-
 def run_streams(folder: str, writers: Mapping[str, DataStreamWriter], pace: Pace = Pace()) -> None:
     """Run the named queries to their end. If one fails, the others are stopped.
 
@@ -42,7 +33,7 @@ def run_streams(folder: str, writers: Mapping[str, DataStreamWriter], pace: Pace
         for name, writer in writers.items():
             running[name] = writer.option("checkpointLocation", f"{folder}/_streams/{name}").trigger(**trigger).start()
         while running:
-            running = {name: query for name, query in running.items() if not _has_ended(name, query)}
+            running = {name: query for name, query in running.items() if not query.awaitTermination(_POLL_SECONDS)}
     finally:
         for query in running.values():
             query.stop()

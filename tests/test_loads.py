@@ -19,8 +19,10 @@ from tests.support import (
     arrow_table,
     assert_rows,
     assert_same_table,
+    data_folder,
     frame,
     read_arrow,
+    readings_of,
     run_sql,
     run_through_stops,
 )
@@ -44,14 +46,19 @@ QUARANTINES = {
 }
 
 
+def assert_quarantines(spark, output, folder):
+    for name, statement in QUARANTINES.items():
+        if (output / name).exists():
+            expected = run_sql(folder, statement)
+            assert_same_table(spark.read.parquet(str(output / name)).select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_stops_and_a_rerun_change_nothing(spark, damaged_data, tmp_path, job):
     expected = run_sql(damaged_data, STATEMENTS[job])
     assert_same_table(run_through_stops(lambda: job(spark, damaged_data, output=str(tmp_path))), expected)
     assert_same_table(job(spark, damaged_data, output=str(tmp_path)), expected)
-    for name, statement in QUARANTINES.items():
-        if (tmp_path / name).exists():
-            assert_same_table(spark.read.parquet(str(tmp_path / name)), run_sql(damaged_data, statement))
+    assert_quarantines(spark, tmp_path, damaged_data)
 
 
 @pytest.mark.parametrize(
@@ -71,6 +78,36 @@ def test_a_later_run_takes_in_only_what_is_new(spark, damaged_data, tmp_path, jo
     assert_same_table(result, run_sql(damaged_data, STATEMENTS[job]))
 
 
+@pytest.mark.parametrize(
+    "job, table, clock",
+    [
+        (loads.user_day_upsert, "feed_actions", "loaded_at"),
+        (loads.metric_series_upsert, "metric_readings", "reported_at"),
+        (loads.daily_metrics_upsert, "feed_actions", "loaded_at"),
+        (loads.merge_action_lines, "feed_actions", "loaded_at"),
+    ],
+)
+def test_loads_that_come_in_parts_or_late_end_as_one_run_would(spark, damaged_data, tmp_path, job, table, clock):
+    rows, output = read_arrow(damaged_data, table), tmp_path / "out"
+    is_old, is_new = pc.field(clock) < datetime(2024, 1, 2), pc.field(clock) > datetime(2024, 1, 28)
+    middle = rows.filter(~is_old & ~is_new)
+    add_file(tmp_path, "action_lines", read_arrow(damaged_data, "action_lines"))
+    add_file(tmp_path, table, middle[: len(middle) // 2])
+    job(spark, str(tmp_path), output=str(output))
+    for part in (middle[len(middle) // 2 :], rows.filter(is_old), rows.filter(is_new)):
+        add_file(tmp_path, table, part)
+    result = run_through_stops(lambda: job(spark, str(tmp_path), output=str(output)), stops=4)
+    assert_same_table(result, run_sql(damaged_data, STATEMENTS[job]))
+    assert_quarantines(spark, output, damaged_data)
+
+
+def test_a_changed_load_is_refused_if_the_log_has_lost_rows(spark, tmp_path):
+    early, late = ((1, 1, "view", "2024-01-01", 2, time) for time in ("2024-01-01 10:00", "2024-01-01 11:00"))
+    loads.user_day_upsert(spark, data_folder(tmp_path / "a", feed_actions=[early, late]), 1, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="lost earlier rows"):
+        loads.user_day_upsert(spark, data_folder(tmp_path / "b", feed_actions=[late, late]), 1, str(tmp_path / "out"))
+
+
 def test_user_days_record_their_loads_and_stand_in_for_the_log(spark, tiny_data, tmp_path):
     loads.user_day_upsert(spark, tiny_data, batches=4, output=str(tmp_path))
     stored = UserDays(spark, str(tmp_path))
@@ -145,9 +182,19 @@ def test_requests_are_answered_once(spark, tiny_data, tmp_path):
     add_file(tmp_path, "metric_readings", read_arrow(tiny_data, "metric_readings"))
     add_file(tmp_path, "impact_requests", requests[:8])
     impact.impact_request_batch(spark, str(tmp_path), output=str(output))
-    first_answers = set(output.glob("request_results/*.parquet"))
+    first_answers = set(output.glob("request_results/final=1/*.parquet"))
 
     add_file(tmp_path, "impact_requests", requests[8:])
     result = run_through_stops(lambda: impact.impact_request_batch(spark, str(tmp_path), output=str(output)))
     assert_same_table(result, impact.impact_request_batch(spark, tiny_data))
-    assert first_answers < set(output.glob("request_results/*.parquet"))
+    assert first_answers and first_answers < set(output.glob("request_results/final=1/*.parquet"))
+
+
+def test_a_request_is_answered_once_its_readings_have_come(spark, tmp_path):
+    readings = readings_of(1, "2024-01-01", [3, 5, 4, 9])
+    data_folder(tmp_path, impact_requests=[(7, 1, "visits", "2024-01-01", "2024-01-03", "2024-01-04", "2024-01-05")])
+    steps = {"no_series": [], "short": readings[:2], "no_post": readings[2:3], "ok": readings[3:]}
+    for status, arrivals in steps.items():
+        folder = data_folder(tmp_path, metric_readings=arrivals)
+        answers = impact.impact_request_batch(spark, folder, output=f"{folder}/out")
+        assert_rows(answers.select("request_id", "status"), [(7, status)])
