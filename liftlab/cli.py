@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
@@ -62,11 +62,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
     parser.add_argument(f"--{name.replace('_', '-')}", **details, **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser("liftlab", description="Product metrics, experiment checks and campaign impact.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = job.__doc__.replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, help="the folder that holds each input table as NAME.parquet")
@@ -92,11 +92,11 @@ def _arguments(job: Job, options: dict[str, object]) -> dict[str, object]:
     return {name: value(name, kind) for name, kind, _ in _choices(job)}
 
 
-def main(words: Sequence[str] | None = None) -> None:
-    """Run one job, write its result if asked to, and print its first rows."""
-    parser = build_parser()
+def main(words: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run one of the jobs, write its result if asked to, and print its first rows."""
+    parser = build_parser(jobs)
     options = parser.parse_args(words)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("liftlab").setLevel(logging.INFO)
     try:
