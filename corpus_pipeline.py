@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlab.cli import main
 from liftlab.llm.decontamination import without_contaminated
 from liftlab.llm.jobs import language_model, read_table, token_checksums
 from liftlab.llm.languages import in_known_languages
@@ -50,12 +51,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return draw_mix(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the token files, and report each document's place and checksum as read back from them.
 
     A null or empty text is the end id alone, rows without an id come last, and a repeated row is written each time.
     """
-    return token_checksums(TokenShards.write(docs))
+    return token_checksums(TokenShards.write(docs, output))
 
 
 STAGES = [
@@ -67,9 +68,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, and return the last one's report."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's ``documents`` through all stages, and return the last one's report.
+
+    The token files go to the empty folder ``output``, or else to the shared scratch space.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
+    *selections, (last_name, last_stage) = STAGES
+    for name, stage in selections:
         docs = written(stage(spark, docs, sf_dir), folder / name)
-    return docs
+    return written(last_stage(spark, docs, sf_dir, output), folder / last_name)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

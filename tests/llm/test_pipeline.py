@@ -5,7 +5,9 @@ import re
 import pytest
 
 import corpus_pipeline
+from liftlab.cli import main
 from liftlab.llm import jobs
+from liftlab.llm.token_shards import TokenShards
 from liftlab.llm.workspace import stored
 from tests.llm.support import ODD_ROWS, corpus, prose, texts_of
 from tests.support import plan_of, plans_of_checkpoints_and_writes
@@ -39,10 +41,11 @@ def test_an_empty_corpus_passes_through(spark, folder):
     assert corpus_pipeline.run(spark, folder).isEmpty()
 
 
-def test_the_sample_ends_as_one_stream_of_distinct_clean_documents(spark, sample_data):
-    report = corpus_pipeline.run(spark, sample_data)
+def test_the_sample_ends_as_one_stream_of_distinct_clean_documents(spark, sample_data, tmp_path):
+    report = corpus_pipeline.run(spark, sample_data, str(tmp_path))
     rows = report.orderBy("doc_id").toPandas()
     assert 300 < len(rows) < 600 and (rows.start == rows.n_tokens.cumsum() - rows.n_tokens).all()
+    assert TokenShards(spark, str(tmp_path)).documents().count() == len(rows)
     assert report.join(jobs.simhash_dedup(spark, sample_data), "doc_id").where("doc_id != component_id").isEmpty()
     assert report.join(jobs.benchmark_overlap(spark, sample_data), "doc_id").where("contaminated").isEmpty()
 
@@ -52,3 +55,8 @@ def test_the_sql_operators_run_no_python_and_no_cross_join(spark, tiny_data, job
     with plans_of_checkpoints_and_writes() as plans:
         plans.append(plan_of(job(spark, tiny_data)))
     assert not [plan for plan in plans if re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoopJoin", plan)]
+
+
+def test_the_command_line_runs_a_text_job(spark, tiny_data, tmp_path, capsys):
+    main(["token_export", "--data", tiny_data, "--output", str(tmp_path)], jobs.JOBS)
+    assert "ids_crc32" in capsys.readouterr().out and list(tmp_path.glob("shards/*.wm"))
