@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import computed_once, exprs, named, over
+from liftlab.functions.expressions import computed_once, exprs, named, over, struct
 from liftlab.llm.documents import KEY, ascii_lower, keyed, once_each, with_texts
 from liftlab.llm.workspace import Store, new_folder, workspace, written
 from liftlab.operators.skew import salted_join
@@ -129,3 +129,24 @@ def without_copies(docs: DataFrame, shape: IndexShape = IndexShape()) -> DataFra
     """``docs``, with all its columns, reduced to one row for each group of :func:`copy_groups`."""
     kept = build_index(docs, shape=shape).where("doc_id <=> keep_id")
     return once_each(docs, kept.groupBy("text_sha256", "doc").agg(*named(variant="min(variant)")))
+
+
+def look_up(docs: DataFrame, indexed: DataFrame, folder: str, shape: IndexShape = IndexShape()) -> DataFrame:
+    """For every row of new ``docs``: its ``doc_id``, and the ``keep_id`` of an equal text among ``indexed``, or null.
+
+    ``folder`` and ``shape`` are those of the index of ``indexed``. A key leads through the directory to its bucket,
+    and the new text is compared with one text for each link of that key's chain.
+    """
+    directory, buckets = (docs.sparkSession.read.parquet(f"{folder}/{name}") for name in ("directory", "buckets"))
+    [(depth,)] = directory.selectExpr("max(local_depth)").collect()
+    entries = checkpoint(_entries(docs, shape))
+    routed = salted_join(entries.withColumns(exprs(slot=shape.slot(depth))), directory, ["slot"])
+    chains = buckets.where("doc_id = keep_id").select("bucket", "key", "keep_id", *named(link=struct(*KEY)))
+    rivals = checkpoint(salted_join(routed, chains, ["bucket", "key"]).select(*KEY, "link", "keep_id").distinct())
+
+    ours, theirs = (
+        with_texts(requests, rows).withColumns(exprs(text=f"binary({ascii_lower('text')})"))
+        for requests, rows in ((rivals, docs), (rivals.select("link.*", "link").distinct(), indexed))
+    )
+    equal = ours.join(theirs, ["link", "text"], "semi").select(*KEY, "keep_id").distinct()
+    return entries.join(equal, KEY, "left").select("doc_id", "keep_id")

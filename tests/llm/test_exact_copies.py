@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from liftlab.llm import jobs, jobs_sql
-from liftlab.llm.exact_copies import IndexShape, build_index, copy_groups, without_copies
+from liftlab.llm.exact_copies import IndexShape, build_index, copy_groups, look_up, without_copies
 from tests.llm.support import ODD_ROWS, ascii_lower, bag, corpus, prose, run_sql, texts_of
 from tests.support import AS_IF_HUGE, assert_same_table, settings
 
@@ -48,6 +48,14 @@ def test_only_overfull_buckets_split_and_a_hot_key_is_dealt_over_pages(spark, tm
     assert entries.groupby(["bucket", "page"]).size().max() < 2 * shape.page_rows
 
 
+def test_new_documents_are_looked_up_in_a_stored_index(spark, tmp_path):
+    shape, indexed = IndexShape(key_bits=5, bucket_keys=4), corpus(spark, ROWS)
+    build_index(indexed, str(tmp_path), shape)
+    new = corpus(spark, [(1, "HOT TEXT"), (1, "HOT TEXT"), (2, "never seen"), (None, None), (3, prose(3, 1))])
+    expected = [(1, 597), (1, 597), (2, None), (None, 1001), (3, 511)]
+    assert bag(look_up(new, indexed, str(tmp_path), shape)) == bag(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = corpus(spark, [(1, "A"), (2, "a"), (2, "a"), (None, "a"), (3, None), (0, ""), (None, "É"), (4, "é")])
     assert texts_of(without_copies(docs), docs) == bag([(2, "a"), (3, None), (None, "É"), (4, "é")])
