@@ -39,10 +39,10 @@ def _words(text: str) -> str:
 
 
 def _grams(benchmark: DataFrame, size: int) -> DataFrame:
-    """Each distinct ``gram``, as an array of words, with the ``items`` that hold it."""
+    """Each distinct ``gram``, as an array of words, once for every ``item`` that holds it."""
     items = benchmark.select(*named(item="string(item_id)"), computed_once(words=_words(TEXT))).where("size(words) > 0")
     starts = items.withColumns(exprs(first=f"explode(sequence(1, greatest(size(words) - {size} + 1, 1)))"))
-    return starts.groupBy(*named(gram=f"slice(words, first, {size})")).agg(*named(items="collect_set(item)"))
+    return starts.select(*named(gram=f"slice(words, first, {size})"), "item").distinct()
 
 
 def _scan(docs: DataFrame, grams: DataFrame) -> DataFrame:
@@ -63,12 +63,10 @@ def _scan(docs: DataFrame, grams: DataFrame) -> DataFrame:
 def _verdicts(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
     grams = checkpoint(_grams(benchmark, rule.gram_words))
     windows = checkpoint(_scan(docs, grams))
-    hits = checkpoint(
-        join_lookup(windows.where("size(gram) > 0"), grams, ["gram"]).select(
-            *KEY, "start", "items", *named(end="start + size(gram)")
-        )
-    )
-    items = hits.select(*KEY, *named(item="explode(items)")).groupBy(*KEY).agg(*named(items="collect_set(item)"))
+    verified = join_lookup(windows.where("size(gram) > 0"), grams, ["gram"], "semi")
+    hits = verified.select(*KEY, "gram", "start", *named(end="start + size(gram)"))
+    holders = join_lookup(hits.select(*KEY, "gram").distinct(), grams, ["gram"])
+    items = holders.groupBy(*KEY).agg(*named(items="collect_set(item)"))
     rows = windows.where("size(gram) = 0").select("doc_id", *KEY, "n_words")
     return (
         rows.join(merged_spans(hits), KEY, "left")

@@ -100,6 +100,7 @@ class TokenShards:
         columns = "file string, part long, start long, n_docs long, n_tokens long, n_bytes long"
         with workspace(spark) as store:
             shards = store(ordered.select("doc_id", "text").mapInArrow(write_range, columns))
+            # Only one total for each partition meets in this window.
             totals = shards.groupBy("part").agg(*named(total="sum(n_tokens)"))
             earlier = totals.select("part", *named(earlier=f"sum(total) {over([], 'part')} - total"))
             placed = shards.join(earlier, "part").withColumns(exprs(start="earlier + start"))
