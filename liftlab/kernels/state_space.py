@@ -25,7 +25,11 @@ _SEEN = np.column_stack([np.ones(7), np.zeros(7), np.eye(7)])
 def _variances(level: float, slope: list[list[float]] | np.ndarray, season: float) -> np.ndarray:
     parts = np.zeros((3, 9, 9))
     parts[0, 0, 0], parts[1, :2, :2], parts[2, 2:, 2:] = level, slope, season * (np.eye(7) - 1 / 7)
-    return np.tensordot(_STRENGTHS, parts, axes=1)
+    return parts.T @ _STRENGTHS.T
+
+
+def _moved(variance: np.ndarray, move: np.ndarray, drift: np.ndarray) -> np.ndarray:
+    return move @ (move @ variance).swapaxes(0, 1) + drift
 
 
 def _steps(days: np.ndarray, since: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -41,43 +45,47 @@ def _steps(days: np.ndarray, since: float) -> list[tuple[np.ndarray, np.ndarray,
 
 
 class Components:
-    """The filter for one study's pre-period days. The first axis of every result is the cell of the grid."""
+    """The filter for one study's pre-period days.
+
+    The cell of the grid is the first axis of every result. Within the filter it is the last.
+    """
 
     def __init__(self, days: np.ndarray):
-        self._last_day, self._updates, self.log_determinant = days[-1], [], 0.0
+        self._last_day, self._updates = days[-1], []
         self._variance = _variances(0, [[0, 0], [0, 1]], 1)
-        self._variance[:, 0, 0] = _FIRST_LEVEL_VARIANCE
+        self._variance[0, 0] = _FIRST_LEVEL_VARIANCE
         for move, drift, seen in _steps(days, days[0]):
-            ahead = move @ self._variance @ move.T + drift
-            shared = ahead @ seen[:, None]
+            ahead = _moved(self._variance, move, drift)
+            shared = seen @ ahead
             spread = seen @ shared + 1
-            gain = shared / spread[:, None]
-            self._variance = ahead - gain * shared.mT
+            gain = shared / spread
+            self._variance = ahead - gain[:, None] * shared
             self._updates.append((move, seen, gain, spread))
-            self.log_determinant += np.log(spread[:, 0])
+        self.log_determinant = np.log([spread for *_, spread in self._updates]).sum(axis=0)
 
     def condition(self, series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The series, given as rows, times the inverse of the days' covariance; and each one's last state."""
-        state, solved = np.zeros((len(_STRENGTHS), 9, len(series))), []
+        state, solved = np.zeros((len(series), 9, len(_STRENGTHS))), []
         for values, (move, seen, gain, spread) in zip(series.T, self._updates):
             state = move @ state
-            error = values - seen @ state
+            error = values[:, None] - seen @ state
             state += gain * error[:, None]
             solved.append(error / spread)
         later = np.zeros(state.shape)
         for weights, (move, seen, gain, _) in zip(solved[::-1], self._updates[::-1]):
             weights -= (gain * later).sum(axis=1)
             later = move.T @ (later + seen[:, None] * weights[:, None])
-        return np.stack(solved, axis=2), state
+        return np.array(solved).T.copy(), state.T
 
     def outlook(self, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each later day and then each running sum: its weights on the last state, and its variance by cell."""
-        variance, moved, with_sum = self._variance, np.eye(9), np.zeros((len(_STRENGTHS), 9))
+        variance, moved, with_sum = self._variance, np.eye(9), np.zeros((9, len(_STRENGTHS)))
         weights, alone, added = [], [], []
         for move, drift, seen in _steps(days, self._last_day):
-            variance, moved, with_sum = move @ variance @ move.T + drift, move @ moved, with_sum @ move.T
+            variance, moved, with_sum = _moved(variance, move, drift), move @ moved, move @ with_sum
+            shared = seen @ variance
             weights.append(seen @ moved)
-            alone.append(variance @ seen @ seen + 1)
-            added.append(alone[-1] + 2 * with_sum @ seen)
-            with_sum += variance @ seen
+            alone.append(seen @ shared + 1)
+            added.append(alone[-1] + 2 * seen @ with_sum)
+            with_sum += shared
         return np.vstack([weights, np.cumsum(weights, axis=0)]), np.vstack([alone, np.cumsum(added, axis=0)]).T

@@ -25,6 +25,9 @@ _SLABS = (4.0, 64.0)
 _NOISE_SHAPE = _NOISE_SCALE = 0.005
 _EXPECTED_CONTROLS = 3
 
+# Models that have less than this probability between them are left out of predictions.
+_NEGLIGIBLE = 1e-7
+
 # Controls are filtered, and days predicted, so many at a time.
 _AT_ONCE = 32
 
@@ -152,7 +155,9 @@ class Posterior:
 
     def predictions(self, targets: np.ndarray) -> Mixture:
         """The predictions of some of the post-period's days and running sums, which are numbered in that order."""
-        models, late = self._models, self._series[:, self._early :]
+        shares = self._weights()
+        likely = shares >= _NEGLIGIBLE / len(shares)
+        models, late = Models(*(part[likely] for part in self._models)), self._series[:, self._early :]
         late, doubts, days = (np.hstack([x, x.cumsum(axis=1)])[:, targets] for x in (late, self._doubts, late[:1] + 1))
         surprises = late - (self._outlook[targets] @ self._states).mT
         leverage, weights = models.root @ surprises[models.cell[:, None], models.members], models.scores[..., :1]
@@ -162,7 +167,7 @@ class Posterior:
         variance += ((models.root.mT @ weights) ** 2 * doubts[models.members]).sum(axis=1)
         centre, scale = self._mean * days + self._deviation * centre, self._deviation * np.sqrt(variance)
         degrees = np.full((len(targets), 1), 2 * self._shape)
-        return Mixture(np.tile(self._weights(), (len(targets), 1)), centre.T, scale.T, degrees)
+        return Mixture(np.tile(shares[likely], (len(targets), 1)), centre.T, scale.T, degrees)
 
     def total(self, actual: float, alpha: float) -> dict[str, object]:
         """The total's predictive mean and interval, the smaller tail at its actual value, and ``inclusion``."""

@@ -124,6 +124,7 @@ def structural_daily_effects(prepared: ControlledStudies, model: Structural = St
 
 def control_inclusion(prepared: ControlledStudies, model: Structural = Structural()) -> DataFrame:
     """Per request and usable control, the posterior probability that the counterfactual uses it."""
-    in_use = _with_total(prepared, model).selectExpr("request_id", "inline(total.inclusion)")
+    # Plain ``inline`` would have Spark filter out empty lists first, and fit every study a second time for that.
+    in_use = _with_total(prepared, model).selectExpr("request_id", "inline_outer(total.inclusion)")
     offered = prepared.controls.select("request_id", "app_id")
     return offered.join(in_use, ["request_id", "app_id"], "left").withColumns(exprs(inclusion="coalesce(inclusion, 0)"))
