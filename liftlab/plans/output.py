@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from liftlab.scratch import shared_folder
 from liftlab.sources.files import Location
 
+# Raised whenever tables are laid out anew, so that a folder of the older kind is refused and not misread.
+_LAYOUT = "layout-2"
+
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str, *terms: object) -> str:
     """The ``chosen`` folder, or else a new one in the shared scratch space.
@@ -19,7 +22,7 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str, *terms: obj
     """
     if not chosen:
         return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-    owners, owner = Location(spark, chosen) / "_owner", " ".join(map(str, [job, *terms]))
+    owners, owner = Location(spark, chosen) / "_owner", " ".join(map(str, [job, *terms, _LAYOUT]))
     found = [unquote(name) for name in owners.names()]
     if not found:
         (owners / quote(owner, safe="")).touch()

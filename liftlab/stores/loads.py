@@ -39,7 +39,8 @@ class Loads:
     def __init__(self, rows: DataFrame, clock: str, table: Table, folder: str):
         self._rows, self._clock, self._table = rows, clock, table
         self._ledger = Table(table.spark, folder, "applied_loads", {"load": "timestamp_ntz", "row_count": "bigint"})
-        self._sizes = checkpoint(rows.groupBy(*named(load=clock)).agg(*named(row_count="count(*)")))
+        load = named(load=f"coalesce({clock}, raise_error('a row without {clock} belongs to no load'))")
+        self._sizes = checkpoint(rows.groupBy(*load).agg(*named(row_count="count(*)")))
         self.version = self.version_before(None)
 
     def version_before(self, time: datetime | None) -> str:
