@@ -6,19 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from liftlab.llm.kernels.shingles import Shingles
-
 BITS = 64
 
 
-def fingerprints(shingles: Shingles) -> np.ndarray:
-    """Each text's 64 bits, of which one is set if it is in more than half of the hashes of the text's shingles."""
-    counts = np.diff(shingles.offsets)
+def fingerprints(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For texts that have ``counts`` of the hashes each, the bits that are set in more than half of them."""
     rows = np.repeat(np.arange(len(counts)) * 256, counts)
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
     votes = [
         np.bincount(rows + byte, minlength=256 * len(counts)).reshape(-1, 256) @ bits_of_byte
-        for byte in shingles.hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
+        for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
     ]
     return np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1, bitorder="little").view("<u8").ravel()
 

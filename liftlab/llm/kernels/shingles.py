@@ -9,15 +9,50 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from liftlab.llm.kernels.arrays import offsets_of, ranges, runs_of
+from liftlab.llm.kernels.arrays import mixed, offsets_of, ranges, runs_of, sliding
 
 SEED = 42
 
 _SPACE = ord(" ")
 _NORMAL = bytes.maketrans(f"{string.ascii_uppercase}\t\n\v\f\r".encode(), f"{string.ascii_lowercase}     ".encode())
+_CHUNK_BYTES = 8
 _HASHED_AT_ONCE = 1 << 16
 
 
+class Words(NamedTuple):
+    """The words of several texts, which ASCII white space separates.
+
+    ``data`` is the texts with A to Z in lower case and spaces between them; text ``n`` starts there at ``origins[n]``
+    and has the words from ``offsets[n]`` up to ``offsets[n + 1]``.
+    """
+
+    data: np.ndarray
+    origins: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes]) -> Words:
+        """Split the texts."""
+        data = np.frombuffer(b" ".join([*texts, b" " * _CHUNK_BYTES]).translate(_NORMAL), np.uint8)
+        origins = offsets_of([len(text) + 1 for text in texts])
+        starts, ends = runs_of(data != _SPACE)
+        return cls(data, origins[:-1], starts, ends, np.searchsorted(starts, origins))
+
+    def hashes(self) -> np.ndarray:
+        """A hash of every word, from all its bytes, which are read eight at a time."""
+        sizes = self.ends - self.starts
+        counts = (sizes + _CHUNK_BYTES - 1) // _CHUNK_BYTES
+        skipped = ranges(np.zeros_like(counts), counts) * _CHUNK_BYTES
+        remaining = np.repeat(sizes, counts) - skipped
+        chunks = np.ndarray(len(self.data) - _CHUNK_BYTES + 1, "<u8", self.data, strides=1)
+        surplus_bits = (8 * np.maximum(_CHUNK_BYTES - remaining, 0)).view(np.uint64)
+        own = chunks[np.repeat(self.starts, counts) + skipped] << surplus_bits
+        places = remaining.view(np.uint64)
+        return np.add.reduceat(mixed(mixed(mixed(own, places), places), places), offsets_of(counts)[:-1])
+
+
 class Shingles(NamedTuple):
     """The shingles of several texts, in order. Those of text ``n`` are from ``offsets[n]`` up to ``offsets[n + 1]``.
 
@@ -29,32 +64,31 @@ class Shingles(NamedTuple):
     ends: np.ndarray
     offsets: np.ndarray
 
-
-def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    hashes = np.empty(len(starts), np.uint64)
-    for first in range(0, len(starts), _HASHED_AT_ONCE):
-        part = slice(first, first + _HASHED_AT_ONCE)
-        hashes[part] = [xxh64_intdigest(data[a:b], SEED) for a, b in zip(starts[part].tolist(), ends[part].tolist())]
-    return hashes
+    @classmethod
+    def of(cls, texts: Sequence[bytes], size: int) -> Shingles:
+        """Every run of ``size`` words. A text with fewer words has none."""
+        words = Words.of(texts)
+        counts = np.maximum(np.diff(words.offsets) - size + 1, 0)
+        first, origins = ranges(words.offsets[:-1], counts), np.repeat(words.origins, counts)
+        hashes = sliding(words.hashes(), size, mixed)[first]
+        return cls(hashes, words.starts[first] - origins, words.ends[size - 1 :][first] - origins, offsets_of(counts))
 
 
-def shingles_of(texts: Sequence[bytes], size: int) -> Shingles:
-    """Hash every run of ``size`` words, with A to Z in lower case and single spaces between the words.
+def shingle_digests(texts: Sequence[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH64 of every run of ``size`` words with single spaces between them, and how many each text has.
 
-    Words are separated by ASCII white space. A text with fewer words has one shingle, and one without words has none.
+    A text with fewer words has one, of all its words, and a text without words has none.
     """
-    data = np.frombuffer(b" ".join([*texts, b""]).translate(_NORMAL), np.uint8)
-    text_starts = offsets_of([len(text) + 1 for text in texts])
-    kept = data != _SPACE
-    starts, ends = runs_of(kept)
-    kept[ends] = True
-    spaced_starts = offsets_of(ends - starts + 1)
-
-    first_words = np.searchsorted(starts, text_starts)
-    words = np.diff(first_words)
-    counts = np.maximum(words - size + 1, np.minimum(words, 1))
-    first = ranges(first_words[:-1], counts)
-    last = first + np.repeat(np.minimum(words, size) - 1, counts)
-    hashes = _hashes(data[kept].tobytes(), spaced_starts[first], spaced_starts[last + 1] - 1)
-    origins = np.repeat(text_starts[:-1], counts)
-    return Shingles(hashes, starts[first] - origins, ends[last] - origins, offsets_of(counts))
+    words = Words.of(texts)
+    kept = words.data != _SPACE
+    kept[words.ends] = True
+    spaced, bounds = words.data[kept].tobytes(), offsets_of(words.ends - words.starts + 1)
+
+    lengths = np.diff(words.offsets)
+    counts = np.maximum(lengths - size + 1, np.minimum(lengths, 1))
+    first = ranges(words.offsets[:-1], counts)
+    starts, ends = bounds[first], bounds[first + np.repeat(np.minimum(lengths, size), counts)] - 1
+    digests = np.empty(len(first), np.uint64)
+    for part in (slice(at, at + _HASHED_AT_ONCE) for at in range(0, len(first), _HASHED_AT_ONCE)):
+        digests[part] = [xxh64_intdigest(spaced[a:b], SEED) for a, b in zip(starts[part].tolist(), ends[part].tolist())]
+    return digests, counts

@@ -15,18 +15,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from liftlab.functions.expressions import exprs, named, one_row_each, over, struct
+from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, struct
 from liftlab.llm.collisions import colliding
 from liftlab.llm.documents import KEY, NO_ID, keyed, with_texts
 from liftlab.llm.kernels.arrays import mixed, sliding
 from liftlab.llm.kernels.compact_windows import occurs_in, shared_signatures, similar_passages
-from liftlab.llm.kernels.shingles import Shingles, shingles_of
+from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.spans import EARLIER_ROWS, SPANS_OR_NONE, merged_spans, outside_spans, rewritten
 from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, stored, workspace
@@ -55,7 +57,8 @@ class Passages:
     band_hashes: int = 2
 
     def __post_init__(self) -> None:
-        if not (0 < self.shingle_words < self.words and 0 < self.similarity <= 1 and min(self.bands, self.band_hashes) > 0):
+        sizes = self.shingle_words, self.words - self.shingle_words, self.bands, self.band_hashes
+        if min(sizes) < 1 or not 0 < self.similarity <= 1:
             raise ValueError("a passage must be longer than a shingle, the similarity at most 1, and all positive")
 
     @property
@@ -69,11 +72,11 @@ def _signed_runs(docs: DataFrame, method: Passages) -> DataFrame:
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            shingles = shingles_of(rows["text"].to_pylist(), method.shingle_words)
+            tokens, starts, ends, offsets = Shingles.of(rows["text"].to_pylist(), method.shingle_words)
             for functions in np.arange(method.bands * method.band_hashes).reshape(method.bands, -1).tolist():
-                firsts, lasts, signatures = shared_signatures(shingles.hashes, shingles.offsets, method.width, functions)
-                owners = rows.select(KEY).take(np.searchsorted(shingles.offsets, firsts, "right") - 1)
-                bounds = shingles.starts[firsts].astype(np.int32), shingles.ends[lasts + method.width - 1].astype(np.int32)
+                firsts, lasts, signatures = shared_signatures(tokens, offsets, method.width, functions)
+                owners = rows.select(KEY).take(np.searchsorted(offsets, firsts, "right") - 1)
+                bounds = starts[firsts].astype(np.int32), ends[lasts + method.width - 1].astype(np.int32)
                 yield pa.record_batch([*owners.columns, *bounds, signatures.view(np.int64)], [*_RUN, "signature"])
 
     texts = keyed(docs).select(*KEY, *named(text="binary(text)"))
@@ -96,59 +99,73 @@ def _candidates(runs: DataFrame, store: Store) -> DataFrame:
         )
         islands = pairs.withColumns(exprs(opens=f"({continues}) IS NOT TRUE"))
         islands = islands.withColumns(exprs(island=f"count_if(opens) {along}")).groupBy(*documents, "island")
-        bounds = named(start="min(start)", end="max(end)", source_start="min(source_start)", source_end="max(source_end)")
+        bounds = named(
+            start="min(start)", end="max(end)", source_start="min(source_start)", source_end="max(source_end)"
+        )
         return store(islands.agg(*bounds).select(*_PAIR))
 
 
 def _with_passages(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Each ``pair`` with the bytes of its two sides, ``text`` and ``source``. A document is not its own source."""
-    sides = [dict(zip(_RUN, columns), pair=struct(*_PAIR), own=own) for columns, own in ((_RUN, "true"), (_SOURCE, "false"))]
+    sides = [dict(zip(_RUN, side), pair=struct(*_PAIR), own=literal(side == _RUN)) for side in (_RUN, _SOURCE)]
     requests = pairs.select(one_row_each(sides)).where("own OR doc != pair.doc OR variant != pair.variant")
-    cuts = with_texts(requests, docs).select("pair", "own", *named(cut="substring(binary(text), start + 1, end - start)"))
+    passage = named(cut="substring(binary(text), start + 1, end - start)")
+    cuts = with_texts(requests, docs).select("pair", "own", *passage)
     both = named(text="max(cut) FILTER (WHERE own)", source="coalesce(max(cut) FILTER (WHERE NOT own), X'')")
     return spread(cuts, "pair").groupBy("pair").agg(*both)
 
 
-def _compare(tokens: np.ndarray, source: np.ndarray, method: Passages) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """One pair's verified passages, and the starts and hashes of its shortest passages that are not in the source."""
-    hashes, source_hashes = sliding(tokens, method.width, mixed), sliding(source, method.width, mixed)
-    verbatim = occurs_in(hashes, source_hashes)
+class _Side(NamedTuple):
+    """One text of a pair: its shingles, the bytes that each spans, and a hash of each of its shortest passages."""
+
+    tokens: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+
+    def bytes_of(self, passage: slice) -> tuple[int, int]:
+        """Where a passage starts and ends."""
+        return self.starts[passage.start], self.ends[passage.stop - 1]
+
+
+def _sides(texts: pa.Array, method: Passages) -> Iterator[_Side]:
+    *columns, offsets = Shingles.of(texts.to_pylist(), method.shingle_words)
+    hashes = sliding(columns[0], method.width, mixed)
+    for first, end in pairwise(offsets.tolist()):
+        yield _Side(*(column[first:end] for column in columns), hashes[first : max(end - method.width + 1, first)])
+
+
+def _compare(own: _Side, source: _Side, method: Passages) -> dict[str, object]:
+    """One pair's verified passages, and its shortest passages that the source does not hold word for word."""
+    verbatim = occurs_in(own.hashes, source.hashes)
     unmatched = np.flatnonzero(~verbatim)
-    passages = list(similar_passages(tokens, source, method.width, method.similarity))
-    for own, _, _ in passages:
-        verbatim[own.start : own.stop - method.width + 1] = False
+    passages = list(similar_passages(own.tokens, source.tokens, method.width, method.similarity))
+    for passage, _, _ in passages:
+        verbatim[passage.start : passage.stop - method.width + 1] = False
     # A stretch that fails as a whole may still have verbatim passages inside.
     for first in np.flatnonzero(verbatim).tolist():
-        twin = int((source_hashes == hashes[first]).argmax())
+        twin = int((source.hashes == own.hashes[first]).argmax())
         passages.append((slice(first, first + method.width), slice(twin, twin + method.width), 1.0))
-    return passages, unmatched, hashes[unmatched].view(np.int64)
-
-
-def _verdicts(rows: pa.RecordBatch, method: Passages) -> Iterator[dict]:
-    ours, theirs = (shingles_of(rows[side].to_pylist(), method.shingle_words) for side in ("text", "source"))
-    for row in range(len(rows)):
-        own, source = (Shingles(*(column[slice(*side.offsets[row : row + 2])] for column in side[:3]), None) for side in (ours, theirs))
-        passages, firsts, hashes = _compare(own.hashes, source.hashes, method)
-        yield {
-            "passages": [
-                (own.starts[a.start], own.ends[a.stop - 1], source.starts[b.start], source.ends[b.stop - 1], similarity)
-                for a, b, similarity in passages
-            ],
-            "starts": own.starts[firsts],
-            "ends": own.ends[firsts + method.width - 1],
-            "hashes": hashes,
-        }
+    return {
+        "passages": [(*own.bytes_of(ours), *source.bytes_of(theirs), score) for ours, theirs, score in passages],
+        "starts": own.starts[unmatched],
+        "ends": own.ends[unmatched + method.width - 1],
+        "hashes": own.hashes[unmatched].view(np.int64),
+    }
 
 
 def _verify(pairs: DataFrame, method: Passages) -> DataFrame:
     """Per ``pair``: its verified ``passages``, and the ``starts``, ``ends`` and ``hashes`` of the unmatched ones."""
     bounds = [(name, pa.int64()) for name in ("start", "end", "source_start", "source_end")]
     passage = pa.struct([*bounds, ("similarity", pa.float64())])
-    schema = pa.schema([("passages", pa.list_(passage)), *((name, pa.list_(pa.int64())) for name in ("starts", "ends", "hashes"))])
+    unmatched = [(name, pa.list_(pa.int64())) for name in ("starts", "ends", "hashes")]
+    schema = pa.schema([("passages", pa.list_(passage)), *unmatched])
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            yield pa.RecordBatch.from_pylist(list(_verdicts(rows, method)), schema).append_column("pair", rows["pair"])
+            sides = zip(_sides(rows["text"], method), _sides(rows["source"], method))
+            verdicts = [_compare(own, source, method) for own, source in sides]
+            yield pa.RecordBatch.from_pylist(verdicts, schema).append_column("pair", rows["pair"])
 
     return pairs.mapInArrow(verify, from_arrow_schema(schema).add(pairs.schema["pair"]))
 
@@ -158,7 +175,9 @@ def _matches(docs: DataFrame, method: Passages) -> DataFrame:
     with workspace(docs.sparkSession) as store:
         verdicts = store(_verify(_with_passages(_candidates(_signed_runs(docs, method), store), docs), method))
         shifted = {
-            f"{side}{bound}": f"int(pair.{side}start + {side}{bound})" for side in ("", "source_") for bound in ("start", "end")
+            f"{side}{bound}": f"int(pair.{side}start + {side}{bound})"
+            for side in ("", "source_")
+            for bound in ("start", "end")
         }
         documents = [f"pair.{column}" for column in (*KEY, *_SOURCE[:2])]
         near = verdicts.selectExpr("pair", "inline(passages)").select(*documents, *named(**shifted), "similarity")
@@ -171,13 +190,13 @@ def _matches(docs: DataFrame, method: Passages) -> DataFrame:
 
 
 def matching_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
-    """The evidence behind :func:`find_passages`: bytes ``start`` to ``end`` of ``doc_id``, their source and similarity."""
+    """The evidence behind :func:`find_passages`: bytes ``start`` to ``end`` of ``doc_id``, and their source."""
     ids = named(doc_id=f"nullif(doc, {NO_ID}L)", source_id=f"nullif(source_doc, {NO_ID}L)")
     return _matches(docs, method).select(ids[0], "start", "end", ids[1], "source_start", "source_end", "similarity")
 
 
 def find_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` of its bytes, their ``source_ids``, the ``kept`` text.
+    """For every row: ``doc_id``, ``n_bytes``, the removed byte ``spans``, their ``source_ids``, and the ``kept`` text.
 
     Words are separated by white space and compared with A to Z in lower case. A passage stays in the document with the
     smallest id, and may repeat within it. A null text is empty, and one with fewer words than a passage stays whole.
@@ -188,7 +207,7 @@ def find_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
     sources = matches.groupBy(*KEY).agg(*named(source_ids=f"sort_array(collect_set(nullif(source_doc, {NO_ID}L)))"))
     rows = keyed(docs).join(merged_spans(matches).join(sources, KEY), KEY, "left")
     rows = rows.withColumns(exprs(spans=SPANS_OR_NONE, source_ids="coalesce(source_ids, array())"))
-    return rows.select("doc_id", *named(n_bytes="bigint(octet_length(text))"), "spans", "source_ids", *named(kept=_KEPT))
+    return rows.selectExpr("doc_id", "bigint(octet_length(text)) AS n_bytes", "spans", "source_ids", f"{_KEPT} AS kept")
 
 
 def without_repeated_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import exprs, literal, named
 from liftlab.llm.components import connected_components
-from liftlab.llm.documents import KEY, keyed, once_each
+from liftlab.llm.documents import keyed, once_each
 from liftlab.llm.kernels.pivots import BITS, choose_pivots, fingerprints, spanning_links
-from liftlab.llm.kernels.shingles import shingles_of
+from liftlab.llm.kernels.shingles import shingle_digests
 from liftlab.llm.tasks import text_slices, whole_groups
 from liftlab.llm.workspace import stored
 from liftlab.operators.skew import join_lookup, salted_join, spread
@@ -54,7 +54,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            prints = fingerprints(shingles_of(rows["text"].to_pylist(), shingle_words))
+            prints = fingerprints(*shingle_digests(rows["text"].to_pylist(), shingle_words))
             yield rows.drop_columns("text").append_column("print", pa.array(prints.view(np.int64)))
 
     texts = keyed(docs).withColumns(exprs(text="binary(text)"))
