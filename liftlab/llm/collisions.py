@@ -9,12 +9,11 @@ from liftlab.operators.skew import narrowed_by_bitmap
 
 
 def colliding(rows: DataFrame, key: str, store: Store) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, kept by ``store``. ``rows`` is computed once.
+    """All rows whose ``key`` occurs more than once, and some others, kept by ``store``. ``rows`` is computed once.
 
-    Only the keys of all rows are shuffled, counted on the map side; the join that follows is one that Spark splits
-    where a key is hot.
+    Only the keys are shuffled, counted on the map side.
     """
     with workspace(rows.sparkSession) as briefly:
         rows = briefly(rows)
         shared = briefly(rows.groupBy(key).count().where("count > 1").select(key))
-        return store(narrowed_by_bitmap(rows, shared, [key]).join(shared, key, "semi"))
+        return store(narrowed_by_bitmap(rows, shared, [key]))

@@ -87,7 +87,8 @@ def _candidates(runs: DataFrame, store: Store) -> DataFrame:
     """Pair every run with the earliest one of its signature, and merge the pairs that overlap in both documents."""
     with workspace(runs.sparkSession) as briefly:
         runs = colliding(runs, "signature", briefly)
-        earliest = runs.groupBy("signature").agg(*named(source=f"min({struct(*_RUN)})"))
+        groups = runs.groupBy("signature").agg(*named(source=f"min({struct(*_RUN)})", runs="count(*)"))
+        earliest = briefly(groups.where("runs > 1").drop("runs"))
         later = runs.join(earliest, "signature").where(f"source != {struct(*_RUN)}")
         pairs = later.select(*_RUN, *named(**{name: f"source.{column}" for name, column in zip(_SOURCE, _RUN)}))
 
