@@ -93,11 +93,12 @@ def _merge_identical(pieces: DataFrame, shape: Sequence[str], store: Store) -> t
 def _with_flanks(pieces: DataFrame, docs: DataFrame, method: Repeats) -> DataFrame:
     """Fetch each piece's ``left`` and ``right`` flank, and name its ``core`` by the SHA-256 of the bytes."""
     core_start = "piece.start + piece.lead + 1"
+    core_end = f"{core_start} + {method.core_bytes}"
     flanked = struct(
         **{column: f"piece.{column}" for column in ("start", "windows", "lead", "rivals")},
         left="substring(whole, piece.start + 1, piece.lead)",
         core=f"unhex(sha2(substring(whole, {core_start}, {method.core_bytes}), 256))",
-        right=f"substring(whole, {core_start} + {method.core_bytes}, piece.windows + {method.widths[0] - 2} - piece.lead)",
+        right=f"substring(whole, {core_end}, piece.windows + {method.widths[0] - 2} - piece.lead)",
     )
     requests = pieces.groupBy(*KEY).agg(*named(pieces="collect_list(struct(start, windows, lead, rivals))"))
     cut = f"transform(array(binary(text)), whole -> transform(pieces, piece -> {flanked}))[0]"
@@ -110,7 +111,8 @@ def _split(pieces: DataFrame, width: int, narrower: int) -> DataFrame:
     parts = (
         pieces.withColumns(exprs(block=blocks))
         .withColumns(exprs(from_left=f"int(block * {narrower})", from_right=f"int({width} - (block + 1) * {narrower})"))
-        .withColumns(exprs(most=f"least(lead, from_left + {narrower - 1})", least="greatest(lead - windows + 1, from_left)"))
+        .withColumns(exprs(most=f"least(lead, from_left + {narrower - 1})"))
+        .withColumns(exprs(least="greatest(lead - windows + 1, from_left)"))
     )
     taken = "substring(left, lead - from_left + 1, from_left), substring(right, 1, from_right)"
     narrowed = struct(
@@ -141,7 +143,8 @@ def _sort_suffixes(pieces: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([*rows.select(KEY).take(owners).columns, starts, ends - firsts], _PLACE[:-1])
 
     texts = pieces.select("core", *_PLACE, *named(symbols="concat(left, X'00', right)"))
-    return spread(texts, "core").sortWithinPartitions("core").mapInArrow(search, "doc long, variant long, start long, windows long")
+    by_core = spread(texts, "core").sortWithinPartitions("core")
+    return by_core.mapInArrow(search, "doc long, variant long, start long, windows long")
 
 
 def repeated_spans(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
@@ -174,7 +177,7 @@ def find_repeats(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
-    """Every row of ``docs``, with the spans of :func:`find_repeats` cut out of its text, and any character they halve."""
+    """Every row of ``docs``, less the spans of :func:`find_repeats` and any character that they halve."""
     whole_characters = r"if(is_valid_utf8(piece), piece, btrim(make_valid_utf8(piece), '\uFFFD'))"
     pieces = f"transform({outside_spans('binary(text)')}, piece -> {whole_characters})"
     return rewritten(docs, repeated_spans(docs, method), f"array_join({pieces}, '')")
