@@ -197,7 +197,9 @@ def matching_passages(docs: DataFrame, method: Passages = Passages()) -> DataFra
 
 
 def find_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_bytes``, the removed byte ``spans``, their ``source_ids``, and the ``kept`` text.
+    """For every row: ``doc_id``, ``n_bytes``, the removed byte ``spans`` and the ``kept`` text.
+
+    ``source_ids`` are the documents that it repeats, and ``repeated_by`` counts the documents that have it as a source.
 
     Words are separated by white space and compared with A to Z in lower case. A passage stays in the document with the
     smallest id, and may repeat within it. A null text is empty, and one with fewer words than a passage stays whole.
@@ -206,9 +208,12 @@ def find_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
     """
     matches = _matches(docs, method)
     sources = matches.groupBy(*KEY).agg(*named(source_ids=f"sort_array(collect_set(nullif(source_doc, {NO_ID}L)))"))
-    rows = keyed(docs).join(merged_spans(matches).join(sources, KEY), KEY, "left")
-    rows = rows.withColumns(exprs(spans=SPANS_OR_NONE, source_ids="coalesce(source_ids, array())"))
-    return rows.selectExpr("doc_id", "bigint(octet_length(text)) AS n_bytes", "spans", "source_ids", f"{_KEPT} AS kept")
+    by_source = matches.groupBy(*named(doc="source_doc", variant="source_variant"))
+    echoes = by_source.agg(*named(repeated_by="count(DISTINCT doc, variant)"))
+    rows = keyed(docs).join(merged_spans(matches).join(sources, KEY), KEY, "left").join(echoes, KEY, "left")
+    links = named(source_ids="coalesce(source_ids, array())", repeated_by="coalesce(repeated_by, 0)")
+    sizes = named(n_bytes="bigint(octet_length(text))", spans="spans", kept=_KEPT)
+    return rows.withColumns(exprs(spans=SPANS_OR_NONE)).select("doc_id", *sizes, *links)
 
 
 def without_repeated_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:

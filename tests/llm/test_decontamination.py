@@ -52,10 +52,12 @@ def test_hits_and_verdicts(spark, session):
     assert {(1, 20, 20, ("10", "9"), True), (3, 260, 13, ("10",), True), (4, 261, 13, ("10",), False)} < set(verdicts)
 
 
-def test_contaminated_documents_go_and_all_others_stay(spark):
-    docs = corpus(spark, ROWS)
-    clean = [row for row in ROWS if not directly(row[1])[-1]]
-    assert texts_of(without_contaminated(docs, benchmark(spark)), docs) == bag(clean)
+@pytest.mark.parametrize("session", [{}, AS_IF_HUGE], ids=["broadcast", "salted"])
+def test_contaminated_documents_go_and_all_others_stay(spark, session):
+    rows = ROWS + [(7, "clean"), (8, "two words")] * 20
+    docs, clean = corpus(spark, rows), [row for row in rows if not directly(row[1])[-1]]
+    with settings(spark, session):
+        assert texts_of(without_contaminated(docs, benchmark(spark)), docs) == bag(clean)
 
 
 def test_hit_words_are_cut_out(spark):

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given
@@ -108,3 +108,6 @@ def test_the_report_on_the_sample(spark, sample_data):
         sources[doc_id].add(source)
     assert {doc_id: set(row.source_ids) for doc_id, row in found.items() if row.n_removed} == sources
     assert {doc_id for doc_id, _, _ in verbatim_repeats(rows)} <= sources.keys()
+    echoes = Counter(source for own in sources.values() for source in own)
+    assert {doc_id: row.repeated_by for doc_id, row in found.items() if row.repeated_by} == echoes
+    assert {doc_id for doc_id, row in found.items() if row.shares_passage} == {*sources, *echoes}
