@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 # Once a table is written nothing reads the shuffle behind it, but Spark would keep that until a garbage collection.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = Lock()
 
 
 def new_folder(spark: SparkSession, prefix: str) -> OwnFolder:
@@ -21,16 +23,25 @@ def new_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     return Location(spark, shared_folder(spark)).new_child(prefix)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the writer that turned the setting on turns it off, so writers in several threads leave it as it was."""
+    with _setting_lock:
+        was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _setting_lock:
+                spark.conf.set(_FREE_SHUFFLES, "false")
+
+
 def written(rows: DataFrame, path: Location) -> DataFrame:
     """Write the rows to a ``path`` that does not exist yet, and read them from there."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.parquet(str(path))
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(str(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
 def stored(rows: DataFrame) -> DataFrame:
