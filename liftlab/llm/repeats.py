@@ -85,7 +85,7 @@ def _merge_identical(pieces: DataFrame, shape: Sequence[str], store: Store) -> t
     """The pieces that have an identical twin, and one piece of every shape whose core has other shapes (``rivals``)."""
     content = ["core", *shape]
     kinds = store(pieces.groupBy(*content).agg(*named(copies="count(*)", first=f"min({struct(*_PLACE)})")))
-    contested = kinds.groupBy("core").agg(*named(rivals="count(*)")).where("rivals > 1")
+    contested = store(kinds.groupBy("core").agg(*named(rivals="count(*)")).where("rivals > 1"))
     twins = store(pieces.join(kinds.where("copies > 1"), content, "semi").select(*KEY, "start", "windows"))
     return twins, store(kinds.join(contested, "core").select(*content, "first.*", "rivals"))
 
