@@ -18,6 +18,7 @@ from liftlab.functions.expressions import exprs, literal, named, struct
 from liftlab.llm.documents import TEXT
 from liftlab.operators.skew import fits_broadcast, join_lookup, salted_join
 from liftlab.scratch import checkpoint
+from liftlab.settings import ROWS_PER_TASK
 
 log = logging.getLogger(__name__)
 
@@ -111,19 +112,19 @@ def _by_value(cells: DataFrame, margin: Margin) -> DataFrame:
     return cells.withColumns(exprs(value=struct(label=f"cell.`{margin.name}`")))
 
 
-def _targets(cells: DataFrame, margin: Margin, part: float) -> DataFrame:
+def _targets(cells: DataFrame, margin: Margin, part: float, tasks: int) -> DataFrame:
     """The tokens that each ``value`` of the margin should bring."""
-    values = _by_value(cells, margin).groupBy("value").agg(*named(tokens="sum(tokens)"))
+    values = _by_value(cells, margin).coalesce(tasks).groupBy("value").agg(*named(tokens="sum(tokens)"))
     values = checkpoint(values.withColumns(exprs(appeal=margin.appeal("value.label", "tokens"))))
     [(scale,)] = values.selectExpr("coalesce(try_divide(double(sum(tokens)), sum(appeal)), 0)").collect()
     return values.select("value", *named(target=f"appeal * {literal(part * scale)}"))
 
 
-def _scaled(cells: DataFrame, margin: Margin, targets: DataFrame, small: bool) -> DataFrame:
+def _scaled(cells: DataFrame, margin: Margin, targets: DataFrame, small: bool, tasks: int) -> DataFrame:
     """One step of the fit: scale each value's weights by its target over what it brings now."""
     cells = _by_value(cells, margin)
     brought = cells.select("value", *named(brings="tokens * least(weight, 1)"))
-    totals = brought.unionByName(targets, allowMissingColumns=True).groupBy("value")
+    totals = brought.unionByName(targets, allowMissingColumns=True).coalesce(tasks).groupBy("value")
     factors = totals.agg(*named(factor="coalesce(try_divide(sum(target), sum(brings)), 0)"))
     joined = cells.join(F.broadcast(factors), "value") if small else salted_join(cells, factors, ["value"])
     weight = f"least(weight * factor, {literal(_LARGEST_WEIGHT)})"
@@ -134,12 +135,15 @@ def _rake(counted: DataFrame, mix: Mix) -> DataFrame:
     """Each ``cell`` of the ``counted`` rows with its ``tokens`` and ``probability``."""
     totals = counted.groupBy("cell").agg(*named(tokens="sum(n_tokens)"))
     cells = checkpoint(totals.withColumns(exprs(weight=literal(float(mix.part)))))
-    targets = [_targets(cells, margin, mix.part) for margin in mix.margins]
+    # The fit takes many small steps, so its tasks follow the number of cells and not the size of the corpus.
+    tasks = cells.count() // ROWS_PER_TASK.of(cells.sparkSession) + 1
+    cells = cells.coalesce(tasks)
+    targets = [_targets(cells, margin, mix.part, tasks) for margin in mix.margins]
     steps = [(margin, target, fits_broadcast(target)) for margin, target in zip(mix.margins, targets)]
     for _ in range(mix.sweeps):
         cells = cells.withColumns(exprs(before="least(weight, 1)"))
         for step in steps:
-            cells = _scaled(cells, *step)
+            cells = _scaled(cells, *step, tasks)
         change = "try_divide(sum(tokens * abs(least(weight, 1) - before)), sum(tokens * before))"
         [(moved,)] = cells.selectExpr(f"coalesce({change}, 0)").collect()
         if moved <= mix.tolerance:
