@@ -10,11 +10,13 @@ import string
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import named
+from liftlab.functions.expressions import exprs, named
 from liftlab.operators.skew import join_lookup, narrowed_by_bitmap
+from liftlab.scratch import checkpoint
 
 KEY = ["doc", "variant"]
 NO_ID = 2**63 - 1
+_REQUESTS_PER_COPY = 256
 
 TEXT = "coalesce(string(text), '')"
 _KEYED = {
@@ -41,10 +43,26 @@ def packed(docs: DataFrame, **more: str) -> DataFrame:
     return keyed(docs, row="struct(*)", **more)
 
 
+def _requested_texts(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    return narrowed_by_bitmap(keyed(docs).drop("doc_id"), requests, ["doc"])
+
+
 def with_texts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each request's ``text``, shuffling few of the texts that no request names. ``requests`` is read twice."""
-    texts = narrowed_by_bitmap(keyed(docs).drop("doc_id"), requests, ["doc"])
-    return requests.join(texts.dropDuplicates(KEY), KEY)
+    return requests.join(_requested_texts(requests, docs).dropDuplicates(KEY), KEY)
+
+
+def with_popular_texts(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """:func:`with_texts` where very many requests may name one text. That text is copied to several tasks."""
+    counts = requests.groupBy(*KEY).agg(*named(copies=f"ceil(count(*) / {_REQUESTS_PER_COPY})"))
+    popular = checkpoint(counts.where("copies > 1"))
+
+    def with_copy(rows: DataFrame, number: str) -> DataFrame:
+        return join_lookup(rows, popular, KEY, "left").withColumns(exprs(copy=number)).drop("copies")
+
+    dealt = with_copy(requests, f"pmod(xxhash64({', '.join(requests.columns)}), coalesce(copies, 1))")
+    texts = with_copy(_requested_texts(requests, docs), "explode(sequence(0, coalesce(copies, 1) - 1))")
+    return dealt.join(texts.dropDuplicates([*KEY, "copy"]), [*KEY, "copy"]).drop("copy")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, struct
 from liftlab.llm.collisions import colliding
-from liftlab.llm.documents import KEY, NO_ID, keyed, with_texts
+from liftlab.llm.documents import KEY, NO_ID, keyed, with_popular_texts
 from liftlab.llm.kernels.arrays import mixed, sliding
 from liftlab.llm.kernels.compact_windows import occurs_in, shared_signatures, similar_passages
 from liftlab.llm.kernels.shingles import Shingles
@@ -111,7 +111,7 @@ def _with_passages(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sides = [dict(zip(_RUN, side), pair=struct(*_PAIR), own=literal(side == _RUN)) for side in (_RUN, _SOURCE)]
     requests = pairs.select(one_row_each(sides)).where("own OR doc != pair.doc OR variant != pair.variant")
     passage = named(cut="substring(binary(text), start + 1, end - start)")
-    cuts = with_texts(requests, docs).select("pair", "own", *passage)
+    cuts = with_popular_texts(requests, docs).select("pair", "own", *passage)
     both = named(text="max(cut) FILTER (WHERE own)", source="coalesce(max(cut) FILTER (WHERE NOT own), X'')")
     return spread(cuts, "pair").groupBy("pair").agg(*both)
 

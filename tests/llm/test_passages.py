@@ -56,6 +56,14 @@ def test_passages_share_a_signature_just_if_they_share_its_min_hashes(texts, wid
     assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1:] for pair in pairs})
 
 
+def test_the_shortest_passages_at_the_threshold_mostly_share_a_signature():
+    ours, other = np.random.default_rng(1).integers(2**64, size=(2, 2000, 46), dtype=np.uint64)
+    edited, offsets = np.hstack([ours[:, :41], other[:, 41:]]), np.arange(2001) * 46
+    bands = [[0, 1], [2, 3], [4, 5]]
+    a, b = ([shared_signatures(side.ravel(), offsets, 46, band)[2] for band in bands] for side in (ours, edited))
+    assert 0.94 < np.equal(a, b).any(axis=0).mean() < 0.97
+
+
 def test_edited_passages_are_found_and_distant_ones_are_not(spark):
     rows = []
     for number in range(100):
@@ -87,7 +95,7 @@ def test_verbatim_repeats_are_found_even_where_strangers_take_their_signatures(s
 def test_the_first_holder_keeps_a_passage_and_odd_rows_stay_whole(spark):
     quoted, short = prose(50, "quoted"), prose(49, "short")
     unchanged = [(1, f"{quoted} and {quoted}"), (2, f"a {short} b"), (3, f"c {short} d"), *ODD_ROWS]
-    quoting = [*range(10, 200), 10, None]
+    quoting = [*range(10, 700), 10, None]
     respelled = quoted.replace(" ", "\n ").replace("a", "A")
     docs = corpus(spark, unchanged + [(n, f"é{n} {respelled} {n}.") for n in quoting])
     assert texts_of(without_repeated_passages(docs), docs) == bag(unchanged + [(n, f"é{n}  {n}.") for n in quoting])
