@@ -25,6 +25,10 @@ _SLABS = (4.0, 64.0)
 _NOISE_SHAPE = _NOISE_SCALE = 0.005
 _EXPECTED_CONTROLS = 3
 
+# Thinning gives a third of its room by the posterior, and the rest with the fit counted only in part. That spares the
+# models that fit badly now, but that later controls may yet improve.
+_FIT_COUNTS = (1.0, 0.75, 0.5)
+
 # Models that have less than this probability between them are left out of predictions.
 _NEGLIGIBLE = 1e-7
 
@@ -38,17 +42,20 @@ def _probabilities(log_mass: np.ndarray, squares: np.ndarray, shape: float) -> n
     return weight / weight.sum()
 
 
-def _thin(weights: np.ndarray, cells: np.ndarray, predictions: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+def _thin(
+    weights: np.ndarray, cells: np.ndarray, predictions: np.ndarray, room: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Which models to keep, and the chance that each had: the likely ones, and a systematic sample of the others."""
     if len(weights) <= room:
         return np.arange(len(weights)), np.ones(len(weights))
-    # The square root spares unlikely models that a later control may yet favour.
-    appeal = np.sqrt(weights) + np.finfo(float).tiny
+    appeal = weights + np.finfo(float).tiny
     tails = np.cumsum(np.sort(appeal))[-room:]
     chance = np.minimum(1, appeal / (tails / np.arange(1, room + 1)).min())
     # The cell decides a prediction's spread, so this order keeps both its centre and its tails represented.
     order = np.lexsort([predictions.astype(np.float32), cells])
-    kept = order[np.diff(np.floor(np.cumsum(chance[order]) + 0.5), prepend=0) > 0]
+    # With one offset for all controls the same models would be lucky every time, and their weights would compound.
+    offset = np.random.default_rng(seed % 2**64).random()
+    kept = order[np.diff(np.floor(np.cumsum(chance[order]) + offset), prepend=0) > 0]
     return kept, chance[kept]
 
 
@@ -68,7 +75,7 @@ class Models(NamedTuple):
     scores: np.ndarray
 
     def split(
-        self, number: int, products: np.ndarray, pulls: np.ndarray, prior: float, shape: float, room: int
+        self, number: int, products: np.ndarray, pulls: np.ndarray, prior: float, shape: float, room: int, seed: int
     ) -> Models:
         """Decide a control both ways, given its ``products`` with all controls and its ``pulls`` on the figures."""
         known = np.einsum("mij,mj->mi", self.root, products[self.cell[:, None], self.members])
@@ -78,7 +85,8 @@ class Models(NamedTuple):
         log_mass = np.append(self.log_mass + np.log1p(-prior), self.log_mass + in_use)
         figures = np.vstack([self.figures, self.figures - score[:, :1] * score])
 
-        kept, chance = _thin(_probabilities(log_mass, figures[:, 0], shape), np.tile(self.cell, 2), figures[:, 1], room)
+        weights = sum(_probabilities(log_mass, figures[:, 0], part * shape) for part in _FIT_COUNTS)
+        kept, chance = _thin(weights, np.tile(self.cell, 2), figures[:, 1], room, seed)
         used, parent = np.divmod(kept, len(self.cell))
         members, root, scores = (part[parent] for part in self[-3:])
         rows = np.flatnonzero(used)
@@ -134,9 +142,9 @@ class Posterior:
             series = np.vstack([self._series, filled])
             products = solved @ series[:, : self._early].T
             pulls = np.stack([products[..., 0], self._outlook[-1] @ states - filled[:, self._early :].sum(axis=1)], 2)
-            models = self._models
+            models, terms = self._models, (self._prior, self._shape, self._room)
             for at, number in enumerate(range(len(self._series), len(series))):
-                models = models.split(number, products[:, at], pulls[:, at], self._prior, self._shape, self._room)
+                models = models.split(number, products[:, at], pulls[:, at], *terms, int(apps[first + at]))
 
             in_use = np.union1d(0, models.members)
             self._models = models._replace(members=np.searchsorted(in_use, models.members))

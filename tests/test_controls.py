@@ -162,6 +162,10 @@ def test_a_weakly_correlated_control_is_found_among_decoys_in_blocks_of_any_size
     inclusion, effects = control_inclusion(studies).toPandas(), structural_effects(studies).toArrow()
     assert len(inclusion) == 288 and inclusion.inclusion.notna().all()
     assert inclusion.query("request_id == 0 and inclusion > 0.9").app_id.tolist() == [200]
+    finer = by_key(structural_effects(studies, Structural(models=32_000)), "request_id")
+    for row in effects.to_pylist():
+        low, high = finer[row["request_id"]].predicted_lower, finer[row["request_id"]].predicted_upper
+        assert (row["predicted_lower"], row["predicted_upper"]) == approx((low, high), abs=0.03 * (high - low))
     with settings(spark, {"spark.liftlab.controlsPerTask": "70"}):
         assert_same_table(structural_effects(studies), effects)
 
