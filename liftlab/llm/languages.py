@@ -20,6 +20,7 @@ from liftlab.functions.expressions import named
 from liftlab.llm.documents import KEY, TEXT, keyed, without
 from liftlab.llm.kernels.lattice import LEAST_PROBABILITY, Lattice, Trie, distinct_words
 from liftlab.llm.tasks import PerWorker, read_ranks, sliced, text_slices
+from liftlab.llm.workspace import stored
 from liftlab.operators.skew import spread
 from liftlab.scratch import checkpoint
 
@@ -161,4 +162,5 @@ def in_known_languages(docs: DataFrame, model: LanguageModel, least_score: float
     if not model.languages:
         return docs.where(rf"{TEXT} RLIKE '\\p{{L}}'")
     predictions = _predictions(docs, model)
-    return without(docs, predictions.where((predictions.lang_pred == UNDETERMINED) | (predictions.score < least_score)))
+    rejected = predictions.where((predictions.lang_pred == UNDETERMINED) | (predictions.score < least_score))
+    return without(docs, stored(rejected))

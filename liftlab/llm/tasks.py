@@ -28,6 +28,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int, column: str = "tex
     """Every batch, :func:`sliced` by one of its columns."""
     for batch in batches:
         yield from sliced(batch, batch[column], size)
+    # The worker lives on, and Arrow would hold on to the most that any task has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -13,8 +13,12 @@ from liftlab.sources.files import Location, OwnFolder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a table is written nothing reads the shuffle behind it, but Spark would keep that until a garbage collection.
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Once a table is written nothing reads the shuffle behind it, but Spark would keep that until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python steps work on a few megabytes at a time, so larger batches would only take up memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _setting_lock = Lock()
 
 
@@ -24,22 +28,23 @@ def new_folder(spark: SparkSession, prefix: str) -> OwnFolder:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Only the writer that turned the setting on turns it off, so writers in several threads leave it as it was."""
+def _tuned_for_writing(spark: SparkSession) -> Iterator[None]:
+    """A writer puts back only the settings that it changed, so writers in several threads leave them as they were."""
     with _setting_lock:
-        was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
-        spark.conf.set(_FREE_SHUFFLES, "true")
+        changed = {name: before for name, value in _WHILE_WRITING.items() if (before := spark.conf.get(name)) != value}
+        for name in changed:
+            spark.conf.set(name, _WHILE_WRITING[name])
     try:
         yield
     finally:
-        if was_off:
-            with _setting_lock:
-                spark.conf.set(_FREE_SHUFFLES, "false")
+        with _setting_lock:
+            for name, before in changed.items():
+                spark.conf.set(name, before)
 
 
 def written(rows: DataFrame, path: Location) -> DataFrame:
     """Write the rows to a ``path`` that does not exist yet, and read them from there."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _tuned_for_writing(rows.sparkSession):
         rows.write.parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
