@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from liftlab.functions.expressions import exprs, literal, named, over, struct
 from liftlab.llm.documents import TEXT
 from liftlab.llm.tasks import PerWorker, read_ranks, sliced
-from liftlab.operators.skew import spread
+from liftlab.operators.skew import join_lookup
 
 # How the byte-level vocabularies split a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +90,8 @@ def _turns(chosen: DataFrame, rejected: DataFrame, form: ChatFormat) -> DataFram
 
 def _forks(turns: DataFrame, form: ChatFormat) -> DataFrame:
     """For each part, its conversation's ``status`` and ``fork``, the first turn in which the sides differ."""
-    digests = named(trained=f"role = {literal(form.trained_role)}", digest="sha2(concat(sha2(role, 256), text), 256)")
+    digest = "unhex(sha2(concat(sha2(role, 256), text), 256))"
+    digests = named(trained=f"role = {literal(form.trained_role)}", digest=digest)
     messages = turns.groupBy("place", "turn", *digests).agg(*named(sides="bit_or(side)"))
     last_answers = {side: f"max(turn) FILTER (WHERE trained AND (sides & {bit}) > 0)" for side, bit in _SIDES.items()}
     differs = f"sides != {sum(_SIDES.values())}"
@@ -137,10 +138,11 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, form: ChatFormat
     columns are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, rejected, form)
+    in_prompt = "coalesce(turn < fork, true)"
+    sections = {"prompt": in_prompt, **{side: f"NOT {in_prompt} AND side = {bit}" for side, bit in _SIDES.items()}}
     said = "collect_set(struct(turn, role, text))"
-    lists = {side: f"sort_array({said} FILTER (WHERE side = {bit}))" for side, bit in _SIDES.items()}
-    parts = spread(turns, "place").groupBy("place").agg(*named(**lists)).join(_forks(turns, form), "place")
-    sections = {f"{side}_turns": f"filter({side}, one -> one.turn >= fork)" for side in _SIDES}
-    prompt = "filter(chosen, one -> fork IS NULL OR one.turn < fork)"
-    pairs = parts.select("place.*", "status", "fork", *named(prompt_turns=prompt, **sections))
+    lists = {f"{name}_turns": f"sort_array({said} FILTER (WHERE {belongs}))" for name, belongs in sections.items()}
+    forked = join_lookup(turns, _forks(turns, form), ["place"]).where(f"side = {_SIDES['chosen']} OR NOT {in_prompt}")
+    parts = forked.groupBy("place", "status", "fork").agg(*named(**lists))
+    pairs = parts.select("place.*", "status", "fork", *lists)
     return _with_ids(pairs.withColumns(exprs(**{name: form.rendered(f"{name}_turns") for name in _SECTIONS})), form)
