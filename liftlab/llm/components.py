@@ -1,42 +1,57 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Each step is an aggregation and a join, the links never grow in number, and a chain needs logarithmically many steps.
+The links of a large component gather on a few nodes, so the joins are salted once a node has too many for one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import named, one_row_each
+from liftlab.operators.skew import salted_join
 from liftlab.scratch import checkpoint
+from liftlab.settings import ROWS_PER_TASK
+
+_Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
+
+def _plain_join(links: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return links.join(lookup, keys, how)
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(*named(lowest="min(parent)"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: _Join) -> DataFrame:
     """Move every link from its parent on to that parent's lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select("node", *named(parent="coalesce(lowest, parent)"))
+    return join(links, above, ["parent"], "left").select("node", *named(parent="coalesce(lowest, parent)"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: _Join) -> DataFrame:
     """Hang every node, and all its other parents, on its lowest parent."""
     moved = named(node="if(parent = lowest, node, parent)", parent="lowest")
-    return links.join(_lowest_parents(links), "node").select(*moved).distinct()
+    return join(links, _lowest_parents(links), ["node"], "inner").select(*moved).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node has two parents, or a parent and a child."""
+def _shape(links: DataFrame) -> tuple[bool, int]:
+    """Whether no node has two parents, or a parent and a child; and the most links that meet at one node."""
     ends = links.select(one_row_each([{"end": "node", "below": "true"}, {"end": "parent", "below": "false"}]))
-    ties = ends.groupBy("end").agg(*named(ties="count_if(below) + int(bool_or(NOT below))"))
-    return ties.where("ties > 1").isEmpty()
+    nodes = ends.groupBy("end").agg(*named(ties="count_if(below) + int(bool_or(NOT below))", degree="count(*)"))
+    [(are_stars, degree)] = nodes.selectExpr("count_if(ties > 1) = 0", "coalesce(max(degree), 0)").collect()
+    return are_stars, degree
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``a`` and ``b``: each ``node`` but the smallest of its component, and that one as ``root``."""
     links = checkpoint(edges.where("a != b").select(*named(node="greatest(a, b)", parent="least(a, b)")).distinct())
-    while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
-    return links.withColumnRenamed("parent", "root")
+    while True:
+        are_stars, degree = _shape(links)
+        if are_stars:
+            return links.withColumnRenamed("parent", "root")
+        join = salted_join if degree > ROWS_PER_TASK.of(links.sparkSession) else _plain_join
+        links = checkpoint(_small_star(_large_star(links, join), join))

@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from liftlab.llm.components import connected_components
 from liftlab.llm.kernels.pivots import choose_pivots, survivors
 from liftlab.llm.simhash import SimHash, bucket_masks, near_duplicate_groups, near_links, without_near_duplicates
 from tests.llm.support import ODD_ROWS, ascii_lower, bag, corpus, prose, sample_rows, texts_of
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE, plans_of_checkpoints_and_writes, settings
 
 ROWS = [(n, f"{prose(300, n % 5)} {prose(n % 4, n)}") for n in range(60)] + [(70, "One"), (71, "oNE\n")] + ODD_ROWS
 
@@ -79,6 +80,13 @@ def test_a_long_shuffled_path_is_one_component(spark):
     assert bag(connected_components(edges)) == bag((node, 0) for node in range(1, 500))
 
 
+def test_the_links_of_a_hub_are_dealt_over_tasks(spark):
+    edges = spark.range(400).selectExpr("200L AS a", "id AS b")
+    with settings(spark, AS_IF_HUGE), plans_of_checkpoints_and_writes() as plans:
+        assert bag(connected_components(edges)) == bag((node, 0) for node in range(1, 400))
+    assert set(re.findall(r"hashpartitioning\((\w+)#\w+, salt#", "".join(plans))) == {"node", "parent"}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(900, "original")
     rows = [(5, text), (5, text), (6, f"{text} more"), (None, text), (None, "alone"), (8, None), (9, ""), (5, "other")]
