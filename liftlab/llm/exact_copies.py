@@ -89,7 +89,7 @@ def _chained(entries: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
     # One text for each link of an overflow page is compared with those of the key's other pages.
     heads = links.where("text IS NOT NULL")
     totals = heads.groupBy("key", "text").agg(*named(last_id="max(keep_id)", total="sum(group_size)"))
-    across = heads.join(totals, ["key", "text"]).select(*_LINK, "last_id", "total")
+    across = salted_join(heads, totals, ["key", "text"]).select(*_LINK, "last_id", "total")
     joined = links.drop("text").join(across, _LINK, "left")
     merged = exprs(keep_id="coalesce(last_id, keep_id)", group_size="coalesce(total, group_size)")
     return joined.withColumns(merged).drop("last_id", "total")
@@ -148,5 +148,5 @@ def look_up(docs: DataFrame, indexed: DataFrame, folder: str, shape: IndexShape
         with_texts(requests, rows).withColumns(exprs(text=f"binary({ascii_lower('text')})"))
         for requests, rows in ((rivals, docs), (rivals.select("link.*", "link").distinct(), indexed))
     )
-    equal = ours.join(theirs, ["link", "text"], "semi").select(*KEY, "keep_id").distinct()
+    equal = salted_join(checkpoint(ours), theirs, ["link", "text"], "semi").select(*KEY, "keep_id").distinct()
     return entries.join(equal, KEY, "left").select("doc_id", "keep_id")

@@ -1,6 +1,7 @@
 """Exact deduplication against a dictionary of texts, and the structure of its index."""
 
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from liftlab.llm import jobs, jobs_sql
 from liftlab.llm.exact_copies import IndexShape, build_index, copy_groups, look_up, without_copies
 from tests.llm.support import ODD_ROWS, ascii_lower, bag, corpus, prose, run_sql, texts_of
-from tests.support import AS_IF_HUGE, assert_same_table, settings
+from tests.support import AS_IF_HUGE, assert_same_table, plans_of_checkpoints_and_writes, settings
 
 # A third of these rows are one text, in two spellings.
 ROWS = [(n, prose(3, n % 170) if n % 3 else "Hot Text" if n % 2 else "hot tEXT") for n in range(600)] + ODD_ROWS
@@ -48,6 +49,15 @@ def test_only_overfull_buckets_split_and_a_hot_key_is_dealt_over_pages(spark, tm
     assert entries.groupby(["bucket", "page"]).size().max() < 2 * shape.page_rows
 
 
+def test_the_overflow_pages_of_a_hot_text_are_compared_in_several_tasks(spark, tmp_path):
+    shape, docs = IndexShape(page_rows=4), corpus(spark, ROWS)
+    with settings(spark, AS_IF_HUGE), plans_of_checkpoints_and_writes() as plans:
+        assert bag(copy_groups(docs, str(tmp_path), shape)) == bag(directly(ROWS))
+        found = look_up(corpus(spark, [(n, "HOT text") for n in range(50)]), docs, str(tmp_path), shape)
+        assert bag(found) == bag((n, 597) for n in range(50))
+    assert re.search(r"hashpartitioning\(key#\w+, text#\w+, salt#", "".join(plans))
+
+
 def test_new_documents_are_looked_up_in_a_stored_index(spark, tmp_path):
     shape, indexed = IndexShape(key_bits=5, bucket_keys=4), corpus(spark, ROWS)
     build_index(indexed, str(tmp_path), shape)
