@@ -4,7 +4,7 @@ The turns on which the two sides agree, up to the first on which they do not, ar
 What follows on each side is its completion, with a mask that is 1 only on what the assistant says.
 
 The fork is found by aggregating digests of the turns, so the texts are shuffled once. A conversation is gathered in
-parts of a bounded number of turns, so even an endless one fills no task.
+parts of a bounded number of turns, so even an endless one fills no task, nor one whose rows all share a turn number.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from liftlab.functions.expressions import exprs, literal, named, over, struct
 from liftlab.llm.documents import TEXT
 from liftlab.llm.tasks import PerWorker, read_ranks, sliced
 from liftlab.operators.skew import join_lookup
+from liftlab.scratch import checkpoint
 
 # How the byte-level vocabularies split a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,18 +90,34 @@ def _turns(chosen: DataFrame, rejected: DataFrame, form: ChatFormat) -> DataFram
 
 
 def _forks(turns: DataFrame, form: ChatFormat) -> DataFrame:
-    """For each part, its conversation's ``status`` and ``fork``, the first turn in which the sides differ."""
+    """Each part's count of ``messages``, its conversation's ``status``, and ``fork``, the first turn to differ."""
     digest = "unhex(sha2(concat(sha2(role, 256), text), 256))"
     digests = named(trained=f"role = {literal(form.trained_role)}", digest=digest)
     messages = turns.groupBy("place", "turn", *digests).agg(*named(sides="bit_or(side)"))
     last_answers = {side: f"max(turn) FILTER (WHERE trained AND (sides & {bit}) > 0)" for side, bit in _SIDES.items()}
     differs = f"sides != {sum(_SIDES.values())}"
-    parts = messages.groupBy("place").agg(*named(fork=f"min(turn) FILTER (WHERE {differs})", **last_answers))
+    figures = named(messages="count(*)", fork=f"min(turn) FILTER (WHERE {differs})", **last_answers)
+    parts = messages.groupBy("place").agg(*figures)
 
     whole = over(["place.conv_id"])
     answered = " AND ".join(f"max({side}) {whole} >= min(fork) {whole}" for side in _SIDES)
     status = f"CASE WHEN min(fork) {whole} IS NULL THEN 'identical' WHEN {answered} THEN 'ok' ELSE 'no_answer' END"
-    return parts.select("place", *named(status=status, fork=f"min(fork) {whole}"))
+    return checkpoint(parts.select("place", "messages", *named(status=status, fork=f"min(fork) {whole}")))
+
+
+def _in_pieces(turns: DataFrame, parts: DataFrame, form: ChatFormat) -> DataFrame:
+    """Join the turns to their parts, and give each a ``piece``, which is 0 unless its part has too many messages.
+
+    Pieces follow the order of the turn numbers, and a hash deals out the rows that share one.
+    """
+    turns, room = join_lookup(turns, parts, ["place"]), len(_SIDES) * form.part_turns
+    crowded = f"messages > {room}"
+    if parts.where(crowded).isEmpty():
+        return turns.withColumns(exprs(piece="0L"))
+    numbers = turns.where(crowded).groupBy("place", "turn").agg(*named(tied="count(DISTINCT xxhash64(role, text))"))
+    numbers = numbers.withColumns(exprs(before=f"sum(tied) {over(['place'], 'turn')} - tied"))
+    piece = f"coalesce((before + pmod(xxhash64(role, text), tied)) DIV {room}, 0)"
+    return join_lookup(turns, numbers, ["place", "turn"], "left").withColumns(exprs(piece=piece))
 
 
 def _with_ids(pairs: DataFrame, form: ChatFormat) -> DataFrame:
@@ -129,20 +146,21 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, form: ChatFormat
 
     A row has ``conv_id``, ``part``, ``status``, ``fork``, the texts ``prompt``, ``chosen`` and ``rejected``, their
     ``_ids``, and the completions' ``_mask``. A conversation whose turn numbers reach ``form.part_turns`` goes on in
-    further parts, each column continuing that of the part before.
+    further parts, each column continuing that of the part before. ``piece`` is 0, unless rows share numbers so often
+    that a part has over two messages for each number: it then goes on in further pieces in the same way.
 
     ``status`` is ``ok``; ``identical`` if the sides tie in every turn, when all is prompt; or ``no_answer`` if the
     assistant says nothing after the fork on one side, as when that side is missing. Texts are never shortened, and a
     null one is empty. A null role is ``unknown``, a null turn is number -1, and rows with a null ``conv_id`` are one
-    conversation. A repeated row counts once, and different rows with one number are ordered by role and text. Other
-    columns are ignored, and empty tables give no rows.
+    conversation. A repeated row counts once, and different rows with one number are ordered by piece, role and text.
+    Other columns are ignored, and empty tables give no rows.
     """
     turns = _turns(chosen, rejected, form)
     in_prompt = "coalesce(turn < fork, true)"
     sections = {"prompt": in_prompt, **{side: f"NOT {in_prompt} AND side = {bit}" for side, bit in _SIDES.items()}}
     said = "collect_set(struct(turn, role, text))"
     lists = {f"{name}_turns": f"sort_array({said} FILTER (WHERE {belongs}))" for name, belongs in sections.items()}
-    forked = join_lookup(turns, _forks(turns, form), ["place"]).where(f"side = {_SIDES['chosen']} OR NOT {in_prompt}")
-    parts = forked.groupBy("place", "status", "fork").agg(*named(**lists))
-    pairs = parts.select("place.*", "status", "fork", *lists)
-    return _with_ids(pairs.withColumns(exprs(**{name: form.rendered(f"{name}_turns") for name in _SECTIONS})), form)
+    forked = _in_pieces(turns, _forks(turns, form), form).where(f"side = {_SIDES['chosen']} OR NOT {in_prompt}")
+    pieces = forked.groupBy("place", "piece", "status", "fork").agg(*named(**lists))
+    texts = named(**{name: form.rendered(f"{name}_turns") for name in _SECTIONS})
+    return _with_ids(pieces.select("place.*", "status", "fork", *lists, *texts, "piece"), form)

@@ -1,10 +1,12 @@
 """Preference pairs, worked by hand and decoded again. All chat turns are made up for the tests."""
 
+import re
+
 import pytest
 
 from liftlab.llm.preferences import ChatFormat, TurnEncoder, format_preferences
 from liftlab.llm.tasks import read_ranks
-from tests.support import by_key
+from tests.support import AS_IF_HUGE, by_key, settings
 
 GREETING = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "2 + 2?")]
 
@@ -67,5 +69,19 @@ def test_an_endless_conversation_goes_on_in_parts(spark):
     assert whole == [rendered(turns[:41]), rendered(turns[41:]), rendered(other[41:])]
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["broadcast", "salted"])
+def test_very_many_rows_with_one_turn_number_go_on_in_pieces(spark, limits):
+    tied = [(1, 1, "user", f"note {number}") for number in range(600)] * 2
+    sides = (side(spark, dict.fromkeys((1, 2), [*GREETING, ("assistant", answer)]), tied) for answer in "45")
+    with settings(spark, limits):
+        *rows, plain = format_preferences(*sides, ChatFormat(part_turns=16)).orderBy("conv_id", "piece").collect()
+    assert (plain.conv_id, plain.piece, plain.prompt) == (2, 0, rendered(GREETING))
+    assert {row[:4] for row in rows} == {(1, 0, "ok", 4)} and max(row.prompt.count("note") for row in rows) < 64
+    prompt, *answers = ("".join(row[name] for row in rows) for name in ("prompt", "chosen", "rejected"))
+    note = r"<\|im_start\|>user\nnote (\d+)<\|im_end\|>\n"
+    assert sorted(map(int, re.findall(note, prompt))) == list(range(600))
+    assert [re.sub(note, "", prompt), *answers] == [plain.prompt, plain.chosen, plain.rejected]
+
+
 def test_empty_tables(spark):
     assert format_preferences(side(spark, {}), side(spark, {})).isEmpty()
