@@ -197,6 +197,14 @@ def test_a_sample_larger_than_a_group_is_refused(spark):
         sample_users(values, [1, 3], 1)
 
 
+def test_a_seed_that_shortlists_too_few_users_is_refused(spark):
+    users = spark.range(2000).selectExpr("id AS user_id", "1 AS exp_group")
+    unlucky = users.where("xxhash64(user_id, exp_group, 7) > 0")
+    assert sample_users(unlucky, [1], 10, seed=8).count() == 10
+    with pytest.raises(ArithmeticError, match="seed 7 shortlists fewer than 10"):
+        sample_users(unlucky, [1], 10, seed=7)
+
+
 @pytest.mark.parametrize("limits", [{}, IN_BLOCKS_OF_THREE], ids=["whole", "in blocks"])
 def test_bootstrap(spark, data, users, limits):
     with settings(spark, limits):
