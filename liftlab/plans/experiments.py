@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators.experiments import exposure, outcomes, readout, register
+from liftlab.operators.experiments import exposure, heterogeneity, outcomes, readout, register
 from liftlab.operators.experiments.resampling import Resampling
 from liftlab.plans.output import output_folder
 from liftlab.scratch import checkpoint
@@ -71,6 +73,21 @@ def experiment_pooled_ctr(spark: SparkSession, data: str) -> DataFrame:
     return outcomes.pooled_ctr_tests(experiment_user_metrics(spark, data))
 
 
+def experiment_segment_effects(
+    spark: SparkSession, data: str, attributes: Sequence[str] = ("platform", "channel"), alpha: float = 0.05
+) -> DataFrame:
+    """Test each experiment's click-through rate within every segment, to find a loss that an overall win hides."""
+    profiles = read_table(spark, data, "feed_users")
+    return heterogeneity.segment_effects(experiment_user_metrics(spark, data), profiles, attributes, alpha)
+
+
+def experiment_novelty_check(spark: SparkSession, data: str, early_days: int = 3, alpha: float = 0.05) -> DataFrame:
+    """Compare each experiment's effect in its users' first days with the later one, to tell a lift from curiosity."""
+    experiments, assignments = _register(spark, data)
+    days = exposure.member_days(read_events(spark, data), experiments, register.enrolments(experiments, assignments))
+    return heterogeneity.novelty_checks(days, early_days, alpha)
+
+
 def experiment_daily_progress(spark: SparkSession, data: str) -> DataFrame:
     """Show how each experiment's test of the click-through rate stood at the end of each of its days."""
     experiments, assignments = _register(spark, data)

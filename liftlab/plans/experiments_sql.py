@@ -90,6 +90,52 @@ SELECT experiment_id, coalesce(n_control, 0) AS n_control, coalesce(n_test, 0) A
 FROM {welch_tests(_POOLED_ARMS, "test", "control")}
 """
 
+_SEGMENTS = f"""
+SELECT experiment_id, attribute, coalesce(value, 'unknown') AS segment, {moments("ctr", **_ARMS)}
+FROM (
+    SELECT experiment_id, arm, ctr, unnest(['platform', 'channel']) AS attribute, unnest([platform, channel]) AS value
+    FROM ({EXPERIMENT_USER_METRICS}) LEFT JOIN feed_users USING (user_id)
+    WHERE views > 0
+)
+GROUP BY ALL
+"""
+
+EXPERIMENT_SEGMENT_EFFECTS = f"""
+WITH ranked AS (
+    SELECT *, count(p_value) OVER (PARTITION BY experiment_id) AS tests,
+        row_number() OVER (PARTITION BY experiment_id ORDER BY p_value NULLS LAST) AS place
+    FROM {welch_tests(_SEGMENTS, "test", "control")}
+),
+stepped AS (
+    SELECT *, max((tests - place + 1) * p_value) OVER (PARTITION BY experiment_id ORDER BY place) AS bound FROM ranked
+)
+SELECT experiment_id, attribute, segment, n_control, n_test, mean_control, mean_test,
+    100 * (mean_test / nullif(mean_control, 0) - 1) AS lift_pct, t, df, p_value,
+    CASE WHEN place <= tests THEN least(bound, 1) END AS p_adjusted, coalesce(p_adjusted <= 0.05, false) AS significant
+FROM stepped
+"""
+
+_CHANGES = f"""
+WITH rates AS (
+    SELECT experiment_id, arm, user_id, day - greatest(CAST(assigned_at AS DATE), first_day) < 3 AS is_early,
+        {LIKES_VIEWS_AND_CTR}
+    FROM ({_COUNTED_ACTIONS})
+    GROUP BY ALL
+)
+SELECT experiment_id, {moments("round(late.ctr - early.ctr, 12)", **_ARMS)},
+    avg(early.ctr) FILTER (arm = 'test') - avg(early.ctr) FILTER (arm = 'control') AS early_effect,
+    avg(late.ctr) FILTER (arm = 'test') - avg(late.ctr) FILTER (arm = 'control') AS late_effect
+FROM rates early JOIN rates late USING (experiment_id, arm, user_id)
+WHERE early.is_early AND NOT late.is_early AND early.views > 0 AND late.views > 0
+GROUP BY ALL
+"""
+
+EXPERIMENT_NOVELTY_CHECK = f"""
+SELECT experiment_id, n_control, n_test, early_effect, late_effect, t, df, p_value,
+    coalesce(p_value <= 0.05 AND (late_effect - early_effect) * early_effect < 0, false) AS fades
+FROM {welch_tests(_CHANGES, "test", "control")}
+"""
+
 _STANDINGS = f"""
 WITH counted AS ({_COUNTED_ACTIONS}),
 rates AS (

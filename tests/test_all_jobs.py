@@ -58,6 +58,8 @@ STATEMENTS = {
     experiments.experiment_user_metrics: experiments_sql.EXPERIMENT_USER_METRICS,
     experiments.experiment_scorecard: experiments_sql.EXPERIMENT_SCORECARD,
     experiments.experiment_pooled_ctr: experiments_sql.EXPERIMENT_POOLED_CTR,
+    experiments.experiment_segment_effects: experiments_sql.EXPERIMENT_SEGMENT_EFFECTS,
+    experiments.experiment_novelty_check: experiments_sql.EXPERIMENT_NOVELTY_CHECK,
     experiments.experiment_daily_progress: experiments_sql.EXPERIMENT_DAILY_PROGRESS,
     experiments.experiment_sequential_test: experiments_sql.EXPERIMENT_SEQUENTIAL_TEST,
     experiments.experiment_detectable_lift: experiments_sql.EXPERIMENT_DETECTABLE_LIFT,

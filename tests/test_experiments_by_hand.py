@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pytest import approx
 
+from liftlab.operators.experiments.heterogeneity import with_holm_correction
 from liftlab.operators.experiments.outcomes import sequential_tests
 from liftlab.operators.experiments.resampling import Resampling
 from liftlab.plans import experiments, splits
@@ -87,6 +88,50 @@ def test_pooled_rates_are_those_of_the_user_metrics(spark, sample_data):
         assert not views or found[experiment][f"ctr_{arm}"] == approx(likes / views)
 
 
+def test_holm_steps_down_within_a_family_and_treats_ties_alike(spark):
+    expected = [(1, 0.01, 0.05), (1, 0.02, 0.08), (1, 0.02, 0.08), (1, 0.03, 0.08), (1, 0.5, 0.5), (1, None, None)]
+    expected += [(2, 0.6, 1.0), (2, 0.7, 1.0), (3, None, None)]
+    tests = spark.createDataFrame([row[:2] for row in expected], "family int, p_value double")
+    assert_rows(with_holm_correction(tests, ["family"]), expected)
+
+
+def test_a_loss_on_one_platform_shows_beside_a_win_on_another(spark, tmp_path):
+    likes = {"phone": (1, 2, 19, 20), "tablet": (10, 11, 6, 7), None: (5,)}
+    arms = ["control", "control", "test", "test"]
+    users = list(enumerate((platform, *told) for platform, counts in likes.items() for told in zip(arms, counts)))
+    folder = data_folder(
+        tmp_path,
+        experiments=[(1, "2024-01-10")],
+        assignments=[(1, user, arm, MORNING) for user, (_, arm, _) in users] + [(1, 99, "test", MORNING)],
+        feed_users=[(user, platform) for user, (platform, _, _) in users if platform],
+        feed_actions=[row for user, (_, _, count) in users for row in acts(user, NOON, views=20, likes=count)],
+    )
+    # Doubling both p-values would hide the loss. Holm's method doubles only the smaller one.
+    win, loss = 18 * math.sqrt(2), -4 * math.sqrt(2)
+    expected = [
+        ("phone", 2, 2, 0.075, 0.975, 1200, win, 2, two_degree_tail(win), 2 * two_degree_tail(win), True),
+        ("tablet", 2, 2, 0.525, 0.325, -800 / 21, loss, 2, two_degree_tail(loss), two_degree_tail(loss), True),
+        ("unknown", 1, 0, 0.25, *[None] * 6, False),
+    ]
+    found = experiments.experiment_segment_effects(spark, folder, ["platform"])
+    assert_rows(found, [(1, "platform", *row) for row in expected])
+
+
+def test_an_effect_fades_from_each_members_own_first_day(spark, tmp_path):
+    # User 1 is assigned before the run, user 4 five days into it, and user 5 never comes back.
+    arms = [(1, "control", "2024-01-01"), (2, "control", MORNING), (3, "test", NOON), (4, "test", "2024-01-15 23:00")]
+    visits = [(1, "12 23:59", 2), (1, "13", 1), (2, "10", 2), (2, "20", 3), (3, "11", 10), (3, "13", 1)]
+    visits += [(4, "14", 0), (4, "17", 10), (4, "18", 3), (5, "10", 0)]
+    folder = data_folder(
+        tmp_path,
+        experiments=[(1, "2024-01-10"), (2, "2024-01-10")],
+        assignments=[(1, *told) for told in (*arms, (5, "test", MORNING))],
+        feed_actions=[row for user, day, likes in visits for row in acts(user, f"2024-01-{day}", 10, likes)],
+    )
+    found, t = experiments.experiment_novelty_check(spark, folder), -4 * math.sqrt(2)
+    assert_rows(found, [(1, 2, 2, 0.8, 0, t, 2, two_degree_tail(t), True)])
+
+
 def test_daily_progress(spark, run):
     first = (1, date(2024, 1, 10), 2, 1, 0.25, 0.75, None, None, None)
     second = (1, date(2024, 1, 11), 2, 2, 0.375, 0.625, math.sqrt(2), 2, two_degree_tail(math.sqrt(2)))
