@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from liftlab.functions.expressions import exprs, literal, named, over, struct
 from liftlab.llm.documents import TEXT
 from liftlab.llm.tasks import PerWorker, read_ranks, sliced
+from liftlab.llm.workspace import workspace
 from liftlab.operators.skew import join_lookup
 from liftlab.scratch import checkpoint
 
@@ -102,7 +103,10 @@ def _forks(turns: DataFrame, form: ChatFormat) -> DataFrame:
     whole = over(["place.conv_id"])
     answered = " AND ".join(f"max({side}) {whole} >= min(fork) {whole}" for side in _SIDES)
     status = f"CASE WHEN min(fork) {whole} IS NULL THEN 'identical' WHEN {answered} THEN 'ok' ELSE 'no_answer' END"
-    return checkpoint(parts.select("place", "messages", *named(status=status, fork=f"min(fork) {whole}")))
+    forks = parts.select("place", "messages", *named(status=status, fork=f"min(fork) {whole}"))
+    # Writing a table frees the shuffle of the digests before that of the texts begins.
+    with workspace(turns.sparkSession) as store:
+        return checkpoint(store(forks))
 
 
 def _in_pieces(turns: DataFrame, parts: DataFrame, form: ChatFormat) -> DataFrame:
