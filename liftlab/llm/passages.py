@@ -3,18 +3,20 @@
 Tokens are word shingles. For each min-hash function, a Cartesian tree groups all of a text's passages into a few
 compact windows. An interval join of the windows of several functions gives runs of passages that share a *signature*,
 and runs with equal signatures are candidates. A run is verified, by the Jaccard similarity of the shingles, against
-the earliest run with its signature and not against all of them, so a passage that a third of the corpus quotes costs
-one comparison per quotation.
+the earliest run with its signature first, so a passage that a third of the corpus quotes costs one comparison per
+quotation.
 
 That earliest run may have the signature by chance. So every passage that its partner does not hold word for word is
 matched once more, by a hash of all its words, with the other such passages. Hence a verbatim repeat is always found.
-A near repeat is found if it shares a signature with its source, and no earlier stranger has taken that signature.
+A run that is still not removed goes on to the other earlier holders of its signature, until it is matched or none is
+left. Hence a near repeat that shares a signature with its source is found, whoever held that signature before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,21 +26,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, struct
+from liftlab.llm import overlaps
 from liftlab.llm.collisions import colliding
 from liftlab.llm.documents import KEY, NO_ID, keyed, with_popular_texts
 from liftlab.llm.kernels.arrays import mixed, sliding
-from liftlab.llm.kernels.compact_windows import occurs_in, shared_signatures, similar_passages
+from liftlab.llm.kernels.compact_windows import least_shared, occurs_in, shared_signatures, similar_passages
 from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.spans import EARLIER_ROWS, SPANS_OR_NONE, merged_spans, outside_spans, rewritten
 from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, stored, workspace
-from liftlab.operators.skew import spread
+from liftlab.operators.skew import narrowed_by_bitmap, spread
 
 _SLICE_BYTES = 1 << 20
-_RUN = [*KEY, "start", "end"]
+_RUN = overlaps.RUN
 _SOURCE = [f"source_{column}" for column in _RUN]
 _PAIR = [*_RUN, *_SOURCE]
 _ELSEWHERE = "(doc != source_doc OR variant != source_variant)"
+_SOURCE_FIELDS = {name: f"source.{column}" for name, column in zip(_SOURCE, _RUN)}
+_EXPOSED = "exists(spans, span -> span.start <= start AND end <= span.end) IS NOT TRUE"
+# An unmatched run meets so many holders of each probe, and that many times more in each further pass, until it met all.
+_LOTS = 32
 _KEPT = f"array_join({outside_spans('binary(text)')}, '')"
 
 
@@ -83,27 +90,28 @@ def _signed_runs(docs: DataFrame, method: Passages) -> DataFrame:
     return texts.mapInArrow(sign, "doc long, variant long, start int, end int, signature long")
 
 
-def _candidates(runs: DataFrame, store: Store) -> DataFrame:
-    """Pair every run with the earliest one of its signature, and merge the pairs that overlap in both documents."""
+def _later_runs(runs: DataFrame, store: Store) -> DataFrame:
+    """Pair every run with the earliest one of its ``signature``, which has that many ``holders``."""
     with workspace(runs.sparkSession) as briefly:
         runs = colliding(runs, "signature", briefly)
-        groups = runs.groupBy("signature").agg(*named(source=f"min({struct(*_RUN)})", runs="count(*)"))
-        earliest = briefly(groups.where("runs > 1").drop("runs"))
+        groups = runs.groupBy("signature").agg(*named(source=f"min({struct(*_RUN)})", holders="count(*)"))
+        earliest = briefly(groups.where("holders > 1"))
         later = runs.join(earliest, "signature").where(f"source != {struct(*_RUN)}")
-        pairs = later.select(*_RUN, *named(**{name: f"source.{column}" for name, column in zip(_SOURCE, _RUN)}))
-
-        documents, order = [*KEY, *_SOURCE[:2]], "start, end, source_start, source_end"
-        along = over(documents, order)
-        continues = (
-            f"start <= max(end) {over(documents, order, EARLIER_ROWS)}"
-            f" AND source_start <= lag(source_end) {along} AND source_end >= lag(source_start) {along}"
-        )
-        islands = pairs.withColumns(exprs(opens=f"({continues}) IS NOT TRUE"))
-        islands = islands.withColumns(exprs(island=f"count_if(opens) {along}")).groupBy(*documents, "island")
-        bounds = named(
-            start="min(start)", end="max(end)", source_start="min(source_start)", source_end="max(source_end)"
-        )
-        return store(islands.agg(*bounds).select(*_PAIR))
+        return store(later.select(*_RUN, *named(**_SOURCE_FIELDS), "signature", "holders"))
+
+
+def _merged(pairs: DataFrame) -> DataFrame:
+    """Merge the pairs that overlap in both documents."""
+    documents, order = [*KEY, *_SOURCE[:2]], "start, end, source_start, source_end"
+    along = over(documents, order)
+    continues = (
+        f"start <= max(end) {over(documents, order, EARLIER_ROWS)}"
+        f" AND source_start <= lag(source_end) {along} AND source_end >= lag(source_start) {along}"
+    )
+    islands = pairs.withColumns(exprs(opens=f"({continues}) IS NOT TRUE"))
+    islands = islands.withColumns(exprs(island=f"count_if(opens) {along}")).groupBy(*documents, "island")
+    bounds = named(start="min(start)", end="max(end)", source_start="min(source_start)", source_end="max(source_end)")
+    return islands.agg(*bounds).select(*_PAIR)
 
 
 def _with_passages(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -171,23 +179,69 @@ def _verify(pairs: DataFrame, method: Passages) -> DataFrame:
     return pairs.mapInArrow(verify, from_arrow_schema(schema).add(pairs.schema["pair"]))
 
 
+def _verified(verdicts: DataFrame) -> DataFrame:
+    """A row per verified passage, with its bytes and its source's counted from the start of their documents."""
+    shifted = {
+        f"{side}{bound}": f"int(pair.{side}start + {side}{bound})"
+        for side in ("", "source_")
+        for bound in ("start", "end")
+    }
+    documents = [f"pair.{column}" for column in (*KEY, *_SOURCE[:2])]
+    return verdicts.selectExpr("pair", "inline(passages)").select(*documents, *named(**shifted), "similarity")
+
+
+def _first_matches(later: DataFrame, docs: DataFrame, method: Passages, store: Store) -> DataFrame:
+    """The passages that are similar to the earliest holder of a signature, and all verbatim repeats."""
+    with workspace(docs.sparkSession) as briefly:
+        verdicts = briefly(_verify(_with_passages(briefly(_merged(later)), docs), method))
+        own = named(start="int(pair.start + starts)", end="int(pair.start + ends)", signature="hashes")
+        unmatched = verdicts.selectExpr("pair", "inline(arrays_zip(starts, ends, hashes))")
+        unmatched = unmatched.select(*(f"pair.{column}" for column in KEY), *own)
+        verbatim = _merged(_later_runs(unmatched, briefly)).where(_ELSEWHERE).withColumns(exprs(similarity="1D"))
+        return store(_verified(verdicts).unionByName(verbatim))
+
+
+def _contested(later: DataFrame, spans: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
+    """The stretches of the runs that ``spans`` leave ``unsettled``, and of their signatures' untried holders."""
+    with workspace(docs.sparkSession) as briefly:
+        runs = later.where("holders > 2").join(spans, KEY, "left")
+        runs = briefly(runs.select(*_RUN, "signature", *named(unsettled=f"{_ELSEWHERE} AND {_EXPOSED}")))
+        return overlaps.stretches_of(narrowed_by_bitmap(runs, runs.where("unsettled"), ["signature"]), docs, store)
+
+
+def _further_matches(
+    later: DataFrame, matches: DataFrame, docs: DataFrame, method: Passages, store: Store
+) -> Iterator[DataFrame]:
+    """What the other earlier holders of its signature match of every run that ``matches`` do not cover."""
+    size, needed = method.shingle_words, least_shared(method.width, method.similarity)
+    spans = store(merged_spans(matches))
+    stretches = _contested(later, spans, docs, store)
+    waiting, holders, lots = overlaps.hopeful(stretches, size, needed, store), None, _LOTS
+    while not waiting.isEmpty():
+        with workspace(docs.sparkSession) as briefly:
+            probes = briefly(overlaps.probes_of(waiting, spans, size, method.width, needed))
+            if probes.isEmpty():
+                return
+            # Spans only grow, so no later pass probes a signature that the first did not.
+            if holders is None:
+                holders = store(overlaps.distinct_holders(stretches, probes, size))
+            pairs, unfinished = overlaps.partners(probes, holders, lots, briefly)
+            pairs = briefly(_merged(pairs.select(*_RUN, *named(**_SOURCE_FIELDS))))
+            found = _verified(_verify(_with_passages(pairs, docs), method)).join(spans, KEY, "left").where(_EXPOSED)
+            earliest = found.groupBy(*_RUN).agg(*named(source=f"min({struct(*_SOURCE, 'similarity')})"))
+            found = store(earliest.select(*_RUN, "source.*"))
+            waiting, lots = store(waiting.join(unfinished, overlaps.STRETCH, "semi")), lots * _LOTS
+        yield found
+        matches = matches.unionByName(found)
+        spans = merged_spans(narrowed_by_bitmap(matches, waiting, KEY))
+
+
 def _matches(docs: DataFrame, method: Passages) -> DataFrame:
     """Every verified passage with its source and their ``similarity``."""
     with workspace(docs.sparkSession) as store:
-        verdicts = store(_verify(_with_passages(_candidates(_signed_runs(docs, method), store), docs), method))
-        shifted = {
-            f"{side}{bound}": f"int(pair.{side}start + {side}{bound})"
-            for side in ("", "source_")
-            for bound in ("start", "end")
-        }
-        documents = [f"pair.{column}" for column in (*KEY, *_SOURCE[:2])]
-        near = verdicts.selectExpr("pair", "inline(passages)").select(*documents, *named(**shifted), "similarity")
-
-        unmatched = verdicts.selectExpr("pair", "inline(arrays_zip(starts, ends, hashes))").select(
-            *documents[:2], *named(start="int(pair.start + starts)", end="int(pair.start + ends)", signature="hashes")
-        )
-        verbatim = _candidates(unmatched, store).where(_ELSEWHERE).withColumns(exprs(similarity="1D"))
-        return stored(near.unionByName(verbatim))
+        later = _later_runs(_signed_runs(docs, method), store)
+        first = _first_matches(later, docs, method, store)
+        return stored(reduce(DataFrame.unionByName, _further_matches(later, first, docs, method, store), first))
 
 
 def matching_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:

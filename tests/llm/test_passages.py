@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from liftlab.llm import jobs
 from liftlab.llm.kernels.arrays import offsets_of
 from liftlab.llm.kernels.compact_windows import compact_windows, permuted, shared_signatures
+from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.passages import Passages, find_passages, matching_passages, without_repeated_passages
 from tests.llm.support import ODD_ROWS, ascii_lower, bag, corpus, prose, sample_rows, texts_of, words
 from tests.support import AS_IF_HUGE, by_key, settings
@@ -35,6 +36,16 @@ def verbatim_repeats(rows: list[tuple], size: int = 50) -> list[tuple[int, int,
     return repeats
 
 
+def edited(passage: list[str], places: tuple[int, ...], mark: object = "x") -> str:
+    """The passage with the words at ``places`` changed. The edits are made up for the tests."""
+    return " ".join(word + str(mark) * (at in places) for at, word in enumerate(passage))
+
+
+def signatures(text: str) -> set[int]:
+    tokens, _, _, offsets = Shingles.of([text.encode()], 5)
+    return {sign for band in ([0, 1], [2, 3], [4, 5]) for sign in shared_signatures(tokens, offsets, 46, band)[2]}
+
+
 @given(TOKEN_LISTS, st.integers(1, 6))
 def test_every_wide_passage_is_in_the_one_window_of_its_minimum(texts, width):
     hashes, offsets = np.array(sum(texts, []), np.uint32), offsets_of(list(map(len, texts)))
@@ -92,6 +103,31 @@ def test_verbatim_repeats_are_found_even_where_strangers_take_their_signatures(s
     assert repeats and all(any(a <= start and end <= b for a, b in found[doc].spans) for doc, start, end in repeats)
 
 
+def test_an_edited_repeat_is_found_although_an_older_version_took_its_signatures(spark):
+    rows, expected = [], {}
+    for first in range(0, 180, 3):
+        older, source, repeat = (edited(words(50, first), places) for places in ((10, 40), (), (25,)))
+        if set() < signatures(source) & signatures(repeat) <= signatures(older):
+            rows += enumerate((older, source, repeat), first)
+            expected[first + 2] = ("", [first + 1])
+    found = find_passages(corpus(spark, rows)).where("size(spans) > 0").collect()
+    assert len(expected) > 5 and {row.doc_id: (row.kept, row.source_ids) for row in found} == expected
+
+
+def test_the_one_similar_holder_is_found_behind_hundreds_that_pass_the_overlap_filter(spark):
+    # Made-up variants of a passage. Each half of it is intact in very many, so none of its shingles is rare.
+    drawn = (words(50, seed) for seed in range(10))
+    passage = next(own for own in drawn if signatures(edited(own, ())) & signatures(edited(own, (25,))))
+    source, repeat = edited(passage, ()), edited(passage, (25,))
+    shared = signatures(source) & signatures(repeat)
+    variants = (edited(passage, (at,), mark) for at in (*range(4, 21), *range(30, 46)) for mark in range(40))
+    crowd = [text for text in variants if shared <= signatures(text)]
+    assert len(crowd) > 200 and all(jaccard(text.encode(), repeat.encode()) < 0.8 for text in crowd)
+    with settings(spark, AS_IF_HUGE):
+        found = by_key(find_passages(corpus(spark, enumerate([*crowd, source, repeat]))), "doc_id")
+    assert (found[len(crowd) + 1].kept, found[len(crowd) + 1].source_ids) == ("", [len(crowd)])
+
+
 def test_the_first_holder_keeps_a_passage_and_odd_rows_stay_whole(spark):
     quoted, short = prose(50, "quoted"), prose(49, "short")
     unchanged = [(1, f"{quoted} and {quoted}"), (2, f"a {short} b"), (3, f"c {short} d"), *ODD_ROWS]
