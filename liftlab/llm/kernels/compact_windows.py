@@ -93,6 +93,11 @@ def _trimmed(flags: np.ndarray, start: int, end: int) -> slice:
     return slice(start + inside[0], start + inside[-1] + 1)
 
 
+def _jaccard(tokens: np.ndarray, source: np.ndarray) -> float:
+    ours, theirs = set(tokens.tolist()), set(source.tolist())
+    return len(ours & theirs) / len(ours | theirs)
+
+
 def least_shared(width: int, similarity: float) -> int:
     """How many tokens two sets of ``width`` share if they have that Jaccard similarity."""
     return ceil(width * 2 * similarity / (1 + similarity))
@@ -120,6 +125,35 @@ def telling_tokens(
         yield np.divmod(np.unique(runs[part][passage] * len(others) + places[passage, at]), len(others))
 
 
+def _similar_windows(
+    tokens: np.ndarray, source: np.ndarray, starts: np.ndarray, width: int, similarity: float
+) -> Iterator[tuple[slice, slice, float]]:
+    """The windows at ``starts`` that are similar to any of the source's, but for those that their neighbours cover."""
+    size, places, order = min(width, len(source)), np.arange(len(source)), np.argsort(source, kind="stable")
+    # A token adds to the set of the windows that start after its previous occurrence.
+    since, again = np.maximum(places - size + 1, 0), np.flatnonzero(source[order[1:]] == source[order[:-1]])
+    since[order[again + 1]] = np.maximum(since[order[again + 1]], order[again] + 1)
+
+    def distinct(flags: np.ndarray) -> np.ndarray:
+        entered = np.cumsum(np.bincount(since[flags], minlength=len(source)))
+        return (entered - offsets_of(flags)[:-1])[: len(source) - size + 1]
+
+    sizes, done, reach = distinct(np.ones(len(source), bool)), 0, -1
+    while done < len(starts):
+        adjoining = starts[done : max(np.searchsorted(starts, reach, "right"), done + 1)]
+        done += len(adjoining)
+        for start in adjoining[::-1].tolist():
+            own = slice(start, start + width)
+            echoed, ours = occurs_in(source, tokens[own]), set(tokens[own].tolist())
+            common = distinct(echoed)
+            best = int((common / (len(ours) + sizes - common)).argmax())
+            other = _trimmed(echoed, best, best + size)
+            if (jaccard := _jaccard(tokens[own], source[other])) >= similarity:
+                yield own, other, jaccard
+                reach = own.stop
+                break
+
+
 def similar_passages(
     tokens: np.ndarray, source: np.ndarray, width: int, similarity: float
 ) -> Iterator[tuple[slice, slice, float]]:
@@ -127,15 +161,19 @@ def similar_passages(
 
     Two sets of ``width`` tokens are that similar only if they share a certain number. Each run of windows that share so
     many with the source is trimmed to what is shared, and compared with the source's best stretch of the same length.
+    If it fails as a whole, its windows that trimming would not shorten are compared one by one.
     """
     shared = occurs_in(tokens, source)
     needed = least_shared(width, similarity)
     for first, end in zip(*runs_of(_window_sums(shared, width) >= needed)):
         own = _trimmed(shared, first, end + width - 1)
+        if own.stop - own.start < width:
+            continue
         echoed, size = occurs_in(source, tokens[own]), min(own.stop - own.start, len(source))
         best = int(_window_sums(echoed, size).argmax())
         other = _trimmed(echoed, best, best + size)
-        ours, theirs = set(tokens[own].tolist()), set(source[other].tolist())
-        jaccard = len(ours & theirs) / len(ours | theirs)
-        if jaccard >= similarity and own.stop - own.start >= width:
+        if (jaccard := _jaccard(tokens[own], source[other])) >= similarity:
             yield own, other, jaccard
+        else:
+            starts = first + np.flatnonzero(shared[first:end] & shared[first + width - 1 : end + width - 1])
+            yield from _similar_windows(tokens, source, starts, width, similarity)

@@ -146,15 +146,8 @@ def _sides(texts: pa.Array, method: Passages) -> Iterator[_Side]:
 
 def _compare(own: _Side, source: _Side, method: Passages) -> dict[str, object]:
     """One pair's verified passages, and its shortest passages that the source does not hold word for word."""
-    verbatim = occurs_in(own.hashes, source.hashes)
-    unmatched = np.flatnonzero(~verbatim)
-    passages = list(similar_passages(own.tokens, source.tokens, method.width, method.similarity))
-    for passage, _, _ in passages:
-        verbatim[passage.start : passage.stop - method.width + 1] = False
-    # A stretch that fails as a whole may still have verbatim passages inside.
-    for first in np.flatnonzero(verbatim).tolist():
-        twin = int((source.hashes == own.hashes[first]).argmax())
-        passages.append((slice(first, first + method.width), slice(twin, twin + method.width), 1.0))
+    unmatched = np.flatnonzero(~occurs_in(own.hashes, source.hashes))
+    passages = similar_passages(own.tokens, source.tokens, method.width, method.similarity)
     return {
         "passages": [(*own.bytes_of(ours), *source.bytes_of(theirs), score) for ours, theirs, score in passages],
         "starts": own.starts[unmatched],

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from liftlab.llm import jobs
 from liftlab.llm.kernels.arrays import offsets_of
-from liftlab.llm.kernels.compact_windows import compact_windows, permuted, shared_signatures
+from liftlab.llm.kernels.compact_windows import compact_windows, permuted, shared_signatures, similar_passages
 from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.passages import Passages, find_passages, matching_passages, without_repeated_passages
 from tests.llm.support import ODD_ROWS, ascii_lower, bag, corpus, prose, sample_rows, texts_of, words
@@ -75,6 +75,28 @@ def test_the_shortest_passages_at_the_threshold_mostly_share_a_signature():
     assert 0.94 < np.equal(a, b).any(axis=0).mean() < 0.97
 
 
+def test_similar_windows_are_kept_where_their_stretch_fails_as_a_whole():
+    source, repeat = (edited(words(57, "stretch"), places).encode() for places in ((), (5, 51)))
+    ours, theirs = (Shingles.of([text], 5).hashes for text in (repeat, source))
+    assert jaccard(repeat, source) == 43 / 63
+    assert list(similar_passages(ours, theirs, 46, 0.8)) == [(at, at, 41 / 51) for at in (slice(0, 46), slice(7, 53))]
+
+
+@given(*[st.lists(st.integers(1, 12), min_size=6, max_size=40)] * 2, st.sampled_from([0.6, 0.8, 1.0]))
+def test_every_qualifying_window_that_is_similar_to_one_of_the_source_is_covered(ours, theirs, similarity):
+    covered = set()
+    for own, other, score in similar_passages(np.array(ours), np.array(theirs), 6, similarity):
+        a, b = set(ours[own]), set(theirs[other])
+        assert score == len(a & b) / len(a | b) >= similarity and len(ours[own]) >= 6
+        covered.update(range(own.start, own.stop))
+    sources = [set(theirs[at : at + 6]) for at in range(len(theirs) - 5)]
+    for at in range(len(ours) - 5):
+        a, shared = set(ours[at : at + 6]), [token in theirs for token in ours[at : at + 6]]
+        qualifies = shared[0] and shared[-1] and sum(shared) >= 12 * similarity / (1 + similarity)
+        if qualifies and any(len(a & b) / len(a | b) >= similarity for b in sources):
+            assert covered >= set(range(at, at + 6))
+
+
 def test_edited_passages_are_found_and_distant_ones_are_not(spark):
     rows = []
     for number in range(100):
