@@ -1,4 +1,4 @@
-"""Running totals and exact quantiles over more rows than one task should sort."""
+"""Running totals, exact quantiles and random orders over more rows than one task should sort."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import exprs, literal, named, over, struct, sums
+from liftlab.session import shuffle_partitions
 
 _BANDS_PER_OCTAVE = 256
 _SMALLEST_EXPONENT = -1075
+# Bands reach their tasks by a hash, so it takes several for each task to fill all tasks evenly.
+_BANDS_PER_TASK = 8
 
 
 def value_band(value: str) -> str:
@@ -18,13 +21,20 @@ def value_band(value: str) -> str:
     return f"coalesce(bigint(sign({value})) * {magnitude}, 0)"
 
 
-def running_totals(rows: DataFrame, order: str, weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def ticket_band(ticket: str, bands: int) -> str:
+    """A band number that never falls as a 64-bit hash rises. There are at least ``bands``, all equally likely."""
+    return f"shiftright({ticket}, {64 - max(bands - 1, 1).bit_length()})"
+
+
+def running_totals(
+    rows: DataFrame, order: str, weights: Sequence[str], by: Sequence[str] = (), band: str | None = None
+) -> DataFrame:
     """Add ``<weight>_upto`` and ``<weight>_total``: its sums over the key's rows up to this ``order`` and over all.
 
-    Rows are sorted within narrow bands of ``order``, in parallel. Only the bands' totals meet in one task.
-    ``rows`` is read twice.
+    Rows are sorted within narrow bands of ``order``, in parallel. Only the bands' totals meet in one task. ``band``
+    takes the place of :func:`value_band`, and like it must never fall as ``order`` rises. ``rows`` is read twice.
     """
-    rows = rows.withColumns(exprs(part=struct(*by, band=value_band(order))))
+    rows = rows.withColumns(exprs(part=struct(*by, band=band or value_band(order))))
     key = [f"part.{column}" for column in by]
     before = {f"{weight}_before": f"sum({weight}) {over(key, 'part.band')} - {weight}" for weight in weights}
     total = {f"{weight}_total": f"sum({weight}) {over(key)}" for weight in weights}
@@ -35,6 +45,24 @@ def running_totals(rows: DataFrame, order: str, weights: Sequence[str], by: Sequ
     return rows.join(offsets, "part").withColumns(exprs(**upto)).drop(*spent)
 
 
+def ticket_totals(rows: DataFrame, weight: str, by: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:
+    """:func:`running_totals` in the order of ``ticket``, a 64-bit hash, and then of the columns ``ties``.
+
+    Every key is spread over all tasks of a shuffle, however large it is. Their number never changes the result.
+    """
+    band = ticket_band("ticket", _BANDS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return running_totals(rows, ", ".join(["ticket", *ties]), [weight], by, band)
+
+
+def numbered_by_ticket(rows: DataFrame, unit: str, by: Sequence[str] = ()) -> DataFrame:
+    """Replace ``ticket`` by ``position``, which numbers each key's rows from 1 without gaps, and ``positions``.
+
+    The latter is how many rows the key has. ``unit`` tells them apart. ``rows`` is read twice.
+    """
+    totals = ticket_totals(rows.withColumns(exprs(place="1L")), "place", by, [unit])
+    return totals.select(*rows.drop("ticket").columns, *named(positions="place_total", position="place_upto"))
+
+
 def quantile(value: str, weight: str, share: float) -> str:
     """An aggregate over :func:`running_totals`: the exact, linearly interpolated quantile."""
     rank = f"(({weight}_total - 1) * {literal(float(share))})"
