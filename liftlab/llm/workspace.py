@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -42,10 +42,10 @@ def _tuned_for_writing(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(name, before)
 
 
-def written(rows: DataFrame, path: Location) -> DataFrame:
+def written(rows: DataFrame, path: Location, folders_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a ``path`` that does not exist yet, and read them from there."""
     with _tuned_for_writing(rows.sparkSession):
-        rows.write.parquet(str(path))
+        rows.write.partitionBy(*folders_by).parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
