@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,9 +12,6 @@ import pyarrow.compute as pc
 
 from liftlab.llm.kernels.arrays import offsets_of, ranges
 
-# A longer run without white space is read in stretches of this many bytes. With every piece at least as probable as
-# ``LEAST_PROBABILITY``, a stretch's probability cannot underflow.
-STRETCH_BYTES = 32
 LEAST_PROBABILITY = 1e-9
 
 
@@ -38,15 +35,6 @@ class Trie:
         return self._edges.get_indexer(nodes << 8 | symbols) + 1
 
 
-class Edges(NamedTuple):
-    """The ``pieces`` that span bytes ``start`` to ``end`` of the stretches ``rows``."""
-
-    start: int
-    end: int
-    rows: np.ndarray
-    pieces: np.ndarray
-
-
 def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of the texts, each occurrence's number among them, and the text that it is in."""
     words = pc.ascii_split_whitespace(texts)
@@ -54,63 +42,62 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy(), pc.list_parent_indices(words).to_numpy()
 
 
+def _path_sums(sources: np.ndarray, targets: np.ndarray, logs: np.ndarray, turns: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node, the log of the summed probability of all paths to it; 0 where no edge leads.
+
+    The edges to one target are neighbours, and so are those of one turn, whose sources all had an earlier turn.
+    """
+    sums, firsts = np.zeros((nodes, *logs.shape[1:])), np.flatnonzero(np.diff(targets, prepend=-1))
+    groups = np.flatnonzero(np.diff(turns[firsts], prepend=-1, append=-1))
+    reached, bounds = targets[firsts], np.append(firsts, len(targets))[groups]
+    for (group, first), (next_group, end) in pairwise(zip(groups.tolist(), bounds.tolist())):
+        terms = sums.take(sources[first:end], axis=0) + logs[first:end]
+        sums[reached[group:next_group]] = np.logaddexp.reduceat(terms, firsts[group:next_group] - first)
+    return sums
+
+
 class Lattice:
-    """The segmentations of many words, each read with a space before it as the vocabulary expects."""
+    """The segmentations of many whole words, each read with a space before it as the vocabulary expects.
+
+    A node is a prefix of a word, and an edge a piece. Nodes are numbered by their length and then by word, so all words
+    advance a byte together. The sums are kept as logs, which no length of word can make underflow.
+    """
 
     def __init__(self, words: pa.Array, trie: Trie):
         spaced = [word and b" " + word for word in words.cast(pa.binary()).to_pylist()]
         sizes = np.fromiter(map(len, spaced), np.int64, len(spaced))
-        stretches = -(-sizes // STRETCH_BYTES)
-        owners = np.repeat(np.arange(len(spaced)), stretches)
-        skipped = ranges(np.zeros_like(stretches), stretches) * STRETCH_BYTES
-        lengths = np.minimum(sizes[owners] - skipped, STRETCH_BYTES).astype(np.int8)
-
-        # Longest first, so that the stretches that reach a given byte are always the first ones.
-        order = np.argsort(-lengths, kind="stable")
-        self._word_count, self._owners = len(spaced), owners[order]
-        self._reaching = np.searchsorted(-lengths[order], -np.arange(STRETCH_BYTES + 2), "right").tolist()
-        data, starts = np.frombuffer(b"".join(spaced), np.uint8), (offsets_of(sizes)[owners] + skipped)[order]
-        self._columns = [data[starts[: self._reaching[at + 1]] + at] for at in range(lengths.max(initial=0))]
-        self._trie = trie
-
-    def _edges(self) -> Iterator[Edges]:
-        for start, column in enumerate(self._columns):
-            rows, nodes = np.arange(len(column)), np.zeros(len(column), np.int64)
-            for end, symbols in enumerate(self._columns[start:], start + 1):
-                within = np.searchsorted(rows, len(symbols))
-                nodes = self._trie.children(nodes[:within], symbols[rows[:within]])
-                alive = np.flatnonzero(nodes)
-                if not len(alive):
-                    break
-                rows, nodes = rows[alive], nodes[alive]
-                pieces = self._trie.piece_at[nodes]
-                complete = np.flatnonzero(pieces >= 0)
-                yield Edges(start, end, rows[complete], pieces[complete])
-
-    def _forward(self, edges: Iterator[Edges] | list[Edges], table: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The summed probability of all segmentations of every prefix, by its length, and of every whole stretch."""
-        sums = [np.zeros((count, *table.shape[1:])) for count in self._reaching[:-1]]
-        sums[0] += 1
-        for start, end, rows, pieces in edges:
-            sums[end][rows] += sums[start].take(rows, axis=0) * table.take(pieces, axis=0)
-        return sums, np.concatenate([sums[at][self._reaching[at + 1] :] for at in range(STRETCH_BYTES, -1, -1)])
+        # Longest first, so that the words that reach a given length are always the first ones.
+        order, reaching = np.argsort(-sizes, kind="stable"), np.bincount(sizes)[::-1].cumsum()[::-1]
+        self._lengths = np.repeat(np.arange(len(reaching)), reaching)
+        self._words = order[ranges(np.zeros_like(reaching), reaching)]
+        self._whole = offsets_of(reaching)[sizes] + np.argsort(order)
+        goes_on = self._lengths < sizes[self._words]
+        next_bytes = np.frombuffer(b"".join(spaced) + b" ", np.uint8)[offsets_of(sizes)[self._words] + self._lengths]
+        next_nodes = (np.arange(len(goes_on)) + reaching[self._lengths]).astype(np.int32)
+
+        sources = targets = np.flatnonzero(goes_on).astype(np.int32)
+        states, edges = np.zeros(len(sources), np.int64), [np.zeros((3, 0), np.int32)]
+        while len(sources):
+            states, targets = trie.children(states, next_bytes[targets]), next_nodes[targets]
+            complete = np.flatnonzero(trie.piece_at[states] >= 0)
+            edges.append(np.stack([sources[complete], targets[complete], trie.piece_at[states[complete]]]))
+            alive = np.flatnonzero((states > 0) & goes_on[targets])
+            sources, targets, states = sources[alive], targets[alive], states[alive]
+        edges = np.hstack(edges)
+        self._sources, self._targets, self._pieces = edges.take(np.argsort(edges[1], kind="stable"), axis=1)
+
+    def _prefixes(self, logs: np.ndarray) -> np.ndarray:
+        return _path_sums(self._sources, self._targets, logs, self._lengths[self._targets], len(self._words))
 
     def log_likelihoods(self, table: np.ndarray) -> np.ndarray:
         """Languages by words, from a ``table`` of probabilities that is pieces by languages."""
-        _, totals = self._forward(self._edges(), table)
-        return np.array([np.bincount(self._owners, logs, self._word_count) for logs in np.log(totals).T])
+        return self._prefixes(np.log(table.take(self._pieces, axis=0)))[self._whole].T
 
     def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one language is expected to use each piece, if the words occur ``weights`` times."""
-        edges = list(self._edges())
-        prefixes, totals = self._forward(edges, probabilities)
-        scale = weights[self._owners] / totals
-        suffixes = [np.zeros(count) for count in self._reaching[:-1]]
-        for at, suffix in enumerate(suffixes):
-            suffix[self._reaching[at + 1] :] = 1
-        counts = np.zeros(len(probabilities))
-        for start, end, rows, pieces in reversed(edges):
-            onward = probabilities[pieces] * suffixes[end][rows]
-            suffixes[start][rows] += onward
-            np.add.at(counts, pieces, prefixes[start][rows] * onward * scale[rows])
-        return counts
+        logs, back = np.log(probabilities[self._pieces]), np.argsort(-self._sources, kind="stable")
+        sources, targets, words = self._sources, self._targets, self._words[self._sources]
+        prefixes = self._prefixes(logs)
+        suffixes = _path_sums(targets[back], sources[back], logs[back], self._lengths[sources[back]], len(self._words))
+        shares = np.exp(prefixes[sources] + logs + suffixes[targets] - prefixes[self._whole][words])
+        return np.bincount(self._pieces, shares * weights[words], len(probabilities))

@@ -25,8 +25,6 @@ from liftlab.operators.skew import spread
 from liftlab.scratch import checkpoint
 
 UNDETERMINED = "und"
-# A model is a table of pieces by languages that every worker gets, so the languages must be few.
-MOST_LANGUAGES = 512
 
 _SLICE_BYTES = 1 << 22
 # The bytes of distinct words, times the languages, that one lattice holds.
@@ -37,13 +35,15 @@ _LATTICE_CELLS = 1 << 21
 class Training:
     """The ``.tiktoken`` vocabulary, about how many documents of each language are learned from, and the passes made.
 
-    ``smoothing`` is the share of every language's probability that is spread evenly over all pieces.
+    ``smoothing`` is the share of every language's probability that is spread evenly over all pieces. Every worker gets
+    a table of pieces by languages, so labels of more than ``most_languages`` values are refused.
     """
 
     vocabulary: str = "byte_bpe_multi_50k.tiktoken"
     documents_per_language: int = 2000
     passes: int = 3
     smoothing: float = 0.01
+    most_languages: int = 512
 
     def __post_init__(self) -> None:
         if min(self.documents_per_language, self.passes) < 1 or not 0 <= self.smoothing < 1:
@@ -52,11 +52,15 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages, the vocabulary, and a table of probabilities that is pieces by languages."""
+    """The sorted languages, the vocabulary, and a table of probabilities that is pieces by languages.
+
+    A text's *surprise* is minus its log-likelihood per byte, and ``usual_surprise`` that of each language's examples.
+    """
 
     languages: list[str]
     pieces: list[bytes]
     probabilities: np.ndarray
+    usual_surprise: np.ndarray
 
 
 def _word_counts(labelled: DataFrame, sizes: list[tuple[str, int]], wanted: int) -> DataFrame:
@@ -69,18 +73,26 @@ def _word_counts(labelled: DataFrame, sizes: list[tuple[str, int]], wanted: int)
     return checkpoint(spread(words.groupBy("language", "word").count(), "word"))
 
 
+def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for rows in text_slices(batches, _LATTICE_CELLS // 8, "word"):
+        for language in rows["language"].unique().to_pylist():
+            yield language, rows.filter(pc.equal(rows["language"], language))
+
+
+def _spaced_bytes(words: pa.Array) -> np.ndarray:
+    sizes = pc.binary_length(words).to_numpy()
+    return sizes + (sizes > 0)
+
+
 def _expected_counts(words: DataFrame, trie: PerWorker[Trie], table: np.ndarray) -> np.ndarray:
     """One expectation step: how often each language is expected to use each piece under the ``table``."""
     shared = words.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _LATTICE_CELLS // 8, "word"):
-            for language in rows["language"].unique().to_pylist():
-                own = rows.filter(pc.equal(rows["language"], language))
-                lattice = Lattice(own["word"], trie.get())
-                uses = lattice.expected_counts(shared.value[:, language], own["count"].to_numpy())
-                pieces = np.flatnonzero(uses)
-                yield pa.record_batch(dict(piece=pieces, language=np.full(len(pieces), language), uses=uses[pieces]))
+        for language, own in _by_language(batches):
+            uses = Lattice(own["word"], trie.get()).expected_counts(shared.value[:, language], own["count"].to_numpy())
+            pieces = np.flatnonzero(uses)
+            yield pa.record_batch(dict(piece=pieces, language=np.full(len(pieces), language), uses=uses[pieces]))
 
     uses = words.mapInArrow(count, "piece long, language long, uses double")
     totals = uses.groupBy("piece", "language").agg(*named(uses="sum(uses)")).toArrow()
@@ -89,6 +101,21 @@ def _expected_counts(words: DataFrame, trie: PerWorker[Trie], table: np.ndarray)
     return counts
 
 
+def _usual_surprise(words: DataFrame, trie: PerWorker[Trie], table: np.ndarray) -> np.ndarray:
+    shared = words.sparkSession.sparkContext.broadcast(table)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, own in _by_language(batches):
+            logs = Lattice(own["word"], trie.get()).log_likelihoods(shared.value[:, language])
+            counts = own["count"].to_numpy()
+            totals = {"nats": -logs @ counts, "bytes": _spaced_bytes(own["word"]) @ counts}
+            yield pa.RecordBatch.from_pylist([{"language": language, **totals}])
+
+    totals = words.mapInArrow(score, "language long, nats double, bytes long").groupBy("language")
+    surprises = dict(totals.agg(*named(surprise="sum(nats) / sum(bytes)")).collect())
+    return np.array([surprises.get(language, np.inf) for language in range(table.shape[1])])
+
+
 def learn_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone. Rows without a label or without words teach nothing.
 
@@ -96,11 +123,11 @@ def learn_languages(docs: DataFrame, training: Training = Training()) -> Languag
     """
     pieces = sorted({*read_ranks(training.vocabulary), *(bytes([byte]) for byte in range(256))} - {b""})
     labelled = docs.select(*named(lang="string(lang)", text=TEXT)).where(r"lang IS NOT NULL AND text RLIKE '\\S'")
-    sizes = sorted(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    sizes = sorted(labelled.groupBy("lang").count().take(training.most_languages + 1))
+    if len(sizes) > training.most_languages:
+        raise ValueError(f"lang has more than {training.most_languages} values")
 
-    table = np.full((len(pieces), len(sizes)), 1 / len(pieces), np.float32)
+    table, surprise = np.full((len(pieces), len(sizes)), 1 / len(pieces), np.float32), np.zeros(0)
     if sizes:
         words = _word_counts(labelled, sizes, training.documents_per_language)
         trie = PerWorker(docs.sparkSession, Trie, pieces)
@@ -108,40 +135,45 @@ def learn_languages(docs: DataFrame, training: Training = Training()) -> Languag
             counts = _expected_counts(words, trie, table)
             learned = (1 - training.smoothing) * counts / np.maximum(counts.sum(axis=0), 1)
             table = np.maximum(learned + training.smoothing / len(pieces), LEAST_PROBABILITY).astype(np.float32)
-    return LanguageModel([name for name, _ in sizes], pieces, table)
+        surprise = _usual_surprise(words, trie, table)
+    return LanguageModel([name for name, _ in sizes], pieces, table, surprise)
 
 
 class _Scorer:
-    def __init__(self, languages: list[str], pieces: list[bytes], table: np.ndarray):
+    def __init__(self, languages: list[str], pieces: list[bytes], table: np.ndarray, usual_surprise: np.ndarray):
         self._names, self._trie, self._table = pa.array([*languages, UNDETERMINED]), Trie(pieces), table
+        self._usual_surprise = usual_surprise
 
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Languages by texts. A word is scored once however often the texts use it."""
+    def _log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Languages by texts, and the bytes scored of each text. A word is scored once however often it is used."""
         words, occurrences, owners = distinct_words(texts)
         portions = sliced(words, words, _LATTICE_CELLS // self._table.shape[1])
         by_word = np.hstack([Lattice(some, self._trie).log_likelihoods(self._table) for some in portions])
-        return np.array([np.bincount(owners, scores[occurrences], len(texts)) for scores in by_word])
+        *logs, sizes = (np.bincount(owners, each[occurrences], len(texts)) for each in [*by_word, _spaced_bytes(words)])
+        return np.array(logs), sizes
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Each text's likeliest language, and its posterior probability under equal priors."""
+    def predict(self, texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
+        """Each text's likeliest language, its posterior probability under equal priors, and its relative surprise."""
         languages = self._table.shape[1]
-        best, scores = np.full(len(texts), languages), np.zeros(len(texts))
+        best, (scores, surprises) = np.full(len(texts), languages), np.zeros((2, len(texts)))
         if languages:
             lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            logs = self._log_likelihoods(texts)[:, lettered]
+            logs, sizes = (figures[..., lettered] for figures in self._log_likelihoods(texts))
             best[lettered], scores[lettered] = logs.argmax(axis=0), 1 / np.exp(logs - logs.max(axis=0)).sum(axis=0)
-        return self._names.take(best), pa.array(scores)
+            surprises[lettered] = -logs.max(axis=0) / sizes / self._usual_surprise[best[lettered]]
+        return {"lang_pred": self._names.take(best), "score": scores, "surprise": surprises}
 
 
 def _predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    scorer = PerWorker(docs.sparkSession, _Scorer, model.languages, model.pieces, model.probabilities)
+    parts = model.languages, model.pieces, model.probabilities, model.usual_surprise
+    scorer = PerWorker(docs.sparkSession, _Scorer, *parts)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            names, scores = scorer.get().predict(rows["text"])
-            yield rows.drop_columns("text").append_column("lang_pred", names).append_column("score", scores)
+            yield pa.record_batch({name: rows[name] for name in ("doc_id", *KEY)} | scorer.get().predict(rows["text"]))
 
-    return keyed(docs).mapInArrow(predict, "doc_id long, doc long, variant long, lang_pred string, score double")
+    columns = "doc_id long, doc long, variant long, lang_pred string, score double, surprise double"
+    return keyed(docs).mapInArrow(predict, columns)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -151,16 +183,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the language that sorts first. A row is judged alone, whether its id is null or it is repeated. Other
     columns are ignored, and an empty table gives no rows.
     """
-    return _predictions(docs, model).drop(*KEY)
+    return _predictions(docs, model).drop(*KEY, "surprise")
+
 
+def in_known_languages(
+    docs: DataFrame, model: LanguageModel, least_score: float = 0.5, most_surprise: float = 2.0
+) -> DataFrame:
+    """``docs``, with all its columns, less the rows that are ``und``, ambiguous, or in none of the model's languages.
 
-def in_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``docs``, with all its columns, less the rows that are ``und`` or whose score is below ``least_score``.
+    A text is ambiguous if its score is below ``least_score``; so by default a tie of two languages stays, and one of
+    three goes. The score only compares the learned languages with each other. A text in some other language shows by
+    its surprise, which is over ``most_surprise`` times the usual one of its likeliest language.
 
     A model without languages can only tell whether a text has a letter, and rejects only those that have none.
     """
     if not model.languages:
         return docs.where(rf"{TEXT} RLIKE '\\p{{L}}'")
-    predictions = _predictions(docs, model)
-    rejected = predictions.where((predictions.lang_pred == UNDETERMINED) | (predictions.score < least_score))
-    return without(docs, stored(rejected))
+    found = _predictions(docs, model)
+    is_rejected = (found.lang_pred == UNDETERMINED) | (found.score < least_score) | (found.surprise > most_surprise)
+    return without(docs, stored(found.where(is_rejected)))

@@ -27,6 +27,15 @@ def segmentations(text: bytes) -> Iterator[list[int]]:
             yield from ([number, *rest] for rest in segmentations(text[len(piece) :]))
 
 
+def forward_sum(word: str, logs: dict[bytes, np.ndarray]) -> np.ndarray:
+    """The plain forward algorithm in logs, for every language."""
+    text, longest, sums = f" {word}".encode(), max(map(len, logs)), [0.0]
+    for end in range(1, len(text) + 1):
+        starts = [start for start in range(max(end - longest, 0), end) if text[start:end] in logs]
+        sums.append(np.logaddexp.reduce([sums[start] + logs[text[start:end]] for start in starts]))
+    return sums[-1]
+
+
 def saying(language: str, count: int, seed: object) -> str:
     return " ".join(words(count, seed, LETTERS[language]))
 
@@ -56,6 +65,39 @@ def test_an_endless_word_is_scored_whole_without_underflow():
     assert score == approx(100_001 * math.log(1e-9))
 
 
+def test_words_of_any_length_equal_a_plain_forward_sum():
+    random = np.random.default_rng(2)
+    table = random.dirichlet(np.ones(len(PIECES)), 2).T
+    texts = ["".join(random.choice(["a", "b"], size)) for size in (31, 32, 33, 10_000, 2)] + ["ab" * 16]
+    lattice, logs = Lattice(pa.array(texts), Trie(PIECES)), dict(zip(PIECES, np.log(table)))
+    assert lattice.log_likelihoods(table).T == approx(np.array([forward_sum(text, logs) for text in texts]))
+    uses = lattice.expected_counts(table[:, 0], np.ones(len(texts)))
+    assert uses @ [len(piece) for piece in PIECES] == approx(sum(len(text) + 1 for text in texts))
+
+
+def test_predictions_equal_those_of_plain_forward_sums(spark, model):
+    texts = ["kat", "ou ia tek", "lamt", "eto" * 20 + "lim", "天气很好" * 9 + " ka", "a\tÉ\n🙂"]
+    logs = dict(zip(model.pieces, np.log(model.probabilities.astype(float))))
+    found = by_key(identify_languages(corpus(spark, enumerate(texts)), model), "doc_id")
+    for number, text in enumerate(texts):
+        total = sum(forward_sum(word, logs) for word in text.split())
+        score = math.exp(total.max() - np.logaddexp.reduce(total))
+        assert found[number][1:] == (model.languages[total.argmax()], approx(score, abs=1e-4))
+
+
+def test_unknown_languages_go_and_the_sample_stays(spark, sample_data):
+    docs = jobs.read_table(spark, sample_data, "documents")
+    # Chinese, Finnish and random letters, written for this test.
+    unknown = [
+        "今天天气很好，我们一起去公园散步，然后在湖边的小饭馆吃午饭。",
+        "Tänään on kaunis päivä ja me kävelemme yhdessä puistossa järven rannalla.",
+        " ".join(words(40, "noise", "abcdefghijklmnopqrstuvwxyz")),
+    ]
+    learned = jobs.language_model(docs)
+    assert in_known_languages(corpus(spark, enumerate(unknown)), learned).isEmpty()
+    assert in_known_languages(docs, learned).count() >= 0.99 * docs.count()
+
+
 def test_new_texts_get_their_language_whatever_their_label(spark, model):
     assert model.languages == list(LETTERS) and model.probabilities.sum(axis=0, dtype=float) == approx(1)
     rows = [(n, saying(language, 15, ("new", n)), "north") for n, language in enumerate(list(LETTERS) * 20)]
@@ -70,11 +112,11 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert bag(row[:1] for row in found if row.lang_pred != "und") == bag(row[:1] for row in lettered)
     assert len(found) == len(ODD_ROWS)
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 <= row.score <= 1 for row in found)
-    assert texts_of(in_known_languages(docs, model), docs) == bag(lettered)
+    assert texts_of(in_known_languages(docs, model, most_surprise=math.inf), docs) == bag(lettered)
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, model):
-    tied = LanguageModel(["a", "b", "c"], model.pieces, model.probabilities[:, [0, 0, 0]])
+    tied = LanguageModel(["a", "b", "c"], model.pieces, model.probabilities[:, [0, 0, 0]], np.full(3, np.inf))
     docs = corpus(spark, [(1, "word")])
     assert identify_languages(docs, tied).first()[1:] == ("a", approx(1 / 3))
     assert in_known_languages(docs, tied).isEmpty()
