@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import computed_once, exprs, literal, named, one_row_each, over, struct
 from liftlab.llm.documents import KEY, keyed
-from liftlab.llm.spans import EARLIER_ROWS, merged_spans, outside_spans, rewritten
+from liftlab.llm.spans import EARLIER_ROWS, merged_spans, rewritten, text_outside_spans
 from liftlab.scratch import checkpoint
 
 REACH = 200
@@ -34,6 +34,10 @@ _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _PHRASE_NAMES = r"pass(?:word|wd|phrase)?|pwd|\bpin|secret|token"
 _USER_NAMES = "user(?:_?name|_?id)?|login|account|(?:client|key)_?id"
 _BASE64 = "[A-Za-z0-9+/_-]"
+# A long run in which cases or digits alternate within a word, as they do not in a title with hyphens for its spaces.
+_IS_SCRAMBLED = rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[0-9])(?={_BASE64}*[a-z](?:[A-Z]|[0-9]+[A-Za-z]))"
+# What a URL has before its query is passed over, as a match with an empty span.
+_URL_PATH = r"""://[^\s?#"']*+"""
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
 
 # The kinds of parts. Findings that start at the same place are listed in this order.
@@ -42,7 +46,7 @@ KINDS = (
     Kind("access", "identifier", True, "(AKIA[A-Z0-9]{16,})"),
     Kind("hex", "secret", True, "([0-9a-f]{24,})"),
     Kind("phrase", "secret", False, rf"""(?i:{_PHRASE_NAMES}){_IS_SET_TO}([^\s"',;]+)"""),
-    Kind("blob", "secret", False, rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[0-9])({_BASE64}+=*)"),
+    Kind("blob", "secret", False, rf"(?:{_URL_PATH}|{_IS_SCRAMBLED})({_BASE64}*=*)"),
     Kind("url_password", "secret", False, r"://[^\s/:@]*:([^\s/@]+)(?=@)"),
     Kind("user", "identifier", False, rf"(?i:{_USER_NAMES}){_IS_SET_TO}([\w.@+-]+)"),
     Kind("url_user", "identifier", False, r"://([^\s/:@]+)(?=:[^\s/@]+@)"),
@@ -102,7 +106,7 @@ def _parts(scanned: DataFrame) -> DataFrame:
 
 
 def _links(parts: DataFrame, reach: int) -> DataFrame:
-    """Each ``secret`` with every identifier or endpoint (``partner``) that is in its scope.
+    """Each ``secret`` with every identifier or endpoint (``partner``) that is in its scope and does not overlap it.
 
     The join is on blocks of ``reach`` characters, so a part meets only its neighbours however long a paragraph is.
     """
@@ -114,7 +118,8 @@ def _links(parts: DataFrame, reach: int) -> DataFrame:
     secrets = in_blocks(parts.where("role = 'secret'"), "secret", reach)
     partners = in_blocks(parts.where("role != 'secret'"), "partner", 0)
     near = f"partner.start - secret.end <= {reach} AND secret.start - partner.end <= {reach}"
-    return secrets.join(partners, [*KEY, "paragraph", "block"]).where(near)
+    apart = "(partner.start >= secret.end OR secret.start >= partner.end)"
+    return secrets.join(partners, [*KEY, "paragraph", "block"]).where(f"{near} AND {apart}")
 
 
 def _findings(scanned: DataFrame, reach: int) -> DataFrame:
@@ -145,4 +150,4 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def redact_credentials(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
     """Every row of ``docs``, with ``mask`` in place of each run of text that :func:`find_credentials` reports."""
     spans = merged_spans(_findings(_scan(docs), reach))
-    return rewritten(docs, spans, f"array_join({outside_spans('text')}, {literal(mask)})")
+    return rewritten(docs, spans, f"array_join({text_outside_spans('text')}, {literal(mask)})")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from liftlab.operators.skew import join_lookup
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 SPANS_OR_NONE = "coalesce(spans, array())"
 COVERED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
+# A decoder takes the first byte order mark for itself, so each piece is given one to spare.
+_BIG_ENDIAN = "X'0000FEFF'"
 
 
 def merged_spans(stretches: DataFrame) -> DataFrame:
@@ -23,15 +27,25 @@ def merged_spans(stretches: DataFrame) -> DataFrame:
     return merged.groupBy(*KEY).agg(*named(spans="sort_array(collect_list(struct(start, end)))"))
 
 
-def outside_spans(whole: str) -> str:
-    """The pieces of a text or a binary value before, between and after its ``spans``, as an array of strings."""
-    gap = struct(start="coalesce(get(spans, at - 1).end, 0)", end="coalesce(get(spans, at).start, length(whole))")
-    gaps = f"transform(sequence(0, size(spans)), at -> {gap})"
-    pieces = f"transform({gaps}, gap -> string(substring(whole, gap.start + 1, gap.end - gap.start)))"
+def _gaps(whole: str, unit: int, decoded: Callable[[str], str]) -> str:
+    start = f"coalesce({unit} * get(spans, at - 1).end, 0)"
+    end = f"coalesce({unit} * get(spans, at).start, length(whole))"
+    gaps = f"transform(sequence(0, size(spans)), at -> {struct(start=start, end=end)})"
+    pieces = f"transform({gaps}, gap -> {decoded('substring(whole, gap.start + 1, gap.end - gap.start)')})"
     # As a lambda variable the value is fetched once, not once for every piece.
     return f"transform(array({whole}), whole -> {pieces})[0]"
 
 
+def outside_spans(whole: str) -> str:
+    """The pieces of a text or a binary value before, between and after its ``spans``, as an array of strings."""
+    return _gaps(whole, 1, lambda piece: f"string({piece})")
+
+
+def text_outside_spans(text: str) -> str:
+    """:func:`outside_spans` for a text with very many. In UTF-32 a piece is found without reading up to it."""
+    return _gaps(f"encode({text}, 'UTF-32')", 4, lambda piece: f"decode(concat({_BIG_ENDIAN}, {piece}), 'UTF-32')")
+
+
 def rewritten(docs: DataFrame, spans: DataFrame, text: str) -> DataFrame:
     """``docs``, with the formula ``text`` in place of the text of each document that has ``spans``."""
     joined = join_lookup(packed(docs).drop("text"), spans.select(*KEY, "spans"), KEY, "left")

@@ -29,7 +29,7 @@ def directly(text: str | None, reach: int = 200) -> list[tuple]:
     ]
     findings = []
     for start, end, kind, paragraph in parts:
-        near = [other for s, e, other, p in parts if p == paragraph and max(s - end, start - e) <= reach]
+        near = [other for s, e, other, p in parts if p == paragraph and 0 <= max(s - end, start - e) <= reach]
         linked = sorted({other.role for other in near if (other.role == "secret") != (kind.role == "secret")})
         if kind.strong or linked:
             findings.append((kind.name, kind.role, start, end, linked))
@@ -43,6 +43,9 @@ def test_hand_worked_texts(spark):
         f"{ACCESS[:-1]} {HEX[:23]} {HEX[:24]}": [("hex", HEX[:24])],
         "token=token: abcdefgh": [],
         "pin: 1234": [],
+        "Read https://example.com/news/2024/01/how-to-bake-the-best-sourdough-bread today": [],
+        f"See https://example.com/files/{BLOB} and Notes-On-The-2024-Harvest-In-The-Northern-Valley": [],
+        f"https://example.com/files?key={BLOB}": [("url_host", "example.com"), ("blob", BLOB)],
         f"user=ann https://example.com/\n\n{BLOB}": [],
         "user=ann pin: 1234": [("user", "ann"), ("phrase", "1234")],
         "user=ann" + " " * 196 + "pin=1": [("user", "ann"), ("phrase", "1")],
@@ -75,6 +78,27 @@ def test_redaction_masks_overlapping_findings_once(spark):
     assert texts_of(redact_credentials(docs, "#"), docs) == bag(expected)
 
 
+def test_a_long_text_with_very_many_findings_is_redacted(spark):
+    docs = corpus(spark, [(1, "🙂 secret=abcdef\ufeff and so on " * 60_000)])
+    assert redact_credentials(docs, "#").first().text == "🙂 secret=#\ufeff and so on " * 60_000
+
+
+def test_strong_findings_are_those_of_their_plain_definitions(spark):
+    definitions = {
+        "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    source = random.Random(2)
+    bits = ["AKIA", "TEST0123", "0123abcdef45", "passwd", "Api_Key", "SECRET", "apikey", "=", " : ", '"', "a.b", "é"]
+    texts = ["".join(source.choices(bits, k=40)) for _ in range(300)]
+    found = by_key(find_credentials(corpus(spark, enumerate(texts))), "doc_id")
+    for number, text in enumerate(texts):
+        for kind, (pattern, shortest) in definitions.items():
+            expected = [match.span(1) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= shortest]
+            assert [(one.start, one.end) for one in found[number].findings if one.kind == kind] == expected
+
+
 def test_an_empty_table(spark):
     assert find_credentials(corpus(spark, [])).isEmpty()
 
