@@ -3,8 +3,9 @@
 The turns on which the two sides agree, up to the first on which they do not, are the prompt, which is rendered once.
 What follows on each side is its completion, with a mask that is 1 only on what the assistant says.
 
-The fork is found by aggregating digests of the turns, so the texts are shuffled once. A conversation is gathered in
-parts of a bounded number of turns, so even an endless one fills no task, nor one whose rows all share a turn number.
+The fork is found by aggregating digests of the turns, so the texts are shuffled once. A pair is one row, whatever
+its turn numbers are. Only a conversation with more messages than a row should hold is sorted over many tasks and goes
+on in further rows, which laid end to end are that one row.
 """
 
 from __future__ import annotations
@@ -12,23 +13,27 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import exprs, literal, named, over, struct
+from liftlab.functions.expressions import exprs, literal, named, struct
 from liftlab.llm.documents import TEXT
 from liftlab.llm.tasks import PerWorker, read_ranks, sliced
-from liftlab.llm.workspace import workspace
+from liftlab.llm.workspace import stored, workspace
+from liftlab.operators.ordered import running_totals
 from liftlab.operators.skew import join_lookup
 from liftlab.scratch import checkpoint
+from liftlab.session import shuffle_partitions
 
 # How the byte-level vocabularies split a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The tokenizer fails on endless runs, so it gets a long text in portions, which end with a word where there is one.
-_PORTION = re.compile(r".{1,10000}(?:(?<=\S)(?=\s)|\Z)|.{10000}", re.DOTALL)
+# The tokenizer's own matcher overflows on endless white space, so the piece that it would make of that is found here.
+# Unlike Python, it does not count the four ASCII separators as white space.
+_ENDLESS_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{1000,})(?![\S\x1c-\x1f])")
 
 _SIDES = {"chosen": 1, "rejected": 2}
 _SECTIONS = ("prompt", *_SIDES)
@@ -40,14 +45,14 @@ class ChatFormat:
     """A turn is ``opening``, the role, a line break, the text, ``closing`` and a line break.
 
     The two markers get the first ids after those of the ``.tiktoken`` vocabulary. ``trained_role`` is the role whose
-    text and closing marker are unmasked, and ``part_turns`` the turn numbers that one output row holds.
+    text and closing marker are unmasked, and ``part_turns`` the most messages that one column of an output row holds.
     """
 
     vocabulary: str = "byte_bpe_50k.tiktoken"
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
     trained_role: str = "assistant"
-    part_turns: int = 1024
+    part_turns: int = 65_536
 
     def __post_init__(self) -> None:
         if self.part_turns < 1:
@@ -66,10 +71,12 @@ class TurnEncoder:
         self._opening, self._closing = max(ranks.values()) + 1, max(ranks.values()) + 2
         markers = {opening: self._opening, closing: self._closing}
         self.encoding = tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers)
+        self._unsplit = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._trained_role, self._line_break = trained_role, ranks[b"\n"]
 
     def _ordinary(self, text: str) -> list[int]:
-        return [token for portion in _PORTION.findall(text) for token in self.encoding.encode_ordinary(portion)]
+        portions = zip(cycle((self.encoding, self._unsplit)), _ENDLESS_SPACE.split(text))
+        return [token for encoding, portion in portions for token in encoding.encode_ordinary(portion)]
 
     def encode(self, turns: list[dict]) -> tuple[list[int], list[int]]:
         """The ids of the rendered turns, and their mask."""
@@ -82,46 +89,34 @@ class TurnEncoder:
         return ids, mask
 
 
-def _turns(chosen: DataFrame, rejected: DataFrame, form: ChatFormat) -> DataFrame:
-    part = struct(conv_id="conv_id", part=f"greatest(bigint(turn), 0) DIV {form.part_turns}")
-    columns = named(place=part, turn="coalesce(bigint(turn), -1)", role="coalesce(string(role), 'unknown')", text=TEXT)
+def _turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    said = named(turn="coalesce(bigint(turn), -1)", role="coalesce(string(role), 'unknown')", text=TEXT)
     sides = zip((chosen, rejected), _SIDES.values())
-    ours, theirs = (rows.select(*columns, *named(side=str(bit))) for rows, bit in sides)
+    ours, theirs = (rows.select(*named(pair=struct("conv_id"), side=str(bit)), *said) for rows, bit in sides)
     return ours.union(theirs)
 
 
 def _forks(turns: DataFrame, form: ChatFormat) -> DataFrame:
-    """Each part's count of ``messages``, its conversation's ``status``, and ``fork``, the first turn to differ."""
+    """Each pair's ``status``, its ``fork``, the first turn to differ, and whether it is ``crowded`` for one row."""
     digest = "unhex(sha2(concat(sha2(role, 256), text), 256))"
     digests = named(trained=f"role = {literal(form.trained_role)}", digest=digest)
-    messages = turns.groupBy("place", "turn", *digests).agg(*named(sides="bit_or(side)"))
-    last_answers = {side: f"max(turn) FILTER (WHERE trained AND (sides & {bit}) > 0)" for side, bit in _SIDES.items()}
-    differs = f"sides != {sum(_SIDES.values())}"
-    figures = named(messages="count(*)", fork=f"min(turn) FILTER (WHERE {differs})", **last_answers)
-    parts = messages.groupBy("place").agg(*figures)
-
-    whole = over(["place.conv_id"])
-    answered = " AND ".join(f"max({side}) {whole} >= min(fork) {whole}" for side in _SIDES)
-    status = f"CASE WHEN min(fork) {whole} IS NULL THEN 'identical' WHEN {answered} THEN 'ok' ELSE 'no_answer' END"
-    forks = parts.select("place", "messages", *named(status=status, fork=f"min(fork) {whole}"))
+    messages = turns.groupBy("pair", "turn", *digests).agg(*named(sides="bit_or(side)"))
+    fork = f"min(turn) FILTER (WHERE sides != {sum(_SIDES.values())})"
+    answers = (f"max(turn) FILTER (WHERE trained AND (sides & {bit}) > 0) >= {fork}" for bit in _SIDES.values())
+    status = f"CASE WHEN {fork} IS NULL THEN 'identical' WHEN {' AND '.join(answers)} THEN 'ok' ELSE 'no_answer' END"
+    forks = messages.groupBy("pair").agg(*named(status=status, fork=fork, crowded=f"count(*) > {form.part_turns}"))
     # Writing a table frees the shuffle of the digests before that of the texts begins.
     with workspace(turns.sparkSession) as store:
         return checkpoint(store(forks))
 
 
-def _in_pieces(turns: DataFrame, parts: DataFrame, form: ChatFormat) -> DataFrame:
-    """Join the turns to their parts, and give each a ``piece``, which is 0 unless its part has too many messages.
-
-    Pieces follow the order of the turn numbers, and a hash deals out the rows that share one.
-    """
-    turns, room = join_lookup(turns, parts, ["place"]), len(_SIDES) * form.part_turns
-    crowded = f"messages > {room}"
-    if parts.where(crowded).isEmpty():
-        return turns.withColumns(exprs(piece="0L"))
-    numbers = turns.where(crowded).groupBy("place", "turn").agg(*named(tied="count(DISTINCT xxhash64(role, text))"))
-    numbers = numbers.withColumns(exprs(before=f"sum(tied) {over(['place'], 'turn')} - tied"))
-    piece = f"coalesce((before + pmod(xxhash64(role, text), tied)) DIV {room}, 0)"
-    return join_lookup(turns, numbers, ["place", "turn"], "left").withColumns(exprs(piece=piece))
+def _in_parts(turns: DataFrame, form: ChatFormat) -> DataFrame:
+    """Give the turns of crowded pairs a ``part``, by their rank within their section. Many tasks share the sort."""
+    order, tasks = ["pair", "section", "turn", "role", "text"], shuffle_partitions(turns.sparkSession)
+    ranges = turns.distinct().repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    marks = exprs(task="spark_partition_id()", place="monotonically_increasing_id()", message="1")
+    ranked = running_totals(stored(ranges.withColumns(marks)), "place", ["message"], order[:2], band="task")
+    return ranked.select(*turns.columns, *named(part=f"(message_upto - 1) DIV {form.part_turns}"))
 
 
 def _with_ids(pairs: DataFrame, form: ChatFormat) -> DataFrame:
@@ -149,22 +144,25 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, form: ChatFormat
     """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by ``conv_id``, and their turns by number.
 
     A row has ``conv_id``, ``part``, ``status``, ``fork``, the texts ``prompt``, ``chosen`` and ``rejected``, their
-    ``_ids``, and the completions' ``_mask``. A conversation whose turn numbers reach ``form.part_turns`` goes on in
-    further parts, each column continuing that of the part before. ``piece`` is 0, unless rows share numbers so often
-    that a part has over two messages for each number: it then goes on in further pieces in the same way.
+    ``_ids``, and the completions' ``_mask``. A pair is the one row with ``part`` 0, unless one of its three texts has
+    more than ``form.part_turns`` messages: each column then continues that of the part before.
 
     ``status`` is ``ok``; ``identical`` if the sides tie in every turn, when all is prompt; or ``no_answer`` if the
-    assistant says nothing after the fork on one side, as when that side is missing. Texts are never shortened, and a
+    assistant says nothing after the fork on one side, as when that side is missing. Texts are encoded whole, and a
     null one is empty. A null role is ``unknown``, a null turn is number -1, and rows with a null ``conv_id`` are one
-    conversation. A repeated row counts once, and different rows with one number are ordered by piece, role and text.
-    Other columns are ignored, and empty tables give no rows.
+    conversation. A repeated row counts once, and different rows with one number are ordered by role and text. Other
+    columns are ignored, and empty tables give no rows.
     """
-    turns = _turns(chosen, rejected, form)
-    in_prompt = "coalesce(turn < fork, true)"
-    sections = {"prompt": in_prompt, **{side: f"NOT {in_prompt} AND side = {bit}" for side, bit in _SIDES.items()}}
-    said = "collect_set(struct(turn, role, text))"
-    lists = {f"{name}_turns": f"sort_array({said} FILTER (WHERE {belongs}))" for name, belongs in sections.items()}
-    forked = _in_pieces(turns, _forks(turns, form), form).where(f"side = {_SIDES['chosen']} OR NOT {in_prompt}")
-    pieces = forked.groupBy("place", "piece", "status", "fork").agg(*named(**lists))
+    turns = _turns(chosen, rejected)
+    forks, section = _forks(turns, form), exprs(section="if(coalesce(turn < fork, true), 0, side)")
+    turns = join_lookup(turns, forks, ["pair"]).withColumns(section)
+    turns = turns.where(f"section > 0 OR side = {_SIDES['chosen']}").drop("side")
+    parts = turns.where("NOT crowded").withColumns(exprs(part="0L"))
+    if not forks.where("crowded").isEmpty():
+        parts = parts.unionByName(_in_parts(turns.where("crowded"), form))
+
+    said = "sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE section = {}))"
+    lists = {f"{name}_turns": said.format(number) for number, name in enumerate(_SECTIONS)}
+    pairs = parts.groupBy("pair", "part", "status", "fork").agg(*named(**lists))
     texts = named(**{name: form.rendered(f"{name}_turns") for name in _SECTIONS})
-    return _with_ids(pieces.select("place.*", "status", "fork", *lists, *texts, "piece"), form)
+    return _with_ids(pairs.select("pair.conv_id", "part", "status", "fork", *lists, *texts), form)

@@ -1,6 +1,9 @@
 """Preference pairs, worked by hand and decoded again. All chat turns are made up for the tests."""
 
-import re
+import random
+from functools import reduce
+from itertools import product, takewhile
+from operator import add, eq
 
 import pytest
 
@@ -64,23 +67,52 @@ def test_an_endless_conversation_goes_on_in_parts(spark):
     other = [*turns[:41], ("assistant", "no"), *turns[42:70]]
     parts = format_preferences(side(spark, {1: turns}), side(spark, {1: other}), ChatFormat(part_turns=16))
     rows = parts.orderBy("part").collect()
-    assert [row[1:4] for row in rows] == [(part, "ok", 41) for part in range(7)]
+    assert [row[1:4] for row in rows] == [(part, "ok", 41) for part in range(4)]
     whole = ["".join(row[name] for row in rows) for name in ("prompt", "chosen", "rejected")]
     assert whole == [rendered(turns[:41]), rendered(turns[41:]), rendered(other[41:])]
 
 
 @pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["broadcast", "salted"])
-def test_very_many_rows_with_one_turn_number_go_on_in_pieces(spark, limits):
+def test_very_many_rows_with_one_turn_number_keep_their_order_in_parts(spark, limits):
     tied = [(1, 1, "user", f"note {number}") for number in range(600)] * 2
-    sides = (side(spark, dict.fromkeys((1, 2), [*GREETING, ("assistant", answer)]), tied) for answer in "45")
+    sides = [side(spark, dict.fromkeys((1, 2), [*GREETING, ("assistant", answer)]), tied) for answer in "45"]
     with settings(spark, limits):
-        *rows, plain = format_preferences(*sides, ChatFormat(part_turns=16)).orderBy("conv_id", "piece").collect()
-    assert (plain.conv_id, plain.piece, plain.prompt) == (2, 0, rendered(GREETING))
-    assert {row[:4] for row in rows} == {(1, 0, "ok", 4)} and max(row.prompt.count("note") for row in rows) < 64
-    prompt, *answers = ("".join(row[name] for row in rows) for name in ("prompt", "chosen", "rejected"))
-    note = r"<\|im_start\|>user\nnote (\d+)<\|im_end\|>\n"
-    assert sorted(map(int, re.findall(note, prompt))) == list(range(600))
-    assert [re.sub(note, "", prompt), *answers] == [plain.prompt, plain.chosen, plain.rejected]
+        *rows, plain = format_preferences(*sides, ChatFormat(part_turns=16)).orderBy("conv_id", "part").collect()
+    assert (plain.conv_id, plain.part, plain.prompt) == (2, 0, rendered(GREETING))
+    assert [row[:4] for row in rows] == [(1, part, "ok", 4) for part in range(38)]
+    assert max(row.prompt.count("note") for row in rows) == 16
+    whole = by_key(format_preferences(*sides), "conv_id")[1]
+    assert whole.prompt == rendered([*GREETING[:2], *sorted({row[2:] for row in tied}), *GREETING[2:]])
+    assert [reduce(add, column) for column in zip(*(row[4:] for row in rows))] == list(whole[4:])
+
+
+def test_random_pairs_equal_a_direct_version_whatever_their_turn_numbers(spark, encoding):
+    source, numbers = random.Random(4), (-7, 0, 1, 1000, 1024, 2000, 10**12)
+    texts = ["yes", "no", '{"a":[1,22]},' * 1800, "x" + " " * 3000 + "y\n" + "\u3000\n" * 700, "\n" * 1001 + "\x1c"]
+    sides = [[], []]
+    for key, turn in product(range(40), numbers):
+        said = [(source.choice(["user", "assistant"]), source.choice(texts)) for _ in sides]
+        for rows, own in zip(sides, said if source.random() < 0.25 else said[:1] * 2):
+            rows += [(key, turn, *own)] * (source.random() < 0.95)
+    found = by_key(format_preferences(*(side(spark, {}, rows) for rows in sides)), "conv_id")
+
+    def ids(turns: list[tuple]) -> list[int]:
+        parts = [part for role, text in turns for part in ("<|im_start|>", role, "\n", text, "<|im_end|>", "\n")]
+        return [token for part in parts for token in encoding.encode(part, allowed_special="all")]
+
+    assert len(found) == 40
+    for key, row in found.items():
+        ours, theirs = ([turn[1:] for turn in rows if turn[0] == key] for rows in sides)
+        shared = len(list(takewhile(bool, map(eq, ours, theirs))))
+        for name, turns in (("prompt", ours[:shared]), ("chosen", ours[shared:]), ("rejected", theirs[shared:])):
+            turns = [turn[1:] for turn in turns]
+            assert (row[name], row[f"{name}_ids"]) == (rendered(turns), ids(turns))
+
+
+def test_more_white_space_than_the_tokenizer_can_match(spark, encoding):
+    turns = [("assistant", "a" + " " * 1_200_000 + "b")]
+    [row] = format_preferences(side(spark, {1: turns}), side(spark, {})).collect()
+    assert encoding.decode(row.chosen_ids) == rendered(turns)
 
 
 def test_empty_tables(spark):
