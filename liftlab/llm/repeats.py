@@ -5,7 +5,7 @@ length has a *core*, a long stretch inside it that its own bytes decide; neighbo
 *piece*, which is that core with a flank on either side. Equal windows have equal cores, hence:
 
 * a piece whose core occurs once has no repeat, and its text is never moved;
-* identical pieces, told by a 128-bit digest, are merged into one, and all their windows repeat;
+* identical pieces, found by a digest and confirmed byte for byte, are merged into one, and all their windows repeat;
 * the different pieces around a core go into a suffix array, with the core as a single symbol, where equal windows
   become neighbours.
 
@@ -25,9 +25,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import exprs, named, struct
+from liftlab.functions.expressions import exprs, named, over, struct
 from liftlab.llm.collisions import colliding
-from liftlab.llm.documents import KEY, keyed, with_texts
+from liftlab.llm.documents import KEY, keyed, with_popular_texts, with_texts
 from liftlab.llm.kernels.anchors import cut_pieces
 from liftlab.llm.kernels.arrays import offsets_of, ranges, runs_of
 from liftlab.llm.kernels.suffixes import repeated_starts
@@ -39,6 +39,8 @@ from liftlab.operators.skew import spread
 _SLICE_BYTES = 1 << 21
 _SLICE_PIECES = 32
 _PLACE = [*KEY, "start", "windows", "lead"]
+# Where the first piece of a shape is: its document, and how many bytes further on than its twin.
+_ORIGINAL = {"first_doc": "first.doc", "first_variant": "first.variant", "shift": "first.start - start"}
 
 
 @dataclass(frozen=True)
@@ -86,10 +88,34 @@ def _merge_identical(pieces: DataFrame, shape: Sequence[str], store: Store) -> t
     content = ["core", *shape]
     kinds = store(pieces.groupBy(*content).agg(*named(copies="count(*)", first=f"min({struct(*_PLACE)})")))
     contested = store(kinds.groupBy("core").agg(*named(rivals="count(*)")).where("rivals > 1"))
-    twins = store(pieces.join(kinds.where("copies > 1"), content, "semi").select(*KEY, "start", "windows"))
+    twins = store(pieces.join(kinds.where("copies > 1"), content).select(*_PLACE[:-1], *named(**_ORIGINAL)))
     return twins, store(kinds.join(contested, "core").select(*content, "first.*", "rivals"))
 
 
+def _joined_twins(twins: DataFrame) -> DataFrame:
+    """Neighbouring twins whose originals are neighbours too, as one. A copied document then is a few rows."""
+    along = over([*KEY, *_ORIGINAL], "start")
+    return (
+        twins.withColumns(exprs(opens=f"start > lag(start + windows) {along}"))
+        .withColumns(exprs(stretch=f"count_if(opens) {along}"))
+        .groupBy(*KEY, *_ORIGINAL, "stretch")
+        .agg(*named(start="min(start)", windows="max(start + windows) - min(start)"))
+    )
+
+
+def _confirm(twins: DataFrame, docs: DataFrame, method: Repeats) -> None:
+    """Compare the bytes of every twin with its original's, so that no removal rests on a digest alone."""
+    copies = twins.where("doc != first_doc OR variant != first_variant OR shift != 0").groupBy(*KEY)
+    own_bytes = f"substring(whole, one.start + 1, one.windows + {method.length - 1})"
+    claim = struct(doc="one.first_doc", variant="one.first_variant", start="one.start + one.shift", bytes=own_bytes)
+    cut = f"inline(transform(array(binary(text)), whole -> transform(copies, one -> {claim}))[0])"
+    with workspace(docs.sparkSession) as store:
+        copies = store(copies.agg(*named(copies=f"collect_list({struct('start', 'windows', *_ORIGINAL)})")))
+        claims = with_popular_texts(store(with_texts(copies, docs).selectExpr(cut).distinct()), docs)
+        if claims.where("substring(binary(text), start + 1, length(bytes)) != bytes").count():
+            raise ArithmeticError("two different pieces of text have the same 128-bit digest")
+
+
 def _with_flanks(pieces: DataFrame, docs: DataFrame, method: Repeats) -> DataFrame:
     """Fetch each piece's ``left`` and ``right`` flank, and name its ``core`` by the SHA-256 of the bytes."""
     core_start = "piece.start + piece.lead + 1"
@@ -151,6 +177,8 @@ def repeated_spans(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
     """Per ``KEY`` that has any, the ``spans`` of bytes that a repeated string covers."""
     with workspace(docs.sparkSession) as store:
         twins, contested = _merge_identical(colliding(_pieces(docs, method), "core", store), ["shape"], store)
+        twins = store(_joined_twins(twins))
+        _confirm(twins, docs, method)
         found, contested = [twins], store(_with_flanks(contested, docs, method))
         for width, narrower in zip(method.widths, method.widths[1:]):
             found.append(_sort_suffixes(contested.where(f"rivals <= {method.group_pieces}"), width))
@@ -159,7 +187,7 @@ def repeated_spans(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
                 break
             twins, contested = _merge_identical(_split(crowded, width, narrower), ["left", "right"], store)
             found.append(twins)
-        windows = reduce(DataFrame.unionByName, found)
+        windows = reduce(DataFrame.union, (rows.select(_PLACE[:-1]) for rows in found))
         return stored(merged_spans(windows.withColumns(exprs(end=f"start + windows + {method.length - 1}"))))
 
 

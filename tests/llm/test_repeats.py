@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from liftlab.llm import jobs
+from liftlab.llm import jobs, repeats
 from liftlab.llm.kernels.suffixes import suffix_array
 from liftlab.llm.repeats import Repeats, find_repeats, without_repeats
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, sample_rows, texts_of
@@ -60,6 +61,13 @@ def test_a_passage_that_every_document_quotes(spark):
     assert bag(find_repeats(corpus(spark, rows))) == bag(directly(rows))
 
 
+def test_pieces_that_only_share_a_digest_are_never_removed(spark, monkeypatch):
+    pieces, passage = repeats._pieces, prose(60, "shared")
+    monkeypatch.setattr(repeats, "_pieces", lambda *given: pieces(*given).withColumn("shape", F.lit(b"same")))
+    with pytest.raises(ArithmeticError, match="same 128-bit digest"):
+        find_repeats(corpus(spark, [(n, f"{prose(90, n)} {passage} {prose(90, -n)}") for n in range(1, 30)]))
+
+
 def test_cutting_leaves_no_half_characters(spark):
     docs = corpus(spark, [(1, "one 0123456789é!"), (2, "two-0123456789è?"), (3, None)])
     assert texts_of(without_repeats(docs, Repeats(10)), docs) == bag([(1, "one !"), (2, "two-?"), (3, None)])
@@ -74,4 +82,5 @@ def test_the_report_on_the_sample(spark, sample_data):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in directly(sample_rows(sample_data))
     ]
-    assert bag(jobs.repeat_removal(spark, sample_data)) == bag(expected)
+    outcomes = [(*row, row[2] > 0, row[2] / max(row[1], 1)) for row in expected]
+    assert bag(jobs.repeat_removal(spark, sample_data)) == bag(outcomes)
