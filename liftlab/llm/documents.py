@@ -70,6 +70,20 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_lookup(packed(docs), dropped.select(*KEY), KEY, "anti").select("row.*")
 
 
+def thinned(docs: DataFrame, keys: DataFrame, keepers: DataFrame) -> DataFrame:
+    """:func:`once_each` where ``keys`` has the ``KEY`` of every row, and most of them stay.
+
+    Only the keys that go or are repeated are joined to the texts, which need no shuffle while those measure small.
+    """
+    fates = keys.groupBy(*KEY).count().join(keepers.select(*KEY, *named(stays="true")), KEY, "left")
+    exceptions = checkpoint(fates.where("stays IS NULL OR count > 1"))
+    others, repeated = without(docs, exceptions), exceptions.where("stays").select(*KEY)
+    if repeated.isEmpty():
+        return others
+    copies = join_lookup(packed(docs).select(*KEY, "row"), repeated, KEY, "semi")
+    return others.union(copies.dropDuplicates(KEY).select("row.*"))
+
+
 def once_each(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``KEY`` in ``keepers``, even where a row is repeated."""
     return packed(docs).select(*KEY, "row").join(keepers, KEY, "semi").dropDuplicates(KEY).select("row.*")

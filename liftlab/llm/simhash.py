@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import exprs, literal, named
 from liftlab.llm.components import connected_components
-from liftlab.llm.documents import keyed, once_each
+from liftlab.llm.documents import keyed, thinned
 from liftlab.llm.kernels.pivots import BITS, choose_pivots, fingerprints, spanning_links
 from liftlab.llm.kernels.shingles import shingle_digests
 from liftlab.llm.tasks import text_slices, whole_groups
@@ -120,5 +120,6 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 
 def without_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """``docs``, with all its columns, reduced to the row with the smallest id in each group; of repeated rows, one."""
-    classes = _classes(fingerprint_documents(docs, method.shingle_words), method)
-    return once_each(docs, classes.groupBy("root").agg(*named(first="min(first)")).select("first.*"))
+    documents = stored(fingerprint_documents(docs, method.shingle_words))
+    keepers = _classes(documents, method).groupBy("root").agg(*named(first="min(first)")).select("first.*")
+    return thinned(docs, documents, keepers)

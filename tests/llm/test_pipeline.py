@@ -9,7 +9,7 @@ from liftlab.cli import main
 from liftlab.llm import jobs
 from liftlab.llm.token_shards import TokenShards
 from liftlab.llm.workspace import stored
-from tests.llm.support import ODD_ROWS, corpus, prose, texts_of
+from tests.llm.support import ODD_ROWS, bag, corpus, prose, texts_of
 from tests.support import plan_of, plans_of_checkpoints_and_writes
 
 
@@ -29,13 +29,28 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder):
         had, has = texts_of(before, before), texts_of(docs, before)
         assert not has - had
         dropped[name] = sorted((doc_id for doc_id, _ in (had - has).elements()), key=str)
-    assert dropped["language_id"] == [1000, 1001, 1002, 1003, None]
+    # The first is capitals and an emoji, which the made-up language never has. The others have no letter.
+    assert dropped["language_id"] == [-(2**63), 1000, 1001, 1002, 1003, None]
     assert dropped["simhash_near_dedup"] == [100, 1004]
     assert dropped["benchmark_decontamination"] == [101]
     assert 0 < len(dropped["source_mixing"]) < 40
     assert corpus_pipeline.write_tokens(spark, docs, folder).count() == docs.count()
 
 
+def test_each_later_stage_takes_the_odd_rows_itself(spark, folder):
+    docs = corpus(spark, ODD_ROWS)
+    distinct, clean, mixed = (texts_of(stage(spark, docs, folder), docs) for _, stage in corpus_pipeline.STAGES[1:4])
+    assert set(bag(ODD_ROWS) - distinct) == {(1001, ""), (1002, " \t\r\n"), (None, None), (1004, prose(90, "repeated"))}
+    assert clean == bag(ODD_ROWS) and not mixed - clean and mixed != clean
+    report = corpus_pipeline.write_tokens(spark, docs, folder).collect()
+    assert len(report) == len(ODD_ROWS) and sum(row.n_tokens == 1 for row in report) == 4
+
+
+def test_dropping_a_few_near_duplicates_shuffles_no_text(spark, tiny_data):
+    kept = corpus_pipeline.drop_near_duplicates(spark, jobs.read_table(spark, tiny_data, "documents"), tiny_data)
+    assert "Exchange" not in plan_of(kept).replace("BroadcastExchange", "")
+
+
 def test_an_empty_corpus_passes_through(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
