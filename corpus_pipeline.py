@@ -22,7 +22,8 @@ from liftlab.llm.workspace import new_folder, written
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not likely to be in any one of the labelled languages.
 
-    A row is judged by its text alone, so one without a label or an id, or a repeated one, stays like any other.
+    That includes a text that all of them find twice as surprising, byte for byte, as their own examples. A tie of two
+    languages stays. A row is judged by its text alone, so one without a label or an id, or a repeated one, stays too.
     """
     return in_known_languages(docs, language_model(docs))
 
