@@ -32,6 +32,11 @@ def literals(values: Iterable[object]) -> str:
     return ", ".join(map(literal, values))
 
 
+def identifier(name: str) -> str:
+    """A name like ``feed.events`` with each part quoted, so that any word can name a database or table."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
 def is_in(value: str, choices: Iterable[object]) -> str:
     """Whether ``value`` is one of ``choices``; false if there are none."""
     listing = literals(choices)

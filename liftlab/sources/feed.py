@@ -1,32 +1,85 @@
-"""Readers for a data folder that holds each table as ``NAME.parquet``, a file or a folder of files."""
+"""Readers for the feed's tables. What a job is given as its ``data`` may be any of these:
+
+* a folder that holds each table as ``NAME.parquet``, a file or a folder of files;
+* the name of the event log in Spark's catalog, such as ``feed.events``, with the other tables in its database;
+* the name of a catalog database that holds every table under its usual name;
+* the JDBC URL of a remote database that does.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlab.functions.expressions import identifier
+from liftlab.sources.catalog import CatalogTable
 from liftlab.sources.event_log import event_log
 from liftlab.sources.files import Location
+from liftlab.sources.remote import RemoteTable
 from liftlab.sources.schemas import TABLE_COLUMNS, as_ddl, check_columns
 
+LOG = "feed_actions"
+
+
+def _is_remote(data: str) -> bool:
+    return data.startswith("jdbc:")
+
+
+def _is_folder(spark: SparkSession, data: str) -> bool:
+    return not _is_remote(data) and ("/" in data or Location(spark, data).exists())
+
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _in_catalog(spark: SparkSession, data: str, name: str) -> CatalogTable | None:
+    """One of the feed's tables, unless ``data`` is a folder or a URL."""
+    if _is_remote(data) or _is_folder(spark, data):
+        return None
+    log = CatalogTable(spark, data)
+    if log.exists():
+        return log if name == LOG else log.beside(name)
+    if not spark.catalog.databaseExists(identifier(data)):
+        raise ValueError(f"there is no table, database or folder {data}")
+    return CatalogTable(spark, f"{data}.{name}")
+
+
+def _as_stored(spark: SparkSession, data: str, name: str) -> DataFrame:
+    if _is_remote(data):
+        # Jobs filter by date, and a database finds nothing to read in a slice of other dates.
+        dates_first = sorted(TABLE_COLUMNS[name], key=lambda column: column not in ("time", "day"))
+        return RemoteTable(spark, data, name).read(TABLE_COLUMNS[name], dates_first)
+    table = _in_catalog(spark, data, name)
+    return table.read() if table else spark.read.parquet(f"{data}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     """Read one of the feed's tables, refusing it if a column is missing or mistyped."""
-    return check_columns(spark.read.parquet(f"{folder}/{name}.parquet"), TABLE_COLUMNS[name], name)
+    return check_columns(_as_stored(spark, data, name), TABLE_COLUMNS[name], name)
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
+def read_events(spark: SparkSession, data: str) -> DataFrame:
     """Read the event log for a job that needs only its five event columns."""
-    return event_log(spark.read.parquet(f"{folder}/feed_actions.parquet"))
+    return event_log(_as_stored(spark, data, LOG))
 
 
-def read_log_as_stored(spark: SparkSession, folder: str) -> DataFrame:
+def read_log_as_stored(spark: SparkSession, data: str) -> DataFrame:
     """Read the event log with exactly the columns that it has, checked as by :func:`read_events`."""
-    log = spark.read.parquet(f"{folder}/feed_actions.parquet")
+    log = _as_stored(spark, data, LOG)
     event_log(log)
     return log
 
 
+def user_by_user(spark: SparkSession, data: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``compute`` of the event log, for a computation that never brings two users together.
+
+    On a log that is bucketed by user this needs no shuffle, but for the partial results of its crowded users.
+    """
+    table = _in_catalog(spark, data, LOG)
+    parts = map(event_log, table.parts()) if table else [read_events(spark, data)]
+    return reduce(DataFrame.unionByName, map(compute, parts))
+
+
 def _check_files_so_far(spark: SparkSession, folder: str, name: str) -> None:
     """Under a declared schema a missing column would quietly be read as nulls. A folder without files yet is fine."""
     try:
@@ -38,6 +91,8 @@ def _check_files_so_far(spark: SparkSession, folder: str, name: str) -> None:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream with its declared schema, oldest files first, picking up new ones as they land."""
+    if not _is_folder(spark, folder):
+        raise ValueError("a stream follows the files of a folder, not a catalog table or a remote database")
     _check_files_so_far(spark, folder, name)
     path = f"{folder}/{name}.parquet"
     if Location(spark, path).is_file():

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlab.functions.expressions import identifier
+
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
@@ -20,8 +22,9 @@ def attach_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> str:
     return spark.conf.get("spark.sql.globalTempDatabase")
 
 
-def _quoted(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+def tables_named(text: str, placeholder: str) -> set[str]:
+    """The tables that the text names in the database for which ``placeholder`` stands."""
+    return {name.lower() for name in re.findall(rf"\{{{placeholder}\}}\.`?(\w+)", text)}
 
 
 def run_sql(
@@ -38,7 +41,7 @@ def run_sql(
     """
 
     def filled(match: re.Match) -> str:
-        return _quoted(settings[match[1]]) if match[1] in settings else match[0]
+        return identifier(settings[match[1]]) if match[1] in settings else match[0]
 
     query = _PLACEHOLDER.sub(filled, text).strip().rstrip(";")
     return spark.sql(f"SELECT * FROM (\n{query}\n)", args=dict(parameters or {}))
