@@ -1,7 +1,7 @@
-"""Random draws from one block of a population, for the iterations ``first`` to ``last``.
+"""Random draws from a population that is cut into blocks, in two steps.
 
-All blocks of a population get the same seed. Each therefore makes the same draws over the whole population and
-keeps those that fall on its own members: together they draw exactly, without exchanging a word.
+A *split* sees only the blocks' weights, and decides how many of each iteration's draws fall in which block. Each block
+then makes its own share of the draws. Together that is an exact draw from the whole population.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+SHARES = "block bigint, iteration bigint, draws bigint"
 PARTIAL_MOMENTS = "iteration bigint, n bigint, total double, squares double, low double, high double"
 RESAMPLED_TOTALS = "iteration bigint, likes bigint, views bigint"
 
@@ -22,49 +23,61 @@ RESAMPLED_TOTALS = "iteration bigint, likes bigint, views bigint"
 _DRAWS_AT_ONCE = 50_000
 
 Columns = tuple[np.ndarray, ...]
+Kernel = Callable[..., Iterator[Columns]]
 
 
-def _generator(seed: int, stream: int = 0) -> np.random.Generator:
-    return np.random.default_rng([seed % 2**64, stream])
+def _generator(seed: int) -> np.random.Generator:
+    return np.random.default_rng(seed % 2**64)
 
 
-def _in_chunks(first: int, last: int, draws_each: int) -> list[np.ndarray]:
-    iterations = np.arange(first, last + 1)
-    return np.array_split(iterations, min(len(iterations), 1 + len(iterations) * draws_each // _DRAWS_AT_ONCE))
+def _in_chunks(work: int, *columns: Sequence[int]) -> Iterator[Columns]:
+    chunks = min(len(columns[0]), 1 + work // _DRAWS_AT_ONCE)
+    return zip(*(np.array_split(np.asarray(column), chunks) for column in columns))
 
 
-def subsample_moments(
-    members: pa.DoubleArray, weight_before: int, total_weight: int, sample_size: int, seed: int, first: int, last: int
-) -> Iterator[Columns]:
-    """Draw ``sample_size`` distinct users per iteration, and give the partial moments of those in this block."""
+def hypergeometric_split(members: pa.StructArray, iterations: list[int], size: int, seed: int) -> Iterator[Columns]:
+    """How a sample of distinct users falls into the blocks, which is multivariate hypergeometric.
+
+    Counting distinct random places by block gives just that, at a cost that follows the sample and not the blocks.
+    """
+    blocks, ends = members.field("block").to_numpy(), np.cumsum(members.field("weight").to_numpy())
+    one_sample = partial(_generator(seed).choice, ends[-1], size, replace=False, shuffle=False)
+    for (some,) in _in_chunks(len(iterations) * size, iterations):
+        hit = np.searchsorted(ends, np.stack([one_sample() for _ in some]), "right")
+        cells, draws = np.unique(some[:, None] * len(blocks) + hit, return_counts=True)
+        yield blocks[cells % len(blocks)], cells // len(blocks), draws
+
+
+def multinomial_split(members: pa.StructArray, iterations: list[int], size: int, seed: int) -> Iterator[Columns]:
+    """How a sample that is drawn with replacement falls into the blocks."""
+    blocks, weights, random = members.field("block").to_numpy(), members.field("weight").to_numpy(), _generator(seed)
+    for (some,) in _in_chunks(len(iterations) * len(blocks), iterations):
+        draws = random.multinomial(size, weights / weights.sum(), len(some))
+        rows, hit = draws.nonzero()
+        yield blocks[hit], some[rows], draws[rows, hit]
+
+
+def subsample_moments(members: pa.DoubleArray, iterations: list[int], draws: list[int], seed: int) -> Iterator[Columns]:
+    """For each iteration, the partial moments of so many distinct users of this block."""
     values = members.to_numpy()
-    one_sample = partial(_generator(seed).choice, total_weight, sample_size, replace=False, shuffle=False)
-    for iterations in _in_chunks(first, last, sample_size):
-        drawn = np.stack([one_sample() for _ in iterations])
-        here = (drawn >= weight_before) & (drawn < weight_before + len(values))
-        sample, n = values[drawn[here] - weight_before], here.sum(axis=1)
-
-        iterations, n = iterations[n > 0], n[n > 0]
-        starts = np.cumsum(n) - n
+    one_sample = partial(_generator(seed).choice, len(values), replace=False, shuffle=False)
+    for some, n in _in_chunks(sum(draws), iterations, draws):
+        sample, starts = values[np.concatenate([one_sample(size) for size in n.tolist()])], np.cumsum(n) - n
         total = np.add.reduceat(sample, starts)
         squares = np.add.reduceat((sample - np.repeat(total / n, n)) ** 2, starts)
-        yield iterations, n, total, squares, np.minimum.reduceat(sample, starts), np.maximum.reduceat(sample, starts)
+        yield some, n, total, squares, np.minimum.reduceat(sample, starts), np.maximum.reduceat(sample, starts)
 
 
-def resampled_totals(
-    members: pa.StructArray, block_weights: list[int], block_number: int, seed: int, first: int, last: int
-) -> Iterator[Columns]:
-    """Draw as many users as there are, with replacement, and total the likes and views of those in this block."""
+def resampled_totals(members: pa.StructArray, iterations: list[int], draws: list[int], seed: int) -> Iterator[Columns]:
+    """For each iteration, the likes and views of so many users of this block, drawn with replacement."""
     likes, views, users = (members.field(name).to_numpy() for name in ("likes", "views", "users"))
-    weights = np.array(block_weights)
-    shared, own = _generator(seed), _generator(seed, block_number)
-    for iterations in _in_chunks(first, last, len(users) + len(weights)):
-        per_block = shared.multinomial(weights.sum(), weights / weights.sum(), len(iterations))
-        drawn = own.multinomial(per_block[:, block_number - 1], users / users.sum())
-        yield iterations, drawn @ likes, drawn @ views
+    random = _generator(seed)
+    for some, n in _in_chunks(len(iterations) * len(users), iterations, draws):
+        drawn = random.multinomial(n, users / users.sum())
+        yield some, drawn @ likes, drawn @ views
 
 
-def draw(tasks: DataFrame, kernel: Callable[..., Iterator[Columns]], returns: str, keep: Sequence[str]) -> DataFrame:
+def draw(tasks: DataFrame, kernel: Kernel, returns: str, keep: Sequence[str]) -> DataFrame:
     """Call ``kernel`` with the columns of each row that it names. Its rows carry the task's columns in ``keep``."""
     _, *parameters = inspect.signature(kernel).parameters
     schema = StructType([*(tasks.schema[name] for name in keep), *StructType.fromDDL(returns)])
@@ -77,4 +90,5 @@ def draw(tasks: DataFrame, kernel: Callable[..., Iterator[Columns]], returns: st
                 kept = batch.select(keep).take(np.full(len(results[0]), row))
                 yield pa.record_batch([*kept.columns, *results], names=schema.names)
 
-    return tasks.select(*keep, "members", *parameters).mapInArrow(run, schema)
+    run.__name__ = kernel.__name__
+    return tasks.select(*dict.fromkeys([*keep, "members", *parameters])).mapInArrow(run, schema)

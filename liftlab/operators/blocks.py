@@ -6,53 +6,70 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import exprs, named, over
+from liftlab.functions.expressions import exprs, named
+from liftlab.kernels.draws import SHARES, Kernel, draw
 from liftlab.operators.skew import join_lookup, spread
 from liftlab.settings import BLOCK_ROWS
 
+_BLOCK = ["population", "block"]
+_ORDER = ["population", "seed"]
+
+
+def _crowded(rows: DataFrame, key: str, size: int) -> DataFrame:
+    return rows.groupBy(key).agg(*named(blocks=f"ceil(count(*) / {size})")).where("blocks > 1")
+
 
 def with_block(rows: DataFrame, key: str, unit: Sequence[str], size: int) -> DataFrame:
-    """Add ``block``, which cuts each key's rows into parts of about ``size`` that are safe to collect.
+    """Add ``block``, which cuts each key's rows into ``blocks`` parts of about ``size`` that are safe to collect.
 
     ``unit`` names the columns that tell one key's rows apart. A key with at most ``size`` rows stays whole.
     """
-    crowded = rows.groupBy(key).agg(*named(blocks=f"ceil(count(*) / {size})")).where("blocks > 1")
-    if crowded.isEmpty():
-        return rows.selectExpr("*", "0L AS block")
-    block = f"pmod(xxhash64({', '.join(unit)}), coalesce(blocks, 1))"
-    return join_lookup(rows, crowded, [key], "left").select(*rows.columns, *named(block=block))
+    sized = join_lookup(rows, _crowded(rows, key, size), [key], "left").withColumns(exprs(blocks="coalesce(blocks, 1)"))
+    return sized.withColumns(exprs(block=f"pmod(xxhash64({', '.join(unit)}), blocks)"))
 
 
 def in_runs(orders: DataFrame, iterations: int, run_length: str, seed: int, identity: Sequence[str]) -> DataFrame:
-    """Cut each work order's iterations into runs from ``first`` to ``last``, each with a ``seed`` of its own.
+    """Cut each work order's iterations into runs, each with the array of its ``iterations`` and a ``seed`` of its own.
 
     That seed depends on the order's ``identity`` and not on the cluster, so any cluster makes the same draws.
     """
     runs = orders.withColumns(exprs(first=f"explode(sequence(1L, {iterations}L, bigint({run_length})))"))
-    last = f"least(first + {run_length} - 1, {iterations})"
-    return runs.withColumns(exprs(last=last, seed=f"xxhash64({seed}, {', '.join(identity)}, first)"))
+    own = f"sequence(first, least(first + {run_length} - 1, {iterations}))"
+    return runs.withColumns(exprs(iterations=own, seed=f"xxhash64({seed}, {', '.join(identity)}, first)"))
+
+
+def _whole_tasks(rows: DataFrame, orders: DataFrame, member: str) -> DataFrame:
+    packed = rows.groupBy("population").agg(*named(members=f"sort_array(collect_list({member}))"))
+    return spread(orders.join(packed, "population")).withColumns(exprs(draws="array_repeat(size, size(iterations))"))
+
+
+def _shares(rows: DataFrame, orders: DataFrame, split: Kernel, weight: str) -> DataFrame:
+    """Each work order once for every block that it draws from, with just the ``iterations`` in which it does."""
+    weights = rows.groupBy(*_BLOCK).agg(*named(weight=f"sum({weight})"))
+    layouts = weights.groupBy("population").agg(*named(members="sort_array(collect_list(struct(block, weight)))"))
+    dealt = draw(spread(orders.join(layouts, "population")), split, SHARES, keep=_ORDER)
+    shares = dealt.groupBy(*_ORDER, "block").agg(*named(shares="sort_array(collect_list(struct(iteration, draws)))"))
+    own = exprs(iterations="shares.iteration", draws="shares.draws", seed="xxhash64(seed, block)")
+    return shares.join(orders.drop("iterations"), _ORDER).withColumns(own).drop("shares")
 
 
-def block_tasks(rows: DataFrame, orders: DataFrame, unit: Sequence[str], member: str, weight: str = "1") -> DataFrame:
-    """Deal out one row for every work order and every block of the population that the order names.
+def block_tasks(
+    rows: DataFrame, orders: DataFrame, unit: Sequence[str], member: str, split: Kernel, weight: str = "1"
+) -> DataFrame:
+    """Deal out one row for every work order and every block that it draws from.
 
-    Both inputs have a ``population`` column. ``rows``, which ``unit`` tells apart, is read more than once. The result
-    has the order's columns and these, of which Spark computes only the ones that are used:
+    Both inputs have a ``population`` column, and the orders, which are :func:`in_runs`, the ``size`` of their samples.
+    ``rows``, which ``unit`` tells apart, is read more than once. A population that needs several blocks has each sample
+    divided between them once, by ``split`` and their summed ``weight``; so more blocks never mean more draws.
 
-    * ``members``: the formula ``member`` of the block's rows as a sorted array, so input order plays no role;
-    * ``weight_before`` and ``total_weight``: the summed ``weight`` of the earlier blocks and of all;
-    * ``block_weights`` and ``block_number``: that of each block, and this block's place among them from 1.
+    The result has the order's columns, a ``seed`` of its own, the ``draws`` to make in each of its ``iterations``, and
+    ``members``: the formula ``member`` of the block's rows as a sorted array, so that input order plays no role.
     """
-    rows = with_block(rows, "population", unit, BLOCK_ROWS.of(rows.sparkSession))
-    blocks = rows.groupBy("population", "block")
-    so_far = over(["population"], "block")
-    in_all = over(["population"], "block", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    places = named(
-        weight_before=f"sum(weight) {so_far} - weight",
-        total_weight=f"sum(weight) {in_all}",
-        block_weights=f"collect_list(weight) {in_all}",
-        block_number=f"row_number() {so_far}",
-    )
-    layout = blocks.agg(*named(weight=f"sum({weight})")).select("population", "block", *places)
-    packed = blocks.agg(*named(members=f"sort_array(collect_list({member}))"))
-    return spread(orders.join(layout, "population").join(packed, ["population", "block"]))
+    size = BLOCK_ROWS.of(rows.sparkSession)
+    if _crowded(rows, "population", size).isEmpty():
+        return _whole_tasks(rows, orders, member)
+    rows = with_block(rows, "population", unit, size)
+    divided = rows.where("blocks > 1")
+    packed = divided.groupBy(*_BLOCK).agg(*named(members=f"sort_array(collect_list({member}))"))
+    whole = _whole_tasks(rows.where("blocks = 1"), orders, member)
+    return whole.unionByName(_shares(divided, orders, split, weight).join(packed, _BLOCK).drop("block"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from liftlab.functions.actions import CTR
 from liftlab.functions.expressions import literal, named, struct, sums
 from liftlab.functions.ratios import ratio
-from liftlab.kernels.draws import RESAMPLED_TOTALS, draw, resampled_totals
+from liftlab.kernels.draws import RESAMPLED_TOTALS, draw, multinomial_split, resampled_totals
 from liftlab.operators.blocks import block_tasks, in_runs
 from liftlab.scratch import checkpoint
 
@@ -27,9 +27,10 @@ def pooled_ctr_intervals(values: DataFrame, resamples: int = 10_000, alpha: floa
     pooled = named(ctr=ratio("sum(users * likes)", "sum(users * views)"))
     groups = kinds.groupBy("population").agg(*sums("users"), *pooled)
 
-    large_enough = groups.where(f"users >= {_FEWEST_USERS}").select("population")
+    large_enough = groups.where(f"users >= {_FEWEST_USERS}").selectExpr("population", "users AS size")
     orders = in_runs(large_enough, resamples, str(_RESAMPLES_PER_RUN), seed, ["population"])
-    tasks = block_tasks(kinds, orders, ["likes", "views"], struct("likes", "views", "users"), weight="users")
+    kind = struct("likes", "views", "users")
+    tasks = block_tasks(kinds, orders, ["likes", "views"], kind, multinomial_split, weight="users")
     parts = draw(tasks, resampled_totals, RESAMPLED_TOTALS, keep=["population"])
     totals = parts.groupBy("population", "iteration").agg(*sums("likes", "views"))
     ends = literal([alpha / 2, 1 - alpha / 2])

@@ -1,8 +1,8 @@
 """Thousands of Welch tests on fresh subsamples of two groups, and what their p-values say about the split.
 
-No user is copied per iteration and no group has to fit in a task. Each group is cut into blocks; a task holds one
-block, takes the draws that fall in it and returns their partial moments; Spark merges those by iteration and runs
-the tests. The shuffle therefore carries one row per block and iteration, not one per draw.
+No user is copied per iteration and no group has to fit in a task. A large group is cut into blocks, and each sample
+is divided between them; a task holds one block, draws its share and returns the partial moments; Spark merges those
+by iteration and runs the tests. The shuffle carries one row for each iteration and block that it draws from.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, struct
 from liftlab.functions.moments import merged_moments
 from liftlab.functions.ratios import percentage
-from liftlab.kernels.draws import PARTIAL_MOMENTS, draw, subsample_moments
+from liftlab.kernels.draws import PARTIAL_MOMENTS, draw, hypergeometric_split, subsample_moments
 from liftlab.operators.blocks import block_tasks, in_runs
 from liftlab.operators.experiments.sampling import USUAL_SAMPLE_SIZE
 from liftlab.operators.experiments.welch import pair_moments, side_moments, two_sides, with_welch_test
@@ -68,7 +68,8 @@ def _comparisons(
 def _work_orders(comparisons: DataFrame, design: Resampling, by: Sequence[str]) -> DataFrame:
     """One row per comparison that can be sampled, side, and run of iterations."""
     sides = one_row_each({"side": literal(side), "population": struct(*by, exp_group=f"group_{side}")} for side in "ab")
-    orders = comparisons.select("comparison", "comparison.*").where("sample_size >= 2").select("*", sides)
+    orders = comparisons.select("comparison", "comparison.*").where("sample_size >= 2")
+    orders = orders.select("*", *named(size="sample_size"), sides)
     run_length = f"greatest({_DRAWS_PER_RUN} DIV greatest(sample_size, {USUAL_SAMPLE_SIZE}), 1)"
     return in_runs(orders, design.iterations, run_length, design.seed, [*by, "group_a", "group_b", "side"])
 
@@ -89,7 +90,7 @@ def subsamples(
     values = checkpoint(values.select(*by, "exp_group", "user_id", *named(value=f"double({value})")))
     comparisons = checkpoint(_comparisons(values, design, groups, by))
     users = values.where("value IS NOT NULL").select(*named(population=struct(*by, "exp_group")), "user_id", "value")
-    tasks = block_tasks(users, _work_orders(comparisons, design, by), unit=["user_id"], member="value")
+    tasks = block_tasks(users, _work_orders(comparisons, design, by), ["user_id"], "value", hypergeometric_split)
     parts = draw(tasks, subsample_moments, PARTIAL_MOMENTS, keep=["comparison", "side"])
     moments = named(**merged_moments("side", "a"), **merged_moments("side", "b"))
     return parts.unionByName(comparisons, allowMissingColumns=True).groupBy("comparison", "iteration").agg(*moments)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.expressions import exprs, is_in, literal, over
+from liftlab.functions.expressions import exprs, is_in, literal
+from liftlab.operators.ordered import numbered_by_ticket
 from liftlab.scratch import checkpoint
 
 USUAL_SAMPLE_SIZE = 500
@@ -17,7 +18,8 @@ def sample_users(values: DataFrame, groups: Sequence[object], size: int | None =
     """Draw ``size`` distinct users from each group, numbered by ``position``, beside the ``group_users`` offered.
 
     Without a size it is 500, or half the smallest group if that is less. A size that a group cannot supply is
-    refused. Users are ranked by a seeded hash of their id, so the order of the input plays no role.
+    refused. Users are ranked by a seeded hash of their id, so the order of the input plays no role, and they are
+    numbered over many tasks, so a sample may be as large as its group.
     """
     values = checkpoint(values.where(is_in("exp_group", groups)))
     offered = dict.fromkeys(groups, 0) | dict(values.groupBy("exp_group").count().collect())
@@ -34,8 +36,8 @@ def sample_users(values: DataFrame, groups: Sequence[object], size: int | None =
     # Only the lowest tickets are sorted. The chance that this margin leaves fewer than `size` is below 1e-30.
     shortlisted = size + 12 * math.sqrt(size) + 150
     shortlist = values.withColumns(tickets).where(f"(ticket / pow(2, 64) + 0.5) * group_users <= {shortlisted}")
-    ranked = shortlist.withColumns(exprs(position=f"row_number() {over(['exp_group'], 'ticket, user_id')}"))
-    sample = checkpoint(ranked.where(f"position <= {size}").drop("ticket"))
+    ranked = numbered_by_ticket(shortlist, "user_id", ["exp_group"]).where(f"position <= {size}").drop("positions")
+    sample = checkpoint(ranked.withColumns(exprs(position="int(position)" if size < 2**31 else "position")))
     if sample.count() < size * len(offered):
         raise ArithmeticError(f"seed {seed} shortlists fewer than {size} users of a group; choose another")
     return sample

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import exprs, literal, named, over, struct, sums
+from liftlab.scratch import checkpoint
 from liftlab.session import shuffle_partitions
 
 _BANDS_PER_OCTAVE = 256
@@ -69,3 +70,10 @@ def quantile(value: str, weight: str, share: float) -> str:
     below = f"min({value}) FILTER (WHERE {weight}_upto > floor({rank}))"
     above = f"min({value}) FILTER (WHERE {weight}_upto > ceil({rank}))"
     return f"({below} + ({above} - {below}) * max({rank} % 1))"
+
+
+def medians(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Each key's exact ``median_<value>``, midway for an even count. Equal values are counted on the map side."""
+    counts = checkpoint(rows.groupBy(*by, value).agg(*named(ties="count(*)")))
+    median = named(**{f"median_{value}": quantile(value, "ties", 0.5)})
+    return running_totals(counts, value, ["ties"], by).groupBy(*by).agg(*median)
