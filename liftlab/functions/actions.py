@@ -12,3 +12,8 @@ LIKES_AND_VIEWS = {"likes": f"count_if({IS_LIKE})", "views": f"count_if({IS_VIEW
 
 # The unrounded click-through rate of a row with those two counts. Lost views can push it past 1.
 CTR = ratio("likes", "views")
+
+
+def likes_and_views_where(condition: str) -> dict[str, str]:
+    """``LIKES_AND_VIEWS`` of only those events of a group that meet the condition."""
+    return {name: f"{count} FILTER (WHERE {condition})" for name, count in LIKES_AND_VIEWS.items()}

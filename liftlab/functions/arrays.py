@@ -6,6 +6,11 @@ def array_total(array: str, term: str = "x") -> str:
     return f"aggregate({array}, 0D, (so_far, x) -> so_far + {term})"
 
 
+def running_sums(array: str, term: str = "x") -> str:
+    """The :func:`array_total` of the first 0, 1, 2, ... elements, as an array."""
+    return f"aggregate({array}, array(0D), (so_far, x) -> array_append(so_far, element_at(so_far, -1) + {term}))"
+
+
 def array_mean(array: str, term: str = "x") -> str:
     """The mean of ``term`` over the elements; null for an empty array."""
     return f"try_divide({array_total(array, term)}, size({array}))"

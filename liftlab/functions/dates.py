@@ -22,6 +22,11 @@ def hour_start(number: str) -> str:
     return f"timestampadd(HOUR, {number}, {_EPOCH})"
 
 
+def seconds_between(earlier: str, later: str) -> str:
+    """The seconds, with their fractions, from one wall-clock time to another."""
+    return f"double(CAST(CAST({later} - {earlier} AS INTERVAL SECOND) AS decimal(18, 6)))"
+
+
 def week_start(day: str = "day", weekday: str = FIRST_WEEKDAY) -> str:
     """The latest ``weekday`` on or before ``day``."""
     return f"date_sub(next_day({day}, {literal(weekday)}), 7)"

@@ -19,6 +19,11 @@ def log_gamma(x: str, derivative: int = 0) -> str:
     return _special("Gamma", ("logGamma", "digamma", "trigamma")[derivative], x)
 
 
+def rough_normal_share(z: str) -> str:
+    """The normal probability up to ``z``, to within 0.00015 (Page, 1977). Plain arithmetic, which fits anywhere."""
+    return f"(1 / (1 + exp(-({z}) * (1.5976D + 0.070566D * ({z}) * ({z})))))"
+
+
 def student_two_sided_tail(t: str, df: str) -> str:
     """The chance that Student's distribution with ``df`` degrees of freedom lies further out than ``t``."""
     square, half = f"pow({t}, 2)", f"({df}) / 2"
