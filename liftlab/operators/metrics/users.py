@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftlab.functions.actions import CTR, LIKES_AND_VIEWS
+from liftlab.functions.actions import CTR, LIKES_AND_VIEWS, likes_and_views_where
 from liftlab.functions.dates import week_start
 from liftlab.functions.expressions import exprs, named
 from liftlab.periods import Period
@@ -33,6 +33,13 @@ def user_ctr(
     return with_ctr(count_actions(in_groups(user_events(events, period), groups), *by, "user_id", "exp_group"))
 
 
+def user_history(events: DataFrame, period: Period) -> DataFrame:
+    """Per group and user, null ones too: all events, the days and times that they span, and the rate in ``period``."""
+    spans = named(events="count(*)", active_days="count(DISTINCT day)", first_time="min(time)", last_time="max(time)")
+    counts = named(**likes_and_views_where(period.covers()))
+    return with_ctr(event_log(events).groupBy("exp_group", "user_id").agg(*spans, *counts))
+
+
 def weekly_user_ctr(events: DataFrame) -> DataFrame:
     """:func:`user_ctr` within each week of the log, named by ``week_start``."""
     return user_ctr(event_log(events).withColumns(exprs(week_start=week_start())), by=["week_start"])

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators.experiments import exposure, heterogeneity, outcomes, readout, register
+from liftlab.operators.experiments import exposure, heterogeneity, interactions, outcomes, readout, register
 from liftlab.operators.experiments.resampling import Resampling
 from liftlab.plans.output import output_folder
 from liftlab.scratch import checkpoint
@@ -88,6 +88,12 @@ def experiment_novelty_check(spark: SparkSession, data: str, early_days: int = 3
     return heterogeneity.novelty_checks(days, early_days, alpha)
 
 
+def experiment_interactions(spark: SparkSession, data: str) -> DataFrame:
+    """Test whether one experiment's effect on the click-through rate depends on the user's arm in another."""
+    users = interactions.shared_user_metrics(read_events(spark, data), *_register(spark, data))
+    return interactions.interaction_tests(users)
+
+
 def experiment_daily_progress(spark: SparkSession, data: str) -> DataFrame:
     """Show how each experiment's test of the click-through rate stood at the end of each of its days."""
     experiments, assignments = _register(spark, data)

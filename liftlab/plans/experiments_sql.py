@@ -1,6 +1,6 @@
 """The exact results of :mod:`liftlab.plans.experiments` with their default arguments, stated in DuckDB SQL."""
 
-from liftlab.plans.shared_sql import EVENTS, LIKES_VIEWS_AND_CTR, chi_square_tail, moments, welch_tests
+from liftlab.plans.shared_sql import EVENTS, LIKES_VIEWS_AND_CTR, STUDENT_TAIL, chi_square_tail, moments, welch_tests
 
 _ARMS = {"control": "arm = 'control'", "test": "arm = 'test'"}
 
@@ -204,3 +204,36 @@ SELECT experiment_id, n_control, n_test, theta, raw_effect, mean_test - mean_con
 FROM {welch_tests(_ADJUSTED, "test", "control")}
 WHERE n_control > 1 AND n_test > 1
 """
+
+# The four cells of two experiments, by the first letters of their arms.
+_CELLS = {cell: f"cell = '{cell}'" for cell in ("cc", "tc", "ct", "tt")}
+
+EXPERIMENT_INTERACTIONS = f"""
+WITH members AS (FROM ({MEMBERS}) QUALIFY count(*) OVER (PARTITION BY experiment_id, user_id) = 1),
+counted AS MATERIALIZED (
+    SELECT event, experiment_id, left(arm, 1) AS arm, user_id, action
+    FROM members JOIN (SELECT *, row_number() OVER () AS event FROM {EVENTS}) USING (user_id)
+    WHERE time >= assigned_at AND day BETWEEN first_day AND coalesce(last_day, DATE 'infinity')
+),
+shared AS (
+    SELECT experiment_a, experiment_b, cell, user_id, {LIKES_VIEWS_AND_CTR}
+    FROM (
+        SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b, a.arm || b.arm AS cell,
+            a.user_id, a.action
+        FROM counted a JOIN counted b ON a.event = b.event AND a.experiment_id < b.experiment_id
+    )
+    GROUP BY ALL
+),
+tests AS (
+    SELECT *, mean_tt + mean_cc - mean_tc - mean_ct AS interaction,
+        {" + ".join(f"var_{cell} / n_{cell}" for cell in _CELLS)} AS error,
+        interaction / nullif(sqrt(error), 0) AS t,
+        error ** 2 / nullif({" + ".join(f"(var_{c} / n_{c}) ** 2 / (n_{c} - 1)" for c in _CELLS)}, 0) AS df,
+        {STUDENT_TAIL}
+    FROM (SELECT experiment_a, experiment_b, {moments("ctr", **_CELLS)} FROM shared WHERE views > 0 GROUP BY ALL)
+)
+SELECT experiment_a, experiment_b, n_cc AS both_control, n_tc AS a_test_only, n_ct AS b_test_only, n_tt AS both_test,
+    interaction, t, df, p_value,
+    CASE WHEN p_value IS NOT NULL THEN least(p_value * count(p_value) OVER (), 1) END AS p_adjusted
+FROM tests
+"""

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.operators.impact import backtest, campaign, levels, local_level, report, ridge, structural, trend
 from liftlab.operators.impact.campaign import CAMPAIGN_METRICS
+from liftlab.operators.impact.change_points import level_segments
 from liftlab.operators.impact.controls import controlled_studies
 from liftlab.operators.impact.local_level import LocalLevel
+from liftlab.operators.impact.paths import Counterfactuals, Drawing
 from liftlab.operators.impact.structural import Structural
 from liftlab.operators.impact.studies import as_studies, histories
 from liftlab.operators.metrics.daily import daily_metrics
@@ -120,6 +122,35 @@ def impact_daily_effects(
     return local_level.daily_effects(_studies_with_values(spark, data, periods), model).drop(*local_level.PREDICTION)
 
 
+def impact_path_band(
+    spark: SparkSession,
+    data: str,
+    periods: StudyPeriods = CAMPAIGN_STUDY,
+    model: LocalLevel = LocalLevel(),
+    drawing: Drawing = Drawing(),
+    output: str | None = None,
+) -> DataFrame:
+    """Give every series a band for its whole post-period, so that one stray day is not taken for an effect.
+
+    It writes the joint counterfactual ``paths`` and the ``band``, which is also returned.
+    """
+    drawn = Counterfactuals(_histories(spark, data, periods.span), periods, model, drawing)
+    tables = {"paths": drawn.paths(), "band": drawn.daily_band()}
+    return publish(output_folder(spark, output, "impact_path_band"), tables)["band"]
+
+
+def impact_cumulative_band(
+    spark: SparkSession,
+    data: str,
+    periods: StudyPeriods = CAMPAIGN_STUDY,
+    model: LocalLevel = LocalLevel(),
+    drawing: Drawing = Drawing(),
+) -> DataFrame:
+    """Give every series' running total a band that may be looked at every day, to find small but lasting effects."""
+    band = Counterfactuals(_histories(spark, data, periods.span), periods, model, drawing).cumulative_band()
+    return band.withColumnRenamed("actual", "cum_actual")
+
+
 def impact_summary(
     spark: SparkSession, data: str, periods: StudyPeriods = CAMPAIGN_STUDY, model: LocalLevel = LocalLevel()
 ) -> DataFrame:
@@ -167,6 +198,11 @@ def series_level_filter(spark: SparkSession, data: str, step_ratio: float = 0.25
     return levels.tracked_levels(_histories(spark, data, None), step_ratio)
 
 
+def series_change_points(spark: SparkSession, data: str, least_days: int = 3, penalty: float = 3.0) -> DataFrame:
+    """Find the days on which each series shifted its level, to expose unannounced events and spoilt pre-periods."""
+    return level_segments(_histories(spark, data, None), least_days, penalty)
+
+
 def level_variance_fit(spark: SparkSession, data: str, before: date = CAMPAIGN_START) -> DataFrame:
     """Learn how much each series' level drifts, to see where the model's default prior is too stiff."""
     return levels.fitted_variances(_histories(spark, data, Period(date.min, before - timedelta(1))))

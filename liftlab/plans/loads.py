@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlab.concurrency import side_by_side
 from liftlab.functions.actions import IS_LIKE, IS_VIEW
-from liftlab.functions.expressions import named
-from liftlab.operators.metrics.daily import daily_history
+from liftlab.functions.expressions import literal, named
+from liftlab.operators.metrics.daily import daily_history, daily_metrics
 from liftlab.operators.metrics.sketches import daily_user_sketches, rolling_users
+from liftlab.operators.metrics.users import user_history
 from liftlab.periods import Period
 from liftlab.plans.defaults import FIRST_STORED_AT, REPORTED_DAYS, SPLIT_WEEK, TESTED_GROUPS
 from liftlab.plans.output import output_folder
+from liftlab.sources.catalog import CatalogTable
 from liftlab.sources.event_log import dated_events, in_groups
-from liftlab.sources.feed import read_events, read_table
-from liftlab.sources.schemas import EVENT_COLUMNS
-from liftlab.sources.tables import Table
+from liftlab.sources.feed import read_events, read_log_as_stored, read_table, user_by_user
+from liftlab.sources.schemas import EVENT_COLUMNS, TABLE_COLUMNS
+from liftlab.sources.tables import Table, publish
 from liftlab.stores.daily import DailyMetrics
 from liftlab.stores.lines import LoadedLines, MergedLog
 from liftlab.stores.series import SeriesValues
@@ -47,6 +51,49 @@ def event_log_extract(
     return table.read()
 
 
+def catalog_event_log(
+    spark: SparkSession,
+    data: str,
+    database: str = "feed",
+    table: str = "events",
+    buckets: int | None = None,
+    ctr_period: Period = SPLIT_WEEK,
+    period: Period = REPORTED_DAYS,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the event log as a catalog table that keeps each user's rows together, replacing an earlier one.
+
+    From that name alone it then writes ``daily_metrics`` and ``user_history``, which is also returned.
+    """
+    log, name = read_log_as_stored(spark, data), f"{database}.{table}"
+    folder = output_folder(spark, output, "catalog_event_log")
+    CatalogTable(spark, name).publish(log, f"{folder}/published", buckets)
+    tables = {
+        "daily_metrics": daily_metrics(read_events(spark, name), period),
+        "user_history": user_by_user(spark, name, lambda events: user_history(events, ctr_period)),
+    }
+    return publish(folder, tables)["user_history"]
+
+
+def catalog_feed_tables(
+    spark: SparkSession, data: str, database: str = "feed", buckets: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Publish all the feed's tables in one catalog database, and count the rows that each then has.
+
+    The log, the profiles and the assignments get the same buckets of users, so they join without a shuffle. This also
+    copies a remote database once, to spare it the reads of many jobs.
+    """
+    tables = {name: read_table(spark, data, name) for name in TABLE_COLUMNS}
+    folder = f"{output_folder(spark, output, 'catalog_feed_tables')}/published"
+
+    def published(name: str) -> DataFrame:
+        table = CatalogTable(spark, f"{database}.{name}")
+        table.publish(tables[name], folder, buckets)
+        return table.read().agg(*named(table_name=literal(name), row_count="count(*)"))
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(published, name) for name in tables)))
+
+
 def load_action_lines(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load valid export lines into ``line_events``, and the others with their text into ``quarantined_lines``."""
     folder = output_folder(spark, output, "load_action_lines")

@@ -3,6 +3,7 @@
 from liftlab.plans.defaults import FIRST_STORED_AT, SPLIT_WEEK, TESTED_GROUPS
 from liftlab.plans.metrics_sql import DAILY_METRICS, METRICS_OF_ALL_DAYS
 from liftlab.plans.shared_sql import EVENTS, LIKES_AND_VIEWS, during
+from liftlab.sources.schemas import TABLE_COLUMNS
 
 EVENT_LOG_EXTRACT = f"""
 SELECT user_id, post_id, action, time, exp_group, day,
@@ -67,3 +68,17 @@ FROM {EVENTS}
 WHERE day IS NOT NULL AND exp_group IS NOT NULL AND user_id IS NOT NULL
 GROUP BY ALL
 """
+
+USER_HISTORY = f"""
+SELECT exp_group, user_id, count(*) AS events, count(DISTINCT day) AS active_days,
+    min(time) AS first_time, max(time) AS last_time,
+    count(*) FILTER (action = 'like' AND {during(SPLIT_WEEK)}) AS likes,
+    count(*) FILTER (action = 'view' AND {during(SPLIT_WEEK)}) AS views,
+    likes / nullif(views, 0) AS ctr
+FROM {EVENTS}
+GROUP BY exp_group, user_id
+"""
+
+TABLE_SIZES = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_COLUMNS
+)

@@ -7,12 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators.metrics import audience, audit, daily, posts, series, shrinkage, users
+from liftlab.operators.metrics import attribution, audience, audit, daily, posts, series, sessions, shrinkage, users
 from liftlab.periods import Period
 from liftlab.plans.defaults import AROUND_CAMPAIGN, CAMPAIGN_START, CAMPAIGN_WEEK, DROP_DAY, REPORTED_DAYS, WEEK_BEFORE
-from liftlab.sources.feed import read_events, read_log_as_stored, read_table
+from liftlab.plans.output import output_folder
+from liftlab.sources.feed import LOG, read_events, read_log_as_stored, read_table, user_by_user
 from liftlab.sources.readings import daily_values
-from liftlab.sources.sql import attach_tables, run_sql
+from liftlab.sources.schemas import TABLE_COLUMNS
+from liftlab.sources.sql import attach_tables, run_sql, tables_named
+from liftlab.sources.tables import publish
 
 ACTIONS_BY_GROUP = """
 SELECT exp_group, action, count(*) AS events, count(DISTINCT user_id) AS users, count(DISTINCT post_id) AS posts
@@ -107,6 +110,30 @@ def user_campaign_response(spark: SparkSession, data: str, start: date = CAMPAIG
     return audience.panel_response(read_events(spark, data), start, weeks)
 
 
+def session_metrics(
+    spark: SparkSession, data: str, gap_seconds: int = sessions.USUAL_GAP_SECONDS, output: str | None = None
+) -> DataFrame:
+    """Cut every user's actions into sessions, to tell whether a campaign brought more visits or deeper ones.
+
+    It writes ``sessions`` and ``daily_sessions``, which is also returned.
+    """
+    visits = user_by_user(spark, data, lambda events: sessions.sessions(events, gap_seconds))
+    folder = output_folder(spark, output, "session_metrics")
+    visits = publish(folder, {"sessions": visits})["sessions"]
+    return publish(folder, {"daily_sessions": sessions.daily_sessions(visits)})["daily_sessions"]
+
+
+def like_attribution(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Match each like to the view before it, for the share of views that get liked and the likes without a view.
+
+    It writes ``attributed_likes`` and ``daily_conversion``, which is also returned.
+    """
+    events = read_events(spark, data)
+    folder = output_folder(spark, output, "like_attribution")
+    likes = publish(folder, {"attributed_likes": attribution.attributed_likes(events)})["attributed_likes"]
+    return publish(folder, {"daily_conversion": attribution.daily_conversion(events, likes)})["daily_conversion"]
+
+
 def smoothed_user_ctr(spark: SparkSession, data: str) -> DataFrame:
     """Shrink the noisy click-through rates of users with few views towards a prior learned from all users."""
     return shrinkage.smoothed_user_ctr(read_events(spark, data))
@@ -126,8 +153,11 @@ def sql_report(
 ) -> DataFrame:
     """Run an analyst's SELECT against the event log; by default, count each group's actions.
 
-    ``{db}`` in the text stands for ``database``, a database of the session's catalog, or without one for the log in
-    the data folder. ``:first_day`` and ``:last_day`` are the ends of ``period``.
+    ``{db}`` in the text stands for ``database``, a database of the session's catalog, or without one for the feed's
+    tables in ``data``. ``:first_day`` and ``:last_day`` are the ends of ``period``.
     """
-    database = database or attach_tables(spark, {"feed_actions": read_log_as_stored(spark, data)})
+    if not database:
+        others = tables_named(text, "db").intersection(TABLE_COLUMNS) - {LOG}
+        tables = {name: read_table(spark, data, name) for name in others}
+        database = attach_tables(spark, {LOG: read_log_as_stored(spark, data), **tables})
     return run_sql(spark, text, {"db": database}, {"first_day": period.first, "last_day": period.last})

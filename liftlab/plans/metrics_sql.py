@@ -4,6 +4,7 @@ from liftlab.plans.defaults import AROUND_CAMPAIGN, CAMPAIGN_START, CAMPAIGN_WEE
 from liftlab.plans.shared_sql import (
     DAY_ACTIVITY,
     EVENTS,
+    LIKES_AND_VIEWS,
     LIKES_VIEWS_AND_CTR,
     SERIES_VALUES,
     WEEK_START,
@@ -190,3 +191,52 @@ FROM {EVENTS}
 WHERE {during(REPORTED_DAYS)}
 GROUP BY ALL
 """
+
+SESSIONS = f"""
+SELECT user_id, min(day) AS day, min(time) AS first_time, max(time) AS last_time,
+    (epoch_us(max(time)) - epoch_us(min(time))) / 1e6 AS seconds, {LIKES_AND_VIEWS}
+FROM (
+    SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY user_id ORDER BY time) AS session
+    FROM (
+        SELECT *, epoch_us(time) - epoch_us(lag(time) OVER (PARTITION BY user_id ORDER BY time)) AS pause
+        FROM {EVENTS} WHERE user_id IS NOT NULL AND time IS NOT NULL
+    )
+)
+GROUP BY user_id, session
+"""
+
+DAILY_SESSIONS = f"""
+SELECT day, count(*) AS sessions, count(DISTINCT user_id) AS users,
+    CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(views) AS BIGINT) AS views,
+    count(*) FILTER (likes > 0) AS liked_sessions, avg(views) AS views_per_session,
+    avg(seconds) AS mean_seconds, median(seconds) AS median_seconds
+FROM ({SESSIONS})
+GROUP BY day
+"""
+
+_MOMENTS = f"""(
+    SELECT DISTINCT user_id, post_id, action, time, day FROM {EVENTS}
+    WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND time IS NOT NULL AND action IN ('like', 'view')
+)"""
+
+ATTRIBUTED_LIKES = f"""
+SELECT l.user_id, l.post_id, l.time, v.time AS view_time, v.time IS NULL AS orphan
+FROM (FROM {_MOMENTS} WHERE action = 'like') l
+ASOF LEFT JOIN (FROM {_MOMENTS} WHERE action = 'view') v
+    ON l.user_id = v.user_id AND l.post_id = v.post_id AND l.time >= v.time
+"""
+
+DAILY_CONVERSION = f"""
+WITH matches AS ({ATTRIBUTED_LIKES}),
+outcomes AS (
+    SELECT user_id, post_id, 'view' AS action, view_time AS time,
+        min(epoch_us(matches.time) - epoch_us(view_time)) / 1e6 AS delay
+    FROM matches GROUP BY user_id, post_id, view_time
+    UNION ALL BY NAME SELECT user_id, post_id, 'like' AS action, time, orphan FROM matches
+)
+SELECT day, count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes,
+    count(*) FILTER (orphan) AS orphan_likes, count(delay) AS liked_views,
+    liked_views / nullif(views, 0) AS conversion, median(delay) AS median_delay
+FROM {_MOMENTS} LEFT JOIN outcomes USING (user_id, post_id, action, time)
+GROUP BY day
+"""

@@ -26,6 +26,14 @@ WHERE isfinite(value)
 QUALIFY row_number() OVER (PARTITION BY app_id, metric, day ORDER BY reported_at DESC, value DESC) = 1
 """
 
+# The two-sided `p_value` of `t` and `df`. Simpson's rule integrates Student's density.
+STUDENT_TAIL = """
+    atan(abs(t) / sqrt(df)) / 2000 AS step,
+    abs(1 - 2 * exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(pi()) * step / 3 * list_sum(
+        [CASE WHEN i IN (0, 2000) THEN 1 ELSE 2 + i % 2 * 2 END * cos(i * step) ** (df - 1) FOR i IN range(2001)]
+    )) AS p_value
+"""
+
 
 def during(period: Period, day: str = "day") -> str:
     """The condition that a date lies in a period."""
@@ -50,16 +58,13 @@ def correlation(x: str, y: str) -> str:
 
 
 def welch_tests(rows: str, a: str = "a", b: str = "b") -> str:
-    """A subquery that adds ``t``, ``df`` and ``p_value`` to moments. Simpson's rule integrates Student's density."""
+    """A subquery that adds ``t``, ``df`` and ``p_value`` to moments."""
     return f"""(
     SELECT *,
         var_{a} / n_{a} + var_{b} / n_{b} AS error,
         (mean_{a} - mean_{b}) / nullif(sqrt(error), 0) AS t,
         error ** 2 / nullif((var_{a} / n_{a}) ** 2 / (n_{a} - 1) + (var_{b} / n_{b}) ** 2 / (n_{b} - 1), 0) AS df,
-        atan(abs(t) / sqrt(df)) / 2000 AS step,
-        abs(1 - 2 * exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(pi()) * step / 3 * list_sum(
-            [CASE WHEN i IN (0, 2000) THEN 1 ELSE 2 + i % 2 * 2 END * cos(i * step) ** (df - 1) FOR i IN range(2001)]
-        )) AS p_value
+        {STUDENT_TAIL}
     FROM ({rows})
 )"""
 

@@ -15,6 +15,7 @@ from liftlab.operators.experiments import (
     resampling,
     sampling,
     split_study,
+    stratified,
     welch,
 )
 from liftlab.operators.experiments.resampling import Resampling
@@ -22,7 +23,7 @@ from liftlab.operators.metrics import series, sketches, users
 from liftlab.periods import Period
 from liftlab.plans.defaults import SPLIT_WEEK, TESTED_GROUPS
 from liftlab.plans.output import output_folder
-from liftlab.sources.feed import read_events, read_table
+from liftlab.sources.feed import read_events, read_table, user_by_user
 from liftlab.sources.tables import publish
 
 _VERDICT = ("sample_size", "significant_pct", "split_ok")
@@ -50,7 +51,7 @@ def user_ctr(
     spark: SparkSession, data: str, period: Period = SPLIT_WEEK, groups: Sequence[int] | None = TESTED_GROUPS
 ) -> DataFrame:
     """Build the table of likes, views and click-through rate per user and group."""
-    return users.user_ctr(read_events(spark, data), period, groups)
+    return user_by_user(spark, data, lambda events: users.user_ctr(events, period, groups))
 
 
 def group_balance(
@@ -105,6 +106,27 @@ def sample_users_exact(
     return sample.select("exp_group", "position", "user_id", "ctr", "group_users")
 
 
+def stratified_user_split(
+    spark: SparkSession,
+    data: str,
+    strata: Sequence[str] = stratified.USUAL_STRATA,
+    split_seed: int = 42,
+    period: Period = SPLIT_WEEK,
+    design: Resampling = Resampling(),
+    output: str | None = None,
+) -> DataFrame:
+    """Split all users at random into two arms that are exactly equal within every stratum, and check that split.
+
+    It writes ``user_arms``, which is also returned, and ``aa_check``, the verdict on their rates in ``period``.
+    """
+    profiles = read_table(spark, data, "feed_users")
+    arms = stratified.split_users(read_events(spark, data), profiles, period, strata, split_seed)
+    folder = output_folder(spark, output, "stratified_user_split")
+    arms = publish(folder, {"user_arms": arms})["user_arms"]
+    publish(folder, {"aa_check": stratified.check_split(arms, design)})
+    return arms
+
+
 def welch_ctr_test(
     spark: SparkSession, data: str, period: Period = SPLIT_WEEK, groups: Sequence[int] = TESTED_GROUPS
 ) -> DataFrame:

@@ -137,6 +137,19 @@ class DenseLocalLevel:
         variance = own - (cross**2 / self._spreads).sum(axis=1)
         return Prediction(self._weight, count * self.mean + self.sd * centre, self.sd**2 * variance)
 
+    def paths(self, days, count: int) -> np.ndarray:
+        """Joint draws of the later days, as rows."""
+        random, ahead, paths = np.random.default_rng(0), day_numbers(days) - self._days[0], []
+        shared_steps = np.minimum.outer(self._days[1:] - self._days[0], ahead)
+        for cell, draws in zip(*np.unique(random.choice(len(self._weight), count, p=self._weight), return_counts=True)):
+            step, noise = self._step[cell], self._noise[cell]
+            cross = (self._rotation @ (step * shared_steps + noise)).T
+            own = step * np.minimum.outer(ahead, ahead) + noise * (np.eye(len(ahead)) + 1)
+            root = np.linalg.cholesky(own - (cross / self._spreads[cell]) @ cross.T)
+            centre = self._first + (cross / self._spreads[cell]) @ self._changes
+            paths.append(centre + random.normal(size=(draws, len(ahead))) @ root.T)
+        return self.mean + self.sd * np.vstack(paths)
+
     def predict_next(self, earlier: Points, day: date) -> Prediction:
         """A pre-period day given only the ``earlier`` ones, under the variances' posterior from the whole period."""
         values, days = np.array(list(earlier.values())), day_numbers([*earlier, day])
@@ -148,6 +161,13 @@ class DenseLocalLevel:
         return Prediction(self._weight, values[0] + weights @ (values[1:] - values[0]), self.sd**2 * variance)
 
 
+def joint_band(paths: np.ndarray) -> np.ndarray:
+    """Each day's two quantiles, at the one level at which 95% of the paths stay between them on all days."""
+    shares = (paths.argsort(axis=0).argsort(axis=0) + 0.5) / len(paths)
+    level = np.quantile(np.minimum(shares, 1 - shares).min(axis=1), 0.05)
+    return np.quantile(paths, [level, 1 - level], axis=0)
+
+
 def structural_posterior(days: np.ndarray, values: np.ndarray, controls: np.ndarray) -> tuple[np.ndarray, ...]:
     """The structural model by one dense solve per model, for standardised ``values`` on the first of the ``days``.
 

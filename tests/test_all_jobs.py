@@ -42,6 +42,8 @@ STATEMENTS = {
     metrics.dau_drop_breakdown: metrics_sql.DAU_DROP_BREAKDOWN,
     metrics.user_campaign_response: metrics_sql.USER_CAMPAIGN_RESPONSE,
     metrics.event_log_audit: metrics_sql.EVENT_LOG_AUDIT,
+    metrics.session_metrics: metrics_sql.DAILY_SESSIONS,
+    metrics.like_attribution: metrics_sql.DAILY_CONVERSION,
     metrics.sql_report: metrics_sql.ACTIONS_BY_GROUP,
     streams.stream_daily_metrics: metrics_sql.METRICS_OF_ALL_DAYS,
     splits.user_ctr: splits_sql.USER_CTR,
@@ -60,12 +62,15 @@ STATEMENTS = {
     experiments.experiment_pooled_ctr: experiments_sql.EXPERIMENT_POOLED_CTR,
     experiments.experiment_segment_effects: experiments_sql.EXPERIMENT_SEGMENT_EFFECTS,
     experiments.experiment_novelty_check: experiments_sql.EXPERIMENT_NOVELTY_CHECK,
+    experiments.experiment_interactions: experiments_sql.EXPERIMENT_INTERACTIONS,
     experiments.experiment_daily_progress: experiments_sql.EXPERIMENT_DAILY_PROGRESS,
     experiments.experiment_sequential_test: experiments_sql.EXPERIMENT_SEQUENTIAL_TEST,
     experiments.experiment_detectable_lift: experiments_sql.EXPERIMENT_DETECTABLE_LIFT,
     experiments.pre_period_adjusted_test: experiments_sql.PRE_PERIOD_ADJUSTED_TEST,
     impact.series_level_filter: impact_sql.SERIES_LEVEL_FILTER,
     loads.event_log_extract: loads_sql.EVENT_LOG_EXTRACT,
+    loads.catalog_event_log: loads_sql.USER_HISTORY,
+    loads.catalog_feed_tables: loads_sql.TABLE_SIZES,
     loads.load_action_lines: loads_sql.PARSED_LINES,
     loads.merge_action_lines: loads_sql.MERGED_LOG_DAYS,
     loads.daily_metrics_backfill: loads_sql.DAILY_HISTORY,
