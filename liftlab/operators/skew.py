@@ -6,6 +6,7 @@ Nothing is broadcast on trust: a side is measured first, or has a fixed bound.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,15 +16,17 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from liftlab.functions.expressions import exprs, named, struct
 from liftlab.scratch import checkpoint
 from liftlab.session import shuffle_partitions, task_count
-from liftlab.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from liftlab.settings import BROADCAST_BYTES, FILTER_BYTES, ROWS_PER_TASK
 
 log = logging.getLogger(__name__)
 
 _WORD_BYTES = 8
 # However many keys are hot, their salt counts are broadcast in this many slots. Keys that share one are salted alike.
 _SALT_SLOTS = 1 << 20
-# A key bitmap has pages of 64 words of 64 bits, so 8 MB in all.
-_BITMAP_PAGES = 1 << 14
+# A key bitmap has pages of 64 words of 64 bits. A key sets a few bits, all in one word.
+_PAGE_BITS = 64 * 64
+_BITS_PER_KEY = 16
+_MOST_PROBES = 5
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -101,27 +104,25 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def _bitmap_place(fingerprint: str) -> tuple[str, str, str]:
-    """The page, the word within it, and the mask of a fingerprint's bit."""
-    return (
-        f"(shiftright({fingerprint}, 12) & {_BITMAP_PAGES - 1})",
-        f"int(shiftright({fingerprint}, 6) & 63)",
-        f"shiftleft(1L, int({fingerprint} & 63))",
-    )
-
-
 def narrowed_by_bitmap(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a later shuffle most rows whose keys ``wanted`` lacks, by broadcasting a bitmap of a fixed size.
+    """Spare a later shuffle most rows whose keys ``wanted`` lacks, by broadcasting a Bloom filter.
 
-    This is only a saving. Every matching row stays, null matching null, and the more keys there are, the more others.
+    This is only a saving. Every matching row stays, null matching null, and under 1% of the others. The filter takes
+    two bytes a key, up to its size limit; beyond that it lets more rows pass. ``wanted`` is read twice.
     """
-    page, word, mask = _bitmap_place(_fingerprint(keys, rows))
+    hashed = exprs(key_hash=_fingerprint(keys, rows))
+    wanted = wanted.select(*keys).withColumns(hashed)
+    [(count,)] = wanted.selectExpr("approx_count_distinct(key_hash) + 1").collect()
+    pages = max(min(count * _BITS_PER_KEY, 8 * FILTER_BYTES.of(rows.sparkSession)) // _PAGE_BITS, 1)
+    probes = min(max(round(math.log(2) * pages * _PAGE_BITS / count), 1), _MOST_PROBES)
+    page, word = f"shiftrightunsigned(key_hash, 36) % {pages}", "int(shiftright(key_hash, 30) & 63)"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {6 * probe}) & 63))" for probe in range(probes))
+
     words = wanted.groupBy(*named(wanted_page=page, word=word)).agg(*named(bits=f"bit_or({mask})"))
-    pages = words.groupBy("wanted_page").agg(*named(words="map_from_entries(collect_list(struct(word, bits)))"))
-    in_order = named(wanted_bits="transform(sequence(0, 63), at -> coalesce(words[at], 0L))")
-    bitmap = pages.select("wanted_page", *in_order)
-    marked = F.expr(f"{page} = wanted_page AND (wanted_bits[{word}] & {mask}) != 0")
-    return rows.join(F.broadcast(bitmap), marked, "semi")
+    filled = words.groupBy("wanted_page").agg(*named(words="map_from_entries(collect_list(struct(word, bits)))"))
+    bitmap = filled.select("wanted_page", *named(wanted_bits="transform(sequence(0, 63), at -> nvl(words[at], 0L))"))
+    marked = F.expr(f"{page} = wanted_page AND (~wanted_bits[{word}] & ({mask})) = 0")
+    return rows.withColumns(hashed).join(F.broadcast(bitmap), marked).drop("key_hash", *bitmap.columns)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,13 +21,16 @@ class Setting(NamedTuple):
 # The largest measured lookup that is broadcast.
 BROADCAST_BYTES = Setting("spark.liftlab.broadcastBytes", 32 * 1024 * 1024)
 
+# The largest Bloom filter of keys that is broadcast. The default serves 130 million keys at full strength.
+FILTER_BYTES = Setting("spark.liftlab.filterBytes", 256 * 1024 * 1024)
+
 # The most rows of one key that a task of a shuffled join should get before the key is salted.
 ROWS_PER_TASK = Setting("spark.liftlab.rowsPerTask", 200_000)
 
 # About how many rows of one population a task holds in memory while it draws from them.
 BLOCK_ROWS = Setting("spark.liftlab.blockRows", 200_000)
 
-# The most control series of one request that a task gets at once. It never changes a result.
+# The most control series of one request that a task filters or condenses at once. It never changes a result.
 CONTROLS_PER_TASK = Setting("spark.liftlab.controlsPerTask", 1024)
 
 # The most rows that one query fetches from a remote table, and the most tasks that read it at once.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftlab.operators.blocks import with_block
-from liftlab.operators.skew import join_lookup, narrowed_to, salted_join
+from liftlab.operators.skew import join_lookup, narrowed_by_bitmap, narrowed_to, salted_join
 from liftlab.plans import experiments, impact, loads, metrics, splits, streams
 from liftlab.sources.feed import read_events
 from tests.support import AS_IF_HUGE, assert_same_table, plan_of, plans_of_checkpoints_and_writes, settings
@@ -117,3 +117,14 @@ def test_a_result_is_rebuilt_the_same_after_its_shuffle_output_is_lost(spark, ti
         environment = spark._jvm.org.apache.spark.SparkEnv.get()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         assert_same_table(result, before)
+
+
+@pytest.mark.parametrize(
+    ("keys", "limits", "share"),
+    [(1000, {}, 0.02), (20_000_000, {}, 0.01), (2_000_000, {"spark.liftlab.filterBytes": "1000000"}, 0.18)],
+    ids=["few keys", "many keys", "four bits a key"],
+)
+def test_the_key_filter_grows_with_its_keys(spark, keys, limits, share):
+    with settings(spark, limits):
+        passed = narrowed_by_bitmap(spark.range(keys - 1000, keys + 200_000), spark.range(keys), ["id"]).toPandas().id
+    assert (passed < keys).sum() == 1000 and (passed >= keys).sum() < share * 200_000
