@@ -7,7 +7,6 @@ The corpus is reduced to cells before anything is shuffled, and the cells stay i
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,46 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.expressions import exprs, literal, named, struct
-from liftlab.llm.documents import TEXT
-from liftlab.operators.skew import fits_broadcast, join_lookup, salted_join
+from liftlab.llm.documents import KEY, TEXT, keyed, packed
+from liftlab.llm.topics import Topics, learn_topics
+from liftlab.operators.skew import fits_broadcast, join_lookup, narrowed_by_bitmap, salted_join
 from liftlab.scratch import checkpoint
 from liftlab.settings import ROWS_PER_TASK
 
-log = logging.getLogger(__name__)
-
 WORD_COUNT = rf"regexp_count({TEXT}, '\\S+')"
 
-# Phrases that give away what a text is about. The first topic with a phrase in the text is taken.
-TOPIC_PHRASES = {
-    "legal": ("License", "Copyright", "All rights reserved"),
-    "technical": ("://", "=", "{"),
-    "contact": ("@",),
-    "listing": (" | ",),
-}
-
 # The weight of a value that cannot reach its target would grow without end.
 _LARGEST_WEIGHT = 1e12
 
 
-def topic_by_phrases(phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES, otherwise: str = "general") -> str:
-    """A formula for a coarse topic, for a corpus that has no column of topics."""
-    cases = (
-        f"WHEN {' OR '.join(f'contains(text, {literal(phrase)})' for phrase in signs)} THEN {literal(topic)}"
-        for topic, signs in phrases.items()
-    )
-    return f"CASE {' '.join(cases)} ELSE {literal(otherwise)} END"
-
-
 @dataclass(frozen=True)
 class Margin:
-    """One way to divide the corpus, by a column or a formula, and the share of the tokens that each value should get.
+    """One way to divide the corpus, by a column, a formula or learned topics, and the share that each value should get.
 
     ``shares`` states them in any unit, and a value that it does not list gets none. Without it, a value's share is in
     proportion to its tokens to the power ``exponent``: 1 keeps the corpus's shares, and 0 makes them equal.
     """
 
     name: str
-    formula: str | None = None
+    formula: str | Topics | None = None
     shares: Mapping[str | None, float] | None = None
     exponent: float = 1.0
 
@@ -74,13 +55,15 @@ class Margin:
 class Mix:
     """The margins, the part of the corpus's ``tokens`` to draw, and the seed of the draw.
 
-    Fitting ends when a sweep over the margins moves less than ``tolerance`` of the mix, or after ``sweeps``.
+    ``tokens`` is a formula: the name of a column of token counts where the table has one, and else a count of words.
+    Fitting has converged when a sweep over the margins moves less than ``tolerance`` of the mix, and gives up
+    after ``sweeps``.
     """
 
     margins: Sequence[Margin] = (
+        Margin("topic", Topics(), exponent=0.9),
         Margin("source", exponent=0.5),
         Margin("lang", exponent=0.7),
-        Margin("topic", topic_by_phrases(), exponent=0.9),
     )
     part: float = 0.5
     tokens: str = WORD_COUNT
@@ -93,9 +76,10 @@ class Mix:
             raise ValueError("a mix needs a margin, a sweep, and a part above 0 and at most 1")
 
     @property
-    def cell(self) -> str:
-        """A struct of a row's value in each margin."""
-        return struct(**{margin.name: f"string({margin.formula or f'`{margin.name}`'})" for margin in self.margins})
+    def stated(self) -> str:
+        """An array of a row's value in each margin, with nulls for those that are learned."""
+        values = ("NULL" if isinstance(one.formula, Topics) else one.formula or f"`{one.name}`" for one in self.margins)
+        return f"array({', '.join(f'string({value})' for value in values)})"
 
     @property
     def draw(self) -> str:
@@ -108,6 +92,17 @@ class Mix:
         return f"greatest(bigint({self.tokens}), 0L)"
 
 
+def _counted(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Every row's id, ``KEY``, ``stated`` values, ``cell``, ``n_tokens`` and ``draw``, without its text."""
+    rows = checkpoint(keyed(docs, stated=mix.stated, n_tokens=mix.token_count, draw=mix.draw).drop("text"))
+    values = {margin.name: f"stated[{at}]" for at, margin in enumerate(mix.margins)}
+    for at, margin in enumerate(mix.margins):
+        if isinstance(margin.formula, Topics):
+            topics = learn_topics(docs, margin.formula).select(*KEY, *named(**{f"topic_{at}": "string(topic)"}))
+            rows, values[margin.name] = checkpoint(salted_join(rows, topics.hint("merge"), KEY, "left")), f"topic_{at}"
+    return rows.withColumns(exprs(cell=struct(**values)))
+
+
 def _by_value(cells: DataFrame, margin: Margin) -> DataFrame:
     return cells.withColumns(exprs(value=struct(label=f"cell.`{margin.name}`")))
 
@@ -132,7 +127,7 @@ def _scaled(cells: DataFrame, margin: Margin, targets: DataFrame, small: bool, t
 
 
 def _rake(counted: DataFrame, mix: Mix) -> DataFrame:
-    """Each ``cell`` of the ``counted`` rows with its ``tokens`` and ``probability``."""
+    """Each ``cell`` of the ``counted`` rows with its ``tokens``, its ``probability``, and ``converged``."""
     totals = counted.groupBy("cell").agg(*named(tokens="sum(n_tokens)"))
     cells = checkpoint(totals.withColumns(exprs(weight=literal(float(mix.part)))))
     # The fit takes many small steps, so its tasks follow the number of cells and not the size of the corpus.
@@ -148,9 +143,8 @@ def _rake(counted: DataFrame, mix: Mix) -> DataFrame:
         [(moved,)] = cells.selectExpr(f"coalesce({change}, 0)").collect()
         if moved <= mix.tolerance:
             break
-    else:
-        log.warning("the mix still moved by %.2g in the last of %d sweeps", moved, mix.sweeps)
-    return cells.select("cell", "tokens", *named(probability="least(weight, 1)"))
+    outcome = named(probability="least(weight, 1)", converged=literal(moved <= mix.tolerance))
+    return cells.select("cell", "tokens", *outcome)
 
 
 def calibrate(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -158,24 +152,34 @@ def calibrate(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     No document is drawn twice: a value with fewer tokens than its target is taken whole, and the mix falls short by
     the rest. Where targets contradict one another, those of the last margin are met. Null is a value like any other.
+    ``converged`` is false in every row if the fit ran out of sweeps.
     """
-    return _rake(docs.select(*named(cell=mix.cell, n_tokens=mix.token_count)), mix)
+    return _rake(_counted(docs, mix), mix)
+
+
+def _decided(docs: DataFrame, mix: Mix) -> DataFrame:
+    counted = _counted(docs, mix)
+    decided = join_lookup(counted, _rake(counted, mix).drop("tokens"), ["cell"])
+    return decided.withColumns(exprs(kept="draw < probability"))
 
 
 def mixing_decisions(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """For every row: ``doc_id``, ``cell``, ``n_tokens``, the ``probability`` of :func:`calibrate`, and ``kept``.
+    """For every row: ``doc_id``, ``cell``, ``n_tokens``, its cell's ``probability``, ``kept`` and ``converged``.
 
-    Whole texts are counted. A null or empty one has no tokens, and is drawn like the others of its cell. Rows that
-    agree in id and text, null or not, count each time and share one draw. Columns that no margin names are ignored,
-    and an empty table gives no rows.
+    Whole texts are counted. A null or empty one has no tokens and a null topic, and is drawn like the others of its
+    cell. Rows that agree in id and text, null or not, count each time and share one draw. Columns that no margin needs
+    are ignored, and an empty table gives no rows.
     """
-    rows = named(doc_id="bigint(doc_id)", cell=mix.cell, n_tokens=mix.token_count, draw=mix.draw)
-    counted = checkpoint(docs.select(*rows))
-    decided = join_lookup(counted, _rake(counted, mix).drop("tokens"), ["cell"])
-    return decided.selectExpr("doc_id", "cell", "n_tokens", "probability", "draw < probability AS kept")
+    return _decided(docs, mix).select("doc_id", "cell", "n_tokens", "probability", "kept", "converged")
 
 
 def draw_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The rows of ``docs`` that :func:`mixing_decisions` keeps, with all their columns."""
-    rows = docs.select(*named(row="struct(*)", cell=mix.cell, draw=mix.draw))
-    return join_lookup(rows, calibrate(docs, mix).drop("tokens"), ["cell"]).where("draw < probability").select("row.*")
+    """The rows of ``docs`` that :func:`mixing_decisions` keeps, with all their columns. Hardly any other is shuffled.
+
+    A fit that did not converge is refused.
+    """
+    kept = checkpoint(_decided(docs, mix).where("kept").select(*KEY, "stated", "converged"))
+    if not kept.where("NOT converged").isEmpty():
+        raise ArithmeticError(f"the mix did not settle in {mix.sweeps} sweeps; allow more, or ease its targets")
+    rows = narrowed_by_bitmap(packed(docs, stated=mix.stated).drop("text"), kept, ["doc"])
+    return rows.join(kept.hint("merge"), [*KEY, "stated"], "semi").select("row.*")

@@ -1,5 +1,6 @@
 """The raked probabilities against their targets, and the draw against its probabilities."""
 
+import random
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,8 @@ from pytest import approx
 
 from liftlab.llm import jobs
 from liftlab.llm.mixing import Margin, Mix, calibrate, draw_mix, mixing_decisions
-from tests.llm.support import ODD_ROWS, bag, corpus, texts_of
+from liftlab.llm.topics import learn_topics
+from tests.llm.support import ODD_ROWS, bag, corpus, texts_of, words
 from tests.support import AS_IF_HUGE, settings
 
 SHARES = {"source": {"web": 5, "books": 3, None: 2}, "lang": {"en": 6, "fr": 4}, "topic": {"0": 1, "1": 1}}
@@ -66,6 +68,40 @@ def test_odd_rows_are_all_decided_and_the_decisions_take_effect(spark):
     assert bag(row[:1] for row in drawn.elements()) == bag(row[:1] for row in decisions if row.kept)
 
 
+def test_the_probabilities_equal_those_of_a_plain_raking(spark, tiny_data):
+    rows = jobs.source_mix(spark, tiny_data).toPandas().fillna("none")
+    weight = np.full(len(rows), 0.5)
+    for _ in range(50):
+        before = np.minimum(weight, 1)
+        for name, exponent in (("topic", 0.9), ("source", 0.5), ("lang", 0.7)):
+            appeal = rows.n_tokens.groupby(rows[name]).sum() ** exponent
+            brought = (rows.n_tokens * np.minimum(weight, 1)).groupby(rows[name]).sum()
+            weight = weight * rows[name].map(appeal / appeal.sum() * rows.n_tokens.sum() / 2 / brought).fillna(0)
+        if rows.n_tokens @ abs(np.minimum(weight, 1) - before) <= 1e-3 * (rows.n_tokens @ before):
+            break
+    assert rows.converged.all() and list(rows.probability) == approx(list(np.minimum(weight, 1)))
+    assert rows.topic.value_counts(normalize=True).max() < 0.3
+
+
+def test_a_fit_that_runs_out_of_sweeps_is_reported_and_not_drawn(lopsided):
+    hasty = replace(MIX, sweeps=1)
+    assert bag(mixing_decisions(lopsided, hasty).select("converged").distinct()) == bag([(False,)])
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        draw_mix(lopsided, hasty)
+
+
+def test_planted_topics_are_learned_despite_common_words(spark):
+    source, common = random.Random(3), {language: words(30, language) for language in ("en", None)}
+    subjects = [words(60, number) for number in range(3)]
+    rows = [
+        (n, " ".join(common[language] * 3 + source.sample(subjects[n % 3], 25) + words(20, -n - 1)), language)
+        for n, language in enumerate(list(common) * 150)
+    ]
+    topics = learn_topics(corpus(spark, [*rows, (999, None), (998, " ")])).toPandas()
+    assert sorted(topics.doc) == list(range(300))
+    assert (topics.doc % 3).groupby(topics.topic).value_counts().groupby("topic").max().sum() > 0.97 * 300
+
+
 def test_an_empty_table(spark):
     assert mixing_decisions(corpus(spark, [])).isEmpty()
 
