@@ -21,7 +21,7 @@ from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.spans import EARLIER_ROWS, SPANS_OR_NONE
 from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, workspace
-from liftlab.operators.skew import join_lookup, narrowed_by_bitmap, spread
+from liftlab.operators.skew import narrowed_by_bitmap, salted_join, spread
 
 RUN = [*KEY, "start", "end"]
 STRETCH = [*KEY, "origin"]
@@ -62,7 +62,8 @@ def hopeful(stretches: DataFrame, shingle_words: int, needed: int, store: Store)
         shingles = briefly(_with_tokens(texts, shingle_words))
         shingles = shingles.selectExpr(*STRETCH, "unsettled", "posexplode(tokens) AS (at, token)")
         counts = briefly(shingles.groupBy("token").agg(*named(others="count(*) - 1")).where("others > 0"))
-        again = join_lookup(narrowed_by_bitmap(shingles.where("unsettled"), counts, ["token"]), counts, ["token"])
+        unsettled = narrowed_by_bitmap(shingles.where("unsettled"), counts, ["token"])
+        again = salted_join(unsettled, counts.hint("merge"), ["token"])
         shared = again.groupBy(*STRETCH).agg(*named(shared=f"collect_list({struct('at', 'others')})"))
         enough = stretches.join(shared.where(f"size(shared) >= {needed}"), STRETCH)
         return store(enough.withColumns(exprs(runs="filter(runs, run -> run.unsettled)")))
@@ -116,14 +117,14 @@ def partners(probes: DataFrame, holders: DataFrame, lots: int, store: Store) ->
     holding = narrowed_by_bitmap(holders, probes, ["signature"])
     holding = holding.selectExpr("signature", "source", "explode(array_distinct(tokens)) AS token")
     holding = store(narrowed_by_bitmap(holding, probes, _PROBE))
-    sizes = store(holding.groupBy(*_PROBE).agg(*named(holders="count(*)", first_doc="min(source.doc)")))
+    sizes = store(holding.groupBy(*_PROBE).agg(*named(holders="count(*)", first_doc="min(source.doc)"))).hint("merge")
     tiles = f"int(ceil(least(holders, {lots}) / {_HOLDERS_PER_TILE}))"
 
     lot = named(lot=f"pmod(xxhash64(source), {lots})", alone=f"if(holders <= {lots}, source, NULL)")
-    chosen = holding.join(sizes, _PROBE).groupBy(*_PROBE, "holders", *lot).agg(*named(source="min(source)"))
+    chosen = salted_join(holding, sizes, _PROBE).groupBy(*_PROBE, "holders", *lot).agg(*named(source="min(source)"))
     chosen = chosen.select(*_PROBE, "source", *named(tile=f"int(pmod(lot, {tiles}))"))
-    probes = probes.join(sizes, _PROBE).where("first_doc <= doc")
-    dealt = spread(probes.select(*RUN, *_PROBE, *named(tile=f"explode(sequence(0, {tiles} - 1))")), *RUN, "tile")
-    pairs = join_lookup(dealt, chosen, [*_PROBE, "tile"])
+    probes = salted_join(probes, sizes, _PROBE).where("first_doc <= doc")
+    dealt = probes.select(*RUN, *_PROBE, *named(tile=f"explode(sequence(0, {tiles} - 1))"))
+    pairs = salted_join(dealt, chosen.hint("merge"), [*_PROBE, "tile"])
     earlier = "source.doc < doc OR (source.doc = doc AND source.variant < variant)"
     return pairs.where(earlier).select(*RUN, "source"), probes.where(f"holders > {lots}").select(*STRETCH)

@@ -159,6 +159,28 @@ def test_the_first_holder_keeps_a_passage_and_odd_rows_stay_whole(spark):
     assert texts_of(without_repeated_passages(docs), docs) == bag(unchanged + [(n, f"é{n}  {n}.") for n in quoting])
 
 
+def test_recall_against_comparing_all_windows_of_all_documents(spark):
+    source, texts = random.Random(6), []
+    for number in range(90):
+        passage = words(source.randint(55, 130), number % 30)
+        quoted = edited(passage, tuple(source.sample(range(len(passage)), 2)), number)
+        texts.append(f"{prose(20, ('before', number))} {quoted} {prose(20, ('after', number))}".split())
+    shingles = [np.array([hash(tuple(text[at : at + 5])) for at in range(len(text) - 4)]) for text in texts]
+    found = by_key(find_passages(corpus(spark, enumerate(map(" ".join, texts)))), "doc_id")
+
+    recalled = []
+    for number, text in enumerate(texts):
+        repeated = np.zeros(len(text), bool)
+        for earlier in shingles[:number]:
+            sums = np.pad((shingles[number][:, None] == earlier).cumsum(axis=0).cumsum(axis=1), (1, 0))
+            shared = sums[46:, 46:] - sums[:-46, 46:] - sums[46:, :-46] + sums[:-46, :-46]
+            for start in np.flatnonzero((shared / (92 - shared) >= 0.8).any(axis=1)):
+                repeated[start : start + 50] = True
+        starts = offsets_of([len(word.encode()) + 1 for word in text])[:-1]
+        recalled += [any(span.start <= at < span.end for span in found[number].spans) for at in starts[repeated]]
+    assert len(recalled) > 1500 and np.mean(recalled) >= 0.9
+
+
 def test_an_empty_table(spark):
     assert find_passages(corpus(spark, [])).isEmpty()
 
