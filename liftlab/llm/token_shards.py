@@ -78,6 +78,9 @@ class TokenShards:
         A null or empty text is the end id alone. Rows without an id come last, and rows that share one are ordered by
         a hash of their texts; a repeated row is written each time. Other columns are ignored, and an empty table
         gives a manifest without shards.
+
+        Tasks write the files through Arrow, with its own credentials and not Spark's. So the folder's scheme must be
+        ``file`` (a shared mount), ``hdfs``, ``s3``, ``s3a`` or ``gs``.
         """
         spark = docs.sparkSession
         home = Location(spark, folder) if folder else new_folder(spark, "tokens")
