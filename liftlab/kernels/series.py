@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import inspect
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Series are worked on a few at a time, so that their grids stay in the processor's cache.
 _DAYS_AT_ONCE = 4000
@@ -43,11 +45,6 @@ class Series(NamedTuple):
         """For each day, the number of its series."""
         return np.repeat(np.arange(len(self.length)), self.length)
 
-    def each(self) -> Iterator[Series]:
-        """The series one at a time."""
-        for start, length in zip(self.first, self.length):
-            yield Series(self.day[start : start + length], self.value[start : start + length], np.array([length]))
-
     def standardised(self) -> tuple[Series, np.ndarray, np.ndarray]:
         """The series in standard units, and their means and sample deviations."""
         mean = np.add.reduceat(self.value, self.first) / self.length
@@ -89,3 +86,27 @@ def series_function(kernel: Callable[..., pa.Array], returns: str, **options: ob
 
     run.__name__ = kernel.__name__
     return F.arrow_udf(run, returns)
+
+
+def row_by_row(tasks: DataFrame, kernel: Callable[..., Iterator], returns: str, keep: Sequence[str]) -> DataFrame:
+    """Call ``kernel`` with the numbers and flat arrays of each row that it names. Its rows carry those in ``keep``."""
+    parameters = list(inspect.signature(kernel).parameters)
+    schema = StructType([*(tasks.schema[name] for name in keep), *StructType.fromDDL(returns)])
+
+    def argument(value: pa.Scalar) -> object:
+        return value.values.to_numpy(zero_copy_only=False) if isinstance(value, pa.ListScalar) else value.as_py()
+
+    def column(values: np.ndarray) -> pa.Array:
+        flat, ends = pa.array(values.ravel(), from_pandas=True), np.arange(len(values) + 1, dtype=np.int32)
+        return flat if values.ndim == 1 else pa.ListArray.from_arrays(ends * values.shape[1], flat)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A series whose figures overflow turns into NaN, and so into nulls, without disturbing the others.
+        with np.errstate(all="ignore"):
+            for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+                for results in kernel(*(argument(batch[name][row]) for name in parameters)):
+                    kept = batch.select(keep).take(np.full(len(results[0]), row))
+                    yield pa.record_batch([*kept.columns, *map(column, results)], names=schema.names)
+
+    run.__name__ = kernel.__name__
+    return tasks.select(*dict.fromkeys([*keep, *parameters])).mapInArrow(run, schema)

@@ -6,7 +6,8 @@ in the days.
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import accumulate, product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -44,48 +45,60 @@ def _steps(days: np.ndarray, since: float) -> list[tuple[np.ndarray, np.ndarray,
     return [(*by_gap[gap], _SEEN[int(day) % 7]) for gap, day in zip(gaps, days)]
 
 
+class Filtered(NamedTuple):
+    """By cell, series and day: the standardised one-step ``errors``, and how far later days lie from their forecast.
+
+    A gap is bridged by a line, and a later day in one has the variance of a day-to-day change in ``doubts``.
+    """
+
+    errors: np.ndarray
+    surprises: np.ndarray
+    doubts: np.ndarray
+
+
 class Components:
-    """The filter for one study's pre-period days.
+    """The filter for one study's days, of which the first ``early`` ones are its pre-period.
 
     The cell of the grid is the first axis of every result. Within the filter it is the last.
     """
 
-    def __init__(self, days: np.ndarray):
-        self._last_day, self._updates = days[-1], []
+    def __init__(self, days: np.ndarray, early: int):
+        steps = _steps(days, days[0])
+        self._days, self._later, self._updates = days, steps[early:], []
         self._variance = _variances(0, [[0, 0], [0, 1]], 1)
         self._variance[0, 0] = _FIRST_LEVEL_VARIANCE
-        for move, drift, seen in _steps(days, days[0]):
+        for move, drift, seen in steps[:early]:
             ahead = _moved(self._variance, move, drift)
             shared = seen @ ahead
             spread = seen @ shared + 1
             gain = shared / spread
             self._variance = ahead - gain[:, None] * shared
             self._updates.append((move, seen, gain, spread))
-        self.log_determinant = np.log([spread for *_, spread in self._updates]).sum(axis=0)
-
-    def condition(self, series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The series, given as rows, times the inverse of the days' covariance; and each one's last state."""
-        state, solved = np.zeros((len(series), 9, len(_STRENGTHS))), []
-        for values, (move, seen, gain, spread) in zip(series.T, self._updates):
+        self._spreads = np.array([spread for *_, spread in self._updates])
+        self.log_determinant = np.log(self._spreads).sum(axis=0)
+
+    def filter(self, series: np.ndarray) -> Filtered:
+        """Run series, given as rows with NaN for a gap, through the pre-period, and forecast the rest."""
+        known, early = ~np.isnan(series), len(self._updates)
+        series = np.array([np.interp(self._days, self._days[has], one[has]) for one, has in zip(series, known)])
+        state, errors = np.zeros((len(series), 9, len(_STRENGTHS))), []
+        for values, (move, seen, gain, _) in zip(series.T, self._updates):
             state = move @ state
-            error = values[:, None] - seen @ state
-            state += gain * error[:, None]
-            solved.append(error / spread)
-        later = np.zeros(state.shape)
-        for weights, (move, seen, gain, _) in zip(solved[::-1], self._updates[::-1]):
-            weights -= (gain * later).sum(axis=1)
-            later = move.T @ (later + seen[:, None] * weights[:, None])
-        return np.array(solved).T.copy(), state.T
-
-    def outlook(self, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each later day and then each running sum: its weights on the last state, and its variance by cell."""
-        variance, moved, with_sum = self._variance, np.eye(9), np.zeros((9, len(_STRENGTHS)))
-        weights, alone, added = [], [], []
-        for move, drift, seen in _steps(days, self._last_day):
-            variance, moved, with_sum = _moved(variance, move, drift), move @ moved, move @ with_sum
+            errors.append(values[:, None] - seen @ state)
+            state += gain * errors[-1][:, None]
+        moves = accumulate((move for move, *_ in self._later), np.matmul)
+        outlook = np.array([seen @ moved for (*_, seen), moved in zip(self._later, moves)])
+        errors = np.ascontiguousarray((errors / np.sqrt(self._spreads)[:, None]).T)
+        doubts = ~known[:, early:] * np.diff(series).var(axis=1, keepdims=True)
+        return Filtered(errors, series[:, early:] - (outlook @ state).transpose(2, 0, 1), doubts)
+
+    def variances(self) -> np.ndarray:
+        """The forecast's variance for each later day, and then for each running sum."""
+        variance, with_sum, alone, added = self._variance, np.zeros((9, len(_STRENGTHS))), [], []
+        for move, drift, seen in self._later:
+            variance, with_sum = _moved(variance, move, drift), move @ with_sum
             shared = seen @ variance
-            weights.append(seen @ moved)
             alone.append(seen @ shared + 1)
             added.append(alone[-1] + 2 * seen @ with_sum)
             with_sum += shared
-        return np.vstack([weights, np.cumsum(weights, axis=0)]), np.vstack([alone, np.cumsum(added, axis=0)]).T
+        return np.vstack([alone, np.cumsum(added, axis=0)]).T

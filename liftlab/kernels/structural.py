@@ -1,65 +1,54 @@
-"""A Bayesian structural time series (Brodersen et al., 2015): drifting trend, weekly season and chosen controls.
+"""The linear algebra of a structural time series (Brodersen et al., 2015) with a few of many controls in use.
 
-Given the strength of each component relative to the noise, and the set of controls in use, the model is Gaussian and
-all else integrates out. The posterior is therefore a weighted list of such *models*. It starts from a grid of
-strengths, and each control in turn splits every model into one with and one without it. That is exact while the list
-has room; beyond that it is thinned by unbiased resampling (Fearnhead and Clifford, 2003). A model holds only the
-controls that it uses, so the list can be put aside after any control and taken up by another task.
+A *model* is a cell of the grid of strengths, a slab, and a set of controls. Given those, the series is Gaussian.
+Each step gets one study's ``days`` and its standardised ``series`` laid end to end: first its own, then some controls.
 """
 
 from __future__ import annotations
 
-import io
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from liftlab.kernels.mixtures import Mixture
-from liftlab.kernels.series import Series
 from liftlab.kernels.state_space import Components
 
 # Equally likely variances, relative to the noise's, of the weight of a control that is in use.
-_SLABS = (4.0, 64.0)
-
-# The noise variance's inverse-gamma prior, and how many controls are expected to matter, but at most half of them.
-_NOISE_SHAPE = _NOISE_SCALE = 0.005
-_EXPECTED_CONTROLS = 3
+SLABS = (4.0, 64.0)
+# The noise variance's inverse-gamma prior.
+NOISE_SHAPE = NOISE_SCALE = 0.005
 
 # Thinning gives a third of its room by the posterior, and the rest with the fit counted only in part. That spares the
 # models that fit badly now, but that later controls may yet improve.
-_FIT_COUNTS = (1.0, 0.75, 0.5)
-
-# Models that have less than this probability between them are left out of predictions.
-_NEGLIGIBLE = 1e-7
-
+_FIT_COUNTS = np.array([[1.0], [0.75], [0.5]])
 # Controls are filtered, and days predicted, so many at a time.
-_AT_ONCE = 32
+_AT_ONCE = 64
+
+Columns = tuple[np.ndarray, ...]
 
 
-def _probabilities(log_mass: np.ndarray, squares: np.ndarray, shape: float) -> np.ndarray:
-    log_weight = log_mass - shape * np.log(_NOISE_SCALE + squares / 2)
-    weight = np.exp(np.nan_to_num(log_weight - log_weight.max()))
-    return weight / weight.sum()
+def single_products(days: np.ndarray, pre_days: int, series: np.ndarray, apps: np.ndarray) -> Iterator[Columns]:
+    """Per control and cell: the log determinant, and the one-step errors' products of the study and the control."""
+    components, series = Components(days, pre_days), series.reshape(-1, len(days))
+    for first in range(0, len(apps), _AT_ONCE):
+        errors = components.filter(np.vstack([series[:1], series[1:][first : first + _AT_ONCE]])).errors
+        squares, shared = (errors**2).sum(axis=2), (errors[:, 1:] * errors[:, :1]).sum(axis=2)
+        figures = components.log_determinant[:, None], squares[:, :1], squares[:, 1:], shared
+        yield tuple(map(np.ravel, np.broadcast_arrays(apps[first : first + _AT_ONCE], *figures)))
 
 
-def _thin(
-    weights: np.ndarray, cells: np.ndarray, predictions: np.ndarray, room: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which models to keep, and the chance that each had: the likely ones, and a systematic sample of the others."""
-    if len(weights) <= room:
-        return np.arange(len(weights)), np.ones(len(weights))
-    appeal = weights + np.finfo(float).tiny
+def _thin(appeal: np.ndarray, order: np.ndarray, room: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The likely models and a systematic sample of the others, with their chances (Fearnhead and Clifford, 2003)."""
     tails = np.cumsum(np.sort(appeal))[-room:]
     chance = np.minimum(1, appeal / (tails / np.arange(1, room + 1)).min())
-    # The cell decides a prediction's spread, so this order keeps both its centre and its tails represented.
-    order = np.lexsort([predictions.astype(np.float32), cells])
     # With one offset for all controls the same models would be lucky every time, and their weights would compound.
     offset = np.random.default_rng(seed % 2**64).random()
     kept = order[np.diff(np.floor(np.cumsum(chance[order]) + offset), prepend=0) > 0]
     return kept, chance[kept]
 
 
-class Models(NamedTuple):
+class _Models(NamedTuple):
     """One entry per model. The last three have a slot for each control in use, and zeros in the spare slots."""
 
     cell: np.ndarray
@@ -75,18 +64,22 @@ class Models(NamedTuple):
     scores: np.ndarray
 
     def split(
-        self, number: int, products: np.ndarray, pulls: np.ndarray, prior: float, shape: float, room: int, seed: int
-    ) -> Models:
+        self, number: int, products: np.ndarray, pulls: np.ndarray, log_odds: float, shape: float, room: int, seed: int
+    ) -> _Models:
         """Decide a control both ways, given its ``products`` with all controls and its ``pulls`` on the figures."""
         known = np.einsum("mij,mj->mi", self.root, products[self.cell[:, None], self.members])
         precision = products[self.cell, number] - (known**2).sum(axis=1) + 1 / self.slab
         score = (pulls[self.cell] - np.einsum("mi,mif->mf", known, self.scores)) / np.sqrt(precision)[:, None]
-        in_use = np.log(prior) - np.log(self.slab * precision) / 2
-        log_mass = np.append(self.log_mass + np.log1p(-prior), self.log_mass + in_use)
+        log_mass = np.append(self.log_mass, self.log_mass + log_odds - np.log(self.slab * precision) / 2)
         figures = np.vstack([self.figures, self.figures - score[:, :1] * score])
 
-        weights = sum(_probabilities(log_mass, figures[:, 0], part * shape) for part in _FIT_COUNTS)
-        kept, chance = _thin(weights, np.tile(self.cell, 2), figures[:, 1], room, seed)
+        kept, chance = np.arange(len(log_mass)), 1
+        if len(kept) > room:
+            logs = log_mass - _FIT_COUNTS * shape * np.log(NOISE_SCALE + figures[:, 0] / 2)
+            weights = np.exp(np.nan_to_num(logs - logs.max(axis=1, keepdims=True)))
+            # The cell decides a prediction's spread, so this order keeps both its centre and its tails represented.
+            order = np.lexsort([figures[:, 1].astype(np.float32), np.tile(self.cell, 2)])
+            kept, chance = _thin(1 / weights.sum(axis=1) @ weights + np.finfo(float).tiny, order, room, seed)
         used, parent = np.divmod(kept, len(self.cell))
         members, root, scores = (part[parent] for part in self[-3:])
         rows = np.flatnonzero(used)
@@ -99,91 +92,52 @@ class Models(NamedTuple):
         members[rows, slot], scores[rows, slot] = number, score[source]
         root[rows, slot] = row / np.sqrt(precision[source])[:, None]
         log_mass = log_mass[kept] - np.log(chance)
-        return Models(self.cell[parent], self.slab[parent], log_mass, figures[kept], members, root, scores)
-
-
-class Posterior:
-    """One study's models, at most ``room`` of them, after some of its ``offered`` controls.
-
-    Row 0 of ``_series`` is the study's own with zeros for its post-period, and the others are the controls in use.
+        return _Models(self.cell[parent], self.slab[parent], log_mass, figures[kept], members, root, scores)
+
+
+def split_models(
+    days: np.ndarray, pre_days: int, series: np.ndarray, apps: np.ndarray, log_odds: np.ndarray, shape: float, room: int
+) -> Iterator[Columns]:
+    """Split the grid by each control in turn: every model's cell, slab, members, their weights, mass and squares."""
+    components = Components(days, pre_days)
+    filtered = components.filter(series.reshape(-1, len(days)))
+    products = filtered.errors @ filtered.errors.mT
+    pulls = np.stack([products[:, 0], -filtered.surprises.sum(axis=2)], axis=2)
+    cell, slab = (grid.ravel() for grid in np.meshgrid(np.arange(len(products)), SLABS))
+    unused = np.zeros((len(cell), 1), np.int32), np.zeros((len(cell), 1, 1)), np.zeros((len(cell), 1, 2))
+    models = _Models(cell, slab, -components.log_determinant[cell] / 2, pulls[cell, 0], *unused)
+    for number, (app, odds) in enumerate(zip(apps.tolist(), log_odds), 1):
+        models = models.split(number, products[:, number], pulls[:, number], odds, shape, room, app)
+    slopes = np.einsum("mij,mi->mj", models.root, models.scores[..., 0])
+    yield models.cell, models.slab, models.members, slopes, models.log_mass, models.figures[:, 0]
+
+
+def predict_targets(
+    days: np.ndarray,
+    pre_days: int,
+    series: np.ndarray,
+    models: np.ndarray,
+    weights: np.ndarray,
+    targets: np.ndarray,
+    actuals: np.ndarray,
+    shape: float,
+    alpha: float,
+) -> Iterator[Columns]:
+    """Each target's mean, interval and tail. The post-period's days, and then its running sums, are numbered from 0.
+
+    ``models`` has each one's cell, slab, noise variance and members, laid end to end.
     """
-
-    def __init__(self, pre: Series, post: Series, offered: int, room: int, saved: bytes | None):
-        pre, [self._mean], [self._deviation] = pre.standardised()
-        self._days, self._early, self._room = np.append(pre.day, post.day), len(pre.day), room
-        self._shape = _NOISE_SHAPE + (self._early - 1) / 2
-        self._prior = _EXPECTED_CONTROLS / max(offered, 2 * _EXPECTED_CONTROLS)
-        self._components = Components(pre.day)
-        self._outlook, self._variances = self._components.outlook(post.day)
-        if saved:
-            self._apps, self._series, self._doubts, self._states, *models = np.load(io.BytesIO(saved)).values()
-            self._models = Models(*models)
-            return
-        solved, self._states = self._components.condition(pre.value[None])
-        self._apps, self._doubts = np.zeros(1, np.int64), np.zeros((1, len(post.day)))
-        self._series = np.append(pre.value, self._doubts)[None]
-        cell, slab = (grid.ravel() for grid in np.meshgrid(np.arange(len(solved)), _SLABS))
-        figures = np.hstack([solved @ pre.value, self._outlook[-1] @ self._states])[cell]
-        unused = np.zeros((len(cell), 1), np.int64), np.zeros((len(cell), 1, 1)), np.zeros((len(cell), 1, 2))
-        self._models = Models(cell, slab, -self._components.log_determinant[cell] / 2, figures, *unused)
-
-    def saved(self) -> bytes:
-        """What another task needs to go on from here."""
-        np.savez(file := io.BytesIO(), self._apps, self._series, self._doubts, self._states, *self._models)
-        return file.getvalue()
-
-    def weigh(self, apps: np.ndarray, controls: np.ndarray) -> None:
-        """Decide standardised controls in turn. A gap is bridged by a line, with the doubt of a day-to-day change."""
-        for first in range(0, len(apps), _AT_ONCE):
-            gappy, known = controls[first : first + _AT_ONCE], ~np.isnan(controls[first : first + _AT_ONCE])
-            filled = np.array([np.interp(self._days, self._days[has], one[has]) for one, has in zip(gappy, known)])
-            doubts = ~known[:, self._early :] * np.diff(filled).var(axis=1, keepdims=True)
-            solved, states = self._components.condition(filled[:, : self._early])
-            series = np.vstack([self._series, filled])
-            products = solved @ series[:, : self._early].T
-            pulls = np.stack([products[..., 0], self._outlook[-1] @ states - filled[:, self._early :].sum(axis=1)], 2)
-            models, terms = self._models, (self._prior, self._shape, self._room)
-            for at, number in enumerate(range(len(self._series), len(series))):
-                models = models.split(number, products[:, at], pulls[:, at], *terms, int(apps[first + at]))
-
-            in_use = np.union1d(0, models.members)
-            self._models = models._replace(members=np.searchsorted(in_use, models.members))
-            self._apps, self._series = np.append(self._apps, apps[first : first + _AT_ONCE])[in_use], series[in_use]
-            self._doubts = np.vstack([self._doubts, doubts])[in_use]
-            self._states = np.dstack([self._states, states])[..., in_use]
-
-    def _weights(self) -> np.ndarray:
-        return _probabilities(self._models.log_mass, self._models.figures[:, 0], self._shape)
-
-    def inclusion(self) -> list[tuple[float, int]]:
-        """The probability and the app of each control that any model uses."""
-        members = self._models.members
-        shares = np.bincount(members.ravel(), np.repeat(self._weights(), members.shape[1]))
-        return list(zip(np.minimum(shares, 1).tolist(), self._apps.tolist()))[1:]
-
-    def predictions(self, targets: np.ndarray) -> Mixture:
-        """The predictions of some of the post-period's days and running sums, which are numbered in that order."""
-        shares = self._weights()
-        likely = shares >= _NEGLIGIBLE / len(shares)
-        models, late = Models(*(part[likely] for part in self._models)), self._series[:, self._early :]
-        late, doubts, days = (np.hstack([x, x.cumsum(axis=1)])[:, targets] for x in (late, self._doubts, late[:1] + 1))
-        surprises = late - (self._outlook[targets] @ self._states).mT
-        leverage, weights = models.root @ surprises[models.cell[:, None], models.members], models.scores[..., :1]
-        centre = (leverage * weights).sum(axis=1) - surprises[models.cell, 0]
-        noise = (_NOISE_SCALE + models.figures[:, :1] / 2) / self._shape
-        variance = noise * (self._variances[:, targets][models.cell] + (leverage**2).sum(axis=1))
-        variance += ((models.root.mT @ weights) ** 2 * doubts[models.members]).sum(axis=1)
-        centre, scale = self._mean * days + self._deviation * centre, self._deviation * np.sqrt(variance)
-        degrees = np.full((len(targets), 1), 2 * self._shape)
-        return Mixture(np.tile(shares[likely], (len(targets), 1)), centre.T, scale.T, degrees)
-
-    def total(self, actual: float, alpha: float) -> dict[str, object]:
-        """The total's predictive mean and interval, the smaller tail at its actual value, and ``inclusion``."""
-        total = self.predictions(np.array([-1]))
-        figures = {**total.interval(alpha), "tail": total.smaller_tail(np.array([actual]))}
-        return {"inclusion": self.inclusion(), **{name: figure[0] for name, figure in figures.items()}}
-
-    def days_and_sums(self, alpha: float) -> list[tuple[float, float, float]]:
-        """The predictive mean and interval of every post-period day, and then of every running sum."""
-        portions = np.split(np.arange(len(self._outlook)), range(_AT_ONCE, len(self._outlook), _AT_ONCE))
-        return [row for targets in portions for row in zip(*self.predictions(targets).interval(alpha).values())]
+    components, models = Components(days, pre_days), models.reshape(len(weights), -1)
+    errors, *late = components.filter(series.reshape(-1, len(days)))
+    surprises, doubts, actuals = (np.concatenate([part, part.cumsum(axis=-1)], -1) for part in (*late, actuals))
+    cell, members, products = models[:, :1].astype(int), models[:, 3:].astype(int), errors @ errors.mT
+    in_use, prior = (members[:, :, None] * members[:, None]) > 0, np.eye(members.shape[1]) / models[:, 1, None, None]
+    inverse = in_use * np.linalg.inv(in_use * products[cell[..., None], members[..., None], members[:, None]] + prior)
+    slopes, variances = inverse @ products[cell, members, :1], components.variances()
+    for some in np.split(targets, range(_AT_ONCE, len(targets), _AT_ONCE)):
+        own, of_members = surprises[cell, 0, some], surprises[..., some][cell, members]
+        variance = models[:, 2:3] * (variances[cell, some] + (of_members * (inverse @ of_members)).sum(axis=1))
+        variance += (slopes**2 * doubts[:, some][members]).sum(axis=1)
+        centre, degrees = (slopes * of_members).sum(axis=1) - own, np.full((len(some), 1), 2 * shape)
+        mixture = Mixture(np.tile(weights, (len(some), 1)), centre.T, np.sqrt(variance).T, degrees)
+        yield some, *mixture.interval(alpha).values(), mixture.smaller_tail(actuals[some])

@@ -2,94 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-from liftlab.functions.expressions import exprs, named, over
-from liftlab.kernels.regression import matrices
-from liftlab.kernels.series import Series
-from liftlab.kernels.structural import Posterior
-from liftlab.operators.impact.controls import ControlledStudies, with_controls
-from liftlab.operators.impact.studies import EFFECT, IS_OK, PREDICTION, effects_by_day
-from liftlab.operators.skew import join_lookup
-from liftlab.scratch import checkpoint
-from liftlab.settings import CONTROLS_PER_TASK
+from pyspark.sql import DataFrame
 
-_INTERVAL = [(name, pa.float64()) for name in ("mean", "lower", "upper")]
-_INCLUSION = pa.list_(pa.struct([("inclusion", pa.float64()), ("app_id", pa.int64())]))
-_TOTAL = pa.struct([*_INTERVAL, ("tail", pa.float64()), ("inclusion", _INCLUSION)])
-# Controls are decided in this order, the most promising first.
-_CONTROL = ["remoteness", "app_id", "standard"]
+from liftlab.functions.expressions import exprs, literal, named, struct
+from liftlab.kernels.series import row_by_row
+from liftlab.kernels.structural import predict_targets
+from liftlab.operators.impact import selection
+from liftlab.operators.impact.controls import ControlledStudies
+from liftlab.operators.impact.studies import EFFECT, IS_OK, PREDICTION, effects_by_day
 
 
 @dataclass(frozen=True)
 class Structural:
-    """How many ``models`` stand for the posterior, for a list of any length, and the share that intervals leave out.
+    """How many ``models`` of how many ``candidates`` stand for the posterior, and the share that intervals leave out.
 
-    The default is exact for up to five controls.
+    Both only set its accuracy: every control of a list of any length is weighed. The default is exact for up to five.
     """
 
     models: int = 3200
     alpha: float = 0.05
+    candidates: int = 256
 
     def __post_init__(self):
-        if not (self.models > 0 and 0 < self.alpha < 1):
-            raise ValueError(f"{self} needs a positive number of models and an alpha between 0 and 1")
-
-    def weighed(self, report: Callable[[Posterior, Series], object], returns: pa.DataType) -> Column:
-        """Go on from each study's ``saved`` posterior with its ``controls``, and ``report`` on the outcome."""
-        room = self.models
-
-        def weigh(*columns: pa.Array) -> pa.Array:
-            pre, post, offered, saved, apps, values = columns
-            pre, post, results = Series.from_arrow(pre), Series.from_arrow(post), []
-            controls = matrices(values, pre.length + post.length)
-            # A series whose figures overflow turns into NaN, and so into nulls, without disturbing the others.
-            with np.errstate(all="ignore"):
-                for row, (early, late, block) in enumerate(zip(pre.each(), post.each(), controls)):
-                    posterior = Posterior(early, late, offered[row].as_py(), room, saved[row].as_py())
-                    posterior.weigh(np.array(apps[row].as_py() or [], np.int64), block)
-                    results.append(report(posterior, late))
-            return pa.array(results, returns, from_pandas=True)
-
-        arguments = "pre", "post", "offered", "saved", "controls.app_id", "controls.standard"
-        return F.arrow_udf(weigh, from_arrow_type(returns))(*arguments)
-
-
-def _before_last_block(prepared: ControlledStudies, model: Structural) -> DataFrame:
-    """The usable studies with their last block of ``controls``, and the posterior ``saved`` after the earlier ones.
-
-    A task gets one block of a request, and hands the posterior on, so the blocks' size never changes a result.
-    """
-    size = CONTROLS_PER_TASK.of(prepared.controls.sparkSession)
-    long_lists = checkpoint(prepared.controls.groupBy("request_id").count().where(f"count > {size}"))
-    [(longest,)] = long_lists.selectExpr("max(count)").collect()
-    if not longest:
-        return with_controls(prepared, prepared.controls, _CONTROL).withColumns(exprs(saved="binary(NULL)"))
-
-    ranked = join_lookup(prepared.controls.drop("standard"), long_lists, ["request_id"])
-    blocks_after = named(blocks_after=f"(count - row_number() {over(['request_id'], 'remoteness, app_id')}) DIV {size}")
-    keys = ["request_id", "app_id"]
-    controls = checkpoint(prepared.controls.join(ranked.select(*keys, *blocks_after), keys, "left"))
-    saved = long_lists.select("request_id", *named(saved="binary(NULL)"))
-    for number in range((longest - 1) // size, 0, -1):
-        block = with_controls(prepared, controls.where(f"blocks_after = {number}"), _CONTROL).dropna(subset="controls")
-        put_aside = model.weighed(lambda posterior, _: posterior.saved(), pa.binary())
-        saved = checkpoint(block.join(saved, "request_id", "left").select("request_id", put_aside.alias("saved")))
-    last_block = with_controls(prepared, controls.where("coalesce(blocks_after, 0) = 0"), _CONTROL)
-    return last_block.join(saved, "request_id", "left")
-
-
-def _with_total(prepared: ControlledStudies, model: Structural) -> DataFrame:
-    alpha = model.alpha
-    total = model.weighed(lambda posterior, post: posterior.total(post.value.sum(), alpha), _TOTAL)
-    return _before_last_block(prepared, model).withColumn("total", total)
+        if not (self.models > 0 and self.candidates > 0 and 0 < self.alpha < 1):
+            raise ValueError(f"{self} needs positive numbers of models and candidates, and an alpha between 0 and 1")
+
+
+class _Fit(NamedTuple):
+    studies: DataFrame
+    candidates: DataFrame
+    models: DataFrame
+
+    @classmethod
+    def of(cls, prepared: ControlledStudies, model: Structural) -> _Fit:
+        studies = selection.standardised(prepared)
+        candidates = selection.candidate_controls(studies, prepared.controls, model.candidates, model.models)
+        return cls(studies, candidates, selection.weighed_models(studies, candidates, model.models))
+
+    def inclusion(self) -> DataFrame:
+        return selection.inclusion(self.models, self.candidates).select("request_id", "app_id", "inclusion")
+
+    def predictions(self, targets: str, alpha: float) -> DataFrame:
+        """Each study's ``total`` for every ``target``. Those number the post-period's days, then its running sums."""
+        model = struct(terms="concat(array(cell, slab, noise), members)", weight="weight")
+        listed = named(listed=f"sort_array(collect_list({model}))")
+        arguments = exprs(
+            models="flatten(listed.terms)",
+            weights="listed.weight",
+            targets=targets,
+            actuals="transform(post, x -> (x.value - mean) / deviation)",
+            alpha=literal(alpha),
+        )
+        tasks = selection.with_candidates(self.studies, self.candidates)
+        tasks = tasks.join(self.models.groupBy("request_id").agg(*listed).hint("merge"), "request_id")
+        columns = "target bigint, centre double, lower double, upper double, tail double"
+        keep = ["request_id", "post_days", "mean", "deviation"]
+        standard = row_by_row(tasks.withColumns(arguments), predict_targets, columns, keep)
+        in_units = "mean * greatest(target - post_days + 1, 1) + deviation * {}".format
+        total = struct(mean=in_units("centre"), lower=in_units("lower"), upper=in_units("upper"), tail="tail")
+        return standard.select("request_id", "target", *named(total=total))
 
 
 def structural_effects(prepared: ControlledStudies, model: Structural = Structural()) -> DataFrame:
@@ -98,33 +72,38 @@ def structural_effects(prepared: ControlledStudies, model: Structural = Structur
     ``controls_selected`` counts the controls that are more likely in use than not. ``top_control`` is the likeliest,
     and ``top_inclusion`` its probability.
     """
+    fit = _Fit.of(prepared, model)
+    # Controls that are all but certain differ only by rounding, which must not decide between them.
+    choice = named(selected="count_if(inclusion > 0.5)", top="max(struct(round(inclusion, 9), app_id, inclusion))")
+    chosen = fit.inclusion().groupBy("request_id").agg(*choice)
+    totals = fit.predictions("array(2 * post_days - 1)", model.alpha)
     figures = named(
         controls_offered="offered",
-        controls_selected="bigint(array_size(filter(total.inclusion, x -> x.inclusion > 0.5)))",
-        top_control="array_max(total.inclusion).app_id",
-        top_inclusion="array_max(total.inclusion).inclusion",
+        controls_selected="coalesce(selected, 0)",
+        top_control="top.app_id",
+        top_inclusion="top.inclusion",
         actual="actual",
         **PREDICTION,
         **EFFECT,
         p_value="total.tail",
     )
-    estimated = _with_total(prepared, model).select("request_id", "status", "pre_days", "post_days", *figures)
+    estimated = fit.studies.join(totals, "request_id", "left").join(chosen, "request_id", "left")
+    estimated = estimated.select("request_id", "status", "pre_days", "post_days", *figures)
     refused = prepared.studies.where(f"NOT {IS_OK}").select("request_id", "status")
     return estimated.unionByName(refused, allowMissingColumns=True)
 
 
 def structural_daily_effects(prepared: ControlledStudies, model: Structural = Structural()) -> DataFrame:
     """For every usable request and post-period day with a value: its prediction, its effect, and the effect so far."""
-    alpha = model.alpha
-    both = model.weighed(lambda posterior, _: posterior.days_and_sums(alpha), pa.list_(pa.struct(_INTERVAL)))
+    fit = _Fit.of(prepared, model)
+    targets = fit.predictions("sequence(0, 2 * post_days - 1)", model.alpha)
+    both = targets.groupBy("request_id").agg(*named(both="sort_array(collect_list(struct(target, total))).total"))
     halves = exprs(total="slice(both, 1, size(post))", so_far="slice(both, size(post) + 1, size(post))")
-    predicted = _before_last_block(prepared, model).withColumn("both", both).withColumns(halves)
+    predicted = fit.studies.join(both, "request_id").withColumns(halves)
     return effects_by_day(predicted, ["request_id"]).drop("predicted_lower", "predicted_upper")
 
 
 def control_inclusion(prepared: ControlledStudies, model: Structural = Structural()) -> DataFrame:
     """Per request and usable control, the posterior probability that the counterfactual uses it."""
-    # Plain ``inline`` would have Spark filter out empty lists first, and fit every study a second time for that.
-    in_use = _with_total(prepared, model).selectExpr("request_id", "inline_outer(total.inclusion)")
-    offered = prepared.controls.select("request_id", "app_id")
+    offered, in_use = prepared.controls.select("request_id", "app_id"), _Fit.of(prepared, model).inclusion()
     return offered.join(in_use, ["request_id", "app_id"], "left").withColumns(exprs(inclusion="coalesce(inclusion, 0)"))

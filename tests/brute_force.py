@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from datetime import date
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -168,11 +169,32 @@ def joint_band(paths: np.ndarray) -> np.ndarray:
     return np.quantile(paths, [level, 1 - level], axis=0)
 
 
-def structural_posterior(days: np.ndarray, values: np.ndarray, controls: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The structural model by one dense solve per model, for standardised ``values`` on the first of the ``days``.
+class StructuralPosterior(NamedTuple):
+    """Every model's weight and controls, and its Student prediction of each later day and then each running sum."""
 
-    Returns each control's inclusion, the later days' predictive means, and their predictive covariance.
-    """
+    weight: np.ndarray
+    used: np.ndarray
+    centre: np.ndarray
+    scale: np.ndarray
+    df: float
+
+    @property
+    def inclusion(self) -> np.ndarray:
+        return self.weight @ self.used
+
+    @property
+    def means(self) -> np.ndarray:
+        return self.weight @ self.centre
+
+    def shares_below(self, bounds: np.ndarray) -> np.ndarray:
+        t = (bounds - self.centre) / self.scale
+        tail = student_tail(t.ravel(), np.full(t.size, self.df)).reshape(t.shape) / 2
+        return self.weight @ np.where(t < 0, tail, 1 - tail)
+
+
+def structural_posterior(days: np.ndarray, values: np.ndarray, controls: np.ndarray) -> StructuralPosterior:
+    """The structural model by one dense solve per model, for standardised ``values`` on the first of the ``days``."""
+    sums = np.vstack([np.eye(len(days) - len(values)), np.tri(len(days) - len(values))])
     n, day = len(values), days - days[0]
     early, late = np.minimum.outer(day, day), np.maximum.outer(day, day)
     slope = early * late + early**2 * (3 * late - early) / 600
@@ -184,11 +206,10 @@ def structural_posterior(days: np.ndarray, values: np.ndarray, controls: np.ndar
         solved = np.linalg.solve(joint[:n, :n], np.column_stack([values, joint[:n, n:]]))
         scale, centre = 0.005 + values @ solved[:, 0] / 2, values @ solved[:, 1:]
         log_weight = np.log(np.where(used, prior, 1 - prior)).sum() - np.linalg.slogdet(joint[:n, :n])[1] / 2
-        spread = (joint[n:, n:] - joint[n:, :n] @ solved[:, 1:]) * scale / (shape - 1)
-        models.append((log_weight - shape * math.log(scale), used, centre, spread + np.outer(centre, centre)))
+        spread = sums @ (joint[n:, n:] - joint[n:, :n] @ solved[:, 1:]) @ sums.T * scale / shape
+        models.append((log_weight - shape * math.log(scale), used, sums @ centre, np.sqrt(np.diag(spread))))
     log_weights, *parts = map(np.array, zip(*models))
-    inclusion, mean, squares = (np.average(part, 0, np.exp(log_weights - log_weights.max())) for part in parts)
-    return inclusion, mean, squares - np.outer(mean, mean)
+    return StructuralPosterior(np.exp(log_weights - np.logaddexp.reduce(log_weights)), *parts, 2 * shape)
 
 
 def level_log_likelihood(points: Points, step: float, noise: float) -> float:

@@ -1,17 +1,18 @@
 """The ridge regression on control series against a direct one, and the structural model on held-out days."""
 
+import re
 import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from liftlab.functions.expressions import exprs
-from liftlab.kernels.series import Series
-from liftlab.kernels.structural import Posterior
+from liftlab.kernels.structural import split_models
 from liftlab.operators.impact.backtest import backtest
-from liftlab.operators.impact.controls import controlled_studies
+from liftlab.operators.impact.controls import ControlledStudies, controlled_studies
 from liftlab.operators.impact.ridge import ridge_effects
 from liftlab.operators.impact.structural import (
     Structural,
@@ -21,8 +22,18 @@ from liftlab.operators.impact.structural import (
 )
 from liftlab.periods import Period
 from liftlab.plans import impact
+from liftlab.scratch import checkpoint
 from tests.brute_force import all_series, cut, structural_posterior
-from tests.support import AS_IF_HUGE, assert_same_table, by_key, frame, readings_of, run_sql, settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_table,
+    by_key,
+    frame,
+    plans_of_checkpoints_and_writes,
+    readings_of,
+    run_sql,
+    settings,
+)
 
 PRE, POST = Period.starting("2024-01-01", 35), Period.starting("2024-02-05", 14)
 DAYS = PRE.days + POST.days
@@ -184,35 +195,63 @@ def test_a_control_with_gaps_is_still_selected_and_widens_only_its_missing_day(s
     assert widths[3] > 2 * max(widths[2], widths[4])
 
 
-def posterior_of(days: np.ndarray, values: np.ndarray, controls: np.ndarray) -> Posterior:
-    pre = Series(days[: len(values)], values, np.array([len(values)]))
-    post = Series(days[len(values) :], np.zeros(len(days) - len(values)), np.array([len(days) - len(values)]))
-    posterior = Posterior(pre, post, len(controls), Structural().models, None)
-    posterior.weigh(np.arange(len(controls)), controls)
-    return posterior
-
-
-def test_the_filter_equals_a_dense_solve_of_every_model():
+def test_the_fit_equals_a_dense_solve_of_every_model(spark):
     random = np.random.default_rng(3)
-    days, controls = np.sort(random.choice(45, 30, replace=False)).astype(float), random.normal(size=(3, 30))
-    values = (0.7 * controls[1] + 0.1 * days + random.normal(size=30))[:24]
-    values = (values - values.mean()) / values.std(ddof=1)
-    inclusion, means, covariance = structural_posterior(days, values, controls)
-    posterior = posterior_of(days, values, controls)
-    predictions, sums = posterior.predictions(np.arange(12)), np.vstack([np.eye(6), np.tri(6)])
-    assert [share for share, _ in posterior.inclusion()] == approx(inclusion, abs=1e-6)
-    assert predictions.mean() == approx(sums @ means, abs=1e-6)
-    assert predictions.deviation() ** 2 == approx(np.diag(sums @ covariance @ sums.T), rel=1e-6)
+    days, controls = np.sort(random.choice(DAYS, 36, replace=False)), random.normal(size=(3, DAYS))
+    own, early = 0.7 * controls[1] + 0.1 * np.arange(DAYS) + random.normal(size=DAYS), days[days < PRE.days]
+    series = [(values - values[early].mean()) / values[early].std(ddof=1) for values in (own, *controls)]
+    exact = structural_posterior(days.astype(float), series[0][early], np.array(series)[1:, days])
+    series[0] = [value if day in days else None for day, value in enumerate(series[0])]
+    studies = controlled_studies(*request_tables(spark, dict(enumerate(series)), {0: [1, 2, 3]}))
+
+    assert list(control_inclusion(studies).orderBy("app_id").toPandas().inclusion) == approx(exact.inclusion, abs=1e-6)
+    found = structural_daily_effects(studies).orderBy("day").toPandas()
+    assert [*found.predicted, *(found.cum_actual - found.cum_effect)] == approx(exact.means, abs=1e-6)
+    for end, share in (("upper", 0.025), ("lower", 0.975)):
+        bounds = np.append(found.actual - found[f"effect_{end}"], found.cum_actual - found[f"cum_{end}"])
+        assert exact.shares_below(bounds) == approx(np.full(len(bounds), share), abs=2e-6)
 
 
 def test_five_years_are_fitted_in_little_memory():
     random, days = np.random.default_rng(1), np.arange(5 * 365 + 14.0)
     controls = random.normal(size=(6, len(days)))
+    series = np.append(controls[4] + random.normal(size=len(days)), controls)
     tracemalloc.start()
-    posterior = posterior_of(days, (controls[4] + random.normal(size=len(days)))[:-14], controls)
+    [(_, _, members, _, log_mass, squares)] = split_models(days, 5 * 365, series, np.arange(6), np.zeros(6), 912, 3200)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert max(posterior.inclusion()) == approx((1, 4)) and peak < 40e6
+    log_weight = log_mass - 912 * np.log(squares)
+    assert (members[log_weight > log_weight.max() - 20] == 5).any(axis=1).all() and peak < 40e6
+
+
+def test_a_hundred_thousand_controls_take_no_more_jobs_than_two_thousand(spark):
+    random = np.random.default_rng(12)
+    controls = random.normal(size=(100_000, DAYS))
+    # The second control is far too weak to show before the first is taken out.
+    own = 10 * controls[7] + controls[1234] + random.normal(0, 0.1, DAYS)
+    studies = controlled_studies(*request_tables(spark, {-1: own}, {-1: []})).studies
+    standard = pa.FixedSizeListArray.from_arrays(controls.ravel(), DAYS).cast(pa.list_(pa.float64()))
+    listed = pa.table({"request_id": np.full(len(controls), -1), "app_id": range(len(controls)), "standard": standard})
+    listed, steps = checkpoint(spark.createDataFrame(listed).selectExpr("*", "0D AS remoteness")), []
+    for count in (2000, len(controls)):
+        with plans_of_checkpoints_and_writes() as plans:
+            found = control_inclusion(ControlledStudies(studies, listed.where(f"app_id < {count}"))).toPandas()
+        assert len(found) == count and sorted(found.app_id[found.inclusion > 0.99]) == [7, 1234]
+        steps.append(len(plans))
+    [drawing, *_] = [plan for plan in plans[::-1] if "single_products" in plan]
+    assert steps[0] == steps[1] and re.search(r"hashpartitioning\(request_id#\w+, block", drawing)
+    assert re.search("WindowGroupLimit .* Partial", drawing)
+
+
+def test_drawing_the_candidates_stays_close_to_taking_them_all(spark):
+    random = np.random.default_rng(13)
+    weather = random.normal(size=DAYS)
+    series = {app: weather * (app < 8) + random.normal(0, 0.7, DAYS) for app in range(603)}
+    studies = controlled_studies(*request_tables(spark, series, {app: list(range(3, 603)) for app in range(3)}))
+    models = Structural(), Structural(32_000, candidates=600)
+    drawn, whole = (structural_effects(studies, model).orderBy("request_id").toPandas() for model in models)
+    for figure in ("predicted", "predicted_lower", "predicted_upper"):
+        assert max((drawn[figure] - whole[figure]).abs() / (whole.predicted_upper - whole.predicted_lower)) < 0.04
 
 
 def test_daily_effects_hold_their_intervals_and_add_up_to_the_total(market):
