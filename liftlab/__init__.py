@@ -3,4 +3,4 @@
 from liftlab.periods import Period, StudyPeriods
 
 __all__ = ["Period", "StudyPeriods"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -69,7 +69,7 @@ def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         description = job.__doc__.replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--data", required=True, help="the folder that holds each input table as NAME.parquet")
+        command.add_argument("--data", required=True, help="a folder of NAME.parquet, a catalog name or a JDBC URL")
         command.add_argument(
             "--output",
             required=job.__module__ in (loads.__name__, streams.__name__),

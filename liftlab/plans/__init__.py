@@ -1,4 +1,6 @@
-"""The jobs: functions of a session and a data folder that read the feed's tables and return a DataFrame.
+"""The jobs: functions of a session and of ``data`` that read the feed's tables and return a DataFrame.
+
+``data`` is a folder, a name in the catalog or a JDBC URL; see :mod:`liftlab.sources.feed`.
 
 Dates, groups and other choices are keyword arguments, with the feed's standing values as defaults. A job that writes
 tables takes an ``output`` folder; without one it uses a new folder in the shared scratch space. Beside each module,
