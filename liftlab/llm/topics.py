@@ -62,7 +62,7 @@ def _nearest(centres: dict[int, list[float]]) -> str:
     directions = [[entry / length for entry in centres[topic]] for topic, length in lengths.items()]
     if not directions:
         return "0"
-    product = " + ".join(f"vector[{at}] * centre[{at}]" for at in range(len(directions[0])))
+    product = array_total("zip_with(vector, centre, (own, usual) -> own * usual)")
     return f"array_max(transform({literal(directions)}, (centre, at) -> {struct(score=product, topic='at')})).topic"
 
 
