@@ -83,7 +83,10 @@ def _evidence(studies: DataFrame, controls: DataFrame) -> DataFrame:
 
 
 def _drawn(evidence: DataFrame, controls: DataFrame, room: int) -> DataFrame:
-    """``room`` controls of each request, each with ``boost``, the log of one over its chance of being drawn."""
+    """``room`` controls of each request, each with ``boost``, the log of one over its chance of being drawn.
+
+    Their evidence says more about them than their ``remoteness`` does, and takes its place.
+    """
     by_priority = over(["request_id"], "priority DESC, app_id")
     threshold = f"max(if(place > {room}, priority, NULL)) {_IN_REQUEST}"
     return (
@@ -92,8 +95,8 @@ def _drawn(evidence: DataFrame, controls: DataFrame, room: int) -> DataFrame:
         .where(f"place <= {room + 1}")
         .withColumns(exprs(boost=f"greatest({threshold} - appeal, 0)"))
         .where(f"place <= {room}")
-        .select(*_CONTROL, "boost")
-        .join(controls, _CONTROL)
+        .select(*_CONTROL, "boost", *named(remoteness="-appeal"))
+        .join(controls.drop("remoteness"), _CONTROL)
     )
 
 

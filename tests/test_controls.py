@@ -248,7 +248,7 @@ def test_drawing_the_candidates_stays_close_to_taking_them_all(spark):
     weather = random.normal(size=DAYS)
     series = {app: weather * (app < 8) + random.normal(0, 0.7, DAYS) for app in range(603)}
     studies = controlled_studies(*request_tables(spark, series, {app: list(range(3, 603)) for app in range(3)}))
-    models = Structural(), Structural(32_000, candidates=600)
+    models = Structural(), Structural(candidates=600)
     drawn, whole = (structural_effects(studies, model).orderBy("request_id").toPandas() for model in models)
     for figure in ("predicted", "predicted_lower", "predicted_upper"):
         assert max((drawn[figure] - whole[figure]).abs() / (whole.predicted_upper - whole.predicted_lower)) < 0.04
