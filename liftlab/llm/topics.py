@@ -33,10 +33,10 @@ class Topics:
             raise ValueError("count, dimensions and passes must be positive")
 
 
-def _means(vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
+def _means(vectors: DataFrame, key: str) -> DataFrame:
     """Each key's ``mean`` vector, rounded so that the order of adding up does not show."""
-    entries = ", ".join(f"avg(vector[{at}])" for at in range(dimensions))
-    return vectors.groupBy(key).agg(*named(mean=f"transform(array({entries}), x -> round(x, 10))"))
+    entries = vectors.selectExpr(key, "posexplode(vector)").groupBy(key, "pos").agg(*named(entry="round(avg(col), 10)"))
+    return entries.groupBy(key).agg(*named(mean="sort_array(collect_list(struct(pos, entry))).entry"))
 
 
 def _vectors(docs: DataFrame, method: Topics, store: Store) -> DataFrame:
@@ -52,18 +52,18 @@ def _vectors(docs: DataFrame, method: Topics, store: Store) -> DataFrame:
         .select("*", computed_once(length=f"greatest(sqrt({array_total('totals', 'x * x')}), 1)"))
         .select(*KEY, "language", *named(vector="transform(totals, x -> float(x / length))"))
     )
-    centred = join_lookup(units, _means(units, "language", method.dimensions), ["language"])
+    centred = join_lookup(units, _means(units, "language"), ["language"])
     return store(centred.select(*KEY, *named(vector="zip_with(vector, mean, (x, usual) -> float(x - usual))")))
 
 
-def _nearest(centres: dict[int, list[float]]) -> str:
-    """The topic whose centre points most nearly the way of ``vector``; of several, the highest."""
-    lengths = {topic: math.hypot(*centre) or 1 for topic, centre in sorted(centres.items())}
-    directions = [[entry / length for entry in centres[topic]] for topic, length in lengths.items()]
-    if not directions:
-        return "0"
-    product = array_total("zip_with(vector, centre, (own, usual) -> own * usual)")
-    return f"array_max(transform({literal(directions)}, (centre, at) -> {struct(score=product, topic='at')})).topic"
+def _nearest(vectors: DataFrame, centres: dict[int, list[float]]) -> DataFrame:
+    """For each ``KEY``, the ``topic`` whose centre points most nearly its way; of several, the highest."""
+    scores = []
+    for topic, centre in sorted(centres.items()):
+        length = math.hypot(*centre) or 1
+        scores.append(struct(score=f"sum(col * {literal(entry / length for entry in centre)}[pos])", topic=str(topic)))
+    nearest = f"array_max(array({', '.join(scores)})).topic" if scores else "int(NULL)"
+    return vectors.selectExpr(*KEY, "posexplode(vector)").groupBy(*KEY).agg(*named(topic=nearest))
 
 
 def learn_topics(docs: DataFrame, method: Topics = Topics()) -> DataFrame:
@@ -72,8 +72,9 @@ def learn_topics(docs: DataFrame, method: Topics = Topics()) -> DataFrame:
     A null ``lang`` is a language of its own, and rows that agree in id and text count once.
     """
     with workspace(docs.sparkSession) as store:
-        vectors, topic = _vectors(docs, method, store), f"int(pmod(xxhash64({method.seed}, variant), {method.count}))"
+        vectors = _vectors(docs, method, store)
+        members = vectors.withColumns(exprs(topic=f"int(pmod(xxhash64({method.seed}, variant), {method.count}))"))
         for _ in range(method.passes):
-            centres = _means(vectors.select("vector", computed_once(topic=topic)), "topic", method.dimensions)
-            topic = _nearest(dict(centres.collect()))
-        return stored(vectors.select(*KEY, *named(topic=topic)))
+            topics = _nearest(vectors, dict(_means(members, "topic").collect()))
+            members = vectors.join(topics.hint("merge"), KEY)
+        return stored(topics)
