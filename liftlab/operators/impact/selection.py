@@ -6,7 +6,7 @@
    every model's mass unbiased (priority sampling: Duffield, Lund and Thorup, 2007). In a short list each chance is 1.
 3. Each candidate in turn splits the models into those with and without it, and Spark weighs the rows that result.
 
-A control may matter only beside another, so long lists are scored once more, against what a first fit leaves over. The
+A control may matter only beside another, so long lists are scored again, against what trial fits leave over. The
 number of Spark jobs is thus the same for a thousand controls as for a million.
 """
 
@@ -34,6 +34,7 @@ _EXPECTED_CONTROLS = 3
 _PRIOR_LOG_ODDS = f"ln({_EXPECTED_CONTROLS} / greatest(offered - {_EXPECTED_CONTROLS}, {_EXPECTED_CONTROLS}))"
 # Models that have less than this probability between them are left out.
 _NEGLIGIBLE = 1e-7
+_TRIAL_FITS = 2
 _CONTROL = ["request_id", "app_id"]
 _IN_REQUEST = over(["request_id"])
 
@@ -153,10 +154,11 @@ def candidate_controls(studies: DataFrame, controls: DataFrame, room: int, model
         return _numbered(controls.withColumns(certain))
     long, short = (join_lookup(controls, crowded.select("request_id"), ["request_id"], how) for how in ("semi", "anti"))
     crowded = crowded.where("own IS NOT NULL")
-    alone = checkpoint(_evidence(crowded, long))
-    first = _numbered(_drawn(alone, long, room))
-    in_use = checkpoint(inclusion(weighed_models(crowded, first, models), first))
-    proven = in_use.select(*_CONTROL, *named(appeal="ln(inclusion / (1.001 - inclusion))"))
-    scores = alone.union(proven).union(_evidence(_left_over(crowded, in_use), long))
-    drawn = _drawn(scores.groupBy(*_CONTROL).agg(*named(appeal="max(appeal)")), long, room)
-    return _numbered(drawn.unionByName(short.withColumns(certain)))
+    appeals = checkpoint(_evidence(crowded, long))
+    for _ in range(_TRIAL_FITS):
+        trial = _numbered(_drawn(appeals, long, room))
+        in_use = checkpoint(inclusion(weighed_models(crowded, trial, models), trial))
+        proven = in_use.select(*_CONTROL, *named(appeal="ln(inclusion / (1.001 - inclusion))"))
+        scores = appeals.union(proven).union(_evidence(_left_over(crowded, in_use), long))
+        appeals = checkpoint(scores.groupBy(*_CONTROL).agg(*named(appeal="max(appeal)")))
+    return _numbered(_drawn(appeals, long, room).unionByName(short.withColumns(certain)))

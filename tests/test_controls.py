@@ -238,8 +238,8 @@ def test_a_hundred_thousand_controls_take_no_more_jobs_than_two_thousand(spark):
             found = control_inclusion(ControlledStudies(studies, listed.where(f"app_id < {count}"))).toPandas()
         assert len(found) == count and sorted(found.app_id[found.inclusion > 0.99]) == [7, 1234]
         steps.append(len(plans))
-    [drawing, *_] = [plan for plan in plans[::-1] if "single_products" in plan]
-    assert steps[0] == steps[1] and re.search(r"hashpartitioning\(request_id#\w+, block", drawing)
+    [*_, filtering], [*_, drawing] = ([plan for plan in plans if step in plan] for step in ("_products", "priority"))
+    assert steps[0] == steps[1] and re.search(r"hashpartitioning\(request_id#\w+, block", filtering)
     assert re.search("WindowGroupLimit .* Partial", drawing)
 
 
