@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
@@ -20,10 +21,12 @@ from liftlab.plans.output import output_folder
 from liftlab.sources.catalog import CatalogTable
 from liftlab.sources.event_log import dated_events, in_groups
 from liftlab.sources.feed import read_events, read_log_as_stored, read_table, user_by_user
-from liftlab.sources.schemas import EVENT_COLUMNS, TABLE_COLUMNS
+from liftlab.sources.schemas import EVENT_COLUMNS, LOAD_CLOCKS, TABLE_COLUMNS
 from liftlab.sources.tables import Table, publish
 from liftlab.stores.daily import DailyMetrics
 from liftlab.stores.lines import LoadedLines, MergedLog
+from liftlab.stores.loads import load_sizes
+from liftlab.stores.mirror import Mirror
 from liftlab.stores.series import SeriesValues
 from liftlab.stores.user_days import UserDays
 
@@ -94,6 +97,32 @@ def catalog_feed_tables(
     return reduce(DataFrame.union, side_by_side(spark, *(partial(published, name) for name in tables)))
 
 
+def catalog_feed_upsert(
+    spark: SparkSession,
+    data: str,
+    database: str | None = None,
+    buckets: int | None = None,
+    batches: int = 2,
+    output: str | None = None,
+) -> DataFrame:
+    """Append to the catalog's event log, export lines and readings the loads that they lack, keeping their buckets.
+
+    Tables that do not exist yet are published, by default in a database that is named after ``output``. Nothing stored
+    is rewritten, so streams can follow the tables by name. The result is what each holds, by the day of its loads.
+    """
+    sources = {name: read_table(spark, data, name) for name in LOAD_CLOCKS}
+    folder = f"{output_folder(spark, output, 'catalog_feed_upsert')}/published"
+    database = database or f"feed_{zlib.crc32(folder.encode()):08x}"
+
+    def caught_up(name: str) -> DataFrame:
+        table, clock = CatalogTable(spark, f"{database}.{name}"), LOAD_CLOCKS[name]
+        Mirror(table, clock, folder, buckets).catch_up(sources[name], batches)
+        days = load_sizes(table.read(), clock).groupBy(*named(table_name=literal(name), day="date(load)"))
+        return days.agg(*named(loads="count(*)", row_count="sum(row_count)", last_load="max(load)"))
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(caught_up, name) for name in sources)))
+
+
 def load_action_lines(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load valid export lines into ``line_events``, and the others with their text into ``quarantined_lines``."""
     folder = output_folder(spark, output, "load_action_lines")

@@ -3,7 +3,7 @@
 from liftlab.plans.defaults import FIRST_STORED_AT, SPLIT_WEEK, TESTED_GROUPS
 from liftlab.plans.metrics_sql import DAILY_METRICS, METRICS_OF_ALL_DAYS
 from liftlab.plans.shared_sql import EVENTS, LIKES_AND_VIEWS, during
-from liftlab.sources.schemas import TABLE_COLUMNS
+from liftlab.sources.schemas import LOAD_CLOCKS, TABLE_COLUMNS
 
 EVENT_LOG_EXTRACT = f"""
 SELECT user_id, post_id, action, time, exp_group, day,
@@ -82,3 +82,12 @@ GROUP BY exp_group, user_id
 TABLE_SIZES = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_COLUMNS
 )
+
+LOADS_BY_DAY = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, CAST({clock} AS DATE) AS day,
+        count(DISTINCT {clock}) AS loads, count(*) AS row_count, max({clock}) AS last_load
+    FROM {name}
+    GROUP BY CAST({clock} AS DATE)"""
+    for name, clock in LOAD_CLOCKS.items()
+)

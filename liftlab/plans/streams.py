@@ -9,29 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from liftlab.periods import Period
 from liftlab.plans.defaults import CAMPAIGN_STUDY, TESTED_GROUPS
 from liftlab.plans.output import output_folder
-from liftlab.sources.feed import stream_table
+from liftlab.sources.feed import stream_origin, stream_table
 from liftlab.streaming import alerts, days, deliveries, entities, hours
 from liftlab.streaming.runner import Pace
 
 
+def _follow(
+    spark: SparkSession, data: str, table: str, pace: Pace, output: str | None, job: str, *terms: object
+) -> tuple[DataFrame, str]:
+    """The table as a stream, and the job's folder. That is bound to the files followed, or rows could count twice."""
+    origin = stream_origin(spark, data, table)
+    return stream_table(spark, data, table, pace.files_per_batch), output_folder(spark, output, job, *terms, *origin)
+
+
 def stream_daily_metrics(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Keep the seven daily metrics current, however late a row comes."""
-    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_daily_metrics")
+    events, folder = _follow(spark, data, "feed_actions", pace, output, "stream_daily_metrics")
     return days.keep_daily_metrics(events, folder, pace)
 
 
 def stream_user_ctr(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Keep every user's running likes, views and click-through rate current."""
-    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_user_ctr")
+    events, folder = _follow(spark, data, "feed_actions", pace, output, "stream_user_ctr")
     return entities.keep_user_ctr(events, folder, pace)
 
 
 def stream_post_first_seen(spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Register posts as they appear, and correct a post's first time when an earlier event comes late."""
-    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_post_first_seen")
+    events, folder = _follow(spark, data, "feed_actions", pace, output, "stream_post_first_seen")
     return entities.keep_post_first_seen(events, folder, pace)
 
 
@@ -43,8 +48,7 @@ def stream_split_monitor(
     output: str | None = None,
 ) -> DataFrame:
     """Watch two groups' balance and their difference in click-through rate day by day."""
-    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_split_monitor", *groups)
+    events, folder = _follow(spark, data, "feed_actions", pace, output, "stream_split_monitor", *groups)
     return days.keep_split_checks(events, groups, folder, pace)
 
 
@@ -52,8 +56,7 @@ def stream_hourly_activity(
     spark: SparkSession, data: str, open_hours: int = 25, pace: Pace = Pace(), output: str | None = None
 ) -> DataFrame:
     """Follow users, likes and views hour by hour, setting aside the rows that come after their hour has closed."""
-    events = stream_table(spark, data, "feed_actions", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_hourly_activity", open_hours)
+    events, folder = _follow(spark, data, "feed_actions", pace, output, "stream_hourly_activity", open_hours)
     return hours.keep_hourly_activity(events, folder, pace, open_hours)
 
 
@@ -61,8 +64,7 @@ def stream_load_action_lines(
     spark: SparkSession, data: str, pace: Pace = Pace(), output: str | None = None
 ) -> DataFrame:
     """Load export files into an event table as they arrive, skipping files that are delivered again."""
-    lines = stream_table(spark, data, "action_lines", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_load_action_lines")
+    lines, folder = _follow(spark, data, "action_lines", pace, output, "stream_load_action_lines")
     return deliveries.load_deliveries(lines, folder, pace)
 
 
@@ -79,6 +81,6 @@ def stream_series_alerts(
 
     Choose ``buckets`` so that one of them holds about a file's worth of a day's readings.
     """
-    readings = stream_table(spark, data, "metric_readings", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_series_alerts", baseline, float(threshold), buckets)
+    terms = baseline, float(threshold), buckets
+    readings, folder = _follow(spark, data, "metric_readings", pace, output, "stream_series_alerts", *terms)
     return alerts.keep_series_alerts(readings, baseline, folder, pace, threshold, buckets)

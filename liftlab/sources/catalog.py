@@ -10,14 +10,18 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from liftlab.functions.expressions import identifier, is_in, literal
+from liftlab.functions.expressions import identifier, is_in, literal, sums
+from liftlab.scratch import checkpoint
 from liftlab.session import shuffle_partitions
 from liftlab.settings import ROWS_PER_TASK
 from liftlab.sources.files import Location
+from liftlab.sources.schemas import SchemaError
 
 log = logging.getLogger(__name__)
 
@@ -25,18 +29,33 @@ log = logging.getLogger(__name__)
 _CROWDED_USERS = "liftlab.crowded_users"
 
 
-def _bucketed_by_user(rows: DataFrame, buckets: int) -> DataFrameWriter:
+def _file_order(rows: DataFrame) -> list[str]:
+    return [name for name in ("user_id", "time") if name in rows.columns]
+
+
+def _dealt_by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     """Tasks get equal ranges of the buckets laid end to end. Each writes few files, and many share a huge bucket."""
-    order = [name for name in ("user_id", "time") if name in rows.columns]
-    bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
-    dealt = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), bucket, *order, F.spark_partition_id())
-    return dealt.write.bucketBy(buckets, "user_id").sortBy(*order)
+    order = F.pmod(F.hash("user_id"), F.lit(buckets)), *_file_order(rows), F.spark_partition_id()
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+
+
+def _bucketed_by_user(rows: DataFrame, buckets: int) -> DataFrameWriter:
+    return _dealt_by_bucket(rows, buckets).write.bucketBy(buckets, "user_id").sortBy(*_file_order(rows))
+
+
+def _users_above(counts: DataFrame, limit: int) -> list[int | None]:
+    return [user for user, _ in counts.where(f"count > {limit}").collect()]
+
+
+def _is_one_of(users: Sequence[int | None]) -> str:
+    listed = is_in("user_id", sorted(set(users) - {None}))
+    return f"{listed} OR user_id IS NULL" if None in users else listed
 
 
 def _crowded_users(rows: DataFrame, buckets: int) -> list[int | None]:
     """The users with more rows than a task should get and than an average bucket has; so fewer than ``buckets``."""
     limit = max(ROWS_PER_TASK.of(rows.sparkSession), rows.count() // buckets)
-    return [user for user, _ in rows.groupBy("user_id").count().where(f"count > {limit}").collect()]
+    return _users_above(rows.groupBy("user_id").count(), limit)
 
 
 class CatalogTable:
@@ -68,8 +87,27 @@ class CatalogTable:
             return [rows]
         listed, nameless = is_in("user_id", sorted(set(crowded) - {None})), None in crowded
         ordinary = f"NOT {listed} AND user_id IS NOT NULL" if nameless else f"NOT {listed} OR user_id IS NULL"
-        apart = f"{listed} OR user_id IS NULL" if nameless else listed
-        return [rows.where(ordinary), self._as_plain_files().where(apart)]
+        return [rows.where(ordinary), self._as_plain_files().where(_is_one_of(crowded))]
+
+    def stream(self, reader: DataStreamReader) -> DataFrame:
+        """All rows as a stream, followed by those that are appended later, for as long as :meth:`files` stays."""
+        return reader.table(self._quoted)
+
+    def files(self) -> Location:
+        """The table's folder, which is a new one each time it is published. A view has none, and is refused."""
+        details = self._details()
+        if "Location" not in details:
+            raise ValueError(f"{self.name} has no files of its own")
+        return Location(self._spark, details["Location"])
+
+    def noted(self, name: str, default: object = None) -> object:
+        """The value that :meth:`note` stored under this name."""
+        text = self._properties().get(name)
+        return default if text is None else json.loads(text)
+
+    def note(self, name: str, value: object) -> None:
+        """Store a small value as a property of the table. It lasts until the table is published anew."""
+        self._spark.sql(f"ALTER TABLE {self._quoted} SET TBLPROPERTIES ('{name}' = {literal(json.dumps(value))})")
 
     def publish(self, rows: DataFrame, folder: str, buckets: int | None = None) -> None:
         """Make the name stand for exactly these rows, in ``buckets`` by ``user_id`` if they have that column.
@@ -82,8 +120,7 @@ class CatalogTable:
         buckets = shuffle_partitions(spark) if buckets is None else buckets
         if buckets < 1:
             raise ValueError("a table needs at least one bucket")
-        if self.exists() and _CROWDED_USERS not in self._properties():
-            raise FileExistsError(f"the table {self.name} was not published by this job; choose another name")
+        self._refuse_if_foreign()
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
 
@@ -92,8 +129,7 @@ class CatalogTable:
         try:
             writer = _bucketed_by_user(rows, buckets) if by_user else rows.write
             writer.saveAsTable(draft._quoted, "parquet", path=files.qualified())
-            crowded = json.dumps(_crowded_users(draft._as_plain_files(), buckets) if by_user else [])
-            spark.sql(f"ALTER TABLE {draft._quoted} SET TBLPROPERTIES ('{_CROWDED_USERS}' = {literal(crowded)})")
+            draft.note(_CROWDED_USERS, _crowded_users(draft._as_plain_files(), buckets) if by_user else [])
         except Exception:
             spark.sql(f"DROP TABLE IF EXISTS {draft._quoted}")
             files.remove()
@@ -102,6 +138,39 @@ class CatalogTable:
         spark.sql(f"ALTER TABLE {draft._quoted} RENAME TO {self._quoted}")
         log.info("published %s from %s", self.name, files)
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """The rows with their columns in the order of a published table's. Other columns or types are refused."""
+        self._refuse_if_foreign()
+        columns = dict(self._by_name().dtypes)
+        if dict(rows.dtypes) != columns:
+            raise SchemaError(f"the rows do not have the columns of {self.name}; publish it anew to change those")
+        return rows.select(*(f"`{name}`" for name in columns))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows with the same columns to a published table, as new files in its buckets. No file is rewritten.
+
+        Users whom the rows make crowded are recorded first, so that no reader ever gets all their rows in one task.
+        """
+        rows = self.fitted(rows)
+        if buckets := int(self._details().get("Num Buckets", 0)):
+            self.note(_CROWDED_USERS, self._crowded_with(rows, buckets))
+            rows = _dealt_by_bucket(rows, buckets)
+        rows.write.insertInto(self._quoted)
+
+    def _crowded_with(self, rows: DataFrame, buckets: int) -> list[int | None]:
+        """Whoever is within an average bucket's share of both the old rows and the new needs no count of the old."""
+        stored, added = self._as_plain_files(), checkpoint(rows.groupBy("user_id").count())
+        before, [(more,)] = stored.count(), added.selectExpr("coalesce(sum(count), 0)").collect()
+        rows_per_task = ROWS_PER_TASK.of(self._spark)
+        if before // buckets >= rows_per_task:
+            stored = stored.where(_is_one_of([*self._crowded(), *_users_above(added, more // buckets)]))
+        totals = stored.groupBy("user_id").count().union(added).groupBy("user_id").agg(*sums("count"))
+        return _users_above(totals, max(rows_per_task, (before + more) // buckets))
+
+    def _refuse_if_foreign(self) -> None:
+        if self.exists() and _CROWDED_USERS not in self._properties():
+            raise FileExistsError(f"the table {self.name} was not published by this job; choose another name")
+
     def _by_name(self) -> DataFrame:
         if not self.exists():
             raise ValueError(f"there is no table {self.name}")
@@ -111,8 +180,10 @@ class CatalogTable:
         return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._quoted}").collect())
 
     def _crowded(self) -> list[int | None]:
-        return json.loads(self._properties().get(_CROWDED_USERS, "[]"))
+        return self.noted(_CROWDED_USERS, [])
+
+    def _details(self) -> dict[str, str]:
+        return {name: value for name, value, _ in self._spark.sql(f"DESCRIBE EXTENDED {self._quoted}").collect()}
 
     def _as_plain_files(self) -> DataFrame:
-        details = {name: value for name, value, _ in self._spark.sql(f"DESCRIBE EXTENDED {self._quoted}").collect()}
-        return self._spark.read.schema(self._by_name().schema).parquet(details["Location"])
+        return self._spark.read.schema(self._by_name().schema).parquet(str(self.files()))

@@ -89,16 +89,23 @@ def _check_files_so_far(spark: SparkSession, folder: str, name: str) -> None:
             raise
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_origin(spark: SparkSession, data: str, name: str) -> list[str]:
+    """What a stream's progress is tied to. A catalog table that is published anew has all its rows in new files."""
+    table = _in_catalog(spark, data, name)
+    return [table.files().name] if table else []
+
+
+def stream_table(spark: SparkSession, data: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream with its declared schema, oldest files first, picking up new ones as they land."""
-    if not _is_folder(spark, folder):
-        raise ValueError("a stream follows the files of a folder, not a catalog table or a remote database")
-    _check_files_so_far(spark, folder, name)
-    path = f"{folder}/{name}.parquet"
+    if _is_remote(data):
+        raise ValueError("a stream follows the files of a folder or a catalog table, not a remote database")
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    if table := _in_catalog(spark, data, name):
+        check_columns(table.read(), TABLE_COLUMNS[name], name)
+        return table.stream(reader).select(*TABLE_COLUMNS[name])
+    _check_files_so_far(spark, data, name)
+    path = f"{data}/{name}.parquet"
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
-        path = f"{folder}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(as_ddl(TABLE_COLUMNS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        path = f"{data}/{{{name}}}.parquet"
+    return reader.schema(as_ddl(TABLE_COLUMNS[name])).parquet(path)

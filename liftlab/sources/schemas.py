@@ -50,6 +50,9 @@ TABLE_COLUMNS = {
     "impact_controls": {"request_id": "bigint", "app_id": "bigint"},
 }
 
+# The tables that only ever grow, each with the column that tells the load in which a row came.
+LOAD_CLOCKS = {"feed_actions": "loaded_at", "action_lines": "received_at", "metric_readings": "reported_at"}
+
 
 class SchemaError(ValueError):
     """A table lacks a column, or has it with another type."""

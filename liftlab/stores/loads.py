@@ -33,19 +33,36 @@ def _after(rows: DataFrame, clock: str, mark: datetime | None) -> DataFrame:
     return rows.where(f"{clock} > {literal(mark)}") if mark else rows
 
 
+def load_sizes(rows: DataFrame, clock: str) -> DataFrame:
+    """The ``row_count`` of every ``load``, from the one column ``clock``."""
+    load = named(load=f"coalesce({clock}, raise_error('a row without {clock} belongs to no load'))")
+    return rows.groupBy(*load).agg(*named(row_count="count(*)"))
+
+
+def digest_of(sizes: DataFrame) -> str | None:
+    """A short text that changes whenever one of the :func:`load_sizes` does."""
+    return sizes.selectExpr("hex(bit_xor(xxhash64(load, row_count)))").first()[0]
+
+
+def batch_ends(sizes: DataFrame, batches: int) -> list[datetime]:
+    """The last load of each of up to so many batches, which have about equally many loads, in order."""
+    ends = [f"percentile_approx(load, {literal(number / batches)})" for number in range(1, batches)]
+    [cuts] = sizes.selectExpr(*ends, "max(load)").collect()
+    return sorted(set(cuts) - {None})
+
+
 class Loads:
     """The loads of ``rows``, by the column ``clock``, as seen by the ``table`` under ``folder`` that takes them in."""
 
     def __init__(self, rows: DataFrame, clock: str, table: Table, folder: str):
         self._rows, self._clock, self._table = rows, clock, table
         self._ledger = Table(table.spark, folder, "applied_loads", {"load": "timestamp_ntz", "row_count": "bigint"})
-        load = named(load=f"coalesce({clock}, raise_error('a row without {clock} belongs to no load'))")
-        self._sizes = checkpoint(rows.groupBy(*load).agg(*named(row_count="count(*)")))
+        self._sizes = checkpoint(load_sizes(rows, clock))
         self.version = self.version_before(None)
 
     def version_before(self, time: datetime | None) -> str:
         """A name for the input up to a time, which changes whenever one of its loads does."""
-        return f"input-{self._before(time).selectExpr('hex(bit_xor(xxhash64(load, row_count)))').first()[0]}"
+        return f"input-{digest_of(self._before(time))}"
 
     def whole_days(self, changed: DataFrame) -> DataFrame:
         """All events of the loads taken in so far that share their day with a ``changed`` one.
@@ -67,9 +84,7 @@ class Loads:
             raise ValueError(f"cannot cut loads into {batches} batches")
         done = loaded_through(self._table)
         self._reconcile(done, restate)
-        ends = [f"percentile_approx(load, {literal(number / batches)})" for number in range(1, batches)]
-        [cuts] = _after(self._before(before), "load", done).selectExpr(*ends, "max(load)").collect()
-        for cut in sorted(set(cuts) - {None}):
+        for cut in batch_ends(_after(self._before(before), "load", done), batches):
             rows = _after(self._rows, self._clock, done).where(f"{self._clock} <= {literal(cut)}")
             add(f"{_BATCH_PREFIX}{cut.isoformat()}", rows)
             done = cut

@@ -71,6 +71,7 @@ STATEMENTS = {
     loads.event_log_extract: loads_sql.EVENT_LOG_EXTRACT,
     loads.catalog_event_log: loads_sql.USER_HISTORY,
     loads.catalog_feed_tables: loads_sql.TABLE_SIZES,
+    loads.catalog_feed_upsert: loads_sql.LOADS_BY_DAY,
     loads.load_action_lines: loads_sql.PARSED_LINES,
     loads.merge_action_lines: loads_sql.MERGED_LOG_DAYS,
     loads.daily_metrics_backfill: loads_sql.DAILY_HISTORY,

@@ -118,9 +118,11 @@ def test_unknown_faulty_and_foreign_tables_are_refused(spark, tiny_data, publish
         loads.catalog_event_log(spark, tiny_data, "warehouse", "theirs")
     assert spark.table("warehouse.theirs").count() == 1
     with pytest.raises(ValueError, match="a stream follows the files"):
-        streams.stream_user_ctr(spark, "warehouse")
+        streams.stream_user_ctr(spark, "jdbc:derby:memory:warehouse")
 
 
 def test_a_temporary_view_serves_as_the_log(spark, tiny_data):
     read_table(spark, tiny_data, "feed_actions").createOrReplaceTempView("log_of_this_session")
     assert_same_table(splits.user_ctr(spark, "log_of_this_session"), run_sql(tiny_data, splits_sql.USER_CTR))
+    with pytest.raises(ValueError, match="no files of its own"):
+        streams.stream_user_ctr(spark, "log_of_this_session")
