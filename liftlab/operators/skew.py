@@ -77,18 +77,21 @@ def join_rare(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     return salted_join(checkpoint(narrowed_to(facts, lookup, keys)), lookup, keys)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sizes: str | None = None
+) -> DataFrame:
     """A shuffled inner, left, semi or anti join that splits every hot key of ``facts`` over many tasks.
 
     Only the hot keys' lookup rows are copied. A fact's salt is a hash of its columns and of the number of the task
     that read it, which also separates exact copies of a row and comes out the same when a lost task is run again.
+    The facts are read once more to count them, unless ``sizes``, a formula of the lookup's, tells each key's facts.
     """
     spark, keys = facts.sparkSession, list(keys)
     rows_per_task = ROWS_PER_TASK.of(spark)
     slot = f"pmod({_fingerprint(keys, facts)}, {_SALT_SLOTS})"
-    counts = facts.groupBy(*keys).count().where(f"count > {rows_per_task}")
+    counts = lookup.select(*keys, *named(count=sizes)) if sizes else facts.groupBy(*keys).count()
     salts = named(salts=f"int(least(ceil(max(count) / {rows_per_task}), {shuffle_partitions(spark)}))")
-    hot = checkpoint(counts.groupBy(*named(salt_slot=slot)).agg(*salts))
+    hot = checkpoint(counts.where(f"count > {rows_per_task}").groupBy(*named(salt_slot=slot)).agg(*salts))
     if hot.isEmpty():
         return facts.join(lookup, keys, how)
 

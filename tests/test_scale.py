@@ -69,6 +69,16 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, lookup):
     assert joined[joined.key == 0].task.value_counts(normalize=True).max() < 0.4
 
 
+def test_a_lookup_that_knows_the_sizes_of_its_keys_spares_counting_the_facts(spark, skewed):
+    sizes = spark.createDataFrame(skewed.groupBy("key").count().toDF("key", "facts").toArrow())
+    with settings(spark, {**AS_IF_HUGE, "spark.liftlab.rowsPerTask": "1000"}):
+        with plans_of_checkpoints_and_writes() as plans:
+            joined = salted_join(skewed, sizes, ["key"], sizes="facts")
+        assert_same_table(joined, skewed.join(sizes, "key"))
+        joined = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert "Range" not in "".join(plans) and joined[joined.key == 0].task.value_counts(normalize=True).max() < 0.4
+
+
 def test_narrowing_keeps_every_match(spark, skewed):
     wanted = spark.createDataFrame([(None,), (5,)], "key int")
     assert_same_table(narrowed_to(skewed, wanted, ["key"]), skewed.where("key IS NULL OR key = 5"))
