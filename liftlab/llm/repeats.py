@@ -34,7 +34,7 @@ from liftlab.llm.kernels.suffixes import repeated_starts
 from liftlab.llm.spans import SPANS_OR_NONE, merged_spans, outside_spans, rewritten
 from liftlab.llm.tasks import text_slices, whole_groups
 from liftlab.llm.workspace import Store, stored, workspace
-from liftlab.operators.skew import spread
+from liftlab.operators.skew import salted_join, spread
 
 _SLICE_BYTES = 1 << 21
 _SLICE_PIECES = 32
@@ -88,8 +88,9 @@ def _merge_identical(pieces: DataFrame, shape: Sequence[str], store: Store) -> t
     content = ["core", *shape]
     kinds = store(pieces.groupBy(*content).agg(*named(copies="count(*)", first=f"min({struct(*_PLACE)})")))
     contested = store(kinds.groupBy("core").agg(*named(rivals="count(*)")).where("rivals > 1"))
-    twins = store(pieces.join(kinds.where("copies > 1"), content).select(*_PLACE[:-1], *named(**_ORIGINAL)))
-    return twins, store(kinds.join(contested, "core").select(*content, "first.*", "rivals"))
+    twins = salted_join(pieces, kinds.where("copies > 1"), content, sizes="copies")
+    rivals = salted_join(kinds, contested, ["core"], sizes="rivals")
+    return store(twins.select(*_PLACE[:-1], *named(**_ORIGINAL))), store(rivals.select(*content, "first.*", "rivals"))
 
 
 def _joined_twins(twins: DataFrame) -> DataFrame:
