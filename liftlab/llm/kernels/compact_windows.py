@@ -15,8 +15,6 @@ import numpy as np
 
 from liftlab.llm.kernels.arrays import GOLDEN, mixed, offsets_of, ranges, runs_of
 
-_PASSAGES_AT_ONCE = 1 << 13
-
 
 class Windows(NamedTuple):
     """Nodes of Cartesian trees, in order of ``centres``. A node spans the tokens from ``left`` up to ``right``."""
@@ -83,7 +81,7 @@ def occurs_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.searchsorted(others, values, "right") > np.searchsorted(others, values)
 
 
-def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
+def window_sums(flags: np.ndarray, width: int) -> np.ndarray:
     totals = offsets_of(flags)
     return totals[width:] - totals[:-width]
 
@@ -103,28 +101,6 @@ def least_shared(width: int, similarity: float) -> int:
     return ceil(width * 2 * similarity / (1 + similarity))
 
 
-def telling_tokens(
-    others: np.ndarray, exposed: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, width: int, needed: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Numbers of runs and places of tokens. A source that matches an ``exposed`` part of a run has one of its tokens.
-
-    A run's passages start from ``firsts`` to ``lasts``, and each token occurs ``others`` times elsewhere. A source with
-    ``needed`` of a passage's tokens has one of any ``width - needed + 1``. A match is trimmed to what is shared, so the
-    source also has a token from the first exposed one on, and a token up to the last. The rarest such set is taken.
-    """
-    possible = (_window_sums(others > 0, width) >= needed) & (_window_sums(exposed, width) > 0)
-    starts, runs = ranges(firsts, lasts - firsts + 1), np.repeat(np.arange(len(firsts)), lasts - firsts + 1)
-    starts, runs = starts[possible[starts]], runs[possible[starts]]
-    for part in (slice(at, at + _PASSAGES_AT_ONCE) for at in range(0, len(starts), _PASSAGES_AT_ONCE)):
-        places = starts[part, None] + np.arange(width)
-        costs, bare, rarest = others[places], exposed[places], np.zeros(places.shape, bool)
-        np.put_along_axis(rarest, np.argsort(costs, kind="stable")[:, : width - needed + 1], True, 1)
-        onwards, backwards = (np.logical_or.accumulate(flags, 1) for flags in (bare, bare[:, ::-1]))
-        sets = np.stack([rarest, onwards, backwards[:, ::-1]]) * costs
-        passage, at = np.nonzero(sets[sets.sum(axis=2).argmin(axis=0), np.arange(len(places))])
-        yield np.divmod(np.unique(runs[part][passage] * len(others) + places[passage, at]), len(others))
-
-
 def _similar_windows(
     tokens: np.ndarray, source: np.ndarray, starts: np.ndarray, width: int, similarity: float
 ) -> Iterator[tuple[slice, slice, float]]:
@@ -165,12 +141,12 @@ def similar_passages(
     """
     shared = occurs_in(tokens, source)
     needed = least_shared(width, similarity)
-    for first, end in zip(*runs_of(_window_sums(shared, width) >= needed)):
+    for first, end in zip(*runs_of(window_sums(shared, width) >= needed)):
         own = _trimmed(shared, first, end + width - 1)
         if own.stop - own.start < width:
             continue
         echoed, size = occurs_in(source, tokens[own]), min(own.stop - own.start, len(source))
-        best = int(_window_sums(echoed, size).argmax())
+        best = int(window_sums(echoed, size).argmax())
         other = _trimmed(echoed, best, best + size)
         if (jaccard := _jaccard(tokens[own], source[other])) >= similarity:
             yield own, other, jaccard

@@ -2,7 +2,9 @@
 
 A signature from a frequent line has very many holders, and nearly all are strangers. But a similar passage lacks only a
 few of a passage's shingles, so it has one of the rarest. Those are the run's *probes*, and a holder that has none of
-them needs no comparison. Runs overlap heavily, so their text is kept, and its shingles counted, by *stretch*.
+them needs no comparison. In the variants of a template no shingle is rare, so a holder must also have nearly all bits
+of the probe's *sketch*, which the join itself counts. Runs overlap heavily, so their text is kept, and its shingles
+counted, by *stretch*.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from liftlab.functions.expressions import exprs, named, over, struct
 from liftlab.llm.documents import KEY, with_texts
-from liftlab.llm.kernels.compact_windows import telling_tokens
+from liftlab.llm.kernels.probes import SKETCH_WORDS, Tokens, choose_probes, sketches_of
 from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.spans import EARLIER_ROWS, SPANS_OR_NONE
 from liftlab.llm.tasks import text_slices
@@ -29,19 +31,28 @@ STRETCH = [*KEY, "origin"]
 _SLICE_BYTES = 1 << 20
 _PROBE = ["signature", "token"]
 _HOLDERS_PER_TILE = 64
+_PROBES = (
+    "doc long, variant long, origin int, start int, end int, signature long, token long, asked array<long>, spare long"
+)
+_LACKING = " + ".join(f"bit_count(asked[{word}] & ~sketch[{word}])" for word in range(SKETCH_WORDS))
+
+
+def _as_lists(sketches: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(SKETCH_WORDS * np.arange(len(sketches) + 1, dtype=np.int32), sketches.ravel())
 
 
 def _with_tokens(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """The rows with the shingles of their ``text``, as ``tokens``, in its place."""
+    """The rows with the shingles of their ``text``, as ``tokens`` and as a ``sketch``, in its place."""
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, _SLICE_BYTES):
             tokens, _, _, offsets = Shingles.of(part["text"].to_pylist(), shingle_words)
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.view(np.int64))
-            yield part.drop_columns("text").append_column("tokens", lists)
+            sketches = sketches_of(tokens, np.repeat(np.arange(len(part)), np.diff(offsets)), len(part))
+            yield part.drop_columns("text").append_column("tokens", lists).append_column("sketch", _as_lists(sketches))
 
-    schema = StructType([*rows.drop("text").schema, StructField("tokens", ArrayType(LongType()))])
-    return rows.mapInArrow(shingle, schema)
+    added = [StructField(name, ArrayType(LongType())) for name in ("tokens", "sketch")]
+    return rows.mapInArrow(shingle, StructType([*rows.drop("text").schema, *added]))
 
 
 def stretches_of(runs: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
@@ -59,11 +70,11 @@ def hopeful(stretches: DataFrame, shingle_words: int, needed: int, store: Store)
     """The stretches with unsettled ``runs`` and ``needed`` shingles that occur again, which ``shared`` lists."""
     with workspace(stretches.sparkSession) as briefly:
         texts = stretches.select(*STRETCH, "text", *named(unsettled="array_max(runs.unsettled)"))
-        shingles = briefly(_with_tokens(texts, shingle_words))
+        shingles = briefly(_with_tokens(texts, shingle_words).drop("sketch"))
         shingles = shingles.selectExpr(*STRETCH, "unsettled", "posexplode(tokens) AS (at, token)")
         counts = briefly(shingles.groupBy("token").agg(*named(others="count(*) - 1")).where("others > 0"))
         unsettled = narrowed_by_bitmap(shingles.where("unsettled"), counts, ["token"])
-        again = salted_join(unsettled, counts.hint("merge"), ["token"])
+        again = salted_join(unsettled, counts.hint("merge"), ["token"], sizes="others + 1")
         shared = again.groupBy(*STRETCH).agg(*named(shared=f"collect_list({struct('at', 'others')})"))
         enough = stretches.join(shared.where(f"size(shared) >= {needed}"), STRETCH)
         return store(enough.withColumns(exprs(runs="filter(runs, run -> run.unsettled)")))
@@ -76,7 +87,10 @@ def _entries(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
 
 
 def probes_of(hopefuls: DataFrame, spans: DataFrame, shingle_words: int, width: int, needed: int) -> DataFrame:
-    """A row per run and ``token``. Any source that would add to the removed ``spans`` has one of the run's tokens."""
+    """A row per run and ``token``, with the sketch that is ``asked`` for.
+
+    Any source that would add to the removed ``spans`` has the token of one such row, and all but ``spare`` of its bits.
+    """
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
@@ -90,17 +104,18 @@ def probes_of(hopefuls: DataFrame, spans: DataFrame, shingle_words: int, width:
             exposed = np.append(0, (row << 32) + end)[np.searchsorted((row << 32) + start, starts, "right")] < ends
             row, start, end, signature, _ = _entries(rows["runs"])
             firsts, lasts = np.searchsorted(starts, (row << 32) + start), np.searchsorted(ends, (row << 32) + end)
-            for run, at in telling_tokens(others, exposed, firsts, lasts - width + 1, width, needed):
-                own = start[run], end[run], signature[run], tokens[at].view(np.int64)
+            known = Tokens(tokens, shift, others, exposed)
+            for run, chosen, asked, spare in choose_probes(known, firsts, lasts - width + 1, width, needed):
+                own = start[run], end[run], signature[run], chosen.view(np.int64), _as_lists(asked), spare
                 owners = rows.select(STRETCH).take(row[run])
-                yield pa.record_batch([*owners.columns, *own], [*STRETCH, "start", "end", *_PROBE])
+                yield pa.record_batch([*owners.columns, *own], [*STRETCH, "start", "end", *_PROBE, "asked", "spare"])
 
     rows = spread(hopefuls, *KEY).join(spans, KEY, "left").withColumns(exprs(spans=SPANS_OR_NONE))
-    return rows.mapInArrow(choose, "doc long, variant long, origin int, start int, end int, signature long, token long")
+    return rows.mapInArrow(choose, _PROBES)
 
 
 def distinct_holders(stretches: DataFrame, probes: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``tokens`` of every different run of the probed signatures, and its earliest occurrence, ``source``."""
+    """The ``tokens`` and ``sketch`` of every different run of the probed signatures, and its earliest ``source``."""
     cut = "substring(text, run.start - origin + 1, run.end - run.start)"
     own = struct(start="run.start", end="run.end", signature="run.signature", text=cut)
     runs = stretches.selectExpr(*KEY, f"inline(transform(runs, run -> {own}))")
@@ -109,22 +124,23 @@ def distinct_holders(stretches: DataFrame, probes: DataFrame, shingle_words: int
 
 
 def partners(probes: DataFrame, holders: DataFrame, lots: int, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Each run with every ``source`` that has one of its probes, and the stretches for which there are still more.
+    """Each run with every ``source`` that meets one of its probes, and the stretches for which there are still more.
 
     A probe with more than ``lots`` holders deals them into that many lots and meets the earliest of each, so a run that
     most of them would match is settled without meeting them all.
     """
     holding = narrowed_by_bitmap(holders, probes, ["signature"])
-    holding = holding.selectExpr("signature", "source", "explode(array_distinct(tokens)) AS token")
+    holding = holding.selectExpr("signature", "source", "sketch", "explode(array_distinct(tokens)) AS token")
     holding = store(narrowed_by_bitmap(holding, probes, _PROBE))
     sizes = store(holding.groupBy(*_PROBE).agg(*named(holders="count(*)", first_doc="min(source.doc)"))).hint("merge")
     tiles = f"int(ceil(least(holders, {lots}) / {_HOLDERS_PER_TILE}))"
 
     lot = named(lot=f"pmod(xxhash64(source), {lots})", alone=f"if(holders <= {lots}, source, NULL)")
-    chosen = salted_join(holding, sizes, _PROBE).groupBy(*_PROBE, "holders", *lot).agg(*named(source="min(source)"))
-    chosen = chosen.select(*_PROBE, "source", *named(tile=f"int(pmod(lot, {tiles}))"))
+    in_lots = salted_join(holding, sizes, _PROBE, sizes="holders").groupBy(*_PROBE, "holders", *lot)
+    chosen = in_lots.agg(*named(earliest=f"min({struct('source', 'sketch')})"))
+    chosen = chosen.select(*_PROBE, "earliest.*", *named(tile=f"int(pmod(lot, {tiles}))"))
     probes = salted_join(probes, sizes, _PROBE).where("first_doc <= doc")
-    dealt = probes.select(*RUN, *_PROBE, *named(tile=f"explode(sequence(0, {tiles} - 1))"))
-    pairs = salted_join(dealt, chosen.hint("merge"), [*_PROBE, "tile"])
+    dealt = probes.select(*RUN, *_PROBE, "asked", "spare", *named(tile=f"explode(sequence(0, {tiles} - 1))"))
+    pairs = salted_join(dealt, chosen.hint("merge"), [*_PROBE, "tile"]).where(f"{_LACKING} <= spare")
     earlier = "source.doc < doc OR (source.doc = doc AND source.variant < variant)"
     return pairs.where(earlier).select(*RUN, "source"), probes.where(f"holders > {lots}").select(*STRETCH)

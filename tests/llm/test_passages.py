@@ -3,14 +3,16 @@
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from liftlab.llm import jobs
+from liftlab.llm import jobs, passages
 from liftlab.llm.kernels.arrays import offsets_of
 from liftlab.llm.kernels.compact_windows import compact_windows, permuted, shared_signatures, similar_passages
+from liftlab.llm.kernels.probes import Tokens, choose_probes, sketches_of
 from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.passages import Passages, find_passages, matching_passages, without_repeated_passages
 from tests.llm.support import ODD_ROWS, ascii_lower, bag, corpus, prose, sample_rows, texts_of, words
@@ -97,6 +99,35 @@ def test_every_qualifying_window_that_is_similar_to_one_of_the_source_is_covered
             assert covered >= set(range(at, at + 6))
 
 
+@given(st.lists(st.integers(1, 12), min_size=6, max_size=20), st.sets(st.integers(1, 12), max_size=4), st.data())
+def test_a_source_that_would_remove_more_meets_one_of_the_probes(ours, lacking, data):
+    ours, theirs = np.array(ours, np.uint64), np.array([token for token in ours if token not in lacking], np.uint64)
+    elsewhere, exposed = np.array(data.draw(st.tuples(*[st.tuples(st.integers(0, 3), st.booleans())] * len(ours)))).T
+    tokens = Tokens(ours, np.zeros(len(ours)), np.isin(ours, theirs) + elsewhere, exposed > 0)
+    sketch = sketches_of(theirs, np.zeros(len(theirs), int), 1)
+    met = any(
+        (np.isin(chosen, theirs) & (np.bitwise_count((asked & ~sketch).view(np.uint64)).sum(axis=1) <= spare)).any()
+        for _, chosen, asked, spare in choose_probes(tokens, np.array([0]), np.array([len(ours) - 6]), 6, 5)
+    )
+    assert met or not any(exposed[own].any() for own, _, _ in similar_passages(ours, theirs, 6, 0.6))
+
+
+def test_the_pairs_that_are_verified_grow_in_step_with_the_variants_of_a_template(spark):
+    def pairs_verified(variants: int) -> int:
+        source, template, counts = random.Random(4), words(60, "template"), []
+        texts = [edited(template, tuple(source.sample(range(60), 2)), number) for number in range(variants)]
+
+        def counted(pairs, docs, fetch=passages._with_passages):
+            counts.append(pairs.count())
+            return fetch(pairs, docs)
+
+        with patch.object(passages, "_with_passages", counted):
+            assert not matching_passages(corpus(spark, enumerate(texts))).isEmpty()
+        return sum(counts)
+
+    assert pairs_verified(4000) < 6 * pairs_verified(1000)
+
+
 def test_edited_passages_are_found_and_distant_ones_are_not(spark):
     rows = []
     for number in range(100):
