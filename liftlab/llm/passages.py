@@ -7,7 +7,8 @@ the earliest run with its signature first, so a passage that a third of the corp
 quotation.
 
 That earliest run may have the signature by chance. So every passage that its partner does not hold word for word is
-matched once more, by a hash of all its words, with the other such passages. Hence a verbatim repeat is always found.
+paired once more, by a hash of all its words, with the other such passages, and verified in the same way. Hence a
+verbatim repeat is always found.
 A run that is still not removed goes on to the other earlier holders of its signature, until it is matched or none is
 left. Hence a near repeat that shares a signature with its source is found, whoever held that signature before.
 """
@@ -35,7 +36,7 @@ from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.spans import EARLIER_ROWS, SPANS_OR_NONE, merged_spans, outside_spans, rewritten
 from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, stored, workspace
-from liftlab.operators.skew import narrowed_by_bitmap, spread
+from liftlab.operators.skew import narrowed_by_bitmap, salted_join, spread
 
 _SLICE_BYTES = 1 << 20
 _RUN = overlaps.RUN
@@ -96,7 +97,7 @@ def _later_runs(runs: DataFrame, store: Store) -> DataFrame:
         runs = colliding(runs, "signature", briefly)
         groups = runs.groupBy("signature").agg(*named(source=f"min({struct(*_RUN)})", holders="count(*)"))
         earliest = briefly(groups.where("holders > 1"))
-        later = runs.join(earliest, "signature").where(f"source != {struct(*_RUN)}")
+        later = salted_join(runs, earliest, ["signature"], sizes="holders").where(f"source != {struct(*_RUN)}")
         return store(later.select(*_RUN, *named(**_SOURCE_FIELDS), "signature", "holders"))
 
 
@@ -190,8 +191,10 @@ def _first_matches(later: DataFrame, docs: DataFrame, method: Passages, store: S
         own = named(start="int(pair.start + starts)", end="int(pair.start + ends)", signature="hashes")
         unmatched = verdicts.selectExpr("pair", "inline(arrays_zip(starts, ends, hashes))")
         unmatched = unmatched.select(*(f"pair.{column}" for column in KEY), *own)
-        verbatim = _merged(_later_runs(unmatched, briefly)).where(_ELSEWHERE).withColumns(exprs(similarity="1D"))
-        return store(_verified(verdicts).unionByName(verbatim))
+        verbatim = briefly(_merged(_later_runs(unmatched, briefly)).where(_ELSEWHERE))
+        if not verbatim.isEmpty():
+            verdicts = verdicts.unionByName(_verify(_with_passages(verbatim, docs), method))
+        return store(_verified(verdicts))
 
 
 def _contested(later: DataFrame, spans: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
