@@ -31,6 +31,7 @@ from liftlab.llm.documents import KEY, keyed, with_popular_texts, with_texts
 from liftlab.llm.kernels.anchors import cut_pieces
 from liftlab.llm.kernels.arrays import offsets_of, ranges, runs_of
 from liftlab.llm.kernels.suffixes import repeated_starts
+from liftlab.llm.short_repeats import sharing_a_passage
 from liftlab.llm.spans import SPANS_OR_NONE, merged_spans, outside_spans, rewritten
 from liftlab.llm.tasks import text_slices, whole_groups
 from liftlab.llm.workspace import Store, stored, workspace
@@ -192,6 +193,12 @@ def repeated_spans(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
         return stored(merged_spans(windows.withColumns(exprs(end=f"start + windows + {method.length - 1}"))))
 
 
+def _removals(docs: DataFrame, method: Repeats) -> DataFrame:
+    rows = keyed(docs).join(repeated_spans(docs, method), KEY, "left").withColumns(exprs(spans=SPANS_OR_NONE))
+    kept = f"binary(array_join({outside_spans('binary(text)')}, ''))"
+    return rows.select(*KEY, "doc_id", *named(n_bytes="bigint(octet_length(text))"), "spans", *named(kept=kept))
+
+
 def find_repeats(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` of its UTF-8 bytes, and the ``kept`` bytes.
 
@@ -200,9 +207,19 @@ def find_repeats(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:
     shorter than that length stays whole. Every row is a document, whether or not it has an id, so a repeated row is a
     copy like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = keyed(docs).join(repeated_spans(docs, method), KEY, "left").withColumns(exprs(spans=SPANS_OR_NONE))
-    kept = f"binary(array_join({outside_spans('binary(text)')}, ''))"
-    return rows.select("doc_id", *named(n_bytes="bigint(octet_length(text))"), "spans", *named(kept=kept))
+    return _removals(docs, method).drop(*KEY)
+
+
+def audit_repeats(docs: DataFrame, method: Repeats = Repeats(), passage_words: int = 51) -> DataFrame:
+    """:func:`find_repeats`, and whether the row ``shares_passage``: that many words in a row with another document.
+
+    This shows the quotations that stay because their words are short, or are spaced or capitalised differently. A null
+    text and one of fewer words share nothing. Here, rows that agree in id and text are one document.
+    """
+    if passage_words < 1:
+        raise ValueError("passage_words must be positive")
+    sharers = sharing_a_passage(docs, passage_words).withColumns(exprs(shares_passage="true"))
+    return _removals(docs, method).join(sharers, KEY, "left").drop(*KEY).fillna({"shares_passage": False})
 
 
 def without_repeats(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:

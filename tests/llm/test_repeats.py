@@ -83,4 +83,4 @@ def test_the_report_on_the_sample(spark, sample_data):
         for doc_id, size, spans, kept in directly(sample_rows(sample_data))
     ]
     outcomes = [(*row, row[2] > 0, row[2] / max(row[1], 1)) for row in expected]
-    assert bag(jobs.repeat_removal(spark, sample_data)) == bag(outcomes)
+    assert bag(jobs.repeat_removal(spark, sample_data).drop("shares_passage")) == bag(outcomes)
