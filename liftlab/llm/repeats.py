@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import isqrt
 
 import numpy as np
@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from liftlab.concurrency import side_by_side
 from liftlab.functions.expressions import exprs, named, over, struct
 from liftlab.llm.collisions import colliding
 from liftlab.llm.documents import KEY, keyed, with_popular_texts, with_texts
@@ -218,8 +219,10 @@ def audit_repeats(docs: DataFrame, method: Repeats = Repeats(), passage_words: i
     """
     if passage_words < 1:
         raise ValueError("passage_words must be positive")
-    sharers = sharing_a_passage(docs, passage_words).withColumns(exprs(shares_passage="true"))
-    return _removals(docs, method).join(sharers, KEY, "left").drop(*KEY).fillna({"shares_passage": False})
+    searches = partial(_removals, docs, method), partial(sharing_a_passage, docs, passage_words)
+    removals, sharers = side_by_side(docs.sparkSession, *searches)
+    flagged = removals.join(sharers.withColumns(exprs(shares_passage="true")), KEY, "left")
+    return flagged.drop(*KEY).fillna({"shares_passage": False})
 
 
 def without_repeats(docs: DataFrame, method: Repeats = Repeats()) -> DataFrame:

@@ -5,14 +5,13 @@ Repeat removal counts bytes, so a long passage of short words can stay. This rep
 It narrows the search as the removal does, but over words. A passage's *core* is the lowest hash of its stretches of a
 fixed length, and neighbouring passages with one core are a *piece*. Equal passages have equal cores, so a piece whose
 core occurs once is ruled out. The first passages of the other pieces settle nearly every copy and long quotation, and
-only the cores of the documents that are still in doubt have all their passages compared. No text is shuffled but theirs
-and their rivals'.
+only the cores of the documents that are still in doubt have all their passages compared. The texts are read once and
+never shuffled: a piece carries the hashes of its passages, which take eight bytes a word in the scratch folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,72 +19,52 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.expressions import named
 from liftlab.llm.collisions import colliding
-from liftlab.llm.documents import KEY, keyed, with_texts
+from liftlab.llm.documents import KEY, keyed
 from liftlab.llm.kernels.arrays import mixed, offsets_of, ranges, sliding
 from liftlab.llm.kernels.shingles import Words
 from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, stored, workspace
 from liftlab.operators.skew import narrowed_by_bitmap, salted_join
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
+_HASH_BYTES = 8
 _CONTENT = ["core", "passage"]
-_PASSAGES = "doc long, variant long, core long, passage long"
+_EACH_START = f"explode(sequence(1, length(passages), {_HASH_BYTES})) AS at"
 
 
-class _Passages(NamedTuple):
-    """Two hashes of every passage of some texts. Text ``n`` has those from ``offsets[n]`` up to ``offsets[n + 1]``."""
-
-    cores: np.ndarray
-    hashes: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, length: int) -> _Passages:
-        words, core_words = Words.of(texts.to_pylist()), (length + 1) // 2
-        stretches, places = sliding(words.hashes(), core_words, mixed), length - core_words + 1
-        counts = np.maximum(np.diff(words.offsets) - length + 1, 0)
-        starts = ranges(words.offsets[:-1], counts)
-        cores, hashes = (sliding(stretches, places, combine)[starts].view(np.int64) for combine in (np.minimum, mixed))
-        return cls(cores, hashes, offsets_of(counts))
-
-    def rows(self, chosen: np.ndarray, texts: pa.RecordBatch) -> pa.RecordBatch:
-        """The ``chosen`` passages, each with the key of its text."""
-        owners = texts.select(KEY).take(np.searchsorted(self.offsets, chosen, "right") - 1)
-        return pa.record_batch([*owners.columns, self.cores[chosen], self.hashes[chosen]], [*KEY, *_CONTENT])
+def _passages(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The core and the hash of every passage of the texts, and where each text's passages start among them."""
+    words, core_words = Words.of(texts.to_pylist()), (length + 1) // 2
+    stretches, places = sliding(words.hashes(), core_words, mixed), length - core_words + 1
+    counts = np.maximum(np.diff(words.offsets) - length + 1, 0)
+    starts = ranges(words.offsets[:-1], counts)
+    cores, hashes = (sliding(stretches, places, combine)[starts].view(np.int64) for combine in (np.minimum, mixed))
+    return cores, hashes, offsets_of(counts)
 
 
 def _pieces(docs: DataFrame, length: int) -> DataFrame:
-    """Every piece of the corpus, as its first passage."""
+    """Every piece of the corpus, with its ``core`` and the hashes of its ``passages`` end to end."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches, _SLICE_BYTES):
-            passages = _Passages.of(texts["text"], length)
-            opens = np.zeros(len(passages.cores) + 1, bool)
-            opens[1:-1] = passages.cores[1:] != passages.cores[:-1]
-            opens[passages.offsets] = True
-            yield passages.rows(np.flatnonzero(opens[:-1]), texts)
-
-    return keyed(docs).select(*KEY, *named(text="binary(text)")).mapInArrow(cut, _PASSAGES)
-
-
-def _all_passages(pieces: DataFrame, docs: DataFrame, length: int, store: Store) -> DataFrame:
-    """Every passage of the ``pieces``."""
-
-    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches, _SLICE_BYTES):
-            passages = _Passages.of(texts["text"], length)
-            yield passages.rows(np.flatnonzero(np.isin(passages.cores, texts["cores"].flatten().to_numpy())), texts)
+        for rows in text_slices(batches, _SLICE_BYTES):
+            cores, hashes, offsets = _passages(rows["text"], length)
+            edges = np.union1d(np.flatnonzero(np.diff(cores)) + 1, offsets)
+            owners = rows.select(KEY).take(np.searchsorted(offsets, edges[:-1], "right") - 1).columns
+            buffers = [None, pa.py_buffer((_HASH_BYTES * edges).astype(np.int32)), pa.py_buffer(hashes)]
+            passages = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+            yield pa.record_batch([*owners, cores[edges[:-1]], passages], [*KEY, "core", "passages"])
 
-    requests = store(pieces.groupBy(*KEY).agg(*named(cores="collect_set(core)")))
-    return with_texts(requests, docs).select(*KEY, "cores", *named(text="binary(text)")).mapInArrow(expand, _PASSAGES)
+    texts = keyed(docs).select(*KEY, *named(text="binary(text)"))
+    return texts.mapInArrow(cut, "doc long, variant long, core long, passages binary")
 
 
-def _sharers(passages: DataFrame, store: Store) -> DataFrame:
-    """The documents that have one of the ``passages`` in common with another. ``passages`` is read twice."""
+def _sharers(starts: DataFrame, store: Store) -> DataFrame:
+    """The documents that have the passage ``at`` a byte of a piece in common with another. ``starts`` is read twice."""
+    passages = starts.select(*KEY, "core", *named(passage=f"substring(passages, at, {_HASH_BYTES})"))
     several = " OR ".join(f"min({column}) < max({column})" for column in KEY)
     counts = passages.groupBy(*_CONTENT).agg(*named(holders="count(*)", in_several=several))
     shared = store(counts.where("in_several").drop("in_several"))
-    return store(salted_join(passages, shared, _CONTENT, "semi", sizes="holders").select(*KEY).distinct())
+    return salted_join(passages, shared, _CONTENT, "semi", sizes="holders").select(*KEY)
 
 
 def sharing_a_passage(docs: DataFrame, length: int) -> DataFrame:
@@ -95,7 +74,8 @@ def sharing_a_passage(docs: DataFrame, length: int) -> DataFrame:
     """
     with workspace(docs.sparkSession) as store:
         pieces = colliding(_pieces(docs, length), "core", store)
-        settled = _sharers(pieces, store)
-        in_doubt = store(pieces.join(settled, KEY, "anti").select("core").distinct())
-        passages = store(_all_passages(narrowed_by_bitmap(pieces, in_doubt, ["core"]), docs, length, store))
-        return stored(settled.union(_sharers(passages, store)).distinct())
+        settled = store(_sharers(pieces.selectExpr("*", "1 AS at"), store).distinct())
+        in_doubt = store(pieces.join(settled, KEY, "anti").select("core"))
+        # The holders of identical pieces are settled or are one document, so any one of them can stand for all.
+        rivals = store(narrowed_by_bitmap(pieces, in_doubt, ["core"]).dropDuplicates(["core", "passages"]))
+        return stored(settled.union(_sharers(rivals.selectExpr("*", _EACH_START), store)).distinct())
