@@ -16,7 +16,10 @@ _MOST_STEPS = 60
 
 
 class Mixture(NamedTuple):
-    """One mixture per row, with a column per component. ``df`` has one column and exceeds 2."""
+    """One mixture per row, with a column per component. ``df`` has one column and exceeds 2.
+
+    A field with a single row holds for all mixtures.
+    """
 
     weight: np.ndarray
     centre: np.ndarray
@@ -25,47 +28,78 @@ class Mixture(NamedTuple):
 
     def mean(self) -> np.ndarray:
         """The expected value."""
-        return (self.weight * self.centre).sum(axis=1)
+        return np.vecdot(self.weight, self.centre)
 
     def deviation(self) -> np.ndarray:
         """The standard deviation."""
-        spreads = self.scale**2 * self.df / (self.df - 2) + (self.centre - self.mean()[:, None]) ** 2
-        return np.sqrt((self.weight * spreads).sum(axis=1))
+        within = np.vecdot(self.weight, self.scale**2) * (self.df / (self.df - 2))[:, 0]
+        return np.sqrt(within + np.vecdot(self.weight, (self.centre - self.mean()[:, None]) ** 2))
 
     def share_and_density(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability up to ``x``, and roughly its slope. Hill's (1970) transform makes Student's t normal."""
-        t = (x[:, None] - self.centre) / self.scale
-        stretch, a = 1 + t * t / self.df, self.df - 0.5
-        y = a * np.log(stretch)
-        z = np.sqrt(y) * (1 + (y + 3) / (48 * a * a))
-        height = np.exp(-z * z / 2) / np.sqrt(2 * np.pi)
-        tail = height * np.polyval(_TAIL_POLYNOMIAL, 1 / (1 + _TAIL_SCALE * z))
-        share = (self.weight * np.where(t < 0, tail, 1 - tail)).sum(axis=1)
-        return share, (self.weight * height / (self.scale * (0.25 + 0.75 * stretch))).sum(axis=1)
+        """The probability up to ``x``, and roughly its slope. Hill's (1970) transform makes Student's t normal.
+
+        Most of a prediction's time is spent here, so the arrays are reused in place.
+        """
+        t, a = x[..., None] - self.centre, self.df - 0.5
+        t /= self.scale
+        stretch = t * t
+        stretch *= 1 / self.df
+        stretch += 1
+        y = np.log(stretch)
+        z = np.sqrt(y)
+        y += 48 * a + 3 / a
+        z *= y
+        z *= a**-0.5 / 48
+        height = np.square(z, out=y)
+        height *= -0.5
+        np.exp(height, out=height)
+        height *= self.weight / np.sqrt(2 * np.pi)
+        z += 1 / _TAIL_SCALE
+        tail = _TAIL_POLYNOMIAL[0] * np.divide(1 / _TAIL_SCALE, z, out=z)
+        for coefficient in _TAIL_POLYNOMIAL[1:-1]:
+            tail += coefficient
+            tail *= z
+        share = np.vecdot(self.weight, t >= 0) - np.vecdot(height, np.copysign(tail, t, out=tail))
+        stretch += 1 / 3
+        stretch *= self.scale
+        return share, np.vecdot(height, np.divide(4 / 3, stretch, out=stretch))
 
     def smaller_tail(self, x: np.ndarray) -> np.ndarray:
         """The probability on the less likely side of ``x``."""
         share = self.share_and_density(x)[0]
         return np.clip(np.minimum(share, 1 - share), 0, 0.5)
 
-    def quantile(self, share: float) -> np.ndarray:
-        """Newton's method inside a shrinking bracket, which Cantelli's inequality opens."""
-        mean, deviation, odds = self.mean(), self.deviation(), np.sqrt(share / (1 - share))
-        low, high = mean - deviation / odds, mean + deviation * odds
-        x = mean + deviation * NormalDist().inv_cdf(share)
-        rows, mixture = np.arange(len(x)), self
+    def quantiles(self, *shares: float) -> np.ndarray:
+        """A row for each share, by Newton's method inside a shrinking bracket, which Cantelli's inequality opens."""
+        mean, deviation, share = self.mean(), self.deviation(), np.array(shares)[:, None]
+        odds, normal = np.sqrt(share / (1 - share)), np.array([[NormalDist().inv_cdf(one)] for one in shares])
+        search = mean + deviation * np.array([normal, -1 / odds, odds])
+        unsettled = np.ones(search.shape[1:], bool)
         for _ in range(_MOST_STEPS):
-            reached, density = mixture.share_and_density(x[rows])
-            low, high = np.where(reached <= share, x[rows], low), np.where(reached >= share, x[rows], high)
-            step = x[rows] + (share - reached) / density
-            unsettled = np.abs(reached - share) > _SHARE_TOLERANCE * share * (1 - share)
-            x[rows] = np.where((low <= step) & (step <= high), step, np.where(unsettled, (low + high) / 2, x[rows]))
-            if not unsettled.any():
+            if unsettled.all():
+                search, unsettled = _newton_step(self, share, *search)
+            elif unsettled.any():
+                which, rows = np.nonzero(unsettled)
+                rest = Mixture(*(part[rows] if len(part) > 1 else part for part in self))
+                step = _newton_step(rest, share[which, 0], *search[:, which, rows])
+                search[:, which, rows], unsettled[which, rows] = step
+            else:
                 break
-            rows, low, high = rows[unsettled], low[unsettled], high[unsettled]
-            mixture = Mixture(*(part[unsettled] for part in mixture))
-        return x
+        return search[0]
 
     def interval(self, alpha: float) -> dict[str, np.ndarray]:
         """The ``mean``, and the ``lower`` and ``upper`` ends of the central interval that leaves out ``alpha``."""
-        return {"mean": self.mean(), "lower": self.quantile(alpha / 2), "upper": self.quantile(1 - alpha / 2)}
+        lower, upper = self.quantiles(alpha / 2, 1 - alpha / 2)
+        return {"mean": self.mean(), "lower": lower, "upper": upper}
+
+
+def _newton_step(
+    mixture: Mixture, share: np.ndarray, x: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The next guess and its bracket, and where ``x`` was still too far off."""
+    reached, density = mixture.share_and_density(x)
+    low, high = np.where(reached <= share, x, low), np.where(reached >= share, x, high)
+    step = x + (share - reached) / density
+    unsettled = np.abs(reached - share) > _SHARE_TOLERANCE * share * (1 - share)
+    x = np.where((low <= step) & (step <= high), step, np.where(unsettled, (low + high) / 2, x))
+    return np.array([x, low, high]), unsettled

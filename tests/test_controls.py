@@ -3,10 +3,12 @@
 import re
 import tracemalloc
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pytest import approx
 
 from liftlab.functions.expressions import exprs
@@ -29,6 +31,7 @@ from tests.support import (
     assert_same_table,
     by_key,
     frame,
+    plan_of,
     plans_of_checkpoints_and_writes,
     readings_of,
     run_sql,
@@ -74,6 +77,24 @@ def market(market_tables):
     return controlled_studies(*market_tables)
 
 
+@pytest.fixture(scope="module")
+def five_controls(spark):
+    """One request whose five controls are about as good as each other, so that thousands of models are likely."""
+    return request_tables(spark, dict(enumerate(np.random.default_rng(14).normal(size=(6, DAYS)))), {0: range(1, 6)})
+
+
+def most_rows_set_aside(job) -> int:
+    """The rows of the largest checkpoint that a job makes."""
+    with patch.object(ClassicFrame, "checkpoint", autospec=True, side_effect=ClassicFrame.checkpoint) as made:
+        assert job().collect()
+    return max(call.args[0].count() for call in made.call_args_list)
+
+
+def test_daily_effects_set_no_models_aside(five_controls):
+    studies = controlled_studies(*five_controls)
+    assert most_rows_set_aside(lambda: structural_daily_effects(studies)) == 5
+
+
 def test_ridge_effects(spark, data):
     series, listed = all_series(data), defaultdict(set)
     for row in run_sql(data, "FROM impact_controls").to_pylist():
