@@ -3,6 +3,8 @@
 import numpy as np
 from pytest import approx
 
+from liftlab.functions.chance import normal
+from liftlab.kernels.paths import courses
 from liftlab.operators.impact import local_level
 from liftlab.operators.impact.local_level import LocalLevel
 from liftlab.operators.impact.paths import Counterfactuals, Drawing
@@ -70,6 +72,24 @@ def test_noise_stays_inside_its_bands_and_a_small_lasting_shift_leaves_the_cumul
     assert summed[1200:].mean() > 1.5 * daily[1200:].mean()
 
 
+def test_the_cumulative_band_sorts_no_days_of_paths_and_takes_more_tasks_for_more_paths(spark):
+    series = histories_of(spark, {f"{n:02}": WEEKLY_WIGGLE + n for n in range(40)})
+    usual = Counterfactuals(series, CAMPAIGN_STUDY).cumulative_band()
+    sorts = " ".join(step for step in plan_of(usual).splitlines() if "Sort [" in step)
+    assert "path#" not in sorts and "draw#" not in sorts
+    with settings(spark, {"spark.liftlab.pathsPerTask": "500"}):
+        dealt = Counterfactuals(series, CAMPAIGN_STUDY).cumulative_band()
+        assert dealt.rdd.getNumPartitions() >= 40
+        assert_same_table(dealt, usual)
+
+
+def test_the_days_of_a_path_use_the_same_numbers_as_spark_sql(spark):
+    noise = ", ".join(normal("id", str(-2 - step)) for step in range(1, 4))
+    rows = spark.range(1000).selectExpr("xxhash64(id) AS key", f"array({noise}) AS noise").toPandas()
+    values = np.hstack([*courses(rows.key.to_numpy(), np.zeros(1000), np.zeros(1000), np.ones(1000), 3)])
+    assert values.T == approx(np.stack(rows.noise), abs=1e-12)
+
+
 def test_bands_follow_the_seed_and_the_pre_period_alone(spark):
     bounds = ["day", "band_lower", "band_upper"]
 
