@@ -95,6 +95,13 @@ def test_daily_effects_set_no_models_aside(five_controls):
     assert most_rows_set_aside(lambda: structural_daily_effects(studies)) == 5
 
 
+def test_the_total_effect_and_the_chosen_controls_come_from_one_fit(five_controls):
+    studies = controlled_studies(*five_controls)
+    with plans_of_checkpoints_and_writes() as plans:
+        effects = structural_effects(studies)
+    assert sum(plan.count("MapInArrow") for plan in [*plans, plan_of(effects)]) == 1
+
+
 def test_ridge_effects(spark, data):
     series, listed = all_series(data), defaultdict(set)
     for row in run_sql(data, "FROM impact_controls").to_pylist():
