@@ -102,6 +102,10 @@ def test_the_total_effect_and_the_chosen_controls_come_from_one_fit(five_control
     assert sum(plan.count("MapInArrow") for plan in [*plans, plan_of(effects)]) == 1
 
 
+def test_the_backtest_sets_aside_no_more_rows_than_it_has_series(five_controls):
+    assert most_rows_set_aside(lambda: backtest(*five_controls)) == 6
+
+
 def test_ridge_effects(spark, data):
     series, listed = all_series(data), defaultdict(set)
     for row in run_sql(data, "FROM impact_controls").to_pylist():
