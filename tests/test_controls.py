@@ -106,6 +106,11 @@ def test_the_backtest_sets_aside_no_more_rows_than_it_has_series(five_controls):
     assert most_rows_set_aside(lambda: backtest(*five_controls)) == 6
 
 
+def test_inclusion_is_summed_where_the_models_are_made(five_controls):
+    studies = controlled_studies(*five_controls)
+    assert most_rows_set_aside(lambda: control_inclusion(studies)) == 5
+
+
 def test_ridge_effects(spark, data):
     series, listed = all_series(data), defaultdict(set)
     for row in run_sql(data, "FROM impact_controls").to_pylist():
