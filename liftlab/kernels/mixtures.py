@@ -53,16 +53,18 @@ class Mixture(NamedTuple):
         height = np.square(z, out=y)
         height *= -0.5
         np.exp(height, out=height)
-        height *= self.weight / np.sqrt(2 * np.pi)
+        height *= 1 / np.sqrt(2 * np.pi)
         z += 1 / _TAIL_SCALE
         tail = _TAIL_POLYNOMIAL[0] * np.divide(1 / _TAIL_SCALE, z, out=z)
         for coefficient in _TAIL_POLYNOMIAL[1:-1]:
             tail += coefficient
             tail *= z
-        share = np.vecdot(self.weight, t >= 0) - np.vecdot(height, np.copysign(tail, t, out=tail))
+        tail *= height
+        below = np.subtract(t >= 0, np.copysign(tail, t, out=tail), out=tail)
+        below *= self.weight
         stretch += 1 / 3
         stretch *= self.scale
-        return share, np.vecdot(height, np.divide(4 / 3, stretch, out=stretch))
+        return below.sum(axis=-1), np.vecdot(self.weight, np.divide(height, stretch, out=stretch)) / 0.75
 
     def smaller_tail(self, x: np.ndarray) -> np.ndarray:
         """The probability on the less likely side of ``x``."""
