@@ -1,6 +1,7 @@
 """The posterior's rows, its joint paths and their bands, against dense Gaussian conditioning and on pure noise."""
 
 import numpy as np
+import pyarrow.parquet as pq
 from pytest import approx
 
 from liftlab.functions.chance import normal
@@ -90,6 +91,16 @@ def test_the_days_of_a_path_use_the_same_numbers_as_spark_sql(spark):
     assert values.T == approx(np.stack(rows.noise), abs=1e-12)
 
 
+def test_the_written_paths_are_compact_and_are_those_that_the_band_holds(spark, tiny_data, tmp_path):
+    band = impact.impact_path_band(spark, tiny_data, output=str(tmp_path))
+    days = spark.read.parquet(str(tmp_path / "paths")).join(band, ["app_id", "metric", "day"])
+    strays = days.where("value NOT BETWEEN band_lower AND band_upper").select("app_id", "metric", "draw").distinct()
+    assert strays.groupBy("app_id", "metric").count().toPandas()["count"].median() == 25
+    files = [pq.read_metadata(path) for path in (tmp_path / "paths").glob("*.parquet")]
+    values = [file.row_group(0).column(4) for file in files if file.num_rows]
+    assert values and all(part.total_compressed_size < 7.8 * part.num_values for part in values)
+
+
 def test_bands_follow_the_seed_and_the_pre_period_alone(spark):
     bounds = ["day", "band_lower", "band_upper"]
 
