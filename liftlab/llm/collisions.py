@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from liftlab.llm.kernels.packing import pack, unpack
+from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, workspace
 from liftlab.operators.skew import narrowed_by_bitmap
+from liftlab.session import shuffle_partitions
+
+# Hashes are sorted about so many bytes at a time, before the shuffle and after it.
+_SORTED_BYTES = 4 << 20
+_RANGES_PER_PARTITION = 4
 
 
 def colliding(rows: DataFrame, key: str, store: Store) -> DataFrame:
@@ -17,3 +28,30 @@ def colliding(rows: DataFrame, key: str, store: Store) -> DataFrame:
         rows = briefly(rows)
         shared = briefly(rows.groupBy(key).count().where("count > 1").select(key))
         return store(narrowed_by_bitmap(rows, shared, [key]))
+
+
+def repeated_hashes(rows: DataFrame, packed: str, name: str) -> DataFrame:
+    """The 64-bit hashes that occur more than once in all the ``packed`` lists, as the column ``name``.
+
+    Hashes are shuffled as lists too, grouped by ranges whose number grows with the table. A slice of the rows sends
+    each hash twice at most, so a frequent one crowds no range. ``rows`` is read twice.
+    """
+    [(size,)] = rows.selectExpr(f"coalesce(sum(length({packed})), 0)").collect()
+    count = max(size // _SORTED_BYTES, _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest = np.arange(count, dtype=np.uint64) * (2**64 // count)
+        for part in text_slices(batches, _SORTED_BYTES, packed):
+            hashes = np.sort(unpack(part[packed], np.uint64))
+            hashes = np.append(hashes[:2], hashes[2:].compress(hashes[2:] != hashes[:-2]))
+            offsets = np.append(np.searchsorted(hashes, lowest), len(hashes))
+            lists = pa.record_batch([np.arange(count), pack(hashes, offsets)], ["range", "hashes"])
+            yield lists.filter(np.diff(offsets) > 0)
+
+    def repeated(lists: pa.Table) -> pa.Table:
+        hashes = np.sort(unpack(lists["hashes"], np.int64))
+        again = hashes[1:] == hashes[:-1]
+        return pa.table({name: hashes[1:].compress(again & np.diff(again, prepend=False))})
+
+    dealt = rows.select(packed).mapInArrow(deal, "range long, hashes binary")
+    return dealt.groupBy("range").applyInArrow(repeated, f"{name} long")

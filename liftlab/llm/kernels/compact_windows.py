@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from liftlab.llm.kernels.arrays import GOLDEN, mixed, offsets_of, ranges, runs_of
+from liftlab.llm.kernels.arrays import GOLDEN, mixed, offsets_of, ranges, runs_of, sliding
 
 
 class Windows(NamedTuple):
@@ -26,33 +26,46 @@ class Windows(NamedTuple):
 
 def permuted(tokens: np.ndarray, number: int) -> np.ndarray:
     """The tokens under min-hash function ``number``."""
-    return (tokens * np.uint64(pow(GOLDEN, 2 * number + 1, 2**64)) >> 32).astype(np.uint32)
+    products = tokens * np.uint64(pow(GOLDEN, 2 * number + 1, 2**64))
+    return np.right_shift(products, 32, out=products).astype(np.uint32)
+
+
+def _passage_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The places of the hashes that are the smallest of some ``width`` consecutive ones."""
+    if len(hashes) < width:
+        return np.zeros(0, np.int64)
+    least = np.pad(sliding(hashes, width, np.minimum), width - 1, "edge")
+    return np.flatnonzero(sliding(least, width, np.maximum) == hashes)
 
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Windows:
     """The nodes that span at least ``width`` tokens, for all texts at once and one level of the trees at a time.
 
     Of equal hashes the leftmost counts as the smallest. All of them are taken in the same step, so that a text of one
-    repeated word does not make a deep tree.
+    repeated word does not make a deep tree. Only a passage's smallest hash can be a centre, so no others are searched.
     """
-    found = [Windows(*np.zeros((3, 0), np.int64))]
+    minima = _passage_minima(hashes, width)
+    least, windows = hashes[minima], Windows(np.zeros_like(minima), minima, np.zeros_like(minima))
+    # A node spans the tokens from its left up to its right, and among them the minima from its first up to its end.
     lefts, rights = offsets[:-1], offsets[1:]
-    while (wide := rights - lefts >= width).any():
-        lefts, rights = lefts[wide], rights[wide]
-        sizes = rights - lefts
-        bounds, values = offsets_of(sizes)[:-1], hashes[ranges(lefts, sizes)]
-        lowest = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, bounds), sizes))
-        nodes = np.searchsorted(bounds, lowest, "right") - 1
-        centres = lowest + (lefts - bounds)[nodes]
-        leading = np.diff(nodes, prepend=-1) > 0
+    firsts, ends = np.searchsorted(minima, lefts), np.searchsorted(minima, rights)
+    while len(wide := np.flatnonzero(rights - lefts >= width)):
+        lefts, rights, firsts, ends = lefts[wide], rights[wide], firsts[wide], ends[wide]
+        sizes = ends - firsts
+        bounds, owners = offsets_of(sizes)[:-1], np.repeat(np.arange(len(sizes)), sizes)
+        places = (firsts - bounds)[owners] + np.arange(len(owners))
+        values = least[places]
+        lowest = np.flatnonzero(values == np.minimum.reduceat(values, bounds)[owners])
+        nodes, chosen = owners[lowest], places[lowest]
+        centres, leading = minima[chosen], np.diff(nodes, prepend=-1) > 0
         own_lefts = np.where(leading, lefts[nodes], np.roll(centres, 1) + 1)
-        found.append(Windows(own_lefts, centres, rights[nodes]))
-        lefts, rights = np.append(own_lefts, centres[np.roll(leading, -1)] + 1), np.append(centres, rights)
+        own_firsts, last = np.where(leading, firsts[nodes], np.roll(chosen, 1) + 1), np.roll(leading, -1)
+        windows.lefts[chosen], windows.rights[chosen] = own_lefts, rights[nodes]
+        lefts, rights = np.append(own_lefts, centres[last] + 1), np.append(centres, rights)
+        firsts, ends = np.append(own_firsts, chosen[last] + 1), np.append(chosen, ends)
 
-    windows = Windows(*map(np.concatenate, zip(*found)))
     wide = np.flatnonzero(windows.rights - windows.lefts >= width)
-    order = wide[np.argsort(windows.centres[wide])]
-    return Windows(*(column[order] for column in windows))
+    return Windows(*(column[wide] for column in windows))
 
 
 def shared_signatures(
@@ -65,11 +78,13 @@ def shared_signatures(
     """
     trees = [compact_windows(permuted(tokens, number), offsets, width) for number in functions]
     earliest = [np.maximum(tree.lefts, tree.centres - width + 1) for tree in trees]
-    firsts = np.sort(np.concatenate(earliest), kind="stable")
-    firsts = firsts[np.diff(firsts, prepend=-1) > 0]
+    opens = np.zeros((len(trees), len(tokens)), bool)
+    for own, starts in zip(opens, earliest):
+        own[starts] = True
+    firsts = np.flatnonzero(opens.any(axis=0))
     lasts, signatures = np.full(len(firsts), len(tokens)), np.full(len(firsts), functions[0] + 1, np.uint64)
-    for tree, starts in zip(trees, earliest):
-        nodes = np.searchsorted(starts, firsts, "right") - 1
+    for tree, own in zip(trees, opens):
+        nodes = np.cumsum(own[firsts]) - 1
         lasts = np.minimum(lasts, np.minimum(tree.centres, tree.rights - width)[nodes])
         signatures = mixed(signatures, tokens[tree.centres[nodes]])
     return firsts, lasts, signatures
@@ -77,8 +92,10 @@ def shared_signatures(
 
 def occurs_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Which values are among the others; on short arrays this is much quicker than ``np.isin``."""
+    if not len(others):
+        return np.zeros(len(values), bool)
     others = np.sort(others)
-    return np.searchsorted(others, values, "right") > np.searchsorted(others, values)
+    return others.take(others.searchsorted(values), mode="clip") == values
 
 
 def window_sums(flags: np.ndarray, width: int) -> np.ndarray:
@@ -93,7 +110,8 @@ def _trimmed(flags: np.ndarray, start: int, end: int) -> slice:
 
 def _jaccard(tokens: np.ndarray, source: np.ndarray) -> float:
     ours, theirs = set(tokens.tolist()), set(source.tolist())
-    return len(ours & theirs) / len(ours | theirs)
+    only_ours = len(ours - theirs)
+    return (len(ours) - only_ours) / (len(theirs) + only_ours)
 
 
 def least_shared(width: int, similarity: float) -> int:

@@ -23,15 +23,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, struct
 from liftlab.llm import overlaps
-from liftlab.llm.collisions import colliding
+from liftlab.llm.collisions import repeated_hashes
 from liftlab.llm.documents import KEY, NO_ID, keyed, with_popular_texts
 from liftlab.llm.kernels.arrays import mixed, sliding
 from liftlab.llm.kernels.compact_windows import least_shared, occurs_in, shared_signatures, similar_passages
+from liftlab.llm.kernels.packing import pack, unpack
 from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.spans import EARLIER_ROWS, SPANS_OR_NONE, merged_spans, outside_spans, rewritten
 from liftlab.llm.tasks import text_slices
@@ -42,6 +44,8 @@ _SLICE_BYTES = 1 << 20
 _RUN = overlaps.RUN
 _SOURCE = [f"source_{column}" for column in _RUN]
 _PAIR = [*_RUN, *_SOURCE]
+# Most runs share their signature with no other, so they wait in packed lists and only the rest are stored as rows.
+_PACKED = {"starts": np.int32, "ends": np.int32, "signatures": np.int64}
 _ELSEWHERE = "(doc != source_doc OR variant != source_variant)"
 _SOURCE_FIELDS = {name: f"source.{column}" for name, column in zip(_SOURCE, _RUN)}
 _EXPOSED = "exists(spans, span -> span.start <= start AND end <= span.end) IS NOT TRUE"
@@ -76,29 +80,52 @@ class Passages:
 
 
 def _signed_runs(docs: DataFrame, method: Passages) -> DataFrame:
-    """The bytes that each run of passages spans, with its ``signature``."""
+    """Per document and band, in packed lists: the bytes that each run of passages spans, and its signature."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
             tokens, starts, ends, offsets = Shingles.of(rows["text"].to_pylist(), method.shingle_words)
             for functions in np.arange(method.bands * method.band_hashes).reshape(method.bands, -1).tolist():
                 firsts, lasts, signatures = shared_signatures(tokens, offsets, method.width, functions)
-                owners = rows.select(KEY).take(np.searchsorted(offsets, firsts, "right") - 1)
-                bounds = starts[firsts].astype(np.int32), ends[lasts + method.width - 1].astype(np.int32)
-                yield pa.record_batch([*owners.columns, *bounds, signatures.view(np.int64)], [*_RUN, "signature"])
+                runs = starts[firsts].astype(np.int32), ends[lasts + method.width - 1].astype(np.int32), signatures
+                lists = (pack(column, np.searchsorted(firsts, offsets)) for column in runs)
+                yield pa.record_batch([*rows.select(KEY).columns, *lists], [*KEY, *_PACKED])
 
     texts = keyed(docs).select(*KEY, *named(text="binary(text)"))
-    return texts.mapInArrow(sign, "doc long, variant long, start int, end int, signature long")
+    return texts.mapInArrow(sign, "doc long, variant long, starts binary, ends binary, signatures binary")
 
 
-def _later_runs(runs: DataFrame, store: Store) -> DataFrame:
+def _shared_runs(packed: DataFrame, counted: str, store: Store) -> DataFrame:
+    """A row for each of the ``packed`` runs whose ``signature`` the lists ``counted`` repeat, and for a few others."""
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES // 8, "signatures"):
+            counts = pc.binary_length(rows["signatures"]).to_numpy() // 8
+            owners = (rows[name].to_numpy().repeat(counts) for name in KEY)
+            runs = (unpack(rows[name], kind) for name, kind in _PACKED.items())
+            yield pa.record_batch([*owners, *runs], [*_RUN, "signature"])
+
+    columns = "doc long, variant long, start int, end int, signature long"
+    with workspace(packed.sparkSession) as briefly:
+        shared = briefly(repeated_hashes(packed, counted, "signature"))
+        every_run = packed.select(*KEY, *_PACKED).mapInArrow(unpacked, columns)
+        return store(narrowed_by_bitmap(every_run, shared, ["signature"]))
+
+
+def _with_earliest(runs: DataFrame, store: Store) -> DataFrame:
     """Pair every run with the earliest one of its ``signature``, which has that many ``holders``."""
-    with workspace(runs.sparkSession) as briefly:
-        runs = colliding(runs, "signature", briefly)
-        groups = runs.groupBy("signature").agg(*named(source=f"min({struct(*_RUN)})", holders="count(*)"))
-        earliest = briefly(groups.where("holders > 1"))
-        later = salted_join(runs, earliest, ["signature"], sizes="holders").where(f"source != {struct(*_RUN)}")
-        return store(later.select(*_RUN, *named(**_SOURCE_FIELDS), "signature", "holders"))
+    groups = runs.groupBy("signature").agg(*named(source=f"min({struct(*_RUN)})", holders="count(*)"))
+    earliest = store(groups.where("holders > 1"))
+    later = salted_join(runs, earliest, ["signature"], sizes="holders").where(f"source != {struct(*_RUN)}")
+    return later.select(*_RUN, *named(**_SOURCE_FIELDS), "signature", "holders")
+
+
+def _later_runs(docs: DataFrame, method: Passages, store: Store) -> DataFrame:
+    """:func:`_with_earliest` for the runs of all documents."""
+    with workspace(docs.sparkSession) as meanwhile:
+        with workspace(docs.sparkSession) as briefly:
+            runs = _shared_runs(briefly(_signed_runs(docs, method)), "signatures", meanwhile)
+        return store(_with_earliest(runs, meanwhile))
 
 
 def _merged(pairs: DataFrame) -> DataFrame:
@@ -145,30 +172,41 @@ def _sides(texts: pa.Array, method: Passages) -> Iterator[_Side]:
         yield _Side(*(column[first:end] for column in columns), hashes[first : max(end - method.width + 1, first)])
 
 
-def _compare(own: _Side, source: _Side, method: Passages) -> dict[str, object]:
-    """One pair's verified passages, and its shortest passages that the source does not hold word for word."""
+def _compare(own: _Side, source: _Side, origin: int, method: Passages) -> dict[str, object]:
+    """One pair's verified passages, and its shortest passages that the source does not hold word for word.
+
+    The latter's bytes count from the start of their document, in which the pair's text begins at ``origin``.
+    """
     unmatched = np.flatnonzero(~occurs_in(own.hashes, source.hashes))
     passages = similar_passages(own.tokens, source.tokens, method.width, method.similarity)
+    hashes = np.sort(own.hashes[unmatched])
     return {
         "passages": [(*own.bytes_of(ours), *source.bytes_of(theirs), score) for ours, theirs, score in passages],
-        "starts": own.starts[unmatched],
-        "ends": own.ends[unmatched + method.width - 1],
-        "hashes": own.hashes[unmatched].view(np.int64),
+        "starts": (origin + own.starts[unmatched]).astype(np.int32).tobytes(),
+        "ends": (origin + own.ends[unmatched + method.width - 1]).astype(np.int32).tobytes(),
+        "signatures": own.hashes[unmatched].tobytes(),
+        "different": hashes[:1].tobytes() + hashes[1:][hashes[1:] != hashes[:-1]].tobytes(),
     }
 
 
 def _verify(pairs: DataFrame, method: Passages) -> DataFrame:
-    """Per ``pair``: its verified ``passages``, and the ``starts``, ``ends`` and ``hashes`` of the unmatched ones."""
+    """Per ``pair``: its verified ``passages``, the unmatched ones as packed runs, and their ``different`` hashes."""
     bounds = [(name, pa.int64()) for name in ("start", "end", "source_start", "source_end")]
     passage = pa.struct([*bounds, ("similarity", pa.float64())])
-    unmatched = [(name, pa.list_(pa.int64())) for name in ("starts", "ends", "hashes")]
-    schema = pa.schema([("passages", pa.list_(passage)), *unmatched])
+    unmatched = dict.fromkeys([*_PACKED, "different"], b"")
+    schema = pa.schema([("passages", pa.list_(passage)), *((name, pa.binary()) for name in unmatched)])
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            sides = zip(_sides(rows["text"], method), _sides(rows["source"], method))
-            verdicts = [_compare(own, source, method) for own, source in sides]
-            yield pa.RecordBatch.from_pylist(verdicts, schema).append_column("pair", rows["pair"])
+            # A side is a passage or more of whole words, so two equal sides are one passage with a similarity of 1.
+            equal = pc.equal(rows["text"], rows["source"])
+            copies, rest = rows.filter(equal), rows.filter(pc.invert(equal))
+            sizes, origins = pc.binary_length(copies["text"]).to_pylist(), rest["pair"].field("start").to_pylist()
+            verdicts = [{"passages": [(0, size, 0, size, 1.0)], **unmatched} for size in sizes]
+            sides = zip(_sides(rest["text"], method), _sides(rest["source"], method), origins)
+            verdicts += [_compare(own, source, origin, method) for own, source, origin in sides]
+            in_order = pa.concat_arrays([copies["pair"], rest["pair"]])
+            yield pa.RecordBatch.from_pylist(verdicts, schema).append_column("pair", in_order)
 
     return pairs.mapInArrow(verify, from_arrow_schema(schema).add(pairs.schema["pair"]))
 
@@ -188,10 +226,10 @@ def _first_matches(later: DataFrame, docs: DataFrame, method: Passages, store: S
     """The passages that are similar to the earliest holder of a signature, and all verbatim repeats."""
     with workspace(docs.sparkSession) as briefly:
         verdicts = briefly(_verify(_with_passages(briefly(_merged(later)), docs), method))
-        own = named(start="int(pair.start + starts)", end="int(pair.start + ends)", signature="hashes")
-        unmatched = verdicts.selectExpr("pair", "inline(arrays_zip(starts, ends, hashes))")
-        unmatched = unmatched.select(*(f"pair.{column}" for column in KEY), *own)
-        verbatim = briefly(_merged(_later_runs(unmatched, briefly)).where(_ELSEWHERE))
+        unmatched = verdicts.select(*(f"pair.{column}" for column in KEY), *_PACKED, "different")
+        # A hash that only one pair has, however often, leads to no other document.
+        later = _with_earliest(_shared_runs(unmatched, "different", briefly), briefly)
+        verbatim = briefly(_merged(later.where(_ELSEWHERE)))
         if not verbatim.isEmpty():
             verdicts = verdicts.unionByName(_verify(_with_passages(verbatim, docs), method))
         return store(_verified(verdicts))
@@ -235,7 +273,7 @@ def _further_matches(
 def _matches(docs: DataFrame, method: Passages) -> DataFrame:
     """Every verified passage with its source and their ``similarity``."""
     with workspace(docs.sparkSession) as store:
-        later = _later_runs(_signed_runs(docs, method), store)
+        later = _later_runs(docs, method, store)
         first = _first_matches(later, docs, method, store)
         return stored(reduce(DataFrame.unionByName, _further_matches(later, first, docs, method, store), first))
 

@@ -9,7 +9,8 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from liftlab.llm import jobs, passages
+from liftlab.llm import jobs, passages, workspace
+from liftlab.llm.collisions import repeated_hashes
 from liftlab.llm.kernels.arrays import offsets_of
 from liftlab.llm.kernels.compact_windows import compact_windows, permuted, shared_signatures, similar_passages
 from liftlab.llm.kernels.probes import Tokens, choose_probes, sketches_of
@@ -212,6 +213,28 @@ def test_recall_against_comparing_all_windows_of_all_documents(spark):
     assert len(recalled) > 1500 and np.mean(recalled) >= 0.9
 
 
+def test_runs_that_share_no_signature_are_never_stored_as_rows(spark):
+    texts, counts = [" ".join(words(2000, f"text{number}x")) for number in range(10)], []
+
+    def counted(rows, path, write=workspace.written):
+        table = write(rows, path)
+        counts.append(table.count())
+        return table
+
+    with patch.object(workspace, "written", counted):
+        assert matching_passages(corpus(spark, enumerate(texts))).isEmpty()
+    assert max(counts) == len(texts) * Passages().bands
+
+
+def test_repeated_hashes_are_found_within_and_between_lists(spark):
+    source = np.random.default_rng(0)
+    hashes = np.append(source.integers(-(2**63), 2**63 - 1, 3000), [0, -1])
+    lists = [*(source.choice(hashes, size) for size in range(60)), np.full(5000, 7), np.array([2**63 - 1, -1, 0] * 2)]
+    rows = spark.createDataFrame([(own.tobytes(),) for own in lists], "hashes binary")
+    values, counts = np.unique(np.concatenate(lists), return_counts=True)
+    assert sorted(row.hash for row in repeated_hashes(rows, "hashes", "hash").collect()) == values[counts > 1].tolist()
+
+
 def test_an_empty_table(spark):
     assert find_passages(corpus(spark, [])).isEmpty()
 
