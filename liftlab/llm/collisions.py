@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from liftlab.llm.kernels.arrays import xxhash64
 from liftlab.llm.kernels.packing import pack, unpack
 from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, workspace
-from liftlab.operators.skew import narrowed_by_bitmap
+from liftlab.operators.skew import key_bitmap, narrowed_by_bitmap
 from liftlab.session import shuffle_partitions
 
 # Hashes are sorted about so many bytes at a time, before the shuffle and after it.
@@ -55,3 +56,21 @@ def repeated_hashes(rows: DataFrame, packed: str, name: str) -> DataFrame:
 
     dealt = rows.select(packed).mapInArrow(deal, "range long, hashes binary")
     return dealt.groupBy("range").applyInArrow(repeated, f"{name} long")
+
+
+def hash_filter(wanted: DataFrame, key: str) -> Callable[[np.ndarray], np.ndarray]:
+    """:func:`narrowed_by_bitmap` for packed lists: tells a task which 64-bit numbers may be a wanted ``key``."""
+    bitmap, pages, probes = key_bitmap(wanted.selectExpr(f"xxhash64({key}) AS key_hash"))
+    words = np.zeros((pages, 64), np.int64)
+    for part in bitmap.toArrow().to_batches():
+        words[part["wanted_page"].to_numpy()] = part["wanted_bits"].flatten().to_numpy().reshape(-1, 64)
+    shared = wanted.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+
+    def may_be_wanted(values: np.ndarray) -> np.ndarray:
+        hashes, found = xxhash64(values), np.ones(len(values), np.uint64)
+        bits = shared.value.take(((hashes >> 36) % pages << 6 | hashes >> 30 & 63).view(np.int64))
+        for probe in range(probes):
+            found &= bits >> (hashes >> 6 * probe & 63)
+        return found > 0
+
+    return may_be_wanted

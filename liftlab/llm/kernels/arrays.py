@@ -8,6 +8,7 @@ import numpy as np
 
 # An odd multiplier with well-mixed bits: 2**64 over the golden ratio.
 GOLDEN = 0x9E3779B97F4A7C15
+_XXH_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
 
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
@@ -44,3 +45,14 @@ def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     result ^= result >> (bits // 2 - 1)
     result += second
     return result
+
+
+def xxhash64(values: np.ndarray, seed: int = 42) -> np.ndarray:
+    """The XXH64 of each 64-bit number, unsigned: the bits that the SQL function of this name gives."""
+    first, second, third, fourth, fifth = _XXH_PRIMES
+    hashes = values.view(np.uint64) * second
+    hashes = (hashes << 31 | hashes >> 33) * first ^ (seed + fifth + 8)
+    hashes = (hashes << 27 | hashes >> 37) * first + fourth
+    hashes = (hashes ^ hashes >> 33) * second
+    hashes = (hashes ^ hashes >> 29) * third
+    return hashes ^ hashes >> 32

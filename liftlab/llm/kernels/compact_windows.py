@@ -7,7 +7,9 @@ for all of them. Only nodes wide enough for a passage are visited, which is abou
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import cache
 from math import ceil
 from typing import NamedTuple
 
@@ -15,6 +17,9 @@ import numpy as np
 
 from liftlab.llm.kernels.arrays import GOLDEN, mixed, offsets_of, ranges, runs_of, sliding
 
+# About so many pairs of a window and a token of its source are compared at a time.
+_COMPARED_AT_ONCE = 1 << 13
+
 
 class Windows(NamedTuple):
     """Nodes of Cartesian trees, in order of ``centres``. A node spans the tokens from ``left`` up to ``right``."""
@@ -124,27 +129,41 @@ def _similar_windows(
 ) -> Iterator[tuple[slice, slice, float]]:
     """The windows at ``starts`` that are similar to any of the source's, but for those that their neighbours cover."""
     size, places, order = min(width, len(source)), np.arange(len(source)), np.argsort(source, kind="stable")
+    previous, again = np.full(len(source), -1), np.flatnonzero(source[order[1:]] == source[order[:-1]])
+    previous[order[again + 1]] = order[again]
     # A token adds to the set of the windows that start after its previous occurrence.
-    since, again = np.maximum(places - size + 1, 0), np.flatnonzero(source[order[1:]] == source[order[:-1]])
-    since[order[again + 1]] = np.maximum(since[order[again + 1]], order[again] + 1)
-
-    def distinct(flags: np.ndarray) -> np.ndarray:
-        entered = np.cumsum(np.bincount(since[flags], minlength=len(source)))
-        return (entered - offsets_of(flags)[:-1])[: len(source) - size + 1]
-
-    sizes, done, reach = distinct(np.ones(len(source), bool)), 0, -1
-    while done < len(starts):
-        adjoining = starts[done : max(np.searchsorted(starts, reach, "right"), done + 1)]
-        done += len(adjoining)
-        for start in adjoining[::-1].tolist():
-            own = slice(start, start + width)
-            echoed, ours = occurs_in(source, tokens[own]), set(tokens[own].tolist())
-            common = distinct(echoed)
-            best = int((common / (len(ours) + sizes - common)).argmax())
-            other = _trimmed(echoed, best, best + size)
-            if (jaccard := _jaccard(tokens[own], source[other])) >= similarity:
-                yield own, other, jaccard
-                reach = own.stop
+    since, count = np.maximum(places - size, previous) + 1, len(source) - size + 1
+    entering = np.argsort(since, kind="stable")
+    entered = since[entering].searchsorted(places[:count], "right")
+    sizes, at_once = entered - places[:count], _COMPARED_AT_ONCE // len(source) + 1
+
+    @cache
+    def best_matches(block: int) -> list[tuple[int, int, float]]:
+        """For a block of the windows: the source's most similar one, trimmed to what is shared, and the similarity."""
+        some = starts[block * at_once : (block + 1) * at_once]
+        rows = np.arange(len(some))[:, None]
+        known, numbers = np.unique(tokens[some[0] : some[-1] + width], return_inverse=True)
+        held, at = np.zeros((len(some), len(known) + 1), bool), known.searchsorted(source)
+        held[rows, numbers[some[:, None] - some[0] + np.arange(width)]] = True
+        echoed = held.take(np.where(known.take(at, mode="clip") == source, at, len(known)), axis=1)
+        ours, left = held.sum(axis=1, keepdims=True), echoed[:, :count].cumsum(axis=1) - echoed[:, :count]
+        common = echoed.take(entering, axis=1).cumsum(axis=1).take(entered - 1, axis=1) - left
+        best = (common / (ours + sizes - common)).argmax(axis=1, keepdims=True)
+        window, common = best + places[:size], common[rows, best]
+        inside = echoed[rows, window]
+        first, end = best + inside.argmax(axis=1)[:, None], best + size - inside[:, ::-1].argmax(axis=1)[:, None]
+        theirs = ((first <= window) & (window < end) & (previous[window] < first)).sum(axis=1, keepdims=True)
+        return list(zip(*(column.ravel().tolist() for column in (first, end, common / (ours + theirs - common)))))
+
+    done, reach, listed = 0, -1, starts.tolist()
+    while done < len(listed):
+        adjoining = range(done, max(bisect_right(listed, reach), done + 1))
+        done = adjoining.stop
+        for number in reversed(adjoining):
+            first, end, jaccard = best_matches(number // at_once)[number % at_once]
+            if jaccard >= similarity:
+                reach = listed[number] + width
+                yield slice(listed[number], reach), slice(first, end), jaccard
                 break
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -15,3 +16,8 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def unpack(lists: pa.Array, kind: type | np.dtype) -> np.ndarray:
     """The values of all the lists, end to end."""
     return np.frombuffer(b"".join(lists.to_pylist()), kind)
+
+
+def owners_of(lists: pa.Array, kind: type | np.dtype) -> np.ndarray:
+    """For each value that :func:`unpack` gives, the number of its list."""
+    return np.repeat(np.arange(len(lists)), pc.binary_length(lists).to_numpy() // np.dtype(kind).itemsize)

@@ -14,16 +14,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from liftlab.functions.expressions import exprs, named, over, struct
+from liftlab.functions.expressions import exprs, named, struct
+from liftlab.llm.collisions import hash_filter
 from liftlab.llm.documents import KEY, with_texts
+from liftlab.llm.holders import LIST_COLUMNS, LISTS, Lots, with_holders
+from liftlab.llm.kernels.arrays import offsets_of, ranges
+from liftlab.llm.kernels.packing import owners_of, pack, unpack
 from liftlab.llm.kernels.probes import SKETCH_WORDS, Tokens, choose_probes, sketches_of
+from liftlab.llm.kernels.runs import COUNTED, PAIRED, after_gaps, from_elsewhere, openings, place_order, recast
 from liftlab.llm.kernels.shingles import Shingles
-from liftlab.llm.spans import EARLIER_ROWS, SPANS_OR_NONE
+from liftlab.llm.spans import SPANS_OR_NONE
 from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, workspace
-from liftlab.operators.skew import narrowed_by_bitmap, salted_join, spread
+from liftlab.operators.skew import salted_join, spread
 
 RUN = [*KEY, "start", "end"]
 STRETCH = [*KEY, "origin"]
@@ -31,6 +36,9 @@ STRETCH = [*KEY, "origin"]
 _SLICE_BYTES = 1 << 20
 _PROBE = ["signature", "token"]
 _HOLDERS_PER_TILE = 64
+# The records of a stretch's packed ``runs``, and of its ``shared`` shingles.
+_CONTESTED = np.dtype([("start", "i4"), ("end", "i4"), ("signature", "i8"), ("unsettled", "?")], align=True)
+_SHARED = np.dtype([("at", "i4"), ("others", "i8")])
 _PROBES = (
     "doc long, variant long, origin int, start int, end int, signature long, token long, asked array<long>, spare long"
 )
@@ -42,42 +50,92 @@ def _as_lists(sketches: np.ndarray) -> pa.Array:
 
 
 def _with_tokens(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """The rows with the shingles of their ``text``, as ``tokens`` and as a ``sketch``, in its place."""
+    """The rows with the shingles of their ``text``, as packed ``tokens`` and as a ``sketch``, in its place."""
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, _SLICE_BYTES):
             tokens, _, _, offsets = Shingles.of(part["text"].to_pylist(), shingle_words)
-            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.view(np.int64))
+            lists = pack(tokens, offsets)
             sketches = sketches_of(tokens, np.repeat(np.arange(len(part)), np.diff(offsets)), len(part))
             yield part.drop_columns("text").append_column("tokens", lists).append_column("sketch", _as_lists(sketches))
 
-    added = [StructField(name, ArrayType(LongType())) for name in ("tokens", "sketch")]
+    added = [StructField("tokens", BinaryType()), StructField("sketch", ArrayType(LongType()))]
     return rows.mapInArrow(shingle, StructType([*rows.drop("text").schema, *added]))
 
 
-def stretches_of(runs: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
-    """Gather the ``runs`` that overlap, with the ``text`` that they span from the byte ``origin`` on."""
-    opens = f"coalesce(start > max(end) {over(KEY, 'start', EARLIER_ROWS)}, true)"
-    runs = runs.withColumns(exprs(opens=opens)).withColumns(exprs(stretch=f"count_if(opens) {over(KEY, 'start')}"))
-    members = f"collect_list({struct('start', 'end', 'signature', 'unsettled')})"
-    gathered = runs.groupBy(*KEY, "stretch").agg(*named(origin="min(start)", end="max(end)", runs=members))
+def _flagged(lot: pa.Table, removed: pa.Table) -> pa.Table:
+    """By document and in order: the ``runs`` with untried holders, and the signatures of the ``unsettled`` ones."""
+    runs = unpack(lot["runs"], PAIRED)
+    runs = runs.compress(runs["holders"] > 2)
+    runs = runs.take(np.lexsort([place_order(runs), runs["variant"], runs["doc"]]))
+    opens = openings(runs, *KEY)
+    offsets, shift = np.append(np.flatnonzero(opens), len(runs)), np.cumsum(opens) << 32
+    documents = {name: runs[name][opens] for name in KEY}
+
+    # Documents are numbered from 1, which leaves 0 for the spans of those without runs.
+    numbers = {key: number for number, key in enumerate(zip(*(own.tolist() for own in documents.values())), 1)}
+    owners = np.array([numbers.get(key, 0) for key in zip(*(removed[name].to_pylist() for name in KEY))], np.int64)
+    row, start, end = _entries(removed["spans"].combine_chunks())
+    starts, ends = (np.sort((owners[row] << 32) + bound) for bound in (start, end))
+    exposed = np.append(0, ends)[np.searchsorted(starts, shift + runs["start"], "right")] < shift + runs["end"]
+
+    unsettled = exposed & from_elsewhere(runs)
+    signatures = pa.ListArray.from_arrays(offsets_of(unsettled)[offsets].astype(np.int32), runs["signature"][unsettled])
+    lists = pack(recast(runs, _CONTESTED, unsettled=unsettled), offsets)
+    return pa.table({**documents, "runs": lists, "unsettled": signatures})
+
+
+def contested(later: Lots, spans: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
+    """The stretches of the runs that ``spans`` leave ``unsettled``, and of their signatures' untried holders.
+
+    A stretch gathers the ``runs`` that overlap, with the ``text`` that they span from the byte ``origin`` on.
+    """
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES, "runs"):
+            runs = unpack(rows["runs"], _CONTESTED)
+            kept = may_be_asked(runs["signature"])
+            runs, owners = runs.compress(kept), owners_of(rows["runs"], _CONTESTED)[kept]
+            firsts = np.flatnonzero(after_gaps(runs, owners))
+            ends, unsettled = (np.maximum.reduceat(runs[name], firsts) for name in ("end", "unsettled"))
+            own = runs["start"][firsts], ends, pack(runs, np.append(firsts, len(runs))), unsettled
+            documents = rows.select(KEY).take(owners[firsts])
+            yield pa.record_batch([*documents.columns, *own], [*STRETCH, "end", "runs", "unsettled"])
+
+    columns = "doc long, variant long, origin int, end int, runs binary, unsettled boolean"
     cut = named(text="substring(binary(text), origin + 1, end - origin)")
-    with workspace(runs.sparkSession) as briefly:
-        return store(with_texts(briefly(gathered), docs).select(*STRETCH, "runs", *cut))
+    with workspace(docs.sparkSession) as briefly:
+        flagged = briefly(later.beside(spans, _flagged, "doc long, variant long, runs binary, unsettled array<long>"))
+        may_be_asked = hash_filter(flagged.selectExpr("explode(unsettled) AS signature"), "signature")
+        gathered = briefly(flagged.drop("unsettled").mapInArrow(gather, columns))
+        return store(with_texts(gathered, docs).select(*STRETCH, "runs", "unsettled", *cut))
 
 
 def hopeful(stretches: DataFrame, shingle_words: int, needed: int, store: Store) -> DataFrame:
     """The stretches with unsettled ``runs`` and ``needed`` shingles that occur again, which ``shared`` lists."""
+
+    # A shingle is counted like a run: its stretch's origin stands for the start, and its own number for the end.
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES):
+            tokens, _, _, offsets = Shingles.of(rows["text"].to_pylist(), shingle_words)
+            sizes = np.diff(offsets)
+            places = rows["origin"].to_numpy().repeat(sizes), ranges(np.zeros_like(sizes), sizes).astype(np.int32)
+            lists = (pack(column, offsets) for column in (*places, tokens))
+            yield pa.record_batch([*rows.select(KEY).columns, *lists, rows["unsettled"]], [*KEY, *LISTS, "unsettled"])
+
+    def gather(lot: pa.Table) -> pa.Table:
+        again = unpack(lot["runs"], COUNTED)
+        again = again.take(np.lexsort([again["start"], again["variant"], again["doc"]]))
+        offsets = np.append(np.flatnonzero(openings(again, *KEY, "start")), len(again))
+        shared = pack(recast(again, _SHARED, at=again["end"], others=again["holders"] - 1), offsets)
+        owners = (again[name][offsets[:-1]] for name in (*KEY, "start"))
+        return pa.table([*owners, shared], [*STRETCH, "shared"]).filter(np.diff(offsets) >= needed)
+
     with workspace(stretches.sparkSession) as briefly:
-        texts = stretches.select(*STRETCH, "text", *named(unsettled="array_max(runs.unsettled)"))
-        shingles = briefly(_with_tokens(texts, shingle_words).drop("sketch"))
-        shingles = shingles.selectExpr(*STRETCH, "unsettled", "posexplode(tokens) AS (at, token)")
-        counts = briefly(shingles.groupBy("token").agg(*named(others="count(*) - 1")).where("others > 0"))
-        unsettled = narrowed_by_bitmap(shingles.where("unsettled"), counts, ["token"])
-        again = salted_join(unsettled, counts.hint("merge"), ["token"], sizes="others + 1")
-        shared = again.groupBy(*STRETCH).agg(*named(shared=f"collect_list({struct('at', 'others')})"))
-        enough = stretches.join(shared.where(f"size(shared) >= {needed}"), STRETCH)
-        return store(enough.withColumns(exprs(runs="filter(runs, run -> run.unsettled)")))
+        shingles = briefly(stretches.drop("runs").mapInArrow(shingle, f"{LIST_COLUMNS}, unsettled boolean"))
+        lots = with_holders(shingles.where("unsettled"), shingles, briefly).lists.groupBy("lot")
+        enough = lots.applyInArrow(gather, "doc long, variant long, origin int, shared binary")
+        return store(stretches.where("unsettled").drop("unsettled").join(enough.hint("merge"), STRETCH))
 
 
 def _entries(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
@@ -98,11 +156,13 @@ def probes_of(hopefuls: DataFrame, spans: DataFrame, shingle_words: int, width:
             # With the row's number in their upper half, the bytes of all rows are in one order.
             shift = np.repeat((np.arange(len(rows)) << 32) + rows["origin"].to_numpy(), np.diff(offsets))
             starts, ends, others = starts + shift, ends + shift, np.zeros(len(tokens), np.int64)
-            row, at, counts = _entries(rows["shared"])
-            others[offsets[row] + at] = counts
+            shared = unpack(rows["shared"], _SHARED)
+            others[offsets[owners_of(rows["shared"], _SHARED)] + shared["at"]] = shared["others"]
             row, start, end = _entries(rows["spans"])
             exposed = np.append(0, (row << 32) + end)[np.searchsorted((row << 32) + start, starts, "right")] < ends
-            row, start, end, signature, _ = _entries(rows["runs"])
+            runs = unpack(rows["runs"], _CONTESTED)
+            row = owners_of(rows["runs"], _CONTESTED)[runs["unsettled"]]
+            start, end, signature = (runs[name][runs["unsettled"]] for name in ("start", "end", "signature"))
             firsts, lasts = np.searchsorted(starts, (row << 32) + start), np.searchsorted(ends, (row << 32) + end)
             known = Tokens(tokens, shift, others, exposed)
             for run, chosen, asked, spare in choose_probes(known, firsts, lasts - width + 1, width, needed):
@@ -116,22 +176,51 @@ def probes_of(hopefuls: DataFrame, spans: DataFrame, shingle_words: int, width:
 
 def distinct_holders(stretches: DataFrame, probes: DataFrame, shingle_words: int) -> DataFrame:
     """The ``tokens`` and ``sketch`` of every different run of the probed signatures, and its earliest ``source``."""
-    cut = "substring(text, run.start - origin + 1, run.end - run.start)"
-    own = struct(start="run.start", end="run.end", signature="run.signature", text=cut)
-    runs = stretches.selectExpr(*KEY, f"inline(transform(runs, run -> {own}))")
-    identical = narrowed_by_bitmap(runs, probes, ["signature"]).groupBy("signature", "text")
+    may_be_probed = hash_filter(probes, "signature")
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES // 2, "runs"):
+            rows = rows.sort_by([(name, "ascending") for name in STRETCH])
+            runs, texts = unpack(rows["runs"], _CONTESTED), rows["text"].to_pylist()
+            # Taken backwards, the earliest of the slice's identical runs is the one that stays.
+            kept = np.flatnonzero(may_be_probed(runs["signature"]))[::-1]
+            runs, owners = runs.take(kept), owners_of(rows["runs"], _CONTESTED)[kept]
+            starts, ends = ((runs[name] - rows["origin"].to_numpy()[owners]).tolist() for name in ("start", "end"))
+            cuts = (texts[row][start:end] for row, start, end in zip(owners.tolist(), starts, ends))
+            different = dict(zip(zip(runs["signature"].tolist(), cuts), range(len(runs))))
+            chosen = np.fromiter(different.values(), np.int64)
+            own = (runs[name][chosen] for name in ("start", "end", "signature"))
+            held = pa.array([text for _, text in different], pa.binary())
+            documents = rows.select(KEY).take(owners[chosen])
+            yield pa.record_batch([*documents.columns, *own, held], [*RUN, "signature", "text"])
+
+    columns = "doc long, variant long, start int, end int, signature long, text binary"
+    identical = stretches.mapInArrow(cut, columns).groupBy("signature", "text")
     return _with_tokens(identical.agg(*named(source=f"min({struct(*RUN)})")), shingle_words)
 
 
+def _holding(holders: DataFrame, probes: DataFrame) -> DataFrame:
+    """A row for each holder and each of its tokens that a probe of its signature asks for, and for a few others."""
+    may_be_probed, kept = hash_filter(probes, "signature ^ token"), ["signature", "source", "sketch"]
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES // 4, "tokens"):
+            tokens, owners = unpack(rows["tokens"], np.int64), owners_of(rows["tokens"], np.int64)
+            probed = np.flatnonzero(may_be_probed(rows["signature"].to_numpy()[owners] ^ tokens))
+            probed = probed[np.lexsort([tokens[probed], owners[probed]])]
+            probed = probed[(np.diff(owners[probed], prepend=-1) | np.diff(tokens[probed], prepend=0)) != 0]
+            yield rows.select(kept).take(owners[probed]).append_column("token", pa.array(tokens[probed]))
+
+    return holders.mapInArrow(explode, StructType([*holders.select(kept).schema, StructField("token", LongType())]))
+
+
 def partners(probes: DataFrame, holders: DataFrame, lots: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """Each run with every ``source`` that meets one of its probes, and the stretches for which there are still more.
 
     A probe with more than ``lots`` holders deals them into that many lots and meets the earliest of each, so a run that
     most of them would match is settled without meeting them all.
     """
-    holding = narrowed_by_bitmap(holders, probes, ["signature"])
-    holding = holding.selectExpr("signature", "source", "sketch", "explode(array_distinct(tokens)) AS token")
-    holding = store(narrowed_by_bitmap(holding, probes, _PROBE))
+    holding = store(_holding(holders, probes))
     sizes = store(holding.groupBy(*_PROBE).agg(*named(holders="count(*)", first_doc="min(source.doc)"))).hint("merge")
     tiles = f"int(ceil(least(holders, {lots}) / {_HOLDERS_PER_TILE}))"
 

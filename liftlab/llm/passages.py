@@ -18,8 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +27,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from liftlab.functions.expressions import exprs, literal, named, one_row_each, over, struct
 from liftlab.llm import overlaps
-from liftlab.llm.collisions import repeated_hashes
+from liftlab.llm.collisions import hash_filter, repeated_hashes
 from liftlab.llm.documents import KEY, NO_ID, keyed, with_popular_texts
-from liftlab.llm.kernels.arrays import mixed, sliding
-from liftlab.llm.kernels.compact_windows import least_shared, occurs_in, shared_signatures, similar_passages
-from liftlab.llm.kernels.packing import pack, unpack
+from liftlab.llm.holders import LIST_COLUMNS, LISTS, Lots, with_earliest
+from liftlab.llm.kernels.arrays import GOLDEN, mixed, ranges, sliding
+from liftlab.llm.kernels.compact_windows import least_shared, shared_signatures, similar_passages, window_sums
+from liftlab.llm.kernels.packing import owners_of, pack, unpack
+from liftlab.llm.kernels.runs import PAIRED, from_elsewhere, merged
 from liftlab.llm.kernels.shingles import Shingles
 from liftlab.llm.spans import EARLIER_ROWS, SPANS_OR_NONE, merged_spans, outside_spans, rewritten
 from liftlab.llm.tasks import text_slices
 from liftlab.llm.workspace import Store, stored, workspace
-from liftlab.operators.skew import narrowed_by_bitmap, salted_join, spread
+from liftlab.operators.skew import narrowed_by_bitmap, spread
 
 _SLICE_BYTES = 1 << 20
 _RUN = overlaps.RUN
 _SOURCE = [f"source_{column}" for column in _RUN]
 _PAIR = [*_RUN, *_SOURCE]
-# Most runs share their signature with no other, so they wait in packed lists and only the rest are stored as rows.
-_PACKED = {"starts": np.int32, "ends": np.int32, "signatures": np.int64}
-_ELSEWHERE = "(doc != source_doc OR variant != source_variant)"
 _SOURCE_FIELDS = {name: f"source.{column}" for name, column in zip(_SOURCE, _RUN)}
 _EXPOSED = "exists(spans, span -> span.start <= start AND end <= span.end) IS NOT TRUE"
 # An unmatched run meets so many holders of each probe, and that many times more in each further pass, until it met all.
@@ -89,43 +86,47 @@ def _signed_runs(docs: DataFrame, method: Passages) -> DataFrame:
                 firsts, lasts, signatures = shared_signatures(tokens, offsets, method.width, functions)
                 runs = starts[firsts].astype(np.int32), ends[lasts + method.width - 1].astype(np.int32), signatures
                 lists = (pack(column, np.searchsorted(firsts, offsets)) for column in runs)
-                yield pa.record_batch([*rows.select(KEY).columns, *lists], [*KEY, *_PACKED])
+                yield pa.record_batch([*rows.select(KEY).columns, *lists], [*KEY, *LISTS])
 
     texts = keyed(docs).select(*KEY, *named(text="binary(text)"))
-    return texts.mapInArrow(sign, "doc long, variant long, starts binary, ends binary, signatures binary")
+    return texts.mapInArrow(sign, LIST_COLUMNS)
 
 
 def _shared_runs(packed: DataFrame, counted: str, store: Store) -> DataFrame:
-    """A row for each of the ``packed`` runs whose ``signature`` the lists ``counted`` repeat, and for a few others."""
-
-    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _SLICE_BYTES // 8, "signatures"):
-            counts = pc.binary_length(rows["signatures"]).to_numpy() // 8
-            owners = (rows[name].to_numpy().repeat(counts) for name in KEY)
-            runs = (unpack(rows[name], kind) for name, kind in _PACKED.items())
-            yield pa.record_batch([*owners, *runs], [*_RUN, "signature"])
-
-    columns = "doc long, variant long, start int, end int, signature long"
+    """The ``packed`` lists, cut down to the runs whose signature the lists ``counted`` repeat, and a few others."""
     with workspace(packed.sparkSession) as briefly:
-        shared = briefly(repeated_hashes(packed, counted, "signature"))
-        every_run = packed.select(*KEY, *_PACKED).mapInArrow(unpacked, columns)
-        return store(narrowed_by_bitmap(every_run, shared, ["signature"]))
+        may_repeat = hash_filter(briefly(repeated_hashes(packed, counted, "signature")), "signature")
 
+    def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES // 4, "signatures"):
+            runs = {name: unpack(rows[name], kind) for name, kind in LISTS.items()}
+            kept = np.flatnonzero(may_repeat(runs["signatures"]))
+            offsets = np.searchsorted(owners_of(rows["signatures"], np.int64)[kept], np.arange(len(rows) + 1))
+            lists = (pack(column[kept], offsets) for column in runs.values())
+            yield pa.record_batch([*rows.select(KEY).columns, *lists], [*KEY, *LISTS]).filter(np.diff(offsets) > 0)
 
-def _with_earliest(runs: DataFrame, store: Store) -> DataFrame:
-    """Pair every run with the earliest one of its ``signature``, which has that many ``holders``."""
-    groups = runs.groupBy("signature").agg(*named(source=f"min({struct(*_RUN)})", holders="count(*)"))
-    earliest = store(groups.where("holders > 1"))
-    later = salted_join(runs, earliest, ["signature"], sizes="holders").where(f"source != {struct(*_RUN)}")
-    return later.select(*_RUN, *named(**_SOURCE_FIELDS), "signature", "holders")
+    return store(packed.select(*KEY, *LISTS).mapInArrow(narrow, LIST_COLUMNS))
 
 
-def _later_runs(docs: DataFrame, method: Passages, store: Store) -> DataFrame:
-    """:func:`_with_earliest` for the runs of all documents."""
+def _later_runs(docs: DataFrame, method: Passages, store: Store) -> Lots:
+    """:func:`with_earliest` for the runs of all documents."""
     with workspace(docs.sparkSession) as meanwhile:
         with workspace(docs.sparkSession) as briefly:
             runs = _shared_runs(briefly(_signed_runs(docs, method)), "signatures", meanwhile)
-        return store(_with_earliest(runs, meanwhile))
+        later = with_earliest(runs, meanwhile)
+        return later._replace(lists=store(later.lists))
+
+
+def _candidates(later: Lots, within_documents: bool) -> DataFrame:
+    """:func:`_merged` for pairs that are packed in lots."""
+
+    def merge(lot: pa.Table) -> pa.Table:
+        pairs = unpack(lot["runs"], PAIRED)
+        pairs = merged(pairs if within_documents else pairs.compress(from_elsewhere(pairs)))
+        return pa.table({name: pairs[name] for name in _PAIR})
+
+    sides = (f"{side}doc long, {side}variant long, {side}start int, {side}end int" for side in ("", "source_"))
+    return later.lists.groupBy("lot").applyInArrow(merge, ", ".join(sides))
 
 
 def _merged(pairs: DataFrame) -> DataFrame:
@@ -152,48 +153,57 @@ def _with_passages(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return spread(cuts, "pair").groupBy("pair").agg(*both)
 
 
-class _Side(NamedTuple):
-    """One text of a pair: its shingles, the bytes that each spans, and a hash of each of its shortest passages."""
+def _windows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first token of every ``width`` consecutive ones of a text, and the number of that text."""
+    counts = np.maximum(np.diff(offsets) - width + 1, 0)
+    return ranges(offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
 
-    tokens: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    hashes: np.ndarray
 
-    def bytes_of(self, passage: slice) -> tuple[int, int]:
-        """Where a passage starts and ends."""
-        return self.starts[passage.start], self.ends[passage.stop - 1]
+def _tagged(hashes: np.ndarray, pairs: np.ndarray) -> pa.Array:
+    """Hashes that are equal only within one of the numbered ``pairs``, so that all pairs can be searched at once."""
+    return pa.array(hashes + pairs.view(np.uint64) * GOLDEN)
 
 
-def _sides(texts: pa.Array, method: Passages) -> Iterator[_Side]:
-    *columns, offsets = Shingles.of(texts.to_pylist(), method.shingle_words)
-    hashes = sliding(columns[0], method.width, mixed)
-    for first, end in pairwise(offsets.tolist()):
-        yield _Side(*(column[first:end] for column in columns), hashes[first : max(end - method.width + 1, first)])
+def _unmatched(own: Shingles, source: Shingles, origins: np.ndarray, width: int) -> list[pa.Array]:
+    """Per pair, the shortest passages that its source does not hold word for word, and their different hashes.
 
-
-def _compare(own: _Side, source: _Side, origin: int, method: Passages) -> dict[str, object]:
-    """One pair's verified passages, and its shortest passages that the source does not hold word for word.
-
-    The latter's bytes count from the start of their document, in which the pair's text begins at ``origin``.
+    Their bytes count from the start of their document, in which the pair's text begins at its origin.
     """
-    unmatched = np.flatnonzero(~occurs_in(own.hashes, source.hashes))
-    passages = similar_passages(own.tokens, source.tokens, method.width, method.similarity)
-    hashes = np.sort(own.hashes[unmatched])
-    return {
-        "passages": [(*own.bytes_of(ours), *source.bytes_of(theirs), score) for ours, theirs, score in passages],
-        "starts": (origin + own.starts[unmatched]).astype(np.int32).tobytes(),
-        "ends": (origin + own.ends[unmatched + method.width - 1]).astype(np.int32).tobytes(),
-        "signatures": own.hashes[unmatched].tobytes(),
-        "different": hashes[:1].tobytes() + hashes[1:][hashes[1:] != hashes[:-1]].tobytes(),
-    }
+    (firsts, pairs), (others, their_pairs) = _windows(own.offsets, width), _windows(source.offsets, width)
+    hashes, held = sliding(own.hashes, width, mixed)[firsts], sliding(source.hashes, width, mixed)[others]
+    # A dictionary numbers its values as they first come, so the sources' hashes take the lowest numbers.
+    both = pa.concat_arrays([_tagged(held, their_pairs), _tagged(hashes, pairs)])
+    theirs, ours = np.split(both.dictionary_encode().indices.to_numpy(), [len(held)])
+    known = theirs.max(initial=-1)
+    unmatched, new = ours > known, np.diff(np.maximum.accumulate(np.append(known, ours))) > 0
+    offsets, new_offsets = (pairs[some].searchsorted(np.arange(len(origins) + 1)) for some in (unmatched, new))
+    firsts, shift = firsts[unmatched], origins[pairs[unmatched]]
+    bounds = ((shift + bound).astype(np.int32) for bound in (own.starts[firsts], own.ends[firsts + width - 1]))
+    return [*(pack(column, offsets) for column in (*bounds, hashes[unmatched])), pack(hashes[new], new_offsets)]
+
+
+def _similar(own: Shingles, source: Shingles, method: Passages) -> list[list[tuple]]:
+    """Per pair, the bytes of each verified passage and of its source, and their similarity."""
+    ours, theirs = (_tagged(side.hashes, _windows(side.offsets, 1)[1]) for side in (own, source))
+    shared = window_sums(pc.is_in(ours, theirs).to_numpy(zero_copy_only=False), method.width)
+    (firsts, pairs), passages = _windows(own.offsets, method.width), [[] for _ in own.offsets[1:]]
+
+    def bytes_of(side: Shingles, pair: int, passage: slice) -> tuple[int, int]:
+        first = side.offsets[pair]
+        return side.starts.item(first + passage.start), side.ends.item(first + passage.stop - 1)
+
+    for pair in np.unique(pairs[shared[firsts] >= least_shared(method.width, method.similarity)]).tolist():
+        tokens = (side.hashes[side.offsets[pair] : side.offsets[pair + 1]] for side in (own, source))
+        for passage, other, score in similar_passages(*tokens, method.width, method.similarity):
+            passages[pair].append((*bytes_of(own, pair, passage), *bytes_of(source, pair, other), score))
+    return passages
 
 
 def _verify(pairs: DataFrame, method: Passages) -> DataFrame:
     """Per ``pair``: its verified ``passages``, the unmatched ones as packed runs, and their ``different`` hashes."""
     bounds = [(name, pa.int64()) for name in ("start", "end", "source_start", "source_end")]
     passage = pa.struct([*bounds, ("similarity", pa.float64())])
-    unmatched = dict.fromkeys([*_PACKED, "different"], b"")
+    unmatched = dict.fromkeys([*LISTS, "different"], b"")
     schema = pa.schema([("passages", pa.list_(passage)), *((name, pa.binary()) for name in unmatched)])
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,12 +211,14 @@ def _verify(pairs: DataFrame, method: Passages) -> DataFrame:
             # A side is a passage or more of whole words, so two equal sides are one passage with a similarity of 1.
             equal = pc.equal(rows["text"], rows["source"])
             copies, rest = rows.filter(equal), rows.filter(pc.invert(equal))
-            sizes, origins = pc.binary_length(copies["text"]).to_pylist(), rest["pair"].field("start").to_pylist()
+            sizes = pc.binary_length(copies["text"]).to_pylist()
             verdicts = [{"passages": [(0, size, 0, size, 1.0)], **unmatched} for size in sizes]
-            sides = zip(_sides(rest["text"], method), _sides(rest["source"], method), origins)
-            verdicts += [_compare(own, source, origin, method) for own, source, origin in sides]
-            in_order = pa.concat_arrays([copies["pair"], rest["pair"]])
-            yield pa.RecordBatch.from_pylist(verdicts, schema).append_column("pair", in_order)
+            yield pa.RecordBatch.from_pylist(verdicts, schema).append_column("pair", copies["pair"])
+            if len(rest):
+                sides = [Shingles.of(rest[name].to_pylist(), method.shingle_words) for name in ("text", "source")]
+                lists = _unmatched(*sides, rest["pair"].field("start").to_numpy(), method.width)
+                passages = pa.array(_similar(*sides, method), pa.list_(passage))
+                yield pa.record_batch([passages, *lists], schema).append_column("pair", rest["pair"])
 
     return pairs.mapInArrow(verify, from_arrow_schema(schema).add(pairs.schema["pair"]))
 
@@ -222,34 +234,27 @@ def _verified(verdicts: DataFrame) -> DataFrame:
     return verdicts.selectExpr("pair", "inline(passages)").select(*documents, *named(**shifted), "similarity")
 
 
-def _first_matches(later: DataFrame, docs: DataFrame, method: Passages, store: Store) -> DataFrame:
+def _first_matches(later: Lots, docs: DataFrame, method: Passages, store: Store) -> DataFrame:
     """The passages that are similar to the earliest holder of a signature, and all verbatim repeats."""
     with workspace(docs.sparkSession) as briefly:
-        verdicts = briefly(_verify(_with_passages(briefly(_merged(later)), docs), method))
-        unmatched = verdicts.select(*(f"pair.{column}" for column in KEY), *_PACKED, "different")
+        pairs = briefly(_candidates(later, within_documents=True))
+        verdicts = briefly(_verify(_with_passages(pairs, docs), method))
+        unmatched = verdicts.select(*(f"pair.{column}" for column in KEY), *LISTS, "different")
         # A hash that only one pair has, however often, leads to no other document.
-        later = _with_earliest(_shared_runs(unmatched, "different", briefly), briefly)
-        verbatim = briefly(_merged(later.where(_ELSEWHERE)))
+        later = with_earliest(_shared_runs(unmatched, "different", briefly), briefly)
+        verbatim = briefly(_candidates(later, within_documents=False))
         if not verbatim.isEmpty():
             verdicts = verdicts.unionByName(_verify(_with_passages(verbatim, docs), method))
         return store(_verified(verdicts))
 
 
-def _contested(later: DataFrame, spans: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
-    """The stretches of the runs that ``spans`` leave ``unsettled``, and of their signatures' untried holders."""
-    with workspace(docs.sparkSession) as briefly:
-        runs = later.where("holders > 2").join(spans, KEY, "left")
-        runs = briefly(runs.select(*_RUN, "signature", *named(unsettled=f"{_ELSEWHERE} AND {_EXPOSED}")))
-        return overlaps.stretches_of(narrowed_by_bitmap(runs, runs.where("unsettled"), ["signature"]), docs, store)
-
-
 def _further_matches(
-    later: DataFrame, matches: DataFrame, docs: DataFrame, method: Passages, store: Store
+    later: Lots, matches: DataFrame, docs: DataFrame, method: Passages, store: Store
 ) -> Iterator[DataFrame]:
     """What the other earlier holders of its signature match of every run that ``matches`` do not cover."""
     size, needed = method.shingle_words, least_shared(method.width, method.similarity)
     spans = store(merged_spans(matches))
-    stretches = _contested(later, spans, docs, store)
+    stretches = overlaps.contested(later, spans, docs, store)
     waiting, holders, lots = overlaps.hopeful(stretches, size, needed, store), None, _LOTS
     while not waiting.isEmpty():
         with workspace(docs.sparkSession) as briefly:
