@@ -1,6 +1,6 @@
 """Runs in packed lists against the same runs taken one by one. All runs and texts are made up for the tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import numpy as np
@@ -12,6 +12,7 @@ from liftlab.llm.holders import LIST_COLUMNS, with_earliest, with_holders
 from liftlab.llm.kernels.runs import COUNTED, PAIRED, merged
 from liftlab.operators.skew import narrowed_by_bitmap
 from tests.llm.support import corpus, prose
+from tests.llm.test_passages import signatures
 from tests.support import AS_IF_HUGE, settings
 
 
@@ -70,4 +71,6 @@ def test_runs_that_share_a_signature_are_not_stored_as_rows(spark):
     with patch.object(workspace, "written", counted):
         matches = passages.matching_passages(corpus(spark, enumerate(texts))).collect()
     assert {match.doc_id for match in matches if match.end - match.start >= len(quoted.encode())} == set(range(1, 30))
-    assert max(counts) < 10 * len(texts)
+    # The longest table has a row for each repeated signature, however many runs hold it.
+    holders = Counter(signature for text in texts for signature in signatures(text))
+    assert max(counts) == sum(count > 1 for count in holders.values())
