@@ -28,6 +28,14 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def previous_places(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1."""
+    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    again = np.flatnonzero(values[order[1:]] == values[order[:-1]])
+    previous[order[again + 1]] = order[again]
+    return previous
+
+
 def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine the values of every window of ``width``, in a logarithmic number of passes. Halves may overlap."""
     covered = 1

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from liftlab.llm.kernels.arrays import GOLDEN, mixed, offsets_of, ranges, runs_of, sliding
+from liftlab.llm.kernels.arrays import GOLDEN, mixed, offsets_of, previous_places, ranges, runs_of, sliding
 
 # About so many pairs of a window and a token of its source are compared at a time.
 _COMPARED_AT_ONCE = 1 << 13
@@ -128,9 +128,7 @@ def _similar_windows(
     tokens: np.ndarray, source: np.ndarray, starts: np.ndarray, width: int, similarity: float
 ) -> Iterator[tuple[slice, slice, float]]:
     """The windows at ``starts`` that are similar to any of the source's, but for those that their neighbours cover."""
-    size, places, order = min(width, len(source)), np.arange(len(source)), np.argsort(source, kind="stable")
-    previous, again = np.full(len(source), -1), np.flatnonzero(source[order[1:]] == source[order[:-1]])
-    previous[order[again + 1]] = order[again]
+    size, places, previous = min(width, len(source)), np.arange(len(source)), previous_places(source)
     # A token adds to the set of the windows that start after its previous occurrence.
     since, count = np.maximum(places - size, previous) + 1, len(source) - size + 1
     entering = np.argsort(since, kind="stable")

@@ -11,13 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from liftlab.llm.kernels.arrays import GOLDEN, ranges, runs_of
+from liftlab.llm.kernels.arrays import GOLDEN, previous_places, ranges, runs_of
 from liftlab.llm.kernels.compact_windows import window_sums
 
 SKETCH_WORDS = 4
 
 _SKETCH_BITS = 64 * SKETCH_WORDS
 _PASSAGES_AT_ONCE = 1 << 13
+# In floating point 5 * (1 - 0.8) is just under 1, which would rule out a match at exactly that similarity.
+_ROUNDING = 1e-9
 
 
 class Tokens(NamedTuple):
@@ -64,38 +66,60 @@ def _best_case(tokens: Tokens, spare: np.ndarray, width: int) -> tuple[np.ndarra
     return _within(firsts[matched], ends[matched], len(spare)) & (window_sums(removable, width) > 0), removable
 
 
-def _rarest_sets(costs: np.ndarray, removable: np.ndarray, needed: int) -> np.ndarray:
+def _different_shared(tokens: Tokens, previous: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many different shared tokens there are from each of ``firsts`` up to its end."""
+    places, runs = ranges(firsts, ends - firsts), np.repeat(np.arange(len(firsts)), ends - firsts)
+    return np.bincount(runs[(tokens.others[places] > 0) & (previous[places] < firsts[runs])], minlength=len(firsts))
+
+
+def _rarest_sets(
+    costs: np.ndarray, new: np.ndarray, removable: np.ndarray, needed: int, lacking: np.ndarray
+) -> np.ndarray:
     """For each passage, a row of ``costs``, the shared tokens of which a source that removes more must have one.
 
-    A source with ``needed`` of a passage's tokens has one of any ``width - needed + 1``. A match is trimmed to what is
-    shared, so the source also has a token from the first removable one on, and a token up to the last.
+    A source with ``needed`` of a passage's tokens has one of any ``width - needed + 1``, and one of any ``lacking + 1``
+    that are ``new`` in the passage. A match is trimmed to what is shared, so the source also has a token from the first
+    removable one on, and a token up to the last.
     """
-    rarest = np.zeros(costs.shape, bool)
-    np.put_along_axis(rarest, np.argsort(costs, kind="stable")[:, : costs.shape[1] - needed + 1], True, 1)
+    rarest, order = np.zeros(costs.shape, bool), np.argsort(costs, kind="stable")[:, : costs.shape[1] - needed + 1]
+    new = np.take_along_axis(new, order, 1)
+    np.put_along_axis(rarest, order, new.cumsum(axis=1) - new <= lacking[:, None], 1)
     onwards, backwards = (np.logical_or.accumulate(flags, 1) for flags in (removable, removable[:, ::-1]))
     sets = np.stack([rarest, onwards, backwards[:, ::-1]]) * costs
     return sets[sets.sum(axis=2).argmin(axis=0), np.arange(len(costs))] > 0
 
 
-def choose_probes(tokens: Tokens, firsts: np.ndarray, lasts: np.ndarray, width: int, needed: int) -> Iterator[Probes]:
+def _combined(probes: Probes) -> Probes:
+    """One probe for each run and token, which asks only for what all of theirs do."""
+    order = np.lexsort([probes.tokens, probes.runs])
+    runs, tokens, sketches, spare = (column[order] for column in probes)
+    groups = np.flatnonzero((np.diff(runs, prepend=-1) > 0) | (tokens != np.roll(tokens, 1)))
+    common, most_spare = np.bitwise_and.reduceat(sketches, groups), np.maximum.reduceat(spare, groups)
+    return Probes(runs[groups], tokens[groups], common, most_spare)
+
+
+def choose_probes(
+    tokens: Tokens, firsts: np.ndarray, lasts: np.ndarray, width: int, needed: int, similarity: float = 0.0
+) -> Iterator[Probes]:
     """The probes of runs whose passages start from ``firsts`` to ``lasts``, a bounded number at a time.
 
-    A match shares ``needed`` of a passage's ``width`` tokens. Passages of a run that choose the same token share a
-    probe, which asks only for what they all do.
+    A match shares ``needed`` of a passage's ``width`` tokens. That says little where a few words repeat on end, and
+    every other text that repeats them would pass. But to reach the Jaccard ``similarity`` it also lacks only a share of
+    its *different* tokens, even if it goes on beyond the passage and has every other shared token of the run.
     """
-    spare = window_sums(tokens.others > 0, width) - needed
+    spare, previous = window_sums(tokens.others > 0, width) - needed, previous_places(tokens.hashes)
     possible, removable = _best_case(tokens, spare, width)
     starts, runs = ranges(firsts, lasts - firsts + 1), np.repeat(np.arange(len(firsts)), lasts - firsts + 1)
     starts, runs = starts[possible[starts]], runs[possible[starts]]
     for part in (slice(at, at + _PASSAGES_AT_ONCE) for at in range(0, len(starts), _PASSAGES_AT_ONCE)):
         places = starts[part, None] + np.arange(width)
-        costs = tokens.others[places]
+        costs, new = tokens.others[places], previous[places] < starts[part, None]
+        some, own = np.unique(runs[part], return_inverse=True)
+        shared = _different_shared(tokens, previous, firsts[some], lasts[some] + width)[own]
+        unshared = (new & (costs == 0)).sum(axis=1)
+        lacking = ((shared + unshared) * (1 - similarity) + _ROUNDING).astype(np.int64)
+        spare_bits = np.minimum(spare[starts[part]], lacking - unshared)
         sketches = sketches_of(tokens.hashes[places[costs > 0]], np.nonzero(costs)[0], len(places))
-        passages, at = np.nonzero(_rarest_sets(costs, removable[places], needed))
-        keys = runs[part][passages] * len(tokens.hashes) + places[passages, at]
-        passages = passages[np.argsort(keys)]
-        keys, groups = np.unique(np.sort(keys), return_index=True)
-        chosen_runs, chosen = np.divmod(keys, len(tokens.hashes))
-        common = np.bitwise_and.reduceat(sketches[passages], groups)
-        most_spare = np.maximum.reduceat(spare[starts[part]][passages], groups)
-        yield Probes(chosen_runs, tokens.hashes[chosen], common, most_spare)
+        chosen = _rarest_sets(costs, new, removable[places], needed, lacking) & (spare_bits >= 0)[:, None]
+        passages, hashes = np.nonzero(chosen)[0], tokens.hashes[places[chosen]]
+        yield _combined(Probes(runs[part][passages], hashes, sketches[passages], spare_bits[passages]))

@@ -3,8 +3,8 @@
 A signature from a frequent line has very many holders, and nearly all are strangers. But a similar passage lacks only a
 few of a passage's shingles, so it has one of the rarest. Those are the run's *probes*, and a holder that has none of
 them needs no comparison. In the variants of a template no shingle is rare, so a holder must also have nearly all bits
-of the probe's *sketch*, which the join itself counts. Runs overlap heavily, so their text is kept, and its shingles
-counted, by *stretch*.
+of the probe's *sketch*, which the join itself counts. A repetitive run has few different shingles, and a holder may
+lack accordingly fewer. Runs overlap heavily, so their text is kept, and its shingles counted, by *stretch*.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from liftlab.llm.collisions import hash_filter
 from liftlab.llm.documents import KEY, with_texts
 from liftlab.llm.holders import LIST_COLUMNS, LISTS, Lots, with_holders
 from liftlab.llm.kernels.arrays import offsets_of, ranges
+from liftlab.llm.kernels.compact_windows import least_shared
 from liftlab.llm.kernels.packing import owners_of, pack, unpack
 from liftlab.llm.kernels.probes import SKETCH_WORDS, Tokens, choose_probes, sketches_of
 from liftlab.llm.kernels.runs import COUNTED, PAIRED, after_gaps, from_elsewhere, openings, place_order, recast
@@ -144,11 +145,12 @@ def _entries(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
     return owners, *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
 
 
-def probes_of(hopefuls: DataFrame, spans: DataFrame, shingle_words: int, width: int, needed: int) -> DataFrame:
+def probes_of(hopefuls: DataFrame, spans: DataFrame, shingle_words: int, width: int, similarity: float) -> DataFrame:
     """A row per run and ``token``, with the sketch that is ``asked`` for.
 
     Any source that would add to the removed ``spans`` has the token of one such row, and all but ``spare`` of its bits.
     """
+    demands = width, least_shared(width, similarity), similarity
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
@@ -165,7 +167,7 @@ def probes_of(hopefuls: DataFrame, spans: DataFrame, shingle_words: int, width:
             start, end, signature = (runs[name][runs["unsettled"]] for name in ("start", "end", "signature"))
             firsts, lasts = np.searchsorted(starts, (row << 32) + start), np.searchsorted(ends, (row << 32) + end)
             known = Tokens(tokens, shift, others, exposed)
-            for run, chosen, asked, spare in choose_probes(known, firsts, lasts - width + 1, width, needed):
+            for run, chosen, asked, spare in choose_probes(known, firsts, lasts - width + 1, *demands):
                 own = start[run], end[run], signature[run], chosen.view(np.int64), _as_lists(asked), spare
                 owners = rows.select(STRETCH).take(row[run])
                 yield pa.record_batch([*owners.columns, *own], [*STRETCH, "start", "end", *_PROBE, "asked", "spare"])

@@ -258,7 +258,7 @@ def _further_matches(
     waiting, holders, lots = overlaps.hopeful(stretches, size, needed, store), None, _LOTS
     while not waiting.isEmpty():
         with workspace(docs.sparkSession) as briefly:
-            probes = briefly(overlaps.probes_of(waiting, spans, size, method.width, needed))
+            probes = briefly(overlaps.probes_of(waiting, spans, size, method.width, method.similarity))
             if probes.isEmpty():
                 return
             # Spans only grow, so no later pass probes a signature that the first did not.

@@ -6,10 +6,10 @@ from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import numpy as np
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
-from liftlab.llm import jobs, passages, workspace
+from liftlab.llm import jobs, overlaps, passages, workspace
 from liftlab.llm.collisions import repeated_hashes
 from liftlab.llm.kernels.arrays import offsets_of
 from liftlab.llm.kernels.compact_windows import compact_windows, permuted, shared_signatures, similar_passages
@@ -113,6 +113,40 @@ def test_a_source_that_would_remove_more_meets_one_of_the_probes(ours, lacking,
     assert met or not any(exposed[own].any() for own, _, _ in similar_passages(ours, theirs, 6, 0.6))
 
 
+@given(
+    st.lists(st.tuples(st.integers(1, 12), st.integers(1, 6)), min_size=6, max_size=14),
+    st.sets(st.integers(1, 12), max_size=3),
+    st.lists(st.integers(0, 3), min_size=13, max_size=13),
+    st.sets(st.integers(0, 83), min_size=1),
+    st.sampled_from([(6, 5, 0.6), (6, 5, 0.7), (10, 9, 0.8)]),
+)
+@example([(1, 1), (2, 1), (3, 6), (4, 1), (3, 6), (5, 1)], {4}, [0] * 13, {8}, (10, 9, 0.8))
+def test_a_source_that_would_remove_more_of_a_repetitive_run_meets_a_probe(repeats, lacking, elsewhere, left, demands):
+    ours, (width, _, similarity) = np.repeat(*zip(*repeats)).astype(np.uint64), demands
+    theirs, exposed = ours[~np.isin(ours, [*lacking])], np.isin(range(len(ours)), [at % len(ours) for at in left])
+    if any(exposed[own].any() for own, _, _ in similar_passages(ours, theirs, width, similarity)):
+        tokens = Tokens(ours, np.zeros(len(ours)), np.isin(ours, theirs) + np.array(elsewhere)[ours], exposed)
+        sketch = sketches_of(theirs, np.zeros(len(theirs), int), 1)
+        [(_, chosen, asked, spare)] = choose_probes(tokens, np.array([0]), np.array([len(ours) - width]), *demands)
+        missing = np.bitwise_count((asked & ~sketch).view(np.uint64)).sum(axis=1)
+        assert (np.isin(chosen, theirs) & (missing <= spare)).any()
+
+
+def test_texts_that_only_repeat_the_same_words_are_not_paired_with_one_another(spark):
+    # Made-up rows of a sparse table. Nearly all their shingles are the same two, but only equal ids make them similar.
+    texts, counts = [f"{'0 ' * at}id{row}{' -' * (50 - at)}" for at in (25, 28) for row in range(100)], []
+
+    def counted(*arguments, partners=overlaps.partners):
+        pairs, unfinished = partners(*arguments)
+        counts.append(pairs.count())
+        return pairs, unfinished
+
+    with patch.object(overlaps, "partners", counted):
+        matches = matching_passages(corpus(spark, enumerate(texts))).collect()
+    assert {(match.doc_id, match.source_id) for match in matches} == {(100 + row, row) for row in range(100)}
+    assert sum(counts) <= len(texts)
+
+
 def test_the_pairs_that_are_verified_grow_in_step_with_the_variants_of_a_template(spark):
     def pairs_verified(variants: int) -> int:
         source, template, counts = random.Random(4), words(60, "template"), []
