@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from liftlab.functions.dates import hour_number
 from liftlab.functions.expressions import exprs, named, over
+from liftlab.operators.skew import narrowed_to
 from liftlab.scratch import checkpoint
 
 _SUMMARY = {"is_point": "bool_or(is_point)", "mark": "max(mark)"}
@@ -17,16 +18,23 @@ def with_latest_mark(points: DataFrame, marks: DataFrame, keys: Sequence[str], n
     """Each distinct key and ``time`` of ``points``, with the key's latest time in ``marks`` up to then, as ``name``.
 
     Rows are sorted within a key's hours, never within the whole key. Only the last mark of each hour is handed on to
-    the later ones. Keys and times must not be null. ``name`` is null for a point before all marks.
+    the later ones, and only for keys with a point that found none in its own hour. Keys and times must not be null.
+    ``name`` is null for a point before all marks.
     """
     both = points.select(*keys, "time", *named(is_point="true")).unionByName(
         marks.select(*keys, "time", *named(is_point="false", mark="time")), allowMissingColumns=True
     )
-    moments = checkpoint(both.groupBy(*keys, "time").agg(*named(**_SUMMARY)))
-    moments, in_hour = moments.withColumns(exprs(hour=hour_number("time"))), [*keys, "hour"]
-
-    matched = moments.withColumns(exprs(mark=f"max(mark) {over(in_hour, 'time')}")).where("is_point")
+    hour, in_hour = exprs(hour=hour_number("time")), [*keys, "hour"]
+    moments = both.groupBy(*keys, "time").agg(*named(**_SUMMARY)).withColumns(hour)
+    so_far = over(in_hour, "time", "ROWS UNBOUNDED PRECEDING")
+    swept = exprs(mark=f"max(mark) {so_far}", is_last=f"lead(time) {over(in_hour, 'time')} IS NULL")
+    moments = checkpoint(moments.withColumns(swept).where("is_point OR is_last").drop("hour")).withColumns(hour)
+
+    matched = moments.where("is_point AND mark IS NOT NULL").select(*keys, "time", *named(**{name: "mark"}))
+    waiting = checkpoint(moments.where("mark IS NULL").select(*in_hour, "time", "is_point"))
+    last_marks = narrowed_to(moments.where("is_last AND mark IS NOT NULL"), waiting, keys).select(*in_hour, "mark")
+    hours = waiting.unionByName(last_marks, allowMissingColumns=True).groupBy(*in_hour).agg(*named(**_SUMMARY))
     earlier_hours = over(keys, "hour", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    hours = moments.groupBy(*in_hour).agg(*named(**_SUMMARY)).withColumns(exprs(earlier=f"max(mark) {earlier_hours}"))
-    handed_on = hours.where("is_point AND earlier IS NOT NULL").select(*in_hour, "earlier")
-    return matched.join(handed_on, in_hour, "left").select(*keys, "time", *named(**{name: "coalesce(mark, earlier)"}))
+    handed_on = hours.select(*in_hour, "is_point", *named(earlier=f"max(mark) {earlier_hours}"))
+    handed_on = handed_on.where("is_point AND earlier IS NOT NULL").select(*in_hour, "earlier")
+    return matched.union(waiting.join(handed_on, in_hour, "left").select(*keys, "time", "earlier"))

@@ -40,14 +40,13 @@ def daily_conversion(events: DataFrame, likes: DataFrame) -> DataFrame:
     ``likes`` is :func:`attributed_likes` of the events, and is read twice.
     """
     liked = likes.where("NOT orphan").groupBy(*_PAIR, "view_time").agg(*named(liked_at="min(time)"))
-    liked = checkpoint(liked.select(*named(day="date(view_time)", delay=seconds_between("view_time", "liked_at"))))
+    liked = liked.select(*named(day="date(view_time)", delay=seconds_between("view_time", "liked_at")))
     counted = (
         _moments(events, IS_VIEW)
         .distinct()
         .select(*named(day="date(time)", views="1"))
         .unionByName(likes.select(*named(day="date(time)", likes="1", orphan_likes="int(orphan)")), True)
-        .unionByName(liked.select("day", *named(liked_views="1")), True)
+        .unionByName(medians(liked, "delay", ["day"], size="liked_views"), True)
     )
-    days = counted.groupBy("day").agg(*sums("views", "likes", "orphan_likes", "liked_views"))
-    days = days.withColumns(exprs(conversion=ratio("liked_views", "views")))
-    return days.join(medians(liked, "delay", ["day"]), "day", "left")
+    rates = named(conversion=ratio("sum(nvl(liked_views, 0))", "sum(views)"), median_delay="max(median_delay)")
+    return counted.groupBy("day").agg(*sums("views", "likes", "orphan_likes", "liked_views"), *rates)

@@ -72,8 +72,11 @@ def quantile(value: str, weight: str, share: float) -> str:
     return f"({below} + ({above} - {below}) * max({rank} % 1))"
 
 
-def medians(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Each key's exact ``median_<value>``, midway for an even count. Equal values are counted on the map side."""
+def medians(rows: DataFrame, value: str, by: Sequence[str], size: str | None = None) -> DataFrame:
+    """Each key's exact ``median_<value>``, midway for an even count. Equal values are counted on the map side.
+
+    ``rows`` is read once. ``size`` names one more column, for the number of the key's rows.
+    """
     counts = checkpoint(rows.groupBy(*by, value).agg(*named(ties="count(*)")))
-    median = named(**{f"median_{value}": quantile(value, "ties", 0.5)})
-    return running_totals(counts, value, ["ties"], by).groupBy(*by).agg(*median)
+    figures = {f"median_{value}": quantile(value, "ties", 0.5)} | ({size: "sum(ties)"} if size else {})
+    return running_totals(counts, value, ["ties"], by).groupBy(*by).agg(*named(**figures))

@@ -1,11 +1,24 @@
 """Sessions and the views that likes belong to, worked out by hand and with one user who owns the log."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
+import pytest
+
+from liftlab.operators import as_of
 from liftlab.operators.metrics.attribution import attributed_likes, daily_conversion
 from liftlab.operators.metrics.sessions import daily_sessions, sessions
 from liftlab.plans import metrics, metrics_sql
-from tests.support import assert_rows, assert_same_table, frame, run_sql, settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_rows,
+    assert_same_table,
+    data_folder,
+    frame,
+    plans_of_checkpoints_and_writes,
+    run_sql,
+    settings,
+)
 
 at = datetime.fromisoformat
 
@@ -61,6 +74,46 @@ def test_attribution_by_hand(spark):
     assert_rows(daily_conversion(events, likes), [(date(2024, 1, day), *figures) for day, *figures in expected])
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_likes_find_views_of_earlier_hours_among_nulls_and_repeats(spark, tmp_path, limits):
+    events = [
+        (1, 1, "view", "2024-01-01 08:10"),
+        (1, 1, "view", "2024-01-01 09:10"),
+        (1, 1, "like", "2024-01-01 09:20"),
+        (1, 1, "like", "2024-01-02 11:00"),
+        (1, 1, "view", "2024-01-02 11:30"),
+        (1, 1, "like", "2024-01-02 12:00"),
+        (1, 1, "like", "2024-01-03 12:00"),
+        (1, 2, "like", "2024-01-01 09:00"),
+        (1, 2, "like", "2024-01-01 10:00"),
+        (1, 2, "view", "2024-01-04 10:00"),
+        (None, 1, "view", "2024-01-02 10:00"),
+        (None, 1, "like", "2024-01-02 10:30"),
+        (1, None, "like", "2024-01-02 10:30"),
+        (1, 1, None, "2024-01-02 10:30"),
+        (1, 1, "view", None),
+    ]
+    data = data_folder(tmp_path, feed_actions=[(*event, 0, "2024-02-01 00:00") for event in events * 2])
+    with settings(spark, limits):
+        days = metrics.like_attribution(spark, data, output=str(tmp_path / "out"))
+    likes = spark.read.parquet(str(tmp_path / "out" / "attributed_likes"))
+    assert_same_table(likes, run_sql(data, metrics_sql.ATTRIBUTED_LIKES))
+    assert_same_table(days, run_sql(data, metrics_sql.DAILY_CONVERSION))
+
+
+def test_attribution_stores_no_row_that_is_of_no_further_use(spark):
+    events = spark.range(0, 600, 1, 2).selectExpr(
+        *("id % 3 AS user_id", "0L AS post_id", "if(id < 597, 'view', 'like') AS action", "0 AS exp_group"),
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-01-01 00:00:00') AS time",
+    )
+    with patch.object(as_of, "checkpoint", wraps=as_of.checkpoint) as stored:
+        likes = attributed_likes(events)
+    assert sum(call.args[0].count() for call in stored.call_args_list) == likes.count() == 3
+    with plans_of_checkpoints_and_writes() as plans:
+        daily_conversion(events, likes)
+    assert len(plans) == 1
+
+
 def test_the_tables_behind_the_daily_figures(spark, damaged_data, tmp_path):
     for job, table, statement in (
         (metrics.session_metrics, "sessions", metrics_sql.SESSIONS),
