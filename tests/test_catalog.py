@@ -1,7 +1,9 @@
 """Publishing the feed in the catalog, and running jobs on a table's name."""
 
 import re
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,6 +91,36 @@ def test_a_crowded_user_is_written_and_read_by_many_tasks(spark, tmp_path, guest
     assert_same_table(history, log.groupBy("user_id").count())
 
 
+def test_publishing_reads_the_rows_once_to_count_and_once_to_write(spark, tmp_path):
+    def noted(row: tuple) -> tuple:
+        reads.add(1)
+        return row
+
+    reads, rows = spark.sparkContext.accumulator(0), [(None if n % 9 == 0 else n % 50, n % 2) for n in range(900)]
+    log = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(noted), "user_id bigint, post_id bigint")
+    table = CatalogTable(spark, "counted_log")
+    with patch.object(CatalogTable, "_as_plain_files", side_effect=AssertionError("the new files were read back")):
+        table.publish(log, str(tmp_path), buckets=8)
+    assert reads.value == 2 * len(rows)
+    assert len(list(tmp_path.glob("*/*.parquet"))) == 8
+    assert Counter(map(tuple, table.read().collect())) == Counter(rows)
+
+
+@pytest.mark.parametrize("size", [0, 6000])
+@pytest.mark.parametrize("buckets", [1, 3, 20])
+def test_large_nameless_and_repeated_users_are_stored_unchanged_in_their_buckets(spark, tmp_path, size, buckets):
+    log = spark.range(0, size, 1, 6).selectExpr(
+        "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 401 END AS user_id",
+        "timestampadd(SECOND, nullif(id % 97, 3), TIMESTAMP_NTZ '2023-12-23 10:00:00') AS time",
+    )
+    table = CatalogTable(spark, "uneven_log")
+    with settings(spark, {"spark.liftlab.rowsPerTask": "100"}):
+        table.publish(log, str(tmp_path), buckets)
+    assert Counter(table.read().collect()) == Counter(log.collect())
+    assert all(pq.read_metadata(file).num_rows < 1000 for file in tmp_path.glob("*/*.parquet"))
+    assert spark.table("uneven_log").where("user_id = -1").count() == size // 5
+
+
 def test_a_rerun_replaces_the_table_even_from_itself_and_a_failed_one_does_not(spark, tiny_data, tmp_path):
     options = ["--database", "reruns", "--output", str(tmp_path), "--show", "0"]
     main(["catalog_event_log", "--data", tiny_data, *options])
