series_change_points: search the cuts of many series at once

Symptom: Finding a series' cuts took far more CPU than reading and grouping its values.
Evidence: On 992,364 readings the last stage took 24 JVM CPU seconds against 3 for the two before it; it ran the quadratic search as nested array lambdas, which Spark interprets one element at a time.
Fix: The same search, with the same arithmetic and tie rule, runs in NumPy over small groups of series of similar length; scaling, running sums and the segments' figures stay in Spark SQL.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 428 -> 306 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1791 -> 647 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 376 -> 262 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,6 +1,7 @@
-"""The days on which a series shifted its level, by optimal partitioning (Jackson et al., 2005) in Spark SQL.
+"""The days on which a series shifted its level, by optimal partitioning (Jackson et al., 2005).
 
-A series is one row, bounded by the calendar, and the search takes the square of its days in steps.
+A series is one row, bounded by the calendar, and the search takes the square of its days in steps. Spark would
+interpret those one by one, so they are left to NumPy.
 """
 
 from __future__ import annotations
@@ -8,16 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftlab.functions.arrays import array_mean, array_total, array_varies, running_sums
-from liftlab.functions.expressions import computed_once, literal, named, struct
-
-# Costs this close are equal.
-_TIE = 1e-9
-
-
-def _cost(start: str, end: str) -> str:
-    """What the values from ``start`` up to ``end`` cost as one segment, with the cut after it."""
-    total = f"(totals[{end}] - totals[{start}])"
-    return f"((squares[{end}] - squares[{start}] - {total} * {total} / ({end} - {start})) / noise + cut_cost)"
+from liftlab.functions.expressions import computed_once, literal, named
+from liftlab.kernels.partitioning import cheapest_cuts
 
 
 def level_segments(series: DataFrame, least_days: int = 3, penalty: float = 3.0) -> DataFrame:
@@ -32,19 +25,6 @@ def level_segments(series: DataFrame, least_days: int = 3, penalty: float = 3.0)
         raise ValueError("a segment needs at least one day, and a cut cannot have a negative penalty")
     keys = series.drop("history").columns
     changes = "zip_with(slice(scaled, 1, n - 1), slice(scaled, 2, n), (one, next) -> next - one)"
-
-    # From the back: the least cost of the values from each place on. The end takes back the last segment's cut.
-    choices = f"transform(sequence(start + {least_days}, n), end -> {_cost('start', 'end')} + later[end - start - 1])"
-    cheapest = f"array_prepend(later, if(start + {least_days} > n, double('inf'), array_min({choices})))"
-    least = f"aggregate(sequence(n - 1, 0), array(-cut_cost), (later, start) -> {cheapest})"
-
-    # From the front: cut as soon as the least cost can still be reached, within what is left of the tolerance.
-    start = "element_at(so_far.cuts, -1)"
-    excess = f"({_cost(start, 'end')} + least[end] - least[{start}])"
-    with_cut = struct(cuts="array_append(so_far.cuts, end)", slack=f"so_far.slack - {excess}")
-    step = f"if(end - {start} >= {least_days} AND {excess} <= so_far.slack, {with_cut}, so_far)"
-    cuts = f"aggregate(sequence(1, n), {struct(cuts='array(0)', slack=literal(_TIE))}, (so_far, end) -> {step}).cuts"
-
     parts = "transform(slice(cuts, 2, n), (end, at) -> slice(history, cuts[at] + 1, end - cuts[at]))"
     sums = computed_once(
         totals=running_sums("scaled"),
@@ -66,8 +46,7 @@ def level_segments(series: DataFrame, least_days: int = 3, penalty: float = 3.0)
         .select("*", computed_once(n="size(history)", reach=f"nullif({reach}, 0)"))
         .select("*", computed_once(scaled="transform(history, x -> (x.value / 2 - history[0].value / 2) / reach)"))
         .select("*", sums)
-        .select("*", computed_once(least=least))
-        .select("*", computed_once(cuts=cuts))
+        .select("*", cheapest_cuts("totals", "squares", "noise", "cut_cost", least_days).alias("cuts"))
         .selectExpr(*keys, f"posexplode({parts}) AS (place, part)")
         .select(*keys, *figures)
     )

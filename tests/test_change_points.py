@@ -11,6 +11,7 @@ from pytest import approx
 from liftlab.operators.impact.change_points import level_segments
 from liftlab.plans import impact
 from tests.brute_force import all_series
+from tests.support import plan_of
 from tests.test_local_level import histories_of
 
 
@@ -68,3 +69,21 @@ def test_series_full_of_ties_under_other_settings(spark):
     series = {str(n): [0, 1, *values] for n, values in enumerate(np.random.default_rng(0).integers(0, 3, (150, 12)))}
     expected = {name: best_sizes([int(value) for value in values], 2, 0.25) for name, values in series.items()}
     assert sizes_of(level_segments(histories_of(spark, series), 2, 0.25)) == expected
+
+
+def test_series_of_many_lengths_are_searched_together(spark):
+    random = np.random.default_rng(1)
+    series = {str(n): [0, 1, *(random.integers(0, 3, n) + 4 * (np.arange(n) // 11 % 2))] for n in range(1, 70)}
+    expected = {name: best_sizes([int(value) for value in values]) for name, values in series.items()}
+    assert sizes_of(level_segments(histories_of(spark, series).coalesce(1))) == expected
+
+
+def test_empty_and_vanishing_series_have_no_segments(spark):
+    series = histories_of(spark, {"blank": [None] * 4, "vanishing": [0, 5e-324, 0, 0], "plain": [1, 1, 1, 9, 9, 9]})
+    assert sizes_of(level_segments(series.coalesce(1))) == {"plain": [3, 3]}
+    assert level_segments(series.where("metric = 'blank'")).collect() == []
+
+
+def test_the_search_runs_once_and_on_batches_of_series(spark):
+    plan = plan_of(level_segments(histories_of(spark, {"plain": [1, 1, 1, 9, 9, 9]})))
+    assert plan.count("ArrowEvalPython") == 1
