@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from liftlab.cli import main
 from liftlab.plans import (
@@ -158,3 +159,17 @@ def test_a_temporary_view_serves_as_the_log(spark, tiny_data):
     assert_same_table(splits.user_ctr(spark, "log_of_this_session"), run_sql(tiny_data, splits_sql.USER_CTR))
     with pytest.raises(ValueError, match="no files of its own"):
         streams.stream_user_ctr(spark, "log_of_this_session")
+
+
+@pytest.mark.parametrize(("users", "crowded"), [([None] * 50 + [7] * 40 + [8] * 12 + [1, 2], {None, 7}), ([], set())])
+def test_publishing_reads_the_users_counts_only_twice(spark, tmp_path, users, crowded):
+    rows = spark.createDataFrame([(user,) for user in users], "user_id bigint")
+    table = CatalogTable(spark, "counted.events")
+    with (
+        settings(spark, {"spark.liftlab.rowsPerTask": "10"}),
+        patch.object(ClassicFrame, "collect", autospec=True, side_effect=ClassicFrame.collect) as collected,
+    ):
+        table.publish(rows, str(tmp_path), buckets=4)
+    assert sum("ExistingRDD" in plan_of(call.args[0]) for call in collected.call_args_list) == 2
+    assert set(table.noted("liftlab.crowded_users")) == crowded
+    assert Counter(user for part in table.parts() for (user,) in part.collect()) == Counter(users)
